@@ -1,0 +1,24 @@
+"""Storing a fitted model, and the features that several models share."""
+
+from pyspark.ml import Model
+from pyspark.ml.feature import HashingTF
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+FEATURE_COUNT = 2**16
+
+
+def stored_copy(model: Model, folder: str) -> Model:
+    """Store a model as `<folder>/model` and load it again, so that what scores is what later runs will find."""
+    model.write().overwrite().save(f"{folder}/model")
+    return type(model).load(f"{folder}/model")
+
+
+def tagged(tag: str, terms: Column) -> Column:
+    """Mark terms with where they come from, so that a word weighs differently in a title and in a text."""
+    return F.transform(terms, lambda term: F.concat(F.lit(f"{tag}:"), term))
+
+
+def with_features(rows: DataFrame) -> DataFrame:
+    """Add `features`, which marks the row's `terms`. Hashing needs no vocabulary, which would grow with the data."""
+    return HashingTF(inputCol="terms", outputCol="features", numFeatures=FEATURE_COUNT, binary=True).transform(rows)
