@@ -100,6 +100,11 @@ class Scope:
         """Every piece stripped and then joined, so 'Topic <i>Eta</i>' gives 'TopicEta'."""
         return F.array_join(F.transform(self._pieces(), strip), "")
 
+    @property
+    def spaced_text(self) -> Column:
+        """The pieces joined by blanks, so that the words of neighbouring blocks never run together."""
+        return F.array_join(self._pieces(), " ")
+
 
 class Page(Scope):
     """The parsed page of a row. It notes what is searched, so that the parser can leave out everything else."""

@@ -11,7 +11,7 @@ from callsift.functions.nodes import Node, Page
 TEXT_FORMS = ("text", "raw", "glued")
 
 
-def rulebooks(rules: DataFrame, scope: str) -> DataFrame:
+def rulebooks(rules: DataFrame, *scope: str) -> DataFrame:
     """For each value of `scope`, such as a layout, the array `rules` that every page in that scope is read with."""
 
     def normalized(selector: Column) -> Column:
@@ -23,7 +23,7 @@ def rulebooks(rules: DataFrame, scope: str) -> DataFrame:
 
     path = record(card=normalized(F.col("card")), moves=F.transform("steps", move)).alias("path")
     rule = F.struct("rule_id", "field_name", "take", "fallback", path)
-    return rules.groupBy(scope).agg(F.collect_list(rule).alias("rules"))
+    return rules.groupBy(*scope).agg(F.collect_list(rule).alias("rules"))
 
 
 def for_each_card(rule: Column, read: Callable[[Node], Column]) -> Column:

@@ -46,14 +46,14 @@ def still_open(calls: DataFrame, today: date) -> DataFrame:
 
 def open_calls(spark: SparkSession, data_dir: str, today: date = DEFAULT_TODAY) -> DataFrame:
     """List the calls that are still open across all publishers, once each, numbered from the nearest deadline."""
-    calls = still_open(harvested_calls(spark, data_dir), today)
+    calls = still_open(harvested_calls(spark, data_dir, summaries=False), today)
     return number_rows(calls, [], ["due_date", "link"], "place").select("link", "place", *calls.drop("link").columns)
 
 
 def deadline_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count calls by subject and deadline month, with subtotals. `grain` tells a subtotal from a null group."""
     subjects = read_table(spark, data_dir, "crawl_targets").select("target_id", "subject")
-    calls = harvested_calls(spark, data_dir).where(is_filled("link")).join(subjects, "target_id")
+    calls = harvested_calls(spark, data_dir, summaries=False).where(is_filled("link")).join(subjects, "target_id")
     grain = F.get(F.lit(["subject_month", "subject", "month", "total"]), F.grouping_id().cast("int"))
     # Repeats are summed first, because the cube and the distinct counts multiply every row that reaches them.
     return (

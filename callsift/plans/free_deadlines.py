@@ -1,0 +1,70 @@
+"""Reading deadlines that no fixed term introduces."""
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from callsift.functions.free_dates import cue_score, date_mentions, date_numbers
+from callsift.functions.nodes import Page, Selector
+from callsift.functions.text import any_of
+from callsift.layouts import homepage, portal
+from callsift.operators.ordering import keep_last
+from callsift.operators.pages import current_pages
+from callsift.operators.parse import extractor, unnest
+from callsift.plans.cards import CARD_TYPES
+from callsift.sources.tables import read_table
+from callsift.workspace import materialize
+
+# A date without a year is taken to lie no further than this before the day on which its page was fetched.
+MONTHS_IN_THE_PAST = 3
+
+# Pages with these elements speak of many calls, so no single date is theirs.
+_OVERVIEW_MARKS = (*(card for card, _ in CARD_TYPES.values()), portal.UPDATES_LIST, homepage.SECTION)
+
+
+@extractor()
+def mentioned_dates(page: Page) -> Column:
+    """The dates in the main text of a page that is no overview."""
+    text = F.coalesce(page.first(Selector("main")).spaced_text, page.spaced_text)
+    return F.when(~any_of(page.has(mark) for mark in _OVERVIEW_MARKS), date_mentions(text))
+
+
+def free_text_deadlines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the submission date in detail pages of any wording, in several languages. One row per page that has one.
+
+    The words before a date tell a deadline from notification, publication and opening dates; of equally good ones the
+    latest wins. A date without any known cue only counts if it is still to come. A missing year is completed from the
+    day of the fetch, and a bare month means its last day. Whether 05/06/2025 starts with the day is learned per site.
+    """
+    pages = current_pages(read_table(spark, data_dir, "captures"), mentioned_dates)
+    mentions = materialize(
+        unnest(pages, "mentioned_dates", "place")
+        .withColumns({"score": cue_score(F.col("lead")), "numbers": date_numbers(F.col("written"))})
+        .select("url", "site_id", F.to_date("fetched_at").alias("fetch_day"), "place", "written", "score", "numbers.*")
+    )
+    habits = (
+        mentions.where("may_swap")
+        .groupBy("site_id", "may_swap")
+        .agg((F.count_if(F.col("month") > 12) > F.count_if(F.col("day") > 12)).alias("month_first"))
+    )
+    dates = mentions.join(habits, ["site_id", "may_swap"], "left").withColumn("due_date", _completed_date())
+    is_plausible = (F.col("score") > 0) | ((F.col("score") == 0) & (F.col("due_date") >= F.col("fetch_day")))
+    best = keep_last(dates.where(F.isnotnull("due_date") & is_plausible), ["url"], ["score", "due_date", "place"])
+    return best.select(
+        "url",
+        "written",
+        "due_date",
+        F.when(F.isnull("day"), "month").otherwise("day").alias("precision"),
+        F.isnull("year").alias("year_completed"),
+        F.col("score").alias("cue_score"),
+    )
+
+
+def _completed_date() -> Column:
+    month, day = F.col("month"), F.col("day")
+    swaps = F.col("may_swap") & ((month > 12) | (F.col("month_first") & (day <= 12)))
+    month, day = F.when(swaps, day).otherwise(month), F.when(swaps, month).otherwise(day)
+    earliest = F.add_months("fetch_day", -MONTHS_IN_THE_PAST)
+    has_passed = month * 100 + day < F.month(earliest) * 100 + F.day(earliest)
+    year = F.coalesce("year", F.year(earliest) + has_passed.cast("int"))
+    date = F.concat_ws("-", year, month, F.coalesce(day, F.lit(1))).try_cast("date")
+    return F.when(year.between(1900, 2999), F.when(day.isNull(), F.last_day(date)).otherwise(date))

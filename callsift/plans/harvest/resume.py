@@ -48,7 +48,7 @@ class ResumableHarvest:
 
     def write_calls(self, batch: Batch) -> None:
         job = JOBS[batch.job](replace(self._inputs, targets=self._targets(batch)))
-        self._calls.commit(self._finished.next_batch(), typed_calls([job]))
+        self._calls.commit(self._finished.next_batch(), typed_calls(job))
 
     def finish(self, batch: Batch) -> None:
         self.write_calls(batch)

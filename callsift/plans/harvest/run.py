@@ -7,6 +7,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from callsift.functions.paragraphs import first_summary
+from callsift.layouts import catalog, portal
 from callsift.operators.pages import latest_captures, with_base
 from callsift.operators.parse import Extractor
 from callsift.plans.harvest.board import BoardJob
@@ -16,10 +18,10 @@ from callsift.plans.harvest.job import CALL_FIELDS, CALL_KEY, HarvestInputs, Har
 from callsift.plans.harvest.library import LibraryJob
 from callsift.plans.harvest.search import SearchJob
 from callsift.plans.harvest.watchlist import WatchlistJob
-from callsift.sources.sinks import replace_partitions, write_csv
+from callsift.sources.sinks import write_csv
 from callsift.sources.tables import check_table, read_table
 from callsift.sources.watchlists import read_watchlists
-from callsift.workspace import concurrently, materialize, output_folder
+from callsift.workspace import concurrently, materialize, output_folder, scratch_folder
 
 JOBS = {job.name: job for job in (SearchJob, WatchlistJob, CatalogJob, BoardJob, LibraryJob, HomepageJob)}
 
@@ -62,31 +64,44 @@ def read_inputs(
     )
 
 
-def typed_calls(jobs: Iterable[HarvestJob]) -> DataFrame:
-    """The calls of several jobs in one shape, with nulls and reasons instead of placeholders."""
-    defaults = dict.fromkeys(CALL_FIELDS, F.lit(None).cast("string"))
-    defaults |= {"has_teaser": F.lit(False), "lacks_detail_page": F.lit(False)}
-    defaults = {name: value.alias(name) for name, value in defaults.items()}
-
-    def aligned(job: HarvestJob) -> DataFrame:
-        fields = (name if name in job.calls.columns else default for name, default in defaults.items())
-        return job.calls.select(*CALL_KEY, "site_id", F.lit(job.name).alias("job"), *fields)
+def typed_calls(job: HarvestJob) -> DataFrame:
+    """A job's calls in the shape that all jobs share, with nulls and reasons instead of placeholders."""
+    present = job.calls.columns
 
     def status(field: str, excuse: str, excused: str) -> Column:
-        return F.when(F.isnotnull(field), "found").when(F.col(excuse), excused).otherwise("missing")
+        found = F.when(F.isnotnull(field), "found")
+        return (found.when(F.col(excuse), excused) if excuse in present else found).otherwise("missing")
 
+    absent = dict.fromkeys((name for name in CALL_FIELDS if name not in present), F.lit(None).cast("string"))
     statuses = {
+        "job": F.lit(job.name),
         "deadline_status": status("deadline", "has_teaser", "not_in_card"),
         "summary_status": status("summary", "lacks_detail_page", "no_page"),
     }
-    return union_all([aligned(job) for job in jobs]).withColumns(statuses).select(StructType.fromDDL(CALL_SCHEMA).names)
+    return job.calls.withColumns(absent).withColumns(statuses).select(StructType.fromDDL(CALL_SCHEMA).names)
 
 
-def harvested_calls(spark: SparkSession, data_dir: str, jobs: Iterable[str] | None = None) -> DataFrame:
-    """The typed calls of the named jobs, or of all, for further work; nothing is published."""
-    chosen = jobs_named(jobs)
-    inputs = read_inputs(spark, data_dir, chosen)
-    return typed_calls(job(inputs) for job in chosen)
+def _store_calls(spark: SparkSession, inputs: HarvestInputs, jobs: Sequence[type[HarvestJob]], folder: str) -> DataFrame:
+    """Run the jobs side by side, each into its own part of the table."""
+
+    def store(job: type[HarvestJob]) -> None:
+        typed_calls(job(inputs)).drop("job").write.parquet(f"{folder}/job={job.name}", mode="overwrite")
+
+    concurrently(spark, *(partial(store, job) for job in jobs))
+    return spark.read.schema(CALL_SCHEMA).parquet(folder).select(StructType.fromDDL(CALL_SCHEMA).names)
+
+
+def harvested_calls(spark: SparkSession, data_dir: str, summaries: bool = True) -> DataFrame:
+    """The typed calls of all jobs, for further work; nothing is published.
+
+    Summaries cost the most to extract. Without them, the detail pages of catalogs are not even parsed.
+    """
+    jobs = list(JOBS.values())
+    skipped = () if summaries else (portal.portal_summary, catalog.catalog_summary)
+    pages = materialize(read_pages(spark, data_dir, (one for one in extractors_of(jobs) if one not in skipped)))
+    pages = pages.withColumns({one.name: first_summary() for one in skipped})
+    calls = _store_calls(spark, read_inputs(spark, data_dir, jobs, pages), jobs, scratch_folder(spark))
+    return calls if summaries else calls.drop("summary", "summary_status")
 
 
 def all_calls(
@@ -94,14 +109,20 @@ def all_calls(
 ) -> DataFrame:
     """Run any or all of the six harvest jobs into one typed table, split by job, and return that table.
 
-    Only the folders of the jobs that ran are replaced. Unknown job names and input tables with missing or mistyped columns
-    are refused before anything is written.
+    Only the folders of the jobs that ran are replaced. Unknown job names and input tables with missing or mistyped
+    columns are refused before anything is written.
     """
     chosen = jobs_named(jobs)
     tables = sorted({table for job in chosen for table in job.tables})
     concurrently(spark, *(partial(check_table, spark, data_dir, table) for table in tables))
-    names = [job.name for job in chosen]
-    return replace_partitions(harvested_calls(spark, data_dir, names), output_folder(spark, output, "calls"), "job", names)
+    return _store_calls(spark, read_inputs(spark, data_dir, chosen), chosen, output_folder(spark, output, "calls"))
+
+
+def harvest_issues(spark: SparkSession, data_dir: str, jobs: Sequence[str] | None = None) -> DataFrame:
+    """List every target, journal and card that any or all of the six jobs skip or find broken, with the reason."""
+    chosen = jobs_named(jobs)
+    inputs = read_inputs(spark, data_dir, chosen)
+    return union_all([job(inputs).issues() for job in chosen])
 
 
 def export_csv(calls: DataFrame, path: str) -> DataFrame:
@@ -112,5 +133,4 @@ def export_csv(calls: DataFrame, path: str) -> DataFrame:
 
 def report_csv_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish the whole harvest as CSV folders that spreadsheets open, and read them back without loss."""
-    # Sorting samples its input first, which would otherwise run the last joins of all six jobs twice.
-    return export_csv(materialize(harvested_calls(spark, data_dir)), output_folder(spark, output, "export"))
+    return export_csv(harvested_calls(spark, data_dir), output_folder(spark, output, "export"))

@@ -31,7 +31,7 @@ def keyword_digest(
     spark: SparkSession, data_dir: str, output: str | None = None, today: date = DEFAULT_TODAY, length: int = 10
 ) -> DataFrame:
     """For each saved filter, the matching open calls that close soonest; also written as text, one folder per filter."""
-    calls = still_open(harvested_calls(spark, data_dir), today).select("link", "title", "due_date")
+    calls = still_open(harvested_calls(spark, data_dir, summaries=False), today).select("link", "title", "due_date")
     matches = materialize(match_titles(calls, read_table(spark, data_dir, "keyword_sets")))
     totals = matches.groupBy("set_id").agg(F.count("*").alias("n_matching"))
     soonest = top_rows(matches, ["set_id"], ["due_date", "link"], length, "place").join(totals, "set_id")

@@ -105,7 +105,7 @@ def call_registry_merge(spark: SparkSession, data_dir: str, output: str | None =
     registry = stored_registry(spark, folder)
     if registry.last_batch() is None:
         call_registry(spark, data_dir, folder)
-    return merge_into_registry(registry, harvested_calls(spark, data_dir))
+    return merge_into_registry(registry, harvested_calls(spark, data_dir, summaries=False))
 
 
 def sheet_changes(spark: SparkSession, data_dir: str) -> DataFrame:

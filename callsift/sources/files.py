@@ -1,5 +1,7 @@
 """The few file-system calls that Spark's readers and writers do not offer, on whatever store the cluster uses."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -20,7 +22,10 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return file_system.exists(marker)
 
 
-def remove_on_exit(spark: SparkSession, scratch_folder: str) -> None:
-    """Have a scratch folder that this application has just written removed when the application ends."""
-    file_system, location = _locate(spark, scratch_folder)
+def make_temporary_folder(spark: SparkSession, parent: str) -> str:
+    """Make a folder with a new name inside `parent`. It is removed when the application ends; `parent` stays."""
+    path = f"{parent}/scratch-{uuid.uuid4().hex}"
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
     file_system.deleteOnExit(location)
+    return path

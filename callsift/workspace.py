@@ -36,12 +36,16 @@ def output_folder(spark: SparkSession, chosen: str | None, name: str) -> str:
     return chosen.rstrip("/") if chosen else f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """A new folder that is removed when the application ends."""
+    return files.make_temporary_folder(spark, shared_folder(spark))
+
+
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once, into a new scratch table that is removed when the application ends."""
+    """Compute `rows` once, into a scratch table."""
     spark = rows.sparkSession
-    path = f"{shared_folder(spark)}/scratch-{uuid.uuid4().hex}"
-    rows.write.parquet(path)
-    files.remove_on_exit(spark, path)
+    path = scratch_folder(spark)
+    rows.write.parquet(path, mode="append")
     return spark.read.schema(rows.schema).parquet(path)
 
 
