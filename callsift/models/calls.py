@@ -9,7 +9,7 @@ from callsift.functions.links import prefixed
 from callsift.functions.text import words
 from callsift.layouts import portal
 from callsift.models.chance import with_chance
-from callsift.models.store import tagged
+from callsift.models.common import tagged, terms_of
 from callsift.operators.ordering import keep_last
 from callsift.operators.pages import current_pages, with_base
 from callsift.operators.parse import unnest
@@ -40,7 +40,7 @@ def call_classifier(
         fold.alias("fold"),
         F.col("is_call").alias("label"),
         portal.is_call(F.col("title")).alias("has_keyword"),
-        F.concat(tagged("title", words("title")), words("teaser")).alias("terms"),
+        terms_of(tagged("title", words("title")), words("teaser")),
     )
     scored = with_chance(examples, "label", folder, regularization=0.003).withColumn("predicted", F.col("score") >= 0.5)
 

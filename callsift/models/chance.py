@@ -1,11 +1,12 @@
 """Estimating the chance of a yes-or-no outcome from terms."""
 
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from callsift.models.store import stored_copy, with_features
+from callsift.models.common import stored_copy, term_features
 from callsift.workspace import materialize_measured
 
 MAX_ITERATIONS = 30
@@ -22,10 +23,10 @@ def with_chance(rows: DataFrame, outcome: str, folder: str, regularization: floa
     if seen["yes"] in (0, seen["all"]):
         return rows.select(*kept, F.lit((seen["yes"] + 1) / (seen["all"] + 2)).alias("score"))
 
-    examples = with_features(rows.where(is_train)).select("features", F.col(outcome).cast("double").alias("outcome"))
     # Without standardization the penalty bears hardest on rare terms, which would otherwise memorize single rows.
-    learner = LogisticRegression(
+    regression = LogisticRegression(
         labelCol="outcome", regParam=regularization, standardization=False, maxIter=MAX_ITERATIONS, tol=1e-4
     )
-    scored = stored_copy(learner.fit(examples), folder).transform(with_features(rows))
-    return scored.select(*kept, vector_to_array("probability")[1].alias("score"))
+    examples = rows.where(is_train).select("terms", F.col(outcome).cast("double").alias("outcome"))
+    model = stored_copy(Pipeline(stages=[term_features(seen["all"]), regression]).fit(examples), folder)
+    return model.transform(rows).select(*kept, vector_to_array("probability")[1].alias("score"))

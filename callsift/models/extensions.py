@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from callsift.functions.text import strip, words
 from callsift.layouts import board
 from callsift.models.chance import with_chance
+from callsift.models.common import tagged, terms_of
 from callsift.operators.pages import CAPTURE_ORDER, is_ok, read_captures
 from callsift.operators.parse import unnest
 from callsift.plans.history import due_date_observations
@@ -18,6 +19,8 @@ from callsift.workspace import output_folder
 
 DEFAULT_TEST_FROM = date(2025, 3, 1)
 DEFAULT_RECENT_FROM = date(2025, 5, 1)
+# A call gets one term for each of these that its days left reach, which lets a linear model follow any curve.
+DAYS_LEFT_STEPS = list(range(0, 181, 15))
 
 
 def extension_forecast(
@@ -44,11 +47,13 @@ def extension_forecast(
     )
     first_day = F.to_date("fetched_at")
     fold = F.when(first_day < F.lit(test_from), "train").when(first_day < F.lit(recent_from), "test").otherwise("recent")
-    traits = {
-        "site": F.col("site_id"),
-        "kind": strip("kind"),
-        "months_left": F.floor(F.date_diff("due_date", first_day) / 30),
-    }
+    days_left = F.date_diff("due_date", first_day)
+    traits = terms_of(
+        tagged("site", F.array("site_id")),
+        tagged("kind", F.array(strip("kind"))),
+        tagged("days_left", F.filter(F.lit(DAYS_LEFT_STEPS), lambda step: days_left >= step)),
+        words("wording"),
+    )
     examples = calls.select(
         "url",
         "link",
@@ -56,7 +61,7 @@ def extension_forecast(
         F.col("due_date").alias("first_due"),
         (F.col("latest_due") > F.col("due_date")).alias("extended"),
         fold.alias("fold"),
-        F.concat(F.array(*(F.concat_ws(":", F.lit(name), value) for name, value in traits.items())), words("wording")).alias("terms"),
+        traits,
     )
     scored = with_chance(examples, "extended", folder, regularization=0.02)
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from callsift.functions.text import strip, words
 from callsift.layouts import board
-from callsift.models.store import stored_copy, with_features
+from callsift.models.common import stored_copy, term_features, terms_of
 from callsift.operators.pages import current_pages
 from callsift.operators.parse import unnest
 from callsift.sources.sinks import write_table
@@ -32,12 +32,12 @@ def call_kind_model(
     given_kind = F.nullif(strip("kind"), F.lit(""))
     fold = F.when(given_kind.isNull(), "unlabeled").when(F.to_date("fetched_at") < F.lit(test_from), "train").otherwise("test")
     posts = unnest(pages, "post_wordings", "card_pos").select(
-        "url", "card_pos", fold.alias("fold"), given_kind.alias("given_kind"), words("wording").alias("terms")
+        "url", "card_pos", fold.alias("fold"), given_kind.alias("given_kind"), terms_of(words("wording"))
     )
     is_train = F.col("fold") == "train"
     posts, counts = materialize_measured(posts, train=F.count_if(is_train))
     if counts["train"]:
-        predicted = _predict_kinds(with_features(posts), folder)
+        predicted = _predict_kinds(posts, counts["train"], folder)
     else:
         predicted = posts.withColumn("predicted_kind", F.lit(None).cast("string"))
 
@@ -47,8 +47,10 @@ def call_kind_model(
     return predicted.select("url", "card_pos", "fold", "given_kind", "predicted_kind")
 
 
-def _predict_kinds(posts: DataFrame, folder: str) -> DataFrame:
-    learner = Pipeline(stages=[StringIndexer(inputCol="given_kind", outputCol="label"), NaiveBayes()])
-    kinds, classifier = stored_copy(learner.fit(posts.where(F.col("fold") == "train")), folder).stages
+def _predict_kinds(posts: DataFrame, n_examples: int, folder: str) -> DataFrame:
+    learner = Pipeline(
+        stages=[StringIndexer(inputCol="given_kind", outputCol="label"), term_features(n_examples), NaiveBayes()]
+    )
+    kinds, features, classifier = stored_copy(learner.fit(posts.where(F.col("fold") == "train")), folder).stages
     named = IndexToString(inputCol="prediction", outputCol="predicted_kind", labels=kinds.labels)
-    return named.transform(classifier.transform(posts))
+    return named.transform(classifier.transform(features.transform(posts)))

@@ -1,38 +1,60 @@
 """Sorting calls into topics without labels."""
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, HashingTF, Normalizer
+from pyspark.ml.feature import PCA, CountVectorizer, Normalizer
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from callsift.functions.text import words
-from callsift.models.store import stored_copy
+from callsift.models.common import stored_copy
 from callsift.operators.ordering import top_rows
 from callsift.plans.sheets import consolidated_calls
 from callsift.workspace import materialize, materialize_counted, output_folder
 
 WORDS_PER_TOPIC = 5
-TOPIC_FEATURE_COUNT = 2**14
+# Topics are learned from the most common words, apart from those that a larger share of all calls uses.
+TOPIC_VOCABULARY_SIZE = 512
+MAX_WORD_SHARE = 0.15
 
 
 def call_topics(spark: SparkSession, data_dir: str, output: str | None = None, n_topics: int = 12) -> DataFrame:
-    """Sort all known calls into topics by k-means on the TF-IDF of title and summary, and name each by its typical words."""
+    """Sort all known calls into topics learned from title and summary, and name each topic by its typical words."""
     texts = consolidated_calls(spark, data_dir).select("link", words(F.concat_ws(" ", "title", "summary")).alias("words"))
     calls, n_calls = materialize_counted(texts.where(F.size("words") > 0))
-    if not n_calls:
-        return calls.select("link", F.lit(1).alias("topic"), F.lit("").alias("top_words"))
-    learner = Pipeline(
-        stages=[
-            HashingTF(inputCol="words", outputCol="counts", numFeatures=TOPIC_FEATURE_COUNT, binary=True),
-            IDF(inputCol="counts", outputCol="weights", minDocFreq=2),
-            Normalizer(inputCol="weights", outputCol="features"),
-            KMeans(k=n_topics, maxIter=20, seed=1),
-        ]
-    )
-    model = stored_copy(learner.fit(calls), output_folder(spark, output, "topics"))
-    sorted_calls = materialize(model.transform(calls).select("link", "words", (F.col("prediction") + 1).alias("topic")))
-    return sorted_calls.join(_typical_words(sorted_calls), "topic").select("link", "topic", "top_words")
+    if model := _learn_topics(calls, n_calls, n_topics):
+        calls = stored_copy(model, output_folder(spark, output, "topics")).transform(calls)
+        calls = materialize(calls.select("link", "words", (F.col("prediction") + 1).alias("topic")))
+    else:
+        calls = calls.withColumn("topic", F.lit(1))
+    return calls.join(_typical_words(calls), "topic").select("link", "topic", "top_words")
+
+
+def _learn_topics(calls: DataFrame, n_calls: int, n_topics: int) -> PipelineModel | None:
+    """Latent semantic analysis and then k-means; None if there is too little to tell calls apart by.
+
+    Two short texts rarely share a word, so k-means on the words themselves ends in one giant cluster. In the space of the
+    main components, texts with words that often occur together lie close.
+    """
+    if n_calls <= n_topics:
+        return None
+    vocabulary = CountVectorizer(
+        inputCol="words",
+        outputCol="marks",
+        vocabSize=TOPIC_VOCABULARY_SIZE,
+        maxDF=max(n_calls * MAX_WORD_SHARE, n_topics),
+        binary=True,
+    ).fit(calls)
+    if not vocabulary.vocabulary:
+        return None
+    stages = [
+        vocabulary,
+        Normalizer(inputCol="marks", outputCol="direction"),
+        PCA(inputCol="direction", outputCol="components", k=min(n_topics, len(vocabulary.vocabulary))),
+        Normalizer(inputCol="components", outputCol="features"),
+        KMeans(k=n_topics, seed=1),
+    ]
+    return Pipeline(stages=stages).fit(calls)
 
 
 def _typical_words(calls: DataFrame) -> DataFrame:
