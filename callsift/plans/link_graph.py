@@ -12,10 +12,15 @@ from callsift.sources.tables import read_table
 from callsift.workspace import materialize
 
 
+def redirect_walks(latest: DataFrame) -> DataFrame:
+    """`follow_pointers` over the redirects of the latest captures."""
+    return follow_pointers(latest.select("url", "redirect_to").dropna().toDF("node", "target"))
+
+
 def redirect_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow moved addresses to where they end, so that lists can be updated, and expose loops."""
     latest = materialize(latest_captures(read_table(spark, data_dir, "captures")).select("url", "redirect_to", "is_ok"))
-    walks = follow_pointers(latest.where(F.isnotnull("redirect_to")).select("url", "redirect_to").toDF("node", "target"))
+    walks = redirect_walks(latest)
     has_ended = F.col("has_ended")
     outcome = F.when(~has_ended, "loop").when(F.col("is_ok"), "ok").when(~F.col("is_ok"), "failed").otherwise("not_captured")
     return walks.join(latest.withColumnRenamed("url", "target"), "target", "left").select(

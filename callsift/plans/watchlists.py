@@ -3,11 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from callsift.functions.links import is_web_address
 from callsift.layouts import portal
 from callsift.operators.pages import latest_captures
 from callsift.operators.parse import unnest_present
+from callsift.plans.link_graph import redirect_walks
+from callsift.sources.sinks import write_records
 from callsift.sources.tables import read_table
 from callsift.sources.watchlists import listed_urls, read_watchlists
+from callsift.workspace import materialize, output_folder
+
+GONE_STATUSES = (404, 410)
 
 
 def watchlist_urls(spark: SparkSession, data_dir: str, list_folder: str | None = None) -> DataFrame:
@@ -47,3 +53,31 @@ def journal_directory(spark: SparkSession, data_dir: str, list_folder: str | Non
         .agg(F.count_distinct("target_id").alias("n_watchlists"))
     )
     return unnest_present(pages.select("url", "journal_profile"), "journal_profile").join(watchers, "url", "left").fillna(0)
+
+
+def watchlist_cleanup(
+    spark: SparkSession, data_dir: str, output: str | None = None, list_folder: str | None = None
+) -> DataFrame:
+    """Propose a clean copy of every list, written as text in one folder per target, and say what became of each line.
+
+    A moved journal gets the address at which its redirects end. Lines that are no web address, that redirect in a circle,
+    whose page is gone for good or that repeat an earlier journal are dropped. A passing failure drops nothing.
+    """
+    latest = materialize(latest_captures(read_table(spark, data_dir, "captures")).select("url", "redirect_to", "status"))
+    lines = listed_urls(read_watchlists(spark, data_dir, list_folder))
+    lines = lines.join(redirect_walks(latest).withColumnRenamed("node", "url"), "url", "left")
+    lines = lines.withColumn("new_url", F.coalesce("target", "url"))
+    lines = lines.join(latest.select(F.col("url").alias("new_url"), "status"), "new_url", "left")
+    action = (
+        F.when(~is_web_address(F.col("url")), "drop_junk")
+        .when(~F.col("has_ended"), "drop_loop")
+        .when(F.col("status").isin(*GONE_STATUSES), "drop_gone")
+        .when(F.row_number().over(Window.partitionBy("target_id", "new_url").orderBy("pos")) > 1, "drop_repeat")
+        .when(F.col("has_ended"), "move")
+        .otherwise("keep")
+    )
+    new_url = F.when(F.col("action").isin("keep", "move"), F.col("new_url")).alias("new_url")
+    verdicts = materialize(lines.withColumn("action", action).select("target_id", "line_no", "url", "action", new_url))
+    folder = output_folder(spark, output, "clean-lists")
+    write_records(verdicts.dropna(subset="new_url"), folder, F.col("new_url"), ["line_no"], split_by=["target_id"])
+    return verdicts
