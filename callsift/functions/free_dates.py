@@ -19,12 +19,13 @@ MONTH_NAMES = {
     "it": "gennaio febbraio marzo aprile maggio giugno luglio agosto settembre ottobre novembre dicembre".split(),
 }
 
+EXTENSION_CUES = "exten|prorrog|prolong|verlänger|proroga"
 # Beginnings of words, and what each group adds to the score of the date that follows: handing in, a time limit, an
 # extension, and events other than the submission.
 CUES = {
     "submi|send|paper|manuscri|contribu|artigo|artículo|env[ií]|soumi|einreich|beiträge|invi[oa]|投稿": 3,
     "deadline|due|clos|until|by |no later|prazo|até|plazo|l[ií]mite|hasta|jusqu|avant|frist|bis |scadenza|entro|截|締": 2,
-    "exten|prorrog|prolong|verlänger|proroga": 1,
+    EXTENSION_CUES: 1,
     "notif|acceptance|decision|camera|publi|pubbli|posted|updated|revis|open(?:s|ing|ed)|start|begin|held|takes place"
     "|aceit|aceptac|in[ií]cio|ouverture|benachrichtig|veröffentlich|通知": -6,
 }
@@ -53,16 +54,19 @@ _DATE = (
     rf"|(?<!\p{{L}})(?=\p{{L}}++[.,]? (?:de |of )?[0-9]){_MONTH}\.?(?:{_YEAR}| {_DAY}(?:{_YEAR})?)"
     ")(?![0-9])"
 )
-_RANGE_WORD = "^ ?(?:-|–|to|and|a|au|al|e) ?$"
+_CONTINUATION = f"^ ?(?:-|–|to|and|a|au|al|e) ?$|{EXTENSION_CUES}"
 
 
 def date_mentions(text: Column) -> Column:
-    """Each date in the text as `written`, with the `lead` of words before it. A range's end shares its start's lead."""
+    """Each date in the text as `written`, with the `lead` of words before it.
+
+    The end of a range and an extension also take over the lead of the date before them.
+    """
 
     def mentions(plain: Column, gaps: Column) -> Column:
         def mention(written: Column, index: Column) -> Column:
             gap = F.get(gaps, index)
-            lead = F.when(gap.rlike(_RANGE_WORD), F.concat_ws(" ", F.get(gaps, index - 1), gap)).otherwise(gap)
+            lead = F.when(gap.rlike(_CONTINUATION), F.concat_ws(" ", F.get(gaps, index - 1), gap)).otherwise(gap)
             return record(written=written, lead=F.right(lead, F.lit(CUE_REACH)))
 
         return F.transform(F.regexp_extract_all(plain, F.lit(_DATE), 0), mention)

@@ -6,6 +6,7 @@ keys. For sets the size of a title, k is the whole required overlap and only tru
 shrinks to keep the keys few, and rare words come first to keep them selective.
 """
 
+from collections.abc import Callable
 from fractions import Fraction
 from math import comb
 
@@ -78,29 +79,39 @@ def _similar_families(families: DataFrame, threshold: Fraction) -> DataFrame:
 
 def _keys(families: DataFrame, partner_sizes: Column, threshold: Fraction) -> DataFrame:
     """Each family with the keys under which it meets all similar families of the given sizes."""
-    own, partner = _size_class(F.size("words").cast("long")), F.col("partner")
-    smaller, larger = F.least(own, partner), F.greatest(own, partner)
-    overlap = F.ceil((own + partner) * threshold.numerator / (threshold.numerator + threshold.denominator)).cast("int")
-    length = F.least(overlap, F.coalesce(F.get(F.lit(_KEY_LENGTHS), (larger - overlap).cast("int")), F.lit(1)))
-    spare = F.size("words") - overlap
-    prefixes = families.withColumn("partner", F.explode(F.array_distinct(F.transform(partner_sizes, _size_class)))).select(
-        "family", F.xxhash64(smaller, larger).alias("seed"), F.slice("words", 1, spare + length).alias("prefix"), spare.alias("spare")
-    )
-    return prefixes.select("family", F.explode(_subset_hashes(F.col("prefix"), F.col("spare"), F.col("seed"))))
+    own = _size_class(F.size("words").cast("long"))
+    pairings = families.withColumn("partner", F.explode(F.array_distinct(F.transform(partner_sizes, _size_class))))
+    pairings = pairings.withColumns({"smaller": F.least(own, "partner"), "larger": F.greatest(own, "partner")})
+
+    smaller, larger = F.col("smaller"), F.col("larger")
+    overlap = F.ceil((smaller + larger) * threshold.numerator / (threshold.numerator + threshold.denominator))
+    most_spare = (larger + _class_width(larger) - 1 - overlap).cast("int")
+    length = F.least(overlap, F.coalesce(F.get(F.lit(_KEY_LENGTHS), most_spare), F.lit(1)))
+    start = record(hash=F.xxhash64(smaller, larger), to_take=length, to_skip=F.size("words") - overlap)
+    return pairings.select("family", "words", start.alias("start")).select("family", F.explode(_subset_hashes()))
+
+
+def _class_width(size: Column) -> Column:
+    return F.pow(2, F.greatest(F.length(F.bin(size)) - 5, F.lit(0))).cast("long")
 
 
 def _size_class(size: Column) -> Column:
     """Sizes below 32 stand for themselves; larger ones are cut to five binary digits, to keep the classes few."""
-    return size - size % F.pow(2, F.greatest(F.length(F.bin(size)) - 5, F.lit(0))).cast("long")
+    return size - size % _class_width(size)
 
 
-def _subset_hashes(words: Column, n_left_out: Column, seed: Column) -> Column:
-    """One hash for each way to leave out that many of the words."""
+def _subset_hashes() -> Column:
+    """One hash for each way to take and to skip as many of the leading `words` as `start` says."""
 
     def extend(subsets: Column, word: Column) -> Column:
-        taking = F.transform(subsets, lambda subset: subset.withField("hash", F.xxhash64(subset["hash"], word)))
-        may_skip = F.filter(subsets, lambda subset: subset["to_skip"] > 0)
-        return F.concat(taking, F.transform(may_skip, lambda subset: subset.withField("to_skip", subset["to_skip"] - 1)))
+        def step(budget: str, new_hash: Callable[[Column], Column]) -> Column:
+            return F.transform(
+                F.filter(subsets, lambda subset: subset[budget] > 0),
+                lambda subset: subset.withField(budget, subset[budget] - 1).withField("hash", new_hash(subset["hash"])),
+            )
+
+        return F.concat(step("to_take", lambda so_far: F.xxhash64(so_far, word)), step("to_skip", lambda so_far: so_far))
 
-    start = F.array(record(hash=seed, to_skip=n_left_out)).cast("array<struct<hash: bigint, to_skip: int>>")
-    return F.filter(F.aggregate(words, start, extend), lambda subset: subset["to_skip"] == 0)["hash"]
+    prefix = F.slice("words", 1, (F.col("start.to_take") + F.col("start.to_skip")).cast("int"))
+    subsets = F.array("start").cast("array<struct<hash: bigint, to_take: bigint, to_skip: bigint>>")
+    return F.aggregate(prefix, subsets, extend)["hash"]

@@ -43,10 +43,13 @@ Getter = Callable[[str, float], dict]
 
 
 class _RedirectRecorder(HTTPRedirectHandler):
-    first_hop: str | None = None
+    def __init__(self) -> None:
+        self.hops: list[str] = []
 
     def redirect_request(self, request, body, code, message, headers, new_url):
-        self.first_hop = self.first_hop or new_url
+        if new_url in self.hops or len(self.hops) >= self.max_redirections:
+            raise HTTPException("too many redirects")
+        self.hops.append(new_url)
         _require_web_address(new_url)
         return super().redirect_request(request, body, code, message, headers, new_url)
 
@@ -73,7 +76,7 @@ def http_get(url: str, timeout: float) -> dict:
         causes = error, getattr(error, "reason", None)
         names = (name for name, kind in _FAILURES.items() for cause in causes if isinstance(cause, kind))
         answer = {"fetch_error": next(names, str(error))}
-    return answer | {"redirect_to": redirects.first_hop}
+    return answer | {"redirect_to": next(iter(redirects.hops), None)}
 
 
 def _decoded(body: bytes, charset: str | None) -> str:

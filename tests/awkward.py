@@ -213,6 +213,7 @@ def _boards(tables):
         post("/p/1", "ΛΟΡΜΕΣ İstanbul", "1 July 2025"),
         post("/p/2", "Special issue published", "30 June 2025"),
         post("/p/3", "call for papers", "2025-07-01"),
+        post("/p/4", "Special issue on the same day", "July 1 2025"),
     ]
     tables.capture(f"{BOARD}/posts", "".join(posts), site_id=3)
     tables.capture(f"{BOARD}/blocked", posts[0], site_id=3, status=403)

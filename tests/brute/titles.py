@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter
+from fractions import Fraction
 from itertools import combinations
 
 from tests.brute import harvest
@@ -70,10 +71,10 @@ def call_search(archive):
         yield from ((keyword_set.set_id, place, link, scores[link]) for place, link in enumerate(best, 1))
 
 
-def similar_pairs(word_sets):
+def similar_pairs(word_sets, threshold=Fraction(4, 5)):
     for (one, words_one), (other, words_other) in combinations(sorted(word_sets.items()), 2):
         shared, total = len(words_one & words_other), len(words_one | words_other)
-        if 5 * shared >= 4 * total:
+        if shared and Fraction(shared, total) >= threshold:
             yield one, other, shared / total
 
 

@@ -4,6 +4,7 @@ from collections import Counter, defaultdict
 from datetime import datetime
 from pathlib import Path
 
+import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from callsift.sources.tables import SCHEMAS
+from callsift.sources.tables import SCHEMAS, table_path
 
 
 def at(moment):
@@ -58,6 +59,15 @@ def write_rows(path, table, rows):
     pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(StructType.fromDDL(SCHEMAS[table]))), path)
 
 
+def run_sql(data_dir, statement):
+    """The column names and rows of a DuckDB statement over the input tables."""
+    with duckdb.connect() as database:
+        for table in SCHEMAS:
+            database.execute(f"CREATE VIEW {table} AS SELECT * FROM '{table_path(data_dir, table)}'")
+        rows = database.execute(statement).fetchall()
+        return [column[0] for column in database.description], rows
+
+
 def rows_of(frame):
     return [tuple(row) for row in (frame.collect() if isinstance(frame, DataFrame) else frame)]
 

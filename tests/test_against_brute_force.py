@@ -2,16 +2,14 @@
 
 from functools import partial
 
-import duckdb
 import pytest
 
 from callsift.cli import COMMANDS
 from callsift.plans import archive_sql, sheets_sql, watchlists_sql
-from callsift.sources.tables import SCHEMAS, table_path
 from callsift.streaming import monitoring_sql
 from tests.brute import graphs, harvest, history, pages, titles
 from tests.brute.archive import load
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, run_sql
 
 JOBS = {job.__name__: job for job in COMMANDS}
 
@@ -43,11 +41,7 @@ def test_job_equals_brute_force(spark, data_dir, name):
 
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_job_equals_sql(spark, data_dir, name):
-    with duckdb.connect() as database:
-        for table in SCHEMAS:
-            database.execute(f"CREATE VIEW {table} AS SELECT * FROM '{table_path(data_dir, table)}'")
-        expected = database.execute(STATEMENTS[name]).fetchall()
-        columns = [column[0] for column in database.description]
+    columns, expected = run_sql(data_dir, STATEMENTS[name])
     result = JOBS[name](spark, data_dir)
     assert expected and result.columns == columns
     assert_same_rows(result, expected)
