@@ -8,14 +8,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from callsift.functions.arrays import let
-from callsift.functions.text import WHITE_SPACE, before_first, strip
+from callsift.functions.text import WHITE_SPACE_PATTERN, before_first, strip
 
 ENGLISH_MONTHS = "january february march april may june july august september october november december".split()
 
 _DAY = "[0-9]{1,2}(?:st|nd|rd|th)?"
 _SHORT_MONTH = "|".join(name[:3] for name in ENGLISH_MONTHS)
 _MONTH = rf"(?:{'|'.join(f'{name[:3]}(?:{name[3:]})?' for name in ENGLISH_MONTHS)})\.?"
-_GAP = f"[{WHITE_SPACE}]+"
+_GAP = f"{WHITE_SPACE_PATTERN}+"
 _DATE = (
     f"(?<![0-9])(?:(?:{_DAY}{_GAP}{_MONTH}|{_MONTH}{_GAP}{_DAY}),?{_GAP}[0-9]{{4}}"
     "|[0-9]{4}-[0-9]{2}-[0-9]{2})(?![0-9])"

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from callsift.functions.arrays import let, record
 from callsift.functions.deadlines import ENGLISH_MONTHS
-from callsift.functions.text import WHITE_SPACE
+from callsift.functions.text import WHITE_SPACE_PATTERN
 
 MONTH_NAMES = {
     "en": ENGLISH_MONTHS,
@@ -47,13 +47,14 @@ _MONTH = rf"(?<!\p{{L}})({'|'.join(_MONTH_NUMBERS)})(?!\p{{L}})"
 _DAY = r"[0-9]{1,2}(?:st|nd|rd|th|er|º)?"
 _YEAR = ",? (?:de |of )?[0-9]{4}"
 _DATE = (
-    "(?<![0-9])(?:"
+    r"(?<![0-9a-z])(?:(?=[0-9])(?:"
     "[0-9]{4}[-/.年][0-9]{1,2}[-/.月][0-9]{1,2}"
     "|[0-9]{1,2}[-/.][0-9]{1,2}[-/.][0-9]{4}"
-    rf"|{_DAY}\.? (?:de |of )?{_MONTH}(?:\.?{_YEAR})?"
-    rf"|(?<!\p{{L}})(?=\p{{L}}++[.,]? (?:de |of )?[0-9]){_MONTH}\.?(?:{_YEAR}| {_DAY}(?:{_YEAR})?)"
+    rf"|{_DAY}\.? (?:de |of )?{_MONTH}(?:\.?{_YEAR})?)"
+    rf"|(?=\p{{L}}++[.,]? (?:de |of )?[0-9]){_MONTH}\.?(?:{_YEAR}| {_DAY}(?:{_YEAR})?)"
     ")(?![0-9])"
 )
+_FAR_FROM_DIGITS = "(?<![^0-9])([^0-9]{40})[^0-9]+([^0-9]{120})"
 _CONTINUATION = f"^ ?(?:-|–|to|and|a|au|al|e) ?$|{EXTENSION_CUES}"
 
 
@@ -71,7 +72,9 @@ def date_mentions(text: Column) -> Column:
 
         return F.transform(F.regexp_extract_all(plain, F.lit(_DATE), 0), mention)
 
-    plain_text = F.regexp_replace(F.lower(text), f"[{WHITE_SPACE}]+", " ")
+    # Every date has a digit, so one quick pass over the whole text spares the costly pattern all that is far from any.
+    near_digits = F.regexp_replace(text, _FAR_FROM_DIGITS, "$1. $2")
+    plain_text = F.regexp_replace(F.lower(near_digits), f"{WHITE_SPACE_PATTERN}+", " ")
     return let(plain_text, lambda plain: let(F.split(plain, _DATE), lambda gaps: mentions(plain, gaps)))
 
 

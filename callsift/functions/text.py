@@ -9,14 +9,10 @@ from pyspark.sql import functions as F
 
 from callsift.functions.arrays import let
 
-# The characters with the Unicode property White_Space.
-WHITE_SPACE = (
-    "\t\n\x0b\x0c\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
-    "\u2028\u2029\u202f\u205f\u3000"
-)
-# Stripping also removes the four ASCII separators, as Python's str.strip does.
-STRIPPABLE = WHITE_SPACE + "\x1c\x1d\x1e\x1f"
+# What stripping removes: the characters with the Unicode property White_Space, and the four ASCII separators.
+STRIPPABLE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 
+WHITE_SPACE_PATTERN = r"\p{IsWhite_Space}"
 WORD_PATTERN = r"[\p{L}\p{N}]+"
 
 

@@ -27,7 +27,8 @@ def call_topics(spark: SparkSession, data_dir: str, output: str | None = None, n
         calls = materialize(calls.select("link", "words", (F.col("prediction") + 1).alias("topic")))
     else:
         calls = calls.withColumn("topic", F.lit(1))
-    return calls.join(_typical_words(calls), "topic").select("link", "topic", "top_words")
+    # There is one row of typical words per topic, so this broadcast has at most `n_topics` rows.
+    return calls.join(F.broadcast(_typical_words(calls)), "topic").select("link", "topic", "top_words")
 
 
 def _learn_topics(calls: DataFrame, n_calls: int, n_topics: int) -> PipelineModel | None:

@@ -9,6 +9,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from callsift.operators.skew import lookup
 from callsift.workspace import materialize, materialize_measured
 
 HOPS_PER_PASS = 4
@@ -87,7 +88,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             return nodes.drop("in_star")
         hung = edges.join(nodes.withColumnRenamed("node", "low"), "low").select("high", "component")
         lowest = hung.groupBy("high").agg(F.min("component").alias("low"))
-        edges = hung.join(lowest, "high").select(F.col("component").alias("high"), "low").unionByName(lowest)
+        edges = lookup(hung, lowest, "high").select(F.col("component").alias("high"), "low").unionByName(lowest)
 
 
 def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:

@@ -1,7 +1,7 @@
 """Matching titles against many saved keyword filters at once.
 
-Trying every filter on every title would be a cross join. Instead each term is keyed by its first few characters and each
-title by the characters at every position, so an equi-join brings together only what is likely to match. The work per title
+Trying every filter on every title would be a cross join. Instead each term is keyed by its first few bytes and each
+title by the bytes at every position, so an equi-join brings together only what is likely to match. The work per title
 follows its length, not the number of filters. Nothing is aggregated, so this also runs on a stream.
 """
 
@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from callsift.functions.arrays import record
 from callsift.functions.text import is_filled
+from callsift.operators.parse import unnest_present
 
-KEY_LENGTH = 3
+KEY_BYTES = 3
 
 
 def _folded(text: Column) -> Column:
@@ -36,20 +37,22 @@ def match_titles(rows: DataFrame, keyword_sets: DataFrame) -> DataFrame:
         F.transform(_real_entries("blocked"), _folded).alias("_blocked"),
         F.posexplode(_real_entries("terms")).alias("_index", "first_term"),
     )
-    term = F.get("_terms", "_index")
-    term_key = F.left(term, F.lit(KEY_LENGTH))
-    terms = terms.withColumns({"_key": term_key, "_width": F.length(term_key)})
+    term, text = F.get("_terms", "_index"), F.col("_text")
+    terms = terms.withColumn("_key", F.substring(term.cast("binary"), 1, KEY_BYTES))
 
-    text, start = F.col("_text"), F.col("_start")
+    # Bytes, unlike characters, can be cut out of a text without walking through it.
+    encoded, start, width = F.col("_bytes"), F.col("_start"), F.col("_width")
     places = (
         rows.where(is_filled("title"))
         .withColumn("ignore_case", F.explode(F.lit([False, True])))
         .withColumn("_text", _folded(F.col("title")))
-        .withColumn("_start", F.explode(F.sequence(F.lit(1), F.length(text))))
-        .withColumn("_width", F.explode(F.sequence(F.lit(1), F.lit(KEY_LENGTH))))
-        .withColumn("_key", F.substr(text, start, F.col("_width")))
+        .withColumn("_bytes", text.cast("binary"))
+        .withColumn("_width", F.explode(F.sequence(F.lit(1), F.least(F.length(encoded), F.lit(KEY_BYTES)))))
+        .withColumn("_start", F.explode(F.sequence(F.lit(1), F.length(encoded) - width + 1)))
+        .withColumn("_key", F.substr(encoded, start, width))
     )
-    hits = places.join(terms, ["ignore_case", "_width", "_key"]).where(F.position(term, text) == start)
+    first_start = F.octet_length(F.split_part(text, term, F.lit(1))) + 1
+    hits = places.join(terms, ["ignore_case", "_key"]).where(text.contains(term) & (first_start == start))
 
     # A set may be hit through several terms. Each hit checks on its own whether it is the one that counts.
     occurrences = F.transform("_terms", lambda other, index: record(start=F.position(other, text), index=index))
@@ -59,4 +62,4 @@ def match_titles(rows: DataFrame, keyword_sets: DataFrame) -> DataFrame:
         & ((start == 1) | ~F.col("prefix_only"))
         & ~F.exists("_blocked", lambda blocked: text.contains(blocked))
     )
-    return hits.where(counts).select(*rows.columns, "set_id", "first_term")
+    return unnest_present(hits.select(*rows.columns, F.when(counts, F.struct("set_id", "first_term")).alias("_match")), "_match")

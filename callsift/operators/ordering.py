@@ -1,141 +1,142 @@
 """Order-dependent operators that stay parallel when one group holds a large share of all rows.
 
-A plain window sorts each whole group in a single task. Here a group is cut into blocks of consecutive rows. Windows run
-inside the blocks, and what one block must know of the others (rows so far, the neighbouring values) is worked out on one
-summary row per block and joined back.
+A plain window sorts each whole group in a single task, so it is used only for groups that were counted and found small.
+Larger groups are range-partitioned into blocks of consecutive rows. Windows then run inside the blocks, and what a block
+must know of the others (rows so far, neighbouring values) is worked out on one summary row per block and joined back.
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from callsift.workspace import materialize
+from callsift.workspace import materialize, materialize_counted
+
+MAX_ROWS_PER_WINDOW = 10_000
 
 
 def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The first row of each group. Unlike `dropDuplicates` it says which row stays; unlike a window it pre-aggregates."""
-    return _keep_one(rows, keys, order, F.min_by)
+    """The first row of each group. Unlike `dropDuplicates` it says which row stays, and it pre-aggregates."""
+    return _keep_one(rows, keys, order, "min_by")
 
 
 def keep_last(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The last row of each group."""
-    return _keep_one(rows, keys, order, F.max_by)
+    return _keep_one(rows, keys, order, "max_by")
 
 
-def _keep_one(rows: DataFrame, keys: Sequence[str], order: Sequence[str], choose) -> DataFrame:
+def _keep_one(rows: DataFrame, keys: Sequence[str], order: Sequence[str], choose: str) -> DataFrame:
     # One aggregate per column lets Spark prune the unused ones. Rows that tie in `order` must be copies.
-    rank = F.struct(*order)
-    return rows.groupBy(*keys).agg(*(choose(name, rank).alias(name) for name in rows.columns if name not in keys))
-
-
-def _in_blocks(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column | None
-) -> tuple[DataFrame, WindowSpec, WindowSpec]:
-    """The rows with a `_block` column, the window inside a block, and the window across a group's blocks."""
-    if block is None:
-        # The partitioner samples, so the cut is stored: every reader must see the same one, also after a retry.
-        rows = materialize(rows.repartitionByRange(*keys, *order).withColumn("_block", F.spark_partition_id()))
-        block = F.col("_block")
-    # Joins compare the null fields of a struct as equal, so null keys form groups too.
-    rows = rows.withColumn("_block", F.struct(*keys, block.alias("_place")))
-    inside = Window.partitionBy("_block").orderBy(*order)
-    across = Window.partitionBy(*(f"_block.{key}" for key in keys)).orderBy("_block._place")
-    return rows, inside, across
+    rank = f"struct({', '.join(order)})"
+    kept = (F.expr(f"{choose}(`{name}`, {rank}) AS `{name}`") for name in rows.columns if name not in keys)
+    # This aggregation sorts, which is quick only if the first bytes of keys differ. Those of addresses never do.
+    return rows.groupBy(F.xxhash64(*keys).alias("_hash"), *keys).agg(*kept).drop("_hash")
 
 
-def scan_in_order(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    block: Column | None = None,
-    *,
-    running_sums: Mapping[str, Column] | None = None,
-    previous: Mapping[str, Column] | None = None,
-    following: Mapping[str, Column] | None = None,
-) -> DataFrame:
-    """Add columns that depend on a row's place in its group.
+def top_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int, name: str) -> DataFrame:
+    """The first `count` rows of each group, numbered. Spark applies the limit in every task before it shuffles."""
+    numbered = rows.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+    return numbered.where(F.col(name) <= count)
 
-    `running_sums` include the row itself. `previous` and `following` give the nearest non-null value among the rows
-    before or after it. `order` must tell a group's rows apart.
 
-    `block` is a coarser form of the order, such as the hour of a time; `rows` is then read twice, so materialize it if
-    it is costly. Without `block`, Spark's range partitioner cuts the rows into blocks of equal size.
+@dataclass(frozen=True)
+class Scan:
+    """New columns, by name, that depend on a row's place in its group.
+
+    `running_sums` include the row itself. `previous` and `following` give the nearest non-null value among the rows
+    before or after it.
     """
-    rows, inside, across = _in_blocks(rows, keys, order, block)
-    summaries, carries, results = {}, {}, {}
-    for name, value in (running_sums or {}).items():
-        summaries[name] = F.sum(value)
-        carries[name] = _running_sum(F.col(name), across) - F.col(name)
-        results[name] = _running_sum(value, inside) + F.col(name)
-    for values, at_edge, direction in ((previous, F.max_by, F.asc), (following, F.min_by, F.desc)):
-        for name, value in (values or {}).items():
-            summaries[name] = at_edge(value, F.when(F.isnotnull(value), F.struct(*order)))
-            carries[name] = _nearest_before(F.col(name), across.orderBy(direction("_block._place")))
-            results[name] = F.coalesce(_nearest_before(value, inside.orderBy(*map(direction, order))), name)
-
-    blocks = rows.groupBy("_block").agg(*(value.alias(name) for name, value in summaries.items()))
-    return rows.join(blocks.withColumns(carries), "_block").withColumns(results).drop("_block")
 
+    running_sums: Mapping[str, Column] = field(default_factory=dict)
+    previous: Mapping[str, Column] = field(default_factory=dict)
+    following: Mapping[str, Column] = field(default_factory=dict)
 
-def number_runs(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    block: Column | None,
-    value: str,
-    continues: Callable[[Column, Column], Column] = lambda before, now: before.eqNullSafe(now),
+    def over(self, groups: WindowSpec, order: Sequence[str]) -> dict[str, Column]:
+        """The columns as plain window expressions."""
+        so_far = groups.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        columns = {name: F.sum(value).over(so_far) for name, value in self.running_sums.items()}
+        # Looking ahead is looking back in reverse order; a frame that ends unbounded would take quadratic time.
+        for values, direction in ((self.previous, F.asc), (self.following, F.desc)):
+            for name, value in values.items():
+                before = groups.orderBy(*map(direction, order)).rowsBetween(Window.unboundedPreceding, -1)
+                columns[name] = F.last(value, ignorenulls=True).over(before)
+        return columns
+
+
+def scan_in_order(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], *scans: Scan, few_groups: bool = False
 ) -> DataFrame:
-    """Add `run_no`, which numbers each group's maximal runs from 1.
+    """Add the columns of the scans; a scan may use those of earlier ones. `order` must tell a group's rows apart.
 
-    A run goes on while `continues` holds for the `value` of two neighbouring rows; by default, while it stays equal.
-    Each row also gets the `value_before` it and its `successor`, the `order` columns of the next row.
+    With `few_groups`, all groups are taken to be large and are not counted first.
     """
-    rows, inside, across = _in_blocks(rows, keys, order, block)
-    rank = F.struct(*order)
-    rows = rows.withColumns({"value_before": F.lag(value).over(inside), "successor": F.lead(rank).over(inside)})
-    breaks = (F.row_number().over(inside) > 1) & ~continues(F.col("value_before"), F.col(value))
-    rows = rows.withColumn("_breaks", breaks.cast("int"))
-    rows = materialize(rows.withColumn("_breaks", _running_sum(F.col("_breaks"), inside)))
-
-    blocks = rows.groupBy("_block").agg(
-        F.min_by(value, rank).alias("first"),
-        F.max_by(value, rank).alias("last"),
-        F.min(rank).alias("head"),
-        F.max("_breaks").alias("breaks"),
-    )
-    blocks = blocks.withColumns({"last_before": F.lag("last").over(across), "next_head": F.lead("head").over(across)})
-    opens_run = (F.row_number().over(across) == 1) | ~continues(F.col("last_before"), F.col("first"))
-    first_run = _running_sum(F.col("opens") + F.col("breaks"), across) - F.col("breaks")
-    blocks = blocks.withColumn("opens", opens_run.cast("int")).withColumn("first_run", first_run)
-    carries = blocks.select("_block", F.struct("first_run", "head", "last_before", "next_head").alias("_carry"))
-
-    carry = F.col("_carry")
-    completed = {
-        "run_no": carry["first_run"] + F.col("_breaks"),
-        "value_before": F.when(rank == carry["head"], carry["last_before"]).otherwise(F.col("value_before")),
-        "successor": F.coalesce("successor", carry["next_head"]),
-    }
-    return rows.join(carries, "_block").withColumns(completed).drop("_block", "_breaks", "_carry")
-
-
-def _running_sum(value: Column, window: WindowSpec) -> Column:
-    return F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-
-
-def _nearest_before(value: Column, window: WindowSpec) -> Column:
-    return F.last(value, ignorenulls=True).over(window.rowsBetween(Window.unboundedPreceding, -1))
+    if few_groups:
+        return _scan_in_blocks(rows, keys, order, scans)
+
+    def scan_whole(small: DataFrame) -> DataFrame:
+        return reduce(lambda so_far, scan: so_far.withColumns(scan.over(Window.partitionBy(*keys), order)), scans, small)
+
+    rows, n_rows = materialize_counted(rows)
+    if n_rows <= MAX_ROWS_PER_WINDOW:
+        return scan_whole(rows)
+    # Groups are counted by the hash of their keys. A collision only sends a small group the longer way.
+    hashed = rows.withColumn("_group", F.xxhash64(*keys))
+    large, n_large = materialize_counted(hashed.groupBy("_group").count().where(F.col("count") > MAX_ROWS_PER_WINDOW))
+    if not n_large:
+        return scan_whole(rows)
+    in_small, in_large = (hashed.join(large, "_group", how).drop("_group") for how in ("left_anti", "left_semi"))
+    return scan_whole(in_small).unionByName(_scan_in_blocks(in_large, keys, order, scans))
+
+
+def _scan_in_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str], scans: Sequence[Scan]) -> DataFrame:
+    # Joins compare the null fields of a struct as equal, so null keys form groups too.
+    block = F.struct(*keys, F.spark_partition_id().alias("_place"))
+    # The range partitioner samples, so the cut is stored: every reader must see the same one, also after a retry.
+    rows = materialize(rows.repartitionByRange(*keys, *order).withColumn("_block", block))
+    across = Window.partitionBy(F.col("_block").withField("_place", F.lit(0)))
+
+    def where_known(value: Column) -> Column:
+        return F.when(value.isNotNull(), F.struct(*order))
+
+    for scan in scans:
+        blocks = rows.groupBy("_block").agg(
+            *(F.sum(value).alias(name) for name, value in scan.running_sums.items()),
+            *(F.max_by(value, where_known(value)).alias(name) for name, value in scan.previous.items()),
+            *(F.min_by(value, where_known(value)).alias(name) for name, value in scan.following.items()),
+        )
+        of_blocks = Scan(*({name: F.col(name) for name in names} for names in vars(scan).values()))
+        carried, inside = of_blocks.over(across, ["_block._place"]), scan.over(Window.partitionBy("_block"), order)
+        for name in inside:
+            if name in scan.running_sums:
+                carried[name], inside[name] = carried[name] - F.col(name), inside[name] + F.col(name)
+            else:
+                inside[name] = F.coalesce(inside[name], name)
+        rows = rows.join(blocks.withColumns(carried), "_block").withColumns(inside)
+    return rows.drop("_block")
 
 
 def number_rows(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str, block: Column | None = None
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str, few_groups: bool = False
 ) -> DataFrame:
     """Number each group's rows from 1, without gaps."""
-    return scan_in_order(rows, keys, order, block, running_sums={name: F.lit(1)})
+    return scan_in_order(rows, keys, order, Scan(running_sums={name: F.lit(1)}), few_groups=few_groups or not keys)
 
 
-def top_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int, name: str) -> DataFrame:
-    """The first `count` rows of each group, numbered. Spark applies the limit in every task before it shuffles."""
-    return rows.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(*order))).where(
-        F.col(name) <= count
-    )
+def number_runs(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    value: str,
+    continues: Callable[[Column, Column], Column] = F.equal_null,
+    following: Mapping[str, Column] | None = None,
+) -> DataFrame:
+    """Add `run_no`, which numbers each group's maximal runs from 1, the `value_before` each row, and any `following`.
+
+    A run goes on while `continues` holds for the `value` of two neighbouring rows; by default, while it stays equal.
+    """
+    before = F.col("value_before")
+    neighbours = Scan(previous={"value_before": F.struct(value)}, following=following or {})
+    starts = Scan(running_sums={"run_no": (before.isNull() | ~continues(before[value], F.col(value))).cast("int")})
+    return scan_in_order(rows, keys, order, neighbours, starts).withColumn("value_before", before[value])

@@ -109,6 +109,6 @@ def unnest(rows: DataFrame, items: str, position: str) -> DataFrame:
 def unnest_present(rows: DataFrame, item: str) -> DataFrame:
     """The rows whose struct column `item` is not null, with its fields as columns.
 
-    A plain filter would be pushed below the extraction and so compute the struct twice.
+    A plain filter would be pushed down, where it computes the struct a second time or ends up in a join condition.
     """
     return unnest(rows.withColumn(item, F.array_compact(F.array(item))), item, "_place").drop("_place")

@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callsift.functions.arrays import record
-from callsift.functions.nodes import Node, Page
+from callsift.functions.nodes import Node, Page, Selector
 
 TEXT_FORMS = ("text", "raw", "glued")
+MAX_SELECTORS_TO_PRUNE_BY = 10_000
 
 
 def rulebooks(rules: DataFrame, *scope: str) -> DataFrame:
@@ -26,6 +27,13 @@ def rulebooks(rules: DataFrame, *scope: str) -> DataFrame:
     return rules.groupBy(*scope).agg(F.collect_list(rule).alias("rules"))
 
 
+def selectors_in(rules: DataFrame) -> list[Selector]:
+    """What the parser must keep for these rules. If they use very many different selectors, that is everything."""
+    steps = rules.select(F.inline(F.array_prepend("steps", F.col("card"))))
+    used = steps.select(F.lower("tag"), "class_token", "class_exact").distinct().take(MAX_SELECTORS_TO_PRUNE_BY + 1)
+    return [Selector(*parts) for parts in used] if len(used) <= MAX_SELECTORS_TO_PRUNE_BY else [Selector()]
+
+
 def for_each_card(rule: Column, read: Callable[[Node], Column]) -> Column:
     """For each of the rule's cards on the row's parsed page, what `read` takes from the element that the steps reach."""
     page = Page()

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callsift.functions.arrays import record
+from callsift.operators.skew import lookup
 from callsift.workspace import materialize
 
 KEYS_PER_PARTNER_SIZE = 100
@@ -53,7 +54,7 @@ def _rare_words_first(items: DataFrame) -> DataFrame:
     uses = uses.select("family", "n_members", F.explode("words").alias("word"))
     counts = items.select(F.explode("words").alias("word")).groupBy("word").agg(F.count("*").alias("n_uses"))
     by_rarity = F.sort_array(F.collect_list(F.struct("n_uses", "word")))["word"]
-    return uses.join(counts, "word").groupBy("family", "n_members").agg(by_rarity.alias("words"))
+    return lookup(uses, counts, "word").groupBy("family", "n_members").agg(by_rarity.alias("words"))
 
 
 def _similar_families(families: DataFrame, threshold: Fraction) -> DataFrame:

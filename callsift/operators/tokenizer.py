@@ -69,7 +69,8 @@ def _parse(html: pa.Array, wanted: Wanted, all_text: bool) -> tuple[pa.Array, pa
     data = b"".join(pages.to_pylist())
     texts, markups = _cut(data, *_find_tokens(data, np.cumsum(pc.binary_length(pages).to_numpy())))
 
-    meanings = pa.array([_meaning(markup, wanted) for markup in markups.dictionary.to_pylist()], _MEANING)
+    wanted_tags = {tag for tag, _ in wanted}
+    meanings = pa.array([_meaning(markup, wanted, wanted_tags) for markup in markups.dictionary.to_pylist()], _MEANING)
     codes = markups.indices.to_numpy()
 
     def per_token(values: pa.Array) -> np.ndarray:
@@ -141,17 +142,20 @@ def _cut(data: bytes, starts: np.ndarray, ends: np.ndarray) -> tuple[pa.Array, p
     return parts.take(before), parts.take(before + 1).dictionary_encode()
 
 
-def _meaning(markup: str, wanted: Wanted) -> tuple:
+def _meaning(markup: str, wanted: Wanted, wanted_tags: set[str | None]) -> tuple:
     head = _TAG_NAME.match(markup)
     if head is None:
         return _COMMENT if markup else _PAGE_END, False, "", None, None
     tag, at, attrs = head[2].lower(), head.end(), {}
     if head[1]:
         return _CLOSE, False, tag, None, None
+    kind = _LEAF if tag in VOID_TAGS or tag in RAW_TEXT_TAGS else _OPEN
+    if tag not in wanted_tags and None not in wanted_tags and not markup.endswith("/>"):
+        return kind, False, tag, None, None
     while found := _ATTRIBUTE.match(markup, at):
         attrs[found[1].lower()] = unescape(found[2] or found[3] or found[4] or "")
         at = found.end()
-    kind = _LEAF if tag in VOID_TAGS or tag in RAW_TEXT_TAGS or _SELF_CLOSING.match(markup, at) else _OPEN
+    kind = _LEAF if _SELF_CLOSING.match(markup, at) else kind
     classes = attrs["class"].split() if "class" in attrs else None
     for token in (None, *(classes or ())):
         if (tag, token) in wanted or (None, token) in wanted:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callsift.functions.links import is_web_address
-from callsift.functions.text import WHITE_SPACE, is_blank
+from callsift.functions.text import WHITE_SPACE_PATTERN, is_blank
 from callsift.functions.times import month_of
 from callsift.operators.pages import CAPTURE_ORDER, is_ok
 from callsift.sources import files
@@ -37,7 +37,7 @@ def capture_ingest(spark: SparkSession, data_dir: str, output: str | None = None
 
     verdict = (
         F.when(F.isnull("layout"), "unknown_site")
-        .when(~is_web_address(F.col("url")) | F.col("url").rlike(f"[{WHITE_SPACE}]"), "bad_url")
+        .when(~is_web_address(F.col("url")) | F.col("url").rlike(WHITE_SPACE_PATTERN), "bad_url")
         .when(~F.col("status").between(100, 599), "bad_status")
         .when((F.col("status") == 200) & (F.isnull("html") | is_blank("html")), "empty_body")
         .when(F.col("stored_at") < F.col("fetched_at"), "clock_skew")

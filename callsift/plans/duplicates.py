@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from callsift.functions.text import words
 from callsift.operators.graphs import connected_components
 from callsift.operators.similarity import similar_pairs
+from callsift.operators.skew import lookup
 from callsift.plans.sheets import consolidated_calls
 from callsift.sources.sheets import read_sheet_values
 from callsift.workspace import materialize
@@ -28,9 +29,10 @@ def call_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     titles = materialize(rows.select("link", "title").distinct().select("link", title_key.alias("title_key")))
     # Tying each link to the least link of its title connects as much as all pairs would.
     hubs = titles.groupBy("title_key").agg(F.min("link").alias("other"))
-    components = connected_components(titles.join(hubs, "title_key").select(F.col("link").alias("one"), "other"))
+    ties = lookup(titles, hubs, "title_key", "inner").select(F.col("link").alias("one"), "other")
+    components = connected_components(ties)
     sizes = components.groupBy("component").agg(F.count("*").alias("size"))
-    groups = components.join(sizes, "component").withColumnRenamed("node", "link")
+    groups = lookup(components, sizes, "component").withColumnRenamed("node", "link")
     return (
         titles.select("link")
         .distinct()

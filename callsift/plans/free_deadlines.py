@@ -10,6 +10,7 @@ from callsift.layouts import homepage, portal
 from callsift.operators.ordering import keep_last
 from callsift.operators.pages import current_pages
 from callsift.operators.parse import extractor, unnest
+from callsift.operators.skew import lookup
 from callsift.plans.cards import CARD_TYPES
 from callsift.sources.tables import read_table
 from callsift.workspace import materialize
@@ -46,7 +47,7 @@ def free_text_deadlines(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("site_id", "may_swap")
         .agg((F.count_if(F.col("month") > 12) > F.count_if(F.col("day") > 12)).alias("month_first"))
     )
-    dates = mentions.join(habits, ["site_id", "may_swap"], "left").withColumn("due_date", _completed_date())
+    dates = lookup(mentions, habits, ["site_id", "may_swap"]).withColumn("due_date", _completed_date())
     is_plausible = (F.col("score") > 0) | ((F.col("score") == 0) & (F.col("due_date") >= F.col("fetch_day")))
     best = keep_last(dates.where(F.isnotnull("due_date") & is_plausible), ["url"], ["score", "due_date", "place"])
     return best.select(

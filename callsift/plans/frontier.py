@@ -64,7 +64,8 @@ def fetch_frontier(
     due = wanted.join(pages.drop("site_id"), "url", "left").select(
         "url", "site_id", "n_targets", urgency.alias("urgency"), (-F.col("n_targets")).alias("demand")
     )
-    queue = number_rows(due.where(F.isnotnull("urgency")), ["site_id"], ["urgency", "demand", "url"], "place").select(
+    order = ["urgency", "demand", "url"]
+    queue = number_rows(due.where(F.isnotnull("urgency")), ["site_id"], order, "place", few_groups=True).select(
         "url",
         "site_id",
         F.get(F.lit(REASONS), "urgency").alias("reason"),

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from callsift.functions.arrays import record
 from callsift.functions.text import is_blank
 from callsift.layouts import portal
+from callsift.operators.skew import lookup
 from callsift.plans.harvest.job import CALL_FIELDS, CALL_KEY, HarvestInputs, ListingJob, entry_outcomes, union_all
 from callsift.plans.harvest.run import JOBS, harvested_calls, read_inputs, read_pages
 from callsift.plans.harvest.search import SearchJob
@@ -49,7 +50,7 @@ def search_paging(spark: SparkSession, data_dir: str) -> DataFrame:
     search = SearchJob(HarvestInputs(read_table(spark, data_dir, "crawl_targets"), pages))
     is_read = F.coalesce(F.col("page_no") <= F.col("pages_read"), F.lit(False))
     totals = (
-        search.result_pages.join(search.paging_stops, "start_url", "left")
+        lookup(search.result_pages, search.paging_stops, "start_url")
         .groupBy("start_url")
         .agg(
             F.count_if(is_read).cast("int").alias("pages_read"),
@@ -57,7 +58,7 @@ def search_paging(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count_if(~is_read).cast("int").alias("pages_ignored"),
         )
     )
-    searches = search.targets.join(totals, "start_url", "left").fillna(0)
+    searches = lookup(search.targets, totals, "start_url").fillna(0)
     stops = searches.withColumn("url", F.concat("start_url", (F.col("pages_read") + 1).cast("string")))
     reason = F.when(F.isnull("has_page"), "not_captured").when(F.col("has_page"), "no_cards").otherwise("no_response")
     return stops.join(pages.select("url", "has_page"), "url", "left").select(

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callsift.operators.parse import Extractor, unnest
+from callsift.operators.skew import spread
 
 CALL_KEY = ("target_id", "pos")
 CALL_FIELDS = ("journal", "journal_link", "kind", "title", "link", "deadline", "summary", "details")
@@ -90,8 +91,8 @@ class ListingJob(HarvestJob):
         """One row per target and card of its entry page, numbered in `pos`."""
         cards = self.listing.name
         listings = self.pages.where("is_ok" if self.needs_ok_page else "has_page").where(F.array_size(cards) > 0)
-        entries = self.targets.withColumn("url", entry_url()).join(listings.select("url", cards), "url")
-        return unnest(entries, cards, "pos")
+        entries = spread(self.targets, "target_id").withColumn("url", entry_url())
+        return unnest(entries.join(listings.select("url", cards), "url"), cards, "pos")
 
     def issues(self) -> DataFrame:
         failed = entry_outcomes(self.targets, self.pages, [type(self)]).where(F.col("outcome") != "ok")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from callsift.operators.ordering import keep_last
 from callsift.operators.pages import CAPTURE_ORDER, latest_captures, with_base
+from callsift.operators.skew import lookup
 from callsift.plans.archive import Arrivals, monthly_arrivals
 from callsift.plans.harvest.catalog import CatalogJob
 from callsift.plans.harvest.job import CALL_KEY, HarvestInputs
@@ -49,7 +50,7 @@ class CatalogRefresh:
     def _touched_targets(self, stored: DataFrame, fetched: DataFrame) -> DataFrame:
         listings = self._targets.select("target_id", F.col("start_url").alias("url"))
         details = stored.select("target_id", F.col("link").alias("url"))
-        hit = listings.unionByName(details).join(fetched.distinct(), "url", "left_semi")
+        hit = lookup(listings.unionByName(details), fetched.distinct(), "url", "left_semi")
         return self._targets.join(hit, "target_id", "left_semi")
 
 

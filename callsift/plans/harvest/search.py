@@ -11,8 +11,8 @@ from callsift.layouts import portal
 from callsift.operators.ordering import keep_first, number_rows
 from callsift.operators.paging import as_numbered_pages, last_unbroken_page
 from callsift.operators.parse import unnest
+from callsift.operators.skew import lookup, spread
 from callsift.plans.harvest.job import HarvestInputs, ListingJob, union_all
-from callsift.workspace import materialize
 
 VISIT_ORDER = ("page_no", "card_pos", "update_pos")
 
@@ -49,8 +49,8 @@ class SearchJob(ListingJob):
     @cached_property
     def journals(self) -> DataFrame:
         """One row per target and journal card read, with the address of the journal's updates."""
-        pages = self.result_pages.join(self.paging_stops, [*self.editions, "start_url"])
-        read = pages.where(F.col("page_no") <= F.col("pages_read")).join(self.targets, "start_url")
+        pages = lookup(self.result_pages, self.paging_stops, [*self.editions, "start_url"], "inner")
+        read = pages.where(F.col("page_no") <= F.col("pages_read")).join(spread(self.targets, "target_id"), "start_url")
         cards = unnest(read, "journal_cards", "card_pos")
         cards = cards.withColumn("journal_link", prefixed_unless_secure("base", F.col("href"))).drop("href")
         return self._follow(
@@ -82,9 +82,9 @@ class SearchJob(ListingJob):
             F.isnotnull("teaser").alias("has_teaser"),
         )
         # Repeats go before the detail pages are joined; the optimizer would not move them there.
-        firsts = materialize(keep_first(cards, [*target, "link"], VISIT_ORDER))
+        firsts = keep_first(cards, [*target, "link"], VISIT_ORDER)
         calls = self._follow(
-            number_rows(firsts, target, VISIT_ORDER, "pos", block=F.col("page_no")),
+            number_rows(firsts, target, VISIT_ORDER, "pos"),
             "link",
             self.pages.where("has_page"),
             F.col("has_page"),

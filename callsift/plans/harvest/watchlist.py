@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from callsift.functions.links import prefixed
 from callsift.layouts import portal
-from callsift.operators.ordering import scan_in_order
+from callsift.operators.ordering import Scan, scan_in_order
 from callsift.operators.parse import unnest
 from callsift.plans.harvest.job import HarvestJob
-from callsift.sources.watchlists import line_block, listed_urls
+from callsift.sources.watchlists import listed_urls
 
 
 class WatchlistJob(HarvestJob):
@@ -33,7 +33,7 @@ class WatchlistJob(HarvestJob):
     @cached_property
     def calls(self) -> DataFrame:
         n_calls = F.array_size("calls")
-        visits = scan_in_order(self._visits, ["target_id"], ["line_no"], line_block(), running_sums={"upto": n_calls})
+        visits = scan_in_order(self._visits, ["target_id"], ["line_no"], Scan(running_sums={"upto": n_calls}))
         calls = unnest(visits.withColumn("earlier", F.col("upto") - n_calls), "calls", "place")
         return calls.withColumns(
             {

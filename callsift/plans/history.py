@@ -6,24 +6,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callsift.functions.deadlines import due_date
-from callsift.functions.times import hour_of
 from callsift.layouts import catalog, generic, portal
-from callsift.operators.ordering import keep_first, number_runs, scan_in_order
+from callsift.operators.ordering import Scan, keep_first, number_runs, scan_in_order
 from callsift.operators.pages import CAPTURE_ORDER, is_ok, read_captures
 from callsift.operators.parse import unnest
 from callsift.sources.sinks import write_table
 from callsift.sources.tables import read_table
-from callsift.workspace import materialize, output_folder
+from callsift.workspace import output_folder
 
 
 def versions(observations: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """One row per maximal run of observations, in capture order, that have the same `value`."""
-    runs = number_runs(observations, keys, CAPTURE_ORDER, hour_of("fetched_at"), value)
+    runs = number_runs(observations, keys, CAPTURE_ORDER, value, following={"next_at": F.col("fetched_at")})
     order = F.struct(*CAPTURE_ORDER)
     return runs.groupBy(*keys, F.col("run_no").cast("int").alias("version_no")).agg(
         F.min_by("capture_id", order).alias("capture_id"),
         F.min("fetched_at").alias("valid_from"),
-        F.max_by("successor.fetched_at", order).alias("valid_to"),
+        F.max_by("next_at", order).alias("valid_to"),
         F.count("*").alias("n_captures"),
         F.any_value(value).alias(value),
         F.min_by("value_before", order).alias("replaces"),
@@ -67,15 +66,14 @@ def call_lifetimes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the spells during which each call stood in a catalog listing. Failed and cardless captures prove nothing."""
     captures = read_table(spark, data_dir, "captures").where(is_ok())
     listings = read_captures(captures, catalog.catalog_hrefs, "url", *CAPTURE_ORDER)
-    listings = materialize(listings.where(F.array_size("catalog_hrefs") > 0).distinct())
-    hour = hour_of("fetched_at")
-    listings = scan_in_order(
-        listings, ["url"], CAPTURE_ORDER, hour, running_sums={"visit": F.lit(1)}, following={"next_at": F.col("fetched_at")}
-    )
-    sightings = listings.withColumn("href", F.explode(F.array_distinct(F.array_compact("catalog_hrefs"))))
-    spells = number_runs(
-        sightings.drop("catalog_hrefs"), ["url", "href"], CAPTURE_ORDER, hour, "visit", lambda before, now: now == before + 1
+    listings = listings.where(F.array_size("catalog_hrefs") > 0).distinct()
+    visits = Scan(running_sums={"visit": F.lit(1)}, following={"next_at": F.col("fetched_at")})
+    sightings = (
+        scan_in_order(listings, ["url"], CAPTURE_ORDER, visits)
+        .withColumn("href", F.explode(F.array_distinct(F.array_compact("catalog_hrefs"))))
+        .drop("catalog_hrefs")
     )
+    spells = number_runs(sightings, ["url", "href"], ["visit"], "visit", lambda before, now: now == before + 1)
     return spells.groupBy("url", "href", F.col("run_no").cast("int").alias("spell_no")).agg(
         F.min("fetched_at").alias("first_seen"),
         F.max("fetched_at").alias("last_seen"),

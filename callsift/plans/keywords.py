@@ -49,7 +49,7 @@ def call_search(spark: SparkSession, data_dir: str, length: int = 10) -> DataFra
     queries = read_table(spark, data_dir, "keyword_sets").select(
         "set_id", F.explode(F.array_distinct(words(F.array_join("terms", " ")))).alias("word")
     )
-    postings = (
+    postings = materialize(
         documents.select("link", F.size("words").alias("length"), F.explode("words").alias("word"))
         .join(queries, "word", "left_semi")
         .groupBy("link", "length", "word")
@@ -61,7 +61,7 @@ def call_search(spark: SparkSession, data_dir: str, length: int = 10) -> DataFra
     frequency = F.col("frequency")
     relative_length = F.col("length") / (corpus["mean_length"] or 1.0)
     gain = F.col("rarity") * (BM25_K1 + 1) * frequency / (frequency + BM25_K1 * (1 - BM25_B + BM25_B * relative_length))
-    scores = postings.join(queries.join(rarities, "word"), "word").groupBy("set_id", "link").agg(F.sum(gain).alias("score"))
+    scores = postings.join(materialize(queries.join(rarities, "word")), "word").groupBy("set_id", "link").agg(F.sum(gain).alias("score"))
     # Scores are compared at nine decimals, so that the order of summation cannot break a tie.
     best = top_rows(scores, ["set_id"], [F.round("score", 9).desc(), "link"], length, "place")
     return best.select("set_id", "place", "link", "score")

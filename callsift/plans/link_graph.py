@@ -7,6 +7,7 @@ from callsift.layouts import generic, portal
 from callsift.operators.graphs import follow_pointers, nearest_roots, page_rank
 from callsift.operators.pages import current_pages, latest_captures
 from callsift.operators.parse import unnest_present
+from callsift.operators.skew import lookup
 from callsift.plans.frontier import entry_addresses
 from callsift.sources.tables import read_table
 from callsift.workspace import materialize
@@ -34,7 +35,8 @@ def redirect_chains(spark: SparkSession, data_dir: str) -> DataFrame:
 def _edges_among(pages: DataFrame, links: str) -> DataFrame:
     """The links between different ones of the pages, as `source` -> `node`."""
     edges = pages.select(F.col("url").alias("source"), F.explode(links).alias("node"))
-    return edges.where(F.col("source") != F.col("node")).join(pages.select(F.col("url").alias("node")), "node", "left_semi")
+    nodes = pages.select(F.col("url").alias("node"))
+    return lookup(edges.where(F.col("source") != F.col("node")), nodes, "node", "left_semi")
 
 
 def crawl_depths(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,15 +7,16 @@ from callsift.functions.arrays import let, record
 from callsift.functions.times import month_of
 from callsift.operators.pages import current_html, is_ok
 from callsift.operators.parse import parse_pages
-from callsift.operators.rules import rule_hits, rule_values, rulebooks
+from callsift.operators.rules import rule_hits, rule_values, rulebooks, selectors_in
 from callsift.sources.tables import read_table
 
 
 def parse_with_rules(spark: SparkSession, data_dir: str, pages: DataFrame) -> DataFrame:
     """Parse the pages of known sites and give each the array `rules` of its site's layout."""
     layouts = read_table(spark, data_dir, "sites").select("site_id", "layout")
-    rules = rulebooks(read_table(spark, data_dir, "field_rules"), "layout")
-    return parse_pages(pages.join(layouts, "site_id")).join(rules, "layout")
+    rules = read_table(spark, data_dir, "field_rules")
+    parsed = parse_pages(pages.join(layouts, "site_id"), selectors_in(rules), all_text=False)
+    return parsed.join(rulebooks(rules, "layout"), "layout")
 
 
 def profile_extract(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from callsift.operators.ordering import keep_last
 from callsift.operators.pages import is_ok, read_captures
 from callsift.operators.parse import extractor, parse_pages
 from callsift.operators.rules import rule_hits, rulebooks
+from callsift.operators.skew import lookup
 from callsift.sources.sinks import write_table
 from callsift.sources.tables import read_table
 from callsift.workspace import materialize, output_folder
@@ -65,7 +66,7 @@ def _renames(captures: DataFrame, rules: DataFrame) -> DataFrame:
     spellings = F.array("mark", F.substr("mark", F.instr("mark", ".")))
     before = sightings.select("site_id", "url", "text", "last_seen", F.explode(spellings).alias("old"))
     debuts = sightings.groupBy("site_id", "mark").agg(F.min("first_seen").alias("changed_at"))
-    after = sightings.select("site_id", "url", "text", "mark").join(debuts, ["site_id", "mark"])
+    after = lookup(sightings.select("site_id", "url", "text", "mark"), debuts, ["site_id", "mark"], "inner")
     votes = (
         before.join(used, ["site_id", "old"], "left_semi")
         .join(after, ["site_id", "url", "text"])
@@ -105,7 +106,7 @@ def _trial(captures: DataFrame, proposals: DataFrame) -> DataFrame:
         rulebooks(_as_rule(proposals, F.col(path)), *by_site).withColumnRenamed("rules", name)
         for name, path in (("old", "path"), ("new", "repaired"))
     )
-    pages = captures.join(old.join(new, by_site), "site_id").where(F.col("fetched_at") >= F.col("changed_at"))
+    pages = captures.join(materialize(old.join(new, by_site)), "site_id").where(F.col("fetched_at") >= F.col("changed_at"))
 
     def found(rule: Column) -> Column:
         return F.size(F.array_remove(rule_hits(rule), False))

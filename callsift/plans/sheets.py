@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callsift.functions.text import is_filled, strip
-from callsift.operators.ordering import scan_in_order
+from callsift.operators.ordering import Scan, scan_in_order
 from callsift.plans.harvest.job import CALL_KEY
 from callsift.plans.harvest.run import harvested_calls
 from callsift.sources.batch_table import KeyedTable
@@ -110,13 +110,8 @@ def call_registry_merge(spark: SparkSession, data_dir: str, output: str | None =
 
 def sheet_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which links were added, removed or changed in each sheet since the same target's previous one."""
-    sheets = scan_in_order(
-        read_table(spark, data_dir, "sheets"),
-        ["target_id"],
-        ["saved_at", "sheet_id"],
-        F.to_date("saved_at"),
-        previous={"previous_sheet_id": F.col("sheet_id")},
-    )
+    earlier = Scan(previous={"previous_sheet_id": F.col("sheet_id")})
+    sheets = scan_in_order(read_table(spark, data_dir, "sheets"), ["target_id"], ["saved_at", "sheet_id"], earlier)
     # Each comparison asks for the rows of two sheets, so both sides arrive through one join and one aggregation.
     sides = sheets.where(F.isnotnull("previous_sheet_id")).select(
         "sheet_id", "previous_sheet_id", F.explode(F.array("sheet_id", "previous_sheet_id")).alias("side")

@@ -7,6 +7,7 @@ from callsift.functions.links import is_web_address
 from callsift.layouts import portal
 from callsift.operators.pages import latest_captures
 from callsift.operators.parse import unnest_present
+from callsift.operators.skew import lookup
 from callsift.plans.link_graph import redirect_walks
 from callsift.sources.sinks import write_records
 from callsift.sources.tables import read_table
@@ -67,7 +68,7 @@ def watchlist_cleanup(
     lines = listed_urls(read_watchlists(spark, data_dir, list_folder))
     lines = lines.join(redirect_walks(latest).withColumnRenamed("node", "url"), "url", "left")
     lines = lines.withColumn("new_url", F.coalesce("target", "url"))
-    lines = lines.join(latest.select(F.col("url").alias("new_url"), "status"), "new_url", "left")
+    lines = lookup(lines, latest.select(F.col("url").alias("new_url"), "status"), "new_url")
     action = (
         F.when(~is_web_address(F.col("url")), "drop_junk")
         .when(~F.col("has_ended"), "drop_loop")

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from callsift.operators.skew import lookup
 from callsift.sources import files
 
 BATCHES_PER_SNAPSHOT = 16
@@ -91,4 +92,4 @@ class KeyedTable(BatchTable):
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         newest = rows.groupBy(self.keys).agg(F.max("_batch").alias("_batch"))
-        return rows.where("_is_row").join(newest, [*self.keys, "_batch"], "left_semi")
+        return lookup(rows.where("_is_row"), newest, [*self.keys, "_batch"], "left_semi")

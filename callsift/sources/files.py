@@ -16,6 +16,11 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(location) or []]
 
 
+def total_bytes(spark: SparkSession, path: str) -> int:
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether a Spark write into `folder` has been committed."""
     file_system, marker = _locate(spark, f"{folder}/_SUCCESS")

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from callsift.sources import files
+
 SELECTOR_TYPE = "STRUCT<tag: STRING, class_token: STRING, class_exact: STRING, attr: STRING, attr_value: STRING>"
 
 SCHEMAS = {
@@ -26,6 +28,8 @@ SCHEMAS = {
         ignore_case BOOLEAN""",
     "pages": "page_id BIGINT, url STRING, html STRING",
 }
+SETTINGS_TABLES = ("sites", "field_rules", "keyword_sets")
+MAX_BROADCAST_BYTES = 1 << 20
 
 
 class SchemaError(ValueError):
@@ -37,8 +41,14 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read an input table with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
+    """Read an input table with its declared schema.
+
+    A settings table is marked for broadcast if its files are found to be small; else it is joined like any other.
+    """
+    path = table_path(folder, name)
+    rows = spark.read.schema(SCHEMAS[name]).parquet(path)
+    is_small = name in SETTINGS_TABLES and files.total_bytes(spark, path) <= MAX_BROADCAST_BYTES
+    return rows.hint("broadcast") if is_small else rows
 
 
 def check_table(spark: SparkSession, folder: str, name: str) -> None:

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from callsift.functions.links import prefixed
-from callsift.functions.times import hour_of, minutes
+from callsift.functions.times import minutes
 from callsift.layouts import board, catalog, library
-from callsift.operators.ordering import keep_last, scan_in_order
+from callsift.operators.ordering import Scan, keep_last, scan_in_order
 from callsift.operators.pages import CAPTURE_ORDER, is_ok, read_captures, with_base
 from callsift.operators.parse import extract, unnest, worth_parsing
+from callsift.operators.skew import lookup
 from callsift.plans.history import due_date_observations
 from callsift.sources.batch_table import BatchTable, KeyedTable
 from callsift.sources.tables import read_table
@@ -71,9 +72,9 @@ class DeadlineChanges(StreamJob):
 
     def _apply(self, boards: DataFrame, batch: int) -> None:
         arrived = self._observations.commit(batch, due_date_observations(unnest(boards, "post_deadlines", "card_pos")))
-        touched = self._observations.read().join(arrived.select(self.post).distinct(), self.post, "left_semi").distinct()
+        touched = lookup(self._observations.read(), arrived.select(self.post).distinct(), self.post, "left_semi")
         old, new = F.col("old_due"), F.col("due_date")
-        steps = scan_in_order(touched, self.post, CAPTURE_ORDER, hour_of("fetched_at"), previous={"old_due": new})
+        steps = scan_in_order(touched.distinct(), self.post, CAPTURE_ORDER, Scan(previous={"old_due": new}))
         changes = steps.where(new != old).withColumn("direction", F.when(new > old, "extended").otherwise("shortened"))
         self._changes.replace(batch, changes.withColumnsRenamed({"fetched_at": "changed_at", "due_date": "new_due"}))
 
@@ -118,11 +119,11 @@ class CardDetails(StreamJob):
         time, reach = F.col("fetched_at"), minutes(PAIRING_MINUTES)
         arrived = self._events.commit(batch, events)
         spans = arrived.groupBy("link").agg((F.min(time) - reach).alias("start"), (F.max(time) + reach).alias("end"))
-        nearby = self._events.read().join(spans, "link").where(time.between(F.col("start"), F.col("end"))).distinct()
+        nearby = lookup(self._events.read(), spans, "link", "inner").where(time.between(F.col("start"), F.col("end"))).distinct()
         # Looking ahead in time order finds each card's partner without pairing all cards and details of a busy link.
         detail = F.when(F.col("is_detail"), F.struct(*CAPTURE_ORDER, "summary"))
         order = ["fetched_at", "is_detail", "capture_id"]
-        cards = scan_in_order(nearby, ["link"], order, hour_of(time), following={"next": detail}).where(~F.col("is_detail"))
+        cards = scan_in_order(nearby, ["link"], order, Scan(following={"next": detail})).where(~F.col("is_detail"))
         self._pairs.commit(batch, cards.withColumn("partner", F.when(F.col("next.fetched_at") <= time + reach, F.col("next"))))
 
     def result(self) -> DataFrame:

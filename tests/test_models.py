@@ -7,7 +7,6 @@ from datetime import datetime
 import pytest
 
 from callsift.models import calls, extensions, kinds, topics
-from tests import awkward
 from tests.brute import history, pages, titles
 from tests.brute.archive import grouped, load
 from tests.brute.dom import words
