@@ -38,7 +38,8 @@ def after_earliest_term(text: Column, terms: Sequence[str], end_marker: str) ->
 
     Null if no term occurs; empty if nothing follows it.
     """
-    return strip(before_first(F.get(F.split(text, _any_term(terms), 2), 1), end_marker))
+    rest = F.get(F.regexp_extract_all(text, F.lit(f"(?s){_any_term(terms)}(.*)"), 1), 0)
+    return strip(before_first(rest, end_marker))
 
 
 def written_date(deadline: Column) -> Column:

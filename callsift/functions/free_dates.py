@@ -54,7 +54,6 @@ _DATE = (
     rf"|(?=\p{{L}}++[.,]? (?:de |of )?[0-9]){_MONTH}\.?(?:{_YEAR}| {_DAY}(?:{_YEAR})?)"
     ")(?![0-9])"
 )
-_FAR_FROM_DIGITS = "(?<![^0-9])([^0-9]{40})[^0-9]+([^0-9]{120})"
 _CONTINUATION = f"^ ?(?:-|–|to|and|a|au|al|e) ?$|{EXTENSION_CUES}"
 
 
@@ -64,18 +63,27 @@ def date_mentions(text: Column) -> Column:
     The end of a range and an extension also take over the lead of the date before them.
     """
 
-    def mentions(plain: Column, gaps: Column) -> Column:
-        def mention(written: Column, index: Column) -> Column:
-            gap = F.get(gaps, index)
-            lead = F.when(gap.rlike(_CONTINUATION), F.concat_ws(" ", F.get(gaps, index - 1), gap)).otherwise(gap)
-            return record(written=written, lead=F.right(lead, F.lit(CUE_REACH)))
+    def mentions(parts: Column) -> Column:
+        def mention(part: Column, index: Column) -> Column:
+            gap = F.get(parts, index - 1)
+            lead = F.when(gap.rlike(_CONTINUATION), F.concat_ws(" ", F.get(parts, index - 3), gap)).otherwise(gap)
+            return F.when(index % 2 == 1, record(written=part, lead=F.right(lead, F.lit(CUE_REACH))))
 
-        return F.transform(F.regexp_extract_all(plain, F.lit(_DATE), 0), mention)
+        return F.array_compact(F.transform(parts, mention))
 
-    # Every date has a digit, so one quick pass over the whole text spares the costly pattern all that is far from any.
-    near_digits = F.regexp_replace(text, _FAR_FROM_DIGITS, "$1. $2")
-    plain_text = F.regexp_replace(F.lower(near_digits), f"{WHITE_SPACE_PATTERN}+", " ")
-    return let(plain_text, lambda plain: let(F.split(plain, _DATE), lambda gaps: mentions(plain, gaps)))
+    plain_text = F.regexp_replace(F.lower(_near_digits(text)), f"{WHITE_SPACE_PATTERN}+", " ")
+    # The plain text has no line feed, so these set the dates apart from the gaps between them.
+    return let(F.split(F.regexp_replace(plain_text, _DATE, "\n$0\n"), "\n"), mentions)
+
+
+def _near_digits(text: Column) -> Column:
+    """Every date has a digit, so one quick pass over the whole text spares the costly pattern what is far from any."""
+
+    def shortened(stretch: Column) -> Column:
+        ends = F.concat(F.left(stretch, F.lit(CUE_REACH)), F.lit(". "), F.right(stretch, F.lit(3 * CUE_REACH)))
+        return F.when(F.length(stretch) > 4 * CUE_REACH, ends).otherwise(stretch)
+
+    return F.array_join(F.transform(F.regexp_extract_all(text, F.lit("[^0-9]+|[0-9]+"), 0), shortened), "")
 
 
 def cue_score(lead: Column) -> Column:

@@ -7,16 +7,14 @@ as the card is large, whatever the size of the page, and needs neither a join no
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from callsift.functions.arrays import let, size_or_zero
-from callsift.functions.text import strip
+from callsift.functions.text import all_of, strip
 
 
 @dataclass(frozen=True)
@@ -32,24 +30,32 @@ class Selector:
 
 HYPERLINK = Selector("a", attr="href")
 
+
+def _has_attribute(element: Column, wanted: dict | Column) -> Column:
+    value = element["attrs"][wanted["attr"]]
+    return F.isnotnull(value) & F.coalesce(value == wanted["attr_value"], F.lit(True))
+
+
 # What each part of a selector asks of an element.
 _PART_TESTS = {
-    "tag": lambda element, wanted: element["tag"] == wanted.tag,
-    "class_token": lambda element, wanted: F.array_contains(element["classes"], wanted.class_token),
-    "class_exact": lambda element, wanted: F.array_join(element["classes"], " ") == wanted.class_exact,
-    "attr": lambda element, wanted: element["attrs"][wanted.attr].isNotNull(),
-    "attr_value": lambda element, wanted: F.isnull(F.lit(wanted.attr))
-    | (element["attrs"][F.lit(wanted.attr)] == wanted.attr_value),
+    "tag": lambda element, wanted: element["tag"] == wanted["tag"],
+    "class_token": lambda element, wanted: F.array_contains(element["classes"], wanted["class_token"]),
+    "class_exact": lambda element, wanted: F.array_join(element["classes"], " ") == wanted["class_exact"],
+    "attr": _has_attribute,
 }
 
 
-def fits(element: Column, selector: Selector | Column) -> Column:
-    """Whether an element fits a selector, given in code or as a struct column with the same fields."""
+def _fitting(elements: Column, selector: Selector | Column) -> Column:
+    """The elements that fit a selector, which is given in code or as a struct column with the same fields."""
     if isinstance(selector, Selector):
-        tests = [test(element, selector) for part, test in _PART_TESTS.items() if getattr(selector, part) is not None]
-    else:
-        tests = [selector[part].isNull() | test(element, selector) for part, test in _PART_TESTS.items()]
-    return reduce(operator.and_, tests) if tests else F.lit(True)
+        wanted = vars(selector)
+        tests = [test for part, test in _PART_TESTS.items() if wanted[part] is not None]
+        return F.filter(elements, lambda element: all_of(test(element, wanted) for test in tests))
+
+    def fits(element: Column, wanted: Column) -> Column:
+        return all_of(wanted[part].isNull() | test(element, wanted) for part, test in _PART_TESTS.items())
+
+    return let(selector, lambda wanted: F.filter(elements, lambda element: fits(element, wanted)))
 
 
 class Scope:
@@ -66,7 +72,7 @@ class Scope:
     def all(self, selector: Selector | Column) -> Column:
         """The array of fitting descendants in document order, nested ones included."""
         self.page.note(selector)
-        return F.filter(self._descendants(), lambda element: fits(element, selector))
+        return _fitting(self._descendants(), selector)
 
     def nth(self, selector: Selector | Column, place: int | Column) -> Node:
         """The fitting descendant at a place counted from 1."""

@@ -34,6 +34,10 @@ def any_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.or_, conditions, F.lit(False))
 
 
+def all_of(conditions: Iterable[Column]) -> Column:
+    return reduce(operator.and_, conditions, F.lit(True))
+
+
 def contains_any(text: Column, terms: Iterable[str], ignore_case: bool = False) -> Column:
     """Whether the text holds one of the literal terms, also inside a word."""
     if ignore_case:

@@ -101,17 +101,18 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
     changes cancel best (Anderson acceleration), which about halves the number of passes over the edges.
     """
     degrees = edges.groupBy("source").agg((damping / F.count("*")).alias("share"))
-    shares = materialize(edges.join(degrees, "source"))
-    ones = materialize(nodes.select("node", F.lit(1.0).alias("weight")))
+    # An idle edge from each node to itself keeps those that nothing links to in the sums.
+    idle = nodes.select("node", F.col("node").alias("source"), F.lit(0.0).alias("share"))
+    shares = materialize(edges.join(degrees, "source").unionByName(idle))
     nothing = F.array().cast("array<double>")
-    state = ones.withColumns({"results": nothing, "changes": nothing})
+    state = nodes.select("node").withColumns({"weight": F.lit(1.0), "results": nothing, "changes": nothing})
     overlaps = np.zeros((0, 0))
+    inflow = (1 + F.sum(F.col("share") * F.col("weight"))).alias("weight")
     while True:
         weights = state.select("node", "weight")
         for _ in range(RANK_STEPS_PER_PASS):
             flows = shares.join(weights.withColumnRenamed("node", "source"), "source")
-            flows = flows.select("node", (F.col("share") * F.col("weight")).alias("weight"))
-            weights = flows.unionByName(ones).groupBy("node").agg(F.sum("weight").alias("weight"))
+            weights = flows.groupBy("node").agg(inflow)
 
         n_kept = min(len(overlaps) + 1, RANK_PASSES_REMEMBERED)
         result, change = F.col("result"), F.col("result") - F.col("weight")

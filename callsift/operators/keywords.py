@@ -1,10 +1,14 @@
 """Matching titles against many saved keyword filters at once.
 
-Trying every filter on every title would be a cross join. Instead each term is keyed by its first few bytes and each
-title by the bytes at every position, so an equi-join brings together only what is likely to match. The work per title
-follows its length, not the number of filters. Nothing is aggregated, so this also runs on a stream.
+Trying every filter on every title would be a cross join. Instead each term is keyed by its first few characters and
+each title by the keys that occur in it, so an equi-join brings together only what is likely to match. Nothing is
+aggregated, so this also runs on a stream.
 """
 
+import re
+from collections.abc import Iterable
+from itertools import groupby
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,7 +16,8 @@ from callsift.functions.arrays import record
 from callsift.functions.text import is_filled
 from callsift.operators.parse import unnest_present
 
-KEY_BYTES = 3
+KEY_LENGTH = 3
+MAX_KEYS_TO_SEARCH_FOR = 5000
 
 
 def _folded(text: Column) -> Column:
@@ -38,28 +43,43 @@ def match_titles(rows: DataFrame, keyword_sets: DataFrame) -> DataFrame:
         F.posexplode(_real_entries("terms")).alias("_index", "first_term"),
     )
     term, text = F.get("_terms", "_index"), F.col("_text")
-    terms = terms.withColumn("_key", F.substring(term.cast("binary"), 1, KEY_BYTES))
-
-    # Bytes, unlike characters, can be cut out of a text without walking through it.
-    encoded, start, width = F.col("_bytes"), F.col("_start"), F.col("_width")
-    places = (
-        rows.where(is_filled("title"))
-        .withColumn("ignore_case", F.explode(F.lit([False, True])))
+    terms = terms.withColumn("_key", F.substring(term, 1, KEY_LENGTH))
+    hits = (
+        rows.withColumn("ignore_case", F.explode(F.lit([False, True])))
         .withColumn("_text", _folded(F.col("title")))
-        .withColumn("_bytes", text.cast("binary"))
-        .withColumn("_width", F.explode(F.sequence(F.lit(1), F.least(F.length(encoded), F.lit(KEY_BYTES)))))
-        .withColumn("_start", F.explode(F.sequence(F.lit(1), F.length(encoded) - width + 1)))
-        .withColumn("_key", F.substr(encoded, start, width))
+        .withColumn("_key", F.explode(_keys_in(text, terms)))
+        .join(terms, ["ignore_case", "_key"])
+        .where(text.contains(term))
     )
-    first_start = F.octet_length(F.split_part(text, term, F.lit(1))) + 1
-    hits = places.join(terms, ["ignore_case", "_key"]).where(text.contains(term) & (first_start == start))
 
     # A set may be hit through several terms. Each hit checks on its own whether it is the one that counts.
     occurrences = F.transform("_terms", lambda other, index: record(start=F.position(other, text), index=index))
     earliest = F.array_min(F.filter(occurrences, lambda found: found["start"] > 0))
     counts = (
         (earliest["index"] == F.col("_index"))
-        & ((start == 1) | ~F.col("prefix_only"))
+        & (text.startswith(term) | ~F.col("prefix_only"))
         & ~F.exists("_blocked", lambda blocked: text.contains(blocked))
     )
-    return unnest_present(hits.select(*rows.columns, F.when(counts, F.struct("set_id", "first_term")).alias("_match")), "_match")
+    match = F.when(counts, F.struct("set_id", "first_term"))
+    return unnest_present(hits.select(*rows.columns, match.alias("_match")), "_match")
+
+
+def _keys_in(text: Column, terms: DataFrame) -> Column:
+    """The terms' keys that occur in the text. If there are too many to search for, all its short substrings."""
+    keys = terms.select("ignore_case", "_key").distinct().take(MAX_KEYS_TO_SEARCH_FOR + 1)
+
+    def found(ignore_case: bool, length: int) -> Column:
+        if len(keys) <= MAX_KEYS_TO_SEARCH_FOR:
+            pattern = _one_of(key for folds, key in keys if folds == ignore_case and len(key) == length)
+        else:
+            pattern = "." * length
+        return F.regexp_extract_all(text, F.lit(f"(?s)(?=({pattern}))"), 1) if pattern else F.array()
+
+    folded, exact = (F.concat(*(found(case, n + 1) for n in range(KEY_LENGTH))) for case in (True, False))
+    return F.array_distinct(F.when(F.col("ignore_case"), folded).otherwise(exact).cast("array<string>"))
+
+
+def _one_of(keys: Iterable[str]) -> str:
+    """A pattern for the keys that tests each first character only once."""
+    by_first = groupby(sorted(keys), lambda key: key[0])
+    return "|".join(f"{re.escape(first)}(?:{'|'.join(re.escape(key[1:]) for key in alike)})" for first, alike in by_first)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from callsift.operators.ordering import keep_last
 from callsift.operators.parse import Extractor, extract, worth_parsing
+from callsift.operators.skew import fill_cores
 
 CAPTURE_ORDER = ("fetched_at", "capture_id")
 
@@ -55,7 +56,7 @@ def read_captures(captures: DataFrame, extractor: Extractor, *columns: str) -> D
 
     The html is parsed where it is scanned and never shuffled; copies are cheaper to drop from the small result.
     """
-    return extract(captures.where(worth_parsing([extractor])).select(*columns, "html"), extractor)
+    return extract(fill_cores(captures.where(worth_parsing([extractor])).select(*columns, "html")), extractor)
 
 
 def with_base(rows: DataFrame, sites: DataFrame) -> DataFrame:

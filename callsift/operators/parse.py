@@ -100,10 +100,10 @@ def extract_parsed(parsed: DataFrame, *extractors: Extractor) -> DataFrame:
 
 def unnest(rows: DataFrame, items: str, position: str) -> DataFrame:
     """One row per struct in the array column `items`, with its fields as columns and its place counted from 1."""
-    others = [name for name in rows.columns if name != items]
     # The outer form keeps Spark from deriving a non-empty filter, which would compute the array a second time.
-    exploded = rows.select(*others, F.posexplode_outer(items).alias("_index", "_item")).where(F.isnotnull("_index"))
-    return exploded.select(*others, (F.col("_index") + 1).alias(position), "_item.*")
+    exploded = rows.selectExpr(f"* EXCEPT ({items})", f"posexplode_outer({items}) AS (_index, _item)")
+    present = exploded.where("_index IS NOT NULL")
+    return present.selectExpr("* EXCEPT (_index, _item)", f"_index + 1 AS {position}", "_item.*")
 
 
 def unnest_present(rows: DataFrame, item: str) -> DataFrame:

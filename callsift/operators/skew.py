@@ -1,4 +1,4 @@
-"""Keeping joins spread over many tasks."""
+"""Keeping work spread over many tasks."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +9,12 @@ def spread(rows: DataFrame, key: str) -> DataFrame:
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, key)
 
 
+def fill_cores(scanned: DataFrame) -> DataFrame:
+    """Spread a scan that has fewer splits than there are cores, ahead of costly work. A large one is left alone."""
+    cores = scanned.sparkSession.sparkContext.defaultParallelism
+    return scanned if scanned.isStreaming or scanned.rdd.getNumPartitions() >= cores else scanned.repartition(cores)
+
+
 def lookup(rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "left") -> DataFrame:
     """Join `rows`, in which one key may be very common, to a table, so that the common key is split over many tasks.
 

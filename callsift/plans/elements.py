@@ -8,6 +8,7 @@ from callsift.functions.text import strip
 from callsift.layouts import generic
 from callsift.operators.pages import current_html, current_pages
 from callsift.operators.parse import extract, parse_pages, unnest
+from callsift.operators.skew import fill_cores
 from callsift.sources.sinks import write_table
 from callsift.sources.tables import read_table
 from callsift.workspace import output_folder
@@ -52,4 +53,4 @@ def page_links(spark: SparkSession, data_dir: str) -> DataFrame:
 def web_page_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read title, heading, article, advertisement, footer and links from pages of sites that have no profile yet."""
     pages = read_table(spark, data_dir, "pages").select("page_id", "html")
-    return extract(pages, generic.article_fields).select("page_id", "article_fields.*")
+    return extract(fill_cores(pages), generic.article_fields).select("page_id", "article_fields.*")

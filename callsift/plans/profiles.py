@@ -8,6 +8,7 @@ from callsift.functions.times import month_of
 from callsift.operators.pages import current_html, is_ok
 from callsift.operators.parse import parse_pages
 from callsift.operators.rules import rule_hits, rule_values, rulebooks, selectors_in
+from callsift.operators.skew import fill_cores
 from callsift.sources.tables import read_table
 
 
@@ -47,7 +48,7 @@ def selector_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
     captures = read_table(spark, data_dir, "captures").where(is_ok())
     captures = captures.select("capture_id", "site_id", month_of("fetched_at").alias("month_start"), "html")
-    tallies = parse_with_rules(spark, data_dir, captures).select(
+    tallies = parse_with_rules(spark, data_dir, fill_cores(captures)).select(
         "capture_id", "site_id", "month_start", F.transform("rules", tally).alias("tallies")
     )
     months = (
