@@ -33,6 +33,7 @@ from callsift.plans.harvest import backfill, diagnostics, refresh, reports, resu
 from callsift.session import build_session
 from callsift.sources.sinks import write_table
 from callsift.streaming import announcements, listings, monitoring
+from callsift.workspace import output_folder
 
 STREAMS = {
     stream.name: stream
@@ -49,11 +50,13 @@ STREAMS = {
 OPTION_READERS = {str: str, int: int, float: float, Fraction: Fraction, date: date.fromisoformat}
 
 
-def follow(spark: SparkSession, data_dir: str, stream: str, inbox: str, output: str, every: str | None = None) -> DataFrame:
+def follow(
+    spark: SparkSession, data_dir: str, stream: str, inbox: str, output: str, every: str | None = None
+) -> DataFrame:
     """Run a streaming job on the capture files in an inbox: until all are done or, with `every`, until stopped."""
     if stream not in STREAMS:
         raise ValueError(f"Unknown stream {stream!r}; choose one of {list(STREAMS)}")
-    job = STREAMS[stream](spark, data_dir, output)
+    job = STREAMS[stream](spark, data_dir, output_folder(spark, output, stream))
     job.start(inbox, every).awaitTermination()
     return job.result()
 
@@ -146,7 +149,9 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
         parser.add_argument(flag, action="store_true")
     elif kind in OPTION_READERS:
         hint = None if is_required or parameter.default is None else f"default: {parameter.default}"
-        parser.add_argument(flag, type=OPTION_READERS[kind], nargs="+" if many else None, required=is_required, help=hint)
+        parser.add_argument(
+            flag, type=OPTION_READERS[kind], nargs="+" if many else None, required=is_required, help=hint
+        )
 
 
 def build_parser() -> argparse.ArgumentParser:

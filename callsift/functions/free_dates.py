@@ -1,4 +1,4 @@
-"""Finding dates in running text of several languages, and judging from the words before one whether it is a deadline."""
+"""Finding dates in running text of several languages, and judging by the words before one if it is a deadline."""
 
 import json
 from collections import defaultdict

@@ -29,6 +29,7 @@ class Selector:
 
 
 HYPERLINK = Selector("a", attr="href")
+NEARBY_ELEMENTS = 32
 
 
 def _has_attribute(element: Column, wanted: dict | Column) -> Column:
@@ -155,6 +156,20 @@ class Node(Scope):
     def attr(self, name: str | Column) -> Column:
         return self.element["attrs"][name]
 
+    def nth(self, selector: Selector | Column, place: int | Column) -> Node:
+        # An unclosed card holds all later ones. Looking nearby first keeps a long listing of such cards linear.
+        def search(node: Node) -> Column:
+            start, count = node.element["pos"] + 1, node.element["n_descendants"]
+
+            def look(found: Column, reach: Column) -> Column:
+                nearby = F.slice("elements", start, F.least(reach, count))
+                return F.coalesce(found, F.get(_fitting(nearby, selector), place - 1))
+
+            return F.aggregate(F.array(F.lit(NEARBY_ELEMENTS), count), F.get("elements", -1), look)
+
+        self.page.note(selector)
+        return Node(self.page, self.read(search), is_bound=False)
+
     def _descendants(self) -> Column:
         return self.read(lambda node: F.slice("elements", node.element["pos"] + 1, node.element["n_descendants"]))
 

@@ -34,10 +34,16 @@ def budgeted_summary(
                 after_label=F.lit(False),
             )
             skips_label = ~state["after_label"] & (state["left"] > 1) & is_label(text)
-            return F.when(drop(text), moved).when(skips_label, moved.withField("after_label", F.lit(True))).otherwise(taken)
+            return (
+                F.when(drop(text), moved)
+                .when(skips_label, moved.withField("after_label", F.lit(True)))
+                .otherwise(taken)
+            )
 
         def step(state: Column, paragraph: Column) -> Column:
-            return F.when(state["used"] > budget, state).otherwise(let(text_of(paragraph), lambda text: take(state, text)))
+            return F.when(state["used"] > budget, state).otherwise(
+                let(text_of(paragraph), lambda text: take(state, text))
+            )
 
         start = record(summary=F.lit(None).cast("string"), used=F.lit(0), left=F.size(items), after_label=F.lit(False))
         return F.aggregate(items, start, step, lambda state: state["summary"])

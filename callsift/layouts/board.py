@@ -34,7 +34,9 @@ def board_posts(page: Page) -> Column:
 @extractor(POST)
 def post_deadlines(page: Page) -> Column:
     """Only the link and deadline of each post."""
-    return page.each(POST, lambda post: record(link=_anchor(post).attr("href"), deadline=post.first(DEADLINE).glued_text))
+    return page.each(
+        POST, lambda post: record(link=_anchor(post).attr("href"), deadline=post.first(DEADLINE).glued_text)
+    )
 
 
 @extractor(POST)

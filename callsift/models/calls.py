@@ -25,16 +25,22 @@ def call_classifier(
 ) -> DataFrame:
     """Learn from readers' verdicts which journal updates are real calls, catching those that the keywords miss.
 
-    Verdicts from `test_from` on are held out. `<output>/accuracy` compares the model with the keyword test on them.
+    Verdicts from `test_from` on are held out. The stored `accuracy` compares model and keyword test on them.
     """
     folder = output_folder(spark, output, "call-classifier")
     pages = current_pages(read_table(spark, data_dir, "captures"), portal.update_cards)
     cards = with_base(unnest(pages, "update_cards", "card_pos"), read_table(spark, data_dir, "sites"))
-    wordings = cards.where(F.isnotnull("href")).groupBy(prefixed("base", "href").alias("link"), "title", "teaser").count()
+    wordings = (
+        cards.where(F.isnotnull("href")).groupBy(prefixed("base", "href").alias("link"), "title", "teaser").count()
+    )
     # A link can stand on any number of cards; its most common wording speaks for it.
     links = keep_last(wordings, ["link"], ["count", "title", "teaser"])
     verdicts = read_table(spark, data_dir, "card_labels").where(F.isnotnull("is_call"))
-    fold = F.when(F.isnull("is_call"), "unlabeled").when(F.to_date("labeled_at") < F.lit(test_from), "train").otherwise("test")
+    fold = (
+        F.when(F.isnull("is_call"), "unlabeled")
+        .when(F.to_date("labeled_at") < F.lit(test_from), "train")
+        .otherwise("test")
+    )
     examples = links.join(keep_last(verdicts, ["link"], ["labeled_at", "label_id"]), "link", "left").select(
         "link",
         fold.alias("fold"),

@@ -23,7 +23,7 @@ def tagged(tag: str, terms: Column) -> Column:
 
 
 def terms_of(*parts: Column) -> Column:
-    """The column `terms`. Every row also gets the empty term, so that there is a vocabulary even without any wording."""
+    """The column `terms`. Every row also gets the empty term, so that the vocabulary is never empty."""
     return F.concat(F.lit([""]), *parts).alias("terms")
 
 

@@ -32,12 +32,14 @@ def extension_forecast(
 ) -> DataFrame:
     """Estimate, from what a board call shows when it first appears, how likely its deadline is to be extended.
 
-    Calls first seen before `test_from` are learned from. Those up to `recent_from` are held out, and `<output>/quality`
-    gives the area under their ROC curve. Later ones have had too little time to show an outcome.
+    Calls first seen before `test_from` are learned from. Those up to `recent_from` are held out, and the stored
+    `quality` gives the area under their ROC curve. Later ones have had too little time to show an outcome.
     """
     folder = output_folder(spark, output, "extension-forecast")
     captures = read_table(spark, data_dir, "captures").where(is_ok())
-    posts = unnest(read_captures(captures, board.post_wordings, "url", "site_id", *CAPTURE_ORDER), "post_wordings", "card_pos")
+    posts = unnest(
+        read_captures(captures, board.post_wordings, "url", "site_id", *CAPTURE_ORDER), "post_wordings", "card_pos"
+    )
     shown = F.struct("fetched_at", "due_date", "site_id", "kind", "wording")
     calls = (
         due_date_observations(posts)
@@ -46,7 +48,9 @@ def extension_forecast(
         .select("url", "link", "first.*", "latest_due")
     )
     first_day = F.to_date("fetched_at")
-    fold = F.when(first_day < F.lit(test_from), "train").when(first_day < F.lit(recent_from), "test").otherwise("recent")
+    fold = (
+        F.when(first_day < F.lit(test_from), "train").when(first_day < F.lit(recent_from), "test").otherwise("recent")
+    )
     days_left = F.date_diff("due_date", first_day)
     traits = terms_of(
         tagged("site", F.array("site_id")),

@@ -25,12 +25,16 @@ def call_kind_model(
 ) -> DataFrame:
     """Predict the kind of every board post from its wording, learned from the posts that state theirs.
 
-    Pages fetched from `test_from` on are held out. `<output>/accuracy` gives the accuracy on them, per kind.
+    Pages fetched from `test_from` on are held out. The stored table `accuracy` measures the model on them, per kind.
     """
     folder = output_folder(spark, output, "kind-model")
     pages = current_pages(read_table(spark, data_dir, "captures"), board.post_wordings).where("is_ok")
     given_kind = F.nullif(strip("kind"), F.lit(""))
-    fold = F.when(given_kind.isNull(), "unlabeled").when(F.to_date("fetched_at") < F.lit(test_from), "train").otherwise("test")
+    fold = (
+        F.when(given_kind.isNull(), "unlabeled")
+        .when(F.to_date("fetched_at") < F.lit(test_from), "train")
+        .otherwise("test")
+    )
     posts = unnest(pages, "post_wordings", "card_pos").select(
         "url", "card_pos", fold.alias("fold"), given_kind.alias("given_kind"), terms_of(words("wording"))
     )

@@ -6,10 +6,9 @@ from pyspark.ml.feature import PCA, CountVectorizer, Normalizer
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from callsift.functions.text import words
 from callsift.models.common import stored_copy
 from callsift.operators.ordering import top_rows
-from callsift.plans.sheets import consolidated_calls
+from callsift.plans.sheets import call_words
 from callsift.workspace import materialize, materialize_counted, output_folder
 
 WORDS_PER_TOPIC = 5
@@ -20,7 +19,7 @@ MAX_WORD_SHARE = 0.15
 
 def call_topics(spark: SparkSession, data_dir: str, output: str | None = None, n_topics: int = 12) -> DataFrame:
     """Sort all known calls into topics learned from title and summary, and name each topic by its typical words."""
-    texts = consolidated_calls(spark, data_dir).select("link", words(F.concat_ws(" ", "title", "summary")).alias("words"))
+    texts = call_words(spark, data_dir)
     calls, n_calls = materialize_counted(texts.where(F.size("words") > 0))
     if model := _learn_topics(calls, n_calls, n_topics):
         calls = stored_copy(model, output_folder(spark, output, "topics")).transform(calls)
@@ -34,8 +33,8 @@ def call_topics(spark: SparkSession, data_dir: str, output: str | None = None, n
 def _learn_topics(calls: DataFrame, n_calls: int, n_topics: int) -> PipelineModel | None:
     """Latent semantic analysis and then k-means; None if there is too little to tell calls apart by.
 
-    Two short texts rarely share a word, so k-means on the words themselves ends in one giant cluster. In the space of the
-    main components, texts with words that often occur together lie close.
+    Two short texts rarely share a word, so k-means on the words themselves ends in one giant cluster. In the space of
+    the main components, texts with words that often occur together lie close.
     """
     if n_calls <= n_topics:
         return None

@@ -1,4 +1,4 @@
-"""Graph walks as repeated joins. Each pass ends in a stored table, so plans stay short and a lost executor costs little.
+"""Graph walks as repeated joins. Each pass ends in a stored table, so plans stay short and survive lost executors.
 
 Neighbours are only ever reduced by aggregation, never collected, so a node with a third of all edges is no problem.
 """
@@ -63,7 +63,9 @@ def nearest_roots(roots: DataFrame, edges: DataFrame) -> DataFrame:
 def _one_hop_further(reached: DataFrame, edges: DataFrame, depth: int) -> DataFrame:
     """Keep the reached nodes and add the successors of those at `depth`."""
     steps = reached.join(edges, "node", "left").select(
-        "depth", "root", F.posexplode(F.array("node", F.when(F.col("depth") == depth, F.col("next")))).alias("hops", "node")
+        "depth",
+        "root",
+        F.posexplode(F.array("node", F.when(F.col("depth") == depth, F.col("next")))).alias("hops", "node"),
     )
     offer = F.struct((F.col("depth") + F.col("hops")).alias("depth"), "root")
     return steps.where(F.isnotnull("node")).groupBy("node").agg(F.min(offer).alias("best")).select("node", "best.*")
@@ -97,8 +99,8 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
     Restarts and dead ends both spread evenly over all nodes, so they only scale the result. It is enough to solve
     weight = 1 + damping * (shares of the weights that link here) and to normalize once at the end.
 
-    Small closed circles of links make plain iteration crawl. So each pass starts from the blend of earlier results whose
-    changes cancel best (Anderson acceleration), which about halves the number of passes over the edges.
+    Small closed circles of links make plain iteration crawl. So each pass starts from the blend of earlier results
+    whose changes cancel best (Anderson acceleration), which about halves the number of passes over the edges.
     """
     degrees = edges.groupBy("source").agg((damping / F.count("*")).alias("share"))
     # An idle edge from each node to itself keeps those that nothing links to in the sums.

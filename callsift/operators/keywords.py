@@ -81,5 +81,8 @@ def _keys_in(text: Column, terms: DataFrame) -> Column:
 
 def _one_of(keys: Iterable[str]) -> str:
     """A pattern for the keys that tests each first character only once."""
-    by_first = groupby(sorted(keys), lambda key: key[0])
-    return "|".join(f"{re.escape(first)}(?:{'|'.join(re.escape(key[1:]) for key in alike)})" for first, alike in by_first)
+    branches = []
+    for first, alike in groupby(sorted(keys), lambda key: key[0]):
+        endings = "|".join(re.escape(key[1:]) for key in alike)
+        branches.append(f"{re.escape(first)}(?:{endings})")
+    return "|".join(branches)

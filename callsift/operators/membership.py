@@ -26,7 +26,9 @@ def _bit(value: str, word: str) -> Column:
 def build_filter(rows: DataFrame, value: str, n_distinct: int) -> DataFrame:
     """The filter of a column that has about `n_distinct` different values. Repeated values change nothing."""
     n_blocks = max(ceil(n_distinct * BITS_PER_VALUE / (64 * len(WORDS))), 1)
-    blocks = rows.groupBy(_block(value, n_blocks).alias("block")).agg(*(F.bit_or(_bit(value, word)).alias(word) for word in WORDS))
+    blocks = rows.groupBy(_block(value, n_blocks).alias("block")).agg(
+        *(F.bit_or(_bit(value, word)).alias(word) for word in WORDS)
+    )
     return blocks.withColumn("n_blocks", F.lit(n_blocks).cast("long"))
 
 

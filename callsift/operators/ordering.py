@@ -1,13 +1,12 @@
 """Order-dependent operators that stay parallel when one group holds a large share of all rows.
 
 A plain window sorts each whole group in a single task, so it is used only for groups that were counted and found small.
-Larger groups are range-partitioned into blocks of consecutive rows. Windows then run inside the blocks, and what a block
-must know of the others (rows so far, neighbouring values) is worked out on one summary row per block and joined back.
+Larger groups are range-partitioned into blocks of consecutive rows. Windows then run inside the blocks, and what a
+block needs from the others (rows so far, neighbouring values) comes from one summary row per block.
 """
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -76,7 +75,9 @@ def scan_in_order(
         return _scan_in_blocks(rows, keys, order, scans)
 
     def scan_whole(small: DataFrame) -> DataFrame:
-        return reduce(lambda so_far, scan: so_far.withColumns(scan.over(Window.partitionBy(*keys), order)), scans, small)
+        for scan in scans:
+            small = small.withColumns(scan.over(Window.partitionBy(*keys), order))
+        return small
 
     rows, n_rows = materialize_counted(rows)
     if n_rows <= MAX_ROWS_PER_WINDOW:

@@ -1,7 +1,8 @@
 """From the capture archive to pages.
 
-Capture order is by `fetched_at`, then `capture_id`. The page at an address is its latest capture, provided that has html;
-an older capture never stands in. A capture is ok if it has status 200 and html. Rows with the same `capture_id` are copies.
+Capture order is by `fetched_at`, then `capture_id`. The page at an address is its latest capture, provided that has
+html; an older capture never stands in. A capture is ok if it has status 200 and html. Rows with the same `capture_id`
+are copies.
 
 Every choice among captures is an aggregation, never a window: each task first reduces its own rows, so an address that
 holds a third of the archive sends one row per task through the shuffle.

@@ -1,4 +1,4 @@
-"""Paged listings: page n lies at a prefix followed by the decimal n, and reading stops at the first page without cards."""
+"""Paged listings: page n lies at a prefix followed by n, and reading stops at the first page without cards."""
 
 from collections.abc import Sequence
 

@@ -33,7 +33,8 @@ def parse_pages(rows: DataFrame, keep: Iterable[Selector] = (Selector(),), all_t
     wanted = frozenset((selector.tag, _class_token(selector)) for selector in keep)
     carried = [field for field in rows.schema if field.name != "html"]
     schema = StructType([*carried, *StructType.fromDDL(PARSED_COLUMNS)])
-    return rows.mapInArrow(partial(tokenizer.tokenize, wanted=wanted, all_text=all_text), schema)
+    valid = rows.withColumn("html", F.make_valid_utf8("html"))
+    return valid.mapInArrow(partial(tokenizer.tokenize, wanted=wanted, all_text=all_text), schema)
 
 
 def _class_token(selector: Selector) -> str | None:

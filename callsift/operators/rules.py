@@ -35,7 +35,7 @@ def selectors_in(rules: DataFrame) -> list[Selector]:
 
 
 def for_each_card(rule: Column, read: Callable[[Node], Column]) -> Column:
-    """For each of the rule's cards on the row's parsed page, what `read` takes from the element that the steps reach."""
+    """For each of the rule's cards on the row's page, what `read` takes from the element that the steps reach."""
     page = Page()
 
     def step(element: Column, move: Column) -> Column:
@@ -62,4 +62,6 @@ def rule_values(rule: Column) -> Column:
 def rule_hits(rule: Column) -> Column:
     """For each of the rule's cards, whether the field is found. No text is built."""
     take = rule["take"]
-    return for_each_card(rule, lambda node: node.exists & (take.isin(*TEXT_FORMS) | node.attr(F.lower(take)).isNotNull()))
+    return for_each_card(
+        rule, lambda node: node.exists & (take.isin(*TEXT_FORMS) | node.attr(F.lower(take)).isNotNull())
+    )

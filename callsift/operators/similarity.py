@@ -1,9 +1,9 @@
 """An exact Jaccard similarity join on sets of words that does not compare all pairs.
 
-The sizes of two sets fix how many words they must share. With words in a common order, the first k shared words then lie
-within a short prefix of either set, so the two have a k-subset of their prefixes in common. Those subsets are the join
-keys. For sets the size of a title, k is the whole required overlap and only true matches ever meet; for long sets k
-shrinks to keep the keys few, and rare words come first to keep them selective.
+The sizes of two sets fix how many words they must share. With words in a common order, the first k shared words then
+lie within a short prefix of either set, so the two have a k-subset of their prefixes in common. Those subsets are the
+join keys. For sets the size of a title, k is the whole required overlap and only true matches ever meet; for long sets
+k shrinks to keep the keys few, and rare words come first to keep them selective.
 """
 
 from collections.abc import Callable
@@ -34,14 +34,18 @@ def similar_pairs(items: DataFrame, threshold: Fraction) -> DataFrame:
     """
     items = materialize(items.withColumn("family", F.unhex(F.sha2(F.array_join(F.sort_array("words"), " "), 256))))
     families = materialize(_rare_words_first(items))
-    itself = families.select(F.col("family").alias("left"), F.col("family").alias("right"), F.lit(1.0).alias("similarity"), "n_members")
+    itself = families.select(
+        F.col("family").alias("left"), F.col("family").alias("right"), F.lit(1.0).alias("similarity"), "n_members"
+    )
     matches = _similar_families(families, threshold).unionByName(itself.where(F.col("n_members") > 1))
 
     # A large family is copied to several lanes, so that no single task has to list all its pairs.
     n_lanes = F.ceil(F.col("n_members") / MEMBERS_PER_LANE)
     lefts = matches.join(items.select(F.col("family").alias("left"), F.col("item").alias("one")), "left")
     rights = items.join(families.select("family", "n_members"), "family").select(
-        F.col("family").alias("right"), F.col("item").alias("other"), F.explode(F.sequence(F.lit(1), n_lanes)).alias("lane")
+        F.col("family").alias("right"),
+        F.col("item").alias("other"),
+        F.explode(F.sequence(F.lit(1), n_lanes)).alias("lane"),
     )
     pairs = lefts.withColumn("lane", F.pmod(F.xxhash64("one"), n_lanes) + 1).join(rights, ["right", "lane"])
     return pairs.where((F.col("left") != F.col("right")) | (F.col("one") < F.col("other"))).select(
@@ -111,7 +115,9 @@ def _subset_hashes() -> Column:
                 lambda subset: subset.withField(budget, subset[budget] - 1).withField("hash", new_hash(subset["hash"])),
             )
 
-        return F.concat(step("to_take", lambda so_far: F.xxhash64(so_far, word)), step("to_skip", lambda so_far: so_far))
+        return F.concat(
+            step("to_take", lambda so_far: F.xxhash64(so_far, word)), step("to_skip", lambda so_far: so_far)
+        )
 
     prefix = F.slice("words", 1, (F.col("start.to_take") + F.col("start.to_skip")).cast("int"))
     subsets = F.array("start").cast("array<struct<hash: bigint, to_take: bigint, to_skip: bigint>>")

@@ -42,6 +42,7 @@ _STARTS_MARKUP = np.array([bool(re.match("[a-zA-Z/!?]", chr(byte))) for byte in
 _TAG_NAME = re.compile(r"(?a)<(/?)([a-zA-Z][^\s/>]*)")
 _ATTRIBUTE = re.compile(r"""(?a)[\s/]*([^\s/>][^\s/=>]*)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*)))?""")
 _SELF_CLOSING = re.compile(r"(?a)[\s/]*/>")
+_ENDLESS_NUMBER = re.compile("&#[0-9]{4000,}")
 _MEANING = pa.struct(
     {
         "kind": pa.int8(),
@@ -153,7 +154,7 @@ def _meaning(markup: str, wanted: Wanted, wanted_tags: set[str | None]) -> tuple
     if tag not in wanted_tags and None not in wanted_tags and not markup.endswith("/>"):
         return kind, False, tag, None, None
     while found := _ATTRIBUTE.match(markup, at):
-        attrs[found[1].lower()] = unescape(found[2] or found[3] or found[4] or "")
+        attrs[found[1].lower()] = _decoded(found[2] or found[3] or found[4] or "")
         at = found.end()
     kind = _LEAF if _SELF_CLOSING.match(markup, at) else kind
     classes = attrs["class"].split() if "class" in attrs else None
@@ -203,11 +204,16 @@ def _find_parents(depths: np.ndarray) -> np.ndarray:
     return by_level[np.searchsorted(by_level, keys - len(depths)) - 1] % max(len(depths), 1)
 
 
+def _decoded(text: str) -> str:
+    """Decode character references. A number too long for Python to read is no character, like any too large."""
+    return unescape(_ENDLESS_NUMBER.sub("&#0", text)) if "&" in text else text
+
+
 def _tidy(pieces: pa.Array, is_verbatim: np.ndarray) -> pa.Array:
     """Decode character references, and shrink a piece of mere white space to one character unless it is verbatim."""
     is_escaped = pc.match_substring_regex(pieces, "&")
     escaped = pieces.filter(is_escaped).dictionary_encode()
-    decoded = pa.array([unescape(piece) for piece in escaped.dictionary.to_pylist()], pa.string())
+    decoded = pa.array([_decoded(piece) for piece in escaped.dictionary.to_pylist()], pa.string())
     pieces = pc.replace_with_mask(pieces, is_escaped, decoded.take(escaped.indices))
     is_spacing = pa.array((pc.binary_length(pc.ascii_ltrim(pieces, ASCII_SPACE)).to_numpy() == 0) & ~is_verbatim)
     shrunk = pc.if_else(pc.match_substring(pieces.filter(is_spacing), "\n"), "\n", " ")

@@ -28,7 +28,7 @@ def capture_ingest(spark: SparkSession, data_dir: str, output: str | None = None
     Redelivered rows count once, and captures that are already shelved are not loaded again. Failed requests and late
     arrivals are valid records. Returns one row per shelved capture.
     """
-    folder = output_folder(spark, output, "captures")
+    folder = output_folder(spark, output, "ingested")
     captures = read_table(spark, data_dir, "captures")
     kept = (F.any_value(name).alias(name) for name in captures.columns if name != "capture_id")
     distinct = captures.groupBy("capture_id").agg(*kept, F.count("*").alias("n_copies"))

@@ -77,7 +77,9 @@ def faulty_cards(page: Page) -> Column:
         def finding(element: Column, index: Column) -> Column:
             card = page.node(element)
             place = {"card_type": F.lit(card_type), "card_pos": index + 1}
-            return let(fault(card), lambda why: F.when(why.isNotNull(), record(**place, fault=why, card_text=card.text)))
+            return let(
+                fault(card), lambda why: F.when(why.isNotNull(), record(**place, fault=why, card_text=card.text))
+            )
 
         return F.transform(page.all(selector), finding)
 
@@ -105,7 +107,9 @@ def prefixed_hrefs(page: Page) -> Column:
 def link_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find report links that blind prefixing spoils, their proper address, and whether that recovers a page."""
     captures = read_table(spark, data_dir, "captures")
-    hrefs = current_pages(captures, prefixed_hrefs).select("url", "site_id", F.explode_outer("prefixed_hrefs").alias("href"))
+    hrefs = current_pages(captures, prefixed_hrefs).select(
+        "url", "site_id", F.explode_outer("prefixed_hrefs").alias("href")
+    )
     links = with_base(hrefs.where(~is_blank("href")), read_table(spark, data_dir, "sites")).withColumns(
         {"report_link": prefixed("base", "href"), "proper_link": resolved(F.col("url"), F.col("href"))}
     )

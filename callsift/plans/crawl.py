@@ -8,66 +8,92 @@ from pyspark.sql import functions as F
 from callsift.functions.arrays import record
 from callsift.functions.links import prefixed, prefixed_unless_secure, resolved
 from callsift.layouts import portal
+from callsift.operators.ordering import number_rows
 from callsift.operators.pages import with_base
 from callsift.operators.parse import extract
 from callsift.plans.frontier import LINK_EXTRACTORS, entry_addresses
-from callsift.sources import web
+from callsift.sources import files, web
 from callsift.sources.batch_table import BatchTable
-from callsift.sources.tables import SCHEMAS, read_table
+from callsift.sources.tables import read_table, table_path
 from callsift.sources.watchlists import read_watchlists
-from callsift.workspace import materialize, materialize_counted, output_folder
+from callsift.workspace import materialize, materialize_counted, scratch_folder
 
 
 def live_crawl(
     spark: SparkSession,
     data_dir: str,
-    output: str | None = None,
+    output: str,
     list_folder: str | None = None,
     pause: float = web.PAUSE_SECONDS,
     timeout: float = web.TIMEOUT_SECONDS,
     lanes_per_site: int = 1,
     get: web.Getter = web.http_get,
 ) -> DataFrame:
-    """Fetch the listing, journal, update and detail pages of all targets, and append them to the captures in `output`.
+    """Fetch the listing, journal, update and detail pages of all targets from the live sites.
 
-    Each address is asked for once, however many targets want it. Returns the captures in `output`.
+    Each address is asked for once, however many targets want it. The captures are appended to the `captures` table in
+    `output`, which may be the folder of input tables, and those of this crawl are returned.
     """
-    folder = output_folder(spark, output, "captures")
-    targets = with_base(read_table(spark, data_dir, "crawl_targets"), read_table(spark, data_dir, "sites"))
-    entries = entry_addresses(targets, read_watchlists(spark, data_dir, list_folder)).join(targets, ["target_id", "site_id"])
-    wishes = entries.select("site_id", "base", _visit(F.col("job"), F.col("url"), F.col("start_url"), F.lit(1)).alias("visit"))
-    pages = None
+    archive = table_path(output, "captures")
+    last_old_id = 0
+    if files.matching(spark, archive):
+        last_old_id = read_table(spark, output, "captures").agg(F.max("capture_id")).first()[0] or 0
+
+    visits, n_fetched = materialize(_distinct_visits(_first_visits(spark, data_dir, list_folder))), 0
+    unseen, links_folder = visits, scratch_folder(spark)
     for wave in count():
-        visits, n_visits = materialize_counted(wishes.select("site_id", "base", "visit.*").dropna(subset="url").distinct())
-        if wave and not n_visits:
-            return spark.read.schema(SCHEMAS["captures"]).parquet(folder)
-        unseen = visits.join(pages.read(), "url", "left_anti") if pages else visits
         addresses = unseen.groupBy("url").agg(F.min("site_id").alias("site_id"))
-        captures = materialize(web.fetch(addresses, get, pause, timeout, lanes_per_site))
-        captures.write.parquet(folder, mode="append")
-        links = extract(captures.select("url", "html"), *LINK_EXTRACTORS)
-        pages = pages or BatchTable(spark, output_folder(spark, None, "crawl-links"), links.schema)
-        pages.commit(wave, links)
-        wishes = visits.join(pages.read(), "url").select("site_id", "base", F.explode(_next_visits()).alias("visit"))
+        answers, n_answers = materialize_counted(web.fetch(addresses, get, pause, timeout, lanes_per_site))
+        _as_captures(answers, last_old_id + n_fetched).write.parquet(archive, mode="append")
+        n_fetched += n_answers
+
+        links = extract(answers.select("url", "html"), *LINK_EXTRACTORS)
+        seen = BatchTable(spark, links_folder, links.schema)
+        seen.commit(wave, links)
+        onward = visits.join(seen.read(), "url").withColumn("visit", F.explode(_next_visits()))
+        visits, n_visits = materialize_counted(_distinct_visits(onward))
+        if not n_visits:
+            return read_table(spark, output, "captures").where(F.col("capture_id") > last_old_id)
+        unseen = visits.join(seen.read(), "url", "left_anti")
+
+
+def _as_captures(answers: DataFrame, last_id: int) -> DataFrame:
+    numbered = number_rows(answers, [], ["fetched_at", "url"], "place")
+    return numbered.select((F.col("place") + last_id).alias("capture_id"), *answers.columns)
 
 
 def _visit(role: Column | str, url: Column, start_url: Column | None = None, page_no: Column | None = None) -> Column:
     """An address, and the role in which a harvest reads it. Only a search's result page needs the other two."""
-    return record(role=F.lit(role), url=url, start_url=F.lit(start_url).cast("string"), page_no=F.lit(page_no).cast("long"))
+    paging = {"start_url": F.lit(start_url).cast("string"), "page_no": F.lit(page_no).cast("long")}
+    return record(role=F.lit(role), url=url, **paging)
+
+
+def _distinct_visits(rows: DataFrame) -> DataFrame:
+    return rows.select("site_id", "base", "visit.*").dropna(subset="url").distinct()
+
+
+def _first_visits(spark: SparkSession, data_dir: str, list_folder: str | None) -> DataFrame:
+    targets = with_base(read_table(spark, data_dir, "crawl_targets"), read_table(spark, data_dir, "sites"))
+    entries = entry_addresses(targets, read_watchlists(spark, data_dir, list_folder))
+    visit = _visit(F.col("job"), F.col("url"), F.col("start_url"), F.lit(1))
+    return entries.join(targets, ["target_id", "site_id"]).withColumn("visit", visit)
 
 
 def _next_visits() -> Column:
     """Where a harvest goes from a page that it reads in the row's role."""
 
-    def details(cards: Column) -> Column:
-        return F.transform(cards, lambda card: _visit("detail", prefixed("base", card["href"])))
+    def journal(card: Column) -> Column:
+        return _visit("journal", prefixed_unless_secure("base", card["href"]))
+
+    def detail(card: Column) -> Column:
+        return _visit("detail", prefixed("base", card["href"]))
 
     role, next_no = F.col("role"), F.col("page_no") + 1
     next_page = _visit("search", F.concat("start_url", next_no.cast("string")), F.col("start_url"), next_no)
-    journals = F.transform("journal_cards", lambda card: _visit("journal", prefixed_unless_secure("base", card["href"])))
+    after_results = F.array_append(F.transform("journal_cards", journal), next_page)
     return (
-        F.when((role == "search") & (F.size("journal_cards") > 0), F.array_append(journals, next_page))
+        F.when((role == "search") & (F.size("journal_cards") > 0), after_results)
         .when(role == "journal", F.array(_visit("updates", resolved(F.col("url"), F.col("updates_button.href")))))
-        .when(role == "updates", details(portal.calls_among(F.col("update_cards"))))
-        .when(role == "catalog", details(F.col("catalog_cards")))
+        .when(role == "updates", F.transform(portal.calls_among(F.col("update_cards")), detail))
+        .when(role == "catalog", F.transform("catalog_cards", detail))
     )

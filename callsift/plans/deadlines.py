@@ -25,7 +25,9 @@ def deadline_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the sheets' free-text deadlines into dates, and show which wordings stay unreadable. Nothing is guessed."""
     deadline = F.col("deadline")
     outcome = (
-        F.when(F.isnotnull("due_date"), "parsed").when(written_date(deadline) != "", "impossible").otherwise("unreadable")
+        F.when(F.isnotnull("due_date"), "parsed")
+        .when(written_date(deadline) != "", "impossible")
+        .otherwise("unreadable")
     )
     wordings = count_values(spark, data_dir, "deadline").withColumn("due_date", due_date(deadline))
     return wordings.select("deadline", "due_date", outcome.alias("outcome"), "n_rows")
@@ -39,7 +41,10 @@ def still_open(calls: DataFrame, today: date) -> DataFrame:
     links = (
         dated.where(F.isnotnull("due_date"))
         .groupBy("link")
-        .agg(F.min_by(call, F.struct(-days_left, *CALL_KEY)).alias("call"), F.count_distinct("target_id").alias("n_targets"))
+        .agg(
+            F.min_by(call, F.struct(-days_left, *CALL_KEY)).alias("call"),
+            F.count_distinct("target_id").alias("n_targets"),
+        )
     )
     return links.select("link", "call.*", "n_targets").where(F.col("days_left") >= 0)
 

@@ -37,7 +37,11 @@ def call_groups(spark: SparkSession, data_dir: str) -> DataFrame:
         titles.select("link")
         .distinct()
         .join(groups, "link", "left")
-        .select("link", F.coalesce("component", "link").alias("group_link"), F.coalesce("size", F.lit(1)).alias("group_size"))
+        .select(
+            "link",
+            F.coalesce("component", "link").alias("group_link"),
+            F.coalesce("size", F.lit(1)).alias("group_size"),
+        )
     )
 
 
@@ -45,4 +49,5 @@ def similar_calls(spark: SparkSession, data_dir: str, threshold: Fraction = Frac
     """Find all pairs of calls whose titles have nearly the same words, so that a reader sees each only once."""
     subject = F.array_except(words("title"), F.lit(BOILERPLATE_WORDS))
     calls = consolidated_calls(spark, data_dir).select(F.col("link").alias("item"), subject.alias("words"))
-    return similar_pairs(calls.where(F.size("words") >= MIN_WORDS_TO_COMPARE), threshold).toDF("link_a", "link_b", "similarity")
+    pairs = similar_pairs(calls.where(F.size("words") >= MIN_WORDS_TO_COMPARE), threshold)
+    return pairs.toDF("link_a", "link_b", "similarity")

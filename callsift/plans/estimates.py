@@ -56,11 +56,12 @@ def approx_fetch_times(spark: SparkSession, data_dir: str, limit_ms: int = TIMEO
         F.count_if(F.col("elapsed_ms") > limit_ms).alias("n_over_limit"),
         F.percentile_approx("elapsed_ms", list(PERCENTILES.values())).alias("percentiles"),
     )
-    return sites.withColumns({name: F.get("percentiles", place) for place, name in enumerate(PERCENTILES)}).drop("percentiles")
+    named = {name: F.get("percentiles", place) for place, name in enumerate(PERCENTILES)}
+    return sites.withColumns(named).drop("percentiles")
 
 
 def seen_link_screen(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Screen the links on all pages against a stored, compact memory of all reported links. False means certainly new."""
+    """Screen the links on all pages against a stored, compact memory of reported links. False means certainly new."""
     known = read_sheet_values(spark, data_dir, "link").where(F.isnotnull("link"))
     n_known = known.agg(F.hll_sketch_estimate(F.hll_sketch_agg("link", SKETCH_LOG_SIZE))).first()[0]
     memory = write_table(build_filter(known, "link", n_known), output_folder(spark, output, "seen-links"))

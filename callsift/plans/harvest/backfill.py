@@ -17,7 +17,7 @@ BACKFILL_DATES = (date(2025, 3, 1), date(2025, 5, 1), date(2025, 7, 1))
 
 
 def pages_as_of(captures: DataFrame, dates: Sequence[date]) -> DataFrame:
-    """For each `as_of` date, the latest captures fetched before it. A capture that serves several dates is parsed once."""
+    """For each `as_of` date, the latest captures fetched before it. One that serves several dates is parsed once."""
     dates = sorted(set(dates))
     first_served = F.coalesce(*(F.when(F.to_date("fetched_at") < F.lit(day), F.lit(day)) for day in dates))
     captures = captures.where(F.col("fetched_at") < F.lit(dates[-1]).cast("timestamp_ntz"))

@@ -70,7 +70,9 @@ def search_journals(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the journals that each paged search finds, and the updates page that each one leads to."""
     pages = materialize(read_pages(spark, data_dir, [portal.journal_cards, portal.updates_button]))
     journals = SearchJob(read_inputs(spark, data_dir, [SearchJob], pages)).journals
-    return journals.select("target_id", F.col("page_no").cast("int"), "card_pos", "journal", "journal_link", "updates_url")
+    return journals.select(
+        "target_id", F.col("page_no").cast("int"), "card_pos", "journal", "journal_link", "updates_url"
+    )
 
 
 def watchlist_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +80,9 @@ def watchlist_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     jobs = [SearchJob, WatchlistJob]
     inputs = read_inputs(spark, data_dir, jobs)
     shown = F.struct(*CALL_KEY, "journal", "title").alias("shown")
-    rows = union_all([job(inputs).report().select("link", "target_id", shown, F.lit(job.name).alias("job")) for job in jobs])
+    rows = union_all(
+        [job(inputs).report().select("link", "target_id", shown, F.lit(job.name).alias("job")) for job in jobs]
+    )
     per_target = (
         rows.where(F.isnotnull("link"))
         .groupBy("link", "job", "target_id")
@@ -91,7 +95,9 @@ def watchlist_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(is_listed).alias("n_watchlists"),
         F.sum(F.when(is_listed, F.col("n_rows") - 1).otherwise(0)).alias("n_repeats"),
     )
-    found_by = F.when(F.col("n_watchlists") == 0, "search").when(F.col("n_searches") == 0, "watchlist").otherwise("both")
+    found_by = (
+        F.when(F.col("n_watchlists") == 0, "search").when(F.col("n_searches") == 0, "watchlist").otherwise("both")
+    )
     return links.select(
         "link", found_by.alias("found_by"), "shown.journal", "shown.title", "n_searches", "n_watchlists", "n_repeats"
     )

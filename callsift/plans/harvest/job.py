@@ -1,8 +1,8 @@
 """What the six harvest jobs have in common.
 
-A job joins its targets to pages from which the needed fields have already been extracted, so no job touches html. It yields
-typed calls, in which whatever is absent is null, and issues, which say what was skipped and why. The report that readers
-get is a last projection of the calls that fills in placeholders.
+A job joins its targets to pages from which the needed fields have already been extracted, so no job touches html. It
+yields typed calls, in which whatever is absent is null, and issues, which say what was skipped and why. The report that
+readers get is a last projection of the calls that fills in placeholders.
 """
 
 from collections.abc import Sequence
@@ -116,7 +116,9 @@ def entry_outcomes(targets: DataFrame, pages: DataFrame, jobs: Sequence[type[Lis
     )
     entries = targets.where(F.col("job").isin(names)).withColumn("url", entry_url()).join(latest, "url", "left")
     counted = F.when(outcome == "ok", n_cards).otherwise(0).cast("long")
-    return entries.select("target_id", "job", outcome.alias("outcome"), counted.alias("n_cards"), "status", "fetched_at", "url")
+    return entries.select(
+        "target_id", "job", outcome.alias("outcome"), counted.alias("n_cards"), "status", "fetched_at", "url"
+    )
 
 
 def entry_url() -> Column:

@@ -21,8 +21,8 @@ REPORT_SCHEMA = """
 class CatalogRefresh:
     """Applies months of arrivals to a stored report.
 
-    Only the arrivals are parsed, and only the targets whose listing or detail pages are among them are worked out again.
-    A month's commit to the report, numbered YYYYMM, is also the record that it has been applied.
+    Only the arrivals are parsed, and only the targets whose listing or detail pages are among them are worked out
+    again. A month's commit to the report, numbered YYYYMM, is also the record that it has been applied.
     """
 
     def __init__(self, spark: SparkSession, targets: DataFrame, folder: str) -> None:

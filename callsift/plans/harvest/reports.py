@@ -1,7 +1,7 @@
 """The report of each harvest job, as its readers know it: placeholders for what is absent, and their own headers.
 
-A run replaces `<output>/report`, ordered by target and position, and `<output>/issues`, which lists every target, journal
-and card that was skipped, with a reason. One bad page never stops the others.
+A run replaces two tables in `<output>/<job>-report`: `report`, ordered by target and position, and `issues`, which
+lists every target, journal and card that was skipped, with a reason. One bad page never stops the others.
 """
 
 from functools import partial
@@ -48,7 +48,9 @@ def publish_report(
     return concurrently(spark, store_report, *side_writes)[0]
 
 
-def search_report(spark: SparkSession, data_dir: str, output: str | None = None, file_format: str = "parquet") -> DataFrame:
+def search_report(
+    spark: SparkSession, data_dir: str, output: str | None = None, file_format: str = "parquet"
+) -> DataFrame:
     """Harvest paged journal searches: each call once per search, with its journal, deadline and summary."""
     return publish_report(spark, data_dir, SearchJob, output, file_format)
 
@@ -60,26 +62,34 @@ def watchlist_report(
     file_format: str = "parquet",
     list_folder: str | None = None,
 ) -> DataFrame:
-    """Harvest the calls on the journal pages named in hand-kept lists. `<output>/lists` gives each list's size."""
+    """Harvest the calls on the journal pages named in hand-kept lists. The table `lists` has each list's size."""
     return publish_report(spark, data_dir, WatchlistJob, output, file_format, list_folder)
 
 
-def catalog_report(spark: SparkSession, data_dir: str, output: str | None = None, file_format: str = "parquet") -> DataFrame:
+def catalog_report(
+    spark: SparkSession, data_dir: str, output: str | None = None, file_format: str = "parquet"
+) -> DataFrame:
     """Harvest publishers' catalogs of calls, with a summary from each call's detail page."""
     return publish_report(spark, data_dir, CatalogJob, output, file_format)
 
 
-def board_report(spark: SparkSession, data_dir: str, output: str | None = None, file_format: str = "parquet") -> DataFrame:
-    """Harvest every post on societies' boards. `<output>/records` holds the posts as text."""
+def board_report(
+    spark: SparkSession, data_dir: str, output: str | None = None, file_format: str = "parquet"
+) -> DataFrame:
+    """Harvest every post on societies' boards. The folder `records` holds the posts as text."""
     return publish_report(spark, data_dir, BoardJob, output, file_format)
 
 
-def library_report(spark: SparkSession, data_dir: str, output: str | None = None, file_format: str = "parquet") -> DataFrame:
+def library_report(
+    spark: SparkSession, data_dir: str, output: str | None = None, file_format: str = "parquet"
+) -> DataFrame:
     """Harvest the special-issue collections on libraries' long result pages."""
     return publish_report(spark, data_dir, LibraryJob, output, file_format)
 
 
-def homepage_report(spark: SparkSession, data_dir: str, output: str | None = None, file_format: str = "parquet") -> DataFrame:
-    """Harvest the open special issues on journals' home pages. `<output>/records` holds them as text."""
+def homepage_report(
+    spark: SparkSession, data_dir: str, output: str | None = None, file_format: str = "parquet"
+) -> DataFrame:
+    """Harvest the open special issues on journals' home pages. The folder `records` holds them as text."""
     report = publish_report(spark, data_dir, HomepageJob, output, file_format)
     return report.withColumn("printed", HomepageJob.printed_record())

@@ -24,9 +24,9 @@ class Batch(NamedTuple):
 class ResumableHarvest:
     """Harvests batches of whole targets into a folder that holds all there is to know about the run.
 
-    `pages` keeps the parsed archive, so a restart parses nothing again and all batches see the same pages. A batch writes
-    its rows to `calls` and then its targets to `finished`, under the same number. Rows whose number is not in `finished`
-    do not count, and the next batch overwrites them.
+    `pages` keeps the parsed archive, so a restart parses nothing again and all batches see the same pages. A batch
+    writes its rows to `calls` and then its targets to `finished`, under the same number. Rows whose number is not in
+    `finished` do not count, and the next batch overwrites them.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, folder: str, shards_per_job: int = 1) -> None:
@@ -85,7 +85,9 @@ def harvest_resume(
 
     calls = ResumableHarvest(spark, data_dir, folder, shards_per_job).run()
     counts = calls.groupBy("target_id").agg(
-        F.count("*").alias("n_rows"), F.count_distinct("link").alias("n_links"), F.count("deadline").alias("n_deadlines")
+        F.count("*").alias("n_rows"),
+        F.count_distinct("link").alias("n_links"),
+        F.count("deadline").alias("n_deadlines"),
     )
     targets = read_table(spark, data_dir, "crawl_targets").select("target_id", "job")
     return targets.join(counts, "target_id", "left").fillna(0)

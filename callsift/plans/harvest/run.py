@@ -1,4 +1,4 @@
-"""The entry point of the harvest: any or all of the six jobs, over one pass through the archive, into one typed table."""
+"""The entry point of the harvest: any or all of the six jobs, in one pass over the archive, into one typed table."""
 
 from collections.abc import Iterable, Sequence
 from functools import partial
@@ -81,7 +81,9 @@ def typed_calls(job: HarvestJob) -> DataFrame:
     return job.calls.withColumns(absent).withColumns(statuses).select(StructType.fromDDL(CALL_SCHEMA).names)
 
 
-def _store_calls(spark: SparkSession, inputs: HarvestInputs, jobs: Sequence[type[HarvestJob]], folder: str) -> DataFrame:
+def _store_calls(
+    spark: SparkSession, inputs: HarvestInputs, jobs: Sequence[type[HarvestJob]], folder: str
+) -> DataFrame:
     """Run the jobs side by side, each into its own part of the table."""
 
     def store(job: type[HarvestJob]) -> None:

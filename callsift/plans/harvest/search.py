@@ -31,7 +31,7 @@ class SearchJob(ListingJob):
     }
 
     def __init__(self, inputs: HarvestInputs, editions: Sequence[str] = ()) -> None:
-        """`editions` names columns by which the pages fall into separate states of the archive, all harvested at once."""
+        """`editions` names columns that divide the pages into states of the archive, all harvested at once."""
         super().__init__(inputs)
         self.editions = list(editions)
         self.key = (*editions, *self.key)

@@ -43,7 +43,11 @@ def page_versions(spark: SparkSession, data_dir: str, output: str | None = None)
     captures = read_table(spark, data_dir, "captures").where(is_ok())
     digest = F.struct(F.unhex(F.sha2("content", 256)).alias("sha"), F.length("content").alias("content_chars"))
     contents = read_captures(captures, generic.content, "url", *CAPTURE_ORDER).withColumn("content", digest)
-    history = versions(contents.distinct(), ["url"], "content").select("*", "content.content_chars").drop("content", "replaces")
+    history = (
+        versions(contents.distinct(), ["url"], "content")
+        .select("*", "content.content_chars")
+        .drop("content", "replaces")
+    )
     bodies = captures.select("capture_id", "html").dropDuplicates(["capture_id"])
     stored = write_table(history.join(bodies, "capture_id"), output_folder(spark, output, "page-versions"))
     return stored.select(history.columns)
@@ -55,7 +59,9 @@ def deadline_history(spark: SparkSession, data_dir: str, output: str | None = No
     cards = unnest(read_captures(captures, portal.update_cards, "url", *CAPTURE_ORDER), "update_cards", "card_pos")
     cards = cards.where(F.isnotnull("href")).withColumn("deadline", portal.card_deadline(F.col("teaser")))
     update = ["url", "href"]
-    observations = keep_first(cards, [*update, *CAPTURE_ORDER], ["card_pos"]).select(*update, *CAPTURE_ORDER, "deadline")
+    observations = keep_first(cards, [*update, *CAPTURE_ORDER], ["card_pos"]).select(
+        *update, *CAPTURE_ORDER, "deadline"
+    )
     history = versions(observations, update, "deadline")
     shift = F.date_diff(due_date(F.col("deadline")), due_date(F.col("replaces"))).alias("shift_days")
     history = history.select(*update, "version_no", "deadline", "valid_from", "valid_to", shift)

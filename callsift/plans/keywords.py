@@ -10,7 +10,7 @@ from callsift.operators.keywords import match_titles
 from callsift.operators.ordering import top_rows
 from callsift.plans.deadlines import DEFAULT_TODAY, still_open
 from callsift.plans.harvest.run import harvested_calls
-from callsift.plans.sheets import consolidated_calls
+from callsift.plans.sheets import call_words
 from callsift.sources.sheets import count_values
 from callsift.sources.sinks import write_records
 from callsift.sources.tables import read_table
@@ -30,7 +30,7 @@ def keyword_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 def keyword_digest(
     spark: SparkSession, data_dir: str, output: str | None = None, today: date = DEFAULT_TODAY, length: int = 10
 ) -> DataFrame:
-    """For each saved filter, the matching open calls that close soonest; also written as text, one folder per filter."""
+    """List for each saved filter the matching open calls that close soonest, also as text in a folder per filter."""
     calls = still_open(harvested_calls(spark, data_dir, summaries=False), today).select("link", "title", "due_date")
     matches = materialize(match_titles(calls, read_table(spark, data_dir, "keyword_sets")))
     totals = matches.groupBy("set_id").agg(F.count("*").alias("n_matching"))
@@ -44,7 +44,7 @@ def keyword_digest(
 
 def call_search(spark: SparkSession, data_dir: str, length: int = 10) -> DataFrame:
     """Rank all known calls by the BM25 relevance of title and summary to each keyword set, and keep the best."""
-    texts = consolidated_calls(spark, data_dir).select("link", words(F.concat_ws(" ", "title", "summary")).alias("words"))
+    texts = call_words(spark, data_dir)
     documents, corpus = materialize_measured(texts, size=F.count("*"), mean_length=F.avg(F.size("words")))
     queries = read_table(spark, data_dir, "keyword_sets").select(
         "set_id", F.explode(F.array_distinct(words(F.array_join("terms", " ")))).alias("word")
@@ -56,18 +56,26 @@ def call_search(spark: SparkSession, data_dir: str, length: int = 10) -> DataFra
         .agg(F.count("*").alias("frequency"))
     )
     holders = F.count("frequency")
-    rarities = postings.groupBy("word").agg(F.log(1 + (corpus["size"] - holders + 0.5) / (holders + 0.5)).alias("rarity"))
+    rarities = postings.groupBy("word").agg(
+        F.log(1 + (corpus["size"] - holders + 0.5) / (holders + 0.5)).alias("rarity")
+    )
 
     frequency = F.col("frequency")
     relative_length = F.col("length") / (corpus["mean_length"] or 1.0)
     gain = F.col("rarity") * (BM25_K1 + 1) * frequency / (frequency + BM25_K1 * (1 - BM25_B + BM25_B * relative_length))
-    scores = postings.join(materialize(queries.join(rarities, "word")), "word").groupBy("set_id", "link").agg(F.sum(gain).alias("score"))
+    scores = (
+        postings.join(materialize(queries.join(rarities, "word")), "word")
+        .groupBy("set_id", "link")
+        .agg(F.sum(gain).alias("score"))
+    )
     # Scores are compared at nine decimals, so that the order of summation cannot break a tie.
     best = top_rows(scores, ["set_id"], [F.round("score", 9).desc(), "link"], length, "place")
     return best.select("set_id", "place", "link", "score")
 
 
-def frequent_title_terms(spark: SparkSession, data_dir: str, min_share: float = 0.001, min_length: int = 4) -> DataFrame:
+def frequent_title_terms(
+    spark: SparkSession, data_dir: str, min_share: float = 0.001, min_length: int = 4
+) -> DataFrame:
     """Find the most frequent words in reported titles, as candidates for new filters. A row counts a word once.
 
     The counts are exact: each task sums its own words first, so the shuffle is no larger than the vocabularies.

@@ -23,7 +23,9 @@ def redirect_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     latest = materialize(latest_captures(read_table(spark, data_dir, "captures")).select("url", "redirect_to", "is_ok"))
     walks = redirect_walks(latest)
     has_ended = F.col("has_ended")
-    outcome = F.when(~has_ended, "loop").when(F.col("is_ok"), "ok").when(~F.col("is_ok"), "failed").otherwise("not_captured")
+    outcome = (
+        F.when(~has_ended, "loop").when(F.col("is_ok"), "ok").when(~F.col("is_ok"), "failed").otherwise("not_captured")
+    )
     return walks.join(latest.withColumnRenamed("url", "target"), "target", "left").select(
         F.col("node").alias("url"),
         F.when(has_ended, F.col("target")).alias("final_url"),
@@ -41,7 +43,9 @@ def _edges_among(pages: DataFrame, links: str) -> DataFrame:
 
 def crawl_depths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find how many link hops separate each page from the nearest entry page, and which pages nothing leads to."""
-    pages = materialize(current_pages(read_table(spark, data_dir, "captures"), generic.outlinks).select("url", "outlinks"))
+    pages = materialize(
+        current_pages(read_table(spark, data_dir, "captures"), generic.outlinks).select("url", "outlinks")
+    )
     entries = entry_addresses(read_table(spark, data_dir, "crawl_targets"), read_table(spark, data_dir, "watchlists"))
     roots = entries.join(pages, "url", "left_semi").select(F.col("url").alias("node"))
     reached = nearest_roots(roots, _edges_among(pages, "outlinks")).toDF("url", "depth", "root_url")

@@ -1,4 +1,4 @@
-"""Extraction by the rules in the `field_rules` table, so that a new site needs no new code, and watching those rules."""
+"""Extraction by the rules in the `field_rules` table, so that a new site needs no new code, and watching them."""
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,7 +21,7 @@ def parse_with_rules(spark: SparkSession, data_dir: str, pages: DataFrame) -> Da
 
 
 def profile_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply every rule to every page of its layout: one row per rule and card, with the fallback where nothing is found."""
+    """Apply every rule to every page of its layout: one row per rule and card, with a fallback for absent fields."""
     pages = parse_with_rules(spark, data_dir, current_html(read_table(spark, data_dir, "captures")))
     results = F.transform("rules", lambda rule: rule.dropFields("path").withField("values", rule_values(rule)))
     cards = pages.select("url", F.inline(results)).select("*", F.posexplode("values").alias("index", "value"))

@@ -1,7 +1,8 @@
 """Learning replacement rules after a site has renamed the classes that its rules rely on.
 
-A redesign changes markup, not content. So where a page used to show some text in an element that a rule selects, and later
-shows the same text in an element whose class is new to the site, that is a vote for one selector replacing the other.
+A redesign changes markup, not content. So where a page used to show some text in an element that a rule selects, and
+later shows the same text in an element whose class is new to the site, that is a vote for one selector replacing the
+other.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,7 +24,7 @@ MIN_VOTES = 2
 
 @extractor()
 def classed_texts(page: Page) -> Column:
-    """For every class token of every element that has text: the `mark`, which is 'tag.token', and a hash of the text."""
+    """For each class token of each element with text: the `mark`, which is 'tag.token', and a hash of the text."""
 
     def marks(node: Node, text: Column) -> Column:
         tokens = F.when(text != "", node.element["classes"]).otherwise(F.array())
@@ -40,11 +41,29 @@ def selector_repair(spark: SparkSession, data_dir: str, output: str | None = Non
     """
     captures = read_table(spark, data_dir, "captures").where(is_ok())
     sites = read_table(spark, data_dir, "sites").select("site_id", "layout")
-    rules = read_table(spark, data_dir, "field_rules").join(sites, "layout").withColumn("path", F.array_prepend("steps", F.col("card")))
+    rules = (
+        read_table(spark, data_dir, "field_rules")
+        .join(sites, "layout")
+        .withColumn("path", F.array_prepend("steps", F.col("card")))
+    )
     proposals = materialize(_with_renames(rules, _renames(captures, rules)))
-    proven = proposals.join(_trial(captures, proposals), ["site_id", "rule_id"]).where(F.col("n_found_new") > 2 * F.col("n_found_old"))
-    findings = ["rule_id", "site_id", "field_name", "changed_at", "old_path", "new_path", "n_votes", "n_found_old", "n_found_new"]
-    repaired = _as_rule(proven, F.col("repaired")).withColumns({"old_path": _spelled("path"), "new_path": _spelled("repaired")})
+    proven = proposals.join(_trial(captures, proposals), ["site_id", "rule_id"]).where(
+        F.col("n_found_new") > 2 * F.col("n_found_old")
+    )
+    findings = [
+        "rule_id",
+        "site_id",
+        "field_name",
+        "changed_at",
+        "old_path",
+        "new_path",
+        "n_votes",
+        "n_found_old",
+        "n_found_new",
+    ]
+    repaired = _as_rule(proven, F.col("repaired")).withColumns(
+        {"old_path": _spelled("path"), "new_path": _spelled("repaired")}
+    )
     stored = repaired.select(*findings, "layout", "card", "steps", "nth", "take", "fallback")
     return write_table(stored, output_folder(spark, output, "repaired-rules")).select(findings)
 
@@ -61,7 +80,9 @@ def _renames(captures: DataFrame, rules: DataFrame) -> DataFrame:
         .groupBy("site_id", "url", "text", "mark")
         .agg(F.min("fetched_at").alias("first_seen"), F.max("fetched_at").alias("last_seen"))
     )
-    used = rules.select("site_id", F.explode(F.transform("path", lambda step: _mark(step["tag"], step["class_token"]))).alias("old"))
+    used = rules.select(
+        "site_id", F.explode(F.transform("path", lambda step: _mark(step["tag"], step["class_token"]))).alias("old")
+    )
     # A selector without a tag knows an element by its token alone.
     spellings = F.array("mark", F.substr("mark", F.instr("mark", ".")))
     before = sightings.select("site_id", "url", "text", "last_seen", F.explode(spellings).alias("old"))
@@ -106,13 +127,17 @@ def _trial(captures: DataFrame, proposals: DataFrame) -> DataFrame:
         rulebooks(_as_rule(proposals, F.col(path)), *by_site).withColumnRenamed("rules", name)
         for name, path in (("old", "path"), ("new", "repaired"))
     )
-    pages = captures.join(materialize(old.join(new, by_site)), "site_id").where(F.col("fetched_at") >= F.col("changed_at"))
+    pages = captures.join(materialize(old.join(new, by_site)), "site_id").where(
+        F.col("fetched_at") >= F.col("changed_at")
+    )
 
     def found(rule: Column) -> Column:
         return F.size(F.array_remove(rule_hits(rule), False))
 
     counts = F.zip_with(
-        F.sort_array("old"), F.sort_array("new"), lambda one, other: record(rule_id=one["rule_id"], old=found(one), new=found(other))
+        F.sort_array("old"),
+        F.sort_array("new"),
+        lambda one, other: record(rule_id=one["rule_id"], old=found(one), new=found(other)),
     )
     parsed = parse_pages(pages.select("capture_id", "site_id", "old", "new", "html"))
     return (

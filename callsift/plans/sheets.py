@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callsift.functions.text import is_filled, strip
+from callsift.functions.text import is_filled, strip, words
 from callsift.operators.ordering import Scan, scan_in_order
 from callsift.plans.harvest.job import CALL_KEY
 from callsift.plans.harvest.run import harvested_calls
@@ -67,19 +67,25 @@ def consolidated_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def call_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each known call's `link` and the `words` of its title and summary."""
+    text = F.concat_ws(" ", "title", "summary")
+    return consolidated_calls(spark, data_dir).select("link", words(text).alias("words"))
+
+
 def stored_registry(spark: SparkSession, folder: str) -> KeyedTable:
     return KeyedTable(spark, folder, REGISTRY_SCHEMA, ["link"])
 
 
 def call_registry(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Consolidate all sheets into the stored registry: one record per call, with the newest real value of each field."""
+    """Consolidate all sheets into the stored registry: one record per call, with each field's newest real value."""
     registry = stored_registry(spark, output_folder(spark, output, "registry"))
     registry.replace(registry.next_batch(), consolidated_calls(spark, data_dir))
     return registry.read()
 
 
 def merge_into_registry(registry: KeyedTable, calls: DataFrame) -> DataFrame:
-    """Upsert the titles and deadlines of harvested calls by link, and say for every link on either side what happened."""
+    """Upsert the titles and deadlines of harvested calls by link, and say what happened to each link of either side."""
     firsts = (F.min_by(name, F.when(is_filled(name), F.struct(*CALL_KEY))).alias(name) for name in TRACKED_FIELDS)
     incoming = calls.where(is_filled("link")).groupBy("link").agg(F.struct(*firsts).alias("incoming"))
     stored = registry.read().withColumn("stored", F.struct(*TRACKED_FIELDS))

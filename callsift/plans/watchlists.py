@@ -1,4 +1,4 @@
-"""The upkeep of hand-kept journal lists: what they hold, what is dead in them, and which journals there are to watch."""
+"""The upkeep of hand-kept journal lists: what they hold, what is dead in them, and which journals there are."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,7 +21,8 @@ def watchlist_urls(spark: SparkSession, data_dir: str, list_folder: str | None =
     """Read the lists, from their table or a folder of text files, into ordered rows that keep and number repeats."""
     # A group here is part of a single input cell, so it cannot outgrow a task.
     repeats = Window.partitionBy("target_id", "url").orderBy("pos")
-    return listed_urls(read_watchlists(spark, data_dir, list_folder)).withColumn("occurrence", F.row_number().over(repeats))
+    lines = listed_urls(read_watchlists(spark, data_dir, list_folder))
+    return lines.withColumn("occurrence", F.row_number().over(repeats))
 
 
 def watchlist_audit(spark: SparkSession, data_dir: str, list_folder: str | None = None) -> DataFrame:
@@ -53,7 +54,11 @@ def journal_directory(spark: SparkSession, data_dir: str, list_folder: str | Non
         .groupBy("url")
         .agg(F.count_distinct("target_id").alias("n_watchlists"))
     )
-    return unnest_present(pages.select("url", "journal_profile"), "journal_profile").join(watchers, "url", "left").fillna(0)
+    return (
+        unnest_present(pages.select("url", "journal_profile"), "journal_profile")
+        .join(watchers, "url", "left")
+        .fillna(0)
+    )
 
 
 def watchlist_cleanup(
@@ -61,10 +66,12 @@ def watchlist_cleanup(
 ) -> DataFrame:
     """Propose a clean copy of every list, written as text in one folder per target, and say what became of each line.
 
-    A moved journal gets the address at which its redirects end. Lines that are no web address, that redirect in a circle,
-    whose page is gone for good or that repeat an earlier journal are dropped. A passing failure drops nothing.
+    A moved journal gets the address at which its redirects end. Lines that are no web address, that redirect in a
+    circle, whose page is gone for good or that repeat an earlier journal are dropped. A passing failure drops nothing.
     """
-    latest = materialize(latest_captures(read_table(spark, data_dir, "captures")).select("url", "redirect_to", "status"))
+    latest = materialize(
+        latest_captures(read_table(spark, data_dir, "captures")).select("url", "redirect_to", "status")
+    )
     lines = listed_urls(read_watchlists(spark, data_dir, list_folder))
     lines = lines.join(redirect_walks(latest).withColumnRenamed("node", "url"), "url", "left")
     lines = lines.withColumn("new_url", F.coalesce("target", "url"))

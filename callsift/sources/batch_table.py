@@ -1,7 +1,8 @@
 """Parquet tables that change batch by batch, for the incremental and streaming jobs.
 
-A batch writes only what it changes, into a folder of its own that counts once Spark has committed it. So a crash leaves no
-half-applied batch, a repeated batch only overwrites itself, and the cost of a write follows the batch, not the table.
+A batch writes only what it changes, into a folder of its own that counts once Spark has committed it. So a crash leaves
+no half-applied batch, a repeated batch only overwrites itself, and a write costs as much as the batch is large. A table
+must have one writer at a time.
 """
 
 from collections.abc import Callable, Sequence
@@ -47,15 +48,17 @@ class BatchTable:
         earlier = self._live_folders(before=batch)
         # A snapshot leaves out the newest batch, which may still be repeated with other rows.
         if len(earlier) >= self._batches_per_snapshot:
-            self._merged(earlier).write.parquet(f"{self.path}/snapshot-{batch - 1}", mode="overwrite")
-        folder = f"{self.path}/batch-{batch}"
-        rows.select(self.schema.names).write.parquet(folder, mode="overwrite")
-        return self._merged([folder])
+            self._store(self._merged(earlier), f"snapshot-{batch - 1}")
+        return self._store(rows.select(self.schema.names), f"batch-{batch}")
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is now, or as it was before a batch."""
         return self._merged(self._live_folders(before))
 
+    def _store(self, rows: DataFrame, name: str) -> DataFrame:
+        rows.write.options(**files.MARK_COMMIT).parquet(f"{self.path}/{name}", mode="overwrite")
+        return self._merged([f"{self.path}/{name}"])
+
     def _merged(self, folders: list[str]) -> DataFrame:
         if not folders:
             nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
@@ -77,14 +80,16 @@ class BatchTable:
 class KeyedTable(BatchTable):
     """A table in which a batch replaces all rows of the keys that it mentions. Keys are never null."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, keys: Sequence[str], **options) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType | str, keys: Sequence[str], **options
+    ) -> None:
         columns = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         stored = StructType(list(columns)).add("_batch", "long").add("_is_row", "boolean")
         super().__init__(spark, path, stored, self._newest, **options)
         self.keys = list(keys)
 
     def replace(self, batch: int, rows: DataFrame, is_row: Column | bool = True) -> None:
-        """Replace the keys in `rows`. Where `is_row` is false, a row only names a key, which may so lose all its rows."""
+        """Replace the keys in `rows`. Where `is_row` is false, a row only names a key, which can so be emptied."""
         self.commit(batch, rows.withColumns({"_batch": F.lit(batch).cast("long"), "_is_row": F.lit(is_row)}))
 
     def read(self, before: int | None = None) -> DataFrame:

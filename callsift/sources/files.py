@@ -4,6 +4,9 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# Write options for folders whose commit is looked up later, on clusters that turn the marker off by default.
+MARK_COMMIT = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)

@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from callsift.sources.files import MARK_COMMIT
+
 # RFC 4180 quoting, as spreadsheets expect it. Null is written as nothing and the empty string as two quotes.
 CSV_DIALECT = {
     "header": True,
@@ -24,7 +26,8 @@ CSV_DIALECT = {
 
 def write_table(rows: DataFrame, path: str, split_by: Sequence[str] = ()) -> DataFrame:
     """Store a Parquet table, with one folder per value of `split_by`."""
-    rows.write.option("partitionOverwriteMode", "static").parquet(path, mode="overwrite", partitionBy=list(split_by))
+    writer = rows.write.options(**MARK_COMMIT, partitionOverwriteMode="static").partitionBy(*split_by)
+    writer.parquet(path, mode="overwrite")
     return _read_back(rows, path)
 
 

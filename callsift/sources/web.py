@@ -18,8 +18,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from callsift.sources.tables import SCHEMAS
-
 # These functions travel with the tasks, so executors need no installed copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -71,7 +69,8 @@ def http_get(url: str, timeout: float) -> dict:
         except HTTPError as refusal:
             response = refusal
         with response:
-            answer = {"status": response.status, "html": _decoded(response.read(), response.headers.get_content_charset())}
+            html = _decoded(response.read(), response.headers.get_content_charset())
+        answer = {"status": response.status, "html": html}
     except (OSError, HTTPException, ValueError) as error:
         causes = error, getattr(error, "reason", None)
         names = (name for name, kind in _FAILURES.items() for cause in causes if isinstance(cause, kind))
@@ -93,7 +92,7 @@ def fetch(
     timeout: float = TIMEOUT_SECONDS,
     lanes_per_site: int = 1,
 ) -> DataFrame:
-    """One capture for each `site_id` and `url`. Store the result at once: every evaluation asks the sites again.
+    """One answer for each `site_id` and `url`. Store the result at once: every evaluation asks the sites again.
 
     A site's addresses are dealt into lanes. Each lane makes one request at a time and pauses between two of them.
     """
@@ -112,9 +111,8 @@ def fetch(
 
     # An explicit count keeps adaptive execution from merging these few bytes, and so all the waiting, into one task.
     n_tasks = addresses.sparkSession.sparkContext.defaultParallelism
-    lanes = addresses.select("site_id", "url").repartition(n_tasks, "site_id", F.pmod(F.xxhash64("url"), lanes_per_site))
-    captures = lanes.mapInArrow(visit, schema).withColumn("capture_id", F.xxhash64("url", "fetched_at"))
-    return captures.select(StructType.fromDDL(SCHEMAS["captures"]).names)
+    lane = F.pmod(F.xxhash64("url"), lanes_per_site)
+    return addresses.select("site_id", "url").repartition(n_tasks, "site_id", lane).mapInArrow(visit, schema)
 
 
 def _now() -> datetime:

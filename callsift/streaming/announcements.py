@@ -22,7 +22,9 @@ class NewCalls(AppendingJob):
         pages = read_captures(captures, portal.update_cards, "capture_id", "site_id", "url")
         calls = unnest(pages, "update_cards", "card_pos").where(portal.is_call(F.col("title")) & F.isnotnull("href"))
         calls = with_base(calls, read_table(self.spark, self.data_dir, "sites"))
-        return first_arrivals(calls.select(prefixed("base", "href").alias("link"), "title", "capture_id", "url"), "link")
+        return first_arrivals(
+            calls.select(prefixed("base", "href").alias("link"), "title", "capture_id", "url"), "link"
+        )
 
 
 class BoardMatches(AppendingJob):

@@ -33,7 +33,7 @@ class StreamJob:
         raise NotImplementedError
 
     def start(self, inbox: str, every: str | None = None, files_per_batch: int | None = None) -> StreamingQuery:
-        """Continue where the last run stopped. It ends when all files are done, unless told to look again `every` so often."""
+        """Continue where the last run stopped, until all files are done or, with `every`, looking again that often."""
         reader = self.spark.readStream.schema(SCHEMAS["captures"])
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -53,7 +53,9 @@ class StreamJob:
         arrival = F.unix_date(F.to_date("stored_at"))
         first_day, last_day = (day or 0 for day in captures.agg(F.min(arrival), F.max(arrival)).first())
         for delivery in range(1, deliveries + 1):
-            arrived = captures.where(F.width_bucket(arrival, F.lit(first_day), F.lit(last_day + 1), deliveries) == delivery)
+            arrived = captures.where(
+                F.width_bucket(arrival, F.lit(first_day), F.lit(last_day + 1), deliveries) == delivery
+            )
             arrived.write.parquet(f"{folder}/inbox", mode="append")
             cls(spark, data_dir, folder).catch_up(f"{folder}/inbox")
         return cls(spark, data_dir, folder).result()

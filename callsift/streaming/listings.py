@@ -41,7 +41,8 @@ class CurrentListings(StreamJob):
         return keep_last(listings, ["url"], CAPTURE_ORDER)
 
     def writer(self, captures: DataFrame) -> DataStreamWriter:
-        return read_captures(captures, library.library_items, "url", *CAPTURE_ORDER).writeStream.foreachBatch(self._apply)
+        listings = read_captures(captures, library.library_items, "url", *CAPTURE_ORDER)
+        return listings.writeStream.foreachBatch(self._apply)
 
     def _apply(self, listings: DataFrame, batch: int) -> None:
         self._listings.commit(batch, self._latest(listings.where(F.array_size("library_items") > 0)))
@@ -88,7 +89,8 @@ class CardDetails(StreamJob):
     name = "card-details"
     event_schema = "link STRING, fetched_at TIMESTAMP_NTZ, is_detail BOOLEAN, capture_id BIGINT, summary STRING"
     schema = """
-        capture_id BIGINT, link STRING, partner STRUCT<fetched_at: TIMESTAMP_NTZ, capture_id: BIGINT, summary: STRING>"""
+        capture_id BIGINT, link STRING,
+        partner STRUCT<fetched_at: TIMESTAMP_NTZ, capture_id: BIGINT, summary: STRING>"""
 
     def __init__(self, spark: SparkSession, data_dir: str, folder: str) -> None:
         super().__init__(spark, data_dir, folder)
@@ -119,12 +121,17 @@ class CardDetails(StreamJob):
         time, reach = F.col("fetched_at"), minutes(PAIRING_MINUTES)
         arrived = self._events.commit(batch, events)
         spans = arrived.groupBy("link").agg((F.min(time) - reach).alias("start"), (F.max(time) + reach).alias("end"))
-        nearby = lookup(self._events.read(), spans, "link", "inner").where(time.between(F.col("start"), F.col("end"))).distinct()
+        nearby = (
+            lookup(self._events.read(), spans, "link", "inner")
+            .where(time.between(F.col("start"), F.col("end")))
+            .distinct()
+        )
         # Looking ahead in time order finds each card's partner without pairing all cards and details of a busy link.
         detail = F.when(F.col("is_detail"), F.struct(*CAPTURE_ORDER, "summary"))
         order = ["fetched_at", "is_detail", "capture_id"]
         cards = scan_in_order(nearby, ["link"], order, Scan(following={"next": detail})).where(~F.col("is_detail"))
-        self._pairs.commit(batch, cards.withColumn("partner", F.when(F.col("next.fetched_at") <= time + reach, F.col("next"))))
+        partner = F.when(F.col("next.fetched_at") <= time + reach, F.col("next"))
+        self._pairs.commit(batch, cards.withColumn("partner", partner))
 
     def result(self) -> DataFrame:
         detail_id = F.col("partner.capture_id").alias("detail_capture_id")

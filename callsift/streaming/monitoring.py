@@ -16,7 +16,9 @@ SESSION_GAP_MINUTES = 30
 
 
 def _requests(captures: DataFrame) -> DataFrame:
-    outcomes = captures.select("capture_id", "site_id", "fetched_at", "stored_at", "status", "elapsed_ms", is_ok().alias("is_ok"))
+    outcomes = captures.select(
+        "capture_id", "site_id", "fetched_at", "stored_at", "status", "elapsed_ms", is_ok().alias("is_ok")
+    )
     return first_arrivals(outcomes, "capture_id")
 
 
@@ -54,8 +56,9 @@ class FetchHealth(StreamJob):
 class CrawlSessions(StreamJob):
     """Each site's requests, grouped into sessions that end after a pause of more than half an hour.
 
-    Requests are counted in slots no longer than that pause, so no session begins inside a slot. Sessions are then built from
-    slots, whose number follows the calendar and not the traffic. A session window would sort a site's requests in one task.
+    Requests are counted in slots no longer than that pause, so no session begins inside a slot. Sessions are then built
+    from slots, whose number follows the calendar and not the traffic. A session window would sort a site's requests in
+    one task.
     """
 
     name = "crawl-sessions"

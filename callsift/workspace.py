@@ -31,9 +31,13 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def output_folder(spark: SparkSession, chosen: str | None, name: str) -> str:
-    """The folder that the caller chose for a job's stored results, or else a new one."""
-    return chosen.rstrip("/") if chosen else f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
+def output_folder(spark: SparkSession, output: str | None, name: str) -> str:
+    """The folder `name` inside the caller's `output` folder, or inside a new one in the shared folder.
+
+    Jobs replace only their own named results, never `output` itself, so all of them can share one output folder.
+    """
+    parent = output.rstrip("/") if output else f"{shared_folder(spark)}/output-{uuid.uuid4().hex}"
+    return f"{parent}/{name}"
 
 
 def scratch_folder(spark: SparkSession) -> str:

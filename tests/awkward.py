@@ -2,12 +2,16 @@
 
 from tests.support import Tables
 
-PORTAL, CATALOG, BOARD, LIBRARY, HOME = (f"https://{name}.example" for name in "portal catalog board library home".split())
+PORTAL, CATALOG, BOARD, LIBRARY, HOME = (
+    f"https://{name}.example" for name in "portal catalog board library home".split()
+)
 CONTAINER = "c-list-bullets app-content-page app-coremedia-content-page"
 
 
 def anchor(href, text="", classes=None):
-    attributes = "".join(f' {name}="{value}"' for name, value in (("class", classes), ("href", href)) if value is not None)
+    attributes = "".join(
+        f' {name}="{value}"' for name, value in (("class", classes), ("href", href)) if value is not None
+    )
     return f"<a{attributes}>{text}</a>"
 
 
@@ -67,7 +71,9 @@ def with_sites():
 
 def build():
     tables = with_sites()
-    for part in (_searches, _journals, _details, _lists, _catalogs, _boards, _libraries, _homes, _strays, _sheets, _settings):
+    for part in (
+        _searches, _journals, _details, _lists, _catalogs, _boards, _libraries, _homes, _strays, _sheets, _settings
+    ):
         part(tables)
     tables.rows["captures"] += tables.rows["captures"][::3]
     tables.rows["sheet_rows"] += tables.rows["sheet_rows"][::2]
@@ -102,12 +108,16 @@ def _journals(tables):
     tables.capture(f"{PORTAL}/j/1", journal_page(" One\xa0", "1/updates#top", listed, ["2", "./2", "1", "3"]), "02-01")
     second = box("span", "app-journal-masthead__title", "Banner") + journal_page("Two", "../u/./2?x", links=["/j/1"])
     tables.capture(f"{PORTAL}/j/2", second, "02-01")
-    tables.capture(f"{PORTAL}/j/3", box("div", "big app-journal-masthead__title", "") + journal_page(None, None, listed))
+    tables.capture(
+        f"{PORTAL}/j/3", box("div", "big app-journal-masthead__title", "") + journal_page(None, None, listed)
+    )
     tables.capture(f"{PORTAL}/j/4", journal_page(None, "", listed[:1]) + update("/c/self", "CFP on the page itself"))
     tables.capture(f"{PORTAL}/j/5", journal_page("Five", "/nowhere", listed), status=404)
     tables.capture(f"{PORTAL}/j/6", journal_page("Six", "", links=["/j/1"]) + update("/c/six", "CFP six"), "02-01")
     cards = [
-        update("/c/a", "Call for Papers: Alpha", "İ. Submissions due: 1 May 2026 Guest Editors: A. Submission deadline: x"),
+        update(
+            "/c/a", "Call for Papers: Alpha", "İ. Submissions due: 1 May 2026 Guest Editors: A. Submission deadline: x"
+        ),
         update("/c/b", "Special Issue Beta"),
         update("/news", "Call  for papers", "Submission Deadline: 30 June: firm"),
         update("/c/a", "CFP Alpha again", "Submission deadline: May 2nd, 2026"),
@@ -150,7 +160,9 @@ def _details(tables):
 
 def _lists(tables):
     lines = [f"{PORTAL}/j/1", "", f" {PORTAL}/j/3\xa0", f"{PORTAL}/j/1", "junk", f"{PORTAL}/j/5", f"{PORTAL}/j/4"]
-    moved = [f"\N{BOM}{PORTAL}/j/1", f"{PORTAL}/old/0", f"{PORTAL}/j/1", f"{PORTAL}/loop/a", f"a\x0bb\x85c", f"{PORTAL}/new"]
+    moved = [
+        f"\N{BOM}{PORTAL}/j/1", f"{PORTAL}/old/0", f"{PORTAL}/j/1", f"{PORTAL}/loop/a", f"a\x0bb\x85c", f"{PORTAL}/new"
+    ]
     for body in ("\n".join(lines), "\r\n".join(lines) + "\r\n", "\r".join(moved), None, "", " \n\t"):
         target_id = tables.target("watchlist", f"{PORTAL}/j/2")
         tables.add("watchlists", target_id=target_id, file_name=f"list-{target_id}.txt", body=body)
@@ -163,7 +175,13 @@ def _catalogs(tables):
     for start_url in (listing, listing, f"{CATALOG}/emptied", f"{CATALOG}/steady", f"{CATALOG}/missing", None):
         tables.target("catalog", start_url, site_id=2, subject="biology")
     cards = [
-        publication("/x", "Zeta", "Z • Guest • More", "Submission deadline: none", "Submission deadline: <strong>9 Sep 2025</strong>"),
+        publication(
+            "/x",
+            "Zeta",
+            "Z • Guest • More",
+            "Submission deadline: none",
+            "Submission deadline: <strong>9 Sep 2025</strong>",
+        ),
         publication(None, "Theta", "T", "Note: Submission window: opens: 1 Oct"),
         publication("/long", None, None, "Submission deadline: <strong> </strong> 1 May 2026"),
         publication("/bare", "", "•", "Before: Submission soon"),
@@ -191,8 +209,18 @@ def _catalogs(tables):
         ("x", "Failed", "03-10 11:00", {"status": 500}),
         ("x", box("div", "cfp-item", paragraphs("Second")), "03-10 11:30", {}),
         ("x", box("div", "cfp-item", paragraphs("First, but late")), "03-10 11:01", {"stored": "06-01"}),
-        ("x", box("div", "cfp-item", paragraphs("Guest editors: none", "Hello <b>big</b> world", "contact")), "05-10", {}),
-        ("long", paragraphs("Contact " + "y" * 600) + box("div", "cfp-item", paragraphs("x" * 501, "fits")), "04-10 10:00", {}),
+        (
+            "x",
+            box("div", "cfp-item", paragraphs("Guest editors: none", "Hello <b>big</b> world", "contact")),
+            "05-10",
+            {},
+        ),
+        (
+            "long",
+            paragraphs("Contact " + "y" * 600) + box("div", "cfp-item", paragraphs("x" * 501, "fits")),
+            "04-10 10:00",
+            {},
+        ),
         ("bare", box("div", "cfp-item", "no paragraph"), "04-10 11:00:00.000001", {}),
         ("plain", paragraphs("No container"), "04-10 10:30", {"stored": "01-01"}),
     ):
@@ -202,9 +230,13 @@ def _catalogs(tables):
 def _boards(tables):
     for name in ("posts", "posts", "blocked", "missing"):
         tables.target("board", f"{BOARD}/{name}", site_id=3)
-    history = [("01-10", "01-10", "1 Nov 2025"), ("03-10", "03-10", "November 1st, 2025"), ("02-10", "06-01", "2025-10-01")]
+    history = [
+        ("01-10", "01-10", "1 Nov 2025"), ("03-10", "03-10", "November 1st, 2025"), ("02-10", "06-01", "2025-10-01")
+    ]
     for fetched, stored, deadline in history:
-        tables.capture(f"{BOARD}/posts", post("/p/1", "CFP", "soon") + post("/p/1", "CFP", deadline), fetched, stored, site_id=3)
+        tables.capture(
+            f"{BOARD}/posts", post("/p/1", "CFP", "soon") + post("/p/1", "CFP", deadline), fetched, stored, site_id=3
+        )
     posts = [
         post("/p/1", "Topic <i>Eta</i> (CFP)", "1 Dec 2025", "Text", " Magazine "),
         box("div", "callForPaperPostContainer", ""),
@@ -224,7 +256,7 @@ def _libraries(tables):
     for start_url in (listing, f"{LIBRARY}/escaped", f"{LIBRARY}/empty"):
         tables.target("library", start_url, site_id=4)
     items = [
-        library_item("/toc/1", "Theta", anchor("/j", "Journal J") + box("p", "volume-issue", "Volume 1")),
+        library_item("/toc/1", "Theta", "<br>" * 40 + anchor("/j", "Journal J") + box("p", "volume-issue", "Volume 1")),
         library_item("", ""),
         library_item(None, "No href", anchor("/a", "first") + anchor("", "second")),
         '<LI CLASS=search__item><a href=/cover/><img alt="a > b"></a>' + library_item("//library.example/toc/3"),
@@ -243,7 +275,9 @@ def _homes(tables):
     def issue(href, title):
         return anchor(href, title, "is-external")
 
-    section = paragraphs(issue("https://e.example/1", "Iota") + " <em>Due: 1 Dec 2025</em>", "no link", issue(None, "Kappa"))
+    section = paragraphs(
+        issue("https://e.example/1", "Iota") + " <em>Due: 1 Dec 2025</em>", "no link", issue(None, "Kappa")
+    )
     section += f"<p>unclosed <p>{issue('/2', 'Nested')}<em></em>"
     pages = {
         "full": (paragraphs(issue("/outside", "Submit")) + f'<div id="open+special+issues">{section}</div>', 200),
@@ -260,8 +294,17 @@ def _strays(tables):
     tables.target("unheard-of", f"{PORTAL}/chain/0")
     for step in range(11):
         tables.capture(f"{PORTAL}/chain/{step}", anchor(f"{step + 1}") + anchor("0") + anchor("mailto:a@b.example"))
-        tables.capture(f"{PORTAL}/old/{step}", None, redirect_to=f"{PORTAL}/old/{step + 1}" if step < 10 else f"{PORTAL}/j/1")
-    for name, to in (("loop/a", "loop/b"), ("loop/b", "loop/a"), ("loop/in", "loop/a"), ("self", "self"), ("to/5", "j/5"), ("to/x", "x")):
+        tables.capture(
+            f"{PORTAL}/old/{step}", None, redirect_to=f"{PORTAL}/old/{step + 1}" if step < 10 else f"{PORTAL}/j/1"
+        )
+    for name, to in (
+        ("loop/a", "loop/b"),
+        ("loop/b", "loop/a"),
+        ("loop/in", "loop/a"),
+        ("self", "self"),
+        ("to/5", "j/5"),
+        ("to/x", "x"),
+    ):
         tables.capture(f"{PORTAL}/{name}", journal_page("Former address"), redirect_to=f"{PORTAL}/{to}")
     tables.capture("/relative", anchor(" ../a#b "), elapsed_ms=None)
     tables.capture(f"{PORTAL}/with\xa0blank", '{"json": true}', elapsed_ms=20001, status=429)
@@ -290,19 +333,33 @@ def _sheets(tables):
         row("/gone", "ΛΟΡΜΕΣ İstanbul", " \xa0", summary="Erro ao acessar o link"),
     ]
     tables.sheet(9, 1, "01-01", *first)
-    tables.sheet(3, 1, "02-01", row(f"{PORTAL}/c/a", "Título não encontrado", "1 May 2026"), first[1], row("/new", "no title"))
+    tables.sheet(
+        3, 1, "02-01", row(f"{PORTAL}/c/a", "Título não encontrado", "1 May 2026"), first[1], row("/new", "no title")
+    )
     tables.sheet(4, 1, "02-01")
     tables.sheet(5, 1, "03-01", row("/p/1", "r&d (CFP) at 100%"))
     tables.sheet(77, None, None, row("/orphan", "CFP of a sheet that nobody knows"))
     wordings = (
         "1st Jan. 2025|Feb 29, 2024|29 February 2025|2025-13-01|112 May 2025|5 May 20255|05/06/2025|May 2025|"
-        "3 de maio de 2025|4\xa0JULY,\n2025|0 May 2025|Sept 5 2025|x2025-01-02y or 1 May 2024|1 May 0000|May 5 June 2025"
+        "3 de maio de 2025|4\xa0JULY,\n2025|0 May 2025|Sept 5 2025|x2025-01-02y or 1 May 2024|1 May 0000|"
+        "May 5 June 2025"
     )
     tables.sheet(6, 2, "01-01", *(row(None, None, wording) for wording in wordings.split("|")))
     chain = [row(f"/chain/{(n + step) * 7 % 13}", f"one two three four N{n}") for n in range(12) for step in (0, 1)]
     base = "alpha beta gamma delta epsilon zeta eta theta"
-    near = [f"CFP: {base}", f"{base.upper()}!", f"{base} iota", f"{base} kappa", f"{base} mu nu", f"{base} mu nu xi", "a b c", "a b c"]
-    tables.sheet(7, 3, "01-01", *chain, *(row(f"/near/{n}", title, summary="alpha " * n) for n, title in enumerate(near)))
+    near = [
+        f"CFP: {base}",
+        f"{base.upper()}!",
+        f"{base} iota",
+        f"{base} kappa",
+        f"{base} mu nu",
+        f"{base} mu nu xi",
+        "a b c",
+        "a b c",
+    ]
+    tables.sheet(
+        7, 3, "01-01", *chain, *(row(f"/near/{n}", title, summary="alpha " * n) for n, title in enumerate(near))
+    )
 
 
 def _settings(tables):
@@ -316,7 +373,9 @@ def _settings(tables):
         ([], [], False, False),
     ]
     for set_id, settings in enumerate(keyword_sets, 1):
-        tables.add("keyword_sets", set_id=set_id, **dict(zip(("terms", "blocked", "prefix_only", "ignore_case"), settings)))
+        tables.add(
+            "keyword_sets", set_id=set_id, **dict(zip(("terms", "blocked", "prefix_only", "ignore_case"), settings))
+        )
     item = {"tag": "li", "class_token": "search__item"}
     rules = [
         ("library", item, [{"tag": "A", "attr": "HREF"}], 2, "text", "none"),

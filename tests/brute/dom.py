@@ -18,7 +18,9 @@ class Element:
         return self.fits({"tag": tag or None, "class_token": token, "attr": attr, "attr_value": value})
 
     def fits(self, selector):
-        tag, token, exact, attr, value = map((selector or {}).get, ("tag", "class_token", "class_exact", "attr", "attr_value"))
+        tag, token, exact, attr, value = map(
+            (selector or {}).get, ("tag", "class_token", "class_exact", "attr", "attr_value")
+        )
         return (
             (tag is None or tag.lower() == self.tag)
             and (token is None or token in self.attrs.get("class", "").split())

@@ -17,7 +17,9 @@ def redirect_chains(archive):
         if at in pointers:
             yield url, None, None, "loop"
         else:
-            yield url, at, len(passed), "not_captured" if at not in archive.latest else ["failed", "ok"][archive.latest[at].ok]
+            yield url, at, len(passed), "not_captured" if at not in archive.latest else ["failed", "ok"][
+                archive.latest[at].ok
+            ]
 
 
 def nearest_roots(roots, successors):

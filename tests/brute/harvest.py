@@ -191,7 +191,9 @@ def target_outcomes(archive):
     for target in (target for target in archive.targets if target.job in HARVESTS.keys() - {"watchlist"}):
         url = either(*archive.entries(target))
         capture = archive.latest.get(url, Row(status=None, fetched_at=None, html=None, ok=False))
-        cards = archive.dom(url).all(JOURNAL_CARD) if target.job == "search" else list(HARVESTS[target.job](archive, target))
+        cards = archive.dom(url).all(JOURNAL_CARD) if target.job == "search" else list(
+            HARVESTS[target.job](archive, target)
+        )
         gates = {
             "no_url": url is None,
             "not_captured": url not in archive.latest,
@@ -206,7 +208,9 @@ def target_outcomes(archive):
 
 def search_report_backfill(archive):
     for day in (date(2025, 3, 1), date(2025, 5, 1), date(2025, 7, 1)):
-        yield from ((day, *row) for row in report(archive.where(lambda capture: capture.fetched_at.date() < day), "search"))
+        yield from (
+            (day, *row) for row in report(archive.where(lambda capture: capture.fetched_at.date() < day), "search")
+        )
 
 
 def incremental_catalog_refresh(archive):
@@ -225,7 +229,9 @@ def field_completeness(archive):
     for (site_id, job), rows in grouped(calls(archive), lambda call: (call.site_id, call.job)).items():
         for name in REPORT_FIELDS[job]:
             kinds = Counter(value and value.strip() for value in (getattr(call, name) for call in rows))
-            yield site_id, job, name, len(rows), kinds[None], kinds[""], (len(rows) - kinds[None] - kinds[""]) / len(rows)
+            yield site_id, job, name, len(rows), kinds[None], kinds[""], (
+                len(rows) - kinds[None] - kinds[""]
+            ) / len(rows)
 
 
 def watchlist_coverage(archive):

@@ -74,14 +74,20 @@ def stream_board_matches(archive):
     keyword_sets = archive.table("keyword_sets")
     for capture in archive.ok_captures:
         for pos, post in enumerate(_posts(capture.dom), 1):
-            yield from ((capture.capture_id, pos, one.set_id, *post) for one in keyword_sets if titles.first_term(one, post[0]))
+            yield from (
+                (capture.capture_id, pos, one.set_id, *post) for one in keyword_sets if titles.first_term(one, post[0])
+            )
 
 
 def stream_current_listings(archive):
-    for url, capture in {capture.url: capture for capture in archive.captures if capture.dom.one("li.search__item")}.items():
+    for url, capture in {
+        capture.url: capture for capture in archive.captures if capture.dom.one("li.search__item")
+    }.items():
         for pos, item in enumerate(capture.dom.all("li.search__item"), 1):
             heading = item.one("h3.meta__title")
-            yield url, pos, capture.capture_id, heading.text, heading.one("a[href]").href, item.one("p.volume-issue").text
+            yield url, pos, capture.capture_id, heading.text, heading.one("a[href]").href, item.one(
+                "p.volume-issue"
+            ).text
 
 
 def board_observations(archive):
@@ -95,7 +101,8 @@ def stream_deadline_changes(archive):
     for (url, link), observations in board_observations(archive):
         for (_, old), (capture, new) in pairwise(observations):
             if old != new:
-                yield capture.capture_id, link, url, capture.fetched_at, old, new, "extended" if new > old else "shortened"
+                direction = "extended" if new > old else "shortened"
+                yield capture.capture_id, link, url, capture.fetched_at, old, new, direction
 
 
 def stream_card_details(archive):

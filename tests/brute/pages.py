@@ -2,7 +2,7 @@
 
 from collections import Counter
 
-from tests.brute.archive import grouped
+from tests.brute.archive import either, grouped
 from tests.brute.dom import NOTHING, due, parse, resolve
 
 CARD_TERMS = ["submission deadline:", "submissions due:"]
@@ -74,8 +74,12 @@ def rule_values(rule, dom):
     for element in (element for element in dom.descendants if element.fits(rule.card)):
         for number, step in enumerate(rule.steps, 1):
             place = rule.nth if number == len(rule.steps) else 1
-            element = dict(enumerate((inner for inner in element.descendants if inner.fits(step)), 1)).get(place, NOTHING)
-        yield getattr(element, rule.take) if rule.take in ("text", "raw", "glued") else element.attrs.get(rule.take.lower())
+            element = dict(
+                enumerate((inner for inner in element.descendants if inner.fits(step)), 1)
+            ).get(place, NOTHING)
+        yield getattr(element, rule.take) if rule.take in ("text", "raw", "glued") else element.attrs.get(
+            rule.take.lower()
+        )
 
 
 def update_cards(archive):
@@ -87,11 +91,15 @@ def detail_deadlines(archive):
 
 
 def portal_summaries(archive):
-    return [(url, *portal_summary_of(page.dom)) for url, page in archive.pages.items() if page.dom.one(".c-list-bullets")]
+    return [
+        (url, *portal_summary_of(page.dom)) for url, page in archive.pages.items() if page.dom.one(".c-list-bullets")
+    ]
 
 
 def catalog_summaries(archive):
-    return [(url, *catalog_summary_of(page.dom)) for url, page in archive.pages.items() if archive.layout(page) == "catalog"]
+    return [
+        (url, *catalog_summary_of(page.dom)) for url, page in archive.pages.items() if archive.layout(page) == "catalog"
+    ]
 
 
 def journal_directory(archive):
@@ -101,7 +109,9 @@ def journal_directory(archive):
         if page.ok and (name is not None or section):
             updates = section.all("li.c-list-bullets")
             n_calls = sum(is_call(update.one(UPDATE_LINK).text) for update in updates)
-            yield url, name, bool(page.dom.one("a[data-test=view-all-updates-button]")), len(updates), n_calls, watchers[url]
+            yield url, name, bool(
+                page.dom.one("a[data-test=view-all-updates-button]")
+            ), len(updates), n_calls, watchers[url]
 
 
 def card_quarantine(archive):
@@ -178,7 +188,9 @@ def web_page_fields(archive):
     for page in archive.table("pages"):
         dom = parse(page.html)
         article, anchors = dom.one("article"), dom.all("a[href]")
-        texts = dom.one("title").text, article.one("h1").text, article.text, dom.one("div.ad").glued, dom.one("footer").text
+        texts = dom.one("title").text, article.one("h1").text, article.text, dom.one("div.ad").glued, dom.one(
+            "footer"
+        ).text
         yield page.page_id, *texts, len(anchors), anchors[1].href if anchors[1:] else None
 
 
@@ -186,7 +198,7 @@ def profile_extract(archive):
     for rule in archive.table("field_rules"):
         for page in (page for page in archive.pages.values() if archive.layout(page) == rule.layout):
             for pos, value in enumerate(rule_values(rule, page.dom), 1):
-                yield rule.rule_id, page.url, pos, rule.field_name, rule.fallback if value is None else value, value is not None
+                yield rule.rule_id, page.url, pos, rule.field_name, either(value, rule.fallback), value is not None
 
 
 def selector_drift(archive):

@@ -48,7 +48,9 @@ def keyword_digest(archive):
     for keyword_set in archive.table("keyword_sets"):
         matching = [(call[0], call[4], call[5]) for call in calls if first_term(keyword_set, call[4])]
         for place, (link, title, day) in enumerate(matching[:10], 1):
-            yield keyword_set.set_id, place, link, title, day, len(matching), f"Title: {title}\nLink: {link}\nDeadline: {day}"
+            yield keyword_set.set_id, place, link, title, day, len(
+                matching
+            ), f"Title: {title}\nLink: {link}\nDeadline: {day}"
 
 
 def call_search(archive):

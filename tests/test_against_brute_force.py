@@ -14,7 +14,10 @@ from tests.support import assert_same_rows, run_sql
 JOBS = {job.__name__: job for job in COMMANDS}
 
 BRUTE_FORCE = {f"{job}_report": partial(harvest.report, job=job) for job in harvest.HARVESTS} | {
-    name: getattr(module, name) for module in (graphs, harvest, history, pages, titles) for name in JOBS if hasattr(module, name)
+    name: getattr(module, name)
+    for module in (graphs, harvest, history, pages, titles)
+    for name in JOBS
+    if hasattr(module, name)
 }
 STATEMENTS = {
     "capture_ingest": archive_sql.CAPTURE_INGEST_SQL,
@@ -47,6 +50,6 @@ def test_job_equals_sql(spark, data_dir, name):
     assert_same_rows(result, expected)
 
 
-@pytest.mark.parametrize("name", [name for name in JOBS if name != "follow"])
+@pytest.mark.parametrize("name", [name for name in JOBS if name not in ("follow", "live_crawl")])
 def test_empty_tables_give_no_rows(spark, empty_dir, name):
     assert JOBS[name](spark, empty_dir).collect() == []

@@ -73,7 +73,7 @@ def test_requests_to_one_site_are_spaced(spark):
     addresses = spark.createDataFrame([(1, f"{PORTAL}/{n}") for n in range(4)], "site_id BIGINT, url STRING")
     captures = web.fetch(addresses, lambda url, timeout: {"status": 200, "html": url}, pause=0.2).collect()
     times = sorted(capture.fetched_at for capture in captures)
-    assert len({capture.capture_id for capture in captures}) == 4
+    assert len({capture.url for capture in captures}) == 4
     assert all(later - earlier >= timedelta(seconds=0.19) for earlier, later in pairwise(times))
 
 
@@ -100,10 +100,20 @@ def test_a_crawl_fetches_just_what_the_harvests_need_and_each_page_once(spark, t
     def get(url, timeout):
         return {"status": 200, "html": needed[url]} if needed.get(url) else {"fetch_error": "timeout"}
 
-    captures = live_crawl(spark, data_dir, f"{data_dir}/captures.parquet", pause=0, get=get)
+    captures = live_crawl(spark, data_dir, data_dir, pause=0, get=get)
     assert sorted(capture.url for capture in captures.collect()) == sorted(needed)
     assert [(call.title, call.deadline, call.summary) for call in sorted(all_calls(spark, data_dir).collect())] == [
         ("CFP searched", "1 May 2026", None),
         ("Catalogued", None, "About"),
         ("CFP listed", None, None),
     ]
+
+
+def test_a_second_crawl_appends_with_new_ids(spark, tmp_path):
+    tables = awkward.with_sites()
+    for name in ("a", "b"):
+        tables.target("board", f"{PORTAL}/{name}")
+    data_dir = tables.write(tmp_path / "tables")
+    for expected_ids in ([1, 2], [3, 4]):
+        captures = live_crawl(spark, data_dir, str(tmp_path), pause=0, get=lambda url, timeout: {"status": 404})
+        assert sorted(capture.capture_id for capture in captures.collect()) == expected_ids

@@ -24,7 +24,8 @@ def test_link_counts_per_month_overall_and_for_a_range(spark, data_dir, tmp_path
     for row in rows:
         assert_close(row, links[row.site_id, row.month_start])
 
-    rows = estimates.links_in_months(spark.read.parquet(str(tmp_path)), date(2025, 2, 15), date(2025, 4, 1)).collect()
+    sketches = spark.read.parquet(f"{tmp_path}/link-sketches")
+    rows = estimates.links_in_months(sketches, date(2025, 2, 15), date(2025, 4, 1)).collect()
     assert len(rows) == len(in_spring)
     for row in rows:
         assert_close(row, in_spring[row.site_id])

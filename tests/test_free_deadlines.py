@@ -9,7 +9,9 @@ from tests.support import Tables
 
 # Made-up detail pages, all fetched on 10 June 2025.
 CASES = {
-    "Posted 2 May 2025.<p>Submission deadline: 30 June 2025</p><p>Notification: 1 September 2025</p>": date(2025, 6, 30),
+    "Posted 2 May 2025.<p>Submission deadline: 30 June 2025</p><p>Notification: 1 September 2025</p>": date(
+        2025, 6, 30
+    ),
     "<td>Papers due</td><td>Sept. 5th, 2025</td><td>Camera-ready papers due</td><td>1 Dec 2025</td>": date(2025, 9, 5),
     "Submissions open 1 July 2025. We accept manuscripts until 2025/10/01.": date(2025, 10, 1),
     "Submission period: 1 March 2025 to 31 May 2025": date(2025, 5, 31),

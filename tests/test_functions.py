@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from callsift.functions import deadlines, links, text, times
 from callsift.functions.arrays import record
 from callsift.functions.nodes import HYPERLINK, Selector
-from callsift.layouts import catalog, portal
+from callsift.layouts import catalog, generic, portal
 from callsift.operators.parse import extract, extractor
 from tests.awkward import CONTAINER, box, paragraphs
 from tests.brute import dom, pages
@@ -102,7 +102,9 @@ def test_resolution_follows_the_examples_of_rfc_3986(spark):
 
 def test_resolution_on_all_short_hrefs(spark):
     hrefs = ["".join(parts) for parts in product(["", "/", ".", "..", "a", "?", "#", "x:", " "], repeat=4)]
-    cases = list(product(["https://h", "https://h?q=/a", "http://h/a//b/?q#f", "https://h/./a/b", "ftp://h/a"], set(hrefs)))
+    cases = list(
+        product(["https://h", "https://h?q=/a", "http://h/a//b/?q#f", "https://h/./a/b", "ftp://h/a"], set(hrefs))
+    )
     assert evaluated(spark, links.resolved, cases, "url STRING, href STRING") == [dom.resolve(*case) for case in cases]
 
 
@@ -127,8 +129,24 @@ def test_searches_in_a_page(spark):
     assert tuple(row.found) == ([" Topic Eta", "Topic Eta", "TopicEta", " Topic  Eta"], 2, ["inner"], "3", "2", None)
 
 
+def test_broken_bytes_and_numbers_do_not_stop_the_parser(spark):
+    # Deliberately corrupted pages, made up for this test.
+    broken = [(b"<p title='\xff'>a\xff&amp;",), (b"<p>&#" + b"9" * 5000 + b";",)]
+    htmls = spark.createDataFrame(broken, "html BINARY").select(F.col("html").cast("string"))
+    unknown = "\N{REPLACEMENT CHARACTER}"
+    assert [row.content for row in extract(htmls, generic.content).collect()] == [f"a{unknown}&", unknown]
+
+
 def test_summaries_of_random_paragraphs(spark):
-    texts = ["", " ", "Guest Editors: A", "section EDITOR", "See Contact", "a <b>b</b>", *("x" * n for n in (20, 250, 480, 501))]
+    texts = [
+        "",
+        " ",
+        "Guest Editors: A",
+        "section EDITOR",
+        "See Contact",
+        "a <b>b</b>",
+        *("x" * n for n in (20, 250, 480, 501)),
+    ]
     generator = random.Random(2)
 
     def some():

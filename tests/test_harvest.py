@@ -22,7 +22,14 @@ EXPECTED = {
     "search": (
         ["Nome do Jornal", "Link do Jornal", "Título do Update", "Link do Update", "Prazo de Submissão", "Resumo"],
         [
-            ["Journal", f"{PORTAL}/j/1", "Call for Papers: Alpha", f"{PORTAL}/c/a", "1 May 2026", "Taken unchecked.  Second."],
+            [
+                "Journal",
+                f"{PORTAL}/j/1",
+                "Call for Papers: Alpha",
+                f"{PORTAL}/c/a",
+                "1 May 2026",
+                "Taken unchecked.  Second.",
+            ],
             ["Journal", f"{PORTAL}/j/1", "Special Issue Beta", f"{PORTAL}/c/b", "30 June 2025", "One. Two. Three."],
         ],
         "no_url not_captured no_response no_journal_link no_journal_page no_updates_button no_updates_page no_href",
@@ -54,7 +61,10 @@ EXPECTED = {
     ),
     "library": (
         ["Revista", "Titulo", "Link", "detalhes"],
-        [["Journal J", "Theta", f"{LIBRARY}/toc/1", "Volume 1"], ["Revista não encontrada", "", LIBRARY, "Data não encontrada"]],
+        [
+            ["Journal J", "Theta", f"{LIBRARY}/toc/1", "Volume 1"],
+            ["Revista não encontrada", "", LIBRARY, "Data não encontrada"],
+        ],
         "no_cards",
     ),
     "homepage": (
@@ -69,30 +79,38 @@ EXPECTED = {
 def test_a_report_is_stored_in_order_under_its_headers(spark, awkward_dir, tmp_path, job):
     headers, first_rows, reasons = EXPECTED[job]
     getattr(reports, f"{job}_report")(spark, awkward_dir, str(tmp_path))
-    stored = stored_rows(tmp_path / "report")
+    stored = stored_rows(tmp_path / f"{job}-report/report")
     assert list(stored[0]) == ["target_id", "pos", *headers]
     assert [list(row.values())[2:] for row in stored[: len(first_rows)]] == first_rows
     assert [tuple(row.values()) for row in stored] == harvest.report(load(awkward_dir), job)
-    assert {issue["reason"] for issue in stored_rows(tmp_path / "issues")} == set(reasons.split())
+    assert {issue["reason"] for issue in stored_rows(tmp_path / f"{job}-report/issues")} == set(reasons.split())
 
 
 def test_a_run_without_rows_replaces_the_report_and_keeps_its_headers(spark, awkward_dir, empty_dir, tmp_path):
     report = reports.watchlist_report(spark, awkward_dir, str(tmp_path), "csv")
     assert_same_rows(report, harvest.report(load(awkward_dir), "watchlist"))
-    assert Counter((row["n_urls"], row["is_empty"]) for row in stored_rows(tmp_path / "lists")) == {(6, False): 3, (0, True): 4}
+    assert Counter(
+        (row["n_urls"], row["is_empty"]) for row in stored_rows(tmp_path / "watchlist-report/lists")
+    ) == {(6, False): 3, (0, True): 4}
     assert reports.watchlist_report(spark, empty_dir, str(tmp_path), "csv").collect() == []
-    assert stored_text(tmp_path / "report") == "target_id,pos,Journal,Special Issue Title,Link,Submission Deadline\n"
+    header = "target_id,pos,Journal,Special Issue Title,Link,Submission Deadline\n"
+    assert stored_text(tmp_path / "watchlist-report/report") == header
 
 
 def test_homepage_records_are_delivered_as_text(spark, awkward_dir, tmp_path):
     reports.homepage_report(spark, awkward_dir, str(tmp_path))
-    assert stored_text(tmp_path / "records") == "".join(f"{row[-1]}\n\n" for row in harvest.homepage_report(load(awkward_dir)))
+    assert stored_text(tmp_path / "homepage-report/records") == "".join(
+        f"{row[-1]}\n\n" for row in harvest.homepage_report(load(awkward_dir))
+    )
 
 
-def test_a_listing_of_twenty_thousand_cards_comes_out_whole(spark, tmp_path):
+@pytest.mark.parametrize("card_end", ["</li>", ""])
+def test_a_listing_of_twenty_thousand_cards_comes_out_whole(spark, tmp_path, card_end):
     tables = awkward.with_sites()
     tables.target("library", LIBRARY, site_id=4)
-    tables.capture(LIBRARY, "".join(awkward.library_item(f"/{n}", f"Issue {n}") for n in range(1, 20_001)))
+    volume = awkward.box("p", "volume-issue", "Volume")
+    cards = "".join(awkward.library_item(f"/{n}", f"Issue {n}", volume) for n in range(1, 20_001))
+    tables.capture(LIBRARY, cards.replace("</li>", card_end))
     report = reports.library_report(spark, tables.write(tmp_path))
     assert_same_rows(report.select("pos", "title"), [(n, f"Issue {n}") for n in range(1, 20_001)])
 
@@ -112,8 +130,10 @@ def test_unknown_jobs_are_refused(spark, awkward_dir, jobs):
 def test_missing_and_mistyped_columns_are_refused(spark, tmp_path):
     data_dir = awkward.with_sites().write(tmp_path)
     pq.write_table(pa.table({"site_id": ["1"], "layout": ["portal"], "site_name": ["x"]}), tmp_path / "sites.parquet")
-    with pytest.raises(SchemaError, match="site_id should be bigint but is string; base_url should be string but is missing"):
-        run.all_calls(spark, data_dir, str(tmp_path / "calls"))
+    with pytest.raises(
+        SchemaError, match="site_id should be bigint but is string; base_url should be string but is missing"
+    ):
+        run.all_calls(spark, data_dir, str(tmp_path))
     assert not (tmp_path / "calls").exists()
 
 
@@ -127,7 +147,9 @@ def test_an_export_replaces_the_earlier_one_completely(spark, awkward_dir, tmp_p
 
 def test_issues_say_where_the_fault_lies(spark, awkward_dir):
     issues = run.harvest_issues(spark, awkward_dir).drop("target_id").distinct().collect()
-    assert {(row.job, row.reason) for row in issues} == {(job, why) for job in EXPECTED for why in EXPECTED[job][2].split()}
+    assert {(row.job, row.reason) for row in issues} == {
+        (job, why) for job in EXPECTED for why in EXPECTED[job][2].split()
+    }
     assert set(rows_of(issues)) >= {
         ("board", "card", "no_href", f"{BOARD}/posts", 3),
         ("watchlist", "card", "no_href", f"{PORTAL}/j/1", 5),
@@ -151,9 +173,13 @@ def test_a_harvest_can_resume_with_other_batches_and_redoes_nothing(spark, awkwa
     for batch in done:
         stopped.finish(batch)
     stopped.write_calls(interrupted)
-    untouched = {path: path.stat().st_mtime_ns for name in ("pages", "calls/batch-0") for path in (tmp_path / name).iterdir()}
+    untouched = {
+        path: path.stat().st_mtime_ns for name in ("pages", "calls/batch-0") for path in (tmp_path / name).iterdir()
+    }
 
-    assert_same_rows(resume.ResumableHarvest(spark, awkward_dir, str(tmp_path)).run(), harvest.all_calls(load(awkward_dir)))
+    assert_same_rows(
+        resume.ResumableHarvest(spark, awkward_dir, str(tmp_path)).run(), harvest.all_calls(load(awkward_dir))
+    )
     assert all(path.stat().st_mtime_ns == time for path, time in untouched.items())
     assert resume.ResumableHarvest(spark, awkward_dir, str(tmp_path)).pending() == []
 
@@ -162,7 +188,7 @@ def test_a_backfill_replaces_only_its_own_dates(spark, awkward_dir, empty_dir, t
     backfill.search_report_backfill(spark, awkward_dir, str(tmp_path))
     assert backfill.search_report_backfill(spark, empty_dir, str(tmp_path), [date(2025, 5, 1)]).collect() == []
     expected = Counter(row[0] for row in harvest.search_report_backfill(load(awkward_dir)) if row[0].month != 5)
-    assert_same_rows(spark.read.parquet(str(tmp_path)).groupBy("as_of").count(), expected.items())
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/search-snapshots").groupBy("as_of").count(), expected.items())
 
 
 def test_lists_can_come_as_text_files(spark, awkward_dir, tmp_path):
@@ -177,16 +203,21 @@ def test_a_cleaned_list_follows_moves_and_drops_what_is_useless(spark, awkward_d
     actions = verdicts.where(F.col("target_id").isin(9, 11)).orderBy("target_id", "line_no").select("action")
     expected = "keep keep drop_repeat drop_junk drop_gone keep drop_junk move drop_repeat drop_loop drop_junk keep"
     assert [row.action for row in actions.collect()] == expected.split()
-    assert stored_text(tmp_path / "target_id=11") == f"{PORTAL}/j/1\n{PORTAL}/new\n"
+    assert stored_text(tmp_path / "clean-lists/target_id=11") == f"{PORTAL}/j/1\n{PORTAL}/new\n"
 
 
 def test_each_site_gets_its_fetch_list_in_order(spark, small_dir, tmp_path):
     frontier.fetch_frontier(spark, small_dir, str(tmp_path))
     expected = [row[0] for row in harvest.fetch_frontier(load(small_dir)) if row[1] == 1]
-    assert [row["url"] for row in stored_rows(tmp_path / "site_id=1")] == expected != []
+    assert [row["url"] for row in stored_rows(tmp_path / "frontier/site_id=1")] == expected != []
 
 
 def test_each_digest_is_written_in_order(spark, awkward_dir, tmp_path):
-    digest = keywords.keyword_digest(spark, awkward_dir, str(tmp_path), length=3).where("set_id = 1").orderBy("place").collect()
+    digest = (
+        keywords.keyword_digest(spark, awkward_dir, str(tmp_path), length=3)
+        .where("set_id = 1")
+        .orderBy("place")
+        .collect()
+    )
     assert len(digest) == 3 < digest[0].n_matching
-    assert stored_text(tmp_path / "set_id=1") == "".join(f"{row.entry}\n\n" for row in digest)
+    assert stored_text(tmp_path / "digests/set_id=1") == "".join(f"{row.entry}\n\n" for row in digest)

@@ -23,22 +23,28 @@ def part_of_archive(folder, keep):
 def test_loading_captures_again_adds_only_new_ones(spark, awkward_dir, tmp_path):
     output = tmp_path / "shelves"
     archive.capture_ingest(spark, part_of_archive(tmp_path / "first", lambda row: row["site_id"] == 1), str(output))
-    assert_same_rows(archive.capture_ingest(spark, awkward_dir, str(output)), archive.capture_ingest(spark, awkward_dir))
-    [stranger] = stored_rows(output / "shelf=quarantine" / "site_id=99")
+    assert_same_rows(
+        archive.capture_ingest(spark, awkward_dir, str(output)), archive.capture_ingest(spark, awkward_dir)
+    )
+    [stranger] = stored_rows(output / "ingested/shelf=quarantine" / "site_id=99")
     assert stranger["verdict"] == "unknown_site" and "CFP of an unknown site" in stranger["html"]
-    assert {row["verdict"] for row in stored_rows(output / "shelf=archive" / "site_id=1")} == {"accepted"}
+    assert {row["verdict"] for row in stored_rows(output / "ingested/shelf=archive" / "site_id=1")} == {"accepted"}
 
 
 def test_the_page_store_ignores_batching_and_replays(spark, awkward_dir, tmp_path):
     captures = read_table(spark, awkward_dir, "captures")
     ids = [capture.capture_id for capture in load(awkward_dir).captures]
     random.Random(10).shuffle(ids)
-    at_once, in_parts = archive.PageStore(spark, str(tmp_path / "once")), archive.PageStore(spark, str(tmp_path / "parts"))
+    at_once, in_parts = archive.PageStore(spark, str(tmp_path / "once")), archive.PageStore(
+        spark, str(tmp_path / "parts")
+    )
     at_once.upsert(captures)
     for part in (0, 1, 2, 0):
         in_parts.upsert(captures.where(captures.capture_id.isin(ids[part::3])))
     assert_same_rows(in_parts.read(), at_once.read())
-    assert_same_rows(in_parts.read().select("url", "html"), [(url, one.html) for url, one in load(awkward_dir).latest.items()])
+    assert_same_rows(
+        in_parts.read().select("url", "html"), [(url, one.html) for url, one in load(awkward_dir).latest.items()]
+    )
     assert stored_rows(tmp_path / "parts" / "batch-3") == []
 
 
@@ -47,12 +53,12 @@ def test_the_catalog_refresh_continues_where_it_stopped(spark, awkward_dir, tmp_
     until_early_may = part_of_archive(tmp_path / "first", lambda row: row["stored_at"].date() < date(2025, 5, 5))
     report = refresh.incremental_catalog_refresh(spark, until_early_may, str(output))
     assert_same_rows(report, harvest.incremental_catalog_refresh(load(until_early_may)))
-    april = sorted((output / "report" / "batch-202504").iterdir())
+    april = sorted((output / "catalog-refresh/report" / "batch-202504").iterdir())
 
     report = refresh.incremental_catalog_refresh(spark, awkward_dir, str(output))
     assert_same_rows(report, harvest.incremental_catalog_refresh(load(awkward_dir)))
-    assert sorted((output / "report" / "batch-202504").iterdir()) == april
-    assert stored_rows(output / "report" / "batch-202506") == []
+    assert sorted((output / "catalog-refresh/report" / "batch-202504").iterdir()) == april
+    assert stored_rows(output / "catalog-refresh/report" / "batch-202506") == []
 
 
 def test_importing_a_sheet_again_replaces_its_rows(spark, tmp_path):
@@ -70,7 +76,7 @@ def test_merging_the_same_harvest_again_changes_nothing(spark, awkward_dir, tmp_
     first = rows_of(sheets.call_registry_merge(spark, awkward_dir, str(tmp_path)))
     second = rows_of(sheets.call_registry_merge(spark, awkward_dir, str(tmp_path)))
     assert {row[-1] for row in second} == {"unchanged", "not_seen"}
-    stored = sheets.stored_registry(spark, str(tmp_path)).read()
+    stored = sheets.stored_registry(spark, f"{tmp_path}/registry").read()
     assert_same_rows(stored.select("link", "title", "deadline"), [row[:3] for row in first])
     assert stored.where(stored.link == f"{awkward.PORTAL}/c/a").first().summary == "Old summary"
 
@@ -78,10 +84,14 @@ def test_merging_the_same_harvest_again_changes_nothing(spark, awkward_dir, tmp_
 def test_each_stored_version_has_the_html_of_its_first_capture(spark, awkward_dir, tmp_path):
     n_versions = history.page_versions(spark, awkward_dir, str(tmp_path)).count()
     html_of = {capture.capture_id: capture.html for capture in load(awkward_dir).captures}
-    assert [row["html"] == html_of[row["capture_id"]] for row in stored_rows(tmp_path)] == [True] * n_versions
+    stored = stored_rows(tmp_path / "page-versions")
+    assert [row["html"] == html_of[row["capture_id"]] for row in stored] == [True] * n_versions
 
 
 def test_stored_parsed_pages_serve_new_extractors(spark, awkward_dir, tmp_path):
     elements.page_elements(spark, awkward_dir, str(tmp_path))
-    anchors = unnest(extract_parsed(spark.read.parquet(str(tmp_path)), generic.anchors), "anchors", "pos")
-    assert_same_rows(anchors.select("url", "pos", "href", "anchor_text"), [row[:4] for row in pages.page_links(load(awkward_dir))])
+    parsed = spark.read.parquet(f"{tmp_path}/parsed-pages")
+    anchors = unnest(extract_parsed(parsed, generic.anchors), "anchors", "pos")
+    assert_same_rows(
+        anchors.select("url", "pos", "href", "anchor_text"), [row[:4] for row in pages.page_links(load(awkward_dir))]
+    )

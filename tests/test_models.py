@@ -26,7 +26,9 @@ def test_the_classifier_covers_every_link_with_its_last_verdict(spark, data_dir)
         for label in verdicts
         if label.is_call is not None
     }
-    links = {archive.base(archive.pages[card[0]]) + card[3] for card in pages.update_cards(archive) if card[3] is not None}
+    links = {
+        archive.base(archive.pages[card[0]]) + card[3] for card in pages.update_cards(archive) if card[3] is not None
+    }
     rows = calls.call_classifier(spark, data_dir).collect()
     assert_same_rows([row[:3] for row in rows], [(link, *labels.get(link, ("unlabeled", None))) for link in links])
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.5) for row in rows)
@@ -34,8 +36,10 @@ def test_the_classifier_covers_every_link_with_its_last_verdict(spark, data_dir)
 
 def test_the_classifier_beats_the_keywords_without_seeing_held_out_verdicts(spark, sample_dir, tmp_path):
     rows = calls.call_classifier(spark, sample_dir, str(tmp_path / "output")).collect()
-    [reported] = stored_rows(tmp_path / "output" / "accuracy")
-    assert reported["model_accuracy"] == pytest.approx(share(row.predicted == row.label for row in rows if row.fold == "test"))
+    [reported] = stored_rows(tmp_path / "output/call-classifier/accuracy")
+    assert reported["model_accuracy"] == pytest.approx(
+        share(row.predicted == row.label for row in rows if row.fold == "test")
+    )
     assert reported["model_accuracy"] >= max(0.85, reported["keyword_accuracy"])
 
     flipped = tmp_path / "flipped"
@@ -53,10 +57,12 @@ def test_the_classifier_beats_the_keywords_without_seeing_held_out_verdicts(spar
 def test_kinds_are_learned_from_wording(spark, sample_dir, tmp_path):
     rows = kinds.call_kind_model(spark, sample_dir, str(tmp_path)).collect()
     held_out = [row for row in rows if row.fold == "test"]
-    assert len(rows) == sum(len(page.dom.all("div.callForPaperPostContainer")) for page in load(sample_dir).pages.values() if page.ok)
+    assert len(rows) == sum(
+        len(page.dom.all("div.callForPaperPostContainer")) for page in load(sample_dir).pages.values() if page.ok
+    )
     assert {row.predicted_kind for row in rows} <= {row.given_kind for row in rows if row.fold == "train"}
     assert share(row.predicted_kind == row.given_kind for row in held_out) >= 0.7
-    reported = {row["given_kind"]: row["n_posts"] for row in stored_rows(tmp_path / "accuracy")}
+    reported = {row["given_kind"]: row["n_posts"] for row in stored_rows(tmp_path / "kind-model/accuracy")}
     assert reported == Counter(row.given_kind for row in held_out)
 
 
@@ -80,14 +86,18 @@ def test_topics_recover_the_subjects_of_the_targets(spark, sample_dir):
     subjects = {target.target_id: target.subject for target in load(sample_dir).targets}
     subject_of = {link: subjects.get(call.target_id) for link, call in titles.registry(load(sample_dir)).items()}
     rows = [row for row in topics.call_topics(spark, sample_dir).collect() if subject_of[row.link]]
-    tallies = [Counter(subject_of[row.link] for row in members) for members in grouped(rows, lambda row: row.topic).values()]
+    tallies = [
+        Counter(subject_of[row.link] for row in members) for members in grouped(rows, lambda row: row.topic).values()
+    ]
     assert sum(max(tally.values()) for tally in tallies) >= 0.45 * len(rows)
 
 
 @pytest.mark.parametrize("other_titles", [[], ["Rare"]])
 def test_calls_that_all_read_alike_share_a_topic(spark, tmp_path, other_titles):
     tables = Tables()
-    tables.sheet(1, 1, "01-01", *({"link": f"/{n:02}", "title": title} for n, title in enumerate(["Same"] * 30 + other_titles)))
+    tables.sheet(
+        1, 1, "01-01", *({"link": f"/{n:02}", "title": title} for n, title in enumerate(["Same"] * 30 + other_titles))
+    )
     rows = sorted(topics.call_topics(spark, tables.write(tmp_path)).collect())
     assert len(rows) == 30 + len(other_titles) and len({row.topic for row in rows[:30]}) == 1
 
@@ -108,4 +118,4 @@ def test_the_forecast_ranks_extended_calls_higher(spark, large_dir, tmp_path):
     scores = {outcome: [row.score for row in held_out if row.extended == outcome] for outcome in (True, False)}
     area = share(extended > kept for extended in scores[True] for kept in scores[False])
     assert area >= 0.7
-    assert stored_rows(tmp_path / "quality")[0]["area_under_roc"] == pytest.approx(area, abs=0.01)
+    assert stored_rows(tmp_path / "extension-forecast/quality")[0]["area_under_roc"] == pytest.approx(area, abs=0.01)

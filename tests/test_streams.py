@@ -38,7 +38,9 @@ def after_a_rough_ride(spark, data_dir, stream, folder, seed):
 
 @pytest.mark.parametrize("stream", FINAL_STATES)
 def test_batching_redeliveries_and_restarts_do_not_matter(spark, awkward_dir, tmp_path, stream):
-    assert_same_rows(after_a_rough_ride(spark, awkward_dir, stream, tmp_path, 11), FINAL_STATES[stream](load(awkward_dir)))
+    assert_same_rows(
+        after_a_rough_ride(spark, awkward_dir, stream, tmp_path, 11), FINAL_STATES[stream](load(awkward_dir))
+    )
 
 
 def assert_one_sighting_per_link(announced, data_dir):

@@ -8,7 +8,8 @@ from tests.brute.dom import parse
 
 EVERYTHING = frozenset({(None, None)})
 FRAGMENTS = (
-    "<p>|</p>|<P CLASS='a  b'>|<div class=a>|</div>|</DIV >|<b>|</b>|<br>|<br/>|</br>|<div/>|<pre>|</pre>|<a href=/x/>|</a>|"
+    "<p>|</p>|<P CLASS='a  b'>|<div class=a>|</div>|</DIV >|<b>|</b>|<br>|<br/>|</br>|<div/>|<pre>|</pre>|"
+    "<a href=/x/>|</a>|"
     '<a href="1" href=\'2\' hidden>|<img alt="a > b">|<i title="<p>">|<a href = "?a=1&amp;b">|<!-- <p> -->|<!---->|'
     "<!DOCTYPE html>|<?pi?>|<script>'</p><b>'</script>|<STYLE>p>b{}</STYLE>|<script/>|<scripted>|"
     "text|é𝛼| |\n| \n\t|\xa0|&nbsp;|&lt;b&gt;|&#32;|a < b|>|\"|'|="
