@@ -107,10 +107,9 @@ def merge_into_registry(registry: KeyedTable, calls: DataFrame) -> DataFrame:
 
 def call_registry_merge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge the current harvest into the stored registry, which is first built from the sheets if there is none."""
-    folder = output_folder(spark, output, "registry")
-    registry = stored_registry(spark, folder)
+    registry = stored_registry(spark, output_folder(spark, output, "registry"))
     if registry.last_batch() is None:
-        call_registry(spark, data_dir, folder)
+        registry.replace(0, consolidated_calls(spark, data_dir))
     return merge_into_registry(registry, harvested_calls(spark, data_dir, summaries=False))
 
 

@@ -22,7 +22,7 @@ def test_options_follow_the_arguments_of_the_job():
 
 def test_a_job_stores_and_prints_its_rows(awkward_dir, tmp_path, capsys):
     cli.main(["all_calls", awkward_dir, "--output", str(tmp_path), "--jobs", "homepage"])
-    assert len(stored_rows(tmp_path / "job=homepage")) == 4
+    assert len(stored_rows(tmp_path / "calls/job=homepage")) == 4
     assert "Iota" in capsys.readouterr().out
 
 
