@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from callsift.functions.text import any_of
 
 BITS_PER_VALUE = 16
+BLOCKS_PER_FILE = 10_000
 WORDS = [f"word_{number}" for number in range(8)]
 
 
@@ -26,10 +27,10 @@ def _bit(value: str, word: str) -> Column:
 def build_filter(rows: DataFrame, value: str, n_distinct: int) -> DataFrame:
     """The filter of a column that has about `n_distinct` different values. Repeated values change nothing."""
     n_blocks = max(ceil(n_distinct * BITS_PER_VALUE / (64 * len(WORDS))), 1)
-    blocks = rows.groupBy(_block(value, n_blocks).alias("block")).agg(
-        *(F.bit_or(_bit(value, word)).alias(word) for word in WORDS)
-    )
-    return blocks.withColumn("n_blocks", F.lit(n_blocks).cast("long"))
+    words = (F.bit_or(_bit(value, word)).alias(word) for word in WORDS)
+    blocks = rows.groupBy(_block(value, n_blocks).alias("block")).agg(*words)
+    # Every file has a footer, so a small filter must not be stored in many.
+    return blocks.withColumn("n_blocks", F.lit(n_blocks).cast("long")).coalesce(ceil(n_blocks / BLOCKS_PER_FILE))
 
 
 def probe_filter(rows: DataFrame, value: str, blocks: DataFrame, name: str) -> DataFrame:

@@ -13,9 +13,10 @@ from callsift.functions.text import is_blank
 from callsift.layouts import board, catalog, library, portal
 from callsift.operators.pages import current_pages, with_base
 from callsift.operators.parse import extractor, unnest, unnest_present
+from callsift.operators.skew import lookup
 from callsift.sources.sinks import write_table
 from callsift.sources.tables import read_table
-from callsift.workspace import output_folder
+from callsift.workspace import materialize, output_folder
 
 # For each type of card: its element, and the path from there to the anchor that a harvest needs.
 CARD_TYPES = {
@@ -106,16 +107,14 @@ def prefixed_hrefs(page: Page) -> Column:
 
 def link_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find report links that blind prefixing spoils, their proper address, and whether that recovers a page."""
-    captures = read_table(spark, data_dir, "captures")
-    hrefs = current_pages(captures, prefixed_hrefs).select(
-        "url", "site_id", F.explode_outer("prefixed_hrefs").alias("href")
-    )
+    pages = current_pages(read_table(spark, data_dir, "captures"), prefixed_hrefs)
+    pages = materialize(pages.select("url", "site_id", "prefixed_hrefs"))
+    hrefs = pages.select("url", "site_id", F.explode("prefixed_hrefs").alias("href"))
     links = with_base(hrefs.where(~is_blank("href")), read_table(spark, data_dir, "sites")).withColumns(
         {"report_link": prefixed("base", "href"), "proper_link": resolved(F.col("url"), F.col("href"))}
     )
     spoiled = links.where(F.col("report_link") != F.col("proper_link"))
-    pages = current_pages(captures)
     for link in ("report_link", "proper_link"):
-        spoiled = spoiled.join(pages.select(F.col("url").alias(link), F.lit(True).alias(f"at_{link}")), link, "left")
+        spoiled = lookup(spoiled, pages.select(F.col("url").alias(link), F.lit(True).alias(f"at_{link}")), link)
     recovers = F.isnotnull("at_proper_link") & F.isnull("at_report_link")
     return spoiled.select("url", "href", "report_link", "proper_link", recovers.alias("recovers_page"))

@@ -8,10 +8,10 @@ from callsift.functions.text import strip
 from callsift.layouts import generic
 from callsift.operators.pages import current_html, current_pages
 from callsift.operators.parse import extract, parse_pages, unnest
-from callsift.operators.skew import fill_cores
+from callsift.operators.skew import fill_cores, lookup
 from callsift.sources.sinks import write_table
 from callsift.sources.tables import read_table
-from callsift.workspace import output_folder
+from callsift.workspace import materialize, output_folder
 
 
 def page_elements(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -43,10 +43,10 @@ def paragraph_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract and resolve the links of every page, and mark those that lead to a page."""
-    captures = read_table(spark, data_dir, "captures")
-    anchors = unnest(current_pages(captures, generic.anchors).select("url", "anchors"), "anchors", "pos")
-    pages = current_pages(captures).select(F.col("url").alias("link"), "has_page")
-    links = anchors.withColumn("link", resolved(F.col("url"), F.col("href"))).join(pages, "link", "left")
+    pages = current_pages(read_table(spark, data_dir, "captures"), generic.anchors)
+    pages = materialize(pages.select("url", "has_page", "anchors"))
+    anchors = unnest(pages.drop("has_page"), "anchors", "pos").withColumn("link", resolved(F.col("url"), F.col("href")))
+    links = lookup(anchors, pages.select(F.col("url").alias("link"), "has_page"), "link")
     return links.select("url", "pos", "href", "anchor_text", "link", F.isnotnull("has_page").alias("has_page"))
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from callsift.functions.links import prefixed
 from callsift.layouts import catalog
+from callsift.operators.skew import lookup
 from callsift.plans.harvest.job import ListingJob
 
 
@@ -26,7 +27,7 @@ class CatalogJob(ListingJob):
     def calls(self) -> DataFrame:
         details = self.pages.where("has_page").select(F.col("url").alias("link"), "catalog_summary.*")
         cards = self.entry_cards.withColumn("link", prefixed("base", "href"))
-        calls = cards.join(details, "link", "left")
+        calls = lookup(cards, details, "link")
         return calls.withColumn("lacks_detail_page", F.isnotnull("link") & F.isnull("origin"))
 
     def placeholders(self) -> dict[str, Column | str]:

@@ -11,7 +11,7 @@ from callsift.plans.harvest.catalog import CatalogJob
 from callsift.plans.harvest.job import CALL_KEY, HarvestInputs
 from callsift.sources.batch_table import BatchTable, KeyedTable
 from callsift.sources.tables import read_table
-from callsift.workspace import output_folder
+from callsift.workspace import materialize, output_folder
 
 REPORT_SCHEMA = """
     target_id BIGINT, pos INT, title STRING, journal STRING, deadline STRING, link STRING, summary STRING,
@@ -39,18 +39,18 @@ class CatalogRefresh:
         pages = BatchTable(
             self._spark, f"{self._folder}/pages", extracted.schema, lambda rows: keep_last(rows, ["url"], CAPTURE_ORDER)
         )
-        pages.commit(batch, extracted)
+        fetched = pages.commit(batch, extracted).select("url")
 
         stored = self.report.read(before=batch)
-        touched = self._touched_targets(stored, arrivals.captures.select("url"))
-        fresh = CatalogJob(HarvestInputs(touched, pages.read())).report()
+        touched = materialize(self._touched_targets(stored, fetched))
+        fresh = CatalogJob(HarvestInputs(touched, pages.read(before=batch + 1))).report()
         changed = _rows_of_changed_targets(stored.join(touched, "target_id", "left_semi"), fresh)
         self.report.replace(batch, changed.withColumn("changed_in", F.lit(arrivals.month)), is_row=F.isnotnull("new"))
 
     def _touched_targets(self, stored: DataFrame, fetched: DataFrame) -> DataFrame:
         listings = self._targets.select("target_id", F.col("start_url").alias("url"))
         details = stored.select("target_id", F.col("link").alias("url"))
-        hit = lookup(listings.unionByName(details), fetched.distinct(), "url", "left_semi")
+        hit = lookup(listings.unionByName(details), fetched, "url", "left_semi")
         return self._targets.join(hit, "target_id", "left_semi")
 
 

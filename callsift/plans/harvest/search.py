@@ -128,5 +128,6 @@ class SearchJob(ListingJob):
         )
 
     def _follow(self, rows: DataFrame, link: str, pages: DataFrame, *columns: Column, how: str = "left") -> DataFrame:
-        """Join `columns` of the page at `link`. Adaptive execution splits the partition of a very common link."""
-        return rows.join(pages.select(*self.editions, F.col("url").alias(link), *columns), [*self.editions, link], how)
+        """Join `columns` of the page at `link`."""
+        linked = pages.select(*self.editions, F.col("url").alias(link), *columns)
+        return lookup(rows, linked, [*self.editions, link], how)

@@ -9,6 +9,7 @@ from callsift.functions.links import prefixed
 from callsift.layouts import portal
 from callsift.operators.ordering import Scan, scan_in_order
 from callsift.operators.parse import unnest
+from callsift.operators.skew import lookup
 from callsift.plans.harvest.job import HarvestJob
 from callsift.sources.watchlists import listed_urls
 
@@ -28,7 +29,7 @@ class WatchlistJob(HarvestJob):
         """One row per line whose page lists calls, with these as an array."""
         calls = portal.calls_among(F.col("listed_updates")).alias("calls")
         journals = self.pages.where("is_ok").select("url", F.col("journal_name").alias("journal"), calls)
-        return self._lines.join(journals.where(F.array_size("calls") > 0), "url")
+        return lookup(self._lines, journals.where(F.array_size("calls") > 0), "url", "inner")
 
     @cached_property
     def calls(self) -> DataFrame:

@@ -30,7 +30,7 @@ def watchlist_audit(spark: SparkSession, data_dir: str, list_folder: str | None
     watchlists = read_watchlists(spark, data_dir, list_folder)
     urls = listed_urls(watchlists).groupBy("target_id", "url").agg(F.count("*").alias("n_lines"))
     counts = (
-        urls.join(latest_captures(read_table(spark, data_dir, "captures")), "url", "left")
+        lookup(urls, latest_captures(read_table(spark, data_dir, "captures")), "url")
         .groupBy("target_id")
         .agg(
             F.sum("n_lines").alias("n_urls"),

@@ -14,6 +14,8 @@ DEFAULT_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Batches and passes repeat their plans, and a full harvest alone compiles more than the default of 100 classes.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording a Python call site for every column operation slows down the building of large plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -1,6 +1,8 @@
 """The few file-system calls that Spark's readers and writers do not offer, on whatever store the cluster uses."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -30,10 +32,24 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return file_system.exists(marker)
 
 
-def make_temporary_folder(spark: SparkSession, parent: str) -> str:
-    """Make a folder with a new name inside `parent`. It is removed when the application ends; `parent` stays."""
-    path = f"{parent}/scratch-{uuid.uuid4().hex}"
-    file_system, location = _locate(spark, path)
+def _make_new_folder(spark: SparkSession, parent: str):
+    file_system, location = _locate(spark, f"{parent}/scratch-{uuid.uuid4().hex}")
     file_system.mkdirs(location)
+    return file_system, location
+
+
+def folder_until_exit(spark: SparkSession, parent: str) -> str:
+    """Make a folder with a new name inside `parent`. It is removed when the application ends; `parent` stays."""
+    file_system, location = _make_new_folder(spark, parent)
     file_system.deleteOnExit(location)
-    return path
+    return location.toString()
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a folder with a new name inside `parent`. It is removed at the end of the block; `parent` stays."""
+    file_system, location = _make_new_folder(spark, parent)
+    try:
+        yield location.toString()
+    finally:
+        file_system.delete(location, True)

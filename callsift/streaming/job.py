@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from callsift.sources.tables import SCHEMAS, read_table
-from callsift.workspace import output_folder
+from callsift.workspace import output_folder, scratch_scope
 
 DEDUPLICATION_LANES = 64
 REPLAY_DELIVERIES = 3
@@ -52,11 +52,9 @@ class StreamJob:
         captures = read_table(spark, data_dir, "captures")
         arrival = F.unix_date(F.to_date("stored_at"))
         first_day, last_day = (day or 0 for day in captures.agg(F.min(arrival), F.max(arrival)).first())
-        for delivery in range(1, deliveries + 1):
-            arrived = captures.where(
-                F.width_bucket(arrival, F.lit(first_day), F.lit(last_day + 1), deliveries) == delivery
-            )
-            arrived.write.parquet(f"{folder}/inbox", mode="append")
+        delivery = F.width_bucket(arrival, F.lit(first_day), F.lit(last_day + 1), deliveries)
+        for number in range(1, deliveries + 1):
+            captures.where(delivery == number).write.parquet(f"{folder}/inbox", mode="append")
             cls(spark, data_dir, folder).catch_up(f"{folder}/inbox")
         return cls(spark, data_dir, folder).result()
 
@@ -76,6 +74,24 @@ class AppendingJob(StreamJob):
         return self.spark.read.schema(self.schema).parquet(f"{self.folder}/result")
 
 
+class RevisingJob(StreamJob):
+    """A job whose batches may change stored rows. A batch that is repeated after a crash must only overwrite itself."""
+
+    def changes(self, captures: DataFrame) -> DataFrame:
+        """The stream of what the job needs from the captures."""
+        raise NotImplementedError
+
+    def apply(self, changes: DataFrame, batch: int) -> None:
+        raise NotImplementedError
+
+    def writer(self, captures: DataFrame) -> DataStreamWriter:
+        def apply_and_clean_up(changes: DataFrame, batch: int) -> None:
+            with scratch_scope(self.spark):
+                self.apply(changes, batch)
+
+        return self.changes(captures).writeStream.outputMode("update").foreachBatch(apply_and_clean_up)
+
+
 def first_arrivals(rows: DataFrame, key: str) -> DataFrame:
     """One row per key, from the first batch that has any.
 

@@ -6,7 +6,6 @@ lateness. So these jobs store what they extract, and each batch works out again
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from callsift.functions.links import prefixed
 from callsift.functions.times import minutes
@@ -18,12 +17,12 @@ from callsift.operators.skew import lookup
 from callsift.plans.history import due_date_observations
 from callsift.sources.batch_table import BatchTable, KeyedTable
 from callsift.sources.tables import read_table
-from callsift.streaming.job import StreamJob
+from callsift.streaming.job import RevisingJob
 
 PAIRING_MINUTES = 60
 
 
-class CurrentListings(StreamJob):
+class CurrentListings(RevisingJob):
     """What each library listing shows in its latest capture that has items. A failed fetch never empties a listing."""
 
     name = "current-listings"
@@ -40,11 +39,11 @@ class CurrentListings(StreamJob):
     def _latest(listings: DataFrame) -> DataFrame:
         return keep_last(listings, ["url"], CAPTURE_ORDER)
 
-    def writer(self, captures: DataFrame) -> DataStreamWriter:
+    def changes(self, captures: DataFrame) -> DataFrame:
         listings = read_captures(captures, library.library_items, "url", *CAPTURE_ORDER)
-        return listings.writeStream.foreachBatch(self._apply)
+        return listings
 
-    def _apply(self, listings: DataFrame, batch: int) -> None:
+    def apply(self, listings: DataFrame, batch: int) -> None:
         self._listings.commit(batch, self._latest(listings.where(F.array_size("library_items") > 0)))
 
     def result(self) -> DataFrame:
@@ -52,7 +51,7 @@ class CurrentListings(StreamJob):
         return items.select("url", "pos", "capture_id", "title", "href", "details")
 
 
-class DeadlineChanges(StreamJob):
+class DeadlineChanges(RevisingJob):
     """Every move of a board post's due date. A new wording of the same day is none."""
 
     name = "deadline-changes"
@@ -67,11 +66,11 @@ class DeadlineChanges(StreamJob):
         self._observations = BatchTable(spark, f"{folder}/observations", self.observation_schema)
         self._changes = KeyedTable(spark, f"{folder}/result", self.schema, self.post)
 
-    def writer(self, captures: DataFrame) -> DataStreamWriter:
+    def changes(self, captures: DataFrame) -> DataFrame:
         boards = read_captures(captures.where(is_ok()), board.post_deadlines, "url", *CAPTURE_ORDER)
-        return boards.writeStream.foreachBatch(self._apply)
+        return boards
 
-    def _apply(self, boards: DataFrame, batch: int) -> None:
+    def apply(self, boards: DataFrame, batch: int) -> None:
         arrived = self._observations.commit(batch, due_date_observations(unnest(boards, "post_deadlines", "card_pos")))
         touched = lookup(self._observations.read(), arrived.select(self.post).distinct(), self.post, "left_semi")
         old, new = F.col("old_due"), F.col("due_date")
@@ -83,7 +82,7 @@ class DeadlineChanges(StreamJob):
         return self._changes.read()
 
 
-class CardDetails(StreamJob):
+class CardDetails(RevisingJob):
     """Each catalog card with the first ok capture of its link within an hour after the listing, or with none."""
 
     name = "card-details"
@@ -101,7 +100,7 @@ class CardDetails(StreamJob):
     def _earliest_partners(pairs: DataFrame) -> DataFrame:
         return pairs.groupBy("capture_id", "link").agg(F.min("partner").alias("partner"))
 
-    def writer(self, captures: DataFrame) -> DataStreamWriter:
+    def changes(self, captures: DataFrame) -> DataFrame:
         def event(link: Column, summary: Column) -> Column:
             return F.struct(link.alias("link"), F.isnotnull(summary).alias("is_detail"), summary.alias("summary"))
 
@@ -115,9 +114,9 @@ class CardDetails(StreamJob):
             F.array_compact("catalog_hrefs"), lambda href: event(prefixed("base", href), F.lit(None).cast("string"))
         )
         events = pages.select(*CAPTURE_ORDER, F.inline(F.array_append(cards, event(F.col("url"), summary))))
-        return events.writeStream.foreachBatch(self._apply)
+        return events
 
-    def _apply(self, events: DataFrame, batch: int) -> None:
+    def apply(self, events: DataFrame, batch: int) -> None:
         time, reach = F.col("fetched_at"), minutes(PAIRING_MINUTES)
         arrived = self._events.commit(batch, events)
         spans = arrived.groupBy("link").agg((F.min(time) - reach).alias("start"), (F.max(time) + reach).alias("end"))

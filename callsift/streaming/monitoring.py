@@ -2,13 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from callsift.functions.times import hour_of, minutes
 from callsift.operators.ordering import keep_last
 from callsift.operators.pages import is_ok
 from callsift.sources.batch_table import BatchTable, KeyedTable
-from callsift.streaming.job import StreamJob, first_arrivals
+from callsift.streaming.job import RevisingJob, first_arrivals
 
 BLOCKING_STATUSES = (403, 429)
 LATE_AFTER_MINUTES = 60
@@ -22,7 +21,7 @@ def _requests(captures: DataFrame) -> DataFrame:
     return first_arrivals(outcomes, "capture_id")
 
 
-class FetchHealth(StreamJob):
+class FetchHealth(RevisingJob):
     """Each site's request outcomes per clock hour. A late capture counts in the hour of its fetch."""
 
     name = "fetch-health"
@@ -34,7 +33,7 @@ class FetchHealth(StreamJob):
         super().__init__(spark, data_dir, folder)
         self._hours = KeyedTable(spark, f"{folder}/result", self.schema, ["site_id", "window_start"])
 
-    def writer(self, captures: DataFrame) -> DataStreamWriter:
+    def changes(self, captures: DataFrame) -> DataFrame:
         hours = (
             _requests(captures)
             .groupBy("site_id", hour_of("fetched_at").alias("window_start"))
@@ -47,13 +46,16 @@ class FetchHealth(StreamJob):
                 F.avg("elapsed_ms").alias("mean_elapsed_ms"),
             )
         )
-        return hours.writeStream.outputMode("update").foreachBatch(lambda rows, batch: self._hours.replace(batch, rows))
+        return hours
+
+    def apply(self, hours: DataFrame, batch: int) -> None:
+        self._hours.replace(batch, hours)
 
     def result(self) -> DataFrame:
         return self._hours.read()
 
 
-class CrawlSessions(StreamJob):
+class CrawlSessions(RevisingJob):
     """Each site's requests, grouped into sessions that end after a pause of more than half an hour.
 
     Requests are counted in slots no longer than that pause, so no session begins inside a slot. Sessions are then built
@@ -73,7 +75,7 @@ class CrawlSessions(StreamJob):
     def _fullest(slots: DataFrame) -> DataFrame:
         return keep_last(slots, ["site_id", "slot"], ["n_requests"])
 
-    def writer(self, captures: DataFrame) -> DataStreamWriter:
+    def changes(self, captures: DataFrame) -> DataFrame:
         minute = F.minute("fetched_at")
         slot = hour_of("fetched_at") + minutes(minute - minute % SESSION_GAP_MINUTES)
         slots = (
@@ -86,9 +88,9 @@ class CrawlSessions(StreamJob):
                 F.count_if(~F.col("is_ok")).alias("n_failed"),
             )
         )
-        return slots.writeStream.outputMode("update").foreachBatch(self._apply)
+        return slots
 
-    def _apply(self, changed_slots: DataFrame, batch: int) -> None:
+    def apply(self, changed_slots: DataFrame, batch: int) -> None:
         sites = self._slots.commit(batch, changed_slots).select("site_id").distinct()
         in_time = Window.partitionBy("site_id").orderBy("slot")
         after_pause = F.col("started_at") > F.lag("ended_at").over(in_time) + minutes(SESSION_GAP_MINUTES)

@@ -6,8 +6,10 @@ column by column, and have a true size on which Spark can decide whether to broa
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -18,6 +20,8 @@ from callsift.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may fall back on a temporary one."""
@@ -41,8 +45,21 @@ def output_folder(spark: SparkSession, output: str | None, name: str) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new folder that is removed when the application ends."""
-    return files.make_temporary_folder(spark, shared_folder(spark))
+    """A new folder that is removed when the enclosing `scratch_scope` or else the application ends."""
+    if scope := _scope_folder.get():
+        return f"{scope}/{uuid.uuid4().hex}"
+    return files.folder_until_exit(spark, shared_folder(spark))
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables made inside the block at its end, so that an endless stream does not pile them up."""
+    with files.temporary_folder(spark, shared_folder(spark)) as folder:
+        entered = _scope_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(entered)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -2,20 +2,27 @@
 
 import re
 from datetime import date
+from functools import cache
 from html.parser import HTMLParser
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 MONTHS = "january february march april may june july august september october november december".split()
 
 
+@cache
+def _selector(query):
+    tag, token, attr, value = re.fullmatch(r"(\w*)(?:\.([\w-]+))?(?:\[([\w-]+)(?:=(.*))?\])?", query).groups()
+    return {"tag": tag or None, "class_token": token, "attr": attr, "attr_value": value}
+
+
 class Element:
     def __init__(self, tag=None, attrs=None, parent=None):
         self.tag, self.attrs, self.parent = tag, attrs or {}, parent
         self.descendants, self.pieces = [], []
 
     def matches(self, query):
-        tag, token, attr, value = re.fullmatch(r"(\w*)(?:\.([\w-]+))?(?:\[([\w-]+)(?:=(.*))?\])?", query).groups()
-        return self.fits({"tag": tag or None, "class_token": token, "attr": attr, "attr_value": value})
+        selector = _selector(query)
+        return selector["tag"] in (None, self.tag) and self.fits(selector)
 
     def fits(self, selector):
         tag, token, exact, attr, value = map(

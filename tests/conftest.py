@@ -14,6 +14,8 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+            "spark.sql.ui.explainMode": "simple",
             "spark.log.level": "ERROR",
             "spark.ui.showConsoleProgress": "false",
             # A zone with clock changes, so that any dependence on the session's zone shows.
@@ -49,6 +51,6 @@ def empty_dir(spark, tmp_path_factory):
     return awkward.Tables().write(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.fixture(params=["awkward_dir", "sample_dir"])
+@pytest.fixture(params=["awkward_dir", pytest.param("sample_dir", marks=pytest.mark.slow)])
 def data_dir(request):
     return request.getfixturevalue(request.param)

@@ -50,6 +50,7 @@ def test_job_equals_sql(spark, data_dir, name):
     assert_same_rows(result, expected)
 
 
+@pytest.mark.slow
 @pytest.mark.parametrize("name", [name for name in JOBS if name not in ("follow", "live_crawl")])
 def test_empty_tables_give_no_rows(spark, empty_dir, name):
     assert JOBS[name](spark, empty_dir).collect() == []

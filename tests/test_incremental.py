@@ -61,6 +61,18 @@ def test_the_catalog_refresh_continues_where_it_stopped(spark, awkward_dir, tmp_
     assert stored_rows(output / "catalog-refresh/report" / "batch-202506") == []
 
 
+def test_a_month_that_was_parsed_but_not_applied_does_not_leak_into_the_one_before(spark, tmp_path):
+    tables = awkward.with_sites()
+    tables.target("catalog", awkward.CATALOG, site_id=2)
+    for day in ("01-01", "02-01"):
+        tables.capture(awkward.CATALOG, awkward.publication("/x", f"As of {day}"), day)
+    data_dir = tables.write(tmp_path)
+    refresh.incremental_catalog_refresh(spark, data_dir, data_dir)
+    (tmp_path / "catalog-refresh/report/batch-202502/_SUCCESS").unlink()
+    report = refresh.incremental_catalog_refresh(spark, data_dir, data_dir)
+    assert_same_rows(report.select("title", "changed_in"), [("As of 02-01", date(2025, 2, 1))])
+
+
 def test_importing_a_sheet_again_replaces_its_rows(spark, tmp_path):
     first, second = Tables(), Tables()
     for sheet_id in (1, 2, 3):
