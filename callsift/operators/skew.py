@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def spread(rows: DataFrame, key: str) -> DataFrame:
-    """Deal a small table out to all cores before a join multiplies its rows; Spark sizes tasks by their input alone."""
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, key)
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows out to all cores before joins multiply them; Spark sizes tasks by their input alone."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
 
 
 def fill_cores(scanned: DataFrame) -> DataFrame:

@@ -1,8 +1,13 @@
 """The catalog report, kept current as captures arrive."""
 
+from collections.abc import Iterable
+from datetime import date
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from callsift.functions.links import prefixed
 from callsift.operators.ordering import keep_last
 from callsift.operators.pages import CAPTURE_ORDER, latest_captures, with_base
 from callsift.operators.skew import lookup
@@ -11,7 +16,7 @@ from callsift.plans.harvest.catalog import CatalogJob
 from callsift.plans.harvest.job import CALL_KEY, HarvestInputs
 from callsift.sources.batch_table import BatchTable, KeyedTable
 from callsift.sources.tables import read_table
-from callsift.workspace import materialize, output_folder
+from callsift.workspace import concurrently, materialize, output_folder, scratch_scope
 
 REPORT_SCHEMA = """
     target_id BIGINT, pos INT, title STRING, journal STRING, deadline STRING, link STRING, summary STRING,
@@ -30,22 +35,33 @@ class CatalogRefresh:
         self._targets = targets.where(F.col("job") == CatalogJob.name)
         self.report = KeyedTable(spark, f"{folder}/report", REPORT_SCHEMA, ["target_id"])
 
-    def apply(self, arrivals: Arrivals) -> None:
-        """Apply a month. Months before the last applied one are skipped; that one may have grown and is done again."""
-        batch = arrivals.month.year * 100 + arrivals.month.month
-        if batch < (self.report.last_batch() or 0):
-            return
+    def catch_up(self, months: Iterable[Arrivals]) -> None:
+        """Apply the months in order, from the last applied one on; that one may have grown and is done again.
+
+        While the report is revised for one month, the next is already being parsed.
+        """
+        last_applied, revisions = self.report.last_batch() or 0, []
+        for arrivals in months:
+            if _batch_number(arrivals.month) >= last_applied:
+                (pages, fetched), *_ = concurrently(self._spark, partial(self._parse, arrivals), *revisions)
+                revisions = [partial(self._revise, arrivals.month, pages, fetched)]
+        for revise in revisions:
+            revise()
+
+    def _parse(self, arrivals: Arrivals) -> tuple[BatchTable, DataFrame]:
         extracted = latest_captures(arrivals.captures, *CatalogJob.extractors)
-        pages = BatchTable(
-            self._spark, f"{self._folder}/pages", extracted.schema, lambda rows: keep_last(rows, ["url"], CAPTURE_ORDER)
-        )
-        fetched = pages.commit(batch, extracted).select("url")
+        pages = BatchTable(self._spark, f"{self._folder}/pages", extracted.schema, _latest)
+        return pages, pages.commit(_batch_number(arrivals.month), extracted).select("url")
 
-        stored = self.report.read(before=batch)
-        touched = materialize(self._touched_targets(stored, fetched))
-        fresh = CatalogJob(HarvestInputs(touched, pages.read(before=batch + 1))).report()
-        changed = _rows_of_changed_targets(stored.join(touched, "target_id", "left_semi"), fresh)
-        self.report.replace(batch, changed.withColumn("changed_in", F.lit(arrivals.month)), is_row=F.isnotnull("new"))
+    def _revise(self, month: date, pages: BatchTable, fetched: DataFrame) -> None:
+        batch = _batch_number(month)
+        with scratch_scope(self._spark):
+            stored = self.report.read(before=batch)
+            touched = materialize(self._touched_targets(stored, fetched))
+            their_pages = materialize(_pages_of(touched, pages.unmerged(before=batch + 1)))
+            fresh = CatalogJob(HarvestInputs(touched, their_pages)).report()
+            changed = _rows_of_changed_targets(stored.join(touched, "target_id", "left_semi"), fresh)
+            self.report.replace(batch, changed.withColumn("changed_in", F.lit(month)), is_row=F.isnotnull("new"))
 
     def _touched_targets(self, stored: DataFrame, fetched: DataFrame) -> DataFrame:
         listings = self._targets.select("target_id", F.col("start_url").alias("url"))
@@ -54,6 +70,22 @@ class CatalogRefresh:
         return self._targets.join(hit, "target_id", "left_semi")
 
 
+def _batch_number(month: date) -> int:
+    return month.year * 100 + month.month
+
+
+def _latest(captures: DataFrame) -> DataFrame:
+    return keep_last(captures, ["url"], CAPTURE_ORDER)
+
+
+def _pages_of(targets: DataFrame, captures: DataFrame) -> DataFrame:
+    """The latest captures of the targets' listings, and of all that any stored version of these links to."""
+    listings = targets.withColumnRenamed("start_url", "url").join(captures.select("url", "catalog_cards"), "url")
+    links = F.transform("catalog_cards", lambda card: prefixed("base", card["href"]))
+    wanted = listings.select(F.explode(F.array_append(links, F.col("url"))).alias("url")).distinct()
+    return _latest(captures.join(wanted, "url", "left_semi"))
+
+
 def _rows_of_changed_targets(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     """All positions of the targets in which any row differs. `new` is null at a position that has vanished."""
     old, new = (
@@ -70,6 +102,5 @@ def incremental_catalog_refresh(spark: SparkSession, data_dir: str, output: str
     """Bring the stored catalog report up to date, month by month. `changed_in` is a target's last month of change."""
     targets = with_base(read_table(spark, data_dir, "crawl_targets"), read_table(spark, data_dir, "sites"))
     refresh = CatalogRefresh(spark, targets, output_folder(spark, output, "catalog-refresh"))
-    for arrivals in monthly_arrivals(read_table(spark, data_dir, "captures")):
-        refresh.apply(arrivals)
+    refresh.catch_up(monthly_arrivals(read_table(spark, data_dir, "captures")))
     return refresh.report.read()

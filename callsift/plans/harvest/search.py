@@ -50,8 +50,8 @@ class SearchJob(ListingJob):
     def journals(self) -> DataFrame:
         """One row per target and journal card read, with the address of the journal's updates."""
         pages = lookup(self.result_pages, self.paging_stops, [*self.editions, "start_url"], "inner")
-        read = pages.where(F.col("page_no") <= F.col("pages_read")).join(spread(self.targets, "target_id"), "start_url")
-        cards = unnest(read, "journal_cards", "card_pos")
+        read = pages.where(F.col("page_no") <= F.col("pages_read")).join(self.targets, "start_url")
+        cards = unnest(spread(read, "target_id", "page_no"), "journal_cards", "card_pos")
         cards = cards.withColumn("journal_link", prefixed_unless_secure("base", F.col("href"))).drop("href")
         return self._follow(
             cards,

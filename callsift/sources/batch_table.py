@@ -55,15 +55,22 @@ class BatchTable:
         """The table as it is now, or as it was before a batch."""
         return self._merged(self._live_folders(before))
 
+    def unmerged(self, before: int | None = None) -> DataFrame:
+        """The stored rows as they are, for callers that narrow them down to a few keys before merging."""
+        return self._scanned(self._live_folders(before))
+
     def _store(self, rows: DataFrame, name: str) -> DataFrame:
         rows.write.options(**files.MARK_COMMIT).parquet(f"{self.path}/{name}", mode="overwrite")
-        return self._merged([f"{self.path}/{name}"])
+        return self._scanned([f"{self.path}/{name}"])
+
+    def _scanned(self, folders: list[str]) -> DataFrame:
+        if folders:
+            return self.spark.read.schema(self.schema).parquet(*folders)
+        nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
+        return self.spark.range(0).select(*nulls).limit(0)
 
     def _merged(self, folders: list[str]) -> DataFrame:
-        if not folders:
-            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
-            return self.spark.range(0).select(*nulls).limit(0)
-        rows = self.spark.read.schema(self.schema).parquet(*folders)
+        rows = self._scanned(folders)
         return self._merge(rows).select(self.schema.names) if self._merge and len(folders) > 1 else rows
 
     def _live_folders(self, before: int | None) -> list[str]:
