@@ -4,6 +4,7 @@ Neighbours are only ever reduced by aggregation, never collected, so a node with
 """
 
 from functools import reduce
+from itertools import count
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -15,6 +16,8 @@ from callsift.workspace import materialize, materialize_measured
 HOPS_PER_PASS = 4
 RANK_STEPS_PER_PASS = 6
 RANK_PASSES_REMEMBERED = 8
+# After these, plain iteration takes over, which is slower but certain to converge.
+MAX_BLENDED_PASSES = 20
 
 
 def follow_pointers(pointers: DataFrame) -> DataFrame:
@@ -41,7 +44,7 @@ def follow_pointers(pointers: DataFrame) -> DataFrame:
 
 
 def nearest_roots(roots: DataFrame, edges: DataFrame) -> DataFrame:
-    """For each `node` that can be reached over `source` -> `node` edges: its `depth` and the least `root` that near.
+    """For each `node` that can be reached over `source` -> `node` edges: its `depth` and least nearest `root`.
 
     A breadth-first search that takes several hops per pass. Edges into reached nodes are left out of later passes.
     """
@@ -110,13 +113,13 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
     state = nodes.select("node").withColumns({"weight": F.lit(1.0), "results": nothing, "changes": nothing})
     overlaps = np.zeros((0, 0))
     inflow = (1 + F.sum(F.col("share") * F.col("weight"))).alias("weight")
-    while True:
+    for number in count():
         weights = state.select("node", "weight")
         for _ in range(RANK_STEPS_PER_PASS):
             flows = shares.join(weights.withColumnRenamed("node", "source"), "source")
             weights = flows.groupBy("node").agg(inflow)
 
-        n_kept = min(len(overlaps) + 1, RANK_PASSES_REMEMBERED)
+        n_kept = min(len(overlaps) + 1, RANK_PASSES_REMEMBERED) if number < MAX_BLENDED_PASSES else 1
         result, change = F.col("result"), F.col("result") - F.col("weight")
         state = state.join(weights.withColumnRenamed("weight", "result"), "node").withColumns(
             {

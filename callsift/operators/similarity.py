@@ -67,8 +67,9 @@ def _similar_families(families: DataFrame, threshold: Fraction) -> DataFrame:
     size = F.size("words")
     as_smaller = _keys(families, F.sequence(size, F.floor(size * below / above)), threshold).toDF("small", "key")
     as_larger = _keys(families, F.sequence(F.ceil(size * above / below), size), threshold).toDF("large", "key")
+    # Spark's size estimate does not see that each set has many keys, so neither side may be broadcast.
     candidates = (
-        as_smaller.join(as_larger, "key")
+        as_smaller.join(as_larger.hint("merge"), "key")
         .where(F.col("small") != F.col("large"))
         .select(F.least("small", "large").alias("left"), F.greatest("small", "large").alias("right"))
         .distinct()

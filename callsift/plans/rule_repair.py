@@ -1,8 +1,7 @@
 """Learning replacement rules after a site has renamed the classes that its rules rely on.
 
 A redesign changes markup, not content. So where a page used to show some text in an element that a rule selects, and
-later shows the same text in an element whose class is new to the site, that is a vote for one selector replacing the
-other.
+later shows the same text in an element whose class is new to the site, that is a vote for replacing the selector.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,6 +19,7 @@ from callsift.sources.tables import read_table
 from callsift.workspace import materialize, output_folder
 
 MIN_VOTES = 2
+FINDINGS = "rule_id site_id field_name changed_at old_path new_path n_votes n_found_old n_found_new".split()
 
 
 @extractor()
@@ -47,25 +47,11 @@ def selector_repair(spark: SparkSession, data_dir: str, output: str | None = Non
         .withColumn("path", F.array_prepend("steps", F.col("card")))
     )
     proposals = materialize(_with_renames(rules, _renames(captures, rules)))
-    proven = proposals.join(_trial(captures, proposals), ["site_id", "rule_id"]).where(
-        F.col("n_found_new") > 2 * F.col("n_found_old")
-    )
-    findings = [
-        "rule_id",
-        "site_id",
-        "field_name",
-        "changed_at",
-        "old_path",
-        "new_path",
-        "n_votes",
-        "n_found_old",
-        "n_found_new",
-    ]
-    repaired = _as_rule(proven, F.col("repaired")).withColumns(
-        {"old_path": _spelled("path"), "new_path": _spelled("repaired")}
-    )
-    stored = repaired.select(*findings, "layout", "card", "steps", "nth", "take", "fallback")
-    return write_table(stored, output_folder(spark, output, "repaired-rules")).select(findings)
+    tried = proposals.join(_trial(captures, proposals), ["site_id", "rule_id"])
+    proven = _as_rule(tried.where(F.col("n_found_new") > 2 * F.col("n_found_old")), F.col("repaired"))
+    described = proven.withColumns({"old_path": _spelled("path"), "new_path": _spelled("repaired")})
+    stored = described.select(*FINDINGS, "layout", "card", "steps", "nth", "take", "fallback")
+    return write_table(stored, output_folder(spark, output, "repaired-rules")).select(FINDINGS)
 
 
 def _mark(tag: Column, token: Column) -> Column:

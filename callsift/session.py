@@ -1,27 +1,34 @@
 """A Spark session with the settings that the jobs are tuned for."""
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
-DEFAULT_SETTINGS = {
+STARTUP_SETTINGS = {
     "spark.app.name": "callsift",
     "spark.ui.enabled": "false",
+    # Batches and passes repeat their plans, and a full harvest alone compiles more than the default of 100 classes.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Recording a Python call site for every column operation slows down the building of large plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+# These apply only where the cluster's configuration says nothing.
+FALLBACK_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # One link can stand on a third of all cards, so split skewed joins even at the price of another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Size estimates ignore exploded arrays, so they are trusted only when tiny. Measured sizes get the usual limit.
+    "spark.sql.autoBroadcastJoinThreshold": "2m",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "10m",
     # Streams remember every capture and link that they have seen, which is more than a heap should hold.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Batches and passes repeat their plans, and a full harvest alone compiles more than the default of 100 classes.
-    "spark.sql.codegen.cache.maxEntries": "1000",
-    # Recording a Python call site for every column operation slows down the building of large plans.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(settings: dict[str, str] | None = None) -> SparkSession:
-    """Start a session, or join the running one. `settings` win over the defaults."""
-    conf = SparkConf().setAll(list((DEFAULT_SETTINGS | (settings or {})).items()))
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+    """Start a session, or join the running one. `settings` win over all others."""
+    spark = SparkSession.builder.config(map=STARTUP_SETTINGS | (settings or {})).getOrCreate()
+    for name in FALLBACK_SETTINGS.keys() - spark.conf.getAll.keys():
+        spark.conf.set(name, FALLBACK_SETTINGS[name])
+    return spark

@@ -4,17 +4,21 @@ Captures can arrive any time late and more than once, so no job uses a watermark
 Spark state should run with the RocksDB state store, as `build_session` sets it.
 """
 
+from itertools import pairwise
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from callsift.sources.tables import SCHEMAS, read_table
+from callsift.sources import files
+from callsift.sources.tables import SCHEMAS, read_table, table_path
 from callsift.workspace import output_folder, scratch_scope
 
 DEDUPLICATION_LANES = 64
 REPLAY_DELIVERIES = 3
+ARCHIVE_BYTES_PER_STATE_PARTITION = 128 << 20
+PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
 
 class StreamJob:
@@ -32,16 +36,32 @@ class StreamJob:
         """The stored result as of the last finished batch."""
         raise NotImplementedError
 
-    def start(self, inbox: str, every: str | None = None, files_per_batch: int | None = None) -> StreamingQuery:
-        """Continue where the last run stopped, until all files are done or, with `every`, looking again that often."""
+    def start(
+        self,
+        inbox: str,
+        every: str | None = None,
+        files_per_batch: int | None = None,
+        state_partitions: int | None = None,
+    ) -> StreamingQuery:
+        """Continue where the last run stopped, until all files are done or, with `every`, looking again that often.
+
+        The first start fixes `state_partitions` for good; by default it is the session's number of shuffle partitions.
+        """
         reader = self.spark.readStream.schema(SCHEMAS["captures"])
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         writer = self.writer(reader.parquet(inbox)).option("checkpointLocation", f"{self.folder}/progress")
-        return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
-
-    def catch_up(self, inbox: str, files_per_batch: int | None = None) -> None:
-        self.start(inbox, files_per_batch=files_per_batch).awaitTermination()
+        writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+        # A query copies the session's settings as it starts, so this one can be put back at once.
+        usual = self.spark.conf.get(PARTITIONS_SETTING)
+        self.spark.conf.set(PARTITIONS_SETTING, state_partitions or usual)
+        try:
+            return writer.start()
+        finally:
+            self.spark.conf.set(PARTITIONS_SETTING, usual)
+
+    def catch_up(self, inbox: str, **options: int) -> None:
+        self.start(inbox, **options).awaitTermination()
 
     @classmethod
     def replay(
@@ -50,15 +70,24 @@ class StreamJob:
         """Feed the whole archive to the job in order of arrival, stopping and restarting it after each delivery."""
         folder = output_folder(spark, output, cls.name)
         captures = read_table(spark, data_dir, "captures")
-        arrival = F.unix_date(F.to_date("stored_at"))
-        first_day, last_day = (day or 0 for day in captures.agg(F.min(arrival), F.max(arrival)).first())
-        delivery = F.width_bucket(arrival, F.lit(first_day), F.lit(last_day + 1), deliveries)
-        for number in range(1, deliveries + 1):
-            captures.where(delivery == number).write.parquet(f"{folder}/inbox", mode="append")
-            cls(spark, data_dir, folder).catch_up(f"{folder}/inbox")
+        # Adaptive execution does not shrink a stream's shuffles, and each state partition writes files in each batch.
+        needed = files.total_bytes(spark, table_path(data_dir, "captures")) // ARCHIVE_BYTES_PER_STATE_PARTITION
+        partitions = min(max(needed, spark.sparkContext.defaultParallelism), int(spark.conf.get(PARTITIONS_SETTING)))
+        for arrived in _in_order_of_arrival(captures, deliveries):
+            arrived.write.parquet(f"{folder}/inbox", mode="append")
+            cls(spark, data_dir, folder).catch_up(f"{folder}/inbox", state_partitions=partitions)
         return cls(spark, data_dir, folder).result()
 
 
+def _in_order_of_arrival(captures: DataFrame, n_parts: int) -> list[DataFrame]:
+    """All captures, in parts that span equally many days. Each part is a range filter that reaches the scan."""
+    stored_at = F.col("stored_at")
+    first_day, last_day = map(F.lit, captures.agg(F.to_date(F.min(stored_at)), F.to_date(F.max(stored_at))).first())
+    days_per_part = F.ceil((F.date_diff(last_day, first_day) + 1) / n_parts).cast("int")
+    bounds = (F.date_add(first_day, days_per_part * part).cast("timestamp_ntz") for part in range(n_parts + 1))
+    return [captures.where((stored_at >= start) & (stored_at < end)) for start, end in pairwise(bounds)]
+
+
 class AppendingJob(StreamJob):
     """A job whose rows never change once written. Spark's file sink commits each of them exactly once."""
 
