@@ -41,13 +41,13 @@ def all_of(conditions: Iterable[Column]) -> Column:
 def contains_any(text: Column, terms: Iterable[str], ignore_case: bool = False) -> Column:
     """Whether the text holds one of the literal terms, also inside a word."""
     if ignore_case:
-        text, terms = F.lower(text), [term.lower() for term in terms]
+        return let(F.lower(text), lambda lowered: contains_any(lowered, map(str.lower, terms)))
     return any_of(text.contains(term) for term in terms)
 
 
 def starts_with_any(text: Column, terms: Iterable[str], ignore_case: bool = False) -> Column:
     if ignore_case:
-        text, terms = F.lower(text), [term.lower() for term in terms]
+        return let(F.lower(text), lambda lowered: starts_with_any(lowered, map(str.lower, terms)))
     return any_of(text.startswith(term) for term in terms)
 
 

@@ -65,7 +65,7 @@ def deadline_status(teaser: Column, deadline: Column) -> Column:
 
 
 def _update(card: Node) -> Column:
-    teaser = card.first(UPDATE_TEXT).text
+    teaser = card.first(UPDATE_TEXT).raw_text
     return card.first(UPDATE_LINK).read(lambda link: record(title=link.text, href=link.attr("href"), teaser=teaser))
 
 
@@ -130,7 +130,7 @@ def detail_deadline(page: Page) -> Column:
         deadline = after_earliest_term(text, DETAIL_DEADLINE_TERMS, DEADLINE_END)
         return F.when(text.isNotNull(), record(term=earliest_term(text, DETAIL_DEADLINE_TERMS), deadline=deadline))
 
-    return let(page.first(DETAIL_CONTENT).text, cut)
+    return let(page.first(DETAIL_CONTENT).raw_text, cut)
 
 
 @extractor(DETAIL_MARK)

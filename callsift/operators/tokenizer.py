@@ -66,9 +66,12 @@ def tokenize(batches: Iterable[pa.RecordBatch], wanted: Wanted, all_text: bool)
 
 
 def _parse(html: pa.Array, wanted: Wanted, all_text: bool) -> tuple[pa.Array, pa.Array]:
-    pages = html.cast(pa.binary()).fill_null(b"")
-    data = b"".join(pages.to_pylist())
-    texts, markups = _cut(data, *_find_tokens(data, np.cumsum(pc.binary_length(pages).to_numpy())))
+    pages = pa.concat_arrays([html.cast(pa.binary()).fill_null(b"")])
+    page_limits = np.cumsum(pc.binary_length(pages).to_numpy())
+    data = pages.buffers()[2][: page_limits[-1]].to_pybytes()
+    token_starts, token_ends = _find_tokens(data, page_limits)
+    markups = _slices(data, token_starts, token_ends).dictionary_encode()
+    text_starts = np.append(0, token_ends[:-1])
 
     wanted_tags = {tag for tag, _ in wanted}
     meanings = pa.array([_meaning(markup, wanted, wanted_tags) for markup in markups.dictionary.to_pylist()], _MEANING)
@@ -81,7 +84,8 @@ def _parse(html: pa.Array, wanted: Wanted, all_text: bool) -> tuple[pa.Array, pa
     closers = _find_closers(kinds, per_token(meanings.field("tag").dictionary_encode().indices))
     depths = _count_enclosing(is_wanted, closers)
     in_verbatim = _count_enclosing(per_token(pc.is_in(meanings.field("tag"), pa.array(VERBATIM_TAGS))), closers) > 0
-    has_piece = (pc.binary_length(texts).to_numpy() > 0) & (all_text | (depths > 0))
+    has_piece = (text_starts < token_starts) & (all_text | (depths > 0))
+    pieces = _tidy(_slices(data, text_starts[has_piece], token_starts[has_piece]), in_verbatim[has_piece])
 
     elements_so_far, pieces_so_far = np.cumsum(is_wanted), np.cumsum(has_piece)
     page_ends, starts = np.flatnonzero(kinds == _PAGE_END), np.flatnonzero(is_wanted)
@@ -100,7 +104,7 @@ def _parse(html: pa.Array, wanted: Wanted, all_text: bool) -> tuple[pa.Array, pa
     fields |= {name: meanings.field(name).take(codes[starts]) for name in ("tag", "classes", "attrs")}
     return (
         pa.ListArray.from_arrays(element_offsets, pa.StructArray.from_arrays(list(fields.values()), list(fields))),
-        pa.ListArray.from_arrays(piece_offsets, _tidy(texts.filter(has_piece), in_verbatim[has_piece])),
+        pa.ListArray.from_arrays(piece_offsets, pieces),
     )
 
 
@@ -115,7 +119,7 @@ def _find_tokens(data: bytes, page_ends: np.ndarray) -> tuple[np.ndarray, np.nda
     is_first = np.diff(ends, prepend=-1) > 0
     starts, ends, limits = starts[is_first], ends[is_first], limits[is_first]
 
-    _, guesses = _cut(data, starts, ends)
+    guesses = _slices(data, starts, ends).dictionary_encode()
     is_doubtful = pc.or_(
         pc.invert(pc.match_substring_regex(guesses.dictionary, _PLAINLY_COMPLETE)),
         pc.match_substring_regex(guesses.dictionary, f"(?i)^<(?:{'|'.join(RAW_TEXT_TAGS)})"),
@@ -134,13 +138,12 @@ def _find_tokens(data: bytes, page_ends: np.ndarray) -> tuple[np.ndarray, np.nda
     return np.insert(starts, places, page_ends), np.insert(ends, places, page_ends)
 
 
-def _cut(data: bytes, starts: np.ndarray, ends: np.ndarray) -> tuple[pa.Array, pa.DictionaryArray]:
-    """For each byte range, the text before it and its own."""
+def _slices(data: bytes, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """The texts in ascending byte ranges."""
     offsets = np.zeros(2 * len(starts) + 1, np.int32)
     offsets[1::2], offsets[2::2] = starts, ends
-    parts = pa.StringArray.from_buffers(2 * len(starts), pa.py_buffer(offsets), pa.py_buffer(data))
-    before = np.arange(0, len(parts), 2)
-    return parts.take(before), parts.take(before + 1).dictionary_encode()
+    with_gaps = pa.StringArray.from_buffers(2 * len(starts), pa.py_buffer(offsets), pa.py_buffer(data))
+    return with_gaps.take(np.arange(1, len(with_gaps), 2))
 
 
 def _meaning(markup: str, wanted: Wanted, wanted_tags: set[str | None]) -> tuple:
@@ -153,10 +156,11 @@ def _meaning(markup: str, wanted: Wanted, wanted_tags: set[str | None]) -> tuple
     kind = _LEAF if tag in VOID_TAGS or tag in RAW_TEXT_TAGS else _OPEN
     if tag not in wanted_tags and None not in wanted_tags and not markup.endswith("/>"):
         return kind, False, tag, None, None
-    while found := _ATTRIBUTE.match(markup, at):
+    while markup[at] != ">" and (found := _ATTRIBUTE.match(markup, at)):
         attrs[found[1].lower()] = _decoded(found[2] or found[3] or found[4] or "")
         at = found.end()
-    kind = _LEAF if _SELF_CLOSING.match(markup, at) else kind
+    if markup[at] != ">" and _SELF_CLOSING.match(markup, at):
+        kind = _LEAF
     classes = attrs["class"].split() if "class" in attrs else None
     for token in (None, *(classes or ())):
         if (tag, token) in wanted or (None, token) in wanted:

@@ -10,7 +10,7 @@ from callsift.layouts import portal
 from callsift.operators.ordering import Scan, scan_in_order
 from callsift.operators.parse import unnest
 from callsift.operators.skew import lookup
-from callsift.plans.harvest.job import HarvestJob
+from callsift.plans.harvest.job import HarvestJob, union_all
 from callsift.sources.watchlists import listed_urls
 
 
@@ -62,8 +62,13 @@ class WatchlistJob(HarvestJob):
 
     def issues(self) -> DataFrame:
         broken = unnest(self._visits, "calls", "place").where(F.isnull("href"))
-        return self._issues_of(self.list_sizes.where("is_empty"), "target", "empty_list", F.lit(None)).unionByName(
-            self._issues_of(broken, "card", "no_href", F.col("url"), F.col("update_pos"))
+        strays = self.inputs.watchlists.join(self.targets, "target_id", "left_anti")
+        return union_all(
+            [
+                self._issues_of(self.list_sizes.where("is_empty"), "target", "empty_list", F.lit(None)),
+                self._issues_of(strays, "list", "no_target", F.col("file_name")),
+                self._issues_of(broken, "card", "no_href", F.col("url"), F.col("update_pos")),
+            ]
         )
 
     def side_tables(self) -> dict[str, DataFrame]:

@@ -18,14 +18,12 @@ def read_watchlists(spark: SparkSession, data_dir: str, list_folder: str | None
 def read_watchlist_files(spark: SparkSession, folder: str) -> DataFrame:
     """A folder of UTF-8 list files in the shape of the `watchlists` table.
 
-    The last number in a file's name is its target, as in `journals-17.txt`. A name without a number is an error.
+    The last number in a file's name ties it to a target, as in `journals-17.txt`. Any other file gets a negative id
+    that follows from its name.
     """
-    name = F.col("_metadata.file_name")
-    file_name = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
-    target_id = F.coalesce(
-        F.regexp_extract(file_name, "([0-9]+)[^0-9]*$", 1).try_cast("long"),
-        F.raise_error(F.concat(F.lit("No target number in the name of list file "), file_name)),
-    )
+    file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    numbered = F.regexp_extract(file_name, "([0-9]+)[^0-9]*$", 1).try_cast("long")
+    target_id = F.coalesce(numbered, -F.shiftrightunsigned(F.xxhash64(file_name), 1))
     return spark.read.text(folder, wholetext=True).select(
         target_id.alias("target_id"), file_name.alias("file_name"), F.col("value").alias("body")
     )

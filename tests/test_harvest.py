@@ -41,7 +41,7 @@ EXPECTED = {
             ["One", "Special issue Delta", f"{PORTAL}/u/2", "Não há prazo de submissão claramente definido"],
             ["One", "Call for papers Eps", f"{PORTAL}/u/3", "Não há prazo de submissão"],
         ],
-        "empty_list no_href",
+        "empty_list no_target no_href",
     ),
     "catalog": (
         ["Título", "Revista", "Submission Deadline", "Link", "Resumo"],
@@ -198,6 +198,13 @@ def test_lists_can_come_as_text_files(spark, awkward_dir, tmp_path):
     assert_same_rows(from_files, watchlists.watchlist_urls(spark, awkward_dir))
 
 
+def test_list_files_without_a_number_are_kept_apart(spark, tmp_path):
+    for subject in ("physics", "biology"):
+        (tmp_path / f"{subject}.txt").write_text(f"{PORTAL}/{subject}\n")
+    rows = watchlists.watchlist_urls(spark, "unused", list_folder=str(tmp_path)).collect()
+    assert len({row.target_id for row in rows if row.target_id < 0}) == len(rows) == 2
+
+
 def test_a_cleaned_list_follows_moves_and_drops_what_is_useless(spark, awkward_dir, tmp_path):
     verdicts = watchlists.watchlist_cleanup(spark, awkward_dir, str(tmp_path))
     actions = verdicts.where(F.col("target_id").isin(9, 11)).orderBy("target_id", "line_no").select("action")

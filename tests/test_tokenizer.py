@@ -56,7 +56,7 @@ def test_leaving_out_unwanted_elements_changes_nothing_about_the_others(html):
     ]
 
 
-@settings(max_examples=300, deadline=None)
+@settings(max_examples=1500, deadline=None)
 @given(st.lists(st.text("<>/!-=\"' ap&;é", max_size=25), min_size=2, max_size=4))
 def test_garbage_never_leaks_into_the_next_page(pages):
     together = [(page["elements"], page["pieces"]) for page in tokenized(pages)]
