@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from callsift.layouts import board
@@ -26,9 +27,10 @@ def plan_of(capsys):
 
 @pytest.fixture
 def as_if_large(spark):
-    """Nothing is broadcast on Spark's own estimate, and a few kilobytes count as a skewed partition."""
+    """Nothing is broadcast by Spark's own choice, and a few kilobytes count as a skewed partition."""
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
@@ -60,9 +62,31 @@ def test_results_stay_the_same_when_groups_are_cut_into_blocks(spark, awkward_di
     assert_same_rows(JOBS[name](spark, awkward_dir), BRUTE_FORCE[name](load(awkward_dir)))
 
 
+@pytest.fixture
+def plans_of_job(spark, small_dir, plan_of, monkeypatch):
+    """The plans of all tables that a job writes, and of its result."""
+    written, write = [], DataFrameWriter.parquet
+
+    def noting(writer, *arguments, **options):
+        written.append(writer._df)
+        write(writer, *arguments, **options)
+
+    def explained(name):
+        result = JOBS[name](spark, small_dir)
+        return "".join(map(plan_of, [*written, result]))
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting)
+    return explained
+
+
+def test_all_six_harvests_share_one_pass_over_the_html(plans_of_job):
+    plan = plans_of_job("all_calls")
+    assert plan.count("MapInArrow") == 1 and not re.search("Cartesian|NestedLoop|EvalPython|SinglePartition", plan)
+
+
 @pytest.mark.parametrize("name", ["update_cards", "portal_summaries", "page_links", "link_repairs", "profile_extract"])
-def test_html_is_scanned_and_parsed_once_after_a_partial_aggregation(spark, small_dir, plan_of, name):
-    plan = plan_of(JOBS[name](spark, small_dir))
+def test_html_is_scanned_and_parsed_once_after_a_partial_aggregation(plans_of_job, name):
+    plan = plans_of_job(name)
     assert plan.count("MapInArrow") == len(re.findall(r"FileScan parquet \[[^]]*html", plan)) == 1
     assert "partial_max_by" in plan and not re.search("Window|Cartesian|NestedLoop|EvalPython", plan)
 
