@@ -1,4 +1,4 @@
-"""Finding the stretches of a corpus that can repeat, and dealing them into shards, by winnowing (Schleimer et al. 2003).
+"""Finding the stretches of a corpus that can repeat, and their shards, by winnowing (Schleimer et al. 2003).
 
 The anchor of a window of words is its short word sequence with the least hash. Equal windows have equal anchors, and
 neighbouring windows mostly share one, so about a seventh as many anchors as words are shuffled. A window whose anchor
@@ -49,7 +49,8 @@ def _anchors(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.Reco
             words = exact_words(batch["text"][rows].to_pylist())
             hashes = scrambled(sequence_hashes(words.hashes, anchor_words))
             windows_per_text = np.maximum(np.diff(words.bounds) - window + 1, 0)
-            owners, starts = np.repeat(np.arange(len(windows_per_text)), windows_per_text), counting_up(windows_per_text)
+            owners = np.repeat(np.arange(len(windows_per_text)), windows_per_text)
+            starts = counting_up(windows_per_text)
             chosen = _leftmost_minima(hashes, window - anchor_words + 1)[words.bounds[owners] + starts]
             changes = np.flatnonzero(np.diff(chosen, prepend=-1))
             yield pa.record_batch(

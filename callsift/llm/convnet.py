@@ -95,8 +95,8 @@ def _initial_network(texts: Sequence[np.ndarray], labels: np.ndarray, random: np
     weights = random.standard_normal(len(filters), np.float32) * 0.1
     filters[::FILTERS_PER_WIDTH, ::DIMENSIONS] = 1 / np.array(FILTER_WIDTHS)[:, None]
     weights[::FILTERS_PER_WIDTH] = 2
-    biases = np.zeros(len(filters), np.float32)
-    return ConvNet(pd.Index(buckets), embeddings, filters * _TAPS, biases, weights, float(np.log(base_rate / (1 - base_rate))))
+    biases, prior = np.zeros(len(filters), np.float32), float(np.log(base_rate / (1 - base_rate)))
+    return ConvNet(pd.Index(buckets), embeddings, filters * _TAPS, biases, weights, prior)
 
 
 def _word_evidence(texts: Sequence[np.ndarray], labels: np.ndarray, base_rate: float) -> tuple[np.ndarray, np.ndarray]:

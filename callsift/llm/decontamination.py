@@ -41,7 +41,7 @@ def find_contamination(
 
     An item of m words matches if some passage is at most `error_rate` * m word edits away; case and punctuation are
     ignored. A match has the `item_id`, the least `distance` and the first `end_word` (from 1) with it, and matches come
-    in that order. Items that are null or under `min_item_words` words, which honest texts hold by chance, match nothing.
+    in that order. Items that are null or under `min_item_words` words, which texts hold by chance, match nothing.
     Null texts have no matches, repeated items count once, each row is judged alone, and a column `matches` is replaced.
 
     Tasks hold about `block_words` words of the benchmark. A larger one takes one scan for each block.

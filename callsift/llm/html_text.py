@@ -7,7 +7,6 @@ from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from callsift.llm.batches import as_unicode, map_texts
 from callsift.llm.html_tree import BLOCKS, CELLS, LISTS, PARAGRAPHS, ROW_GROUPS, Element, build_tree
@@ -38,7 +37,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
 
 def render(html: str) -> tuple[str | None, str]:
     """The title and the visible text of one page."""
-    root, title = build_tree(html.removeprefix("﻿").replace("\r\n", "\n").replace("\r", "\n").replace("\0", ""))
+    root, title = build_tree(html.removeprefix("\N{BOM}").replace("\r\n", "\n").replace("\r", "\n").replace("\0", ""))
     return title, "\n".join(_lines_of(root))
 
 

@@ -85,7 +85,7 @@ def build_tree(html: str) -> tuple[Element, str | None]:
 
 def _decoded(text: str) -> str:
     if "&#" in text:
-        text = _OVERLONG_REFERENCE.sub(lambda found: "�" if found[0][0] == "&" else "", text)
+        text = _OVERLONG_REFERENCE.sub(lambda found: "\N{REPLACEMENT CHARACTER}" if found[0][0] == "&" else "", text)
     return unescape(text)
 
 

@@ -54,7 +54,7 @@ def remove_repeats(
     Earlier means in a document with a smaller `doc_id`, or further ahead in the same one, and runs are judged on the
     input. Words lie between ASCII white space and compare exactly. The text around a cut keeps its spacing.
 
-    Adds `n_words` (before the cut), `n_removed` and the maximal `removed_spans` (`start` from 0 and `length`, in words),
+    Adds `n_words` (before the cut), `n_removed` and the maximal `removed_spans` (`start` from 0, `length`, in words),
     replacing columns of those names; other columns stay. A null text stays null and has no words. Repeated and null ids
     are treated as in `one_row_per_id`. The last two parameters bound memory and do not change the result.
     """

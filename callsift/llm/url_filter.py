@@ -9,7 +9,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callsift.functions.arrays import let, record
+from callsift.functions.arrays import record
 from callsift.functions.links import resolved
 from callsift.operators.graphs import connected_components
 from callsift.operators.skew import lookup
@@ -123,7 +123,8 @@ def _with_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
     depth = rules.agg(F.max(F.size(F.split("domain", r"\.")))).first()[0] or 1
     url = F.concat(F.lit("://"), "address")
     domains = F.array_distinct(F.array(*(F.substring_index("host", ".", -n) for n in range(1, depth + 1))))
-    probes = addresses.withColumns({"host": host_of(url), "path": path_of(url)}).withColumn("parent", F.explode(domains))
+    parts = addresses.withColumns({"host": host_of(url), "path": path_of(url)})
+    probes = parts.withColumn("parent", F.explode(domains))
     fitting = probes.join(rules, (F.col("parent") == F.col("domain")) & F.startswith("path", "prefix"), "left")
     rule = F.concat("domain", "prefix")
     best = fitting.groupBy("address").agg(
