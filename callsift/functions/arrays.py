@@ -11,11 +11,6 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), lambda bound: body(bound)), 0)
 
 
-def first_where(items: Column, condition: Callable[[Column], Column]) -> Column:
-    """The first item that meets the condition, or null."""
-    return F.get(F.filter(items, condition), 0)
-
-
 def record(**fields: Column) -> Column:
     """A struct with the given field names."""
     return F.struct(*(value.alias(name) for name, value in fields.items()))
@@ -23,3 +18,13 @@ def record(**fields: Column) -> Column:
 
 def size_or_zero(items: Column | str) -> Column:
     return F.coalesce(F.array_size(items), F.lit(0))
+
+
+def count_up_to(items: Column, field: str, limit: Column) -> Column:
+    """How many of the structs, which ascend by `field`, have it at most at `limit`. Found by bisection."""
+
+    def advanced(count: Column, bit: Column) -> Column:
+        further = count + F.call_function("shiftleft", F.lit(1), bit)
+        return F.when(F.get(items, further - 1)[field] <= limit, further).otherwise(count)
+
+    return F.aggregate(F.sequence(F.log2(F.size(items) + 1).cast("int"), F.lit(0)), F.lit(0), advanced)

@@ -1,4 +1,4 @@
-"""Finding dates in running text of several languages, and judging by the words before one if it is a deadline."""
+"""Finding dates in running text of several languages, and judging by the words around one if it is a deadline."""
 
 import json
 from collections import defaultdict
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from callsift.functions.arrays import let, record
 from callsift.functions.deadlines import ENGLISH_MONTHS
-from callsift.functions.text import WHITE_SPACE_PATTERN
+from callsift.functions.text import WHITE_SPACE_PATTERN, is_blank, strip
 
 MONTH_NAMES = {
     "en": ENGLISH_MONTHS,
@@ -17,19 +17,31 @@ MONTH_NAMES = {
     "fr": "janvier février mars avril mai juin juillet août septembre octobre novembre décembre".split(),
     "de": "januar februar märz april mai juni juli august september oktober november dezember".split(),
     "it": "gennaio febbraio marzo aprile maggio giugno luglio agosto settembre ottobre novembre dicembre".split(),
+    "nl": "januari februari maart april mei juni juli augustus september oktober november december".split(),
+    "sv": "januari februari mars april maj juni juli augusti september oktober november december".split(),
+    "pl": "stycznia lutego marca kwietnia maja czerwca lipca sierpnia września października listopada grudnia".split(),
+    "ru": "января февраля марта апреля мая июня июля августа сентября октября ноября декабря".split(),
+    "tr": "ocak şubat mart nisan mayıs haziran temmuz ağustos eylül ekim kasım aralık".split(),
 }
 
-EXTENSION_CUES = "exten|prorrog|prolong|verlänger|proroga"
-# Beginnings of words, and what each group adds to the score of the date that follows: handing in, a time limit, an
-# extension, and events other than the submission.
-CUES = {
-    "submi|send|paper|manuscri|contribu|artigo|artículo|env[ií]|soumi|einreich|beiträge|invi[oa]|投稿": 3,
-    "deadline|due|clos|until|by |no later|prazo|até|plazo|l[ií]mite|hasta|jusqu|avant|frist|bis |scadenza|entro|截|締": 2,
-    EXTENSION_CUES: 1,
-    "notif|acceptance|decision|camera|publi|pubbli|posted|updated|revis|open(?:s|ing|ed)|start|begin|held|takes place"
-    "|aceit|aceptac|in[ií]cio|ouverture|benachrichtig|veröffentlich|通知": -6,
-}
-CUE_REACH = 48
+# Beginnings of words that speak of handing in, a time limit, a changed date, a paper's later versions and other events.
+HANDING_IN = (
+    "submi|submet|send|paper|manuscri|contribu|artigo|artículo|artikel|env[ií]|soumi|soumet|einreich|eingereicht"
+    "|beiträge|invi[oa]|indien|ingediend|投稿"
+)
+TIME_LIMIT = (
+    "deadline|due|clos|until|by |no later|prazo|até|plazo|l[ií]mite|hasta|jusqu|avant|plus tard|(?:einreichungs)?frist"
+    "|bis |scadenza|entro|tot |uiterlijk|截|締"
+)
+CHANGE = "exten|moved|prorrog|alterad|trasladad|prolong|report[ée]e? au|verlänger|verleg|proroga|verleng|verschoven"
+LATER_VERSION = "camera|revis(?:ed|ion)|final version|vers(?:ão|ión|ion|ione) final|endfassung|definitieve"
+OTHER_EVENT = (
+    "notif|acceptance|acceptatie|decision|aceita[çc]|aceptac|benachrichtig|通知"
+    "|publi(?:sh|c[aá]|é)|pubbli|parution|veröffentlich|erschein|verschijn"
+    "|posted|updated|ac?tualizad|aktualisiert|mis à jour|bijgewerkt"
+    "|open(?:s|ing|ed|(?![a-z]| until| access))|start|begin|abertura|apertura|in[ií]cio|ouverture|held|takes place"
+)
+CUE_WEIGHTS = {HANDING_IN: 3, TIME_LIMIT: 2, CHANGE: 1, LATER_VERSION: -8, OTHER_EVENT: -8}
 
 
 def _month_numbers() -> dict[str, int]:
@@ -54,42 +66,74 @@ _DATE = (
     rf"|(?=\p{{L}}++[.,]? (?:de |of )?[0-9]){_MONTH}\.?(?:{_YEAR}| {_DAY}(?:{_YEAR})?)"
     ")(?![0-9])"
 )
-_CONTINUATION = f"^ ?(?:-|–|to|and|a|au|al|e) ?$|{EXTENSION_CUES}"
+# After so plain a label, words such as 'decision' belong to the call's subject and name no other event.
+_PLAIN_LABEL = f"((?:{HANDING_IN})[a-z]* (?:{TIME_LIMIT})|(?:{TIME_LIMIT}) (?:date )?(?:for|de) (?:{HANDING_IN})).*"
+_SENTENCE_END = "[.!?;] |。"
 
 
-def date_mentions(text: Column) -> Column:
-    """Each date in the text as `written`, with the `lead` of words before it.
+def date_mentions(text: Column, block_mark: str) -> Column:
+    """Each date in a whole text as `written`, with the wordings that may say what it is, most telling first.
 
-    The end of a range and an extension also take over the lead of the date before them.
+    - `lead`: its sentence up to the date, from the date before if there is one in that sentence;
+    - `opening`: in that case, the lead of the date before, as in 'moved from ... to ...';
+    - `trail`: the rest of its sentence, up to the next date;
+    - `label`: for a date with no word before it in its block, the last sentence of the block before.
     """
 
-    def mentions(parts: Column) -> Column:
-        def mention(part: Column, index: Column) -> Column:
+    def in_block(parts: Column, block_before: Column) -> Column:
+        def mention(written: Column, index: Column) -> Column:
             gap = F.get(parts, index - 1)
-            lead = F.when(gap.rlike(_CONTINUATION), F.concat_ws(" ", F.get(parts, index - 3), gap)).otherwise(gap)
-            return F.when(index % 2 == 1, record(written=part, lead=F.right(lead, F.lit(CUE_REACH))))
+            wordings = record(
+                written=written,
+                lead=_last_sentence(gap),
+                opening=F.when(~gap.rlike(_SENTENCE_END), _last_sentence(F.get(parts, index - 3))),
+                trail=F.get(F.split(F.get(parts, index + 1), _SENTENCE_END, 2), 0),
+                label=F.when((index == 1) & ~gap.rlike(r"\p{L}"), _last_sentence(_plain(block_before))),
+            )
+            return F.when(index % 2 == 1, wordings)
 
         return F.array_compact(F.transform(parts, mention))
 
-    plain_text = F.regexp_replace(F.lower(_near_digits(text)), f"{WHITE_SPACE_PATTERN}+", " ")
-    # The plain text has no line feed, so these set the dates apart from the gaps between them.
-    return let(F.split(F.regexp_replace(plain_text, _DATE, "\n$0\n"), "\n"), mentions)
+    def in_blocks(blocks: Column) -> Column:
+        def mentions(block: Column, index: Column) -> Column:
+            # A plain text has no line feed, so these set the dates apart from the gaps between them.
+            parts = F.split(F.regexp_replace(_plain(block), _DATE, "\n$0\n"), "\n")
+            return F.when(block.rlike("[0-9]"), let(parts, lambda found: in_block(found, F.get(blocks, index - 1))))
+
+        return F.flatten(F.array_compact(F.transform(blocks, mentions)))
+
+    return let(F.filter(F.split(text, block_mark), lambda block: ~is_blank(block)), in_blocks)
+
+
+def mention_score() -> Column:
+    """For the fields of a mention: positive for a submission deadline, negative for another event, zero if unknown.
+
+    The first wording with a cue decides. A date that carries on the sentence of another supersedes that one.
+    """
+    own, carried_on = _cue_score(F.col("lead")), F.nullifzero(_cue_score(F.concat("opening", "lead"))) + 1
+    fallbacks = (F.nullifzero(_cue_score(F.col(name))) for name in ("trail", "label"))
+    return let(
+        own,
+        lambda score: F.coalesce(
+            F.when(score.isin(0, CUE_WEIGHTS[CHANGE]), carried_on), F.nullifzero(score), *fallbacks, F.lit(0)
+        ),
+    )
+
 
+def _plain(text: Column) -> Column:
+    return F.regexp_replace(F.lower(strip(text)), f"{WHITE_SPACE_PATTERN}+", " ")
 
-def _near_digits(text: Column) -> Column:
-    """Every date has a digit, so one quick pass over the whole text spares the costly pattern what is far from any."""
 
-    def shortened(stretch: Column) -> Column:
-        ends = F.concat(F.left(stretch, F.lit(CUE_REACH)), F.lit(". "), F.right(stretch, F.lit(3 * CUE_REACH)))
-        return F.when(F.length(stretch) > 4 * CUE_REACH, ends).otherwise(stretch)
+def _last_sentence(text: Column) -> Column:
+    return F.element_at(F.split(text, _SENTENCE_END), -1)
 
-    return F.array_join(F.transform(F.regexp_extract_all(text, F.lit("[^0-9]+|[0-9]+"), 0), shortened), "")
 
+def _cue_score(wording: Column) -> Column:
+    def weighed(whole: Column, cues: str) -> Column:
+        judged = F.regexp_replace(whole, _PLAIN_LABEL, "$1") if cues == OTHER_EVENT else whole
+        return judged.rlike(f"(?<![a-z])(?:{cues})").cast("int") * CUE_WEIGHTS[cues]
 
-def cue_score(lead: Column) -> Column:
-    """Positive if the words speak of a submission deadline, negative if of another event, zero if of neither."""
-    last_sentence = F.substring_index(lead, ". ", -1)
-    return sum(last_sentence.rlike(f"(?<![a-z])(?:{cues})").cast("int") * weight for cues, weight in CUES.items())
+    return let(wording, lambda whole: sum(weighed(whole, cues) for cues in CUE_WEIGHTS))
 
 
 def date_numbers(written: Column) -> Column:

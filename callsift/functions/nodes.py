@@ -1,19 +1,21 @@
 """Searching a parsed page with array expressions.
 
 A parsed page is two columns: `elements`, in the order of their start tags, and `pieces`, the stretches of text between
-tags. In that order an element's descendants and its text are contiguous slices, so a search inside a card costs as much
-as the card is large, whatever the size of the page, and needs neither a join nor a shuffle.
+tags. In that order an element's descendants and its text are contiguous slices, so a search needs neither a join nor a
+shuffle. An unclosed card holds all later ones, so cards are not scanned: what fits a selector is listed once for the
+page, and each card finds its own by bisection.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from hashlib import blake2s
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from callsift.functions.arrays import let, size_or_zero
+from callsift.functions.arrays import count_up_to, let, size_or_zero
 from callsift.functions.text import all_of, strip
 
 
@@ -107,19 +109,41 @@ class Scope:
         """Every piece stripped and then joined, so 'Topic <i>Eta</i>' gives 'TopicEta'."""
         return F.array_join(F.transform(self._pieces(), strip), "")
 
-    @property
-    def spaced_text(self) -> Column:
-        """The pieces joined by blanks, so that the words of neighbouring blocks never run together."""
-        return F.array_join(self._pieces(), " ")
-
 
 class Page(Scope):
-    """The parsed page of a row. It notes what is searched, so that the parser can leave out everything else."""
+    """The parsed page of a row. It notes what is searched, so that the parser can leave out everything else.
+
+    `shared` holds the columns, by name, that must be added to the row before its expressions can be evaluated.
+    """
 
     def __init__(self) -> None:
         self.page = self
         self.selectors: set[Selector] = set()
         self.needs_all_text = False
+        self.shared: dict[str, Column] = {}
+
+    def share(self, key: object, compute: Callable[[], Column]) -> Column:
+        """A value that is computed once for the page, however many cards use it. Equal keys mean equal values."""
+        name = f"_shared_{blake2s(repr(key).encode(), digest_size=8).hexdigest()}"
+        if name not in self.shared:
+            self.shared[name] = compute()
+        return F.col(name)
+
+    def text_outside(self, selectors: Iterable[Selector]) -> Column:
+        """The raw text that lies in none of the fitting elements, with a blank for each gap."""
+
+        def gaps(skipped: Column) -> Column:
+            starts = F.array_append(skipped["first_piece"], F.size(self._pieces()) + 1)
+            ends = F.sort_array(F.transform(skipped, lambda element: element["first_piece"] + element["n_pieces"]))
+            # Text is outside exactly where as many elements have ended as have started.
+            return F.zip_with(
+                F.array_prepend(ends, 1),
+                starts,
+                lambda end, start: F.when(start > end, F.array_join(F.slice("pieces", end, start - end), "")),
+            )
+
+        skipped = F.concat(*(self.each(selector, Node.extent) for selector in selectors))
+        return F.array_join(let(F.sort_array(skipped), gaps), " ")
 
     def note(self, selector: Selector | Column) -> None:
         # A selector that comes from a column may ask for any element.
@@ -156,8 +180,28 @@ class Node(Scope):
     def attr(self, name: str | Column) -> Column:
         return self.element["attrs"][name]
 
+    def extent(self) -> Column:
+        return F.struct(*(self.element[name].alias(name) for name in ("first_piece", "n_pieces")))
+
+    def pick(self, findings: Column, place: int | Column = 1) -> Column:
+        """Of a page's shared array of structs that ascend by `pos`, the one at a place among those inside this node."""
+
+        def search(node: Node) -> Column:
+            start, count = node.element["pos"], node.element["n_descendants"]
+            found = F.get(findings, count_up_to(findings, "pos", start) + (place - 1))
+            return let(found, lambda finding: F.when(finding["pos"] <= start + count, finding))
+
+        return self.read(search)
+
     def nth(self, selector: Selector | Column, place: int | Column) -> Node:
-        # An unclosed card holds all later ones. Looking nearby first keeps a long listing of such cards linear.
+        if isinstance(selector, Column):
+            return self.scan_for(selector, place)
+        fitting = self.page.share(selector, lambda: self.page.all(selector))
+        return Node(self.page, self.pick(fitting, place), is_bound=False)
+
+    def scan_for(self, selector: Selector | Column, place: int | Column = 1) -> Node:
+        """Like `nth`, but without a shared list: it looks at the nearest descendants, and only then at all."""
+
         def search(node: Node) -> Column:
             start, count = node.element["pos"] + 1, node.element["n_descendants"]
 

@@ -1,9 +1,11 @@
 """Publisher catalogs: one listing of calls, each with a detail page."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from callsift.functions.arrays import first_where, record
+from callsift.functions.arrays import record
 from callsift.functions.nodes import Node, Page, Selector
 from callsift.functions.paragraphs import SUMMARY_LENGTH, budgeted_summary, first_summary
 from callsift.functions.text import after_last, before_first, contains_any, from_first, strip
@@ -30,13 +32,28 @@ SUMMARY_NOT_FOUND = "Resumo não encontrado"
 SUMMARY_UNAVAILABLE = "Resumo não disponível"
 
 
+def _highlighted_date(note: Node) -> Column:
+    return F.when(note.raw_text.contains("Submission deadline:"), note.scan_for(Selector("strong")).text)
+
+
+def _mentioned_date(note: Node) -> Column:
+    return strip(after_last(from_first(note.raw_text, "Submission"), ":"))
+
+
 def _deadline(card: Node) -> Column:
-    """The highlighted date of a deadline note, else the tail of the first note that mentions submission."""
-    highlighted = card.each(
-        NOTE, lambda note: F.when(note.raw_text.contains("Submission deadline:"), note.first(Selector("strong")).text)
-    )
-    mentions = card.each(NOTE, lambda note: from_first(note.raw_text, "Submission"))
-    return F.coalesce(first_where(highlighted, F.isnotnull), strip(after_last(first_where(mentions, F.isnotnull), ":")))
+    """The highlighted date of a deadline note, else the tail of the first note that mentions submission.
+
+    Each note is judged once for the page, not once for every card around it.
+    """
+
+    def first_date(date_of: Callable[[Node], Column]) -> Column:
+        def dated_notes() -> Column:
+            notes = card.page.each(NOTE, lambda note: record(pos=note.element["pos"], date=date_of(note)))
+            return F.filter(notes, lambda note: F.isnotnull(note["date"]))
+
+        return card.pick(card.page.share(date_of.__name__, dated_notes))["date"]
+
+    return F.coalesce(first_date(_highlighted_date), first_date(_mentioned_date))
 
 
 @extractor(CARD)
@@ -60,14 +77,15 @@ def catalog_hrefs(page: Page) -> Column:
 
 
 @extractor(SUMMARY_CONTAINER)
-def catalog_summary(page: Page) -> Column:
+def catalog_summary(page: Page, budget: int = SUMMARY_LENGTH) -> Column:
     """A detail page's summary and its origin. A page without the container gets no fallback."""
     from_container = budgeted_summary(
         page.first(SUMMARY_CONTAINER).all(Selector("p")),
         lambda paragraph: page.node(paragraph).glued_text,
+        budget,
         drop=lambda text: contains_any(text, SUMMARY_LABELS),
     )
-    opening = F.substring(page.first(Selector("p")).glued_text, 1, SUMMARY_LENGTH)
+    opening = F.substring(page.first(Selector("p")).glued_text, 1, budget)
     return F.when(
         page.has(SUMMARY_CONTAINER), first_summary(container=from_container, first_paragraph=opening)
     ).otherwise(record(summary=F.lit(None).cast("string"), origin=F.lit("no_container")))

@@ -1,5 +1,7 @@
 """Journal portals: paged journal searches, journal pages, their update pages and the detail page of each update."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -37,15 +39,15 @@ LISTED_DEADLINE_TERMS = ("Submission Deadline:", "Submission deadline:")
 SUMMARY_LABELS = ("guest editor", "section editor", "submission deadline")
 
 
-def is_call(title: Column) -> Column:
-    """Whether an update's title has one of the call keywords; false without a title."""
-    return F.coalesce(contains_any(title, CALL_KEYWORDS, ignore_case=True), F.lit(False))
+def is_call(title: Column, keywords: Sequence[str] = CALL_KEYWORDS) -> Column:
+    """Whether an update's title has one of the keywords, in any case; false without a title."""
+    return F.coalesce(contains_any(title, filter(None, keywords), ignore_case=True), F.lit(False))
 
 
-def calls_among(updates: Column) -> Column:
+def calls_among(updates: Column, keywords: Sequence[str] = CALL_KEYWORDS) -> Column:
     """The calls in an array of updates, each with its `update_pos` among all of them."""
     numbered = F.transform(updates, lambda update, index: update.withField("update_pos", index + 1))
-    return F.filter(numbered, lambda update: is_call(update["title"]))
+    return F.filter(numbered, lambda update: is_call(update["title"], keywords))
 
 
 def card_deadline(teaser: Column) -> Column:
@@ -105,7 +107,7 @@ def journal_profile(page: Page) -> Column:
         journal=journal_name.read(page),
         has_button=page.has(UPDATES_BUTTON),
         n_updates=page.first(UPDATES_LIST).count(LISTED_UPDATE),
-        n_calls=size_or_zero(F.filter(titles, is_call)),
+        n_calls=size_or_zero(F.filter(titles, lambda title: is_call(title))),
     )
     return F.when(page.has(MASTHEAD) | page.has(UPDATES_LIST), profile)
 
@@ -134,7 +136,7 @@ def detail_deadline(page: Page) -> Column:
 
 
 @extractor(DETAIL_MARK)
-def portal_summary(page: Page) -> Column:
+def portal_summary(page: Page, budget: int = SUMMARY_LENGTH) -> Column:
     """A detail page's summary and its origin; null on other pages."""
 
     def text_of(paragraph: Column) -> Column:
@@ -143,10 +145,11 @@ def portal_summary(page: Page) -> Column:
     from_container = budgeted_summary(
         page.first(SUMMARY_CONTAINER).all(Selector("p")),
         text_of,
+        budget,
         is_label=lambda text: starts_with_any(text, SUMMARY_LABELS, ignore_case=True),
     )
     from_anywhere = first_texts(
         page.all(Selector("p")), text_of, 3, drop=lambda text: contains_any(text, SUMMARY_LABELS, ignore_case=True)
     )
-    summary = first_summary(container=from_container, generic=ellipsize(from_anywhere, SUMMARY_LENGTH))
+    summary = first_summary(container=from_container, generic=ellipsize(from_anywhere, budget))
     return F.when(page.has(DETAIL_MARK), summary)

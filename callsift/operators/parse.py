@@ -1,7 +1,7 @@
 """The parse stage: from a column of html to whatever a job reads from it, without a shuffle."""
 
 from collections.abc import Callable, Iterable, Sequence
-from functools import cached_property, partial
+from functools import cached_property, partial, update_wrapper
 from html.entities import html5
 from typing import NamedTuple
 
@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from callsift.functions.arrays import record
 from callsift.functions.nodes import Page, Selector
 from callsift.functions.text import contains_any
 from callsift.operators import tokenizer
@@ -59,6 +60,10 @@ class Extractor:
         self.only_with = only_with
         self.read = read
 
+    def with_options(self, **options) -> "Extractor":
+        """The same column, read with other keyword arguments."""
+        return Extractor(update_wrapper(partial(self.read, **options), self.read), self.only_with)
+
     @cached_property
     def built(self) -> _Built:
         """The expression, and the page object that noted what it searches."""
@@ -96,6 +101,9 @@ def extract(rows: DataFrame, *extractors: Extractor) -> DataFrame:
 def extract_parsed(parsed: DataFrame, *extractors: Extractor) -> DataFrame:
     """Replace `elements` and `pieces` by one column per extractor, for instance in a stored table of parsed pages."""
     others = [name for name in parsed.columns if name not in ("elements", "pieces")]
+    if shared := {name: value for one in extractors for name, value in one.built.page.shared.items()}:
+        # A generator's output is never inlined into the expressions that use it, as a plain column might be.
+        parsed = parsed.select("*", F.inline_outer(F.array(record(**shared))))
     return parsed.select(*others, *(one.built.column for one in extractors))
 
 

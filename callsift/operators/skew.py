@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+LANES_PER_CORE = 8
+
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal rows out to all cores before joins multiply them; Spark sizes tasks by their input alone."""
@@ -27,3 +29,15 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "l
     key_hash = F.xxhash64(*keys)
     rows, table = (side.withColumn("_hash", key_hash) for side in (rows, table))
     return rows.join(table, ["_hash", *keys], how).drop("_hash")
+
+
+def fan_out(rows: DataFrame, table: DataFrame, on: list[str], identity: str) -> DataFrame:
+    """Inner join of narrow `rows` to a table of large arrays that are exploded afterwards, spread over all cores.
+
+    Adaptive execution sees only the few small rows that share a key, not what they will grow into. So rows are dealt
+    into lanes by their `identity` column, and a table row is copied once to each lane that asks for it.
+    """
+    n_lanes = LANES_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
+    rows, keys = rows.withColumn("_lane", F.pmod(F.xxhash64(identity), n_lanes)), [*on, "_lane"]
+    copies = rows.select(keys).distinct().join(table, on)
+    return spread(copies, *keys).join(spread(rows, *keys), keys).drop("_lane")

@@ -3,13 +3,12 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callsift.functions.free_dates import cue_score, date_mentions, date_numbers
+from callsift.functions.free_dates import date_mentions, date_numbers, mention_score
 from callsift.functions.nodes import Page, Selector
-from callsift.functions.text import any_of
 from callsift.layouts import homepage, portal
 from callsift.operators.ordering import keep_last
-from callsift.operators.pages import current_pages
-from callsift.operators.parse import extractor, unnest
+from callsift.operators.pages import CAPTURE_ORDER
+from callsift.operators.parse import extract, extractor, unnest
 from callsift.operators.skew import lookup
 from callsift.plans.cards import CARD_TYPES
 from callsift.sources.tables import read_table
@@ -18,28 +17,51 @@ from callsift.workspace import materialize
 # A date without a year is taken to lie no further than this before the day on which its page was fetched.
 MONTHS_IN_THE_PAST = 3
 
-# Pages with these elements speak of many calls, so no single date is theirs.
-_OVERVIEW_MARKS = (*(card for card, _ in CARD_TYPES.values()), portal.UPDATES_LIST, homepage.SECTION)
+# What stands in these elements belongs to other calls, or has been struck out.
+_NOT_ITS_OWN = (
+    *(card for card, _ in CARD_TYPES.values()),
+    portal.UPDATES_LIST,
+    homepage.SECTION,
+    *(Selector(tag) for tag in ("del", "s", "strike")),
+)
+_BLOCK_MARK = "\N{PARAGRAPH SEPARATOR}"
+# Tags at which a block of text ends. The cells of a row, and a term with its definition, stay together.
+_BLOCK_TAG = (
+    r"(?i)<(?:dt|/dd|/?(?:p|br|hr|div|li|ul|ol|dl|tr|table|h[1-6]|title|main|aside|nav|header|footer|section|article"
+    r"|blockquote))(?=[\s/>])"
+)
+_CELL_TAG = r"(?i)<(?:td|th|dd)(?=[\s/>])"
 
 
 @extractor()
 def mentioned_dates(page: Page) -> Column:
-    """The dates in the main text of a page that is no overview."""
-    text = F.coalesce(page.first(Selector("main")).spaced_text, page.spaced_text)
-    return F.when(~any_of(page.has(mark) for mark in _OVERVIEW_MARKS), date_mentions(text))
+    """The dates in all of a page's own text. Its blocks must have been marked."""
+    return date_mentions(page.text_outside(_NOT_ITS_OWN), _BLOCK_MARK)
 
 
-def free_text_deadlines(spark: SparkSession, data_dir: str) -> DataFrame:
+def free_text_deadlines(spark: SparkSession, data_dir: str, saved_pages: bool = False) -> DataFrame:
     """Find the submission date in detail pages of any wording, in several languages. One row per page that has one.
 
-    The words before a date tell a deadline from notification, publication and opening dates; of equally good ones the
+    With `saved_pages`, the pages that readers saved by hand are read instead of the captures.
+    """
+    if not saved_pages:
+        return page_deadlines(read_table(spark, data_dir, "captures"))
+    saved = read_table(spark, data_dir, "saved_pages").toDF("capture_id", "url", "fetched_at", "html")
+    return page_deadlines(saved.withColumn("site_id", F.xxhash64(F.substring_index("url", "/", 3))))
+
+
+def page_deadlines(captures: DataFrame) -> DataFrame:
+    """The submission date of each current page, from its whole text outside the cards of other calls.
+
+    A date's sentence tells a deadline from notification, publication and opening dates; of equally good ones the
     latest wins. A date without any known cue only counts if it is still to come. A missing year is completed from the
     day of the fetch, and a bare month means its last day. Whether 05/06/2025 starts with the day is learned per site.
     """
-    pages = current_pages(read_table(spark, data_dir, "captures"), mentioned_dates)
+    marked = F.regexp_replace(F.regexp_replace("html", _BLOCK_TAG, f"{_BLOCK_MARK}$0"), _CELL_TAG, " $0")
+    latest = keep_last(captures.select("url", "site_id", *CAPTURE_ORDER, "html"), ["url"], CAPTURE_ORDER)
     mentions = materialize(
-        unnest(pages, "mentioned_dates", "place")
-        .withColumns({"score": cue_score(F.col("lead")), "numbers": date_numbers(F.col("written"))})
+        unnest(extract(latest.withColumn("html", marked), mentioned_dates), "mentioned_dates", "place")
+        .withColumns({"score": mention_score(), "numbers": date_numbers(F.col("written"))})
         .select("url", "site_id", F.to_date("fetched_at").alias("fetch_day"), "place", "written", "score", "numbers.*")
     )
     habits = (

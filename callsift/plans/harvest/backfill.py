@@ -1,6 +1,7 @@
 """The search report as it would have come out on earlier dates."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -37,6 +38,6 @@ def search_report_backfill(
     Each date has its own stored snapshot, and only the snapshots of the given dates are replaced.
     """
     pages = pages_as_of(read_table(spark, data_dir, "captures"), dates)
-    report = SearchJob(read_inputs(spark, data_dir, [SearchJob], pages), editions=["as_of"]).report()
+    report = SearchJob(replace(read_inputs(spark, data_dir, [SearchJob], pages), editions=["as_of"])).report()
     snapshots = replace_partitions(report, output_folder(spark, output, "search-snapshots"), "as_of", dates)
     return snapshots.where(F.col("as_of").isin(*dates))

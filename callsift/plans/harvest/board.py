@@ -14,6 +14,7 @@ class BoardJob(ListingJob):
     tables = ("captures", "crawl_targets")
     listing = board.board_posts
     extractors = (listing,)
+    href_field = "link"
     needs_ok_page = True
     headers = {"kind": "Tipo", "title": "Título", "link": "Link", "summary": "Resumo", "deadline": "Deadline"}
 
@@ -30,10 +31,6 @@ class BoardJob(ListingJob):
             "deadline": "No deadline",
         }
 
-    def issues(self) -> DataFrame:
-        broken = self.calls.where(F.col("has_anchor") & F.isnull("link"))
-        return super().issues().unionByName(self._issues_of(broken, "card", "no_href", F.col("url"), F.col("pos")))
-
     @classmethod
     def printed_record(cls) -> Column:
         return F.concat_ws("\n", *(F.concat_ws("", F.lit(f"{header}: "), name) for name, header in cls.headers.items()))

@@ -25,9 +25,9 @@ class CatalogJob(ListingJob):
 
     @cached_property
     def calls(self) -> DataFrame:
-        details = self.pages.where("has_page").select(F.col("url").alias("link"), "catalog_summary.*")
+        details = self.pages.where("has_page").select(*self.editions, F.col("url").alias("link"), "catalog_summary.*")
         cards = self.entry_cards.withColumn("link", prefixed("base", "href"))
-        calls = lookup(cards, details, "link")
+        calls = lookup(cards, details, [*self.editions, "link"])
         return calls.withColumn("lacks_detail_page", F.isnotnull("link") & F.isnull("origin"))
 
     def placeholders(self) -> dict[str, Column | str]:

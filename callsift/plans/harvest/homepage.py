@@ -14,6 +14,7 @@ class HomepageJob(ListingJob):
     tables = ("captures", "crawl_targets")
     listing = homepage.special_issues
     extractors = (listing,)
+    href_field = "link"
     needs_ok_page = True
     headers = {"title": "Title", "link": "Link", "deadline": "Deadline"}
 
@@ -24,10 +25,6 @@ class HomepageJob(ListingJob):
     def placeholders(self) -> dict[str, Column | str]:
         return {"deadline": "No deadline"}
 
-    def issues(self) -> DataFrame:
-        broken = self.calls.where(F.isnull("link"))
-        return super().issues().unionByName(self._issues_of(broken, "card", "no_href", F.col("url"), F.col("pos")))
-
     @classmethod
     def printed_record(cls) -> Column:
         return F.concat_ws("", F.lit("Title: "), "title", F.lit("\nLink: "), "link", F.lit("\n"), "deadline")

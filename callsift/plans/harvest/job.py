@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callsift.operators.parse import Extractor, unnest
-from callsift.operators.skew import spread
+from callsift.operators.skew import fan_out
+from callsift.plans.harvest.call_tests import Keywords, KeywordSets
 
 CALL_KEY = ("target_id", "pos")
 CALL_FIELDS = ("journal", "journal_link", "kind", "title", "link", "deadline", "summary", "details")
@@ -22,11 +23,17 @@ CALL_FIELDS = ("journal", "journal_link", "kind", "title", "link", "deadline", "
 
 @dataclass(frozen=True)
 class HarvestInputs:
-    """`targets` carry their site's `base`; `pages` are the latest captures with the jobs' extracted columns."""
+    """`targets` carry their site's `base`; `pages` are the latest captures with the jobs' extracted columns.
+
+    `editions` names columns that divide the pages into states of the archive, which searches and catalogs harvest all
+    at once. A catalog target has these columns too, and one row for each state in which it is wanted.
+    """
 
     targets: DataFrame
     pages: DataFrame
     watchlists: DataFrame | None = None
+    call_test: Keywords | KeywordSets = Keywords()
+    editions: Sequence[str] = ()
 
 
 class HarvestJob:
@@ -35,10 +42,12 @@ class HarvestJob:
     extractors: ClassVar[Sequence[Extractor]]
     # The report's columns in order, with the header under which each is stored.
     headers: ClassVar[dict[str, str]]
+    tests_titles: ClassVar[bool] = False
 
     def __init__(self, inputs: HarvestInputs) -> None:
-        self.key = CALL_KEY
         self.inputs = inputs
+        self.editions = list(inputs.editions)
+        self.key = (*self.editions, *(inputs.call_test.keys if self.tests_titles else ()), *CALL_KEY)
         self.pages = inputs.pages
         self.targets = inputs.targets.where(F.col("job") == self.name)
 
@@ -54,6 +63,9 @@ class HarvestJob:
     def issues(self) -> DataFrame:
         raise NotImplementedError
 
+    def store_shared_steps(self) -> None:
+        """Work out once what both the calls and the issues start from, if that is costly."""
+
     def side_tables(self) -> dict[str, DataFrame]:
         """The tables that are stored beside the report."""
         return {"issues": self.issues()}
@@ -84,6 +96,7 @@ class ListingJob(HarvestJob):
     """A job whose targets start at one page of cards."""
 
     listing: ClassVar[Extractor]
+    href_field: ClassVar[str] = "href"
     needs_ok_page: ClassVar[bool] = False
 
     @cached_property
@@ -91,10 +104,15 @@ class ListingJob(HarvestJob):
         """One row per target and card of its entry page, numbered in `pos`."""
         cards = self.listing.name
         listings = self.pages.where("is_ok" if self.needs_ok_page else "has_page").where(F.array_size(cards) > 0)
-        entries = spread(self.targets, "target_id").withColumn("url", entry_url())
-        return unnest(entries.join(listings.select("url", cards), "url"), cards, "pos")
+        entries, address = self.targets.withColumn("url", entry_url()), [*self.editions, "url"]
+        return unnest(fan_out(entries, listings.select(*address, cards), address, "target_id"), cards, "pos")
 
     def issues(self) -> DataFrame:
+        linkless = self.entry_cards.where(F.isnull(self.href_field))
+        cards = self._issues_of(linkless, "card", "no_href", F.col("url"), F.col("pos"))
+        return self._failed_targets().unionByName(cards)
+
+    def _failed_targets(self) -> DataFrame:
         failed = entry_outcomes(self.targets, self.pages, [type(self)]).where(F.col("outcome") != "ok")
         return self._issues_of(failed, "target", F.col("outcome"), F.col("url"))
 

@@ -4,11 +4,14 @@ A run replaces two tables in `<output>/<job>-report`: `report`, ordered by targe
 lists every target, journal and card that was skipped, with a reason. One bad page never stops the others.
 """
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from callsift.functions.paragraphs import SUMMARY_LENGTH
+from callsift.layouts.portal import CALL_KEYWORDS
 from callsift.plans.harvest.board import BoardJob
 from callsift.plans.harvest.catalog import CatalogJob
 from callsift.plans.harvest.homepage import HomepageJob
@@ -24,18 +27,14 @@ REPORT_WRITERS = {"parquet": write_table, "csv": write_csv}
 
 
 def publish_report(
-    spark: SparkSession,
-    data_dir: str,
-    job_type: type[HarvestJob],
-    output: str | None,
-    file_format: str,
-    list_folder: str | None = None,
+    spark: SparkSession, data_dir: str, job_type: type[HarvestJob], output: str | None, file_format: str, **options
 ) -> DataFrame:
     """Run one job, store its report and what goes with it, and return the stored rows under their plain names."""
     if file_format not in REPORT_WRITERS:
         raise ValueError(f"Unknown report format {file_format!r}; choose one of {list(REPORT_WRITERS)}")
     folder = output_folder(spark, output, f"{job_type.name}-report")
-    job = job_type(read_inputs(spark, data_dir, [job_type], list_folder=list_folder))
+    job = job_type(read_inputs(spark, data_dir, [job_type], **options))
+    job.store_shared_steps()
 
     def store_report() -> DataFrame:
         report = job.report().orderBy(*CALL_KEY).withColumnsRenamed(job.headers)
@@ -49,10 +48,17 @@ def publish_report(
 
 
 def search_report(
-    spark: SparkSession, data_dir: str, output: str | None = None, file_format: str = "parquet"
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    file_format: str = "parquet",
+    keywords: Sequence[str] = CALL_KEYWORDS,
+    summary_budget: int = SUMMARY_LENGTH,
 ) -> DataFrame:
     """Harvest paged journal searches: each call once per search, with its journal, deadline and summary."""
-    return publish_report(spark, data_dir, SearchJob, output, file_format)
+    return publish_report(
+        spark, data_dir, SearchJob, output, file_format, keywords=keywords, summary_budget=summary_budget
+    )
 
 
 def watchlist_report(
@@ -61,16 +67,23 @@ def watchlist_report(
     output: str | None = None,
     file_format: str = "parquet",
     list_folder: str | None = None,
+    keywords: Sequence[str] = CALL_KEYWORDS,
 ) -> DataFrame:
     """Harvest the calls on the journal pages named in hand-kept lists. The table `lists` has each list's size."""
-    return publish_report(spark, data_dir, WatchlistJob, output, file_format, list_folder)
+    return publish_report(
+        spark, data_dir, WatchlistJob, output, file_format, list_folder=list_folder, keywords=keywords
+    )
 
 
 def catalog_report(
-    spark: SparkSession, data_dir: str, output: str | None = None, file_format: str = "parquet"
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    file_format: str = "parquet",
+    summary_budget: int = SUMMARY_LENGTH,
 ) -> DataFrame:
     """Harvest publishers' catalogs of calls, with a summary from each call's detail page."""
-    return publish_report(spark, data_dir, CatalogJob, output, file_format)
+    return publish_report(spark, data_dir, CatalogJob, output, file_format, summary_budget=summary_budget)
 
 
 def board_report(

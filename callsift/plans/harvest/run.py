@@ -1,17 +1,19 @@
 """The entry point of the harvest: any or all of the six jobs, in one pass over the archive, into one typed table."""
 
 from collections.abc import Iterable, Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from callsift.functions.paragraphs import first_summary
+from callsift.functions.paragraphs import SUMMARY_LENGTH, first_summary
 from callsift.layouts import catalog, portal
 from callsift.operators.pages import latest_captures, with_base
 from callsift.operators.parse import Extractor
 from callsift.plans.harvest.board import BoardJob
+from callsift.plans.harvest.call_tests import Keywords, KeywordSets
 from callsift.plans.harvest.catalog import CatalogJob
 from callsift.plans.harvest.homepage import HomepageJob
 from callsift.plans.harvest.job import CALL_FIELDS, CALL_KEY, HarvestInputs, HarvestJob, union_all
@@ -24,6 +26,7 @@ from callsift.sources.watchlists import read_watchlists
 from callsift.workspace import concurrently, materialize, output_folder, scratch_folder
 
 JOBS = {job.name: job for job in (SearchJob, WatchlistJob, CatalogJob, BoardJob, LibraryJob, HomepageJob)}
+SUMMARIES = (portal.portal_summary, catalog.catalog_summary)
 
 CALL_SCHEMA = """
     target_id BIGINT, pos INT, site_id BIGINT, job STRING, journal STRING, journal_link STRING, kind STRING,
@@ -43,8 +46,12 @@ def read_pages(spark: SparkSession, data_dir: str, extractors: Iterable[Extracto
     return latest_captures(read_table(spark, data_dir, "captures"), *dict.fromkeys(extractors))
 
 
-def extractors_of(jobs: Iterable[type[HarvestJob]]) -> list[Extractor]:
-    return [extractor for job in jobs for extractor in job.extractors]
+def extractors_of(jobs: Iterable[type[HarvestJob]], summary_budget: int = SUMMARY_LENGTH) -> list[Extractor]:
+    if summary_budget < 1:
+        raise ValueError(f"The summary budget must be at least one character, not {summary_budget}")
+    resized = SUMMARIES if summary_budget != SUMMARY_LENGTH else ()
+    usual = (extractor for job in jobs for extractor in job.extractors)
+    return [one.with_options(budget=summary_budget) if one in resized else one for one in usual]
 
 
 def read_inputs(
@@ -53,14 +60,19 @@ def read_inputs(
     jobs: Sequence[type[HarvestJob]],
     pages: DataFrame | None = None,
     list_folder: str | None = None,
+    keywords: Sequence[str] = portal.CALL_KEYWORDS,
+    summary_budget: int = SUMMARY_LENGTH,
 ) -> HarvestInputs:
     """Read the tables that the jobs need. Unless `pages` are given, the archive is parsed here, once for all jobs."""
     tables = {table for job in jobs for table in job.tables}
     targets = read_table(spark, data_dir, "crawl_targets").select("target_id", "site_id", "job", "start_url")
+    if pages is None:
+        pages = materialize(read_pages(spark, data_dir, extractors_of(jobs, summary_budget)))
     return HarvestInputs(
         targets=with_base(targets, read_table(spark, data_dir, "sites")) if "sites" in tables else targets,
-        pages=materialize(read_pages(spark, data_dir, extractors_of(jobs))) if pages is None else pages,
+        pages=pages,
         watchlists=read_watchlists(spark, data_dir, list_folder) if "watchlists" in tables else None,
+        call_test=Keywords(keywords),
     )
 
 
@@ -99,7 +111,7 @@ def harvested_calls(spark: SparkSession, data_dir: str, summaries: bool = True)
     Summaries cost the most to extract. Without them, the detail pages of catalogs are not even parsed.
     """
     jobs = list(JOBS.values())
-    skipped = () if summaries else (portal.portal_summary, catalog.catalog_summary)
+    skipped = () if summaries else SUMMARIES
     pages = materialize(read_pages(spark, data_dir, (one for one in extractors_of(jobs) if one not in skipped)))
     pages = pages.withColumns({one.name: first_summary() for one in skipped})
     calls = _store_calls(spark, read_inputs(spark, data_dir, jobs, pages), jobs, scratch_folder(spark))
@@ -107,24 +119,56 @@ def harvested_calls(spark: SparkSession, data_dir: str, summaries: bool = True)
 
 
 def all_calls(
-    spark: SparkSession, data_dir: str, output: str | None = None, jobs: Sequence[str] | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    jobs: Sequence[str] | None = None,
+    keywords: Sequence[str] = portal.CALL_KEYWORDS,
+    summary_budget: int = SUMMARY_LENGTH,
 ) -> DataFrame:
     """Run any or all of the six harvest jobs into one typed table, split by job, and return that table.
 
+    A journal's update is a call if its title has one of the `keywords`; a summary may take `summary_budget` characters.
     Only the folders of the jobs that ran are replaced. Unknown job names and input tables with missing or mistyped
     columns are refused before anything is written.
     """
     chosen = jobs_named(jobs)
     tables = sorted({table for job in chosen for table in job.tables})
     concurrently(spark, *(partial(check_table, spark, data_dir, table) for table in tables))
-    return _store_calls(spark, read_inputs(spark, data_dir, chosen), chosen, output_folder(spark, output, "calls"))
+    inputs = read_inputs(spark, data_dir, chosen, keywords=keywords, summary_budget=summary_budget)
+    return _store_calls(spark, inputs, chosen, output_folder(spark, output, "calls"))
+
+
+def custom_harvest(spark: SparkSession, data_dir: str, summary_budget: int = 200) -> DataFrame:
+    """Harvest searches and lists once for every saved keyword set, and catalogs once, all with short summaries.
+
+    Each reader gets the rows of the usual reports, with their own set deciding which updates are calls. Catalogs have
+    no keyword test, so their rows have no `set_id`. The archive is parsed once for all sets.
+    """
+    jobs = [SearchJob, WatchlistJob, CatalogJob]
+    inputs = read_inputs(spark, data_dir, jobs, summary_budget=summary_budget)
+    inputs = replace(inputs, call_test=KeywordSets(read_table(spark, data_dir, "keyword_sets")))
+    columns = ["set_id", *CALL_KEY, "job", "journal", "title", "link", "deadline", "summary"]
+
+    def report_of(job: type[HarvestJob]) -> DataFrame:
+        report = job(inputs).report().withColumn("job", F.lit(job.name))
+        return report.select(*(name if name in report.columns else F.lit(None).alias(name) for name in columns))
+
+    return union_all(concurrently(spark, *(partial(report_of, job) for job in jobs)))
 
 
 def harvest_issues(spark: SparkSession, data_dir: str, jobs: Sequence[str] | None = None) -> DataFrame:
-    """List every target, journal and card that any or all of the six jobs skip or find broken, with the reason."""
+    """List every target, journal and card that any or all of the six jobs skip or find broken, with the reason.
+
+    `url` is the page on which a card stands and `card_pos` its place there; for a line of a list they are the line's
+    address and number.
+    """
     chosen = jobs_named(jobs)
     inputs = read_inputs(spark, data_dir, chosen)
-    return union_all([job(inputs).issues() for job in chosen])
+    started = [job(inputs) for job in chosen]
+    for job in started:
+        job.store_shared_steps()
+    return union_all([job.issues() for job in started])
 
 
 def export_csv(calls: DataFrame, path: str) -> DataFrame:

@@ -1,6 +1,5 @@
 """Harvest of paged journal searches: result pages, then each journal, its updates, and each call's detail page."""
 
-from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
@@ -11,8 +10,9 @@ from callsift.layouts import portal
 from callsift.operators.ordering import keep_first, number_rows
 from callsift.operators.paging import as_numbered_pages, last_unbroken_page
 from callsift.operators.parse import unnest
-from callsift.operators.skew import lookup, spread
-from callsift.plans.harvest.job import HarvestInputs, ListingJob, union_all
+from callsift.operators.skew import fan_out, lookup, spread
+from callsift.plans.harvest.job import ListingJob, union_all
+from callsift.workspace import materialize
 
 VISIT_ORDER = ("page_no", "card_pos", "update_pos")
 
@@ -29,12 +29,7 @@ class SearchJob(ListingJob):
         "deadline": "Prazo de Submissão",
         "summary": "Resumo",
     }
-
-    def __init__(self, inputs: HarvestInputs, editions: Sequence[str] = ()) -> None:
-        """`editions` names columns that divide the pages into states of the archive, all harvested at once."""
-        super().__init__(inputs)
-        self.editions = list(editions)
-        self.key = (*editions, *self.key)
+    tests_titles = True
 
     @cached_property
     def result_pages(self) -> DataFrame:
@@ -50,26 +45,32 @@ class SearchJob(ListingJob):
     def journals(self) -> DataFrame:
         """One row per target and journal card read, with the address of the journal's updates."""
         pages = lookup(self.result_pages, self.paging_stops, [*self.editions, "start_url"], "inner")
-        read = pages.where(F.col("page_no") <= F.col("pages_read")).join(self.targets, "start_url")
-        cards = unnest(spread(read, "target_id", "page_no"), "journal_cards", "card_pos")
+        read = pages.where(F.col("page_no") <= F.col("pages_read"))
+        visits = spread(fan_out(self.targets, read, ["start_url"], "target_id"), "target_id", "page_no")
+        cards = unnest(visits, "journal_cards", "card_pos")
         cards = cards.withColumn("journal_link", prefixed_unless_secure("base", F.col("href"))).drop("href")
         return self._follow(
             cards,
             "journal_link",
             self.pages.where(F.isnotnull("updates_button")),
             resolved(F.col("url"), F.col("updates_button.href")).alias("updates_url"),
+            F.lit(True).alias("has_button"),
         )
 
+    def store_shared_steps(self) -> None:
+        self.journals = materialize(self.journals)
+
     @cached_property
     def call_cards(self) -> DataFrame:
         """One row per target, journal card and call on that journal's updates page."""
-        updates = self.pages.where(F.array_size("update_cards") > 0)
-        calls = portal.calls_among(F.col("update_cards")).alias("calls")
-        return unnest(self._follow(self.journals, "updates_url", updates, calls, how="inner"), "calls", "place")
+        test = self.inputs.call_test
+        updates = test.calls_on(self.pages.select(*self.editions, "url", "update_cards"), "update_cards")
+        found = self._follow(self.journals, "updates_url", updates, *test.keys, "calls", how="inner")
+        return unnest(found, "calls", "place")
 
     @cached_property
     def calls(self) -> DataFrame:
-        target = [*self.editions, "target_id"]
+        *target, _ = self.key
         cards = self.call_cards.where(F.isnotnull("href")).select(
             *target,
             *VISIT_ORDER,
@@ -115,19 +116,22 @@ class SearchJob(ListingJob):
         reason = (
             F.when(F.isnull("journal_link"), "no_journal_link")
             .when(F.isnull("has_journal_page"), "no_journal_page")
-            .when(F.isnull("updates_url"), "no_updates_button")
+            .when(F.isnull("has_button"), "no_updates_button")
+            .when(F.isnull("updates_url"), "no_updates_href")
             .otherwise("no_updates_page")
         )
         broken = self.call_cards.where(F.isnull("href"))
         return union_all(
             [
-                super().issues(),
+                self._failed_targets(),
                 self._issues_of(skipped, "journal", reason, F.col("url"), F.col("card_pos")),
                 self._issues_of(broken, "card", "no_href", F.col("updates_url"), F.col("update_pos")),
             ]
         )
 
-    def _follow(self, rows: DataFrame, link: str, pages: DataFrame, *columns: Column, how: str = "left") -> DataFrame:
+    def _follow(
+        self, rows: DataFrame, link: str, pages: DataFrame, *columns: Column | str, how: str = "left"
+    ) -> DataFrame:
         """Join `columns` of the page at `link`."""
         linked = pages.select(*self.editions, F.col("url").alias(link), *columns)
         return lookup(rows, linked, [*self.editions, link], how)

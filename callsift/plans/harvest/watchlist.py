@@ -19,6 +19,7 @@ class WatchlistJob(HarvestJob):
     tables = ("captures", "crawl_targets", "sites", "watchlists")
     extractors = (portal.journal_name, portal.listed_updates)
     headers = {"journal": "Journal", "title": "Special Issue Title", "link": "Link", "deadline": "Submission Deadline"}
+    tests_titles = True
 
     @cached_property
     def _lines(self) -> DataFrame:
@@ -27,14 +28,13 @@ class WatchlistJob(HarvestJob):
     @cached_property
     def _visits(self) -> DataFrame:
         """One row per line whose page lists calls, with these as an array."""
-        calls = portal.calls_among(F.col("listed_updates")).alias("calls")
-        journals = self.pages.where("is_ok").select("url", F.col("journal_name").alias("journal"), calls)
-        return lookup(self._lines, journals.where(F.array_size("calls") > 0), "url", "inner")
+        journals = self.pages.where("is_ok").select("url", F.col("journal_name").alias("journal"), "listed_updates")
+        return lookup(self._lines, self.inputs.call_test.calls_on(journals, "listed_updates"), "url", "inner")
 
     @cached_property
     def calls(self) -> DataFrame:
         n_calls = F.array_size("calls")
-        visits = scan_in_order(self._visits, ["target_id"], ["line_no"], Scan(running_sums={"upto": n_calls}))
+        visits = scan_in_order(self._visits, self.key[:-1], ["line_no"], Scan(running_sums={"upto": n_calls}))
         calls = unnest(visits.withColumn("earlier", F.col("upto") - n_calls), "calls", "place")
         return calls.withColumns(
             {
@@ -63,10 +63,14 @@ class WatchlistJob(HarvestJob):
     def issues(self) -> DataFrame:
         broken = unnest(self._visits, "calls", "place").where(F.isnull("href"))
         strays = self.inputs.watchlists.join(self.targets, "target_id", "left_anti")
+        lines = lookup(self._lines, self.pages.select("url", "has_page", "is_ok"), "url")
+        has_page = F.col("has_page")
+        failure = F.when(has_page, "bad_status").when(~has_page, "no_response").otherwise("not_captured")
         return union_all(
             [
                 self._issues_of(self.list_sizes.where("is_empty"), "target", "empty_list", F.lit(None)),
                 self._issues_of(strays, "list", "no_target", F.col("file_name")),
+                self._issues_of(lines.where("is_ok IS NOT TRUE"), "journal", failure, F.col("url"), F.col("line_no")),
                 self._issues_of(broken, "card", "no_href", F.col("url"), F.col("update_pos")),
             ]
         )

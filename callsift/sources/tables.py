@@ -19,6 +19,7 @@ SCHEMAS = {
         sheet_id BIGINT, row_no INT, journal STRING, journal_link STRING, kind STRING, title STRING, link STRING,
         deadline STRING, summary STRING, details STRING""",
     "card_labels": "label_id BIGINT, link STRING, is_call BOOLEAN, labeled_at TIMESTAMP_NTZ",
+    "saved_pages": "saved_id BIGINT, url STRING, saved_at TIMESTAMP_NTZ, html STRING",
     "sites": "site_id BIGINT, layout STRING, base_url STRING, site_name STRING",
     "field_rules": f"""
         rule_id BIGINT, layout STRING, field_name STRING, card {SELECTOR_TYPE}, steps ARRAY<{SELECTOR_TYPE}>, nth INT,

@@ -3,7 +3,7 @@ from datetime import date
 from callsift.plans.free_deadlines import free_text_deadlines
 from tests import awkward
 from tests.brute import pages
-from tests.brute.archive import load
+from tests.brute.archive import grouped, load
 from tests.brute.dom import due
 from tests.support import Tables
 
@@ -30,6 +30,28 @@ CASES = {
     "The conference is held on 4 November 2025": None,
     "Our society was founded on 4 May 1990": None,
     "Authors may submit 2 papers. Deadline: ongoing": None,
+    "<h1>Public health</h1><p>Submission deadline: 30 September 2025</p>": date(2025, 9, 30),
+    "<h1>Decision support</h1><p>Submission deadline: 30 September 2025</p>": date(2025, 9, 30),
+    "The submission deadline for the issue on decision support is 30 September 2025.": date(2025, 9, 30),
+    "Submission deadline: 30 June 2025. Notification of acceptance will be sent to the corresponding authors of all "
+    "submitted papers by 1 December 2025.": date(2025, 6, 30),
+    "The submission deadline for this collection on graph learning in medicine and biology is 30 May 2025.": date(
+        2025, 5, 30
+    ),
+    f"The deadline for {'very ' * 300}long titles is 30 May 2025.": date(2025, 5, 30),
+    f"<p>Deadline: 1 July 2025</p><aside>{awkward.update('/2', 'CFP', 'Papers due: 9 July 2026')}</aside>": date(
+        2025, 7, 1
+    ),
+    "<main><p>About the issue</p></main><aside>Submission deadline: 2 July 2025</aside>": date(2025, 7, 2),
+    "Deadline: 15 maart 2026": date(2026, 3, 15),
+    "Срок: 15 марта 2026": date(2026, 3, 15),
+    "<li>1 May 2025 – Submission deadline</li><li>1 August 2025 – Notification</li>": date(2025, 5, 1),
+    "<h3>Submission deadline</h3><p>2 May 2025</p><h3>Publication</h3><p>2 May 2026</p>": date(2025, 5, 2),
+    "Deadline: <del>9 August 2025</del> 3 July 2025": date(2025, 7, 3),
+    "The deadline has been moved from 9 August 2025 to 4 July 2025.": date(2025, 7, 4),
+    "Submissions are open until 5 May 2025. Deadline for submission of the final version: 9 July 2025": date(
+        2025, 5, 5
+    ),
     awkward.post("/1", deadline="Deadline: 1 July 2025"): None,
 }
 
@@ -56,3 +78,13 @@ def test_it_agrees_with_the_fixed_terms_and_finds_more(spark, sample_dir):
     found = {row.url: row.due_date for row in free_text_deadlines(spark, sample_dir).collect()}
     assert found.items() >= by_terms.items()
     assert len(found) > 1.5 * len(by_terms)
+
+
+def test_saved_pages_give_the_deadlines_that_readers_had_in_their_reports(spark, sample_dir):
+    dated = (row for row in load(sample_dir).sheet_values() if due(row.deadline))
+    reported = {
+        link: {due(row.deadline) for row in rows} for link, rows in grouped(dated, lambda row: row.link).items()
+    }
+    found = {row.url: row.due_date for row in free_text_deadlines(spark, sample_dir, saved_pages=True).collect()}
+    known = {page.url for page in load(sample_dir).table("saved_pages") if (page.html or "").strip()} & reported.keys()
+    assert len(known) > 100 and sum(found.get(url) in reported[url] for url in known) >= 0.85 * len(known)

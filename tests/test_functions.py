@@ -116,7 +116,8 @@ def test_searches_in_a_page(spark):
     @extractor()
     def found(page):
         return record(
-            forms=page.first(Selector("h1")).read(lambda h: F.array(h.raw_text, h.text, h.glued_text, h.spaced_text)),
+            forms=page.first(Selector("h1")).read(lambda h: F.array(h.raw_text, h.text, h.glued_text)),
+            outside=page.text_outside([Selector("i"), Selector("a"), Selector(class_exact="b a")]),
             by_token=page.count(Selector("div", "a")),
             by_exact_classes=page.each(Selector(class_exact="b a"), lambda div: div.attr("id")),
             second_link=page.nth(HYPERLINK, 2).text,
@@ -124,9 +125,10 @@ def test_searches_in_a_page(spark):
             absent=page.first(Selector("table")).first(Selector("a")).glued_text,
         )
 
-    html = "<h1> Topic <i>Eta</i></h1><div class='a b'><a href>1</a><div id=inner class=' b\ta'><a>2</a><a href=x>3"
+    html = "<h1> Topic <i>Eta</i></h1>"
+    html += "<div class='a b'><a href>1</a><div id=inner class=' b\ta'><a>2</a><a href=x>3</div>4"
     [row] = extract(spark.createDataFrame([(html,)], "html STRING"), found).collect()
-    assert tuple(row.found) == ([" Topic Eta", "Topic Eta", "TopicEta", " Topic  Eta"], 2, ["inner"], "3", "2", None)
+    assert tuple(row.found) == ([" Topic Eta", "Topic Eta", "TopicEta"], " Topic  4", 2, ["inner"], "3", "2", None)
 
 
 def test_broken_bytes_and_numbers_do_not_stop_the_parser(spark):
