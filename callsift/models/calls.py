@@ -9,7 +9,7 @@ from callsift.functions.links import prefixed
 from callsift.functions.text import words
 from callsift.layouts import portal
 from callsift.models.chance import with_chance
-from callsift.models.common import tagged, terms_of
+from callsift.models.common import N_FEATURES, tagged
 from callsift.operators.ordering import keep_last
 from callsift.operators.pages import current_pages, with_base
 from callsift.operators.parse import unnest
@@ -30,11 +30,7 @@ def call_classifier(
     folder = output_folder(spark, output, "call-classifier")
     pages = current_pages(read_table(spark, data_dir, "captures"), portal.update_cards)
     cards = with_base(unnest(pages, "update_cards", "card_pos"), read_table(spark, data_dir, "sites"))
-    wordings = (
-        cards.where(F.isnotnull("href")).groupBy(prefixed("base", "href").alias("link"), "title", "teaser").count()
-    )
-    # A link can stand on any number of cards; its most common wording speaks for it.
-    links = keep_last(wordings, ["link"], ["count", "title", "teaser"])
+    links = _terms_by_link(cards.where(F.isnotnull("href")).withColumn("link", prefixed("base", "href")))
     verdicts = read_table(spark, data_dir, "card_labels").where(F.isnotnull("is_call"))
     fold = (
         F.when(F.isnull("is_call"), "unlabeled")
@@ -45,8 +41,8 @@ def call_classifier(
         "link",
         fold.alias("fold"),
         F.col("is_call").alias("label"),
-        portal.is_call(F.col("title")).alias("has_keyword"),
-        terms_of(tagged("title", words("title")), words("teaser")),
+        "has_keyword",
+        "terms",
     )
     scored = with_chance(examples, "label", folder, regularization=0.003).withColumn("predicted", F.col("score") >= 0.5)
 
@@ -57,3 +53,16 @@ def call_classifier(
     )
     write_table(accuracy, f"{folder}/accuracy")
     return scored.drop("has_keyword")
+
+
+def _terms_by_link(cards: DataFrame) -> DataFrame:
+    """The `terms` of all cards of each link, and whether any title `has_keyword`.
+
+    A link can stand on any number of cards. Terms are therefore hashed to a fixed range before they are gathered.
+    """
+    terms = F.concat(tagged("title", words("title")), words("teaser"))
+    hashed = F.transform(terms, lambda term: F.pmod(F.xxhash64(term), 4 * N_FEATURES))
+    marks = cards.select("link", "title", "teaser").distinct().withColumn("has_keyword", portal.is_call(F.col("title")))
+    marks = marks.withColumn("term", F.explode_outer(hashed))
+    distinct = marks.groupBy("link", "term").agg(F.max("has_keyword").alias("any"))
+    return distinct.groupBy("link").agg(F.max("any").alias("has_keyword"), F.collect_list("term").alias("terms"))

@@ -1,32 +1,23 @@
 """Estimating the chance of a yes-or-no outcome from terms."""
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from callsift.models.common import stored_copy, term_features
-from callsift.workspace import materialize_measured
-
-MAX_ITERATIONS = 30
+from callsift.models.common import regression, stored_copy, term_features
+from callsift.workspace import materialize
 
 
 def with_chance(rows: DataFrame, outcome: str, folder: str, regularization: float) -> DataFrame:
     """Replace `terms` by `score`, from a logistic regression that sees the `outcome` of the 'train' `fold` only.
 
-    Until that fold has examples of both outcomes there is nothing to learn, and every row gets their smoothed share.
+    One example of each outcome without any term is added. So there is always a model, even if the fold is empty or
+    one-sided, and no score is certain.
     """
-    is_train = F.col("fold") == "train"
-    rows, seen = materialize_measured(rows, all=F.count_if(is_train), yes=F.count_if(is_train & F.col(outcome)))
-    kept = rows.drop("terms").columns
-    if seen["yes"] in (0, seen["all"]):
-        return rows.select(*kept, F.lit((seen["yes"] + 1) / (seen["all"] + 2)).alias("score"))
-
-    # Without standardization the penalty bears hardest on rare terms, which would otherwise memorize single rows.
-    regression = LogisticRegression(
-        labelCol="outcome", regParam=regularization, standardization=False, maxIter=MAX_ITERATIONS, tol=1e-4
-    )
-    examples = rows.where(is_train).select("terms", F.col(outcome).cast("double").alias("outcome"))
-    model = stored_copy(Pipeline(stages=[term_features(seen["all"]), regression]).fit(examples), folder)
-    return model.transform(rows).select(*kept, vector_to_array("probability")[1].alias("score"))
+    rows = materialize(rows)
+    smoothing = rows.sparkSession.range(2, numPartitions=1).select(F.array(), "id")
+    examples = rows.where(F.col("fold") == "train").select("terms", F.col(outcome).cast("double").alias("outcome"))
+    learner = Pipeline(stages=[term_features(), regression("outcome", regularization)])
+    model = stored_copy(learner.fit(examples.union(smoothing)), folder)
+    return model.transform(rows).select(*rows.drop("terms").columns, vector_to_array("probability")[1].alias("score"))

@@ -1,14 +1,14 @@
-"""Storing a fitted model, and the features that several models share."""
+"""Storing a fitted model, and the features and learner that several models share."""
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The vocabulary is broadcast with the model, so its size is fixed.
-VOCABULARY_SIZE = 2**14
-MIN_TERM_SHARE = 0.005
-MIN_TERM_ROWS = 3
+# Every term counts. Hashing them into this many features keeps a model's size fixed.
+N_FEATURES = 2**16
+MAX_ITERATIONS = 30
 
 
 def stored_copy(model: PipelineModel, folder: str) -> PipelineModel:
@@ -22,14 +22,13 @@ def tagged(tag: str, terms: Column) -> Column:
     return F.transform(terms, lambda term: F.concat_ws(":", F.lit(tag), term))
 
 
-def terms_of(*parts: Column) -> Column:
-    """The column `terms`. Every row also gets the empty term, so that the vocabulary is never empty."""
-    return F.concat(F.lit([""]), *parts).alias("terms")
+def term_features() -> HashingTF:
+    """Marks all of a row's `terms` as `features`."""
+    return HashingTF(inputCol="terms", outputCol="features", numFeatures=N_FEATURES, binary=True)
 
 
-def term_features(n_examples: int) -> CountVectorizer:
-    """Learns to mark a row's `terms` as `features`, leaving out those too rare to generalize from."""
-    min_rows = min(max(MIN_TERM_ROWS, n_examples * MIN_TERM_SHARE), n_examples)
-    return CountVectorizer(
-        inputCol="terms", outputCol="features", vocabSize=VOCABULARY_SIZE, minDF=min_rows, binary=True
+def regression(label: str, regularization: float, family: str = "binomial") -> LogisticRegression:
+    """Without standardization the penalty bears hardest on rare terms, which would otherwise memorize single rows."""
+    return LogisticRegression(
+        labelCol=label, family=family, regParam=regularization, standardization=False, maxIter=MAX_ITERATIONS, tol=1e-4
     )

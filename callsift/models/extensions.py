@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from callsift.functions.text import strip, words
 from callsift.layouts import board
 from callsift.models.chance import with_chance
-from callsift.models.common import tagged, terms_of
+from callsift.models.common import tagged
 from callsift.operators.pages import CAPTURE_ORDER, is_ok, read_captures
 from callsift.operators.parse import unnest
 from callsift.plans.history import due_date_observations
@@ -52,7 +52,7 @@ def extension_forecast(
         F.when(first_day < F.lit(test_from), "train").when(first_day < F.lit(recent_from), "test").otherwise("recent")
     )
     days_left = F.date_diff("due_date", first_day)
-    traits = terms_of(
+    traits = F.concat(
         tagged("site", F.array("site_id")),
         tagged("kind", F.array(strip("kind"))),
         tagged("days_left", F.filter(F.lit(DAYS_LEFT_STEPS), lambda step: days_left >= step)),
@@ -65,7 +65,7 @@ def extension_forecast(
         F.col("due_date").alias("first_due"),
         (F.col("latest_due") > F.col("due_date")).alias("extended"),
         fold.alias("fold"),
-        traits,
+        traits.alias("terms"),
     )
     scored = with_chance(examples, "extended", folder, regularization=0.02)
 

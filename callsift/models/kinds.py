@@ -2,20 +2,19 @@
 
 from datetime import date
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import IndexToString, StringIndexer
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import IndexToString, SQLTransformer, StringIndexer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callsift.functions.text import strip, words
 from callsift.layouts import board
-from callsift.models.common import stored_copy, term_features, terms_of
+from callsift.models.common import regression, stored_copy, term_features
 from callsift.operators.pages import current_pages
 from callsift.operators.parse import unnest
 from callsift.sources.sinks import write_table
 from callsift.sources.tables import read_table
-from callsift.workspace import materialize_measured, output_folder
+from callsift.workspace import materialize, output_folder
 
 DEFAULT_TEST_FROM = date(2025, 6, 22)
 
@@ -36,14 +35,10 @@ def call_kind_model(
         .otherwise("test")
     )
     posts = unnest(pages, "post_wordings", "card_pos").select(
-        "url", "card_pos", fold.alias("fold"), given_kind.alias("given_kind"), terms_of(words("wording"))
+        "url", "card_pos", fold.alias("fold"), given_kind.alias("given_kind"), words("wording").alias("terms")
     )
-    is_train = F.col("fold") == "train"
-    posts, counts = materialize_measured(posts, train=F.count_if(is_train))
-    if counts["train"]:
-        predicted = _predict_kinds(posts, counts["train"], folder)
-    else:
-        predicted = posts.withColumn("predicted_kind", F.lit(None).cast("string"))
+    posts = materialize(posts)
+    predicted = stored_copy(_learn_kinds(posts.where(F.col("fold") == "train")), folder).transform(posts)
 
     hit = (F.col("predicted_kind") == F.col("given_kind")).cast("int")
     held_out = predicted.where(F.col("fold") == "test").groupBy("given_kind")
@@ -51,10 +46,11 @@ def call_kind_model(
     return predicted.select("url", "card_pos", "fold", "given_kind", "predicted_kind")
 
 
-def _predict_kinds(posts: DataFrame, n_examples: int, folder: str) -> DataFrame:
-    learner = Pipeline(
-        stages=[StringIndexer(inputCol="given_kind", outputCol="label"), term_features(n_examples), NaiveBayes()]
-    )
-    kinds, features, classifier = stored_copy(learner.fit(posts.where(F.col("fold") == "train")), folder).stages
+def _learn_kinds(examples: DataFrame) -> PipelineModel:
+    """A model that adds `predicted_kind`. Without examples it knows no kind, and adds null."""
+    if examples.isEmpty():
+        return PipelineModel([SQLTransformer(statement="SELECT *, string(null) AS predicted_kind FROM __THIS__")])
+    kinds, features = StringIndexer(inputCol="given_kind", outputCol="label").fit(examples), term_features()
+    classifier = regression("label", 0.01, "multinomial").fit(features.transform(kinds.transform(examples)))
     named = IndexToString(inputCol="prediction", outputCol="predicted_kind", labels=kinds.labels)
-    return named.transform(classifier.transform(features.transform(posts)))
+    return PipelineModel([features, classifier, named])

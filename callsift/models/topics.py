@@ -1,65 +1,53 @@
 """Sorting calls into topics without labels."""
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import PCA, CountVectorizer, Normalizer
+from pyspark.ml.feature import Normalizer
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from callsift.models.common import stored_copy
+from callsift.models.word_vectors import learn_word_vectors, text_vectors
 from callsift.operators.ordering import top_rows
+from callsift.operators.skew import lookup
 from callsift.plans.sheets import call_words
+from callsift.sources.sinks import write_table
 from callsift.workspace import materialize, materialize_counted, output_folder
 
 WORDS_PER_TOPIC = 5
-# Topics are learned from the most common words, apart from those that a larger share of all calls uses.
-TOPIC_VOCABULARY_SIZE = 512
-MAX_WORD_SHARE = 0.15
 
 
 def call_topics(spark: SparkSession, data_dir: str, output: str | None = None, n_topics: int = 12) -> DataFrame:
-    """Sort all known calls into topics learned from title and summary, and name each topic by its typical words."""
-    texts = call_words(spark, data_dir)
-    calls, n_calls = materialize_counted(texts.where(F.size("words") > 0))
-    if model := _learn_topics(calls, n_calls, n_topics):
-        calls = stored_copy(model, output_folder(spark, output, "topics")).transform(calls)
-        calls = materialize(calls.select("link", "words", (F.col("prediction") + 1).alias("topic")))
-    else:
-        calls = calls.withColumn("topic", F.lit(1))
-    # There is one row of typical words per topic, so this broadcast has at most `n_topics` rows.
-    return calls.join(F.broadcast(_typical_words(calls)), "topic").select("link", "topic", "top_words")
-
+    """Sort all known calls into topics learned from title and summary, and name each topic by its typical words.
 
-def _learn_topics(calls: DataFrame, n_calls: int, n_topics: int) -> PipelineModel | None:
-    """Latent semantic analysis and then k-means; None if there is too little to tell calls apart by.
-
-    Two short texts rarely share a word, so k-means on the words themselves ends in one giant cluster. In the space of
-    the main components, texts with words that often occur together lie close.
+    Two short texts rarely share a word, so k-means on the words themselves ends in one giant cluster. It runs instead
+    on vectors in which texts lie close if their words often occur together. Every word counts, and calls with the same
+    words are one text. The stored model is the table `words` and the clusters in `model`.
     """
-    if n_calls <= n_topics:
-        return None
-    vocabulary = CountVectorizer(
-        inputCol="words",
-        outputCol="marks",
-        vocabSize=TOPIC_VOCABULARY_SIZE,
-        maxDF=max(n_calls * MAX_WORD_SHARE, n_topics),
-        binary=True,
-    ).fit(calls)
-    if not vocabulary.vocabulary:
-        return None
-    stages = [
-        vocabulary,
-        Normalizer(inputCol="marks", outputCol="direction"),
-        PCA(inputCol="direction", outputCol="components", k=min(n_topics, len(vocabulary.vocabulary))),
-        Normalizer(inputCol="components", outputCol="features"),
-        KMeans(k=n_topics, seed=1),
-    ]
-    return Pipeline(stages=stages).fit(calls)
+    folder = output_folder(spark, output, "topics")
+    calls = call_words(spark, data_dir).withColumn("words", F.sort_array(F.array_distinct("words")))
+    calls = materialize(calls.where(F.size("words") > 0).withColumn("text", F.xxhash64("words")))
+    texts, n_texts = materialize_counted(calls.select("text", "words").distinct())
+    uses = texts.select("text", F.explode("words").alias("word"))
+
+    word_vectors = write_table(learn_word_vectors(uses, n_texts, n_topics), f"{folder}/words")
+    points = materialize(text_vectors(uses, word_vectors, n_topics))
+    # The origin is one more point, so that there is a model even without any call.
+    origin = spark.range(1, numPartitions=1).select("id", F.array_repeat(F.lit(0.0), n_topics))
+    as_vector = {"vector": array_to_vector("vector")}
+    learner = Pipeline(stages=[Normalizer(inputCol="vector", outputCol="features"), KMeans(k=n_topics, seed=1)])
+    model = stored_copy(learner.fit(points.union(origin).withColumns(as_vector)), folder)
+    topics = model.transform(points.withColumns(as_vector)).select("text", (F.col("prediction") + 1).alias("topic"))
+
+    calls = materialize(lookup(calls, topics, "text"))
+    # There is one row of typical words per topic, so this broadcast has at most `n_topics` rows.
+    return calls.join(F.broadcast(_typical_words(calls)), "topic").select("link", "topic", "top_words")
 
 
 def _typical_words(calls: DataFrame) -> DataFrame:
     """A word is typical of a topic if many of its calls use it and few others do."""
-    uses = calls.select("topic", F.explode(F.array_distinct("words")).alias("word")).groupBy("topic", "word").count()
+    uses = calls.select("topic", F.explode("words").alias("word")).groupBy("topic", "word").count()
     weight = F.pow("count", 2) / F.sum("count").over(Window.partitionBy("word"))
     best = top_rows(uses.withColumn("weight", weight), ["topic"], [F.desc("weight"), "word"], WORDS_PER_TOPIC, "place")
     in_order = F.sort_array(F.collect_list(F.struct("place", "word")))["word"]

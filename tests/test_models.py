@@ -7,10 +7,11 @@ from datetime import datetime
 import pytest
 
 from callsift.models import calls, extensions, kinds, topics
+from tests.awkward import PORTAL, post, update, with_sites
 from tests.brute import history, pages, titles
 from tests.brute.archive import grouped, load
 from tests.brute.dom import words
-from tests.support import Tables, assert_same_rows, stored_rows, write_rows
+from tests.support import Tables, assert_same_rows, at, stored_rows, write_rows
 
 
 def share(flags):
@@ -119,3 +120,43 @@ def test_the_forecast_ranks_extended_calls_higher(spark, large_dir, tmp_path):
     area = share(extended > kept for extended in scores[True] for kept in scores[False])
     assert area >= 0.7
     assert stored_rows(tmp_path / "extension-forecast/quality")[0]["area_under_roc"] == pytest.approx(area, abs=0.01)
+
+
+def boards_with_held_out(folder, held_out_value):
+    """Posts whose wording tells their kind and whether they get extended; the held-out ones all have the given kind."""
+    tables = Tables()
+    for number in range(40):
+        held_out, truth = number >= 30, ["short", "long"][number % 2]
+        outcome = held_out_value if held_out else truth
+        days = ("03-10", "06-25") if held_out else ("01-10", "06-01")
+        for day, deadline in zip(days, ("1 July 2025", "9 July 2025" if outcome == "long" else "1 July 2025")):
+            tables.capture(f"board/{number}", post("/1", truth, deadline, kind=outcome if day > "06" else None), day)
+    return tables.write(folder)
+
+
+@pytest.mark.parametrize(
+    "job, result", [(kinds.call_kind_model, "predicted_kind"), (extensions.extension_forecast, "score")]
+)
+def test_held_out_outcomes_cannot_reach_the_board_models(spark, tmp_path, job, result):
+    one, other = (
+        dict(job(spark, boards_with_held_out(tmp_path / value, value)).select("url", result).collect())
+        for value in ("short", "long")
+    )
+    assert one == pytest.approx(other) and one["board/38"] != one["board/39"]
+
+
+def test_every_wording_of_a_link_counts_however_rare(spark, tmp_path):
+    tables = with_sites()
+    for number in range(42):
+        titles = ["Journal update"] * 3 + ["Contributions invited"] * (number % 2)
+        tables.capture(f"updates/{number}", "".join(update(f"/{number}", title) for title in titles))
+        if number < 40:
+            verdict = {"link": f"{PORTAL}/{number}", "is_call": number % 2 == 1, "labeled_at": at("06-01")}
+            tables.add("card_labels", label_id=number, **verdict)
+    unlabeled = calls.call_classifier(spark, tables.write(tmp_path)).where("fold = 'unlabeled'")
+    assert_same_rows(unlabeled.select("link", "predicted"), [(f"{PORTAL}/40", False), (f"{PORTAL}/41", True)])
+
+
+@pytest.mark.parametrize("job", [calls.call_classifier, kinds.call_kind_model, topics.call_topics])
+def test_a_model_is_stored_even_when_there_is_nothing_to_learn(spark, empty_dir, tmp_path, job):
+    assert job(spark, empty_dir, str(tmp_path)).collect() == [] and list(tmp_path.glob("*/model/stages"))
