@@ -5,7 +5,7 @@ no half-applied batch, a repeated batch only overwrites itself, and a write cost
 must have one writer at a time.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,15 +13,45 @@ from pyspark.sql.types import StructType
 
 from callsift.operators.skew import lookup
 from callsift.sources import files
+from callsift.workspace import materialize_measured
 
 BATCHES_PER_SNAPSHOT = 16
 
 
+def _scan(spark: SparkSession, schema: StructType, folders: list[str]) -> DataFrame:
+    if folders:
+        return spark.read.schema(schema).parquet(*folders)
+    nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
+    return spark.range(0).select(*nulls).limit(0)
+
+
+class PartitionedLog:
+    """A history that only grows, in numbered parts, so that a batch reads just the parts that it needs.
+
+    Nothing is ever rewritten. A batch that is repeated after a crash adds its rows again, so readers drop copies.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, part: Column) -> None:
+        self._spark, self._path, self._schema, self._part = spark, path, StructType.fromDDL(schema), part
+
+    def append(self, rows: DataFrame) -> tuple[DataFrame, set[int]]:
+        """Store rows, and return them with the numbers of the parts that they went to."""
+        rows, found = materialize_measured(rows.select(self._schema.names), parts=F.collect_set(self._part))
+        by_part = rows.withColumn("part", self._part).hint("rebalance", "part")
+        by_part.write.parquet(self._path, mode="append", partitionBy="part")
+        return rows, set(found["parts"])
+
+    def read(self, parts: Iterable[int]) -> DataFrame:
+        folders = [found for part in parts for found in files.matching(self._spark, f"{self._path}/part={part}")]
+        return _scan(self._spark, self._schema, folders)
+
+
 class BatchTable:
     """The rows of all batches, combined by `merge` if given. Merging in several steps must equal merging in one.
 
-    Every so many batches the merged rows are stored as a snapshot. Earlier folders are not read after that and can be
-    left to the storage's retention rules.
+    Every so many batches the merged rows are stored as a snapshot, and earlier folders are not read after that. Those
+    that this writer made are removed one snapshot later, which leaves running readers time to finish. The few that an
+    earlier run left behind are for the storage's retention rules.
     """
 
     def __init__(
@@ -36,6 +66,7 @@ class BatchTable:
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._merge = merge
         self._batches_per_snapshot = batches_per_snapshot
+        self._own_folders = files.OwnFolders(spark)
 
     def last_batch(self) -> int | None:
         return max(self._committed("batch"), default=None)
@@ -48,6 +79,7 @@ class BatchTable:
         earlier = self._live_folders(before=batch)
         # A snapshot leaves out the newest batch, which may still be repeated with other rows.
         if len(earlier) >= self._batches_per_snapshot:
+            self._own_folders.remove_all_but([*earlier, *self._live_folders(before=None)])
             self._store(self._merged(earlier), f"snapshot-{batch - 1}")
         return self._store(rows.select(self.schema.names), f"batch-{batch}")
 
@@ -60,14 +92,12 @@ class BatchTable:
         return self._scanned(self._live_folders(before))
 
     def _store(self, rows: DataFrame, name: str) -> DataFrame:
+        self._own_folders.make(f"{self.path}/{name}")
         rows.write.options(**files.MARK_COMMIT).parquet(f"{self.path}/{name}", mode="overwrite")
         return self._scanned([f"{self.path}/{name}"])
 
     def _scanned(self, folders: list[str]) -> DataFrame:
-        if folders:
-            return self.spark.read.schema(self.schema).parquet(*folders)
-        nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
-        return self.spark.range(0).select(*nulls).limit(0)
+        return _scan(self.spark, self.schema, folders)
 
     def _merged(self, folders: list[str]) -> DataFrame:
         rows = self._scanned(folders)

@@ -1,7 +1,7 @@
 """The few file-system calls that Spark's readers and writers do not offer, on whatever store the cluster uses."""
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
@@ -32,6 +32,25 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return file_system.exists(marker)
 
 
+class OwnFolders:
+    """Folders that this object has made. Only those can be removed through it; one that was there before never is."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._made: set[str] = set()
+
+    def make(self, path: str) -> None:
+        file_system, location = _locate(self._spark, path)
+        if not file_system.exists(location) and file_system.mkdirs(location):
+            self._made.add(path)
+
+    def remove_all_but(self, needed: Iterable[str]) -> None:
+        for path in self._made.difference(needed):
+            file_system, location = _locate(self._spark, path)
+            file_system.delete(location, True)
+            self._made.remove(path)
+
+
 def _make_new_folder(spark: SparkSession, parent: str):
     file_system, location = _locate(spark, f"{parent}/scratch-{uuid.uuid4().hex}")
     file_system.mkdirs(location)

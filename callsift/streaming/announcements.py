@@ -34,7 +34,7 @@ class BoardMatches(AppendingJob):
     schema = "capture_id BIGINT, card_pos INT, set_id BIGINT, title STRING, link STRING, deadline STRING"
 
     def rows(self, captures: DataFrame) -> DataFrame:
-        boards = first_arrivals(read_captures(captures.where(is_ok()), board.board_posts, "capture_id"), "capture_id")
+        boards = read_captures(captures.where(is_ok()), board.board_posts, "capture_id").dropDuplicates(["capture_id"])
         posts = unnest(boards, "board_posts", "card_pos").select("capture_id", "card_pos", "title", "link", "deadline")
         return match_titles(posts, read_table(self.spark, self.data_dir, "keyword_sets")).drop("first_term")
 

@@ -5,6 +5,7 @@ Spark state should run with the RocksDB state store, as `build_session` sets it.
 """
 
 from itertools import pairwise
+from math import ceil
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -67,15 +68,23 @@ class StreamJob:
     def replay(
         cls, spark: SparkSession, data_dir: str, output: str | None = None, deliveries: int = REPLAY_DELIVERIES
     ) -> DataFrame:
-        """Feed the whole archive to the job in order of arrival, stopping and restarting it after each delivery."""
-        folder = output_folder(spark, output, cls.name)
+        """Feed the whole archive to the job in several deliveries.
+
+        An archive of enough files is streamed where it lies. One of fewer is cut up in order of arrival into an inbox,
+        and the job is stopped and restarted after each delivery.
+        """
+        folder, archive = output_folder(spark, output, cls.name), table_path(data_dir, "captures")
         captures = read_table(spark, data_dir, "captures")
         # Adaptive execution does not shrink a stream's shuffles, and each state partition writes files in each batch.
-        needed = files.total_bytes(spark, table_path(data_dir, "captures")) // ARCHIVE_BYTES_PER_STATE_PARTITION
+        needed = files.total_bytes(spark, archive) // ARCHIVE_BYTES_PER_STATE_PARTITION
         partitions = min(max(needed, spark.sparkContext.defaultParallelism), int(spark.conf.get(PARTITIONS_SETTING)))
-        for arrived in _in_order_of_arrival(captures, deliveries):
-            arrived.write.parquet(f"{folder}/inbox", mode="append")
-            cls(spark, data_dir, folder).catch_up(f"{folder}/inbox", state_partitions=partitions)
+        if (n_files := len(captures.inputFiles())) >= deliveries:
+            per_batch = ceil(n_files / deliveries)
+            cls(spark, data_dir, folder).catch_up(archive, files_per_batch=per_batch, state_partitions=partitions)
+        else:
+            for arrived in _in_order_of_arrival(captures, deliveries):
+                arrived.write.parquet(f"{folder}/inbox", mode="append")
+                cls(spark, data_dir, folder).catch_up(f"{folder}/inbox", state_partitions=partitions)
         return cls(spark, data_dir, folder).result()
 
 

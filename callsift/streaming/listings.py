@@ -1,7 +1,8 @@
 """Live views of listings: what they show now, how their deadlines move, and which detail page belongs to a card.
 
 A late capture can revise earlier results, which Spark's own stateful joins and windows cannot do without a bound on
-lateness. So these jobs store what they extract, and each batch works out again only the keys that it touches.
+lateness. So these jobs store what they extract, and each batch reads only the part of that history which it can
+affect and works out again only the keys that it touches.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,11 +16,13 @@ from callsift.operators.pages import CAPTURE_ORDER, is_ok, read_captures, with_b
 from callsift.operators.parse import extract, unnest, worth_parsing
 from callsift.operators.skew import lookup
 from callsift.plans.history import due_date_observations
-from callsift.sources.batch_table import BatchTable, KeyedTable
+from callsift.sources import files
+from callsift.sources.batch_table import BatchTable, KeyedTable, PartitionedLog
 from callsift.sources.tables import read_table
 from callsift.streaming.job import RevisingJob
 
 PAIRING_MINUTES = 60
+BUCKETS_PER_CORE = 4
 
 
 class CurrentListings(RevisingJob):
@@ -40,8 +43,7 @@ class CurrentListings(RevisingJob):
         return keep_last(listings, ["url"], CAPTURE_ORDER)
 
     def changes(self, captures: DataFrame) -> DataFrame:
-        listings = read_captures(captures, library.library_items, "url", *CAPTURE_ORDER)
-        return listings
+        return read_captures(captures, library.library_items, "url", *CAPTURE_ORDER)
 
     def apply(self, listings: DataFrame, batch: int) -> None:
         self._listings.commit(batch, self._latest(listings.where(F.array_size("library_items") > 0)))
@@ -52,7 +54,10 @@ class CurrentListings(RevisingJob):
 
 
 class DeadlineChanges(RevisingJob):
-    """Every move of a board post's due date. A new wording of the same day is none."""
+    """Every move of a board post's due date. A new wording of the same day is none.
+
+    Observations are kept in buckets by board. The size of the cluster at the first start fixes their number.
+    """
 
     name = "deadline-changes"
     observation_schema = "url STRING, link STRING, fetched_at TIMESTAMP_NTZ, capture_id BIGINT, due_date DATE"
@@ -63,16 +68,20 @@ class DeadlineChanges(RevisingJob):
 
     def __init__(self, spark: SparkSession, data_dir: str, folder: str) -> None:
         super().__init__(spark, data_dir, folder)
-        self._observations = BatchTable(spark, f"{folder}/observations", self.observation_schema)
+        prefix = f"{folder}/observations-in-"
+        fixed = (int(path.rpartition("-")[2]) for path in files.matching(spark, f"{prefix}*"))
+        n_buckets = next(fixed, BUCKETS_PER_CORE * spark.sparkContext.defaultParallelism)
+        bucket = F.pmod(F.xxhash64("url"), n_buckets)
+        self._observations = PartitionedLog(spark, f"{prefix}{n_buckets}", self.observation_schema, bucket)
         self._changes = KeyedTable(spark, f"{folder}/result", self.schema, self.post)
 
     def changes(self, captures: DataFrame) -> DataFrame:
-        boards = read_captures(captures.where(is_ok()), board.post_deadlines, "url", *CAPTURE_ORDER)
-        return boards
+        return read_captures(captures.where(is_ok()), board.post_deadlines, "url", *CAPTURE_ORDER)
 
     def apply(self, boards: DataFrame, batch: int) -> None:
-        arrived = self._observations.commit(batch, due_date_observations(unnest(boards, "post_deadlines", "card_pos")))
-        touched = lookup(self._observations.read(), arrived.select(self.post).distinct(), self.post, "left_semi")
+        posts = unnest(boards, "post_deadlines", "card_pos")
+        arrived, buckets = self._observations.append(due_date_observations(posts))
+        touched = lookup(self._observations.read(buckets), arrived.select(self.post).distinct(), self.post, "left_semi")
         old, new = F.col("old_due"), F.col("due_date")
         steps = scan_in_order(touched.distinct(), self.post, CAPTURE_ORDER, Scan(previous={"old_due": new}))
         changes = steps.where(new != old).withColumn("direction", F.when(new > old, "extended").otherwise("shortened"))
@@ -83,7 +92,10 @@ class DeadlineChanges(RevisingJob):
 
 
 class CardDetails(RevisingJob):
-    """Each catalog card with the first ok capture of its link within an hour after the listing, or with none."""
+    """Each catalog card with the first ok capture of its link within an hour after the listing, or with none.
+
+    Events are kept by day of fetching, and a batch reads only its own days and those next to them.
+    """
 
     name = "card-details"
     event_schema = "link STRING, fetched_at TIMESTAMP_NTZ, is_detail BOOLEAN, capture_id BIGINT, summary STRING"
@@ -93,7 +105,8 @@ class CardDetails(RevisingJob):
 
     def __init__(self, spark: SparkSession, data_dir: str, folder: str) -> None:
         super().__init__(spark, data_dir, folder)
-        self._events = BatchTable(spark, f"{folder}/events", self.event_schema)
+        day = F.unix_date(F.to_date("fetched_at"))
+        self._events = PartitionedLog(spark, f"{folder}/events", self.event_schema, day)
         self._pairs = BatchTable(spark, f"{folder}/result", self.schema, self._earliest_partners)
 
     @staticmethod
@@ -113,18 +126,14 @@ class CardDetails(RevisingJob):
         cards = F.transform(
             F.array_compact("catalog_hrefs"), lambda href: event(prefixed("base", href), F.lit(None).cast("string"))
         )
-        events = pages.select(*CAPTURE_ORDER, F.inline(F.array_append(cards, event(F.col("url"), summary))))
-        return events
+        return pages.select(*CAPTURE_ORDER, F.inline(F.array_append(cards, event(F.col("url"), summary))))
 
     def apply(self, events: DataFrame, batch: int) -> None:
         time, reach = F.col("fetched_at"), minutes(PAIRING_MINUTES)
-        arrived = self._events.commit(batch, events)
+        arrived, days = self._events.append(events)
+        around = self._events.read({day + shift for day in days for shift in (-1, 0, 1)})
         spans = arrived.groupBy("link").agg((F.min(time) - reach).alias("start"), (F.max(time) + reach).alias("end"))
-        nearby = (
-            lookup(self._events.read(), spans, "link", "inner")
-            .where(time.between(F.col("start"), F.col("end")))
-            .distinct()
-        )
+        nearby = lookup(around, spans, "link", "inner").where(time.between(F.col("start"), F.col("end"))).distinct()
         # Looking ahead in time order finds each card's partner without pairing all cards and details of a busy link.
         detail = F.when(F.col("is_detail"), F.struct(*CAPTURE_ORDER, "summary"))
         order = ["fetched_at", "is_detail", "capture_id"]

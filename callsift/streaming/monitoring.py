@@ -7,7 +7,7 @@ from callsift.functions.times import hour_of, minutes
 from callsift.operators.ordering import keep_last
 from callsift.operators.pages import is_ok
 from callsift.sources.batch_table import BatchTable, KeyedTable
-from callsift.streaming.job import RevisingJob, first_arrivals
+from callsift.streaming.job import RevisingJob
 
 BLOCKING_STATUSES = (403, 429)
 LATE_AFTER_MINUTES = 60
@@ -18,7 +18,7 @@ def _requests(captures: DataFrame) -> DataFrame:
     outcomes = captures.select(
         "capture_id", "site_id", "fetched_at", "stored_at", "status", "elapsed_ms", is_ok().alias("is_ok")
     )
-    return first_arrivals(outcomes, "capture_id")
+    return outcomes.dropDuplicates(["capture_id"])
 
 
 class FetchHealth(RevisingJob):
@@ -34,7 +34,7 @@ class FetchHealth(RevisingJob):
         self._hours = KeyedTable(spark, f"{folder}/result", self.schema, ["site_id", "window_start"])
 
     def changes(self, captures: DataFrame) -> DataFrame:
-        hours = (
+        return (
             _requests(captures)
             .groupBy("site_id", hour_of("fetched_at").alias("window_start"))
             .agg(
@@ -46,7 +46,6 @@ class FetchHealth(RevisingJob):
                 F.avg("elapsed_ms").alias("mean_elapsed_ms"),
             )
         )
-        return hours
 
     def apply(self, hours: DataFrame, batch: int) -> None:
         self._hours.replace(batch, hours)
@@ -78,7 +77,7 @@ class CrawlSessions(RevisingJob):
     def changes(self, captures: DataFrame) -> DataFrame:
         minute = F.minute("fetched_at")
         slot = hour_of("fetched_at") + minutes(minute - minute % SESSION_GAP_MINUTES)
-        slots = (
+        return (
             _requests(captures)
             .groupBy("site_id", slot.alias("slot"))
             .agg(
@@ -88,7 +87,6 @@ class CrawlSessions(RevisingJob):
                 F.count_if(~F.col("is_ok")).alias("n_failed"),
             )
         )
-        return slots
 
     def apply(self, changed_slots: DataFrame, batch: int) -> None:
         sites = self._slots.commit(batch, changed_slots).select("site_id").distinct()

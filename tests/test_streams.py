@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from callsift.sources.batch_table import PartitionedLog
 from callsift.streaming import announcements, listings, monitoring, monitoring_sql
 from tests import awkward
 from tests.brute import history
@@ -82,3 +83,31 @@ def test_a_late_capture_takes_over_a_deadline_change(spark, tmp_path):
         tables.capture(awkward.BOARD, awkward.post("/1", deadline=deadline), day)
     results = results_after_each(spark, listings.DeadlineChanges, tables, tmp_path)
     assert [[change.capture_id for change in changes] for changes in results] == [[], [2], [3]]
+
+
+@pytest.mark.parametrize("stream, n_parts", [(listings.DeadlineChanges, 1), (listings.CardDetails, 3)])
+def test_a_small_batch_reads_only_its_own_part_of_the_history(spark, tmp_path, monkeypatch, stream, n_parts):
+    tables, parts_read, read = awkward.with_sites(), [], PartitionedLog.read
+    for day in (*range(10, 30), 20):
+        tables.capture(f"{awkward.BOARD}/{day}", awkward.post("/1", deadline="1 May 2025"), f"01-{day}")
+
+    def noting(log, parts):
+        rows = read(log, parts)
+        parts_read.append({path.rpartition("/")[0] for path in rows.inputFiles()})
+        return rows
+
+    monkeypatch.setattr(PartitionedLog, "read", noting)
+    for number, captures in enumerate((tables.rows["captures"][:-1], tables.rows["captures"][-1:])):
+        write_rows(tmp_path / "inbox" / f"{number}.parquet", "captures", captures)
+        stream(spark, tables.write(tmp_path), str(tmp_path / "output")).catch_up(str(tmp_path / "inbox"))
+    assert len(parts_read[0]) > len(parts_read[1]) == n_parts
+
+
+def test_an_archive_of_many_files_is_streamed_where_it_lies(spark, awkward_dir, tmp_path):
+    for part in range(4):
+        write_rows(
+            tmp_path / "captures.parquet" / f"{part}.parquet", "captures", awkward.build().rows["captures"][part::4]
+        )
+    result = listings.stream_current_listings(spark, str(tmp_path), str(tmp_path))
+    assert_same_rows(result, history.stream_current_listings(load(awkward_dir)))
+    assert not (tmp_path / "current-listings" / "inbox").exists()
