@@ -1,6 +1,5 @@
 """The catalog report, kept current as captures arrive."""
 
-from collections.abc import Iterable
 from datetime import date
 from functools import partial
 
@@ -10,24 +9,25 @@ from pyspark.sql import functions as F
 from callsift.functions.links import prefixed
 from callsift.operators.ordering import keep_last
 from callsift.operators.pages import CAPTURE_ORDER, latest_captures, with_base
-from callsift.operators.skew import lookup
-from callsift.plans.archive import Arrivals, monthly_arrivals
+from callsift.operators.skew import fan_out, lookup
 from callsift.plans.harvest.catalog import CatalogJob
-from callsift.plans.harvest.job import CALL_KEY, HarvestInputs
+from callsift.plans.harvest.job import HarvestInputs
 from callsift.sources.batch_table import BatchTable, KeyedTable
 from callsift.sources.tables import read_table
-from callsift.workspace import concurrently, materialize, output_folder, scratch_scope
+from callsift.workspace import concurrently, materialize, materialize_measured, output_folder, scratch_scope
 
 REPORT_SCHEMA = """
     target_id BIGINT, pos INT, title STRING, journal STRING, deadline STRING, link STRING, summary STRING,
     changed_in DATE"""
+PAGE_COLUMNS = ("url", *CAPTURE_ORDER, "has_page", "catalog_cards", "catalog_summary")
 
 
 class CatalogRefresh:
     """Applies months of arrivals to a stored report.
 
-    Only the arrivals are parsed, and only the targets whose listing or detail pages are among them are worked out
-    again. A month's commit to the report, numbered YYYYMM, is also the record that it has been applied.
+    Only the arrivals are parsed, and a target is worked out again only for the months in which its listing or one of
+    its detail pages arrived. All pending months are worked out in one plan and then committed in order. A month's
+    commit to the report, numbered YYYYMM, is also the record that it has been applied.
     """
 
     def __init__(self, spark: SparkSession, targets: DataFrame, folder: str) -> None:
@@ -35,72 +35,76 @@ class CatalogRefresh:
         self._targets = targets.where(F.col("job") == CatalogJob.name)
         self.report = KeyedTable(spark, f"{folder}/report", REPORT_SCHEMA, ["target_id"])
 
-    def catch_up(self, months: Iterable[Arrivals]) -> None:
-        """Apply the months in order, from the last applied one on; that one may have grown and is done again.
-
-        While the report is revised for one month, the next is already being parsed.
-        """
-        last_applied, revisions = self.report.last_batch() or 0, []
-        for arrivals in months:
-            if _batch_number(arrivals.month) >= last_applied:
-                (pages, fetched), *_ = concurrently(self._spark, partial(self._parse, arrivals), *revisions)
-                revisions = [partial(self._revise, arrivals.month, pages, fetched)]
-        for revise in revisions:
-            revise()
-
-    def _parse(self, arrivals: Arrivals) -> tuple[BatchTable, DataFrame]:
-        extracted = latest_captures(arrivals.captures, *CatalogJob.extractors)
-        pages = BatchTable(self._spark, f"{self._folder}/pages", extracted.schema, _latest)
-        return pages, pages.commit(_batch_number(arrivals.month), extracted).select("url")
-
-    def _revise(self, month: date, pages: BatchTable, fetched: DataFrame) -> None:
-        batch = _batch_number(month)
+    def catch_up(self, captures: DataFrame) -> None:
+        """Apply the months of `stored_at` from the last applied one on; that one may have grown and is done again."""
+        if last_applied := self.report.last_batch():
+            captures = captures.where(F.col("stored_at") >= F.lit(_first_day(last_applied)).cast("timestamp_ntz"))
+        numbered = captures.withColumn("batch", F.year("stored_at") * 100 + F.month("stored_at"))
         with scratch_scope(self._spark):
-            stored = self.report.read(before=batch)
-            touched = materialize(self._touched_targets(stored, fetched))
-            their_pages = materialize(_pages_of(touched, pages.unmerged(before=batch + 1)))
-            fresh = CatalogJob(HarvestInputs(touched, their_pages)).report()
-            changed = _rows_of_changed_targets(stored.join(touched, "target_id", "left_semi"), fresh)
-            self.report.replace(batch, changed.withColumn("changed_in", F.lit(month)), is_row=F.isnotnull("new"))
+            parsed = latest_captures(numbered, *CatalogJob.extractors, within=["batch"]).select("batch", *PAGE_COLUMNS)
+            arrived, found = materialize_measured(parsed, batches=F.collect_set("batch"))
+            if batches := sorted(found["batches"]):
+                self._apply(arrived, batches)
 
-    def _touched_targets(self, stored: DataFrame, fetched: DataFrame) -> DataFrame:
-        listings = self._targets.select("target_id", F.col("start_url").alias("url"))
-        details = stored.select("target_id", F.col("link").alias("url"))
-        hit = lookup(listings.unionByName(details), fetched, "url", "left_semi")
-        return self._targets.join(hit, "target_id", "left_semi")
+    def _apply(self, arrived: DataFrame, batches: list[int]) -> None:
+        pages = BatchTable(self._spark, f"{self._folder}/pages", arrived.schema, _latest)
+        known, stored = pages.unmerged(before=batches[0]).unionByName(arrived), self.report.read(before=batches[0])
 
+        def store_pages() -> None:
+            for batch in batches:
+                pages.commit(batch, arrived.where(F.col("batch") == batch))
 
-def _batch_number(month: date) -> int:
-    return month.year * 100 + month.month
+        changes, _ = concurrently(self._spark, partial(self._changes, stored, known, arrived, batches), store_pages)
+        for batch in batches:
+            rows = changes.where(F.col("batch") == batch).withColumn("changed_in", F.lit(_first_day(batch)))
+            self.report.replace(batch, rows, is_row=F.isnotnull("pos"))
+
+    def _changes(self, stored: DataFrame, known: DataFrame, arrived: DataFrame, batches: list[int]) -> DataFrame:
+        """For each `batch`, all new rows of the targets that it changes; one without a `pos` if it empties them."""
+        addresses = self._targets.select("target_id", "start_url").union(stored.select("target_id", "link"))
+        hit = lookup(addresses.toDF("target_id", "url"), arrived.select("url"), "url", "left_semi")
+        needs = materialize(_needed_addresses(self._targets.join(hit, "target_id", "left_semi"), known))
+        visits = lookup(needs, arrived.select("url", "batch"), "url", "inner").select("target_id", "batch").distinct()
+        pages = _pages_by_batch(known.join(needs, "url", "left_semi"), batches)
+        visits, pages = concurrently(self._spark, partial(materialize, visits), partial(materialize, pages))
+        fresh = CatalogJob(HarvestInputs(self._targets.join(visits, "target_id"), pages, editions=["batch"])).report()
+        return materialize(_changed_states(stored.withColumn("batch", F.lit(0)), fresh, visits))
+
+
+def _first_day(batch: int) -> date:
+    return date(*divmod(batch, 100), 1)
 
 
 def _latest(captures: DataFrame) -> DataFrame:
     return keep_last(captures, ["url"], CAPTURE_ORDER)
 
 
-def _pages_of(targets: DataFrame, captures: DataFrame) -> DataFrame:
-    """The latest captures of the targets' listings, and of all that any stored version of these links to."""
-    listings = targets.withColumnRenamed("start_url", "url").join(captures.select("url", "catalog_cards"), "url")
-    links = F.transform("catalog_cards", lambda card: prefixed("base", card["href"]))
-    wanted = listings.select(F.explode(F.array_append(links, F.col("url"))).alias("url")).distinct()
-    return _latest(captures.join(wanted, "url", "left_semi"))
+def _needed_addresses(targets: DataFrame, known: DataFrame) -> DataFrame:
+    """`target_id` and `url` of the targets' listings, and of all that any known version of these links to."""
+    listings = known.select(F.col("url").alias("start_url"), F.col("catalog_cards.href").alias("hrefs"))
+    links = F.array_append(F.transform("hrefs", lambda href: prefixed("base", href)), F.col("start_url"))
+    return fan_out(targets, listings, ["start_url"], "target_id").select("target_id", F.explode(links).alias("url"))
+
+
+def _pages_by_batch(known: DataFrame, batches: list[int]) -> DataFrame:
+    """The latest capture of each address, as it stands after each of the batches."""
+    from_then_on = F.explode(F.filter(F.lit(batches), lambda batch: batch >= F.col("batch")))
+    return keep_last(known.withColumn("batch", from_then_on), ["batch", "url"], CAPTURE_ORDER)
 
 
-def _rows_of_changed_targets(stored: DataFrame, fresh: DataFrame) -> DataFrame:
-    """All positions of the targets in which any row differs. `new` is null at a position that has vanished."""
-    old, new = (
-        rows.select(*CALL_KEY, F.struct(*CatalogJob.headers).alias(name))
-        for name, rows in (("old", stored), ("new", fresh))
-    )
-    # A target's rows are the cards of one page, so this window cannot outgrow a task.
-    differs = F.bool_or(~F.equal_null("old", "new")).over(Window.partitionBy("target_id"))
-    compared = old.join(new, list(CALL_KEY), "full").withColumn("differs", differs)
-    return compared.where("differs").select(*CALL_KEY, "new.*", "new")
+def _changed_states(stored: DataFrame, fresh: DataFrame, visits: DataFrame) -> DataFrame:
+    state, row = ["target_id", "batch"], F.struct("pos", *CatalogJob.headers).alias("row")
+    rows = stored.select(*state, row).union(fresh.select(*state, row)).union(visits.select(*state, F.lit(None)))
+    # A state is the cards of one page, and a target has one for each month, so neither can outgrow a task.
+    states = rows.repartition("target_id").groupBy(state).agg(F.sort_array(F.collect_list("row")).alias("rows"))
+    before = F.coalesce(F.lag("rows").over(Window.partitionBy("target_id").orderBy("batch")), F.array())
+    changed = states.withColumn("differs", F.col("rows") != before).where("differs AND batch > 0")
+    return changed.select(*state, F.inline_outer("rows"))
 
 
 def incremental_catalog_refresh(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Bring the stored catalog report up to date, month by month. `changed_in` is a target's last month of change."""
     targets = with_base(read_table(spark, data_dir, "crawl_targets"), read_table(spark, data_dir, "sites"))
     refresh = CatalogRefresh(spark, targets, output_folder(spark, output, "catalog-refresh"))
-    refresh.catch_up(monthly_arrivals(read_table(spark, data_dir, "captures")))
+    refresh.catch_up(read_table(spark, data_dir, "captures"))
     return refresh.report.read()
