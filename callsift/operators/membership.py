@@ -10,9 +10,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callsift.functions.text import any_of
+from callsift.workspace import materialize
 
 BITS_PER_VALUE = 16
 BLOCKS_PER_FILE = 10_000
+# The filter of so many values has 128 MB of bits.
+MAX_VALUES_TO_BROADCAST = 1 << 26
 WORDS = [f"word_{number}" for number in range(8)]
 
 
@@ -39,3 +42,14 @@ def probe_filter(rows: DataFrame, value: str, blocks: DataFrame, name: str) -> D
     probes = rows.withColumn("block", _block(value, header.n_blocks if header else 1)).join(blocks, "block", "left")
     misses_a_bit = any_of(F.zeroifnull(word).bitwiseAND(_bit(value, word)) == 0 for word in WORDS)
     return probes.select(*rows.columns, (~misses_a_bit).alias(name))
+
+
+def prefiltered(rows: DataFrame, wanted: DataFrame, value: str, n_wanted: int) -> DataFrame:
+    """Drop, without a shuffle, nearly all rows whose `value` is not among the wanted ones, ahead of an exact join.
+
+    If the filter would be too large to broadcast, all rows stay and the join does all the work.
+    """
+    if n_wanted > MAX_VALUES_TO_BROADCAST:
+        return rows
+    blocks = F.broadcast(materialize(build_filter(wanted, value, n_wanted)))
+    return probe_filter(rows, value, blocks, "_may_be_wanted").where("_may_be_wanted").drop("_may_be_wanted")

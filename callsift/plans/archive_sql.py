@@ -28,3 +28,24 @@ FROM ({LATEST_CAPTURES_SQL}) JOIN (
            min(fetched_at) AS first_fetched_at
     FROM ({DISTINCT_CAPTURES_SQL}) GROUP BY url) USING (url)
 """
+
+ARCHIVE_RETENTION_SQL = """
+WITH distinct_captures AS (
+    SELECT DISTINCT capture_id, url, fetched_at, status, strlen(html) AS html_bytes,
+        coalesce(status = 200 AND html IS NOT NULL, false) AS is_ok
+    FROM captures
+)
+SELECT capture_id, url, fetched_at, status,
+    CASE
+        WHEN row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, capture_id DESC) = 1 THEN 'latest'
+        WHEN is_ok AND row_number() OVER (PARTITION BY url, is_ok ORDER BY fetched_at DESC, capture_id DESC) = 1
+            THEN 'last_ok'
+        WHEN fetched_at >= TIMESTAMP '2025-06-01' THEN 'recent'
+        WHEN row_number() OVER (
+            PARTITION BY url, date_trunc('month', fetched_at) ORDER BY fetched_at DESC, capture_id DESC
+        ) = 1 THEN 'month_end'
+    END AS kept_as,
+    html_bytes
+FROM distinct_captures
+QUALIFY kept_as IS NOT NULL
+"""

@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from callsift.functions.deadlines import due_date
 from callsift.layouts import catalog, generic, portal
+from callsift.operators.membership import prefiltered
 from callsift.operators.ordering import Scan, keep_first, number_runs, scan_in_order
 from callsift.operators.pages import CAPTURE_ORDER, is_ok, read_captures
 from callsift.operators.parse import unnest
 from callsift.sources.sinks import write_table
 from callsift.sources.tables import read_table
-from callsift.workspace import output_folder
+from callsift.workspace import materialize_counted, output_folder
 
 
 def versions(observations: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -38,17 +39,16 @@ def due_date_observations(posts: DataFrame) -> DataFrame:
 def page_versions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Compact the ok captures of each address into its distinct versions, and store one html per version.
 
-    Only a page's text counts. It is compared by its SHA-256, so the history is worked out on narrow rows.
+    Only a page's text counts. It is compared by its SHA-256, so the history is worked out on narrow rows, and
+    captures that start no version are filtered out at the scan.
     """
     captures = read_table(spark, data_dir, "captures").where(is_ok())
     digest = F.struct(F.unhex(F.sha2("content", 256)).alias("sha"), F.length("content").alias("content_chars"))
     contents = read_captures(captures, generic.content, "url", *CAPTURE_ORDER).withColumn("content", digest)
-    history = (
-        versions(contents.distinct(), ["url"], "content")
-        .select("*", "content.content_chars")
-        .drop("content", "replaces")
-    )
-    bodies = captures.select("capture_id", "html").dropDuplicates(["capture_id"])
+    runs = versions(contents.distinct(), ["url"], "content")
+    history, n_versions = materialize_counted(runs.select("*", "content.content_chars").drop("content", "replaces"))
+    bodies = prefiltered(captures.select("capture_id", "html"), history, "capture_id", n_versions)
+    bodies = bodies.dropDuplicates(["capture_id"])
     stored = write_table(history.join(bodies, "capture_id"), output_folder(spark, output, "page-versions"))
     return stored.select(history.columns)
 

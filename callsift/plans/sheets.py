@@ -3,12 +3,15 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from callsift.functions.arrays import record
 from callsift.functions.text import is_filled, strip, words
 from callsift.operators.ordering import Scan, scan_in_order
 from callsift.plans.harvest.job import CALL_KEY
 from callsift.plans.harvest.run import harvested_calls
+from callsift.sources import files
 from callsift.sources.batch_table import KeyedTable
 from callsift.sources.sheets import ROW_KEY, cell_value, read_sheet_values
+from callsift.sources.sinks import write_table
 from callsift.sources.tables import read_table
 from callsift.workspace import materialize, output_folder
 
@@ -21,6 +24,7 @@ REGISTRY_SCHEMA = """
     link STRING, journal STRING, title STRING, deadline STRING, summary STRING, first_seen TIMESTAMP_NTZ,
     last_seen TIMESTAMP_NTZ, n_sheets BIGINT, n_targets BIGINT"""
 TRACKED_FIELDS = ("title", "deadline")
+HARVESTED_SCHEMA = "link STRING, harvested STRUCT<title: STRING, deadline: STRING>"
 
 
 def sheet_import(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -73,44 +77,68 @@ def call_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return consolidated_calls(spark, data_dir).select("link", words(text).alias("words"))
 
 
-def stored_registry(spark: SparkSession, folder: str) -> KeyedTable:
-    return KeyedTable(spark, folder, REGISTRY_SCHEMA, ["link"])
+class Registry:
+    """One record per call: what the sheets say, overlaid with the titles and deadlines that harvests have brought.
+
+    The two are stored apart, so consolidating the sheets again can never undo a merge.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self._spark, self._sheets_path = spark, f"{folder}/from-sheets"
+        self._harvested = KeyedTable(spark, f"{folder}/from-harvests", HARVESTED_SCHEMA, ["link"])
+
+    def exists(self) -> bool:
+        return files.is_complete(self._spark, self._sheets_path)
+
+    def store_consolidated(self, calls: DataFrame) -> DataFrame:
+        """Replace what the sheets say, and return it."""
+        return write_table(calls, self._sheets_path)
+
+    def read(self) -> DataFrame:
+        return self._overlaid().drop("harvested")
+
+    def merge(self, calls: DataFrame) -> DataFrame:
+        """Upsert the titles and deadlines of harvested calls, and say what happened to each link of either side."""
+        firsts = (F.min_by(name, F.when(is_filled(name), F.struct(*CALL_KEY))).alias(name) for name in TRACKED_FIELDS)
+        incoming = calls.where(is_filled("link")).groupBy("link").agg(F.struct(*firsts).alias("incoming"))
+        stored = self._overlaid().select("link", "harvested", F.struct(*TRACKED_FIELDS).alias("stored"))
+        outcome = (
+            F.when(F.isnull("stored"), "inserted")
+            .when(F.isnull("incoming"), "not_seen")
+            .when(_updated("stored") == F.col("stored"), "unchanged")
+            .otherwise("updated")
+        )
+        merged = materialize(stored.join(incoming, "link", "full").withColumn("outcome", outcome))
+        changes = merged.where(F.col("outcome").isin("inserted", "updated"))
+        self._harvested.replace(self._harvested.next_batch(), changes.withColumn("harvested", _updated("harvested")))
+        old_deadline = F.col("stored.deadline").alias("old_deadline")
+        return merged.withColumn("now", _updated("stored")).select("link", "now.*", old_deadline, "outcome")
+
+    def _overlaid(self) -> DataFrame:
+        sheets = self._spark.read.schema(REGISTRY_SCHEMA).parquet(self._sheets_path)
+        both = sheets.join(self._harvested.read(), "link", "full")
+        return both.withColumns({name: F.coalesce(f"harvested.{name}", name) for name in TRACKED_FIELDS})
+
+
+def _updated(values: str) -> Column:
+    return record(**{name: F.coalesce(f"incoming.{name}", f"{values}.{name}") for name in TRACKED_FIELDS})
 
 
 def call_registry(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Consolidate all sheets into the stored registry: one record per call, with each field's newest real value."""
-    registry = stored_registry(spark, output_folder(spark, output, "registry"))
-    registry.replace(registry.next_batch(), consolidated_calls(spark, data_dir))
-    return registry.read()
-
-
-def merge_into_registry(registry: KeyedTable, calls: DataFrame) -> DataFrame:
-    """Upsert the titles and deadlines of harvested calls by link, and say what happened to each link of either side."""
-    firsts = (F.min_by(name, F.when(is_filled(name), F.struct(*CALL_KEY))).alias(name) for name in TRACKED_FIELDS)
-    incoming = calls.where(is_filled("link")).groupBy("link").agg(F.struct(*firsts).alias("incoming"))
-    stored = registry.read().withColumn("stored", F.struct(*TRACKED_FIELDS))
-    merged = stored.join(incoming, "link", "full").withColumns(
-        {name: F.coalesce(f"incoming.{name}", name) for name in TRACKED_FIELDS}
-    )
-    outcome = (
-        F.when(F.isnull("stored"), "inserted")
-        .when(F.isnull("incoming"), "not_seen")
-        .when(F.struct(*TRACKED_FIELDS) == F.col("stored"), "unchanged")
-        .otherwise("updated")
-    )
-    merged = materialize(
-        merged.withColumns({"old_deadline": F.col("stored.deadline"), "outcome": outcome}).drop("stored", "incoming")
-    )
-    registry.replace(registry.next_batch(), merged.where(F.col("outcome").isin("inserted", "updated")))
-    return merged.select("link", *TRACKED_FIELDS, "old_deadline", "outcome")
+    """Consolidate all sheets into the stored registry: one record per call, with each field's newest real value.
+
+    Returns the consolidated records. What earlier merges brought into the registry stays there.
+    """
+    registry = Registry(spark, output_folder(spark, output, "registry"))
+    return registry.store_consolidated(consolidated_calls(spark, data_dir))
 
 
 def call_registry_merge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge the current harvest into the stored registry, which is first built from the sheets if there is none."""
-    registry = stored_registry(spark, output_folder(spark, output, "registry"))
-    if registry.last_batch() is None:
-        registry.replace(0, consolidated_calls(spark, data_dir))
-    return merge_into_registry(registry, harvested_calls(spark, data_dir, summaries=False))
+    registry = Registry(spark, output_folder(spark, output, "registry"))
+    if not registry.exists():
+        registry.store_consolidated(consolidated_calls(spark, data_dir))
+    return registry.merge(harvested_calls(spark, data_dir, summaries=False))
 
 
 def sheet_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from datetime import date
 
 from callsift.layouts import generic
 from callsift.operators.parse import extract_parsed, unnest
-from callsift.plans import archive, elements, history, sheets
+from callsift.plans import archive, elements, history, retention, sheets
 from callsift.plans.harvest import refresh
 from callsift.sources.tables import read_table
 from tests import awkward
@@ -88,11 +88,39 @@ def test_merging_the_same_harvest_again_changes_nothing(spark, awkward_dir, tmp_
     first = rows_of(sheets.call_registry_merge(spark, awkward_dir, str(tmp_path)))
     second = rows_of(sheets.call_registry_merge(spark, awkward_dir, str(tmp_path)))
     assert {row[-1] for row in second} == {"unchanged", "not_seen"}
-    stored = sheets.stored_registry(spark, f"{tmp_path}/registry").read()
+    stored = sheets.Registry(spark, f"{tmp_path}/registry").read()
     assert_same_rows(stored.select("link", "title", "deadline"), [row[:3] for row in first])
     assert stored.where(stored.link == f"{awkward.PORTAL}/c/a").first().summary == "Old summary"
 
 
+def test_consolidating_the_sheets_again_does_not_undo_a_merge(spark, awkward_dir, tmp_path):
+    consolidated = rows_of(sheets.call_registry(spark, awkward_dir, str(tmp_path)))
+    merged = rows_of(sheets.call_registry_merge(spark, awkward_dir, str(tmp_path)))
+    assert {"updated", "inserted"} <= {row[-1] for row in merged}
+    assert_same_rows(sheets.call_registry(spark, awkward_dir, str(tmp_path)), consolidated)
+    stored = sheets.Registry(spark, f"{tmp_path}/registry").read()
+    assert_same_rows(stored.select("link", "title", "deadline"), [row[:3] for row in merged])
+
+
+def test_thinning_frees_the_space_and_can_be_done_in_steps_or_again(spark, tmp_path):
+    tables = Tables()
+    days = {"01-05": None, "01-20": "month_end", "03-01": None, "03-02": "last_ok", "03-09": "month_end"}
+    days |= {"06-01": "recent", "06-02": "latest"}
+    for day in days:
+        tables.capture("u", day, day, status=200 if day <= "03-02" else 503)
+    thinned = retention.ThinnedArchive(spark, f"{tmp_path}/archive")
+    for _ in range(2):
+        thinned.add(read_table(spark, tables.write(tmp_path), "captures"))
+    for cutoff in (date(2025, 2, 1), retention.DEFAULT_CUTOFF):
+        thinned.thin(cutoff)
+    files = set((tmp_path / "archive").glob("*/*.parquet"))
+    thinned.thin(cutoff)
+    assert set((tmp_path / "archive").glob("*/*.parquet")) == files
+    bodies = [row["html"] for month in {file.parent for file in files} for row in stored_rows(month)]
+    assert sorted(bodies) == list(filter(days.get, days))
+    assert all(days[row.html] == row.kept_as for row in thinned.judged(cutoff).collect())
+
+
 def test_each_stored_version_has_the_html_of_its_first_capture(spark, awkward_dir, tmp_path):
     n_versions = history.page_versions(spark, awkward_dir, str(tmp_path)).count()
     html_of = {capture.capture_id: capture.html for capture in load(awkward_dir).captures}
