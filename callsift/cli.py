@@ -25,11 +25,12 @@ from callsift.plans import (
     keywords,
     link_graph,
     profiles,
+    retention,
     rule_repair,
     sheets,
     watchlists,
 )
-from callsift.plans.harvest import backfill, diagnostics, refresh, reports, resume, run
+from callsift.plans.harvest import backfill, diagnostics, refresh, reports, resume, run, target_files
 from callsift.session import build_session
 from callsift.sources.sinks import write_table
 from callsift.streaming import announcements, listings, monitoring
@@ -69,8 +70,10 @@ COMMANDS = (
     reports.library_report,
     reports.homepage_report,
     run.all_calls,
+    run.custom_harvest,
     run.harvest_issues,
     run.report_csv_export,
+    target_files.target_report_files,
     resume.harvest_resume,
     backfill.search_report_backfill,
     refresh.incremental_catalog_refresh,
@@ -81,12 +84,14 @@ COMMANDS = (
     diagnostics.watchlist_coverage,
     archive.capture_ingest,
     archive.page_store_upsert,
+    retention.archive_retention,
     history.page_versions,
     history.deadline_history,
     history.call_lifetimes,
     watchlists.watchlist_urls,
     watchlists.watchlist_audit,
     watchlists.watchlist_cleanup,
+    watchlists.watchlist_suggestions,
     watchlists.journal_directory,
     sheets.sheet_import,
     sheets.call_registry,

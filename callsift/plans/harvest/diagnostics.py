@@ -11,27 +11,29 @@ from callsift.plans.harvest.job import CALL_FIELDS, CALL_KEY, HarvestInputs, Lis
 from callsift.plans.harvest.run import JOBS, harvested_calls, read_inputs, read_pages
 from callsift.plans.harvest.search import SearchJob
 from callsift.plans.harvest.watchlist import WatchlistJob
+from callsift.sources.sinks import write_csv
 from callsift.sources.tables import read_table
-from callsift.workspace import materialize
+from callsift.workspace import materialize, output_folder
 
 # Jobs whose listings are never empty unless the site has changed.
 STRICT_JOBS = ("catalog", "library")
-TARGETS_NAMED_IN_ERROR = 100
+TARGETS_SHOWN_IN_ERROR = 100
 
 
 class EmptyListingError(RuntimeError):
-    """Listings that must have cards have none. `targets` holds all their rows; the message names the first."""
+    """Listings that must have cards have none. All are stored in the CSV folder `path`, and read back as `targets`."""
 
-    def __init__(self, targets: DataFrame) -> None:
-        named = [row.target_id for row in targets.orderBy("target_id").take(TARGETS_NAMED_IN_ERROR)]
-        super().__init__(f"{targets.count()} listings have no card, among them those of targets {named}")
-        self.targets = targets
+    def __init__(self, targets: DataFrame, path: str) -> None:
+        shown = [row.target_id for row in targets.orderBy("target_id").take(TARGETS_SHOWN_IN_ERROR)]
+        super().__init__(f"{targets.count()} listings have no card. {path} names all their targets, starting {shown}")
+        self.targets, self.path = targets, path
 
 
-def target_outcomes(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+def target_outcomes(spark: SparkSession, data_dir: str, strict: bool = False, output: str | None = None) -> DataFrame:
     """Check every target's entry page against its job's gates and name the first that fails.
 
-    With `strict`, a catalog or library listing without a card raises `EmptyListingError`.
+    With `strict`, catalog and library listings without a card are stored in `<output>/empty-listings`, and
+    `EmptyListingError` is raised if there are any.
     """
     jobs = [job for job in JOBS.values() if issubclass(job, ListingJob)]
     pages = read_pages(spark, data_dir, [job.listing for job in jobs])
@@ -39,8 +41,9 @@ def target_outcomes(spark: SparkSession, data_dir: str, strict: bool = False) ->
     if strict:
         outcomes = materialize(outcomes)
         empty = outcomes.where(F.col("job").isin(*STRICT_JOBS) & (F.col("outcome") != "ok"))
-        if not empty.isEmpty():
-            raise EmptyListingError(empty)
+        path = output_folder(spark, output, "empty-listings")
+        if not (stored := write_csv(empty.orderBy("target_id"), path)).isEmpty():
+            raise EmptyListingError(stored, path)
     return outcomes
 
 

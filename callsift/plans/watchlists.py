@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from callsift.functions.links import is_web_address
+from callsift.functions.text import strip
 from callsift.layouts import portal
 from callsift.operators.pages import latest_captures
 from callsift.operators.parse import unnest_present
 from callsift.operators.skew import lookup
+from callsift.operators.suggestions import suggest_items
 from callsift.plans.link_graph import redirect_walks
 from callsift.sources.sinks import write_records
 from callsift.sources.tables import read_table
@@ -15,6 +17,7 @@ from callsift.sources.watchlists import listed_urls, read_watchlists
 from callsift.workspace import materialize, output_folder
 
 GONE_STATUSES = (404, 410)
+BYTE_ORDER_MARK = "\N{BOM}"
 
 
 def watchlist_urls(spark: SparkSession, data_dir: str, list_folder: str | None = None) -> DataFrame:
@@ -66,26 +69,44 @@ def watchlist_cleanup(
 ) -> DataFrame:
     """Propose a clean copy of every list, written as text in one folder per target, and say what became of each line.
 
-    A moved journal gets the address at which its redirects end. Lines that are no web address, that redirect in a
-    circle, whose page is gone for good or that repeat an earlier journal are dropped. A passing failure drops nothing.
+    A moved journal gets the address at which its redirects end, and a byte order mark is removed. Lines that are no web
+    address, that redirect in a circle, whose page is gone for good or that repeat an earlier journal are dropped and
+    have no `clean_url`. A passing failure drops nothing.
     """
-    latest = materialize(
-        latest_captures(read_table(spark, data_dir, "captures")).select("url", "redirect_to", "status")
-    )
-    lines = listed_urls(read_watchlists(spark, data_dir, list_folder))
-    lines = lines.join(redirect_walks(latest).withColumnRenamed("node", "url"), "url", "left")
-    lines = lines.withColumn("new_url", F.coalesce("target", "url"))
-    lines = lookup(lines, latest.select(F.col("url").alias("new_url"), "status"), "new_url")
-    action = (
-        F.when(~is_web_address(F.col("url")), "drop_junk")
+    verdicts = materialize(judge_lines(read_watchlists(spark, data_dir, list_folder), fetch_outcomes(spark, data_dir)))
+    folder = output_folder(spark, output, "clean-lists")
+    write_records(verdicts.dropna(subset="clean_url"), folder, F.col("clean_url"), ["line_no"], split_by=["target_id"])
+    return verdicts
+
+
+def watchlist_suggestions(
+    spark: SparkSession, data_dir: str, list_folder: str | None = None, count: int = 10
+) -> DataFrame:
+    """Suggest the journals with an ok page that each cleaned list lacks, by what other lists watch beside its own."""
+    outcomes = fetch_outcomes(spark, data_dir)
+    journals = judge_lines(read_watchlists(spark, data_dir, list_folder), outcomes).select("target_id", "clean_url")
+    alive = outcomes.where("is_ok").select(F.col("url").alias("item"))
+    suggested = suggest_items(journals.dropna().toDF("basket", "item"), alive, count)
+    return suggested.withColumnsRenamed({"basket": "target_id", "item": "url"})
+
+
+def fetch_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the latest capture of each address went."""
+    latest = latest_captures(read_table(spark, data_dir, "captures"))
+    return materialize(latest.select("url", "redirect_to", "status", "is_ok"))
+
+
+def judge_lines(watchlists: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """The `action` that the cleanup takes on each line, and the `clean_url` that it leaves."""
+    lines = listed_urls(watchlists).withColumn("node", strip(F.ltrim("url", F.lit(BYTE_ORDER_MARK))))
+    lines = lines.join(redirect_walks(outcomes), "node", "left").withColumn("clean_url", F.coalesce("target", "node"))
+    lines = lookup(lines, outcomes.select(F.col("url").alias("clean_url"), "status"), "clean_url")
+    fault = (
+        F.when(~is_web_address(F.col("node")), "drop_junk")
         .when(~F.col("has_ended"), "drop_loop")
         .when(F.col("status").isin(*GONE_STATUSES), "drop_gone")
-        .when(F.row_number().over(Window.partitionBy("target_id", "new_url").orderBy("pos")) > 1, "drop_repeat")
-        .when(F.col("has_ended"), "move")
-        .otherwise("keep")
     )
-    new_url = F.when(F.col("action").isin("keep", "move"), F.col("new_url")).alias("new_url")
-    verdicts = materialize(lines.withColumn("action", action).select("target_id", "line_no", "url", "action", new_url))
-    folder = output_folder(spark, output, "clean-lists")
-    write_records(verdicts.dropna(subset="new_url"), folder, F.col("new_url"), ["line_no"], split_by=["target_id"])
-    return verdicts
+    is_repeat = F.row_number().over(Window.partitionBy("target_id", "clean_url", fault).orderBy("pos")) > 1
+    action = F.coalesce(fault, F.when(is_repeat, "drop_repeat").when(F.col("has_ended"), "move").otherwise("keep"))
+    clean_url = F.when(F.col("action").isin("keep", "move"), F.col("clean_url")).alias("clean_url")
+    return lines.withColumn("action", action).select("target_id", "line_no", "url", "action", clean_url)

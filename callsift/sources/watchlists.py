@@ -19,14 +19,19 @@ def read_watchlist_files(spark: SparkSession, folder: str) -> DataFrame:
     """A folder of UTF-8 list files in the shape of the `watchlists` table.
 
     The last number in a file's name ties it to a target, as in `journals-17.txt`. Any other file gets a negative id
-    that follows from its name.
+    that follows from its name. Files that would share a target are refused.
     """
     file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
     numbered = F.regexp_extract(file_name, "([0-9]+)[^0-9]*$", 1).try_cast("long")
     target_id = F.coalesce(numbered, -F.shiftrightunsigned(F.xxhash64(file_name), 1))
-    return spark.read.text(folder, wholetext=True).select(
+    lists = spark.read.text(folder, wholetext=True).select(
         target_id.alias("target_id"), file_name.alias("file_name"), F.col("value").alias("body")
     )
+    claims = lists.groupBy("target_id").agg(F.min("file_name"), F.max("file_name"), F.count("*").alias("n_files"))
+    if clash := claims.where(F.col("n_files") > 1).first():
+        shared_id, one, other, _ = clash
+        raise ValueError(f"The list files {one!r} and {other!r} both name target {shared_id}; give each its own number")
+    return lists
 
 
 def listed_urls(watchlists: DataFrame) -> DataFrame:

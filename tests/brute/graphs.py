@@ -22,6 +22,31 @@ def redirect_chains(archive):
             ]
 
 
+def suggested_items(baskets, eligible, count):
+    holders = {item: {name for name in baskets if item in baskets[name]} for item in set().union(*baskets.values())}
+    for name, own in baskets.items():
+        scored = []
+        for other in (holders.keys() & eligible) - own:
+            shares = [
+                len(holders[item] & holders[other]) / (len(holders[item]) * len(holders[other])) ** 0.5 for item in own
+            ]
+            scored += [(other, sum(shares), sum(map(bool, shares)))] * any(shares)
+        best = sorted(scored, key=lambda one: (-round(one[1], 9), one[0]))[:count]
+        yield from ((name, place, *one) for place, one in enumerate(best, 1))
+
+
+def watchlist_suggestions(archive):
+    ends = {chain[0]: chain[1] for chain in redirect_chains(archive)}
+    gone = {url for url, capture in archive.latest.items() if capture.status in (404, 410)}
+
+    def journals(target_id):
+        lines = (line.lstrip("\N{BOM}").strip() for line in archive.listed(target_id))
+        return {ends.get(url, url) for url in lines if url.startswith(("http://", "https://"))} - gone - {None}
+
+    alive = {url for url, page in archive.pages.items() if page.ok}
+    return suggested_items({target_id: journals(target_id) for target_id in archive.lists}, alive, 10)
+
+
 def nearest_roots(roots, successors):
     reached = frontier = {root: (0, root) for root in roots}
     while frontier:

@@ -19,6 +19,13 @@ REPORT_FIELDS = {
     "library": "journal title link details".split(),
     "homepage": "title link deadline".split(),
 }
+HEADERS = {
+    "search": "Nome do Jornal,Link do Jornal,Título do Update,Link do Update,Prazo de Submissão,Resumo",
+    "watchlist": "Journal,Special Issue Title,Link,Submission Deadline",
+    "catalog": "Título,Revista,Submission Deadline,Link,Resumo",
+    "board": "Tipo,Título,Link,Resumo,Deadline",
+    "library": "Revista,Titulo,Link,detalhes",
+}
 JOURNAL_CARD, SECTION = "li.app-card-open", "div[id=open+special+issues]"
 TODAY = date(2025, 7, 1)
 
@@ -43,23 +50,23 @@ def journals_of(archive, target):
             yield page_no, pos, heading.text, link, None if button is None else resolve(link, button)
 
 
-def _search(archive, target):
+def _search(archive, target, is_call=pages.is_call, budget=500):
     rows = {}
     for _, _, journal, journal_link, updates_url in journals_of(archive, target):
-        for _, title, href, is_call, deadline, status in pages.cards_of(archive.dom(updates_url)):
-            if is_call and href is not None:
+        for _, title, href, _, deadline, status in pages.cards_of(archive.dom(updates_url)):
+            if is_call(title) and href is not None:
                 link = archive.base(target) + href
                 shown = {
                     "found": deadline,
                     "not_in_card": Absent("Prazo não encontrado na descrição inicial"),
                     "missing": either(pages.detail_of(archive.dom(link))[1], Absent("Prazo não claramente definido")),
                 }
-                summary = either(pages.portal_summary_of(archive.dom(link))[0], Absent("Resumo não disponível"))
+                summary = either(pages.portal_summary_of(archive.dom(link), budget)[0], Absent("Resumo não disponível"))
                 rows.setdefault(link, (journal, journal_link, title, link, shown[status], summary))
     return rows.values()
 
 
-def _watchlist(archive, target):
+def _watchlist(archive, target, is_call=pages.is_call):
     for dom in (archive.dom(url, must_be_ok=True) for url in archive.listed(target.target_id)):
         journal = either(pages.masthead_of(dom), Absent("Nome do journal não encontrado"))
         for item in dom.one("ul[data-test=updates]").all("li.c-list-bullets"):
@@ -67,18 +74,18 @@ def _watchlist(archive, target):
             deadline = Absent("Não há prazo de submissão" + " claramente definido" * bool(teaser))
             if re.search("Submission [Dd]eadline:", teaser.text or ""):
                 deadline = pages.term_and_deadline(teaser.text, ["submission deadline:"])[1]
-            if pages.is_call(anchor.text):
+            if is_call(anchor.text):
                 yield journal, anchor.text, joined(archive.base(target), anchor.href), deadline
 
 
-def _catalog(archive, target):
+def _catalog(archive, target, budget=500):
     for card in archive.dom(target.start_url).all("li.publication"):
         notes, line = card.all("div.text-s"), card.one("p.publication-text")
         deadlines = [note.one("strong").text for note in notes if "Submission deadline:" in note.text]
         mentions = filter(None, (re.search("(?s)Submission.*", note.text) for note in notes))
         deadlines += [mention[0].rpartition(":")[2].strip() for mention in mentions]
         link = joined(archive.base(target), card.one("a.anchor").href)
-        summary, origin = pages.catalog_summary_of(archive.dom(link))
+        summary, origin = pages.catalog_summary_of(archive.dom(link), budget)
         if link is not None and link not in archive.pages:
             summary = "Erro ao acessar o link"
         yield (
@@ -206,6 +213,62 @@ def target_outcomes(archive):
         yield target.target_id, target.job, outcome, len(cards), capture.status, capture.fetched_at
 
 
+def _search_issues(archive, target):
+    for page_no, pos, _, link, updates_url in journals_of(archive, target):
+        gates = {
+            "no_journal_link": link is None,
+            "no_journal_page": link not in archive.pages,
+            "no_updates_button": not archive.dom(link).one("a[data-test=view-all-updates-button]"),
+            "no_updates_href": updates_url is None,
+            "no_updates_page": updates_url not in archive.pages,
+        }
+        for reason in [gate for gate, fails in gates.items() if fails][:1]:
+            yield "journal", reason, f"{target.start_url}{page_no}", pos
+        for update_pos, _, href, is_call, *_ in pages.cards_of(archive.dom(updates_url)):
+            if is_call and href is None:
+                yield "card", "no_href", updates_url, update_pos
+
+
+def _watchlist_issues(archive, target):
+    if not archive.listed(target.target_id):
+        yield "target", "empty_list", None, None
+    for line_no, line in enumerate(re.split("\r\n|\r|\n", archive.lists.get(target.target_id, "")), 1):
+        url, capture = line.strip(), archive.latest.get(line.strip())
+        if url and not (capture and capture.ok):
+            reason = "not_captured" if not capture else "no_response" if capture.html is None else "bad_status"
+            yield "journal", reason, url, line_no
+        updates = archive.dom(url, must_be_ok=True).one("ul[data-test=updates]").all("li.c-list-bullets")
+        for pos, anchor in enumerate((update.one(pages.UPDATE_LINK) for update in updates), 1):
+            if pages.is_call(anchor.text) and anchor.href is None:
+                yield "card", "no_href", url, pos
+
+
+def harvest_issues(archive):
+    entries = {target.target_id: either(*archive.entries(target)) for target in archive.targets}
+    for target_id, job, outcome, *_ in target_outcomes(archive):
+        if outcome != "ok":
+            yield target_id, job, "target", outcome, entries[target_id], None
+    for job, issues_of in (("search", _search_issues), ("watchlist", _watchlist_issues)):
+        for target in archive.of_job(job):
+            yield from ((target.target_id, job, *issue) for issue in issues_of(archive, target))
+    for call in calls(archive):
+        if call.link is None and call.job != "watchlist":
+            yield call.target_id, call.job, "card", "no_href", call.start_url, call.pos
+    watched = {target.target_id for target in archive.of_job("watchlist")}
+    for file in archive.table("watchlists"):
+        if file.target_id not in watched:
+            yield file.target_id, "watchlist", "list", "no_target", file.file_name, None
+
+
+def target_report_files(archive):
+    for target in (target for target in archive.targets if target.job in HEADERS):
+        rows = list(HARVESTS[target.job](archive, target))
+        is_ok_board = target.job == "board" and target.start_url in archive.pages and archive.pages[target.start_url].ok
+        if rows or is_ok_board or target.job in ("search", "watchlist"):
+            for number, cells in enumerate([HEADERS[target.job].split(","), *rows]):
+                yield target.target_id, number, *(cell or "" for cell in cells), *[None] * (6 - len(cells))
+
+
 def search_report_backfill(archive):
     for day in (date(2025, 3, 1), date(2025, 5, 1), date(2025, 7, 1)):
         yield from (

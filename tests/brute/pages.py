@@ -23,8 +23,8 @@ def term_and_deadline(text, terms):
     return None, None
 
 
-def within_budget(texts):
-    return [text for place, text in enumerate(texts, 1) if len("".join(texts[:place])) <= 500]
+def within_budget(texts, budget):
+    return [text for place, text in enumerate(texts, 1) if len("".join(texts[:place])) <= budget]
 
 
 def cards_of(dom):
@@ -39,27 +39,29 @@ def detail_of(dom):
     return term_and_deadline(dom.one("div.app-page-content").text, [*CARD_TERMS, "submission system closes:"])
 
 
-def portal_summary_of(dom):
+def portal_summary_of(dom, budget=500):
     if not dom.one(".c-list-bullets"):
         return None, None
     classes = "c-list-bullets app-content-page app-coremedia-content-page"
     container = next((div for div in dom.all("div") if div.classes == classes), NOTHING)
     texts = iter([p.text for p in container.all("p")])
-    if kept := within_budget([next(texts, text) if text.lower().startswith(PORTAL_LABELS) else text for text in texts]):
+    wanted = [next(texts, text) if text.lower().startswith(PORTAL_LABELS) else text for text in texts]
+    if kept := within_budget(wanted, budget):
         return " ".join(kept), "container"
     general = [p.text for p in dom.all("p") if all(label not in p.text.lower() for label in PORTAL_LABELS)]
     summary = " ".join(general[:3])
-    return (summary[:500] + "..." * (len(summary) > 500), "generic") if general else (None, "none")
+    return (summary[:budget] + "..." * (len(summary) > budget), "generic") if general else (None, "none")
 
 
-def catalog_summary_of(dom):
+def catalog_summary_of(dom, budget=500):
     container = dom.one("div.cfp-item")
     if not container:
         return "Resumo não encontrado", "no_container"
     texts = [p.glued for p in container.all("p")]
-    if kept := within_budget([text for text in texts if all(label not in text for label in CATALOG_LABELS.split("|"))]):
+    wanted = [text for text in texts if all(label not in text for label in CATALOG_LABELS.split("|"))]
+    if kept := within_budget(wanted, budget):
         return " ".join(kept), "container"
-    return (dom.one("p").glued[:500], "first_paragraph") if dom.one("p") else ("Resumo não disponível", "none")
+    return (dom.one("p").glued[:budget], "first_paragraph") if dom.one("p") else ("Resumo não disponível", "none")
 
 
 def masthead_of(dom):

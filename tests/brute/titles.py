@@ -3,6 +3,7 @@
 import math
 from collections import Counter
 from fractions import Fraction
+from functools import partial
 from itertools import combinations
 
 from tests.brute import harvest
@@ -43,6 +44,22 @@ def first_term(keyword_set, title):
     return min(hits, key=lambda hit: hit[0])[1] if hits else None
 
 
+def custom_harvest(archive):
+    for chosen in archive.table("keyword_sets"):
+        matches = partial(first_term, chosen)
+        for target in archive.of_job("search"):
+            for pos, (journal, _, *rest) in enumerate(harvest.HARVESTS["search"](archive, target, matches, 200), 1):
+                yield chosen.set_id, target.target_id, pos, "search", journal, *rest
+        for target in archive.of_job("watchlist"):
+            for pos, row in enumerate(harvest.HARVESTS["watchlist"](archive, target, matches), 1):
+                yield chosen.set_id, target.target_id, pos, "watchlist", *row, None
+    for target in archive.of_job("catalog"):
+        for pos, (title, journal, deadline, link, summary) in enumerate(
+            harvest.HARVESTS["catalog"](archive, target, 200), 1
+        ):
+            yield None, target.target_id, pos, "catalog", journal, title, link, deadline, summary
+
+
 def keyword_digest(archive):
     calls = list(harvest.open_calls(archive))
     for keyword_set in archive.table("keyword_sets"):

@@ -51,6 +51,6 @@ def empty_dir(spark, tmp_path_factory):
     return awkward.Tables().write(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.fixture(params=["awkward_dir", pytest.param("sample_dir", marks=pytest.mark.slow)])
+@pytest.fixture(params=["awkward_dir", "small_dir", pytest.param("sample_dir", marks=pytest.mark.slow)])
 def data_dir(request):
     return request.getfixturevalue(request.param)

@@ -22,6 +22,7 @@ BRUTE_FORCE = {f"{job}_report": partial(harvest.report, job=job) for job in harv
 STATEMENTS = {
     "capture_ingest": archive_sql.CAPTURE_INGEST_SQL,
     "page_store_upsert": archive_sql.PAGE_STORE_SQL,
+    "archive_retention": archive_sql.ARCHIVE_RETENTION_SQL,
     "watchlist_urls": watchlists_sql.WATCHLIST_URLS_SQL,
     "watchlist_audit": watchlists_sql.WATCHLIST_AUDIT_SQL,
     "sheet_import": sheets_sql.SHEET_IMPORT_SQL,

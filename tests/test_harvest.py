@@ -1,5 +1,6 @@
 """What the harvest jobs store, refuse and recover from."""
 
+import csv
 from collections import Counter
 from datetime import date
 
@@ -9,12 +10,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from callsift.plans import frontier, keywords, watchlists
-from callsift.plans.harvest import backfill, diagnostics, reports, resume, run
+from callsift.plans.harvest import backfill, diagnostics, reports, resume, run, target_files
 from callsift.sources.tables import SchemaError
 from tests import awkward
 from tests.awkward import BOARD, CATALOG, LIBRARY, PORTAL
 from tests.brute import harvest
-from tests.brute.archive import load
+from tests.brute.archive import grouped, load
 from tests.support import assert_same_rows, rows_of, stored_rows, stored_text
 
 # For each job: its stored headers, the first rows of its report worked out by hand, and its issues by reason.
@@ -41,7 +42,7 @@ EXPECTED = {
             ["One", "Special issue Delta", f"{PORTAL}/u/2", "Não há prazo de submissão claramente definido"],
             ["One", "Call for papers Eps", f"{PORTAL}/u/3", "Não há prazo de submissão"],
         ],
-        "empty_list no_target no_href",
+        "empty_list no_target no_href not_captured bad_status no_response",
     ),
     "catalog": (
         ["Título", "Revista", "Submission Deadline", "Link", "Resumo"],
@@ -49,7 +50,7 @@ EXPECTED = {
             ["Zeta", "Z", "9 Sep 2025", f"{CATALOG}/x", "Hellobigworld contact"],
             ["Theta", "T", "1 Oct", "Link não encontrado", "Resumo não encontrado"],
         ],
-        "no_url not_captured no_cards",
+        "no_url not_captured no_cards no_href",
     ),
     "board": (
         ["Tipo", "Título", "Link", "Resumo", "Deadline"],
@@ -65,7 +66,7 @@ EXPECTED = {
             ["Journal J", "Theta", f"{LIBRARY}/toc/1", "Volume 1"],
             ["Revista não encontrada", "", LIBRARY, "Data não encontrada"],
         ],
-        "no_cards",
+        "no_cards no_href",
     ),
     "homepage": (
         ["Title", "Link", "Deadline"],
@@ -158,12 +159,15 @@ def test_issues_say_where_the_fault_lies(spark, awkward_dir):
     }
 
 
-def test_strict_mode_names_the_empty_listings(spark, awkward_dir, empty_dir):
+def test_strict_mode_names_all_empty_listings(spark, awkward_dir, empty_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(diagnostics, "TARGETS_SHOWN_IN_ERROR", 2)
     outcomes = harvest.target_outcomes(load(awkward_dir))
     failing = [row[0] for row in outcomes if row[1] in ("catalog", "library") and row[2] != "ok"]
     with pytest.raises(diagnostics.EmptyListingError) as raised:
-        diagnostics.target_outcomes(spark, awkward_dir, strict=True)
-    assert str(failing) in str(raised.value)
+        diagnostics.target_outcomes(spark, awkward_dir, strict=True, output=str(tmp_path))
+    assert str(failing[:2]) in str(raised.value) and f"{tmp_path}/empty-listings" in str(raised.value)
+    stored = [line.partition(",")[0] for line in stored_text(tmp_path / "empty-listings").splitlines()]
+    assert [int(cell) for cell in stored if cell != "target_id"] == failing and len(failing) > 2
     diagnostics.target_outcomes(spark, empty_dir, strict=True)
 
 
@@ -205,10 +209,48 @@ def test_list_files_without_a_number_are_kept_apart(spark, tmp_path):
     assert len({row.target_id for row in rows if row.target_id < 0}) == len(rows) == 2
 
 
+def test_list_files_that_name_the_same_target_are_refused(spark, tmp_path):
+    for subject in ("physics", "biology"):
+        (tmp_path / f"{subject}-2025.txt").write_text(f"{PORTAL}/{subject}\n")
+    with pytest.raises(ValueError, match="'biology-2025.txt' and 'physics-2025.txt' both name target 2025"):
+        watchlists.watchlist_urls(spark, "unused", list_folder=str(tmp_path))
+
+
+def test_a_journal_behind_a_byte_order_mark_stays_and_can_be_suggested(spark, tmp_path):
+    tables = awkward.with_sites()
+    one, two, old, gone = (f"{PORTAL}/{name}" for name in ("one", "two", "old", "gone"))
+    for url, others in ((one, {}), (two, {}), (old, {"redirect_to": two}), (gone, {"status": 404})):
+        tables.capture(url, "page", **others)
+    for target_id, body in enumerate([f"\N{BOM}{one}\n{old}\n{gone}", two], 1):
+        tables.add("watchlists", target_id=target_id, file_name="list.txt", body=body)
+    data_dir = tables.write(tmp_path)
+    cleaned = watchlists.watchlist_cleanup(spark, data_dir).where("target_id = 1").select("action", "clean_url")
+    assert_same_rows(cleaned, [("keep", one), ("move", two), ("drop_gone", None)])
+    assert_same_rows(watchlists.watchlist_suggestions(spark, data_dir), [(2, 1, one, 0.5**0.5, 1)])
+
+
+def test_keywords_and_summary_budget_can_be_chosen(spark, awkward_dir):
+    calls = run.all_calls(spark, awkward_dir, jobs=["search", "catalog"], keywords=["BETA", ""], summary_budget=9)
+    summarized = calls.where("job = 'search' AND summary IS NOT NULL").select("title", "summary").distinct()
+    assert_same_rows(summarized, [("Special Issue Beta", "One. Two....")])
+    assert calls.where("title = 'Zeta'").agg(F.max(F.length("summary"))).first()[0] == 9
+
+
+def test_each_target_gets_one_csv_file_that_a_new_run_replaces(spark, awkward_dir, empty_dir, tmp_path):
+    target_files.target_report_files(spark, awkward_dir, str(tmp_path))
+    records = grouped(harvest.target_report_files(load(awkward_dir)), lambda record: record[0])
+    for target_id, expected in records.items():
+        [file] = (tmp_path / f"target-reports/target_id={target_id}").glob("part-*")
+        with file.open(encoding="utf-8", newline="") as lines:
+            assert list(csv.reader(lines)) == [[cell for cell in record[2:] if cell is not None] for record in expected]
+    assert min(map(len, records.values())) == 1
+    assert target_files.target_report_files(spark, empty_dir, str(tmp_path)).collect() == []
+
+
 def test_a_cleaned_list_follows_moves_and_drops_what_is_useless(spark, awkward_dir, tmp_path):
     verdicts = watchlists.watchlist_cleanup(spark, awkward_dir, str(tmp_path))
     actions = verdicts.where(F.col("target_id").isin(9, 11)).orderBy("target_id", "line_no").select("action")
-    expected = "keep keep drop_repeat drop_junk drop_gone keep drop_junk move drop_repeat drop_loop drop_junk keep"
+    expected = "keep keep drop_repeat drop_junk drop_gone keep keep drop_repeat drop_repeat drop_loop drop_junk keep"
     assert [row.action for row in actions.collect()] == expected.split()
     assert stored_text(tmp_path / "clean-lists/target_id=11") == f"{PORTAL}/j/1\n{PORTAL}/new\n"
 

@@ -1,16 +1,20 @@
 """Properties of the plans that matter on large and skewed tables."""
 
 import re
+import time
 
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from callsift.layouts import board
-from callsift.operators import ordering
+from callsift.layouts import board, catalog, library, portal
+from callsift.operators import membership, ordering
 from callsift.operators.pages import latest_captures, read_captures
+from callsift.operators.parse import extract
 from callsift.operators.skew import lookup
+from callsift.plans.harvest import run
 from callsift.sources import tables
+from tests import awkward
 from tests.brute.archive import load
 from tests.support import assert_same_rows
 from tests.test_against_brute_force import BRUTE_FORCE, JOBS
@@ -62,6 +66,54 @@ def test_results_stay_the_same_when_groups_are_cut_into_blocks(spark, awkward_di
     assert_same_rows(JOBS[name](spark, awkward_dir), BRUTE_FORCE[name](load(awkward_dir)))
 
 
+@pytest.mark.parametrize("job, card", [("library", awkward.library_item("/1")), ("board", awkward.post("/1"))])
+def test_targets_that_share_a_listing_are_spread_over_all_tasks(spark, as_if_large, tmp_path, job, card):
+    tables = awkward.with_sites()
+    for _ in range(200):
+        tables.target(job, "shared")
+    tables.capture("shared", card * 50)
+    cards = run.JOBS[job](run.read_inputs(spark, tables.write(tmp_path), [run.JOBS[job]])).entry_cards
+    sizes = [size for _, size in cards.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 10_000 and max(sizes) <= 1.9 * 10_000 / min(spark.sparkContext.defaultParallelism, 8)
+
+
+NOTES = "Guest editors", "Submission deadline: <strong>1 May</strong>"
+CARDS = {
+    "catalog": (catalog.catalog_cards, awkward.publication("/1", "Call", "Journal", *NOTES)),
+    "catalog without a journal or date": (catalog.catalog_cards, awkward.publication("/1", "Call", None, NOTES[0])),
+    "board without a summary": (board.board_posts, awkward.post("/1", deadline="1 May")),
+    "library without details": (library.library_items, awkward.library_item("/1", rest=awkward.anchor("/j", "J"))),
+    "update without a text": (portal.update_cards, awkward.update("/1", "CFP")),
+}
+
+
+@pytest.mark.parametrize("kind", CARDS)
+def test_unclosed_cards_cost_little_more_than_closed_ones(spark, kind):
+    cards, closed = CARDS[kind]
+
+    def read(card):
+        page = spark.range(1, numPartitions=1).select(
+            F.repeat(F.lit(card), F.col("id").cast("int") + 20_000).alias("html")
+        )
+        started = time.perf_counter()
+        [found] = extract(page, cards).select(F.size(cards.name), F.xxhash64(cards.name)).collect()
+        return time.perf_counter() - started, found
+
+    (closed_time, expected), (open_time, found) = (
+        min(read(card), read(card)) for card in (closed, closed.rpartition("</")[0])
+    )
+    assert found == expected and found[0] == 20_000 and open_time <= 3 * closed_time + 1
+
+
+def test_captures_that_are_not_wanted_are_dropped_before_any_shuffle(spark, as_if_large, plan_of, monkeypatch):
+    captures, wanted = spark.range(100_000), spark.range(0, 100_000, 100)
+    likely = membership.prefiltered(captures, wanted, "id", 1000)
+    assert "Exchange hashpartitioning" not in plan_of(likely)
+    assert likely.where("id % 100 = 0").count() == 1000 and likely.count() < 1500
+    monkeypatch.setattr(membership, "MAX_VALUES_TO_BROADCAST", 999)
+    assert membership.prefiltered(captures, wanted, "id", 1000) is captures
+
+
 @pytest.fixture
 def plans_of_job(spark, small_dir, plan_of, monkeypatch):
     """The plans of all tables that a job writes, and of its result."""
