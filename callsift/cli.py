@@ -2,7 +2,7 @@
 
 import argparse
 import inspect
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 from fractions import Fraction
 from types import UnionType
@@ -159,10 +159,10 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
         )
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="callsift", description="Harvest calls for papers from captured web pages.")
+def build_parser(commands: Sequence[Callable] = COMMANDS) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="callsift", description="Run a job on a folder of input tables.")
     subcommands = parser.add_subparsers(required=True, metavar="JOB")
-    for job in COMMANDS:
+    for job in commands:
         about = inspect.getdoc(job)
         command = subcommands.add_parser(
             job.__name__, help=about.partition("\n")[0], description=about, argument_default=argparse.SUPPRESS
@@ -176,8 +176,8 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, commands: Sequence[Callable] = COMMANDS) -> None:
+    options = vars(build_parser(commands).parse_args(arguments))
     job, save, show = (options.pop(name) for name in ("job", "save", "show"))
     rows = job(build_session(), **options)
     if save:

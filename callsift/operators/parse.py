@@ -62,7 +62,11 @@ class Extractor:
 
     def with_options(self, **options) -> "Extractor":
         """The same column, read with other keyword arguments."""
-        return Extractor(update_wrapper(partial(self.read, **options), self.read), self.only_with)
+        return self.read_by(partial(self.read, **options))
+
+    def read_by(self, read: Callable[[Page], Column]) -> "Extractor":
+        """A stand-in under the same name, for jobs that need only a part of the column."""
+        return Extractor(update_wrapper(partial(read), self.read), self.only_with)
 
     @cached_property
     def built(self) -> _Built:

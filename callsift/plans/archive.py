@@ -14,8 +14,9 @@ from callsift.operators.pages import CAPTURE_ORDER, is_ok
 from callsift.sources import files
 from callsift.sources.batch_table import BatchTable
 from callsift.sources.tables import SCHEMAS, read_table
-from callsift.workspace import output_folder
+from callsift.workspace import materialize, output_folder
 
+CAPTURES_PER_LANE = 5000
 SHELVED_SCHEMA = f"{SCHEMAS['captures']}, n_copies BIGINT, html_bytes BIGINT, verdict STRING, shelf STRING"
 PAGE_RECORD_SCHEMA = """
     url STRING, capture_id BIGINT, fetched_at TIMESTAMP_NTZ, status INT, html STRING,
@@ -30,10 +31,16 @@ def capture_ingest(spark: SparkSession, data_dir: str, output: str | None = None
     """
     folder = output_folder(spark, output, "ingested")
     captures = read_table(spark, data_dir, "captures")
-    kept = (F.any_value(name).alias(name) for name in captures.columns if name != "capture_id")
-    distinct = captures.groupBy("capture_id").agg(*kept, F.count("*").alias("n_copies"))
+    lanes = materialize(captures.groupBy("site_id").agg(F.ceil(F.count("*") / CAPTURES_PER_LANE).alias("n_lanes")))
+    rows = captures.withColumn("is_new", F.lit(True))
     if files.matching(spark, f"{folder}/shelf=*"):
-        distinct = distinct.join(spark.read.schema(SHELVED_SCHEMA).parquet(folder), "capture_id", "left_anti")
+        known = spark.read.schema(SHELVED_SCHEMA).parquet(folder).selectExpr("site_id", "capture_id", "false AS is_new")
+        rows = rows.unionByName(known, allowMissingColumns=True)
+    # One shuffle brings copies together, gathers a small site in few files and splits a large one over many tasks.
+    dealt = rows.join(lanes, "site_id").withColumn("lane", F.pmod(F.xxhash64("capture_id"), "n_lanes"))
+    copies = dealt.repartition("site_id", "lane").groupBy("site_id", "lane", "capture_id")
+    kept = (F.any_value(name).alias(name) for name in captures.drop("site_id", "capture_id").columns)
+    distinct = copies.agg(*kept, F.count("*").alias("n_copies"), F.every("is_new").alias("is_new")).where("is_new")
 
     verdict = (
         F.when(F.isnull("layout"), "unknown_site")
@@ -47,10 +54,9 @@ def capture_ingest(spark: SparkSession, data_dir: str, output: str | None = None
         distinct.join(read_table(spark, data_dir, "sites").select("site_id", "layout"), "site_id", "left")
         .withColumns({"html_bytes": F.octet_length("html").cast("long"), "verdict": verdict})
         .withColumn("shelf", F.when(F.col("verdict") == "accepted", "archive").otherwise("quarantine"))
-        .drop("layout")
+        .drop("layout", "lane", "is_new")
     )
-    # Rebalancing gathers a small site in few files and still splits a large one over many tasks.
-    checked.hint("rebalance", "shelf", "site_id").write.parquet(folder, mode="append", partitionBy=["shelf", "site_id"])
+    checked.write.parquet(folder, mode="append", partitionBy=["shelf", "site_id"])
 
     shelved = spark.read.schema(SHELVED_SCHEMA).parquet(folder).withColumn("fetch_day", F.to_date("fetched_at"))
     return shelved.select("capture_id", "site_id", "url", "fetch_day", "verdict", "n_copies", "html_bytes")

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from callsift.functions.arrays import record
 from callsift.functions.links import prefixed
 from callsift.layouts import catalog, portal
 from callsift.operators.ordering import number_rows
@@ -19,7 +20,12 @@ from callsift.workspace import materialize, output_folder
 
 DEFAULT_FRESH_FROM = date(2025, 6, 1)
 # What must be read from pages to know where the harvests go next.
-LINK_EXTRACTORS = (portal.journal_cards, portal.updates_button, portal.update_cards, catalog.catalog_cards)
+LINK_EXTRACTORS = (
+    portal.journal_cards,
+    portal.updates_button,
+    portal.update_cards,
+    catalog.catalog_cards.read_by(lambda page: F.transform(catalog.catalog_hrefs.read(page), lambda a: record(href=a))),
+)
 REASONS = ["new", "retry", "stale"]
 
 

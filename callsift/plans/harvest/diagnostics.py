@@ -36,7 +36,7 @@ def target_outcomes(spark: SparkSession, data_dir: str, strict: bool = False, ou
     `EmptyListingError` is raised if there are any.
     """
     jobs = [job for job in JOBS.values() if issubclass(job, ListingJob)]
-    pages = read_pages(spark, data_dir, [job.listing for job in jobs])
+    pages = read_pages(spark, data_dir, [job.card_marks() for job in jobs])
     outcomes = entry_outcomes(read_table(spark, data_dir, "crawl_targets"), pages, jobs).drop("url")
     if strict:
         outcomes = materialize(outcomes)

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callsift.layouts import homepage
+from callsift.operators.parse import Extractor
 from callsift.plans.harvest.job import ListingJob
 
 
@@ -18,6 +19,11 @@ class HomepageJob(ListingJob):
     needs_ok_page = True
     headers = {"title": "Title", "link": "Link", "deadline": "Deadline"}
 
+    @classmethod
+    def card_marks(cls) -> Extractor:
+        """Only reading a paragraph shows whether it is a card."""
+        return cls.listing
+
     @cached_property
     def calls(self) -> DataFrame:
         return self.entry_cards

@@ -99,6 +99,12 @@ class ListingJob(HarvestJob):
     href_field: ClassVar[str] = "href"
     needs_ok_page: ClassVar[bool] = False
 
+    @classmethod
+    def card_marks(cls) -> Extractor:
+        """The listing with a mere mark for each card, which is enough for counting them."""
+        [card] = cls.listing.only_with
+        return cls.listing.read_by(lambda page: page.each(card, lambda _: F.lit(True)))
+
     @cached_property
     def entry_cards(self) -> DataFrame:
         """One row per target and card of its entry page, numbered in `pos`."""

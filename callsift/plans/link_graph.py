@@ -10,7 +10,7 @@ from callsift.operators.parse import unnest_present
 from callsift.operators.skew import lookup
 from callsift.plans.frontier import entry_addresses
 from callsift.sources.tables import read_table
-from callsift.workspace import materialize
+from callsift.workspace import materialize, materialize_alone
 
 
 def redirect_walks(latest: DataFrame) -> DataFrame:
@@ -48,8 +48,8 @@ def crawl_depths(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     entries = entry_addresses(read_table(spark, data_dir, "crawl_targets"), read_table(spark, data_dir, "watchlists"))
     roots = entries.join(pages, "url", "left_semi").select(F.col("url").alias("node"))
-    reached = nearest_roots(roots, _edges_among(pages, "outlinks")).toDF("url", "depth", "root_url")
-    return pages.select("url").join(reached, "url", "left")
+    reached = materialize_alone(spark, lambda: nearest_roots(roots, _edges_among(pages, "outlinks")))
+    return pages.select("url").join(reached.toDF("url", "depth", "root_url"), "url", "left")
 
 
 def journal_rank(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,5 +59,6 @@ def journal_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     journals = materialize(unnest_present(pages, "journal_outlinks"))
     edges = _edges_among(journals, "links")
     linking = edges.groupBy("node").agg(F.count("*").alias("n_linking"))
-    ranked = page_rank(journals.select(F.col("url").alias("node")), edges).join(linking, "node", "left")
+    scores = materialize_alone(spark, lambda: page_rank(journals.select(F.col("url").alias("node")), edges))
+    ranked = scores.join(linking, "node", "left")
     return ranked.select(F.col("node").alias("url"), F.zeroifnull("n_linking").alias("n_linking"), "score")
