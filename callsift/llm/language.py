@@ -8,6 +8,7 @@ import unicodedata
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from callsift.functions.arrays import let
 from callsift.llm.batches import as_unicode, map_texts, slices
 from callsift.llm.hashing import classified, code_points
 from callsift.operators.ordering import top_rows
@@ -23,12 +25,23 @@ UNDETERMINED = "und"
 PROFILE_SIZE = 1000
 DOCUMENT_GRAMS = 300
 MAX_LANGUAGES = 256
-MIN_SCORE = 0.2
+MIN_SCORE, MIN_MARGIN = 0.2, 0.03
 
 _BITS_PER_CHARACTER = 21
 _LETTER, _MARK = 1, 2
 
 
+class Guess(NamedTuple):
+    """`score` is 1 minus the distance as a share of the greatest possible one.
+
+    `margin` is the share by which that distance falls short of the next language's. Both run from 0 to 1.
+    """
+
+    lang_pred: str = UNDETERMINED
+    score: float = 0.0
+    margin: float = 0.0
+
+
 @dataclass(frozen=True)
 class LanguageProfiles:
     """`ranks[i, j]` is the rank of `grams[i]` in `languages[j]`, or -1. Grams ascend; a last row stands for others."""
@@ -38,20 +51,20 @@ class LanguageProfiles:
     ranks: np.ndarray
     size: int
 
-    def identify(self, texts: list[str]) -> list[tuple[str, float]]:
-        """The nearest language of each text, and 1 minus its distance as a share of the greatest possible one."""
+    def identify(self, texts: list[str]) -> list[Guess]:
         return [self._nearest(letters) for letters in _letters(texts)]
 
-    def _nearest(self, letters: np.ndarray) -> tuple[str, float]:
+    def _nearest(self, letters: np.ndarray) -> Guess:
         if not (len(letters) and self.languages):
-            return UNDETERMINED, 0.0
+            return Guess()
         grams, counts = _gram_counts(letters)
         profile = grams[np.argsort(-counts, kind="stable")[: min(DOCUMENT_GRAMS, self.size)]]
         rows = np.searchsorted(self.grams, profile)
         ranks = self.ranks[np.where(self.grams[rows] == profile, rows, -1)]
         out_of_place = np.where(ranks < 0, self.size, np.abs(ranks - np.arange(len(profile))[:, None])).sum(axis=0)
-        best = out_of_place.argmin()
-        return self.languages[best], 1 - out_of_place[best] / (self.size * len(profile))
+        greatest = self.size * len(profile)
+        least, second = sorted([*out_of_place.tolist(), greatest])[:2]
+        return Guess(self.languages[out_of_place.argmin()], 1 - least / greatest, (second - least) / max(second, 1))
 
 
 def learn_profiles(docs: DataFrame, size: int = PROFILE_SIZE, max_languages: int = MAX_LANGUAGES) -> LanguageProfiles:
@@ -76,26 +89,29 @@ def learn_profiles(docs: DataFrame, size: int = PROFILE_SIZE, max_languages: int
 
 
 def language_of(text: Column | str, profiles: LanguageProfiles) -> Column:
-    """A struct of `lang_pred` and `score` (0 to 1) for a whole text.
+    """The `Guess` for a whole text, as a struct.
 
-    A null text, one without a letter, and any text if no language was learned, give 'und' and 0. Of equally near
+    A null text, one without a letter, and any text if no language was learned, give 'und' and zeros. Of equally near
     languages the first in alphabetical order wins.
     """
-    return map_texts(as_unicode(text), partial(_identify, profiles), "lang_pred STRING, score DOUBLE")
+    return map_texts(as_unicode(text), partial(_identify, profiles), "lang_pred STRING, score DOUBLE, margin DOUBLE")
 
 
 def identify_languages(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame:
-    """Add `lang_pred` and `score` of `language_of` to every row, replacing columns of those names."""
+    """Add `lang_pred`, `score` and `margin` of `language_of` to every row, replacing columns of those names."""
     found = docs.withColumn("lang_pred", language_of("text", profiles))
-    return found.withColumns({name: F.col("lang_pred")[name] for name in ("lang_pred", "score")})
+    return found.withColumns({name: F.col("lang_pred")[name] for name in Guess._fields})
 
 
-def keep_known_languages(docs: DataFrame, profiles: LanguageProfiles, min_score: float = MIN_SCORE) -> DataFrame:
-    """The rows, unchanged, that score above `min_score`: not those without letters or unlike every language."""
-    return docs.where(language_of("text", profiles)["score"] > min_score)
+def keep_known_languages(
+    docs: DataFrame, profiles: LanguageProfiles, min_score: float = MIN_SCORE, min_margin: float = MIN_MARGIN
+) -> DataFrame:
+    """The rows, unchanged, whose language is clear: not those without letters, unlike any, or torn between two."""
+    guess = language_of("text", profiles)
+    return docs.where(let(guess, lambda found: (found["score"] > min_score) & (found["margin"] >= min_margin)))
 
 
-def _identify(profiles: LanguageProfiles, texts: pa.Array) -> list[tuple[str, float]]:
+def _identify(profiles: LanguageProfiles, texts: pa.Array) -> list[Guess]:
     return profiles.identify(texts.to_pylist())
 
 

@@ -8,6 +8,7 @@ from callsift.llm.corpus import is_held_out, read_corpus
 from callsift.llm.html_text import extract_text
 from callsift.llm.packing import pack_pieces
 from callsift.llm.tokens import cut_pieces
+from callsift.sources.tables import read_table
 
 # The standing address rules: action, host and path.
 URL_RULES = (
@@ -33,6 +34,12 @@ def page_verdicts(pages: DataFrame, redirects: DataFrame | None = None) -> DataF
     return url_filter.judge_urls(pages.select("page_id", "url"), rules, links).drop("url")
 
 
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every page, with aliases from its html and from the redirects that the crawl has met."""
+    redirects = read_table(spark, data_dir, "captures").selectExpr("url AS source", "redirect_to AS target")
+    return page_verdicts(read_corpus(spark, data_dir, "pages"), redirects)
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, by profiles that are learned outside the held-out fold."""
     docs = read_corpus(spark, data_dir, "documents")
@@ -53,6 +60,11 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.judge_quality(docs, quality.learn_references(docs)).drop("text", "lang")
 
 
+def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation as one training text, with the spans of its assistant's words."""
+    return chat.format_conversations(chat.message_events(read_corpus(spark, data_dir, "conversations")))
+
+
 def chat_digests(events: DataFrame) -> DataFrame:
     """Format a log of chat events, and give sizes and digests of what can be read back from each formatted text."""
     read_back = chat.format_conversations(events).withColumns(

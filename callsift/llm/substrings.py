@@ -29,7 +29,7 @@ from callsift.llm.batches import as_bytes, slices
 from callsift.llm.corpus import one_row_per_id, releasing_shuffles
 from callsift.llm.hashing import in_word
 from callsift.llm.suffix_automaton import SuffixAutomaton
-from callsift.workspace import materialize
+from callsift.workspace import materialize_alone
 
 WINDOW_WORDS = 20
 BROADCAST_WORDS = 1 << 18
@@ -64,7 +64,8 @@ def remove_repeats(
     docs = one_row_per_id(docs.drop(*added))
     with releasing_shuffles(docs.sparkSession):
         texts = docs.select(F.col("doc_id").cast("long"), as_bytes("text").alias("text"))
-        marks = materialize(_window_marks(texts, window, broadcast_words, max_shard_copies))
+        search = partial(_window_marks, texts, window, broadcast_words, max_shard_copies)
+        marks = materialize_alone(docs.sparkSession, search)
 
     def cut(texts: pa.Array, marks: pa.Array) -> pa.Array:
         parts = (zip(texts[rows].to_pylist(), _struct_lists(marks[rows])) for rows in slices(texts))

@@ -122,7 +122,7 @@ def _packed_words(texts: pa.Array) -> list[bytes]:
 
 def _judge(model: ToxicityModel, texts: pa.Array) -> list[tuple[str, float]]:
     strings = texts.to_pylist()
-    languages = (language for language, _ in model.profiles.identify(strings))
+    languages = (guess.lang_pred for guess in model.profiles.identify(strings))
     return list(zip(languages, model.network.logits(_word_buckets(strings))))
 
 

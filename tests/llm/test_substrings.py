@@ -1,12 +1,13 @@
 import random
 from hashlib import sha256
 
+import duckdb
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from callsift.llm import queries
+from callsift.llm import queries, queries_sql
 from callsift.llm.substrings import remove_repeats
 from callsift.llm.suffix_automaton import SuffixAutomaton
 from tests.llm import brute
@@ -65,10 +66,13 @@ def test_no_documents_give_no_rows(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
 
 
-def test_the_query_equals_brute_force(spark, sample_dir):
+def test_the_query_equals_brute_force_and_its_sql(spark, sample_dir):
     texts = {row.doc_id: row.text for row in spark.read.parquet(f"{sample_dir}/documents.parquet").collect()}
     expected = [
         (doc_id, n_words, n_words - len(kept), sha256(" ".join(kept).encode()).hexdigest())
         for doc_id, (n_words, kept) in brute.kept_words(texts, 20).items()
     ]
     assert sorted(queries.repeat_removals(spark, sample_dir).collect()) == expected
+    with duckdb.connect() as database:
+        database.execute(f"CREATE VIEW documents AS FROM '{sample_dir}/documents.parquet'")
+        assert sorted(database.execute(queries_sql.REPEAT_REMOVALS_SQL).fetchall()) == expected
