@@ -1,6 +1,6 @@
 """Sorting calls into topics without labels."""
 
-from pyspark.ml import Pipeline
+from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import Normalizer
 from pyspark.ml.functions import array_to_vector
@@ -33,18 +33,28 @@ def call_topics(spark: SparkSession, data_dir: str, output: str | None = None, n
 
     word_vectors = write_table(learn_word_vectors(uses, n_texts, n_topics), f"{folder}/words")
     points = materialize(text_vectors(uses, word_vectors, n_topics))
-    # The origin is one more point, so that there is a model even without any call.
-    origin = spark.range(1, numPartitions=1).select("id", F.array_repeat(F.lit(0.0), n_topics))
-    as_vector = {"vector": array_to_vector("vector")}
-    learner = Pipeline(stages=[Normalizer(inputCol="vector", outputCol="features"), KMeans(k=n_topics, seed=1)])
-    model = stored_copy(learner.fit(points.union(origin).withColumns(as_vector)), folder)
-    topics = model.transform(points.withColumns(as_vector)).select("text", (F.col("prediction") + 1).alias("topic"))
+    model = stored_copy(_learn_clusters(points, n_topics), folder)
+    topics = model.transform(_as_vectors(points)).select("text", (F.col("prediction") + 1).alias("topic"))
 
     calls = materialize(lookup(calls, topics, "text"))
     # There is one row of typical words per topic, so this broadcast has at most `n_topics` rows.
     return calls.join(F.broadcast(_typical_words(calls)), "topic").select("link", "topic", "top_words")
 
 
+def _as_vectors(points: DataFrame) -> DataFrame:
+    return points.withColumn("vector", array_to_vector("vector"))
+
+
+def _learn_clusters(points: DataFrame, n_topics: int) -> PipelineModel:
+    """K-means on the distinct directions of the points. It needs at least two, and one for each cluster."""
+    padding = points.sparkSession.range(2, numPartitions=1).select("id", F.array_repeat("id", n_topics))
+    normalizer = Normalizer(inputCol="vector", outputCol="features")
+    directions = normalizer.transform(_as_vectors(points.union(padding))).groupBy("features").count()
+    directions, n_directions = materialize_counted(directions)
+    clusters = KMeans(k=min(n_topics, n_directions), weightCol="count", initMode="random", seed=1)
+    return PipelineModel([normalizer, clusters.fit(directions)])
+
+
 def _typical_words(calls: DataFrame) -> DataFrame:
     """A word is typical of a topic if many of its calls use it and few others do."""
     uses = calls.select("topic", F.explode("words").alias("word")).groupBy("topic", "word").count()

@@ -16,6 +16,8 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "6g",
             "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
             "spark.sql.ui.explainMode": "simple",
+            # Checksum files would double the many small writes of the tests.
+            "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
             "spark.log.level": "ERROR",
             "spark.ui.showConsoleProgress": "false",
             # A zone with clock changes, so that any dependence on the session's zone shows.
