@@ -103,5 +103,5 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeat_removals(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to passages that came earlier, and a digest of the words that it keeps."""
     cleaned = substrings.remove_repeats(read_corpus(spark, data_dir, "documents").select("doc_id", "text"))
-    single_spaced = F.trim(F.regexp_replace("text", r"[\x09-\x0D ]{2,}|[\x09-\x0D]", " "))
+    single_spaced = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x09-\x0D ]{2,}|[\x09-\x0D]", " "))
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(single_spaced, 256).alias("kept_sha256"))

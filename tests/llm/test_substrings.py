@@ -66,6 +66,12 @@ def test_no_documents_give_no_rows(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
 
 
+def test_null_and_blank_texts_have_the_digest_of_no_words(spark, tmp_path):
+    documents(spark, [(1, None), (2, " \n")]).write.parquet(f"{tmp_path}/documents.parquet")
+    found = queries.repeat_removals(spark, str(tmp_path)).collect()
+    assert sorted(found) == [(doc_id, 0, 0, sha256().hexdigest()) for doc_id in (1, 2)]
+
+
 def test_the_query_equals_brute_force_and_its_sql(spark, sample_dir):
     texts = {row.doc_id: row.text for row in spark.read.parquet(f"{sample_dir}/documents.parquet").collect()}
     expected = [
