@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callsift.operators.parse import Extractor, unnest
-from callsift.operators.skew import fan_out
+from callsift.operators.skew import fan_out, lookup
 from callsift.plans.harvest.call_tests import Keywords, KeywordSets
 
 CALL_KEY = ("target_id", "pos")
@@ -105,16 +105,24 @@ class ListingJob(HarvestJob):
         [card] = cls.listing.only_with
         return cls.listing.read_by(lambda page: page.each(card, lambda _: F.lit(True)))
 
+    @cached_property
+    def _entries(self) -> DataFrame:
+        return self.targets.withColumn("url", entry_url())
+
+    @cached_property
+    def _listings(self) -> DataFrame:
+        usable = self.pages.where("is_ok" if self.needs_ok_page else "has_page")
+        return usable.where(F.array_size(self.listing.name) > 0).select(*self.editions, "url", self.listing.name)
+
     @cached_property
     def entry_cards(self) -> DataFrame:
         """One row per target and card of its entry page, numbered in `pos`."""
-        cards = self.listing.name
-        listings = self.pages.where("is_ok" if self.needs_ok_page else "has_page").where(F.array_size(cards) > 0)
-        entries, address = self.targets.withColumn("url", entry_url()), [*self.editions, "url"]
-        return unnest(fan_out(entries, listings.select(*address, cards), address, "target_id"), cards, "pos")
+        visits = fan_out(self._entries, self._listings, [*self.editions, "url"], "target_id")
+        return unnest(visits, self.listing.name, "pos")
 
     def issues(self) -> DataFrame:
-        linkless = self.entry_cards.where(F.isnull(self.href_field))
+        on_pages = unnest(self._listings, self.listing.name, "pos").where(F.isnull(self.href_field))
+        linkless = lookup(self._entries, on_pages.select("url", "pos"), "url", "inner")
         cards = self._issues_of(linkless, "card", "no_href", F.col("url"), F.col("pos"))
         return self._failed_targets().unionByName(cards)
 
