@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,7 +34,12 @@ def read_corpus(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def words_of(text: Column | str) -> Column:
     """The runs of characters between ASCII white space. A null text has none."""
-    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(WORD), 0)
+    return F.array_remove(F.split(with_plain_spaces(F.coalesce(text, F.lit(""))), " "), "")
+
+
+def with_plain_spaces(text: Column) -> Column:
+    """The text with a space for each ASCII white space character. Plain replacements are far quicker than a pattern."""
+    return reduce(lambda so_far, space: F.replace(so_far, F.lit(space), F.lit(" ")), "\t\n\v\f\r", text)
 
 
 def is_held_out(doc_id: str = "doc_id") -> Column:

@@ -5,6 +5,7 @@ are. Tables, shouting, symbol noise and keyword lists are far from the language'
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -20,7 +21,7 @@ MIN_REFERENCE_WORDS = 1000
 REPEAT_WINDOW = 5
 
 # Character classes. Plain letters come before these in a histogram; other characters and word ends come after.
-PLAIN_LETTERS = r"a-z\p{Ll}\p{Lo}\p{Lm}\p{M}"
+PLAIN_LETTERS = r"\p{Ll}\p{Lo}\p{Lm}\p{M}"
 CLASSES = {
     "symbols": "#*$%&|<>",
     "capitals": r"\p{Lu}\p{Lt}",
@@ -52,8 +53,11 @@ def learn_references(
     last word count is that of all other words.
     """
     vocabulary = docs.select(_language(), F.explode(words_of("text")).alias("word")).groupBy("lang", "word").count()
-    classes = _char_histogram(F.col("word"), F.length("word"), F.lit(1))
-    totals = vocabulary.withColumn("classes", classes).groupBy("lang").agg(
+    # Words that differ only in their plain letters have the same histogram.
+    shape = _unplain(F.col("word")).alias("unplain"), F.length("word").alias("length")
+    shapes = vocabulary.groupBy("lang", *shape).agg(F.sum("count").alias("count"))
+    classes = _char_histogram(F.col("unplain"), F.col("length"), F.lit(1))
+    totals = shapes.withColumn("classes", classes).groupBy("lang").agg(
         F.sum("count").alias("n_words"),
         F.array(*(F.sum(F.col("classes")[place] * F.col("count")) for place in range(_N_CLASSES))).alias("char_counts"),
     )
@@ -69,8 +73,8 @@ def judge_quality(docs: DataFrame, references: DataFrame, limits: QualityLimits
 
     Adds these columns, replacing any of the same names; all rows and other columns stay, repeated ones too.
 
-    - `n_words`, `word_chars` (code points in words), `n_symbols`, `n_dup_lines` (lines with a word that equal an earlier
-      line) and `n_repeat_words` (words inside any five-word run that the text has twice). A null text counts as empty.
+    - `n_words`, `word_chars` (code points in words), `n_symbols`, `n_dup_lines` (lines with a word that equal an
+      earlier line) and `n_repeat_words` (words inside any five-word run that the text has twice). Null is empty.
     - `base_failed`: too few words, or too many of them repeated.
     - `char_distance` and `word_distance`, from 0 to 1. Null if the text is too short or its language has no reference.
     - `kept`: the base rules hold and no distance is above its limit by more than a text of that length is by chance.
@@ -141,7 +145,7 @@ def _measures(text: Column, words: Column) -> Column:
             word_chars=word_chars,
             n_dup_lines=let(lines, _n_surplus).cast("long"),
             n_repeat_words=_n_repeat_words(words),
-            own_chars=_char_histogram(text, word_chars, n_words),
+            own_chars=_char_histogram(_unplain(text), word_chars, n_words),
             own_words=_with_rest(_occurrences(F.col("common_words"), words), n_words),
         ),
     )
@@ -151,15 +155,17 @@ def _n_surplus(items: Column) -> Column:
     return F.array_size(items) - F.array_size(F.array_distinct(items))
 
 
-def _char_histogram(text: Column, word_chars: Column, n_words: Column) -> Column:
-    """The whole text is searched once; the classes are counted in the little that is no plain letter or space."""
+def _unplain(text: Column) -> Column:
+    """The few characters that are no plain letter or space. A quick pattern removes most before the full one runs."""
+    return F.regexp_replace(F.regexp_replace(text, "[a-z ]+", ""), rf"[{PLAIN_LETTERS}\x09-\x0D]+", "")
 
+
+def _char_histogram(unplain: Column, word_chars: Column, n_words: Column) -> Column:
     def counted(rest: Column) -> Column:
         named = (F.length(F.regexp_replace(rest, f"[^{members}]+", "")) for members in CLASSES.values())
         return _with_rest(F.array(word_chars - F.length(rest), *named), word_chars)
 
-    counts = let(F.regexp_replace(text, rf"[{PLAIN_LETTERS}\x20\x09-\x0D]+", ""), counted)
-    return F.array_append(counts, n_words.cast("long"))
+    return F.array_append(let(unplain, counted), n_words.cast("long"))
 
 
 def _occurrences(wanted: Column, words: Column) -> Column:
@@ -170,22 +176,29 @@ def _occurrences(wanted: Column, words: Column) -> Column:
 
 
 def _n_repeat_words(words: Column) -> Column:
-    """Hashes show that most texts repeat no window. The others are sorted by the windows' real words."""
+    """Windows are sorted by a hash to find the few that may repeat, and those are then sorted by their real words."""
 
     def window(start: Column) -> list[Column]:
         return [F.get(words, start + place) for place in range(REPEAT_WINDOW)]
 
-    def repeated_starts(in_order: Column) -> Column:
-        def has_twin(own: Column, place: Column) -> Column:
-            return own["run"].isin(F.get(in_order, place - 1)["run"], F.get(in_order, place + 1)["run"])
+    def with_twins(items: Column, are_twins: Callable[[Column, Column], Column]) -> Column:
+        def neighbours(in_order: Column) -> Column:
+            places = F.filter(F.sequence(F.lit(0), F.size(in_order)), lambda at: are_twins(*pair(in_order, at)))
+            return F.flatten(F.transform(places, lambda at: F.array(*pair(in_order, at))))
+
+        return let(F.sort_array(items), neighbours)
 
-        return F.sort_array(F.filter(in_order, has_twin)["start"])
+    def pair(in_order: Column, place: Column) -> tuple[Column, Column]:
+        return F.get(in_order, place), F.get(in_order, place + 1)
 
     def covered(found: Column) -> Column:
         return _total(F.transform(found, lambda at, place: F.least(F.get(found, place + 1) - at, F.lit(REPEAT_WINDOW))))
 
+    # A key has a window's hash in its upper half and its start in the lower.
     starts = F.sequence(F.lit(0), F.array_size(words) - REPEAT_WINDOW)
-    hashes = F.transform(starts, lambda start: F.xxhash64(*window(start)))
-    runs = F.transform(starts, lambda start: record(run=F.concat_ws(" ", *window(start)), start=start))
-    may_repeat = (F.array_size(words) > REPEAT_WINDOW) & (let(hashes, _n_surplus) > 0)
-    return F.when(may_repeat, let(let(F.sort_array(runs), repeated_starts), covered)).otherwise(0)
+    keys = F.transform(starts, lambda start: F.shiftleft(F.hash(*window(start)).cast("long"), 32) + start)
+    suspects = with_twins(keys, lambda one, other: F.shiftright(one.bitwiseXOR(other), 32) == 0)
+    suspects = F.transform(F.array_distinct(suspects), lambda key: key.bitwiseAND(2**31 - 1).cast("int"))
+    runs = F.transform(suspects, lambda start: record(run=F.concat_ws(" ", *window(start)), start=start))
+    repeated = F.sort_array(with_twins(runs, lambda one, other: one["run"] == other["run"])["start"])
+    return F.when(F.array_size(words) > REPEAT_WINDOW, let(repeated, covered)).otherwise(0)
