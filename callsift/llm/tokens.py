@@ -1,6 +1,7 @@
 """Turning documents into pieces of token ids that fit a training sequence."""
 
 import os
+import re
 from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import batched, pairwise
@@ -27,6 +28,8 @@ _WORDS_AT_ONCE = 512
 _SLICE_BYTES = 2 << 20
 # A tokenizer that encodes this text as it does its single words gives white space no meaning.
 _SPACING_PROBE = " One two,  three's\n\n4\t5 é. "
+_LATIN_LETTERS, _STOPS = "".join(filter(str.isalpha, map(chr, range(256)))), ".,"
+_PLAIN_WORD = re.compile(f"([{_LATIN_LETTERS}]+)([{_STOPS}]?)")
 
 
 def cut_pieces(
@@ -49,14 +52,24 @@ def cut_pieces(
 
 
 class _Encoder:
-    """Encodes texts. If the tokenizer ignores spacing, each distinct word is encoded once, which is far quicker."""
+    """Encodes texts, by two shortcuts where a probe shows that the tokenizer allows them.
+
+    If it ignores spacing, each distinct word is encoded once. If it also spells words letter by letter, plain words go
+    straight to its model, past the normalizing and splitting that take most of the time.
+    """
 
     def __init__(self, definition: str) -> None:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.known: dict[str, bytes] = {}
+        self.model = self.tokenizer.model
+        self.known = {stop: self._of_text(stop) for stop in ("", *_STOPS)}
+        self.spellings = {ord(letter): self._spelled(letter) for letter in _LATIN_LETTERS}
         self.ignores_spacing = self._of_text(_SPACING_PROBE) == b"".join(self._of_words(_SPACING_PROBE.split()))
+        added = (token.content for token in self.tokenizer.get_added_tokens_decoder().values())
+        self.spells_by_letter = not any(map(_PLAIN_WORD.fullmatch, added)) and all(
+            self._of_plain_word(word) == self._of_text(word) for word in (_LATIN_LETTERS + stop for stop in _STOPS)
+        )
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and how many each text has."""
@@ -72,15 +85,31 @@ class _Encoder:
 
     def _of_distinct_words(self, words: list[str]) -> pa.Array:
         packed = list(map(self.known.get, words))
-        for places in batched([place for place, ids in enumerate(packed) if ids is None], _WORDS_AT_ONCE):
-            new_words = [words[place] for place in places]
-            has_room = len(self.known) < _REMEMBERED_WORDS
-            for place, word, ids in zip(places, new_words, self._of_words(new_words)):
+        new = [place for place, ids in enumerate(packed) if ids is None]
+        for place in new if self.spells_by_letter else ():
+            packed[place] = self._of_plain_word(words[place])
+        for places in batched([place for place in new if packed[place] is None], _WORDS_AT_ONCE):
+            for place, ids in zip(places, self._of_words([words[place] for place in places])):
                 packed[place] = ids
-                if has_room and len(word) <= _LONGEST_REMEMBERED:
-                    self.known[word] = ids
+        if len(self.known) < _REMEMBERED_WORDS:
+            self.known |= {words[place]: packed[place] for place in new if len(words[place]) <= _LONGEST_REMEMBERED}
         return pa.array(packed, pa.binary())
 
+    def _of_plain_word(self, word: str) -> bytes | None:
+        if not (plain := _PLAIN_WORD.fullmatch(word)):
+            return None
+        letters, stop = plain.groups()
+        if (ids := self.known.get(letters)) is None:
+            tokens = self.model.tokenize(letters.translate(self.spellings))
+            ids = b"".join([token.id.to_bytes(ID_TYPE.itemsize, "little") for token in tokens])
+        return ids + self.known[stop]
+
+    def _spelled(self, letter: str) -> str:
+        """The letter as the tokenizer hands it to its model."""
+        normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        letter = letter if normalizer is None else normalizer.normalize_str(letter)
+        return letter if splitter is None else "".join(piece for piece, _ in splitter.pre_tokenize_str(letter))
+
     def _of_words(self, words: list[str]) -> list[bytes]:
         encoding = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
         packed = np.array(encoding.ids, ID_TYPE).tobytes()
