@@ -1,4 +1,9 @@
-"""A small convolutional network that classifies sequences of hashed words (Kim 2014), in numpy."""
+"""A small convolutional network that classifies sequences of hashed words (Kim 2014), in numpy.
+
+A text is an array with one hash for each word, or a row of several. A word's vector is the sum of their embeddings, so
+words that share a part share what is learned about it (Bojanowski et al. 2017). Pooling keeps each filter's maximum and
+its runners-up (Kalchbrenner et al. 2014), which tells one stray word from repeated ones.
+"""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -9,12 +14,15 @@ import pandas as pd
 DIMENSIONS = 8
 FILTER_WIDTHS = (1, 2, 3)
 FILTERS_PER_WIDTH = 8
-EPOCHS = 4
+PEAKS = 4
+EPOCHS = 3
 LEARNING_RATE = 0.02
 WORD_DROPOUT = 0.1
 
 _WIDEST = max(FILTER_WIDTHS)
 _POSITIONS_AT_ONCE = 1 << 15
+_EXPLAINING_STEPS = 2
+_NOTHING = np.zeros(0, np.uint32)
 # Filters are rows of one matrix; a narrow one is zero beyond its width.
 _TAPS = np.arange(_WIDEST * DIMENSIONS) < np.repeat(FILTER_WIDTHS, FILTERS_PER_WIDTH)[:, None] * DIMENSIONS
 
@@ -34,37 +42,48 @@ class ConvNet:
     bias: float
 
     def logits(self, texts: Sequence[np.ndarray]) -> list[float]:
-        """The log-odds of the positive class for each array of word hashes, which may be empty."""
-        return [float(self.weights @ self._pool(rows)[0] + self.bias) for rows in self._rows(texts)]
+        """The log-odds of the positive class for each text, which may be empty."""
+        starts = np.cumsum([len(text) for text in texts[:-1]], dtype=int)
+        by_text = np.split(self._rows(np.concatenate(texts)), starts, axis=1)
+        return [self._logit(self._pool(rows)[0]) for rows in by_text]
+
+    def _logit(self, features: np.ndarray) -> float:
+        return float(np.vdot(self.weights, features) + self.bias)
 
-    def _rows(self, texts: Sequence[np.ndarray]) -> list[np.ndarray]:
-        rows = self.buckets.get_indexer(np.concatenate(texts)).astype(np.int32)
-        return np.split(rows, np.cumsum([len(text) for text in texts[:-1]], dtype=int))
+    def _rows(self, words: np.ndarray) -> np.ndarray:
+        """The embedding rows of the hashes, with a column for each word."""
+        hashes = np.atleast_2d(words.T)
+        return self.buckets.get_indexer(hashes.ravel()).reshape(hashes.shape)
 
     def _pool(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each filter's rectified greatest response, and the embedding rows of the window that gave it."""
-        padded = np.concatenate((rows, np.full(_WIDEST, -1, rows.dtype)))
-        every_filter = np.arange(len(self.filters))
-        peaks, places = np.full(len(self.filters), -np.inf, np.float32), np.zeros(len(self.filters), int)
-        for start in range(0, len(rows) + 1, _POSITIONS_AT_ONCE):
-            words = self.embeddings.take(padded[start : start + _POSITIONS_AT_ONCE + _WIDEST - 1], axis=0)
+        """By rank and filter, the rectified greatest responses and the embedding rows of the windows that gave them."""
+        padded = np.hstack((rows, np.full((len(rows), PEAKS + _WIDEST - 1), -1)))
+        blocks = []
+        for start in range(0, rows.shape[1] + PEAKS, _POSITIONS_AT_ONCE):
+            block = padded[:, start : start + _POSITIONS_AT_ONCE + _WIDEST - 1]
+            words = self.embeddings.take(block, axis=0).sum(axis=0)
             windows = np.hstack([words[tap : len(words) - _WIDEST + 1 + tap] for tap in range(_WIDEST)])
-            responses = self.filters @ windows.T
-            best = responses.argmax(axis=1)
-            places = np.where(responses[every_filter, best] > peaks, start + best, places)
-            peaks = np.maximum(peaks, responses[every_filter, best])
-        return np.maximum(peaks + self.filter_biases, 0), padded[places[:, None] + np.arange(_WIDEST)]
+            peaks, places = _take_peaks(self.filters @ windows.T)
+            blocks.append((peaks, start + places))
+        if len(blocks) > 1:
+            peaks, places = map(np.vstack, zip(*blocks))
+            peaks, best = _take_peaks(peaks.T)
+            places = np.take_along_axis(places, best, axis=0)
+        return np.maximum(peaks + self.filter_biases, 0), padded[:, places[..., None] + np.arange(_WIDEST)]
 
     def _learn_from(self, rows: np.ndarray, label: bool, rate: float) -> None:
         """One step down the gradient of the log loss. It reaches only the windows that the pooling chose."""
         features, windows = self._pool(rows)
-        step = rate * float((1 + np.tanh((self.weights @ features + self.bias) / 2)) / 2 - label)
-        by_filter = (step * self.weights * (features > 0))[:, None]
-        inputs = self.embeddings[windows].reshape(self.filters.shape)
-        np.subtract.at(self.embeddings, windows, (by_filter * self.filters).reshape(*windows.shape, DIMENSIONS))
+        step = rate * float((1 + np.tanh(self._logit(features) / 2)) / 2 - label)
+        by_peak = (step * self.weights * (features > 0))[..., None]
+        inputs = self.embeddings[windows].sum(axis=0).reshape(PEAKS, *self.filters.shape)
+        # The parts of a word share its step.
+        by_part = np.tile((by_peak * self.filters / len(rows)).ravel(), len(rows))
+        cells = windows[..., None] * DIMENSIONS + np.arange(DIMENSIONS)
+        np.subtract.at(self.embeddings.ravel(), cells.ravel(), by_part)
         self.embeddings[-1] = 0
-        self.filters -= by_filter * inputs * _TAPS
-        self.filter_biases -= by_filter[:, 0]
+        self.filters -= (by_peak * inputs).sum(axis=0) * _TAPS
+        self.filter_biases -= by_peak.sum(axis=(0, 2))
         self.weights -= step * features
         self.bias -= step
 
@@ -73,41 +92,58 @@ def train(texts: Sequence[np.ndarray], labels: Sequence[bool], epochs: int = EPO
     """Fit a network by stochastic gradient descent. Without examples it calls everything negative."""
     random, labels = np.random.default_rng(seed), np.asarray(labels, bool)
     network = _initial_network(texts, labels, random)
-    examples = [network._rows([text])[0] for text in texts]
     order = np.concatenate([random.permutation(len(texts)) for _ in range(epochs)])
     for example, rate in zip(order, np.linspace(LEARNING_RATE, 0, len(order)).tolist()):
-        rows = examples[example]
-        network._learn_from(np.where(random.random(len(rows)) < WORD_DROPOUT, -1, rows), labels[example], rate)
+        rows = network._rows(texts[example])
+        network._learn_from(np.where(random.random(rows.shape[1]) < WORD_DROPOUT, -1, rows), labels[example], rate)
     return network
 
 
+def _take_peaks(responses: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """By rank, the values and places of each filter's greatest responses. They are struck out of `responses`."""
+    every_filter, shape = np.arange(len(responses)), (PEAKS, len(responses))
+    peaks, places = np.empty(shape, np.float32), np.empty(shape, int)
+    for rank in range(PEAKS):
+        places[rank] = best = responses.argmax(axis=1)
+        peaks[rank], responses[every_filter, best] = responses[every_filter, best], -np.inf
+    return peaks, places
+
+
 def _initial_network(texts: Sequence[np.ndarray], labels: np.ndarray, random: np.random.Generator) -> ConvNet:
     """Small random weights, but for one dimension that holds each word's evidence and one filter a width that reads it.
 
     Max pooling passes a gradient to few words of a text, so from a purely random start a small sample is learned by
-    heart before the telling words are found.
+    heart before the telling words are found. Wide filters meet a word several times, so only their maximum counts.
     """
     base_rate = (labels.sum() + 0.1) / (len(labels) + 1)
     buckets, evidence = _word_evidence(texts, labels, base_rate)
     embeddings = random.standard_normal((len(buckets) + 1, DIMENSIONS), np.float32) * 0.02
-    embeddings[:-1, 0], embeddings[-1] = 3 * evidence, 0
+    embeddings[:-1, 0], embeddings[-1] = 2 * evidence, 0
     filters = random.standard_normal(_TAPS.shape, np.float32) * 0.1
-    weights = random.standard_normal(len(filters), np.float32) * 0.1
+    weights = random.standard_normal((PEAKS, len(filters)), np.float32) * 0.1
     filters[::FILTERS_PER_WIDTH, ::DIMENSIONS] = 1 / np.array(FILTER_WIDTHS)[:, None]
-    weights[::FILTERS_PER_WIDTH] = 2
+    weights[0, ::FILTERS_PER_WIDTH], weights[:, 0] = 0.2, 1
     biases, prior = np.zeros(len(filters), np.float32), float(np.log(base_rate / (1 - base_rate)))
-    return ConvNet(pd.Index(buckets), embeddings, filters * _TAPS, biases, weights, prior)
+    return ConvNet(buckets, embeddings, filters * _TAPS, biases, weights, prior)
 
 
-def _word_evidence(texts: Sequence[np.ndarray], labels: np.ndarray, base_rate: float) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes found in two texts or more, and how far their share of positive texts surely exceeds the base rate.
+def _word_evidence(texts: Sequence[np.ndarray], labels: np.ndarray, base_rate: float) -> tuple[pd.Index, np.ndarray]:
+    """The hashes found in two texts or more, and for each the chance that it makes a text positive.
 
-    'Surely' is the lower end of Wilson's score interval at three standard deviations.
+    The first guess is how far its share of positive texts surely exceeds the base rate, by the lower end of Wilson's
+    score interval at three standard deviations. Steps of expectation maximization for a noisy OR then take the credit
+    from words whose texts are explained by stronger ones.
     """
-    distinct, nothing = [np.unique(text) for text in texts], np.zeros(0, np.uint32)
-    buckets, n = np.unique(np.concatenate([nothing, *distinct]), return_counts=True)
-    buckets, n = buckets[n > 1], n[n > 1]
-    positive = np.sort(np.concatenate([nothing, *(words for words, label in zip(distinct, labels) if label)]))
-    hits, z = np.searchsorted(positive, buckets, "right") - np.searchsorted(positive, buckets), 3
+    once_per_text = np.concatenate([_NOTHING, *(pd.unique(text.ravel()) for text in texts)])
+    buckets, n = np.unique(once_per_text, return_counts=True)
+    buckets, n = pd.Index(buckets[n > 1]), n[n > 1]
+    positives = (buckets.get_indexer(pd.unique(text.ravel())) for text, label in zip(texts, labels) if label)
+    positives = [rows[rows >= 0] for rows in positives]
+    rows, owners = np.concatenate([_NOTHING, *positives]), np.repeat(np.arange(len(positives)), [*map(len, positives)])
+    hits, z = np.bincount(rows, minlength=len(n)), 3
     least_share = (hits + z**2 / 2 - z * np.sqrt(hits * (n - hits) / n + z**2 / 4)) / (n + z**2)
-    return buckets, np.maximum(least_share - base_rate, 0) / (1 - base_rate)
+    chances = np.maximum(least_share - base_rate, 0) / (1 - base_rate)
+    for _ in range(_EXPLAINING_STEPS):
+        explained = -np.expm1(np.log1p(-base_rate) + np.bincount(owners, np.log1p(-chances[rows]), len(positives)))
+        chances = chances * np.bincount(rows, 1 / explained[owners], len(n)) / (n + 1)
+    return buckets, chances

@@ -1,6 +1,7 @@
 """64-bit hashes of all words and word sequences of many texts at once."""
 
 import unicodedata
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -21,6 +22,27 @@ class HashedWords(NamedTuple):
         return np.split(self.hashes, self.bounds[1:])[:-1]
 
 
+class _Words(NamedTuple):
+    """The characters of all words in a row, each word's length, and the `bounds` of the texts."""
+
+    characters: np.ndarray
+    lengths: np.ndarray
+    bounds: np.ndarray
+
+    @classmethod
+    def of(cls, characters: np.ndarray, starts: np.ndarray, ends: np.ndarray, texts: list) -> "_Words":
+        text_starts = np.cumsum([0, *(len(text) + 1 for text in texts)])
+        return cls(characters, ends - starts, np.searchsorted(starts, text_starts))
+
+    def weighted(self) -> tuple[np.ndarray, np.ndarray]:
+        """Each character times a random number for its place in its word, and where the words start among them."""
+        weights = scrambled(np.arange(1, self.lengths.max(initial=0) + 1, dtype=np.uint64)) | np.uint64(1)
+        return weights.take(counting_up(self.lengths)) * self.characters, np.cumsum(self.lengths) - self.lengths
+
+    def hashed(self) -> HashedWords:
+        return HashedWords(scrambled(np.add.reduceat(*self.weighted())), self.bounds)
+
+
 def scrambled(values: np.ndarray) -> np.ndarray:
     """Mix the bits of unsigned 64-bit values, one to one."""
     values = (values ^ (values >> np.uint64(31))) * _GOLDEN_RATIO
@@ -48,7 +70,7 @@ def exact_words(texts: list[bytes]) -> HashedWords:
     data = np.frombuffer(b" ".join([b"", *texts, b""]), np.uint8)
     inside = in_word(data)
     edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
-    return _hash_words(data[inside], edges[0::2], edges[1::2], texts)
+    return _Words.of(data[inside], edges[0::2], edges[1::2], texts).hashed()
 
 
 def loose_words(texts: list[str]) -> HashedWords:
@@ -56,12 +78,20 @@ def loose_words(texts: list[str]) -> HashedWords:
 
     East Asian scripts set no spaces, so each of their characters counts as a word.
     """
-    texts = [folded(text) for text in texts]
-    points = code_points(" ".join(["", *texts, ""]))
-    kinds = classified(points, _word_kind)
-    inside, joined = kinds != _SEPARATOR, (kinds[1:] & kinds[:-1]) == _IN_WORD
-    starts, ends = (np.flatnonzero(side & ~joined) + 1 for side in (inside[1:], inside[:-1]))
-    return _hash_words(points[inside], starts, ends, texts)
+    return _loose_runs(texts).hashed()
+
+
+def words_with_stems(texts: list[str], stem_lengths: Sequence[int]) -> HashedWords:
+    """A row for each of the `loose_words`: its own hash, then one for its opening characters at each of the lengths.
+
+    A word that is no longer than a stem is that stem. Each column has hashes of its own.
+    """
+    words = _loose_runs(texts)
+    terms, starts = words.weighted()
+    sums = np.concatenate((np.zeros(1, np.uint64), terms.cumsum()))
+    before, cuts = sums[starts], [words.lengths, *(np.minimum(words.lengths, length) for length in stem_lengths)]
+    columns = [scrambled(sums[starts + cut] - before + np.uint64(number)) for number, cut in enumerate(cuts)]
+    return HashedWords(np.column_stack(columns), words.bounds)
 
 
 def folded(text: str) -> str:
@@ -86,10 +116,10 @@ def _word_kind(character: str) -> int:
     return _WORD_ALONE if unicodedata.east_asian_width(character) == "W" else _IN_WORD
 
 
-def _hash_words(characters: np.ndarray, starts: np.ndarray, ends: np.ndarray, texts: list) -> HashedWords:
-    """Each word's hash is the sum of its characters, weighted by a random number for each place."""
-    lengths = ends - starts
-    weights = scrambled(np.arange(1, lengths.max(initial=0) + 1, dtype=np.uint64)) | np.uint64(1)
-    sums = np.add.reduceat(weights.take(counting_up(lengths)) * characters, np.cumsum(lengths) - lengths)
-    text_starts = np.cumsum([0, *(len(text) + 1 for text in texts)])
-    return HashedWords(scrambled(sums), np.searchsorted(starts, text_starts))
+def _loose_runs(texts: list[str]) -> _Words:
+    texts = [folded(text) for text in texts]
+    points = code_points(" ".join(["", *texts, ""]))
+    kinds = classified(points, _word_kind)
+    inside, joined = kinds != _SEPARATOR, (kinds[1:] & kinds[:-1]) == _IN_WORD
+    starts, ends = (np.flatnonzero(side & ~joined) + 1 for side in (inside[1:], inside[:-1]))
+    return _Words.of(points[inside], starts, ends, texts)

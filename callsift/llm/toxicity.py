@@ -17,13 +17,15 @@ from pyspark.sql import functions as F
 from callsift.llm import convnet
 from callsift.llm.batches import as_unicode, map_texts
 from callsift.llm.corpus import one_row_per_id
-from callsift.llm.hashing import loose_words
+from callsift.llm.hashing import words_with_stems
 from callsift.llm.language import LanguageProfiles, learn_profiles
 from callsift.workspace import materialize
 
 CUTOFF = 0.3
 MAX_EXAMPLES = 12_000
 MAX_SAMPLE_BYTES = 64 << 20
+# A word is also embedded by this many of its opening characters, so that unseen inflections of it are recognized.
+STEM_LENGTHS = (4, 6)
 
 # Thresholds are chosen among the multiples of one step, up to this many on either side of zero.
 _LOGIT_STEP, _N_STEPS = 0.1, 200
@@ -62,7 +64,7 @@ def fit_toxicity(
     words = map_texts(as_unicode("text"), _packed_words, "BINARY")
     examples = sample.where(F.col("draw") <= max(fitting, default=0)).select("draw", "toxic", words.alias("words"))
     examples = sorted(examples.collect())
-    texts = [np.frombuffer(row.words, np.uint32) for row in examples]
+    texts = [np.frombuffer(row.words, np.uint32).reshape(-1, 1 + len(STEM_LENGTHS)) for row in examples]
     return ToxicityModel(convnet.train(texts, [row.toxic for row in examples]), learn_profiles(sample))
 
 
@@ -112,7 +114,7 @@ def _verdicts(labels: DataFrame) -> DataFrame:
 
 
 def _word_buckets(texts: list[str]) -> list[np.ndarray]:
-    words = loose_words(texts)
+    words = words_with_stems(texts, STEM_LENGTHS)
     return words._replace(hashes=words.hashes.astype(np.uint32)).by_text()
 
 
