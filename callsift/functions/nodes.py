@@ -77,11 +77,11 @@ class Scope:
         self.page.note(selector)
         return _fitting(self._descendants(), selector)
 
-    def nth(self, selector: Selector | Column, place: int | Column) -> Node:
+    def nth(self, selector: Selector, place: int) -> Node:
         """The fitting descendant at a place counted from 1."""
         return Node(self.page, F.get(self.all(selector), place - 1), is_bound=False)
 
-    def first(self, selector: Selector | Column) -> Node:
+    def first(self, selector: Selector) -> Node:
         return self.nth(selector, 1)
 
     def each(self, selector: Selector | Column, read: Callable[[Node], Column]) -> Column:
@@ -91,7 +91,7 @@ class Scope:
     def count(self, selector: Selector | Column) -> Column:
         return size_or_zero(self.all(selector))
 
-    def has(self, selector: Selector | Column) -> Column:
+    def has(self, selector: Selector) -> Column:
         return self.first(selector).exists
 
     @property
@@ -193,21 +193,19 @@ class Node(Scope):
 
         return self.read(search)
 
-    def nth(self, selector: Selector | Column, place: int | Column) -> Node:
-        if isinstance(selector, Column):
-            return self.scan_for(selector, place)
+    def nth(self, selector: Selector, place: int) -> Node:
         fitting = self.page.share(selector, lambda: self.page.all(selector))
         return Node(self.page, self.pick(fitting, place), is_bound=False)
 
-    def scan_for(self, selector: Selector | Column, place: int | Column = 1) -> Node:
-        """Like `nth`, but without a shared list: it looks at the nearest descendants, and only then at all."""
+    def scan_for(self, selector: Selector) -> Node:
+        """Like `first`, but without a shared list: it looks at the nearest descendants, and only then at all."""
 
         def search(node: Node) -> Column:
             start, count = node.element["pos"] + 1, node.element["n_descendants"]
 
             def look(found: Column, reach: Column) -> Column:
                 nearby = F.slice("elements", start, F.least(reach, count))
-                return F.coalesce(found, F.get(_fitting(nearby, selector), place - 1))
+                return F.coalesce(found, F.get(_fitting(nearby, selector), 0))
 
             return F.aggregate(F.array(F.lit(NEARBY_ELEMENTS), count), F.get("elements", -1), look)
 

@@ -5,12 +5,15 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from callsift.functions.arrays import record
+from callsift.functions.arrays import let, record
 from callsift.functions.nodes import Node, Page, Selector
 
 TEXT_FORMS = ("text", "raw", "glued")
 MAX_SELECTORS_TO_PRUNE_BY = 10_000
 
+# No page has more elements. Greater places find nothing, and adding to them could overflow.
+_LAST_PLACE = 2**30
+
 
 def rulebooks(rules: DataFrame, *scope: str) -> DataFrame:
     """For each value of `scope`, such as a layout, the array `rules` that every page in that scope is read with."""
@@ -19,7 +22,7 @@ def rulebooks(rules: DataFrame, *scope: str) -> DataFrame:
         return selector.withField("tag", F.lower(selector["tag"])).withField("attr", F.lower(selector["attr"]))
 
     def move(step: Column, index: Column) -> Column:
-        place = F.when(index + 1 < F.size("steps"), 1).otherwise(F.greatest("nth", F.lit(0)))
+        place = F.when(index + 1 < F.size("steps"), 1).when(F.col("nth").between(1, _LAST_PLACE), F.col("nth"))
         return record(selector=normalized(step), place=place)
 
     path = record(card=normalized(F.col("card")), moves=F.transform("steps", move)).alias("path")
@@ -35,16 +38,20 @@ def selectors_in(rules: DataFrame) -> list[Selector]:
 
 
 def for_each_card(rule: Column, read: Callable[[Node], Column]) -> Column:
-    """For each of the rule's cards on the row's page, what `read` takes from the element that the steps reach."""
+    """For each of the rule's cards on the row's page, what `read` takes from the element that the steps reach.
+
+    All cards take each step together: the page is searched once, and every card picks its own finding by bisection.
+    """
     page = Page()
 
-    def step(element: Column, move: Column) -> Column:
-        return page.node(element).nth(move["selector"], move["place"]).element
+    def step(reached: Column, move: Column) -> Column:
+        def onward(findings: Column) -> Column:
+            return F.transform(reached, lambda element: page.node(element).pick(findings, move["place"]))
 
-    moves = rule["path"]["moves"]
-    return page.each(
-        rule["path"]["card"], lambda card: F.aggregate(moves, card.element, step, lambda end: read(page.node(end)))
-    )
+        return F.when(F.array_size(reached) > 0, let(page.all(move["selector"]), onward)).otherwise(reached)
+
+    ends = F.aggregate(rule["path"]["moves"], page.all(rule["path"]["card"]), step)
+    return F.transform(ends, lambda end: read(page.node(end)))
 
 
 def rule_values(rule: Column) -> Column:

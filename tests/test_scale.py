@@ -7,10 +7,12 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from callsift.functions.arrays import record
+from callsift.functions.nodes import Selector
 from callsift.layouts import board, catalog, library, portal
-from callsift.operators import membership, ordering
+from callsift.operators import membership, ordering, rules
 from callsift.operators.pages import latest_captures, read_captures
-from callsift.operators.parse import extract
+from callsift.operators.parse import extract, parse_pages
 from callsift.operators.skew import lookup
 from callsift.plans.harvest import run
 from callsift.sources import tables
@@ -105,6 +107,26 @@ def test_unclosed_cards_cost_little_more_than_closed_ones(spark, kind):
     assert found == expected and found[0] == 20_000 and open_time <= 3 * closed_time + 1
 
 
+def test_rules_cost_little_more_on_unclosed_cards_even_if_their_field_is_absent(spark):
+    def selector(tag):
+        return record(**{part: F.lit(value).cast("string") for part, value in vars(Selector(tag)).items()})
+
+    wanted = spark.sql("VALUES ('b', 1), ('i', 1), ('b', 0), ('b', 2147483647)").toDF("tag", "nth")
+    same = {"rule_id": F.lit(1), "field_name": F.lit("field"), "take": F.lit("text"), "fallback": F.lit("")}
+    path = {"card": selector("li"), "steps": F.array(selector(F.col("tag")))}
+    book = rules.rulebooks(wanted.withColumns(same | path))
+    n_found = F.transform("rules", lambda rule: F.size(F.array_remove(rules.rule_hits(rule), False)))
+
+    def read(card):
+        started = time.perf_counter()
+        [[found]] = parse_pages(book.withColumn("html", F.lit(card * 20_000))).select(F.sort_array(n_found)).collect()
+        assert found == [0, 0, 0, 20_000]
+        return time.perf_counter() - started
+
+    closed_time, open_time = (min(read(card), read(card)) for card in ("<li><b>x</b></li>", "<li><b>x</b>"))
+    assert open_time <= 3 * closed_time + 1
+
+
 def test_captures_that_are_not_wanted_are_dropped_before_any_shuffle(spark, as_if_large, plan_of, monkeypatch):
     captures, wanted = spark.range(100_000), spark.range(0, 100_000, 100)
     likely = membership.prefiltered(captures, wanted, "id", 1000)
