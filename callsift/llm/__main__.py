@@ -11,9 +11,12 @@ COMMANDS = (
     queries.toxicity_scores,
     queries.near_duplicates,
     queries.repeat_removals,
+    queries.collapsed_documents,
     queries.contaminated_documents,
+    queries.source_divergences,
     queries.formatted_conversations,
     queries.packed_pieces,
+    queries.stored_token_ids,
 )
 
 if __name__ == "__main__":

@@ -1,14 +1,18 @@
 """Each operator applied to its whole table, as a function of a session and the folder of input tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callsift.llm import chat, decontamination, language, quality, simhash, substrings, toxicity, url_filter
 from callsift.llm.corpus import is_held_out, read_corpus
+from callsift.llm.divergence import audit_sources
 from callsift.llm.html_text import extract_text
+from callsift.llm.loops import collapse_loops
 from callsift.llm.packing import pack_pieces
+from callsift.llm.token_store import TokenStore
 from callsift.llm.tokens import cut_pieces
 from callsift.sources.tables import read_table
+from callsift.workspace import output_folder
 
 # The standing address rules: action, host and path.
 URL_RULES = (
@@ -103,5 +107,49 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeat_removals(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to passages that came earlier, and a digest of the words that it keeps."""
     cleaned = substrings.remove_repeats(read_corpus(spark, data_dir, "documents").select("doc_id", "text"))
-    single_spaced = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x09-\x0D ]{2,}|[\x09-\x0D]", " "))
-    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(single_spaced, 256).alias("kept_sha256"))
+    return cleaned.select("doc_id", "n_words", "n_removed", _digest_of_words().alias("kept_sha256"))
+
+
+def stored_token_ids(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    tokenizer_file: str = "byte_bpe_50k.json",
+    end_id: int = 2,
+) -> DataFrame:
+    """Write all documents as bit-packed token ids, and give each one's place and checksum as the files hold them."""
+    docs, folder = read_corpus(spark, data_dir, "documents"), output_folder(spark, output, "token-store")
+    read_back = TokenStore.write(docs, folder, tokenizer_file, end_id).documents()
+    return read_back.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def source_divergences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each source of each language: the other sources by how far they are, and the terms that it overuses."""
+    return audit_sources(read_corpus(spark, data_dir, "documents"))
+
+
+def collapsed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its loops cut down to one period, and the runs that were found in it."""
+    collapsed = collapse_loops(read_corpus(spark, data_dir, "documents"))
+    return collapsed.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def loop_digests(docs: DataFrame) -> DataFrame:
+    """Each document's number of runs, its longest run, and digests of all runs and of the words that are kept."""
+    runs = F.col("runs")
+    # Runs come by start and then period, so the first of the greatest length wins ties.
+    longest = F.get(runs, (F.array_position(runs["length"], F.array_max(runs["length"])) - 1).cast("int"))
+    lines = F.transform(runs, lambda run: F.format_string("%s,%s,%s\n", run["start"], run["length"], run["period"]))
+    return collapse_loops(docs.select("doc_id", "text")).select(
+        "doc_id",
+        F.array_size(runs).cast("long").alias("n_runs"),
+        *(longest[name].alias(name) for name in ("start", "length", "period")),
+        F.call_function("div", 1000 * longest["length"], longest["period"]).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        _digest_of_words().alias("collapsed_sha256"),
+    )
+
+
+def _digest_of_words() -> Column:
+    """The SHA-256 of the words of `text`, joined by one space."""
+    return F.sha2(F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x09-\x0D ]{2,}|[\x09-\x0D]", " ")), 256)

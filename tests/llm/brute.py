@@ -1,7 +1,7 @@
 """Slow and plain versions of the operators, to compare them with."""
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import combinations
 
 import xxhash
@@ -85,3 +85,48 @@ def best_two_fit(lengths, capacity):
             contents += pair
         bins.append(sorted(contents))
     return bins
+
+
+def runs(sequence, min_length):
+    """Start, length and period of every run, by trying each period at each place."""
+    found = {}
+    for period in range(1, len(sequence) // 2 + 1):
+        start = 0
+        for place in range(len(sequence) - period + 1):
+            if place + period == len(sequence) or sequence[place] != sequence[place + period]:
+                if place + period - start >= max(min_length, 2 * period):
+                    found.setdefault((start, place + period - start), period)
+                start = place + 1
+    return sorted(((*extent, period) for extent, period in found.items()), key=lambda run: (run[0], run[2]))
+
+
+def without_loops(sequence, found):
+    dropped = {place for start, length, period in found for place in range(start + period, start + length)}
+    return [word for place, word in enumerate(sequence) if place not in dropped]
+
+
+def source_audit(rows, min_documents=3, top_terms=200):
+    """The audit of rows of language, source and text, term by term."""
+    counts, holders = defaultdict(lambda: defaultdict(Counter)), defaultdict(Counter)
+    for lang, source, text in rows:
+        lowered = re.sub("[A-Z]", lambda found: found[0].lower(), text or "")
+        terms = re.findall(r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+", lowered)
+        counts[lang or ""][source or ""].update(terms)
+        holders[lang or ""].update(set(terms))
+
+    def shares(counted, kept):
+        size = sum(counted[term] + 1 for term in kept)
+        return {term: 1 + 10**9 * (counted[term] + 1) // size for term in kept}
+
+    for lang, by_source in counts.items():
+        kept = [term for term, n_docs in holders[lang].items() if n_docs >= min_documents]
+        overall = shares(sum(by_source.values(), Counter()), kept)
+        of_source = {source: shares(counted, kept) for source, counted in by_source.items()}
+        for source, p in of_source.items():
+            others = {other: q for other, q in of_source.items() if other != source}
+            pairs = {other: sum((p[term] - q[term]) ** 2 // q[term] for term in kept) for other, q in others.items()}
+            overused = (term for term in kept if by_source[source][term] and p[term] > overall[term])
+            terms = {term: (p[term] - overall[term]) ** 2 // overall[term] for term in overused}
+            for part, values, limit in (("pair", pairs, None), ("term", terms, top_terms)):
+                ranked = sorted(values, key=lambda item: (-values[item], item.encode()))[:limit]
+                yield from ((lang, source, part, item, values[item], rank) for rank, item in enumerate(ranked, 1))
