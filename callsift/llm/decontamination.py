@@ -21,7 +21,6 @@ from callsift.llm.hashing import HashedWords, loose_words, sequence_hashes
 from callsift.workspace import materialize
 
 ERROR_RATE = 0.2
-MIN_ITEM_WORDS = 5
 BLOCK_WORDS = 4_000_000
 
 _MATCHES = "ARRAY<STRUCT<item_id: BIGINT, distance: INT, end_word: INT>>"
@@ -31,36 +30,28 @@ _FLAG_SHIFT = np.uint64(64 - _FLAG_BITS)
 
 
 def find_contamination(
-    docs: DataFrame,
-    benchmark: DataFrame,
-    error_rate: float = ERROR_RATE,
-    min_item_words: int = MIN_ITEM_WORDS,
-    block_words: int = BLOCK_WORDS,
+    docs: DataFrame, benchmark: DataFrame, error_rate: float = ERROR_RATE, block_words: int = BLOCK_WORDS
 ) -> DataFrame:
     """Add `matches` to every row: the items of `benchmark` (`item_id`, `text`) that its `text` contains.
 
     An item of m words matches if some passage is at most `error_rate` * m word edits away; case and punctuation are
     ignored. A match has the `item_id`, the least `distance` and the first `end_word` (from 1) with it, and matches come
-    in that order. Items that are null or under `min_item_words` words, which texts hold by chance, match nothing.
+    in that order. An item too short to earn an edit must occur exactly, and one without a word matches nothing.
     Null texts have no matches, repeated items count once, each row is judged alone, and a column `matches` is replaced.
 
     Tasks hold about `block_words` words of the benchmark. A larger one takes one scan for each block.
     """
     docs = docs.withColumn("matches", F.array().cast(_MATCHES))
-    for number, found in enumerate(_match_columns(benchmark, error_rate, min_item_words, block_words)):
+    for number, found in enumerate(_match_columns(benchmark, error_rate, block_words)):
         docs = (materialize(docs) if number else docs).withColumn("matches", F.concat("matches", found))
     return docs.withColumn("matches", F.sort_array(F.array_distinct("matches")))
 
 
 def drop_contaminated(
-    docs: DataFrame,
-    benchmark: DataFrame,
-    error_rate: float = ERROR_RATE,
-    min_item_words: int = MIN_ITEM_WORDS,
-    block_words: int = BLOCK_WORDS,
+    docs: DataFrame, benchmark: DataFrame, error_rate: float = ERROR_RATE, block_words: int = BLOCK_WORDS
 ) -> DataFrame:
     """The rows, unchanged, in which `find_contamination` finds nothing."""
-    for number, found in enumerate(_match_columns(benchmark, error_rate, min_item_words, block_words)):
+    for number, found in enumerate(_match_columns(benchmark, error_rate, block_words)):
         docs = (materialize(docs) if number else docs).where(F.array_size(found) == 0)
     return docs
 
@@ -127,19 +118,19 @@ class _PieceIndex:
                     yield place, item, place - start
 
 
-def _match_columns(benchmark: DataFrame, error_rate: float, min_words: int, block_words: int) -> Iterator[Column]:
+def _match_columns(benchmark: DataFrame, error_rate: float, block_words: int) -> Iterator[Column]:
     """For each block of the benchmark, the column of its matches in `text`."""
     if not 0 <= error_rate < 1:
         raise ValueError(f"error_rate must be at least 0 and below 1, not {error_rate}")
-    for block in _blocks(benchmark, max(min_words, 1), block_words):
+    for block in _blocks(benchmark, block_words):
         yield map_texts(as_unicode("text"), partial(_matches, _PieceIndex.of(block, error_rate)), _MATCHES)
 
 
-def _blocks(benchmark: DataFrame, min_words: int, block_words: int) -> Iterator[list[tuple[int | None, np.ndarray]]]:
+def _blocks(benchmark: DataFrame, block_words: int) -> Iterator[list[tuple[int | None, np.ndarray]]]:
     hashed = benchmark.select("item_id", map_texts(as_unicode("text"), _packed_words, "BINARY"))
     block, n_words = [], 0
     for item_id, packed in hashed.toLocalIterator():
-        if len(words := np.frombuffer(packed, np.uint64)) >= min_words:
+        if len(words := np.frombuffer(packed, np.uint64)):
             block.append((item_id, words))
             n_words += len(words)
         if n_words >= block_words:

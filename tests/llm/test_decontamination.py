@@ -25,7 +25,8 @@ def test_the_bit_parallel_distance_equals_the_table(pattern, text):
 @pytest.mark.parametrize("block_words", [10**6, 120])
 def test_items_are_found_exactly_while_within_their_budget(spark, block_words):
     generator = random.Random(4)
-    items = {number: prose(number, length).split() for number, length in enumerate((5, 9, 10, 14, 15, 30, 70, 100))}
+    lengths = (4, 5, 9, 10, 14, 15, 30, 70, 100)
+    items = {number: prose(number, length).split() for number, length in enumerate(lengths)}
     texts = {}
     for doc_id in range(150):
         edited = list(generator.choice(list(items.values())))
@@ -45,7 +46,7 @@ def test_items_are_found_exactly_while_within_their_budget(spark, block_words):
 def test_odd_rows_case_punctuation_and_scripts_without_spaces(spark):
     # Made-up test questions.
     question, unspaced = "Wie groß ist der dritte Mond?", "第三个月亮有多大"
-    items = benchmark(spark, [(1, question), (1, question), (2, unspaced), (3, None), (4, "der"), (None, "")])
+    items = benchmark(spark, [(1, question), (1, question), (2, unspaced), (3, None), (4, "?!"), (None, "")])
     rows = [
         (1, "WIE GROSS  ist „der“\ndritte Mond!!"), (None, f"问{unspaced}。"), (3, None), (4, ""), (5, "der"), (5, "der")
     ]
@@ -59,6 +60,12 @@ def test_odd_rows_case_punctuation_and_scripts_without_spaces(spark):
     assert find_contamination(docs.limit(0), items).collect() == []
 
 
+def test_short_items_match_only_word_for_word(spark):
+    items = benchmark(spark, [(1, "one two three four"), (2, "lone")])
+    docs = documents(spark, enumerate(["One two three four.", "one two other four", "a lone word", "alone"]))
+    assert [row.matches for row in find_contamination(docs, items).collect()] == [[(1, 0, 4)], [], [(2, 0, 2)], []]
+
+
 def test_the_query_flags_the_documents_that_quote_an_item(spark, sample_dir):
     items = [row.text.casefold() for row in spark.read.parquet(f"{sample_dir}/benchmark.parquet").collect()]
     texts = {row.doc_id: row.text.casefold() for row in spark.read.parquet(f"{sample_dir}/documents.parquet").collect()}
