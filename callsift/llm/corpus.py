@@ -50,13 +50,15 @@ def is_held_out(doc_id: str = "doc_id") -> Column:
 def one_row_per_id(docs: DataFrame) -> DataFrame:
     """The documents as operators see them that name one document to another.
 
-    Of rows that share a `doc_id`, the one with the greatest text stands for all; rows without an id are left out. Only
-    the ids are read to find out whether any repeats, so a table with unique ids is not shuffled.
+    Of rows that share a `doc_id`, the one with the greatest text stands for all; a hash of all columns decides between
+    equal texts, so the order of rows never does. Rows without an id are left out. Only the ids are read to find out
+    whether any repeats, so a table with unique ids is not shuffled.
     """
     named = docs.where(F.isnotnull("doc_id"))
     if named.groupBy("doc_id").count().where(F.col("count") > 1).isEmpty():
         return named
-    return named.groupBy("doc_id").agg(F.max_by(F.struct("*"), F.struct("text")).alias("row")).select("row.*")
+    rank = F.struct("text", F.xxhash64(F.to_json(F.struct("*"))))
+    return named.groupBy("doc_id").agg(F.max_by(F.struct("*"), rank).alias("row")).select("row.*")
 
 
 @contextmanager

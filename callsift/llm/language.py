@@ -5,6 +5,7 @@ is nearest to its own by the out-of-place distance: the sum of how far each n-gr
 """
 
 import unicodedata
+import warnings
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -68,17 +69,26 @@ class LanguageProfiles:
 
 
 def learn_profiles(docs: DataFrame, size: int = PROFILE_SIZE, max_languages: int = MAX_LANGUAGES) -> LanguageProfiles:
-    """Count the n-grams of every whole `text` that has a `lang`, and keep the `size` most frequent of each language.
+    """The profiles of `ranked_grams`."""
+    return profiles_from(ranked_grams(docs, size), size, max_languages)
 
-    Equally frequent n-grams rank by their characters, and a repeated row counts each time. More than `max_languages`
-    labels are refused, which bounds the model.
+
+def ranked_grams(docs: DataFrame, size: int = PROFILE_SIZE) -> DataFrame:
+    """Count the n-grams of every whole `text` that has a `lang`, and list the `size` most frequent `grams` of each.
+
+    Equally frequent n-grams rank by their characters, and a repeated row counts each time. The table can be stored, to
+    identify the languages of a corpus that has no labels.
     """
     labelled = docs.where(F.isnotnull("lang")).select("lang", as_unicode("text").alias("text"))
     partial_counts = labelled.mapInArrow(_count_grams, "lang STRING, gram BIGINT, n BIGINT")
     counts = partial_counts.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     ranked = top_rows(counts, ["lang"], [F.desc("n"), "gram"], size, "rank")
-    lists = ranked.groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("rank", "gram")))["gram"])
-    profiles = dict(sorted(lists.limit(max_languages + 1).collect()))
+    return ranked.groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("rank", "gram")))["gram"].alias("grams"))
+
+
+def profiles_from(lists: DataFrame, size: int = PROFILE_SIZE, max_languages: int = MAX_LANGUAGES) -> LanguageProfiles:
+    """The profiles in a table of `ranked_grams`. More than `max_languages` are refused, which bounds the model."""
+    profiles = dict(sorted(lists.select("lang", "grams").limit(max_languages + 1).collect()))
     if len(profiles) > max_languages:
         raise ValueError(f"The column lang has more than {max_languages} values; is it a language label?")
     grams = np.array([*sorted(set().union(*profiles.values())), np.iinfo(np.int64).max])
@@ -106,7 +116,13 @@ def identify_languages(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame
 def keep_known_languages(
     docs: DataFrame, profiles: LanguageProfiles, min_score: float = MIN_SCORE, min_margin: float = MIN_MARGIN
 ) -> DataFrame:
-    """The rows, unchanged, whose language is clear: not those without letters, unlike any, or torn between two."""
+    """The rows, unchanged, whose language is clear: not those without letters, unlike any, or torn between two.
+
+    Without any profile no language can be judged, so every text that has a letter stays, and a warning says so.
+    """
+    if not profiles.languages:
+        warnings.warn("No language was learned, so only texts without a letter are dropped", stacklevel=2)
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     guess = language_of("text", profiles)
     return docs.where(let(guess, lambda found: (found["score"] > min_score) & (found["margin"] >= min_margin)))
 

@@ -5,8 +5,8 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from callsift.llm import chat, queries
-from callsift.llm.corpus import SCHEMAS, read_corpus
+from callsift.llm import chat, language, queries
+from callsift.llm.corpus import SCHEMAS, one_row_per_id, read_corpus
 from callsift.workspace import materialize
 from tests.llm.support import by_id, documents, prose
 
@@ -35,6 +35,20 @@ def test_each_stage_removes_what_it_is_for_and_nothing_else(spark, data_dir):
     assert {row.doc_id for row in corpus_pipeline.pack_sequences(spark, docs, data_dir).collect()} == kept.keys()
 
 
+def test_a_corpus_without_labels_is_judged_by_stored_profiles_or_else_kept(spark, data_dir):
+    docs = documents(spark, [(1, prose(1, 60), None), (2, prose(2, 60, "ru"), None), (3, "123", None), (4, None, None)])
+    with pytest.warns(UserWarning, match="No language was learned"):
+        assert by_id(corpus_pipeline.filter_languages(spark, docs, data_dir)).keys() == {1, 2}
+    language.ranked_grams(documents(spark, [(1, LONG)])).write.parquet(f"{data_dir}/language_profiles.parquet")
+    assert by_id(corpus_pipeline.filter_languages(spark, docs, data_dir)).keys() == {1}
+
+
+def test_the_order_of_rows_does_not_decide_between_equal_ids_and_texts(spark):
+    rows = [(1, "same", lang) for lang in ("en", "de", None, "ru")]
+    assert len({one_row_per_id(documents(spark, rows[start:] + rows[:start])).first() for start in range(3)}) == 1
+
+
+@pytest.mark.filterwarnings("ignore:No language was learned")
 def test_no_documents_give_no_sequences(spark, data_dir):
     documents(spark, []).write.parquet(f"{data_dir}/documents.parquet")
     assert corpus_pipeline.run(spark, data_dir).collect() == []
