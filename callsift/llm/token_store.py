@@ -18,9 +18,8 @@ from pyspark.sql import functions as F
 
 from callsift.llm.batches import slices
 from callsift.llm.corpus import releasing_shuffles
-from callsift.llm.encoding import SLICE_BYTES, TextEncoder, Vocabulary
+from callsift.llm.encoding import SLICE_BYTES, TextEncoder, Vocabulary, id_strings, texts_to_encode
 from callsift.llm.token_file import TokenFile, TokenFileWriter, bits_for
-from callsift.llm.tokens import id_strings, texts_to_encode
 from callsift.operators.ordering import Scan, scan_in_order
 from callsift.operators.skew import lookup
 from callsift.sources import files
