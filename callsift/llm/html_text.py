@@ -2,7 +2,9 @@
 
 import re
 import unicodedata
+from collections import defaultdict
 from collections.abc import Iterator
+from itertools import count
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -12,20 +14,31 @@ from callsift.llm.batches import as_unicode, map_texts
 from callsift.llm.html_tree import BLOCKS, CELLS, LISTS, PARAGRAPHS, ROW_GROUPS, Element, build_tree
 
 BULLET, INDENT, COLUMN_GAP = "- ", "  ", 2
-# A wider cell is written whole, but does not widen its column, which would pad every other row as much.
-MAX_COLUMN_WIDTH = 60
-MAX_COLUMN_SPAN = 64
+# Lists and quotations nest to any depth, but their margin stops here. Else unclosed lists would give quadratic output.
+MAX_MARGIN = 256
+# The greatest spans that HTML allows.
+MAX_COLUMN_SPAN, MAX_ROW_SPAN = 1000, 65534
+
+# Values of the property `display`, and the tags that have such a value by default.
+BLOCK_DISPLAYS = {"block", "flex", "flow-root", "grid", "list-item", "table", "table-caption", "table-row"}
+BOX_DISPLAYS = {"inline-block", "inline-flex", "inline-grid", "inline-table", "table-cell"}
+USUAL_DISPLAY = dict.fromkeys(BLOCKS | {"caption", "option"}, "block") | dict.fromkeys(
+    ("button", "input", "select"), "inline-block"
+)
 
 _SPACES = re.compile(r"[\t\n\f][ \t\n\f]*| [ \t\n\f]+")
 _INTEGER = re.compile(r"\s*(-?[0-9]{1,9})")
 
+_Step = Iterator[Iterator]
+
 
 def extract_text(pages: DataFrame) -> DataFrame:
     """Replace `html` by the page's `title` (or null) and its visible `text`, without a shuffle.
 
     Paragraphs are set off by a blank line and other blocks by a line break. List items get markers and indents, the
-    cells of a table line up, and preformatted text keeps its spacing. Scripts, styles, comments, closed dialogs and
-    details, and whatever the attributes `hidden` and `style` hide are left out; style sheets are not applied.
+    cells of a table line up at any width, and preformatted text keeps its spacing. Elements nest to any depth; only
+    the left margin stops growing, at `MAX_MARGIN` columns. Scripts, comments, closed dialogs and details, and whatever
+    the attributes `hidden` and `style` or the simple rules of the page's own style sheets hide, are left out.
 
     Null or blank html gives an empty text, and broken markup is mended as browsers do. Each row is handled alone.
     Columns named `title` or `text` are replaced, and all others stay.
@@ -38,17 +51,33 @@ def extract_text(pages: DataFrame) -> DataFrame:
 def render(html: str) -> tuple[str | None, str]:
     """The title and the visible text of one page."""
     root, title = build_tree(html.removeprefix("\N{BOM}").replace("\r\n", "\n").replace("\r", "\n").replace("\0", ""))
-    return title, "\n".join(_lines_of(root))
+    flow = _Flow()
+    # A step yields the steps that must be done before it goes on, so the depth of a page never becomes recursion.
+    unfinished = [flow.add_children(root)]
+    while unfinished:
+        if inner := next(unfinished[-1], None):
+            unfinished.append(inner)
+        else:
+            unfinished.pop()
+    return title, "\n".join(flow.finished_lines())
 
 
 def _render_all(pages: pa.Array) -> list[tuple[str | None, str]]:
     return [render(html) for html in pages.to_pylist()]
 
 
-def _lines_of(element: Element) -> list[str]:
-    flow = _Flow()
-    flow.add_children(element)
-    return ["".join(parts).rstrip(" ") for parts in flow.lines]
+class _Box(NamedTuple):
+    """A table or a cell. Its parts are lines and other boxes, each with its distance from the top and from the left."""
+
+    width: int
+    height: int
+    parts: list[tuple[int, int, "str | _Box"]]
+
+
+class _Cell(NamedTuple):
+    column: int
+    next_column: int
+    box: _Box
 
 
 class _Flow:
@@ -56,20 +85,38 @@ class _Flow:
 
     def __init__(self) -> None:
         self.lines: list[list[str]] = []
+        # The tables, by the number of the line at whose end each begins.
+        self.tables: dict[int, _Box] = {}
         self.n_breaks, self.needs_space = 0, False
         self.indent, self.marker = "", ""
-        # For each open list, its next number, or None for bullets.
-        self.numbers: list[int | None] = []
+        # For each open list, its next number and the step to the one after, or None for bullets.
+        self.numbers: list[tuple[int, int] | None] = []
 
-    def add_children(self, element: Element) -> None:
+    def add_children(self, element: Element) -> _Step:
         for place, child in enumerate(element.children):
             if not isinstance(child, str):
-                self._add_element(child)
+                yield self._add_element(child)
             elif element.keeps_spaces:
                 self._add_preformatted(child if place else child.removeprefix("\n"))
             else:
                 self._add_words(_SPACES.sub(" ", child))
 
+    def finished_lines(self) -> Iterator[str]:
+        for number, line in enumerate(map("".join, self.lines)):
+            yield from _painted(line, self.tables[number]) if number in self.tables else [line.rstrip(" ")]
+
+    def as_cell(self) -> _Box:
+        """The lines, without the blank ones, as a box."""
+        parts, width, height = [], 0, 0
+        for number, line in enumerate(map("".join, self.lines)):
+            if text := line.rstrip():
+                parts.append((height, 0, text))
+            if table := self.tables.get(number):
+                parts.append((height, len(line), table))
+            width = max(width, len(line) + table.width if table else _width(text))
+            height += table.height if table else bool(text)
+        return _Box(width, height, parts)
+
     def _write(self, text: str) -> None:
         if self.n_breaks or not self.lines:
             self.lines += [[]] * (self.n_breaks - 1 if self.lines else 0)
@@ -94,30 +141,31 @@ class _Flow:
             if line:
                 self._write(line)
 
-    def _add_element(self, element: Element) -> None:
+    def _add_element(self, element: Element) -> _Step:
+        is_styled = element.display in BLOCK_DISPLAYS or element.display in BOX_DISPLAYS or element.display == "inline"
+        display = element.display if is_styled and element.tag != "table" else USUAL_DISPLAY.get(element.tag)
         if element.tag == "br":
             self.n_breaks += 1
-        elif element.tag in BLOCKS or element.tag in ("caption", "option"):
+        elif display in BLOCK_DISPLAYS:
             n_breaks = 2 if element.tag in PARAGRAPHS and not self.numbers else 1
             self._break(n_breaks)
-            self._add_block(element)
+            yield from self._add_block(element)
             self._break(n_breaks)
         else:
-            self.add_children(element)
+            self.needs_space |= display in BOX_DISPLAYS
+            yield from self.add_children(element)
+            self.needs_space |= display in BOX_DISPLAYS
 
-    def _add_block(self, block: Element) -> None:
-        indent = self.indent
+    def _add_block(self, block: Element) -> _Step:
+        indent, margin = self.indent, self.indent[:MAX_MARGIN]
         if block.tag == "li":
             marker = self._next_marker(block)
-            self.marker, self.indent = self.marker.ljust(len(indent)) + marker, indent + " " * len(marker)
+            self.marker, self.indent = self.marker[:MAX_MARGIN].ljust(len(margin)) + marker, margin + " " * len(marker)
         elif block.tag in ("blockquote", "dd"):
-            self.indent += INDENT
+            self.indent = margin + INDENT
         elif block.tag in LISTS:
-            self.numbers.append(_integer(block, "start", 1) if block.tag == "ol" else None)
-        if block.tag == "table":
-            self._add_table(block)
-        else:
-            self.add_children(block)
+            self.numbers.append(_numbering(block) if block.tag == "ol" else None)
+        yield from self._add_table(block) if block.tag == "table" else self.add_children(block)
         if block.tag in LISTS:
             self.numbers.pop()
         self.indent, self.marker = indent, self.marker[: len(indent)]
@@ -125,24 +173,26 @@ class _Flow:
     def _next_marker(self, item: Element) -> str:
         if not self.numbers or self.numbers[-1] is None:
             return BULLET
-        number = _integer(item, "value", self.numbers[-1])
-        self.numbers[-1] = number + 1
+        usual, step = self.numbers[-1]
+        number = _integer(item, "value", usual)
+        self.numbers[-1] = number + step, step
         return f"{number}. "
 
-    def _add_table(self, table: Element) -> None:
+    def _add_table(self, table: Element) -> _Step:
         """The caption, and anything else that stands outside the cells, comes before the rows."""
-        outside = Element("div")
-        rows = list(_rows(table, outside.children))
-        self.add_children(outside)
-        for line in _aligned(_grid(rows)):
+        outside, grid = Element("div"), []
+        groups = _row_groups(table, outside.children)
+        yield from self.add_children(outside)
+        for row in (row for rows in groups for row in _placed(rows)):
+            grid.append([])
+            for column, next_column, cell in row:
+                content = _Flow()
+                yield content.add_children(cell)
+                grid[-1].append(_Cell(column, next_column, content.as_cell()))
+        if (box := _aligned(grid)).height:
             self._break(1)
-            self._write(line)
-
-
-class _Cell(NamedTuple):
-    column: int
-    next_column: int
-    lines: list[str]
+            self._write("")
+            self.tables[len(self.lines) - 1] = box
 
 
 def _integer(element: Element, attribute: str, default: int) -> int:
@@ -150,51 +200,73 @@ def _integer(element: Element, attribute: str, default: int) -> int:
     return int(found[1]) if found else default
 
 
-def _rows(frame: Element, outside: list) -> Iterator[list[Element]]:
-    """The cells of each row. What is neither a row nor a cell is added to `outside`."""
-    cells = []
-    for child in frame.children:
-        tag = getattr(child, "tag", None)
-        if tag == "tr" or tag in ROW_GROUPS:
-            yield from _rows(child, outside)
-        else:
-            (cells if tag in CELLS else outside).append(child)
-    if frame.tag == "tr":
-        yield cells
+def _numbering(ordered_list: Element) -> tuple[int, int]:
+    if "reversed" not in ordered_list.attributes:
+        return _integer(ordered_list, "start", 1), 1
+    return _integer(ordered_list, "start", sum(_tag(child) == "li" for child in ordered_list.children)), -1
+
+
+def _tag(child: Element | str) -> str | None:
+    return getattr(child, "tag", None)
+
+
+def _row_groups(table: Element, outside: list) -> list[list[list[Element]]]:
+    """The cells of each row of each group of rows. What is neither a row nor a cell is added to `outside`."""
+    groups = [[]]
+    for part in table.children:
+        is_group = _tag(part) in ROW_GROUPS
+        rows = [] if is_group else groups[-1]
+        for row in part.children if is_group else [part]:
+            if _tag(row) == "tr":
+                rows.append([child for child in row.children if _tag(child) in CELLS])
+                outside += [child for child in row.children if _tag(child) not in CELLS]
+            else:
+                outside.append(row)
+        if is_group:
+            groups += rows, []
+    return groups
 
 
-def _grid(rows: list[list[Element]]) -> list[list[_Cell]]:
-    """Render the cells and give each its columns, passing over those that a cell from above reaches into."""
-    grid, free_from = [], {}
+def _placed(rows: list[list[Element]]) -> Iterator[list[tuple[int, int, Element]]]:
+    """Give each cell its columns, passing over those that a cell from above reaches into. Row span 0 has no end."""
+    free_from = {}
     for number, row in enumerate(rows):
-        grid.append([])
-        column = 0
+        cells, next_column = [], 0
         for cell in row:
-            while free_from.get(column, 0) > number:
-                column += 1
+            column = next(free for free in count(next_column) if free_from.get(free, 0) <= number)
             next_column = column + min(max(_integer(cell, "colspan", 1), 1), MAX_COLUMN_SPAN)
-            free_from |= dict.fromkeys(range(column, next_column), number + _integer(cell, "rowspan", 1))
-            grid[-1].append(_Cell(column, next_column, _lines_of(cell)))
-            column = next_column
-    return grid
-
-
-def _aligned(grid: list[list[_Cell]]) -> Iterator[str]:
-    lefts = [0]
-    for cell in sorted((cell for row in grid for cell in row), key=lambda cell: cell.next_column):
-        lefts += lefts[-1:] * (cell.next_column + 1 - len(lefts))
-        if cell.lines:
-            width = min(max(map(_width, cell.lines)), MAX_COLUMN_WIDTH)
-            lefts[-1] = max(lefts[-1], lefts[cell.column] + width + COLUMN_GAP)
+            if (n_rows := min(_integer(cell, "rowspan", 1), MAX_ROW_SPAN) or len(rows)) > 1:
+                free_from |= dict.fromkeys(range(column, next_column), number + n_rows)
+            cells.append((column, next_column, cell))
+        yield cells
+
+
+def _aligned(grid: list[list[_Cell]]) -> _Box:
+    cells, ending_at = [cell for row in grid for cell in row if cell.box.height], defaultdict(list)
+    for cell in cells:
+        ending_at[cell.next_column].append(cell)
+    lefts, left = {}, 0
+    for edge in sorted({cell.column for cell in cells} | ending_at.keys()):
+        lefts[edge] = left = max([left, *(lefts[cell.column] + cell.box.width + COLUMN_GAP for cell in ending_at[edge])])
+    parts, top = [], 0
     for row in grid:
-        height = max((len(cell.lines) for cell in row), default=0)
-        lines, widths = [[] for _ in range(height)], [0] * height
-        for cell in row:
-            for place, text in enumerate(cell.lines):
-                padding = max(lefts[cell.column] - widths[place], COLUMN_GAP if widths[place] else 0)
-                lines[place].append(" " * padding + text)
-                widths[place] += padding + _width(text)
-        yield from filter(str.strip, map("".join, lines))
+        parts += [(top, lefts[cell.column], cell.box) for cell in row if cell.box.height]
+        top += max((cell.box.height for cell in row), default=0)
+    return _Box(left - COLUMN_GAP, top, parts)
+
+
+def _painted(margin: str, table: _Box) -> Iterator[str]:
+    """The lines of a table. However deeply tables nest, each text is copied only here."""
+    lines, widths = [[] for _ in range(table.height)], [0] * table.height
+    waiting = [(0, len(margin), table), (0, 0, margin)]
+    while waiting:
+        top, left, part = waiting.pop()
+        if isinstance(part, str):
+            lines[top].append(" " * (left - widths[top]) + part)
+            widths[top] = left + _width(part)
+        else:
+            waiting += [(top + down, left + right, inner) for down, right, inner in reversed(part.parts)]
+    return map("".join, lines)
 
 
 def _width(text: str) -> int:

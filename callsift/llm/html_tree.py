@@ -2,12 +2,12 @@
 
 import re
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from html import unescape
+from typing import NamedTuple
 
-# Elements that nest deeper are merged into their parent, as browsers do; no text is lost.
-MAX_DEPTH = 128
+from callsift.llm.html_style import StyleSheet
 
 # Groups of tag names from the HTML standard.
 VOID = {*"area base br col embed hr img input link meta param source track wbr".split()}
@@ -60,29 +60,50 @@ class Element:
     attributes: dict[str, str] = field(default_factory=dict)
     is_visible: bool = True
     keeps_spaces: bool = False
+    display: str | None = None
     children: list["Element | str"] = field(default_factory=list)
 
 
+class _Token(NamedTuple):
+    """Some text and the tag after it, if any. `content` is what an element of raw text holds."""
+
+    text: str
+    tag: str = ""
+    is_end: bool = False
+    attribute_text: str = ""
+    content: str = ""
+
+
 def build_tree(html: str) -> tuple[Element, str | None]:
-    """The root of all displayed elements and visible text, and the page's first title. Takes linear time."""
-    builder, title, place = _TreeBuilder(), None, 0
-    while markup := _MARKUP.search(html, place):
-        builder.add_text(_decoded(html[place : markup.start()]))
-        place, tag = markup.end(), (markup[2] or "").lower()
-        if markup[1]:
+    """The root of all displayed elements and visible text, at any depth, and the page's first title."""
+    tokens = list(_tokens(html))
+    sheets = (token.content for token in tokens if token.tag == "style" and "print" not in token.attribute_text)
+    builder, title = _TreeBuilder(StyleSheet(sheets)), None
+    for text, tag, is_end, attribute_text, content in tokens:
+        builder.add_text(_decoded(text))
+        if is_end:
             builder.end(tag)
-        elif tag:
-            is_open = builder.start(tag, markup[3])
-            if is_open and tag in RAW_TEXT:
-                start, place = place, _RAW_TEXT_ENDS[tag].search(html, place).start()
-                if tag in PREFORMATTED:
-                    builder.add_text(html[start:place] if tag == "xmp" else _decoded(html[start:place]))
-                elif tag == "title" and title is None and not builder.nearest(FOREIGN):
-                    title = " ".join(_decoded(html[start:place]).split())
-    builder.add_text(_decoded(html[place:]))
+        elif tag and builder.start(tag, attribute_text):
+            if tag in PREFORMATTED:
+                builder.add_text(content if tag == "xmp" else _decoded(content))
+            elif tag == "title" and title is None and not builder.nearest(FOREIGN):
+                title = " ".join(_decoded(content).split())
     return builder.stack[0], title
 
 
+def _tokens(html: str) -> Iterator[_Token]:
+    place, n_foreign = 0, 0
+    while markup := _MARKUP.search(html, place):
+        text, tag, is_end = html[place : markup.start()], (markup[2] or "").lower(), bool(markup[1])
+        start = place = markup.end()
+        if tag in FOREIGN and not markup[3].endswith("/"):
+            n_foreign = max(n_foreign + (-1 if is_end else 1), 0)
+        elif tag in RAW_TEXT and not is_end and not (n_foreign and markup[3].endswith("/")):
+            place = _RAW_TEXT_ENDS[tag].search(html, start).start()
+        yield _Token(text, tag, is_end, markup[3] or "", html[start:place])
+    yield _Token(html[place:])
+
+
 def _decoded(text: str) -> str:
     if "&#" in text:
         text = _OVERLONG_REFERENCE.sub(lambda found: "\N{REPLACEMENT CHARACTER}" if found[0][0] == "&" else "", text)
@@ -92,7 +113,8 @@ def _decoded(text: str) -> str:
 class _TreeBuilder:
     """The stack of open elements, and for each tag name the depths at which it is open."""
 
-    def __init__(self) -> None:
+    def __init__(self, sheet: StyleSheet) -> None:
+        self.sheet = sheet
         self.stack = [Element("root")]
         self.depths: dict[str, list[int]] = defaultdict(list)
 
@@ -149,33 +171,22 @@ class _TreeBuilder:
             self.depths[ended.tag].pop()
             if not self.depths[ended.tag]:
                 del self.depths[ended.tag]
-            if ended.children is self.stack[-1].children and ended.tag in BLOCKS:
-                ended.children.append(Element("div"))
 
     def _new_child(self, tag: str, attribute_text: str) -> Element:
         """An element with its inherited style. One that is not displayed is never attached, nor is what it holds."""
         parent = self.stack[-1]
         found = reversed(_ATTRIBUTE.findall(attribute_text))
         attributes = {name.lower(): "".join(values) for name, *values in found}
-        style = _style(attributes.get("style", ""))
+        style = self.sheet.style_of(tag, attributes)
         visibility, spacing = style.get("visibility", "inherit"), style.get("white-space", "inherit")
         is_visible = parent.is_visible if visibility == "inherit" else visibility not in ("hidden", "collapse")
         keeps_spaces = parent.keeps_spaces or tag in PREFORMATTED if spacing == "inherit" else spacing.startswith("pre")
-        element = Element(tag, attributes, is_visible, keeps_spaces)
+        element = Element(tag, attributes, is_visible, keeps_spaces, style.get("display"))
         if _is_displayed(element, style) and (tag == "summary" or not _is_folded(parent)):
-            if len(self.stack) <= MAX_DEPTH or tag in VOID:
-                parent.children.append(element)
-            else:
-                element.children = parent.children
-                element.children += [Element("div")] * (tag in BLOCKS or tag in TABLE_PARTS)
+            parent.children.append(element)
         return element
 
 
-def _style(declarations: str) -> dict[str, str]:
-    pairs = (declaration.partition(":") for declaration in declarations.lower().split(";") if declaration)
-    return {name.strip(): value.partition("!")[0].strip() for name, _, value in pairs}
-
-
 def _is_displayed(element: Element, style: dict[str, str]) -> bool:
     if element.tag in UNDISPLAYED or style.get("opacity") in ("0", "0.0", "0%"):
         return False

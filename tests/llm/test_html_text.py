@@ -34,14 +34,59 @@ LAYOUTS = {
     "<ul><li hidden>no<li>a</ul><svg><title/><desc>no</desc><text>b</text></svg>": "- a\n\nb",
     "<a title='>' href=x>1 < 2 &amp;&nbsp;&#x41;&#00000000066;&copy</a><img alt=no><p class=\"cut": "1 < 2 & AB©",
     f"&#{'9' * 5000};<textarea><b>&lt;</textarea>": "\N{REPLACEMENT CHARACTER}<b><",
+    "<span style='display:block'>a</span><span style='display:block'>b</span><p style='display:inline'>c": "a\nb\nc",
+    "<button>Yes</button><button>No</button>": "Yes No",
+    "<ol reversed><li>a<li>b<li>c</ol><ol reversed start=9><li>d<li>e</ol>": "3. a\n2. b\n1. c\n\n9. d\n8. e",
+    "<table><td rowspan=0>a<td>b<tr><td>c<tr><td>d<tbody><td>e<td rowspan=5>f<tfoot><td>g<td>h": (
+        "a  b\n   c\n   d\ne  f\ng  h"
+    ),
+    f"<table><td>{'w' * 500}<td>a<tr><td>b<td>c</table>": f"{'w' * 500}  a\n{'b':500}  c",
+    f"<table><td colspan=99>a<td>b<tr>{'<td>' * 98}<td>wide<td>c</table>": "a     b\nwide  c",
+    "<p class='h x'>no<p class=y>a<i id=n>no</i><b>no</b><style>.h, #n {display:none} /* } */ B{opacity:0}</style>": "a",
+    "<style>p.s{display:block} .h{display:none} u{display:none!important}</style><p class='h s'>a</p>"
+    "<div class=h style='display:block'>b</div><u style='display:inline'>no</u><div class='s h'>no</div>": "a\n\nb",
+    "<style>@import 'x'; @media print{p{display:none}} div p, p:hover{display:none} s{display:none}</style>"
+    "<style media=print>p{display:none}</style><!-- <style>p{display:none}</style> --><p>a<s>no</s>": "a",
     "": "",
 }
 TAGS = "p div li ul ol table tr td th tbody caption b a pre h1 h2 dl dd dt br select option blockquote body".split()
 
 
+@pytest.mark.parametrize("depth", [0, 3000])
 @pytest.mark.parametrize("html", LAYOUTS, ids=range(len(LAYOUTS)))
-def test_layout(html):
-    assert render(html)[1] == LAYOUTS[html]
+def test_layout(html, depth):
+    assert render("<font>" * depth + html)[1] == LAYOUTS[html]
+
+
+def plain_list(items):
+    html, lines = "<ol start=8>", []
+    for number, (item_html, item_lines) in enumerate(items, 8):
+        html += f"<li>{item_html}</li>"
+        lines += [(f"{number}. " if not place else " " * len(f"{number}. ")) + line for place, line in enumerate(item_lines)]
+    return f"{html}</ol>", lines
+
+
+def plain_table(rows):
+    widths = [max(len(line) for row in rows if len(row) > at for line in row[at][1]) for at in range(max(map(len, rows)))]
+    lines = [
+        "  ".join("".join(cell[1][place : place + 1]).ljust(width) for cell, width in zip(row, widths)).rstrip()
+        for row in rows
+        for place in range(max(len(cell[1]) for cell in row))
+    ]
+    return f"<table>{''.join('<tr>' + ''.join(f'<td>{cell[0]}' for cell in row) for row in rows)}</table>", lines
+
+
+def nested(blocks):
+    some = st.lists(blocks, min_size=1, max_size=3)
+    stacked = some.map(lambda parts: ("".join(html for html, _ in parts), [line for _, own in parts for line in own]))
+    return stacked | some.map(plain_list) | st.lists(some, min_size=1, max_size=3).map(plain_table)
+
+
+@settings(deadline=None, max_examples=200)
+@given(st.recursive(st.integers(1, 90).map(lambda length: (f"<div>{'w' * length}</div>", ["w" * length])), nested))
+def test_nested_lists_and_tables_equal_a_plain_renderer(page):
+    html, lines = page
+    assert [line for line in render(html)[1].split("\n") if line] == lines
 
 
 @settings(deadline=None, max_examples=500)
