@@ -14,10 +14,9 @@ from pyspark.sql import functions as F
 from callsift.functions.arrays import let, record
 from callsift.llm.corpus import WORD, words_of
 from callsift.operators.ordering import top_rows
-from callsift.workspace import materialize
+from callsift.workspace import materialize_measured
 
 COMMON_WORDS = 16
-MIN_REFERENCE_WORDS = 1000
 REPEAT_WINDOW = 5
 
 # Character classes. Plain letters come before these in a histogram; other characters and word ends come after.
@@ -30,6 +29,9 @@ CLASSES = {
     "exclamations": "!?",
 }
 _SYMBOLS_PLACE, _N_CLASSES = 1, len(CLASSES) + 3
+# Rough shares of the bins in ordinary prose, and how many characters of evidence such a prior is worth.
+PROSE_SHARES = (0.8, 0.0, 0.015, 0.002, 0.015, 0.001, 0.002, 0.165)
+PRIOR_CHARS = 100_000
 
 
 @dataclass(frozen=True)
@@ -44,13 +46,12 @@ class QualityLimits:
     min_words_to_judge: int = 40
 
 
-def learn_references(
-    docs: DataFrame, common_words: int = COMMON_WORDS, min_words: int = MIN_REFERENCE_WORDS
-) -> DataFrame:
-    """For each `lang` with at least `min_words` words: its `char_counts`, `common_words` and their `word_counts`.
+def learn_references(docs: DataFrame, common_words: int = COMMON_WORDS) -> DataFrame:
+    """For each `lang` that has a word: its `char_counts`, `common_words` and their `word_counts`.
 
-    All documents count. A null `lang` is a language of its own, and equally frequent words rank alphabetically. The
-    last word count is that of all other words.
+    All documents count. A language's characters are smoothed towards those of the whole corpus, and these towards
+    ordinary prose, so that a rare language is judged like any other and one odd text cannot become its standard. A null
+    `lang` is a language of its own, equally frequent words rank alphabetically, and the last word count is the rest's.
     """
     vocabulary = docs.select(_language(), F.explode(words_of("text")).alias("word")).groupBy("lang", "word").count()
     # Words that differ only in their plain letters have the same histogram.
@@ -63,9 +64,14 @@ def learn_references(
     )
     ranked = top_rows(vocabulary, ["lang"], [F.desc("count"), "word"], common_words, "rank")
     tops = ranked.groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("rank", "word", "count"))).alias("top"))
-    references = totals.where(F.col("n_words") >= min_words).join(tops, "lang")
     word_counts = _with_rest(F.col("top.count"), F.col("n_words")).alias("word_counts")
-    return materialize(references.select("lang", "char_counts", F.col("top.word").alias("common_words"), word_counts))
+    references, corpus = materialize_measured(
+        totals.join(tops, "lang").select("lang", "char_counts", F.col("top.word").alias("common_words"), word_counts),
+        chars=F.array(*(F.coalesce(F.sum(F.col("char_counts")[place]), F.lit(0)) for place in range(_N_CLASSES))),
+    )
+    pooled = [count + PRIOR_CHARS * share for count, share in zip(corpus["chars"], PROSE_SHARES)]
+    prior = F.lit([PRIOR_CHARS * count / sum(pooled) for count in pooled])
+    return references.withColumn("char_counts", F.zip_with("char_counts", prior, lambda own, added: own + added))
 
 
 def judge_quality(docs: DataFrame, references: DataFrame, limits: QualityLimits = QualityLimits()) -> DataFrame:
@@ -108,7 +114,8 @@ def js_distance(counts: Column | str, other_counts: Column | str) -> Column:
     """The Jensen-Shannon distance, in base 2, of two histograms over the same bins. Null if one is null or all zero."""
 
     def shares(histogram: Column | str) -> Column:
-        return let(_total(histogram), lambda n: F.when(n > 0, F.transform(histogram, lambda count: count / n)))
+        total = F.aggregate(histogram, F.lit(0.0), lambda so_far, count: so_far + count)
+        return let(total, lambda n: F.when(n > 0, F.transform(histogram, lambda count: count / n)))
 
     def surprise(share: Column, other: Column) -> Column:
         return F.when(share > 0, share * F.log2(2 * share / (share + other))).otherwise(0.0)

@@ -1,6 +1,8 @@
 """Slow and plain versions of the operators, to compare them with."""
 
+import math
 import re
+import unicodedata
 from collections import Counter, defaultdict
 from itertools import combinations
 
@@ -55,6 +57,99 @@ def quality_counts(text):
     return len(own), sum(map(len, own)), n_symbols, len(lines) - len(set(lines)), len(repeated)
 
 
+def char_histogram(text):
+    """Plain letters, symbols, capitals, digits, stops, exclamations, other characters, and word ends."""
+    counts = [0] * 7 + [len(words(text))]
+    for character in "".join(words(text)):
+        kind = unicodedata.category(character)
+        is_plain, is_capital = kind in ("Ll", "Lo", "Lm") or kind[0] == "M", kind in ("Lu", "Lt")
+        tests = [is_plain, character in "#*$%&|<>", is_capital, kind[0] == "N", character in ".,;:。、，", character in "!?"]
+        counts[[*tests, True].index(True)] += 1
+    return counts
+
+
+def js_distance(counts, others):
+    pairs = [(count / sum(counts), other / sum(others)) for count, other in zip(counts, others)]
+    return math.sqrt(sum(p * math.log2(2 * p / sum(pair)) for pair in pairs for p in pair if p) / 2)
+
+
+def quality_verdicts(docs):
+    """For each id: whether the document is kept, and its distances by characters and by words."""
+
+    def smoothed(texts, prior):
+        return [count + 100_000 * share / sum(prior) for count, share in zip(char_histogram(" ".join(texts)), prior)]
+
+    def word_histogram(own, common):
+        return [*map(own.count, common), sum(word not in common for word in own)]
+
+    def exceeds(distance, limit, n_bins, n_samples):
+        return distance is not None and distance**2 > limit**2 + (n_bins - 1) / (4 * math.log(2) * n_samples)
+
+    pooled = smoothed([doc.text or "" for doc in docs], (0.8, 0, 0.015, 0.002, 0.015, 0.001, 0.002, 0.165))
+    verdicts = {}
+    for lang in {doc.lang or "" for doc in docs}:
+        texts = {doc.doc_id: doc.text or "" for doc in docs if (doc.lang or "") == lang}
+        all_words = words(" ".join(texts.values()))
+        common = [word for _, word in sorted((-count, word) for word, count in Counter(all_words).items())[:16]]
+        usual_chars, usual_words = smoothed(texts.values(), pooled), word_histogram(all_words, common)
+        for doc_id, text in texts.items():
+            n_words, n_chars, *_, n_repeated = quality_counts(text)
+            by_chars = js_distance(char_histogram(text), usual_chars) if n_chars >= 50 else None
+            by_words = js_distance(word_histogram(words(text), common), usual_words) if n_words >= 40 else None
+            is_odd = exceeds(by_chars, 0.2, 8, n_chars) or exceeds(by_words, 0.25, len(common) + 1, n_words)
+            verdicts[doc_id] = n_words >= 10 and 5 * n_repeated <= n_words and not is_odd, by_chars, by_words
+    return verdicts
+
+
+def url_verdicts(urls, rules, links):
+    """For each url its own rule and its verdict, with aliases found by union-find."""
+    parents = {}
+
+    def address(url):
+        host, path, query = re.search(r"://([^/?#]*)([^?#]*)([^#]*)", url).groups()
+        return host.lower(), path, query
+
+    def root(node):
+        while parents.setdefault(node, node) != node:
+            node = parents[node]
+        return node
+
+    def own_rule(host, path, _):
+        fitting = [
+            (len(domain + prefix), action == "allow", domain + prefix, action)
+            for action, domain, prefix in rules
+            if f".{host}".endswith(f".{domain}") and path.startswith(prefix)
+        ]
+        return max(fitting, default=(None,) * 4)[2:]
+
+    for source, target in links:
+        parents[root(address(source))] = root(address(target))
+    actions = defaultdict(set)
+    for node in list(parents):
+        actions[root(node)].add(own_rule(*node)[1])
+    verdicts = {}
+    for url in urls:
+        rule, action = own_rule(*address(url))
+        verdicts[url] = rule, action or ("block" if actions[root(address(url))] - {None} == {"block"} else "allow")
+    return verdicts
+
+
+def folded_messages(events):
+    """For each conversation its final turn, role and text, from events that are applied one by one."""
+    messages = {}
+    for conv_id, turn, _, _, kind, role, text in sorted(set(events), key=lambda event: event[3]):
+        old_role, old_text, is_withdrawn = messages.get((conv_id, turn), ("", "", False))
+        if kind == "delta":
+            messages[conv_id, turn] = role or old_role, old_text + text, is_withdrawn
+        else:
+            messages[conv_id, turn] = role or old_role, text, kind == "delete"
+    conversations = defaultdict(list)
+    for (conv_id, _), (role, text, is_withdrawn) in sorted(messages.items()):
+        if not is_withdrawn:
+            conversations[conv_id].append((role, text))
+    return conversations
+
+
 def nearest_passage(pattern, text):
     column = list(range(len(pattern) + 1))
     best = (len(pattern), 0)

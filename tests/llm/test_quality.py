@@ -46,15 +46,31 @@ def test_texts_unlike_their_language_go_unless_they_are_too_short_to_judge(spark
         "too few words": False,
     }
     rows = [(n, prose(n, 300, lang), lang) for n, lang in enumerate(["en", "de"] * 40)]
-    rows += [(None, text) for text in verdicts] + [(99, prose(105, 99, "ru").upper(), None)] * 2
+    rows += [(None, text) for text in verdicts]
+    of_rare_language = {prose(105, 99, "ru").upper(): False, prose(106, 99, "ru"): True, prose(107, 400, "ru"): True}
+    rows += [(99, text, None) for text in of_rare_language] * 2
+    verdicts |= of_rare_language
     docs = documents(spark, rows).withColumns({name: F.lit("mine") for name in ("kept", "common_words", "row")})
     found = judged(docs).collect()
     assert len(found) == len(rows) and {(row.common_words, row.row) for row in found} == {("mine", "mine")}
     assert all(row.kept == verdicts.get(row.text, True) for row in found)
-    assert {row.char_distance for row in found if row.lang is None} == {None}
     assert judged(docs.limit(0)).collect() == []
 
 
+@pytest.mark.parametrize("n_others", [2, 30])
+def test_a_verdict_does_not_depend_on_the_size_of_the_language(spark, n_others):
+    rows = [(n, prose(n, 100)) for n in range(n_others)] + [(99, prose(99, 100).upper())]
+    assert {row.doc_id for row in judged(documents(spark, rows)).collect() if not row.kept} == {99}
+
+
+def test_the_query_equals_brute_force(spark, small_dir):
+    expected = brute.quality_verdicts(read_corpus(spark, small_dir, "documents").collect())
+    found = by_id(queries.quality_verdicts(spark, small_dir))
+    assert found.keys() == expected.keys() and {row.kept for row in found.values()} == {True, False}
+    for doc_id, row in found.items():
+        assert (row.kept, row.char_distance, row.word_distance) == pytest.approx(expected[doc_id])
+
+
 def test_the_verdicts_agree_with_the_quality_labels(spark, sample_dir):
     labels = read_corpus(spark, sample_dir, "labels")
     rows = queries.quality_verdicts(spark, sample_dir).join(labels, "doc_id").collect()
