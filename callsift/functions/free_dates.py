@@ -1,4 +1,4 @@
-"""Finding dates in running text of several languages, and judging by the words around one if it is a deadline."""
+"""Finding dates in running text of several languages, and describing each by the words around it."""
 
 import json
 from collections import defaultdict
@@ -24,24 +24,9 @@ MONTH_NAMES = {
     "tr": "ocak şubat mart nisan mayıs haziran temmuz ağustos eylül ekim kasım aralık".split(),
 }
 
-# Beginnings of words that speak of handing in, a time limit, a changed date, a paper's later versions and other events.
-HANDING_IN = (
-    "submi|submet|send|paper|manuscri|contribu|artigo|artículo|artikel|env[ií]|soumi|soumet|einreich|eingereicht"
-    "|beiträge|invi[oa]|indien|ingediend|投稿"
-)
-TIME_LIMIT = (
-    "deadline|due|clos|until|by |no later|prazo|até|plazo|l[ií]mite|hasta|jusqu|avant|plus tard|(?:einreichungs)?frist"
-    "|bis |scadenza|entro|tot |uiterlijk|截|締"
-)
-CHANGE = "exten|moved|prorrog|alterad|trasladad|prolong|report[ée]e? au|verlänger|verleg|proroga|verleng|verschoven"
-LATER_VERSION = "camera|revis(?:ed|ion)|final version|vers(?:ão|ión|ion|ione) final|endfassung|definitieve"
-OTHER_EVENT = (
-    "notif|acceptance|acceptatie|decision|aceita[çc]|aceptac|benachrichtig|通知"
-    "|publi(?:sh|c[aá]|é)|pubbli|parution|veröffentlich|erschein|verschijn"
-    "|posted|updated|ac?tualizad|aktualisiert|mis à jour|bijgewerkt"
-    "|open(?:s|ing|ed|(?![a-z]| until| access))|start|begin|abertura|apertura|in[ií]cio|ouverture|held|takes place"
-)
-CUE_WEIGHTS = {HANDING_IN: 3, TIME_LIMIT: 2, CHANGE: 1, LATER_VERSION: -8, OTHER_EVENT: -8}
+# A word gives a term for each of these distances from its date that it lies within, so near words can weigh more.
+REACHES = (1, 3, 8)
+STEM_LETTERS = (4, 6)
 
 
 def _month_numbers() -> dict[str, int]:
@@ -66,9 +51,8 @@ _DATE = (
     rf"|(?=\p{{L}}++[.,]? (?:de |of )?[0-9]){_MONTH}\.?(?:{_YEAR}| {_DAY}(?:{_YEAR})?)"
     ")(?![0-9])"
 )
-# After so plain a label, words such as 'decision' belong to the call's subject and name no other event.
-_PLAIN_LABEL = f"((?:{HANDING_IN})[a-z]* (?:{TIME_LIMIT})|(?:{TIME_LIMIT}) (?:date )?(?:for|de) (?:{HANDING_IN})).*"
 _SENTENCE_END = "[.!?;] |。"
+_WORD = r"\p{IsHan}|[\p{L}&&[^\p{IsHan}]]+"
 
 
 def date_mentions(text: Column, block_mark: str) -> Column:
@@ -76,7 +60,7 @@ def date_mentions(text: Column, block_mark: str) -> Column:
 
     - `lead`: its sentence up to the date, from the date before if there is one in that sentence;
     - `opening`: in that case, the lead of the date before, as in 'moved from ... to ...';
-    - `trail`: the rest of its sentence, up to the next date;
+    - `trail`: the rest of its sentence, up to the next date, and whether it `is_followed` by one;
     - `label`: for a date with no word before it in its block, the last sentence of the block before.
     """
 
@@ -88,6 +72,7 @@ def date_mentions(text: Column, block_mark: str) -> Column:
                 lead=_last_sentence(gap),
                 opening=F.when(~gap.rlike(_SENTENCE_END), _last_sentence(F.get(parts, index - 3))),
                 trail=F.get(F.split(F.get(parts, index + 1), _SENTENCE_END, 2), 0),
+                is_followed=(index + 2 < F.size(parts)) & ~F.get(parts, index + 1).rlike(_SENTENCE_END),
                 label=F.when((index == 1) & ~gap.rlike(r"\p{L}"), _last_sentence(_plain(block_before))),
             )
             return F.when(index % 2 == 1, wordings)
@@ -105,19 +90,45 @@ def date_mentions(text: Column, block_mark: str) -> Column:
     return let(F.filter(F.split(text, block_mark), lambda block: ~is_blank(block)), in_blocks)
 
 
-def mention_score() -> Column:
-    """For the fields of a mention: positive for a submission deadline, negative for another event, zero if unknown.
+def wording_terms() -> Column:
+    """For the fields of a mention: the terms that tell which words stand at what distance from the date.
 
-    The first wording with a cue decides. A date that carries on the sentence of another supersedes that one.
+    The words are those of the first of lead, trail and label that has any; a sentence's first words, which tend to name
+    its matter, are marked as such. A date that carries on the sentence of another also gets that one's words, as
+    distant ones. What joins two dates, as in 'from ... to ...', gives terms of its own to each, from which a model can
+    learn which of them counts.
     """
-    own, carried_on = _cue_score(F.col("lead")), F.nullifzero(_cue_score(F.concat("opening", "lead"))) + 1
-    fallbacks = (F.nullifzero(_cue_score(F.col(name))) for name in ("trail", "label"))
-    return let(
-        own,
-        lambda score: F.coalesce(
-            F.when(score.isin(0, CUE_WEIGHTS[CHANGE]), carried_on), F.nullifzero(score), *fallbacks, F.lit(0)
-        ),
+    lead, opening, trail, label = (_words(name) for name in ("lead", "opening", "trail", "label"))
+    carries_on = F.size(opening) > 0
+    has_lead = (F.size(lead) > 0) | carries_on
+    nearest_first = F.when(has_lead, F.reverse(lead)).when(F.size(trail) > 0, trail).otherwise(F.reverse(label))
+
+    def by_distance(own: Column) -> Column:
+        near = (_stems(f"within {reach}", F.slice(own, 1, reach)) for reach in REACHES)
+        first = F.slice(F.when(has_lead, F.concat(opening, lead)).otherwise(F.concat(trail, label)), 1, REACHES[1])
+        return F.concat(*near, _stems("first", first), _stems("anywhere", F.concat(own, opening)))
+
+    def link(kind: str, applies: Column, words: Column) -> Column:
+        nearest = F.slice(F.array_append(words, ""), 1, REACHES[1])
+        return F.when(applies, _stems(kind, nearest)).otherwise(F.array())
+
+    terms = F.concat(
+        let(nearest_first, by_distance),
+        link("after a date", carries_on, F.reverse(lead)),
+        link("before a date", F.col("is_followed"), F.reverse(trail)),
+        link("behind", has_lead & (F.size(trail) > 0) & ~F.col("is_followed"), trail),
     )
+    return F.sort_array(F.array_distinct(terms))
+
+
+def _words(wording: str) -> Column:
+    return F.regexp_extract_all(F.coalesce(wording, F.lit("")), F.lit(_WORD), 0)
+
+
+def _stems(kind: str, words: Column) -> Column:
+    """Each word whole and by its beginnings, which it shares with its other forms and often with other languages."""
+    forms = F.transform(words, lambda word: F.array(word, *(F.left(word, F.lit(n)) for n in STEM_LETTERS)))
+    return F.transform(F.flatten(forms), lambda form: F.concat(F.lit(f"{kind}:"), form))
 
 
 def _plain(text: Column) -> Column:
@@ -128,14 +139,6 @@ def _last_sentence(text: Column) -> Column:
     return F.element_at(F.split(text, _SENTENCE_END), -1)
 
 
-def _cue_score(wording: Column) -> Column:
-    def weighed(whole: Column, cues: str) -> Column:
-        judged = F.regexp_replace(whole, _PLAIN_LABEL, "$1") if cues == OTHER_EVENT else whole
-        return judged.rlike(f"(?<![a-z])(?:{cues})").cast("int") * CUE_WEIGHTS[cues]
-
-    return let(wording, lambda whole: sum(weighed(whole, cues) for cues in CUE_WEIGHTS))
-
-
 def date_numbers(written: Column) -> Column:
     """The `year`, `month` and `day` as written, null where left out. In 05/06/2025 the day is taken to come first."""
     year = F.regexp_substr(written, F.lit("[0-9]{4}")).cast("int")

@@ -1,9 +1,9 @@
-"""Reading deadlines that no fixed term introduces."""
+"""Every date that a page mentions in its own text, as a calendar day with the wording around it."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from callsift.functions.free_dates import date_mentions, date_numbers, mention_score
+from callsift.functions.free_dates import date_mentions, date_numbers, wording_terms
 from callsift.functions.nodes import Page, Selector
 from callsift.layouts import homepage, portal
 from callsift.operators.ordering import keep_last
@@ -11,7 +11,6 @@ from callsift.operators.pages import CAPTURE_ORDER
 from callsift.operators.parse import extract, extractor, unnest
 from callsift.operators.skew import lookup
 from callsift.plans.cards import CARD_TYPES
-from callsift.sources.tables import read_table
 from callsift.workspace import materialize
 
 # A date without a year is taken to lie no further than this before the day on which its page was fetched.
@@ -39,30 +38,18 @@ def mentioned_dates(page: Page) -> Column:
     return date_mentions(page.text_outside(_NOT_ITS_OWN), _BLOCK_MARK)
 
 
-def free_text_deadlines(spark: SparkSession, data_dir: str, saved_pages: bool = False) -> DataFrame:
-    """Find the submission date in detail pages of any wording, in several languages. One row per page that has one.
+def page_dates(captures: DataFrame) -> DataFrame:
+    """One row per current page and date in its whole text outside the cards of other calls, with `terms` to judge by.
 
-    With `saved_pages`, the pages that readers saved by hand are read instead of the captures.
-    """
-    if not saved_pages:
-        return page_deadlines(read_table(spark, data_dir, "captures"))
-    saved = read_table(spark, data_dir, "saved_pages").toDF("capture_id", "url", "fetched_at", "html")
-    return page_deadlines(saved.withColumn("site_id", F.xxhash64(F.substring_index("url", "/", 3))))
-
-
-def page_deadlines(captures: DataFrame) -> DataFrame:
-    """The submission date of each current page, from its whole text outside the cards of other calls.
-
-    A date's sentence tells a deadline from notification, publication and opening dates; of equally good ones the
-    latest wins. A date without any known cue only counts if it is still to come. A missing year is completed from the
-    day of the fetch, and a bare month means its last day. Whether 05/06/2025 starts with the day is learned per site.
+    A missing year is completed from the day of the fetch, and a bare month means its last day. Whether 05/06/2025
+    starts with the day is learned per site. Days that do not exist give no row.
     """
     marked = F.regexp_replace(F.regexp_replace("html", _BLOCK_TAG, f"{_BLOCK_MARK}$0"), _CELL_TAG, " $0")
     latest = keep_last(captures.select("url", "site_id", *CAPTURE_ORDER, "html"), ["url"], CAPTURE_ORDER)
     mentions = materialize(
         unnest(extract(latest.withColumn("html", marked), mentioned_dates), "mentioned_dates", "place")
-        .withColumns({"score": mention_score(), "numbers": date_numbers(F.col("written"))})
-        .select("url", "site_id", F.to_date("fetched_at").alias("fetch_day"), "place", "written", "score", "numbers.*")
+        .withColumns({"terms": wording_terms(), "numbers": date_numbers(F.col("written"))})
+        .select("url", "site_id", F.to_date("fetched_at").alias("fetch_day"), "place", "written", "terms", "numbers.*")
     )
     habits = (
         mentions.where("may_swap")
@@ -70,15 +57,16 @@ def page_deadlines(captures: DataFrame) -> DataFrame:
         .agg((F.count_if(F.col("month") > 12) > F.count_if(F.col("day") > 12)).alias("month_first"))
     )
     dates = lookup(mentions, habits, ["site_id", "may_swap"]).withColumn("due_date", _completed_date())
-    is_plausible = (F.col("score") > 0) | ((F.col("score") == 0) & (F.col("due_date") >= F.col("fetch_day")))
-    best = keep_last(dates.where(F.isnotnull("due_date") & is_plausible), ["url"], ["score", "due_date", "place"])
-    return best.select(
+    upcoming = F.min(F.when(F.col("due_date") >= F.col("fetch_day"), F.col("due_date"))).over(Window.partitionBy("url"))
+    timing = F.when(F.col("due_date") == upcoming, F.lit(["the page's next date"])).otherwise(F.array())
+    return dates.where(F.isnotnull("due_date")).select(
         "url",
+        "place",
         "written",
         "due_date",
         F.when(F.isnull("day"), "month").otherwise("day").alias("precision"),
         F.isnull("year").alias("year_completed"),
-        F.col("score").alias("cue_score"),
+        F.concat("terms", timing).alias("terms"),
     )
 
 

@@ -52,6 +52,12 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return rows.hint("broadcast") if is_small else rows
 
 
+def read_table_if_present(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Read a table that a job can do without. One that does not exist has no rows."""
+    is_present = files.matching(spark, table_path(folder, name))
+    return read_table(spark, folder, name) if is_present else spark.createDataFrame([], SCHEMAS[name]).limit(0)
+
+
 def check_table(spark: SparkSession, folder: str, name: str) -> None:
     """Refuse a table whose files contradict its schema; Spark alone would read a missing column as nulls."""
     stored = dict(spark.read.parquet(table_path(folder, name)).dtypes)

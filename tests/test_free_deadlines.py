@@ -1,11 +1,13 @@
 from datetime import date
 
-from callsift.plans.free_deadlines import free_text_deadlines
+import pytest
+
+from callsift.models.free_deadlines import deadline_reader_quality, free_text_deadlines
 from tests import awkward
 from tests.brute import pages
 from tests.brute.archive import grouped, load
 from tests.brute.dom import due
-from tests.support import Tables
+from tests.support import Tables, at, write_rows
 
 # Made-up detail pages, all fetched on 10 June 2025.
 CASES = {
@@ -53,38 +55,85 @@ CASES = {
         2025, 5, 5
     ),
     awkward.post("/1", deadline="Deadline: 1 July 2025"): None,
+    "To be considered for publication, submit your paper by 30 September 2025.": date(2025, 9, 30),
+    "Papers on decision support must be submitted by 30 September 2025.": date(2025, 9, 30),
+    "Special issue on startups: submit by 30 September 2025.": date(2025, 9, 30),
+    "<p>Submission deadline: 30 June 2025</p><p>Paper reviews due: 1 August 2025</p>": date(2025, 6, 30),
+    "<p>Deadline: 30 June 2025</p><p>Registration deadline: 1 October 2025</p>": date(2025, 6, 30),
+    "Conference: 4 November 2025, Lisbon": None,
 }
 
 
-def test_deadlines_are_told_from_other_dates_in_several_languages(spark, tmp_path):
+@pytest.fixture(scope="module")
+def learned(spark, sample_dir, tmp_path_factory):
+    """The folder of a reader learned from the sample tables, and its quality by fold."""
+    output = tmp_path_factory.mktemp("reader")
+    quality = deadline_reader_quality(spark, sample_dir, str(output))
+    return f"{output}/deadline-reader/model", {row.fold: row for row in quality.collect()}
+
+
+def deadlines(spark, data_dir, **options):
+    return {row.url: row.due_date for row in free_text_deadlines(spark, data_dir, **options).collect()}
+
+
+def test_deadlines_are_told_from_other_dates_in_several_languages(spark, learned, tmp_path):
     tables = Tables()
     for html in CASES:
         tables.capture(html, html)
-    found = {row.url: row.due_date for row in free_text_deadlines(spark, tables.write(tmp_path)).collect()}
-    assert {html: found.get(html) for html in CASES} == CASES
+    found = deadlines(spark, tables.write(tmp_path), model=learned[0])
+    assert {html: found.get(html) for html in CASES if found.get(html) != CASES[html]} == {}
+
+
+def test_held_out_pages_are_read_right(learned):
+    held_out = learned[1]["test"]
+    assert held_out.n_shown > 20 and held_out.accuracy >= 0.9
+
+
+def test_an_unknown_language_is_learned_from_reports_alone(spark, tmp_path):
+    # A made-up language, in which 'zorp' introduces the deadline and 'quux' another date.
+    tables = Tables()
+    for day in range(1, 13):
+        lines = [f"<p>Zorp: 2024-0{7 + day % 2}-{day:02}</p>", f"<p>Quux: 2024-0{8 - day % 2}-{day:02}</p>"]
+        html = "".join(lines[:: 1 if day % 3 else -1])
+        tables.add("saved_pages", saved_id=day, url=f"u{day}", saved_at=at("06-01").replace(year=2024), html=html)
+        tables.sheet(day, 1, "06-01", {"link": f"u{day}", "deadline": f"2024-0{7 + day % 2}-{day:02}"})
+        tables.sheet(100 + day, 1, "01-01", {"link": f"u{day}", "deadline": f"2024-0{8 - day % 2}-{day:02}"})
+    tables.capture("both", "<p>Quux: 2025-07-01</p><p>Zorp: 2025-08-01</p><p>Quux: 2025-09-01</p>")
+    tables.capture("other", "Quux: 2025-07-01")
+    assert deadlines(spark, tables.write(tmp_path)) == {"both": date(2025, 8, 1)}
+
+
+def test_the_primer_suffices_where_no_page_was_ever_saved(spark, tmp_path):
+    tables = Tables()
+    tables.capture("known", "<p>Notification: 1 July 2025</p><p>Deadline for papers: 1 June 2025</p>")
+    tables.capture("unknown", "Zorp: 1 July 2025")
+    write_rows(tmp_path / "captures.parquet", "captures", tables.rows["captures"])
+    assert deadlines(spark, str(tmp_path), output=str(tmp_path)) == {"known": date(2025, 6, 1)}
+    lenient = deadlines(spark, str(tmp_path), model=f"{tmp_path}/deadline-reader/model", min_score=0.4)
+    assert lenient["unknown"] == date(2025, 7, 1)
 
 
-def test_the_order_of_day_and_month_is_learned_per_site(spark, tmp_path):
+def test_the_order_of_day_and_month_is_learned_per_site(spark, learned, tmp_path):
     tables = Tables()
     for site_id, telling in ((1, "25/12/2025"), (2, "12/25/2025")):
         tables.capture(f"{site_id}/telling", f"Deadline: {telling}", site_id=site_id)
         tables.capture(f"{site_id}/unclear", "Deadline: 08/09/2025", site_id=site_id)
-    rows = sorted(free_text_deadlines(spark, tables.write(tmp_path)).collect())
+    rows = sorted(free_text_deadlines(spark, tables.write(tmp_path), model=learned[0]).collect())
     assert [row.due_date.isoformat() for row in rows] == ["2025-12-25", "2025-09-08", "2025-12-25", "2025-08-09"]
 
 
-def test_it_agrees_with_the_fixed_terms_and_finds_more(spark, sample_dir):
+def test_it_agrees_with_the_fixed_terms_and_finds_more(spark, learned, sample_dir):
     by_terms = {url: due(deadline) for url, _, deadline in pages.detail_deadlines(load(sample_dir)) if due(deadline)}
-    found = {row.url: row.due_date for row in free_text_deadlines(spark, sample_dir).collect()}
+    found = deadlines(spark, sample_dir, model=learned[0])
     assert found.items() >= by_terms.items()
     assert len(found) > 1.5 * len(by_terms)
 
 
-def test_saved_pages_give_the_deadlines_that_readers_had_in_their_reports(spark, sample_dir):
+def test_saved_pages_give_the_deadlines_that_readers_had_in_their_reports(spark, learned, sample_dir):
     dated = (row for row in load(sample_dir).sheet_values() if due(row.deadline))
     reported = {
         link: {due(row.deadline) for row in rows} for link, rows in grouped(dated, lambda row: row.link).items()
     }
-    found = {row.url: row.due_date for row in free_text_deadlines(spark, sample_dir, saved_pages=True).collect()}
+    found = deadlines(spark, sample_dir, model=learned[0], saved_pages=True)
     known = {page.url for page in load(sample_dir).table("saved_pages") if (page.html or "").strip()} & reported.keys()
     assert len(known) > 100 and sum(found.get(url) in reported[url] for url in known) >= 0.85 * len(known)
