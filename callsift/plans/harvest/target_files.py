@@ -16,10 +16,12 @@ from callsift.plans.harvest.run import read_inputs
 from callsift.plans.harvest.search import SearchJob
 from callsift.plans.harvest.watchlist import WatchlistJob
 from callsift.sources.sinks import write_csv_per_key
+from callsift.sources.workbooks import read_workbooks, write_workbooks
 from callsift.workspace import concurrently, output_folder
 
 # The readers of home pages get printed records instead.
 FILED_JOBS = (SearchJob, WatchlistJob, CatalogJob, BoardJob, LibraryJob)
+WIDEST_REPORT = max(len(job.headers) for job in FILED_JOBS)
 
 
 def target_report_files(
@@ -34,16 +36,43 @@ def target_report_files(
     A job that finished without finding anything leaves a file with just the header. A board whose page failed, and a
     catalog or library without a card, leave none. A run replaces all files in `<output>/target-reports`.
     """
+    headers, rows = _reports(spark, data_dir, keywords, summary_budget)
+    folder = output_folder(spark, output, "target-reports")
+    return write_csv_per_key(headers.union(rows), folder, "target_id", WIDEST_REPORT)
+
+
+def report_workbooks(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    keywords: Sequence[str] = CALL_KEYWORDS,
+    summary_budget: int = SUMMARY_LENGTH,
+) -> DataFrame:
+    """Write each target's report as an .xlsx workbook, and return the rows of the sheets as read back.
+
+    The reports are those of `target_report_files`. All values are text, cut to 32,767 characters, and a full sheet is
+    continued on the next. `<output>/workbooks/target-<id>.xlsx` is replaced only once all workbooks are complete. A
+    target that gets no report this time keeps its earlier workbook, which is not among the returned rows.
+    """
+    name = F.concat(F.lit("target-"), "target_id")
+    headers, rows = (part.withColumn("workbook", name) for part in _reports(spark, data_dir, keywords, summary_budget))
+    folder = output_folder(spark, output, "workbooks")
+    write_workbooks(headers.union(rows), folder)
+    written = read_workbooks(spark, folder).join(headers.select("workbook", "target_id"), "workbook")
+    cells = (F.get("cells", place).alias(f"cell_{place + 1}") for place in range(WIDEST_REPORT))
+    return written.select("target_id", "sheet_name", "row_no", *cells)
+
+
+def _reports(spark: SparkSession, data_dir: str, keywords: Sequence[str], summary_budget: int) -> list[DataFrame]:
+    """The headers and the rows of all reports, each as `target_id`, `record_no` and `cells`."""
     inputs = read_inputs(spark, data_dir, FILED_JOBS, keywords=keywords, summary_budget=summary_budget)
-    records = union_all(concurrently(spark, *(partial(_records, job(inputs)) for job in FILED_JOBS)))
-    width = max(len(job.headers) for job in FILED_JOBS)
-    return write_csv_per_key(records, output_folder(spark, output, "target-reports"), "target_id", width)
+    of_jobs = concurrently(spark, *(partial(_records, job(inputs)) for job in FILED_JOBS))
+    return [union_all([part.toDF("target_id", "record_no", "cells") for part in parts]) for parts in zip(*of_jobs)]
 
 
-def _records(job: HarvestJob) -> DataFrame:
+def _records(job: HarvestJob) -> tuple[DataFrame, DataFrame]:
     headers = _finished_targets(job).select("target_id", F.lit(0), F.lit(list(job.headers.values())))
-    rows = job.report().select("target_id", "pos", F.array(*job.headers))
-    return headers.union(rows).toDF("target_id", "record_no", "cells")
+    return headers, job.report().select("target_id", "pos", F.array(*job.headers))
 
 
 def _finished_targets(job: HarvestJob) -> DataFrame:
