@@ -1,5 +1,7 @@
 """Pages taken apart without any knowledge of their site: elements, paragraphs, links and the parts of an article."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,10 +11,29 @@ from callsift.layouts import generic
 from callsift.operators.pages import current_html, current_pages
 from callsift.operators.parse import extract, parse_pages, unnest
 from callsift.operators.skew import fill_cores, lookup
+from callsift.selectors.matching import select_elements
+from callsift.selectors.sql import register_functions
 from callsift.sources.sinks import write_table
-from callsift.sources.tables import read_table
+from callsift.sources.tables import SCHEMAS, read_table
 from callsift.workspace import materialize, output_folder
 
+USUAL_SELECTORS = (
+    "li.publication",
+    ".app-journal-masthead__title",
+    "//a[@data-test='view-all-updates-button']",
+    "main > div p:first-child",
+    "h3 + div, h3 ~ p",
+    "#main a[href^='https']:not(.is-external)",
+    "//li[.//strong]/div[2]",
+    "//div[contains(.,'Submission')]/preceding-sibling::h3/a",
+)
+MENU_LINKS = """
+SELECT page_id, title, link.match_no AS link_no, link.element_text AS link_text, link.href
+FROM (SELECT page_id, html_text(html, '//title') AS title, html_matches(html, 'nav a[href]') AS links FROM {pages}),
+     LATERAL inline_outer(links) AS link
+WHERE link.pos IS NOT NULL
+"""
+
 
 def page_elements(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Parse every page, store the result with all attributes and text, and return one row per element.
@@ -33,6 +54,15 @@ def page_elements(spark: SparkSession, data_dir: str, output: str | None = None)
     )
 
 
+def selector_matches(spark: SparkSession, data_dir: str, selectors: Sequence[str] = USUAL_SELECTORS) -> DataFrame:
+    """Extract from every page the elements that selectors select, written as CSS or, if they start with '/', as XPath.
+
+    An element comes once for each selector, however many paths reach it. A bad selector is refused by name.
+    """
+    pages = current_html(read_table(spark, data_dir, "captures")).select("url", "html")
+    return select_elements(pages, selectors).select("selector_no", "url", "pos", "match_no", "tag", "element_text", "href")
+
+
 def paragraph_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract every paragraph of every page in the three text forms that the harvest jobs use."""
     pages = current_pages(read_table(spark, data_dir, "captures"), generic.paragraphs)
@@ -54,3 +84,13 @@ def web_page_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read title, heading, article, advertisement, footer and links from pages of sites that have no profile yet."""
     pages = read_table(spark, data_dir, "pages").select("page_id", "html")
     return extract(fill_cores(pages), generic.article_fields).select("page_id", "article_fields.*")
+
+
+def page_sql(spark: SparkSession, data_dir: str, statement: str = MENU_LINKS) -> DataFrame:
+    """Run a statement of Spark SQL that reads html with selectors; by default, the title and menu links of web pages.
+
+    It names input tables in braces, as in {captures}, and may call the functions of `selectors.sql`.
+    """
+    register_functions(spark)
+    tables = {name: read_table(spark, data_dir, name) for name in SCHEMAS if f"{{{name}}}" in statement}
+    return spark.sql(statement, **tables)
