@@ -24,7 +24,7 @@ def is_ok() -> Column:
     return F.col("status").eqNullSafe(200) & F.isnotnull("html")
 
 
-def _outcome_columns() -> list[Column | str]:
+def outcome_columns() -> list[Column | str]:
     flags = [F.isnotnull("html").alias("has_page"), is_ok().alias("is_ok")]
     return ["url", "site_id", *CAPTURE_ORDER, "status", "redirect_to", *flags]
 
@@ -36,9 +36,9 @@ def latest_captures(captures: DataFrame, *extractors: Extractor, within: Sequenc
     """
     keys = [*within, "url"]
     if not extractors:
-        return keep_last(captures.select(*within, *_outcome_columns()), keys, CAPTURE_ORDER)
+        return keep_last(captures.select(*within, *outcome_columns()), keys, CAPTURE_ORDER)
     html = F.when(worth_parsing(extractors), F.col("html")).alias("html")
-    return extract(keep_last(captures.select(*within, *_outcome_columns(), html), keys, CAPTURE_ORDER), *extractors)
+    return extract(keep_last(captures.select(*within, *outcome_columns(), html), keys, CAPTURE_ORDER), *extractors)
 
 
 def current_pages(captures: DataFrame, *extractors: Extractor) -> DataFrame:

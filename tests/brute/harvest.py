@@ -269,6 +269,15 @@ def target_report_files(archive):
                 yield target.target_id, number, *(cell or "" for cell in cells), *[None] * (6 - len(cells))
 
 
+def stored_page_harvest(archive):
+    return (row for row in all_calls(archive) if row[3] in ("search", "catalog"))
+
+
+def report_workbooks(archive):
+    for target_id, number, *cells in target_report_files(archive):
+        yield target_id, "Sheet1", number + 1, *(cell and cell[:32_767] for cell in cells)
+
+
 def search_report_backfill(archive):
     for day in (date(2025, 3, 1), date(2025, 5, 1), date(2025, 7, 1)):
         yield from (
