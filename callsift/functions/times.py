@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_START_OF_1970 = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+
 
 def month_of(time: Column | str) -> Column:
     """The first day of the month."""
@@ -16,3 +18,13 @@ def hour_of(time: Column | str) -> Column:
 
 def minutes(count: int | Column) -> Column:
     return F.make_dt_interval(mins=F.lit(count))
+
+
+def micros_of(time: Column | str) -> Column:
+    """The microseconds since 1970 of a time in UTC."""
+    since_1970 = F.to_timestamp_ntz(time) - F.expr(_START_OF_1970)
+    return (since_1970.cast("decimal(20, 6)") * 1_000_000).cast("long")
+
+
+def from_micros(micros: Column | str) -> Column:
+    return F.expr(_START_OF_1970) + F.try_multiply(F.expr("INTERVAL 1 MICROSECOND"), micros)

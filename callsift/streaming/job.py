@@ -1,7 +1,7 @@
 """What the streaming jobs have in common.
 
-Captures can arrive any time late and more than once, so no job uses a watermark to drop rows or state. Jobs that keep
-Spark state should run with the RocksDB state store, as `build_session` sets it.
+Captures can arrive any time late and more than once, so only a `ClockedJob` uses a watermark to drop rows or state. Jobs
+that keep Spark state should run with the RocksDB state store, as `build_session` sets it.
 """
 
 from itertools import pairwise
@@ -26,6 +26,7 @@ class StreamJob:
     """Keeps a stored result current as capture files arrive. `folder` holds the result, its state and the progress."""
 
     name: ClassVar[str]
+    needs_order_of_arrival: ClassVar[bool] = False
 
     def __init__(self, spark: SparkSession, data_dir: str, folder: str) -> None:
         self.spark, self.data_dir, self.folder = spark, data_dir, folder
@@ -64,39 +65,39 @@ class StreamJob:
     def catch_up(self, inbox: str, **options: int) -> None:
         self.start(inbox, **options).awaitTermination()
 
+    @classmethod
+    def deliveries(cls, captures: DataFrame, count: int) -> list[DataFrame]:
+        """All captures, in parts that span about equally many days of arrival. Each part's filter reaches the scan."""
+        stored_at = F.col("stored_at")
+        first_day, last_day = map(F.lit, captures.agg(F.to_date(F.min(stored_at)), F.to_date(F.max(stored_at))).first())
+        offsets = (((F.date_diff(last_day, first_day) + 1) * part / count).cast("int") for part in range(count + 1))
+        bounds = (F.date_add(first_day, offset).cast("timestamp_ntz") for offset in offsets)
+        return [captures.where((stored_at >= start) & (stored_at < end)) for start, end in pairwise(bounds)]
+
     @classmethod
     def replay(
         cls, spark: SparkSession, data_dir: str, output: str | None = None, deliveries: int = REPLAY_DELIVERIES
     ) -> DataFrame:
         """Feed the whole archive to the job in several deliveries.
 
-        An archive of enough files is streamed where it lies. One of fewer is cut up in order of arrival into an inbox,
-        and the job is stopped and restarted after each delivery.
+        An archive of enough files is streamed where it lies, if the job takes any order. Else it is cut up in order of
+        arrival into an inbox, and the job is stopped and restarted after each delivery.
         """
         folder, archive = output_folder(spark, output, cls.name), table_path(data_dir, "captures")
         captures = read_table(spark, data_dir, "captures")
         # Adaptive execution does not shrink a stream's shuffles, and each state partition writes files in each batch.
         needed = files.total_bytes(spark, archive) // ARCHIVE_BYTES_PER_STATE_PARTITION
         partitions = min(max(needed, spark.sparkContext.defaultParallelism), int(spark.conf.get(PARTITIONS_SETTING)))
-        if (n_files := len(captures.inputFiles())) >= deliveries:
+        if not cls.needs_order_of_arrival and (n_files := len(captures.inputFiles())) >= deliveries:
             per_batch = ceil(n_files / deliveries)
             cls(spark, data_dir, folder).catch_up(archive, files_per_batch=per_batch, state_partitions=partitions)
         else:
-            for arrived in _in_order_of_arrival(captures, deliveries):
+            for arrived in cls.deliveries(captures, deliveries):
                 arrived.write.parquet(f"{folder}/inbox", mode="append")
                 cls(spark, data_dir, folder).catch_up(f"{folder}/inbox", state_partitions=partitions)
         return cls(spark, data_dir, folder).result()
 
 
-def _in_order_of_arrival(captures: DataFrame, n_parts: int) -> list[DataFrame]:
-    """All captures, in parts that span equally many days. Each part is a range filter that reaches the scan."""
-    stored_at = F.col("stored_at")
-    first_day, last_day = map(F.lit, captures.agg(F.to_date(F.min(stored_at)), F.to_date(F.max(stored_at))).first())
-    days_per_part = F.ceil((F.date_diff(last_day, first_day) + 1) / n_parts).cast("int")
-    bounds = (F.date_add(first_day, days_per_part * part).cast("timestamp_ntz") for part in range(n_parts + 1))
-    return [captures.where((stored_at >= start) & (stored_at < end)) for start, end in pairwise(bounds)]
-
-
 class AppendingJob(StreamJob):
     """A job whose rows never change once written. Spark's file sink commits each of them exactly once."""
 
@@ -115,6 +116,8 @@ class AppendingJob(StreamJob):
 class RevisingJob(StreamJob):
     """A job whose batches may change stored rows. A batch that is repeated after a crash must only overwrite itself."""
 
+    output_mode: ClassVar[str] = "update"
+
     def changes(self, captures: DataFrame) -> DataFrame:
         """The stream of what the job needs from the captures."""
         raise NotImplementedError
@@ -127,7 +130,18 @@ class RevisingJob(StreamJob):
             with scratch_scope(self.spark):
                 self.apply(changes, batch)
 
-        return self.changes(captures).writeStream.outputMode("update").foreachBatch(apply_and_clean_up)
+        return self.changes(captures).writeStream.outputMode(self.output_mode).foreachBatch(apply_and_clean_up)
+
+
+class ClockedJob(RevisingJob):
+    """A job that appends each row when event time says that it is final, and then forgets what led to it.
+
+    Capture files must be delivered in the order of `stored_at`. A row from behind the watermark is taken for a
+    redelivery and ignored; the query's progress counts such rows.
+    """
+
+    needs_order_of_arrival = True
+    output_mode = "append"
 
 
 def first_arrivals(rows: DataFrame, key: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """What follows from all captures in capture order; also the final state of the streams."""
 
-from datetime import timedelta
+from datetime import datetime, time, timedelta
 from itertools import groupby, pairwise
 
 from tests.brute import pages, titles
@@ -105,6 +105,23 @@ def stream_deadline_changes(archive):
                 yield capture.capture_id, link, url, capture.fetched_at, old, new, direction
 
 
+def stream_closing_reminders(archive):
+    """Each call is looked at on each of its arrivals and at every midnight."""
+    start, end = (extreme(capture.stored_at for capture in archive.captures) for extreme in (min, max))
+    days = (datetime.combine(start.date(), time()) + timedelta(days) for days in range((end - start).days + 2))
+    midnights = {midnight for midnight in days if midnight <= end}
+    for (url, link), observations in board_observations(archive):
+        arrivals = grouped(enumerate(observations), lambda numbered: numbered[1][0].stored_at)
+        held, reminded = [], set()
+        for now in sorted(midnights | arrivals.keys()):
+            held = [(order, (capture, day)) for order, (capture, day) in held if day >= now.date()]
+            held = sorted(held + arrivals[now], key=lambda numbered: numbered[0])[-1:]
+            for _, (capture, day) in held:
+                if day not in reminded and 0 <= (day - now.date()).days <= 14:
+                    reminded.add(day)
+                    yield url, link, day, now, capture.capture_id
+
+
 def stream_card_details(archive):
     by_url = grouped(archive.ok_captures, lambda capture: capture.url)
     for listing in archive.ok_captures:
