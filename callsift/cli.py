@@ -10,16 +10,16 @@ from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
 
-from callsift.models import calls, extensions, kinds, topics
+from callsift.models import calls, extensions, free_deadlines, kinds, page_changes, topics
 from callsift.plans import (
     archive,
     cards,
     crawl,
     deadlines,
+    discovery,
     duplicates,
     elements,
     estimates,
-    free_deadlines,
     frontier,
     history,
     keywords,
@@ -30,10 +30,10 @@ from callsift.plans import (
     sheets,
     watchlists,
 )
-from callsift.plans.harvest import backfill, diagnostics, refresh, reports, resume, run, target_files
+from callsift.plans.harvest import backfill, diagnostics, from_buckets, refresh, reports, resume, run, target_files
 from callsift.session import build_session
 from callsift.sources.sinks import write_table
-from callsift.streaming import announcements, listings, monitoring
+from callsift.streaming import alarms, announcements, listings, monitoring, reminders
 from callsift.workspace import output_folder
 
 STREAMS = {
@@ -46,6 +46,8 @@ STREAMS = {
         listings.CardDetails,
         monitoring.FetchHealth,
         monitoring.CrawlSessions,
+        alarms.SiteAlarms,
+        reminders.ClosingReminders,
     )
 }
 OPTION_READERS = {str: str, int: int, float: float, Fraction: Fraction, date: date.fromisoformat}
@@ -74,6 +76,8 @@ COMMANDS = (
     run.harvest_issues,
     run.report_csv_export,
     target_files.target_report_files,
+    target_files.report_workbooks,
+    from_buckets.stored_page_harvest,
     resume.harvest_resume,
     backfill.search_report_backfill,
     refresh.incremental_catalog_refresh,
@@ -104,13 +108,17 @@ COMMANDS = (
     cards.card_quarantine,
     cards.link_repairs,
     elements.page_elements,
+    elements.selector_matches,
     elements.paragraph_texts,
     elements.page_links,
     elements.web_page_fields,
+    elements.page_sql,
+    discovery.card_discovery,
     profiles.profile_extract,
     profiles.selector_drift,
     rule_repair.selector_repair,
     free_deadlines.free_text_deadlines,
+    free_deadlines.deadline_reader_quality,
     deadlines.deadline_dates,
     deadlines.open_calls,
     deadlines.deadline_calendar,
@@ -137,10 +145,13 @@ COMMANDS = (
     listings.stream_card_details,
     monitoring.stream_fetch_health,
     monitoring.stream_crawl_sessions,
+    alarms.stream_site_alarms,
+    reminders.stream_closing_reminders,
     calls.call_classifier,
     kinds.call_kind_model,
     topics.call_topics,
     extensions.extension_forecast,
+    page_changes.page_change_forecast,
 )
 
 

@@ -6,8 +6,8 @@ import pytest
 
 from callsift.cli import COMMANDS
 from callsift.plans import archive_sql, sheets_sql, watchlists_sql
-from callsift.streaming import monitoring_sql
-from tests.brute import graphs, harvest, history, pages, titles
+from callsift.streaming import alarms_sql, monitoring_sql
+from tests.brute import graphs, harvest, history, pages, selection, titles
 from tests.brute.archive import load
 from tests.support import assert_same_rows, run_sql
 
@@ -15,7 +15,7 @@ JOBS = {job.__name__: job for job in COMMANDS}
 
 BRUTE_FORCE = {f"{job}_report": partial(harvest.report, job=job) for job in harvest.HARVESTS} | {
     name: getattr(module, name)
-    for module in (graphs, harvest, history, pages, titles)
+    for module in (graphs, harvest, history, pages, selection, titles)
     for name in JOBS
     if hasattr(module, name)
 }
@@ -33,6 +33,7 @@ STATEMENTS = {
     "frequent_title_terms": sheets_sql.FREQUENT_TITLE_TERMS_SQL,
     "stream_fetch_health": monitoring_sql.FETCH_HEALTH_SQL,
     "stream_crawl_sessions": monitoring_sql.CRAWL_SESSIONS_SQL,
+    "stream_site_alarms": alarms_sql.SITE_ALARMS_SQL,
 }
 
 
