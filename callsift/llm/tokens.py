@@ -1,145 +1,54 @@
 """Turning documents into pieces of token ids that fit a training sequence."""
 
-import os
-import re
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import batched, pairwise
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from callsift.llm.batches import as_unicode, counting_up, slices
-from callsift.llm.corpus import one_row_per_id
+from callsift.llm.batches import counting_up, slices
+from callsift.llm.encoding import SLICE_BYTES, TextEncoder, Vocabulary, id_strings, texts_to_encode
 
 SEQUENCE_TOKENS = 2048
 END_OF_TEXT = 0
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
-ID_TYPE = np.dtype("<u4")
-
-_REMEMBERED_WORDS, _LONGEST_REMEMBERED = 1_000_000, 32
-_WORDS_AT_ONCE = 512
-_SLICE_BYTES = 2 << 20
-# A tokenizer that encodes this text as it does its single words gives white space no meaning.
-_SPACING_PROBE = " One two,  three's\n\n4\t5 é. "
-_LATIN_LETTERS, _STOPS = "".join(filter(str.isalpha, map(chr, range(256)))), ".,"
-_PLAIN_WORD = re.compile(f"([{_LATIN_LETTERS}]+)([{_STOPS}]?)")
 
 
 def cut_pieces(
-    docs: DataFrame, tokenizer_file: str | None = None, max_tokens: int = SEQUENCE_TOKENS, end_id: int = END_OF_TEXT
+    docs: DataFrame,
+    tokenizer_file: str = DEFAULT_TOKENIZER,
+    max_tokens: int = SEQUENCE_TOKENS,
+    end_id: int = END_OF_TEXT,
 ) -> DataFrame:
     """Tokenize each whole `text`, append `end_id`, and cut only documents of over `max_tokens` into pieces that long.
 
     Gives `doc_id`, `piece` (from 0), `start` (the document's ids before it), `length` and the `ids` as little-endian
     unsigned 32-bit numbers. A null text is empty and so has the one closing id. Repeated and null ids are treated as in
-    `one_row_per_id`, and other columns are ignored. The file is read where the application starts; by default it is
-    `word_bpe_49k.json` in the folder that the environment variable TOKENIZER_DIR names.
+    `one_row_per_id`, and other columns are ignored. The tokenizer's file is found as in `Vocabulary.read`.
     """
-    path = Path(tokenizer_file) if tokenizer_file else Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
-    shared = docs.sparkSession.sparkContext.broadcast({"definition": path.read_text(encoding="utf-8")})
-    texts = one_row_per_id(docs.select("doc_id", "text"))
-    return texts.select(F.col("doc_id").cast("long"), as_unicode("text").alias("text")).mapInArrow(
-        partial(_pieces, shared=shared, max_tokens=max_tokens, end_id=end_id),
+    return texts_to_encode(docs).mapInArrow(
+        partial(_pieces, vocabulary=Vocabulary.read(tokenizer_file), max_tokens=max_tokens, end_id=end_id),
         "doc_id BIGINT, piece INT, start BIGINT, length BIGINT, ids BINARY",
     )
 
 
-class _Encoder:
-    """Encodes texts, by two shortcuts where a probe shows that the tokenizer allows them.
-
-    If it ignores spacing, each distinct word is encoded once. If it also spells words letter by letter, plain words go
-    straight to its model, past the normalizing and splitting that take most of the time.
-    """
-
-    def __init__(self, definition: str) -> None:
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        self.model = self.tokenizer.model
-        self.known = {stop: self._of_text(stop) for stop in ("", *_STOPS)}
-        self.spellings = {ord(letter): self._spelled(letter) for letter in _LATIN_LETTERS}
-        self.ignores_spacing = self._of_text(_SPACING_PROBE) == b"".join(self._of_words(_SPACING_PROBE.split()))
-        added = (token.content for token in self.tokenizer.get_added_tokens_decoder().values())
-        self.spells_by_letter = not any(map(_PLAIN_WORD.fullmatch, added)) and all(
-            self._of_plain_word(word) == self._of_text(word) for word in (_LATIN_LETTERS + stop for stop in _STOPS)
-        )
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts in a row, and how many each text has."""
-        if self.ignores_spacing:
-            words = pc.ascii_split_whitespace(texts)
-            coded = words.flatten().dictionary_encode()
-            of_words = self._of_distinct_words(coded.dictionary.to_numpy(zero_copy_only=False).tolist())
-            packed = pc.binary_join(pa.ListArray.from_arrays(words.offsets, of_words.take(coded.indices)), b"")
-        else:
-            packed = pa.array(map(self._of_text, texts.to_pylist()), pa.binary())
-        counts = pc.binary_length(packed).to_numpy().astype(np.int64) // ID_TYPE.itemsize
-        return np.frombuffer(packed.buffers()[2] or b"", ID_TYPE, counts.sum()), counts
-
-    def _of_distinct_words(self, words: list[str]) -> pa.Array:
-        packed = list(map(self.known.get, words))
-        new = [place for place, ids in enumerate(packed) if ids is None]
-        for place in new if self.spells_by_letter else ():
-            packed[place] = self._of_plain_word(words[place])
-        for places in batched([place for place in new if packed[place] is None], _WORDS_AT_ONCE):
-            for place, ids in zip(places, self._of_words([words[place] for place in places])):
-                packed[place] = ids
-        if len(self.known) < _REMEMBERED_WORDS:
-            self.known |= {words[place]: packed[place] for place in new if len(words[place]) <= _LONGEST_REMEMBERED}
-        return pa.array(packed, pa.binary())
-
-    def _of_plain_word(self, word: str) -> bytes | None:
-        if not (plain := _PLAIN_WORD.fullmatch(word)):
-            return None
-        letters, stop = plain.groups()
-        if (ids := self.known.get(letters)) is None:
-            tokens = self.model.tokenize(letters.translate(self.spellings))
-            ids = b"".join([token.id.to_bytes(ID_TYPE.itemsize, "little") for token in tokens])
-        return ids + self.known[stop]
-
-    def _spelled(self, letter: str) -> str:
-        """The letter as the tokenizer hands it to its model."""
-        normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
-        letter = letter if normalizer is None else normalizer.normalize_str(letter)
-        return letter if splitter is None else "".join(piece for piece, _ in splitter.pre_tokenize_str(letter))
-
-    def _of_words(self, words: list[str]) -> list[bytes]:
-        encoding = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        packed = np.array(encoding.ids, ID_TYPE).tobytes()
-        bounds = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1)) * ID_TYPE.itemsize
-        return [packed[start:end] for start, end in pairwise(bounds.tolist())]
-
-    def _of_text(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, ID_TYPE).tobytes()
-
-
 def _pieces(
-    batches: Iterable[pa.RecordBatch], shared: Broadcast, max_tokens: int, end_id: int
+    batches: Iterable[pa.RecordBatch], vocabulary: Vocabulary, max_tokens: int, end_id: int
 ) -> Iterator[pa.RecordBatch]:
-    # A worker keeps its copy of a broadcast from task to task, and with it the words that it has met.
-    if "encoder" not in shared.value:
-        shared.value["encoder"] = _Encoder(shared.value["definition"])
+    encoder = TextEncoder(vocabulary)
     for batch in batches:
-        for rows in slices(batch["text"], _SLICE_BYTES):
-            ids, counts = shared.value["encoder"].encode(batch["text"][rows])
-            ids, n_pieces = np.insert(ids, counts.cumsum(), end_id), counts // max_tokens + 1
+        for rows in slices(batch["text"], SLICE_BYTES):
+            ids, counts = encoder.encode(batch["text"][rows], end_id)
+            n_pieces = -(-counts // max_tokens)
             owners, numbers = np.repeat(np.arange(len(counts)), n_pieces), counting_up(n_pieces)
-            lengths = np.minimum(counts[owners] + 1 - numbers * max_tokens, max_tokens)
-            offsets = (np.cumsum([0, *lengths]) * ID_TYPE.itemsize).astype(np.int32)
-            buffers = [None, pa.py_buffer(offsets), pa.py_buffer(ids)]
+            lengths = np.minimum(counts[owners] - numbers * max_tokens, max_tokens)
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"][rows].take(owners),
                     "piece": numbers.astype(np.int32),
                     "start": numbers * max_tokens,
                     "length": lengths,
-                    "ids": pa.Array.from_buffers(pa.binary(), len(lengths), buffers),
+                    "ids": id_strings(ids, lengths),
                 }
             )
