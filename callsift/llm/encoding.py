@@ -74,6 +74,10 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_str(vocabulary.definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        # The model's own cache of words outlives the tokenizer, so a reused worker would grow with every task.
+        if hasattr(self._tokenizer.model, "_resize_cache"):
+            self._tokenizer.model._resize_cache(0)
+        pa.default_memory_pool().release_unused()
         self._is_wordwise, self._room = vocabulary.is_wordwise, remembered_bytes
         self._spellings = {ord(character): self._spelled(character) for character in f" {_LETTERS}"}
         self._known_words, self._known_ids = pa.array([], pa.string()), pa.array([], _ID_LISTS)
