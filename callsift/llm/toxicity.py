@@ -1,7 +1,8 @@
 """Toxicity scores from a convolutional text classifier, with a decision threshold for each language.
 
-The network is fitted on a bounded sample of labelled documents. Thresholds are calibrated on all labelled ones. A score
-depends on the text alone: even the language that picks the threshold is identified from it.
+The network is fitted on a bounded sample of labelled documents. Thresholds are calibrated on all labelled ones, each
+as judged by a network that has not seen it. A score depends on the text alone: even the language that picks the
+threshold is identified from it.
 """
 
 import math
@@ -11,6 +12,7 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,11 +21,12 @@ from callsift.llm.batches import as_unicode, map_texts
 from callsift.llm.corpus import one_row_per_id
 from callsift.llm.hashing import words_with_stems
 from callsift.llm.language import LanguageProfiles, learn_profiles
-from callsift.workspace import materialize
+from callsift.workspace import concurrently, materialize
 
 CUTOFF = 0.3
 MAX_EXAMPLES = 12_000
 MAX_SAMPLE_BYTES = 64 << 20
+N_FOLDS = 3
 # A word is also embedded by this many of its opening characters, so that unseen inflections of it are recognized.
 STEM_LENGTHS = (4, 6)
 
@@ -47,13 +50,13 @@ class Thresholds:
     pooled: float
 
 
-def fit_toxicity(
+def labelled_sample(
     docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES, max_bytes: int = MAX_SAMPLE_BYTES
-) -> ToxicityModel:
-    """Train on whole texts of `docs` (`doc_id`, `text`, `lang`) with `labels` (`doc_id`, `toxic`).
+) -> DataFrame:
+    """Whole texts of `docs` (`doc_id`, `text`, `lang`) with their `labels` (`doc_id`, `toxic`), to train on.
 
     The sample is drawn by a hash of the ids, until it has `max_examples` documents or `max_bytes` of text. Null labels
-    and ids are ignored, and a document with conflicting labels is toxic. Without labels nothing will be called toxic.
+    and ids are ignored, and a document with conflicting labels is toxic.
     """
     known = _verdicts(labels).join(docs.select("doc_id"), "doc_id", "left_semi")
     drawn = known.withColumn("draw", F.xxhash64("doc_id")).orderBy("draw").limit(max_examples)
@@ -61,11 +64,24 @@ def fit_toxicity(
     sample = sample.withColumn("n_bytes", F.zeroifnull(F.octet_length("text"))).where(F.col("n_bytes") <= max_bytes)
     sizes = sorted(sample.select("draw", "n_bytes").collect())
     fitting = [row.draw for row, total in zip(sizes, accumulate(row.n_bytes for row in sizes)) if total <= max_bytes]
-    words = map_texts(as_unicode("text"), _packed_words, "BINARY")
-    examples = sample.where(F.col("draw") <= max(fitting, default=0)).select("draw", "toxic", words.alias("words"))
-    examples = sorted(examples.collect())
-    texts = [np.frombuffer(row.words, np.uint32).reshape(-1, 1 + len(STEM_LENGTHS)) for row in examples]
-    return ToxicityModel(convnet.train(texts, [row.toxic for row in examples]), learn_profiles(sample))
+    return sample.where(F.col("draw") <= max(fitting, default=0))
+
+
+def fit_toxicity(sample: DataFrame) -> ToxicityModel:
+    """Train on a `labelled_sample`. If it is empty, nothing will be called toxic."""
+    examples = sorted(_examples(sample).drop("doc_id").collect())
+    network = convnet.train([_unpacked(row.words) for row in examples], [row.toxic for row in examples])
+    return ToxicityModel(network, learn_profiles(sample))
+
+
+def out_of_fold_logits(sample: DataFrame) -> DataFrame:
+    """For each `doc_id` of a `labelled_sample`, the logit `unseen` from a network that learned from the other folds.
+
+    A network is too sure of its own examples to set thresholds by them. Each fold's task holds the bounded sample.
+    """
+    copies = _examples(sample).withColumn("fold", F.explode(F.lit(list(range(N_FOLDS)))))
+    by_fold = copies.withColumn("is_held", F.pmod("draw", F.lit(N_FOLDS)) == F.col("fold")).groupBy("fold")
+    return materialize(by_fold.applyInArrow(_judge_fold, "doc_id BIGINT, unseen DOUBLE"))
 
 
 def toxicity_logits(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -105,8 +121,11 @@ def score_toxicity(
     Null and empty texts get a score too, rows without an id or with a repeated one are scored like any other, and
     other columns are ignored.
     """
-    logits = materialize(toxicity_logits(docs, fit_toxicity(docs, labels, max_examples)))
-    return apply_thresholds(logits, calibrate(logits, labels, cutoff), cutoff)
+    sample = labelled_sample(docs, labels, max_examples)
+    model, unseen = concurrently(docs.sparkSession, partial(fit_toxicity, sample), partial(out_of_fold_logits, sample))
+    logits = materialize(toxicity_logits(docs, model))
+    honest = logits.join(F.broadcast(unseen), "doc_id", "left").withColumn("logit", F.coalesce("unseen", "logit"))
+    return apply_thresholds(logits, calibrate(honest, labels, cutoff), cutoff)
 
 
 def _verdicts(labels: DataFrame) -> DataFrame:
@@ -122,6 +141,22 @@ def _packed_words(texts: pa.Array) -> list[bytes]:
     return [buckets.tobytes() for buckets in _word_buckets(texts.to_pylist())]
 
 
+def _examples(sample: DataFrame) -> DataFrame:
+    words = map_texts(as_unicode("text"), _packed_words, "BINARY")
+    return sample.select(F.col("doc_id").cast("long"), "draw", "toxic", words.alias("words"))
+
+
+def _unpacked(words: bytes) -> np.ndarray:
+    return np.frombuffer(words, np.uint32).reshape(-1, 1 + len(STEM_LENGTHS))
+
+
+def _judge_fold(examples: pa.Table) -> pa.Table:
+    held, taught = examples.filter(examples["is_held"]), examples.filter(~pc.field("is_held")).sort_by("draw")
+    network = convnet.train(list(map(_unpacked, taught["words"].to_pylist())), taught["toxic"].to_pylist())
+    logits = [network.logits([_unpacked(words)])[0] for words in held["words"].to_pylist()]
+    return pa.table({"doc_id": held["doc_id"], "unseen": pa.array(logits, pa.float64())})
+
+
 def _judge(model: ToxicityModel, texts: pa.Array) -> list[tuple[str, float]]:
     strings = texts.to_pylist()
     languages = (guess.lang_pred for guess in model.profiles.identify(strings))
