@@ -247,7 +247,8 @@ def _aligned(grid: list[list[_Cell]]) -> _Box:
         ending_at[cell.next_column].append(cell)
     lefts, left = {}, 0
     for edge in sorted({cell.column for cell in cells} | ending_at.keys()):
-        lefts[edge] = left = max([left, *(lefts[cell.column] + cell.box.width + COLUMN_GAP for cell in ending_at[edge])])
+        needed = (lefts[cell.column] + cell.box.width + COLUMN_GAP for cell in ending_at[edge])
+        lefts[edge] = left = max([left, *needed])
     parts, top = [], 0
     for row in grid:
         parts += [(top, lefts[cell.column], cell.box) for cell in row if cell.box.height]

@@ -63,8 +63,8 @@ def char_histogram(text):
     for character in "".join(words(text)):
         kind = unicodedata.category(character)
         is_plain, is_capital = kind in ("Ll", "Lo", "Lm") or kind[0] == "M", kind in ("Lu", "Lt")
-        tests = [is_plain, character in "#*$%&|<>", is_capital, kind[0] == "N", character in ".,;:。、，", character in "!?"]
-        counts[[*tests, True].index(True)] += 1
+        tests = [is_plain, character in "#*$%&|<>", is_capital, kind[0] == "N", character in ".,;:。、，"]
+        counts[[*tests, character in "!?", True].index(True)] += 1
     return counts
 
 

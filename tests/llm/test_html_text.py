@@ -3,6 +3,7 @@
 import re
 import time
 from html import unescape
+from itertools import zip_longest
 
 import pytest
 from hypothesis import given, settings
@@ -42,7 +43,7 @@ LAYOUTS = {
     ),
     f"<table><td>{'w' * 500}<td>a<tr><td>b<td>c</table>": f"{'w' * 500}  a\n{'b':500}  c",
     f"<table><td colspan=99>a<td>b<tr>{'<td>' * 98}<td>wide<td>c</table>": "a     b\nwide  c",
-    "<p class='h x'>no<p class=y>a<i id=n>no</i><b>no</b><style>.h, #n {display:none} /* } */ B{opacity:0}</style>": "a",
+    "<p class='h x'>no<p class=y>a<i id=n>no</i><b>no</b><style>.h, #n {display:none} /*}*/ B{opacity:0}</style>": "a",
     "<style>p.s{display:block} .h{display:none} u{display:none!important}</style><p class='h s'>a</p>"
     "<div class=h style='display:block'>b</div><u style='display:inline'>no</u><div class='s h'>no</div>": "a\n\nb",
     "<style>@import 'x'; @media print{p{display:none}} div p, p:hover{display:none} s{display:none}</style>"
@@ -62,12 +63,14 @@ def plain_list(items):
     html, lines = "<ol start=8>", []
     for number, (item_html, item_lines) in enumerate(items, 8):
         html += f"<li>{item_html}</li>"
-        lines += [(f"{number}. " if not place else " " * len(f"{number}. ")) + line for place, line in enumerate(item_lines)]
+        marker = f"{number}. "
+        lines += [(" " * len(marker) if place else marker) + line for place, line in enumerate(item_lines)]
     return f"{html}</ol>", lines
 
 
 def plain_table(rows):
-    widths = [max(len(line) for row in rows if len(row) > at for line in row[at][1]) for at in range(max(map(len, rows)))]
+    columns = zip_longest(*rows, fillvalue=("", []))
+    widths = [max(len(line) for _, own in column for line in own) for column in columns]
     lines = [
         "  ".join("".join(cell[1][place : place + 1]).ljust(width) for cell, width in zip(row, widths)).rstrip()
         for row in rows
