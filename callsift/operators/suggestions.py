@@ -3,7 +3,8 @@
 A popular item has nearly every other as a neighbour, so scoring all neighbours of a basket's items would pair most
 baskets with most items. Instead only each item's nearest neighbours are tried at first. The affinities at which their
 lists were cut bound the score of everything untried (Fagin et al. 2003), and only the baskets whose best do not beat
-that bound are scored in full. The result is exact.
+that bound are scored in full. Items that lie in exactly the same baskets have the same affinities, so they are paired
+as one, and a long basket of otherwise unknown items makes no pairs at all. The result is exact.
 """
 
 from pyspark.sql import DataFrame
@@ -25,7 +26,25 @@ def suggest_items(contents: DataFrame, eligible: DataFrame, count: int, nearest:
     basket must fit in a task. `nearest` shapes only the work.
     """
     contents = materialize(contents)
-    links = materialize(_affinities(contents, eligible))
+    # A popular item's baskets fit in no row, so they are compared by 128 bits of hashes.
+    digest = F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), "basket")) for seed in range(2))).alias("kind")
+    items = contents.groupBy("item").agg(digest).join(eligible.withColumn("offered", F.col("item")), "item", "left")
+    items = materialize(items)
+    # The least eligible item stands for its kind, so the best kinds hold the best items also where scores tie.
+    kinds = items.groupBy("kind").agg(
+        F.coalesce(F.min("offered"), F.min("item")).alias("leader"),
+        F.count("*").alias("n_items"),
+        (F.count("offered") > 0).alias("is_eligible"),
+    )
+    kinds = materialize(kinds).withColumnRenamed("leader", "item")
+    best_kinds = _best_kinds(materialize(lookup(contents, kinds, "item", "left_semi")), kinds, count, nearest)
+    offers = top_rows(items.dropna(subset="offered"), ["kind"], ["offered"], count, "rank").select("kind", "offered")
+    candidates = lookup(best_kinds, kinds.join(offers, "kind").select("item", "offered"), "item", "inner")
+    return _ranked(candidates.withColumn("item", F.col("offered")), count)
+
+
+def _best_kinds(contents: DataFrame, kinds: DataFrame, count: int, nearest: int) -> DataFrame:
+    links = materialize(_affinities(contents, kinds))
     near = materialize(top_rows(links, ["item"], [F.desc("affinity"), "other"], nearest + 1, "rank"))
     cuts = near.where(F.col("rank") > nearest).select("item", F.col("affinity").alias("bound"))
     popular = materialize(lookup(contents, cuts, "item", "inner"))
@@ -43,25 +62,28 @@ def suggest_items(contents: DataFrame, eligible: DataFrame, count: int, nearest:
     return best.join(unsure, "basket", "left_anti").unionByName(in_full)
 
 
-def _affinities(contents: DataFrame, eligible: DataFrame) -> DataFrame:
-    """The positive `affinity` of each `item` to each eligible `other`. Equal baskets are gone through once."""
+def _affinities(contents: DataFrame, kinds: DataFrame) -> DataFrame:
+    """The summed `affinity` of a kind's `n_items` to each eligible `other`. Equal baskets are gone through once."""
     baskets = contents.groupBy("basket").agg(F.sort_array(F.collect_list("item")).alias("items"))
-    kinds = materialize(baskets.groupBy("items").agg(F.min("basket").alias("basket"), F.count("*").alias("copies")))
+    baskets = materialize(baskets.groupBy("items").agg(F.min("basket").alias("basket"), F.count("*").alias("copies")))
     # A long basket is dealt out item by item, and each task sums its pairs before they are shuffled.
-    beside = fan_out(kinds.select("basket", F.explode("items").alias("item")), kinds, ["basket"], "item")
+    beside = fan_out(baskets.select("basket", F.explode("items").alias("item")), baskets, ["basket"], "item")
     pairs = beside.select("item", F.explode("items").alias("other"), "copies").where("item != other")
     together = pairs.groupBy("item", "other").agg(F.sum("copies").alias("n_both"))
-    holders = contents.groupBy("item").count()
-    others = holders.join(eligible, "item", "left_semi").toDF("other", "n_other")
+    holders = contents.groupBy("item").count().join(kinds, "item")
+    others = holders.where("is_eligible").select("item", "count").toDF("other", "n_other")
     counted = lookup(lookup(together, others, "other", "inner"), holders, "item")
     affinity = F.col("n_both") / F.sqrt(F.col("count") * F.col("n_other"))
-    return counted.select("item", "other", affinity.alias("affinity"))
+    return counted.select("item", "other", (affinity * F.col("n_items")).alias("affinity"), "n_items")
 
 
 def _best(shares: DataFrame, contents: DataFrame, count: int) -> DataFrame:
     scores = shares.groupBy("basket", F.col("other").alias("item")).agg(
-        F.sum("affinity").alias("score"), F.count("*").alias("n_related")
+        F.sum("affinity").alias("score"), F.sum("n_items").alias("n_related")
     )
-    lacking = scores.join(contents, ["basket", "item"], "left_anti")
-    ranked = top_rows(lacking, ["basket"], [F.round("score", SCORE_DECIMALS).desc(), "item"], count, "place")
+    return _ranked(scores.join(contents, ["basket", "item"], "left_anti"), count)
+
+
+def _ranked(scores: DataFrame, count: int) -> DataFrame:
+    ranked = top_rows(scores, ["basket"], [F.round("score", SCORE_DECIMALS).desc(), "item"], count, "place")
     return ranked.select("basket", "place", "item", "score", "n_related")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from callsift.functions.links import is_web_address
-from callsift.functions.text import strip
+from callsift.functions.text import WHITE_SPACE_PATTERN, strip
 from callsift.layouts import portal
 from callsift.operators.pages import latest_captures
 from callsift.operators.parse import unnest_present
@@ -73,7 +73,8 @@ def watchlist_cleanup(
     address, that redirect in a circle, whose page is gone for good or that repeat an earlier journal are dropped and
     have no `clean_url`. A passing failure drops nothing.
     """
-    verdicts = materialize(judge_lines(read_watchlists(spark, data_dir, list_folder), fetch_outcomes(spark, data_dir)))
+    lines = listed_urls(read_watchlists(spark, data_dir, list_folder))
+    verdicts = materialize(judge_lines(lines, fetch_outcomes(spark, data_dir)))
     folder = output_folder(spark, output, "clean-lists")
     write_records(verdicts.dropna(subset="clean_url"), folder, F.col("clean_url"), ["line_no"], split_by=["target_id"])
     return verdicts
@@ -82,9 +83,15 @@ def watchlist_cleanup(
 def watchlist_suggestions(
     spark: SparkSession, data_dir: str, list_folder: str | None = None, count: int = 10
 ) -> DataFrame:
-    """Suggest the journals with an ok page that each cleaned list lacks, by what other lists watch beside its own."""
+    """Suggest the journals with an ok page that each list lacks, by what other lists watch beside its own.
+
+    A list's journals are its lines that are web addresses just as they stand, at the end of their redirects. Loops and
+    pages that are gone for good are left out.
+    """
     outcomes = fetch_outcomes(spark, data_dir)
-    journals = judge_lines(read_watchlists(spark, data_dir, list_folder), outcomes).select("target_id", "clean_url")
+    lines = listed_urls(read_watchlists(spark, data_dir, list_folder))
+    addresses = lines.where(is_web_address(F.col("url")) & ~F.col("url").rlike(WHITE_SPACE_PATTERN))
+    journals = judge_lines(addresses, outcomes).select("target_id", "clean_url")
     alive = outcomes.where("is_ok").select(F.col("url").alias("item"))
     suggested = suggest_items(journals.dropna().toDF("basket", "item"), alive, count)
     return suggested.withColumnsRenamed({"basket": "target_id", "item": "url"})
@@ -96,9 +103,9 @@ def fetch_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(latest.select("url", "redirect_to", "status", "is_ok"))
 
 
-def judge_lines(watchlists: DataFrame, outcomes: DataFrame) -> DataFrame:
+def judge_lines(lines: DataFrame, outcomes: DataFrame) -> DataFrame:
     """The `action` that the cleanup takes on each line, and the `clean_url` that it leaves."""
-    lines = listed_urls(watchlists).withColumn("node", strip(F.ltrim("url", F.lit(BYTE_ORDER_MARK))))
+    lines = lines.withColumn("node", strip(F.ltrim("url", F.lit(BYTE_ORDER_MARK))))
     lines = lines.join(redirect_walks(outcomes), "node", "left").withColumn("clean_url", F.coalesce("target", "node"))
     lines = lookup(lines, outcomes.select(F.col("url").alias("clean_url"), "status"), "clean_url")
     fault = (

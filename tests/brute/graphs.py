@@ -40,7 +40,7 @@ def watchlist_suggestions(archive):
     gone = {url for url, capture in archive.latest.items() if capture.status in (404, 410)}
 
     def journals(target_id):
-        lines = (line.lstrip("\N{BOM}").strip() for line in archive.listed(target_id))
+        lines = (line for line in archive.listed(target_id) if line.split() == [line])
         return {ends.get(url, url) for url in lines if url.startswith(("http://", "https://"))} - gone - {None}
 
     alive = {url for url, page in archive.pages.items() if page.ok}

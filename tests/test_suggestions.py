@@ -18,3 +18,19 @@ def test_cutting_the_neighbour_lists_changes_no_suggestion(spark, nearest):
     )
     found = suggest_items(contents, spark.range(55).toDF("item"), 3, nearest)
     assert_same_rows(found, suggested_items(baskets, set(range(55)), 3))
+
+
+def test_items_of_the_same_baskets_are_ranked_one_by_one(spark):
+    generator = random.Random(1)
+    kinds = [generator.sample(range(30), 2) for _ in range(12)]
+    rows = [(basket, item) for item in range(100) for basket in {*generator.choice(kinds), item % 2}]
+    baskets = {basket: {item for holder, item in rows if holder == basket} for basket, _ in rows}
+    eligible = spark.range(100).where("id % 3 > 0").toDF("item")
+    found = suggest_items(spark.createDataFrame(rows, "basket LONG, item LONG"), eligible, 7, nearest=3)
+    assert_same_rows(found, suggested_items(baskets, {item for item in range(100) if item % 3}, 7))
+
+
+def test_a_very_long_basket_makes_no_pairs(spark):
+    contents = spark.sql("SELECT 0 AS basket, id AS item FROM range(100000) UNION ALL VALUES (1, 0), (1, 2)")
+    found = suggest_items(contents, spark.range(100_000).toDF("item"), 2)
+    assert_same_rows(found, [(1, 1, 1, 2**0.5, 2), (1, 2, 3, 2**0.5, 2)])
