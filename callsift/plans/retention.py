@@ -9,8 +9,9 @@ from callsift.functions.times import month_of
 from callsift.operators.membership import prefiltered
 from callsift.operators.pages import CAPTURE_ORDER, is_ok
 from callsift.sources import files
+from callsift.sources.sinks import write_table
 from callsift.sources.tables import SCHEMAS, read_table
-from callsift.workspace import materialize_measured, output_folder
+from callsift.workspace import materialize_counted, materialize_measured, output_folder
 
 DEFAULT_CUTOFF = date(2025, 6, 1)
 # The derived columns let the retention rule run without reading any html.
@@ -18,19 +19,35 @@ ARCHIVE_SCHEMA = f"{SCHEMAS['captures']}, is_ok BOOLEAN, html_bytes BIGINT, fetc
 
 
 class ThinnedArchive:
-    """Whole captures, once each, in one folder for each month of fetching. It must have one writer at a time."""
+    """Whole captures, once each, in one folder for each month of fetching. It must have one writer at a time.
+
+    A thinning first commits the months as they shall be in a journal beside them, and only then replaces them. If it is
+    interrupted after that, readers take those months from the journal, and the next write finishes the replacement.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._spark, self._folder = spark, folder
+        self._spark, self._folder, self._journal = spark, folder, f"{folder}/_thinnings"
 
     def read(self) -> DataFrame:
-        return self._spark.read.schema(ARCHIVE_SCHEMA).parquet(self._folder)
+        kept = f"{self._open_entry()}/kept"
+        if not files.is_complete(self._spark, kept):
+            return self._months_in(self._folder)
+        months = [date.fromisoformat(path.rpartition("=")[2]) for path in files.matching(self._spark, f"{kept}/*=*")]
+        return self._months_in(self._folder).where(~F.col("fetch_month").isin(months)).union(self._months_in(kept))
 
     def add(self, captures: DataFrame) -> None:
-        """Store the captures that the archive does not hold."""
-        new = captures.dropDuplicates(["capture_id"])
+        """Store the captures that the archive has never held. Those that it has thinned out do not come back."""
+        self._finish_thinning()
+        new = captures
         if files.matching(self._spark, f"{self._folder}/fetch_month=*"):
-            new = new.join(self.read(), "capture_id", "left_anti")
+            known = self.read().select("capture_id")
+            if expired := files.matching(self._spark, f"{self._journal}/*/expired"):
+                known = known.union(self._spark.read.schema(known.schema).parquet(*expired))
+            unknown, n_unknown = materialize_counted(captures.select("capture_id").subtract(known))
+            if not n_unknown:
+                return
+            new = prefiltered(captures, unknown, "capture_id", n_unknown).join(unknown, "capture_id", "left_semi")
+        new = new.dropDuplicates(["capture_id"])
         html_bytes = F.octet_length("html").cast("long")
         new = new.withColumns({"is_ok": is_ok(), "html_bytes": html_bytes, "fetch_month": month_of("fetched_at")})
         new.write.parquet(self._folder, mode="append", partitionBy="fetch_month")
@@ -57,6 +74,7 @@ class ThinnedArchive:
 
     def thin(self, cutoff: date) -> None:
         """Rewrite the months that hold expired captures without them. Other months are not touched."""
+        self._finish_thinning()
         verdicts, found = materialize_measured(
             self.judged(cutoff).select("capture_id", "fetch_month", "kept_as"),
             n_kept=F.count("kept_as"),
@@ -67,20 +85,43 @@ class ThinnedArchive:
         is_affected = F.col("fetch_month").isin([date.fromisoformat(month) for month in found["months"]])
         kept = verdicts.where(is_affected & F.isnotnull("kept_as")).select("capture_id")
         likely = prefiltered(self.read().where(is_affected), kept, "capture_id", found["n_kept"])
-        # Spark writes the new months aside and swaps them in only when all are complete.
-        writer = likely.join(kept, "capture_id", "left_semi").write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self._folder, mode="overwrite", partitionBy="fetch_month")
+        entry, copy = self._open_entry(), files.OwnFolders(self._spark)
+        write_table(verdicts.where(F.isnull("kept_as")).select("capture_id"), f"{entry}/expired")
+        copy.make(f"{entry}/kept")
+        write_table(likely.join(kept, "capture_id", "left_semi"), f"{entry}/kept", ["fetch_month"])
+        self._finish_thinning()
+        copy.remove_all_but([])
+
+    def _months_in(self, folder: str) -> DataFrame:
+        return self._spark.read.schema(ARCHIVE_SCHEMA).parquet(folder)
+
+    def _open_entry(self) -> str:
+        n_done = len(files.matching(self._spark, f"{self._journal}/*/done/_SUCCESS"))
+        return f"{self._journal}/{n_done}"
+
+    def _finish_thinning(self) -> None:
+        entry = self._open_entry()
+        if files.is_complete(self._spark, f"{entry}/kept"):
+            writer = self._months_in(f"{entry}/kept").write.option("partitionOverwriteMode", "dynamic")
+            writer.parquet(self._folder, mode="overwrite", partitionBy="fetch_month")
+            write_table(self._spark.range(0), f"{entry}/done")
 
 
 def archive_retention(
-    spark: SparkSession, data_dir: str, output: str | None = None, cutoff: date = DEFAULT_CUTOFF
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    cutoff: date = DEFAULT_CUTOFF,
+    thin_only: bool = False,
 ) -> DataFrame:
     """Copy the captures into an archive, delete the expired ones from that copy, and say why each other one stays.
 
     A capture stays as its address's 'latest', as its 'last_ok', as 'recent' (fetched from `cutoff` on), or as the last
     of its address in a month ('month_end'). So every page is the same as before, now and as of any month's end.
+    With `thin_only` nothing is copied. A run that finds nothing new and nothing expired writes no file.
     """
     archive = ThinnedArchive(spark, output_folder(spark, output, "thinned-archive"))
-    archive.add(read_table(spark, data_dir, "captures"))
+    if not thin_only:
+        archive.add(read_table(spark, data_dir, "captures"))
     archive.thin(cutoff)
     return archive.judged(cutoff).select("capture_id", "url", "fetched_at", "status", "kept_as", "html_bytes")

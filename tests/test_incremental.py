@@ -3,6 +3,8 @@
 import random
 from datetime import date
 
+import pytest
+
 from callsift.layouts import generic
 from callsift.operators.parse import extract_parsed, unnest
 from callsift.plans import archive, elements, history, retention, sheets
@@ -121,6 +123,37 @@ def test_thinning_frees_the_space_and_can_be_done_in_steps_or_again(spark, tmp_p
     assert all(days[row.html] == row.kept_as for row in thinned.judged(cutoff).collect())
 
 
+def test_a_rerun_of_the_retention_writes_nothing(spark, awkward_dir, tmp_path):
+    kept = retention.archive_retention(spark, awkward_dir, str(tmp_path)).collect()
+    files = set(tmp_path.rglob("*"))
+    assert len(kept) < len(load(awkward_dir).captures) and not list(tmp_path.rglob("kept"))
+    assert_same_rows(retention.archive_retention(spark, awkward_dir, str(tmp_path)), kept)
+    assert_same_rows(retention.archive_retention(spark, "no tables", str(tmp_path), thin_only=True), kept)
+    assert set(tmp_path.rglob("*")) == files
+
+
+def test_an_interrupted_thinning_loses_no_month(spark, tmp_path, monkeypatch):
+    tables = awkward.Tables()
+    for day in ("01-10", "01-20", "02-10"):
+        tables.capture("u", day, day)
+    captures, folder = read_table(spark, tables.write(tmp_path), "captures"), tmp_path / "archive"
+    crashing = retention.ThinnedArchive(spark, str(folder))
+    crashing.add(captures)
+
+    def lose_january():
+        if list(folder.rglob("kept")):
+            (folder / "fetch_month=2025-01-01").rename(tmp_path / "lost")
+            raise OSError("made-up crash")
+
+    monkeypatch.setattr(crashing, "_finish_thinning", lose_january)
+    with pytest.raises(OSError, match="made-up crash"):
+        crashing.thin(retention.DEFAULT_CUTOFF)
+    restarted = retention.ThinnedArchive(spark, str(folder))
+    assert sorted(row.html for row in restarted.read().collect()) == ["01-20", "02-10"]
+    restarted.add(captures)
+    assert sorted(row.html for row in spark.read.parquet(str(folder)).collect()) == ["01-20", "02-10"]
+
+
 def test_each_stored_version_has_the_html_of_its_first_capture(spark, awkward_dir, tmp_path):
     n_versions = history.page_versions(spark, awkward_dir, str(tmp_path)).count()
     html_of = {capture.capture_id: capture.html for capture in load(awkward_dir).captures}
