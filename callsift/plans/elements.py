@@ -11,7 +11,7 @@ from callsift.layouts import generic
 from callsift.operators.pages import current_html, current_pages
 from callsift.operators.parse import extract, parse_pages, unnest
 from callsift.operators.skew import fill_cores, lookup
-from callsift.selectors.matching import select_elements
+from callsift.selectors.matching import select_elements, select_records
 from callsift.selectors.sql import register_functions
 from callsift.sources.sinks import write_table
 from callsift.sources.tables import SCHEMAS, read_table
@@ -27,6 +27,12 @@ USUAL_SELECTORS = (
     "//li[.//strong]/div[2]",
     "//div[contains(.,'Submission')]/preceding-sibling::h3/a",
 )
+CATALOG_CARD = "li.publication"
+CATALOG_FIELDS = (
+    "title=span.anchor-text",
+    "href=a.anchor @href",
+    "deadline=//div[contains(., 'Submission deadline:')]/strong",
+)
 MENU_LINKS = """
 SELECT page_id, title, link.match_no AS link_no, link.element_text AS link_text, link.href
 FROM (SELECT page_id, html_text(html, '//title') AS title, html_matches(html, 'nav a[href]') AS links FROM {pages}),
@@ -60,7 +66,19 @@ def selector_matches(spark: SparkSession, data_dir: str, selectors: Sequence[str
     An element comes once for each selector, however many paths reach it. A bad selector is refused by name.
     """
     pages = current_html(read_table(spark, data_dir, "captures")).select("url", "html")
-    return select_elements(pages, selectors).select("selector_no", "url", "pos", "match_no", "tag", "element_text", "href")
+    found = select_elements(pages, selectors)
+    return found.select("selector_no", "url", "pos", "match_no", "tag", "element_text", "href")
+
+
+def selector_records(
+    spark: SparkSession, data_dir: str, card: str = CATALOG_CARD, fields: Sequence[str] = CATALOG_FIELDS
+) -> DataFrame:
+    """Harvest any listing from a selector for its cards and `fields` of the form name=selector, in CSS or XPath.
+
+    One row for each card of each page. A selector that ends in @name gives that attribute in place of the text.
+    """
+    pages = current_html(read_table(spark, data_dir, "captures")).select("url", "html")
+    return select_records(pages, card, dict(field.partition("=")[::2] for field in fields))
 
 
 def paragraph_texts(spark: SparkSession, data_dir: str) -> DataFrame:

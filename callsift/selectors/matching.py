@@ -1,30 +1,59 @@
-"""Applying selectors to the pages of a DataFrame."""
+"""Applying selectors to the pages of a DataFrame, without a shuffle.
+
+Pages have a column `html`, or are already parsed, and their other columns stay. Null html gives no rows. A selector
+that is malformed or not supported raises a `SelectorError` at once.
+"""
 
 import json
-from collections.abc import Sequence
+import re
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callsift.operators.parse import parse_pages, unnest
-from callsift.selectors.steps import STEPS_TYPE, Steps, matches_sql, sets_sql
+from callsift.selectors.steps import STEPS_TYPE, Steps, matches_sql, sets_sql, value_sql
 from callsift.selectors.syntax import SelectorError, add_selector
 
+_FIELD = re.compile(r"(.*?)(?:(?:^|[\s/])@([\w:-]+))?", re.DOTALL)
+
 
 def select_elements(pages: DataFrame, selectors: Sequence[str]) -> DataFrame:
-    """One row for each page, selector and element that it selects, without a shuffle.
+    """One row for each page, selector and element that it selects.
 
-    `pages` have a column `html`, or are already parsed; their other columns stay. Adds `selector_no` (from 1), the
-    element's `pos` and `tag`, `match_no` in document order, its stripped `element_text`, its `href` and all its
-    `attrs`. Null html gives no rows. A selector that is malformed or not supported raises a `SelectorError` at once.
+    Adds `selector_no` (from 1), the element's `pos` and `tag`, `match_no` in document order, its stripped
+    `element_text`, its `href` and all its `attrs`.
     """
     if isinstance(selectors, str) or not selectors:
         raise SelectorError(f"Expected a list of one or more selectors, not {selectors!r}")
     steps = Steps()
-    results = ", ".join(matches_sql(f"found[{add_selector(steps, selector)}]") for selector in selectors)
-    by_selector = F.expr(f"transform(array({sets_sql('_steps')}), found -> array({results}))[0]")
-    parsed = parse_pages(pages) if "html" in pages.columns else pages
-    parsed = parsed.withColumn("_steps", F.from_json(F.lit(json.dumps(steps.records())), STEPS_TYPE))
-    found = parsed.select("*", F.posexplode_outer(by_selector).alias("selector_no", "_matches"))
-    found = found.drop("elements", "pieces", "_steps").withColumn("selector_no", F.col("selector_no") + 1)
+    lists = (matches_sql(f"chosen[{add_selector(steps, selector)}]") for selector in selectors)
+    by_selector = ", ".join(f"named_struct('_matches', {matches})" for matches in lists)
+    found = unnest(_evaluated(pages, steps, f"array({by_selector})"), "_result", "selector_no")
     return unnest(found, "_matches", "_place").drop("_place")
+
+
+def select_records(pages: DataFrame, card: str, fields: Mapping[str, str]) -> DataFrame:
+    """One row for each page and element that `card` selects, with `card_no` and a column for each of the `fields`.
+
+    A field is the stripped text of the first element inside the card that its selector selects in the page, or null.
+    With `@name` at its end it is that attribute instead; without any selector it is taken from the card itself.
+    """
+    if not fields or not all(name.isidentifier() for name in fields):
+        raise SelectorError(f"Expected one or more fields with plain names, not {list(fields)}")
+    steps, values = Steps(), []
+    cards = add_selector(steps, card)
+    for name, field in fields.items():
+        selector, attribute = _FIELD.fullmatch(field.strip()).groups()
+        picks = steps.add("pick descendant", cards, add_selector(steps, selector), m=1) if selector else cards
+        values.append(f"'{name}', {value_sql(f'chosen[{picks}][place]', attribute and attribute.lower())}")
+    records = f"transform(chosen[{cards}], (card, place) -> named_struct({', '.join(values)}))"
+    return unnest(_evaluated(pages, steps, records), "_result", "card_no")
+
+
+def _evaluated(pages: DataFrame, steps: Steps, result: str) -> DataFrame:
+    """Replace each page by `_result`, an expression over `chosen`, the array of the steps' sets."""
+    parsed = parse_pages(pages) if "html" in pages.columns else pages
+    parsed = parsed.withColumn("_result", F.from_json(F.lit(json.dumps(steps.records())), STEPS_TYPE))
+    value = F.expr(f"transform(array({sets_sql('_result')}), chosen -> {result})[0]")
+    return parsed.withColumn("_result", value).drop("elements", "pieces")

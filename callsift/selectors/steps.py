@@ -81,14 +81,22 @@ _OWN = "get(elements, p - 1)"
 _PARENT, _LAST = f"coalesce({_OWN}.parent_pos, -1)", _last_inside("p")
 _FIRST_PIECE, _N_PIECES = f"coalesce({_OWN}.first_piece, 1)", f"coalesce({_OWN}.n_pieces, size(pieces))"
 _TEXT = _joined(_FIRST_PIECE, _N_PIECES)
+_STRIPPED_TEXT = f"btrim({_TEXT}, '{STRIPPABLE}')"
+_WORDS = rf"trim(regexp_replace({_TEXT}, r'[ \t\r\n]+', ' '))"
+_NEXT_SIBLING = f"if({_LAST} < {_last_inside(_PARENT)}, {_LAST} + 1, -1)"
 # Added to a position, this gives a key that sorts siblings together.
-_FAMILY, _POSITIONS = f"shiftleft(bigint({_PARENT}), 32)", 2**32
+_FAMILY, _GREATEST_POSITION = f"shiftleft(bigint({_PARENT}), 32)", str(2**32 - 1)
 
 
 def _with_siblings(members: str, body: str) -> str:
     return _let("keys", f"sort_array(transform({members}, p -> {_FAMILY} + p))", body)
 
 
+def _with_sibling_between(low: str, high: str) -> str:
+    """The members of b that have a sibling in a between these positions."""
+    return _with_siblings(_A, f"filter({_B}, p -> {_any_between('keys', f'{_FAMILY} + {low}', f'{_FAMILY} + {high}')})")
+
+
 def _with_ends(members: str, body: str) -> str:
     return _let("ends", f"sort_array(transform({members}, p -> {_LAST}))", body)
 
@@ -113,12 +121,29 @@ def _containing() -> str:
     k, beyond = "length(step.text)", f"{_FIRST_PIECE} + {_N_PIECES}"
     hits = f"filter(sequence(1, size(pieces) + 1), start -> contains({_joined('start', k)}, step.text))"
     ending = _joined(f"greatest({beyond} - {k}, {_FIRST_PIECE})", f"least({k}, {_N_PIECES})")
-    test = f"contains({ending}, step.text) OR {_N_PIECES} > {k} AND {_any_between('hits', _FIRST_PIECE, f'{beyond} - {k}')}"
+    has_hit = _any_between("hits", _FIRST_PIECE, f"{beyond} - {k}")
+    test = f"contains({ending}, step.text) OR {_N_PIECES} > {k} AND {has_hit}"
     may_hold = f"size({_A}) > 0 AND contains(array_join(pieces, ''), step.text)"
     return f"if({may_hold}, {_let('hits', hits, f'filter({_A}, p -> {test})')}, array())"
 
 
-def _picks(found: str, low: str = "0", high: str = str(_POSITIONS - 1)) -> str:
+def _owning() -> str:
+    """The members with a matching piece of their own or, if n is 1, whose first own piece matches.
+
+    As many elements enclose a piece as have started and not ended, and it belongs to the last one of that depth.
+    """
+    ends = "sort_array(transform(elements, one -> one.first_piece + one.n_pieces))"
+    keys = "sort_array(transform(elements, one -> array(one.depth, one.first_piece, one.pos)))"
+    place = f"array({_count('starts', 'i + 1')} - {_count('ends', 'i + 1')}, i + 2)"
+    owner = _let("place", place, f"coalesce(get(keys, {_count('keys', 'place')} - 1)[2], {DOCUMENT})")
+    is_asked = "step.n = 0 OR NOT get(owned, k - 1)[0] <=> own[0]"
+    found = f"filter(owned, (own, k) -> ({is_asked}) AND regexp_instr(pieces[own[1]], step.text) > 0)"
+    owned = f"sort_array(transform(pieces, (piece, i) -> array({owner}, i)))"
+    owned = _let("starts", "elements.first_piece", _let("ends", ends, _let("keys", keys, owned)))
+    return f"array_intersect({_A}, {_let('owned', owned, f'transform({found}, own -> own[0])')})"
+
+
+def _picks(found: str, low: str = "0", high: str = _GREATEST_POSITION) -> str:
     picked = _let("found", found, f"if(found BETWEEN {low} AND {high}, int(found), -1)")
     return f"transform({_A}, p -> {picked})"
 
@@ -143,8 +168,9 @@ OPERATIONS = {
     "class": f"filter({_A}, p -> array_contains({_OWN}.classes, step.name))",
     "attribute matches": f"filter({_A}, p -> regexp_instr({_OWN}.attrs[step.name], step.text) > 0)",
     "text matches": f"filter({_A}, p -> regexp_instr({_TEXT}, step.text) > 0)",
-    "words match": rf"filter({_A}, p -> regexp_instr(trim(regexp_replace({_TEXT}, r'[ \t\r\n]+', ' ')), step.text) > 0)",
+    "words match": f"filter({_A}, p -> regexp_instr({_WORDS}, step.text) > 0)",
     "text contains": _containing(),
+    "own text matches": _owning(),
     "empty": f"filter({_A}, p -> {_OWN}.n_descendants + {_OWN}.n_pieces = 0)",
     "first child": f"filter({_A}, p -> {_PARENT} = p - 1)",
     "nth": _nth(1),
@@ -155,11 +181,9 @@ OPERATIONS = {
     "parent": f"array_intersect({_B}, transform({_A}, p -> {_PARENT}))",
     "descendant": _with_ends(_A, f"filter({_B}, p -> {_n_enclosing(_A)} > 0)"),
     "ancestor": f"filter({_B}, p -> {_any_between(_A, 'p + 1', _LAST)})",
-    "next-sibling": f"array_intersect({_B}, transform({_A}, p -> if({_LAST} < {_last_inside(_PARENT)}, {_LAST} + 1, -1)))",
-    "following-sibling": _with_siblings(_A, f"filter({_B}, p -> {_any_between('keys', _FAMILY, f'{_FAMILY} + p - 1')})"),
-    "preceding-sibling": _with_siblings(
-        _A, f"filter({_B}, p -> {_any_between('keys', f'{_FAMILY} + p + 1', f'{_FAMILY} + {_POSITIONS - 1}')})"
-    ),
+    "next-sibling": f"array_intersect({_B}, transform({_A}, p -> {_NEXT_SIBLING}))",
+    "following-sibling": _with_sibling_between("0", "p - 1"),
+    "preceding-sibling": _with_sibling_between("p + 1", _GREATEST_POSITION),
     "following": _let("ended", f"array_min(transform({_A}, p -> {_LAST}))", f"filter({_B}, p -> p > ended)"),
     "preceding": f"filter({_B}, p -> {_LAST} < try_element_at({_A}, -1))",
     # For each member of a, the m-th member of b on its axis, or -1.
@@ -184,7 +208,13 @@ def sets_sql(steps: str) -> str:
 def matches_sql(members: str) -> str:
     """The expression for the `MATCH_COLUMNS` of each element of a set."""
     fields = (
-        f"'pos', p, 'match_no', place + 1, 'tag', {_OWN}.tag, 'element_text', btrim({_TEXT}, '{STRIPPABLE}'), "
+        f"'pos', p, 'match_no', place + 1, 'tag', {_OWN}.tag, 'element_text', {_STRIPPED_TEXT}, "
         f"'href', {_OWN}.attrs['href'], 'attrs', {_OWN}.attrs"
     )
     return f"transform(array_remove({members}, {DOCUMENT}), (p, place) -> named_struct({fields}))"
+
+
+def value_sql(position: str, attribute: str | None) -> str:
+    """The expression for an attribute, or else the stripped text, of the element at a position; null for -1."""
+    value = f"{_OWN}.attrs['{attribute}']" if attribute else _STRIPPED_TEXT
+    return _let("p", position, f"if(p < 0, NULL, {value})")

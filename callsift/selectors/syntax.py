@@ -1,8 +1,8 @@
 """Turning the text of a selector into steps.
 
 CSS is Selectors Level 3 without namespaces, pseudo-elements and the pseudo-classes of language and state. XPath 1.0 is
-limited to paths that lead to elements: all axes between them, and predicates made of paths, attributes, `=`, `!=`,
-`and`, `or`, `not`, `contains`, `starts-with`, `normalize-space` and positions. Anything else is refused.
+limited to paths that lead to elements: all axes between them, and predicates made of paths, attributes, `text()`,
+`=`, `!=`, `and`, `or`, `not`, `contains`, `starts-with`, `normalize-space` and positions. Anything else is refused.
 """
 
 import re
@@ -39,7 +39,7 @@ class SelectorError(ValueError):
 
 
 def add_selector(steps: Steps, selector: str) -> int:
-    """Add the steps of a selector, which is XPath if it starts with '/' and else CSS. Gives the number of its result."""
+    """Add the steps of a selector, in XPath if it starts with '/' and else in CSS. Gives the number of its result."""
     reader = (_XPath if selector.lstrip().startswith("/") else _Css)(steps, selector)
     result = reader.alternatives()
     reader.expect(r"\Z", "the end")
@@ -63,7 +63,8 @@ class _Reader:
         return self.take(pattern) or self.refuse(f"expected {what}")
 
     def refuse(self, reason: str) -> NoReturn:
-        raise SelectorError(f"Malformed or unsupported selector {self.selector!r}: {reason} at character {self.place + 1}")
+        where = f"at character {self.place + 1}"
+        raise SelectorError(f"Malformed or unsupported selector {self.selector!r}: {reason} {where}")
 
 
 class _Css(_Reader):
@@ -153,7 +154,8 @@ class _XPath(_Reader):
             return origins, lambda kept: kept
         way, candidates = "descendant" if at_any_depth else axis, self.add("elements", name=tag and tag.lower())
         candidates = self.add("union", DOCUMENT, candidates) if dots else candidates
-        reached = candidates if (way, origins) == ("descendant", DOCUMENT) else self.steps.along(way, origins, candidates)
+        reaches_all = (way, origins) == ("descendant", DOCUMENT)
+        reached = candidates if reaches_all else self.steps.along(way, origins, candidates)
         picks = None
         while not dots and self.take(r"\["):
             if not (place := self._position()):
@@ -196,12 +198,14 @@ class _XPath(_Reader):
         return passed
 
     def _string_test(self, among: int, function: str) -> int:
-        is_own_text = self.take(r"\.(?=\s*,)")
-        matching = partial(self.add, "text matches") if is_own_text else self._value() or self.refuse("expected a value")
+        is_whole_text = self.take(r"\.(?=\s*,)")
+        matching = partial(self.add, "text matches") if is_whole_text else self._value(only_first=True)
+        if not matching:
+            self.refuse("expected '.', an attribute, text() or normalize-space()")
         self.expect(",", "','")
         if not (literal := self._literal()):
             return among
-        if is_own_text and function == "contains":
+        if is_whole_text and function == "contains":
             return self.add("text contains", among, text=literal)
         return matching(among, text=_pattern(function, literal))
 
@@ -215,8 +219,10 @@ class _XPath(_Reader):
         comparison = self._comparison()
         return back(self.add("text matches", reached, **comparison) if comparison else reached)
 
-    def _value(self) -> Callable[..., int] | None:
-        """The step that tests an attribute or the normalized text. Without a pattern it tests that there is one."""
+    def _value(self, only_first: bool = False) -> Callable[..., int] | None:
+        """The step that tests an attribute, own pieces or the normalized text; without a pattern, that there is one."""
+        if self.take(r"text\s*\(\s*\)"):
+            return partial(self.add, "own text matches", text="", n=int(only_first))
         if attribute := self.take(rf"@\s*({_XML_NAME})"):
             return partial(self.add, "attribute matches", name=attribute[1].lower(), text="")
         if self.take(r"normalize-space\s*\(\s*\.?\s*\)"):

@@ -18,7 +18,7 @@ def _selector(query):
 class Element:
     def __init__(self, tag=None, attrs=None, parent=None):
         self.tag, self.attrs, self.parent = tag, attrs or {}, parent
-        self.descendants, self.pieces = [], []
+        self.descendants, self.pieces, self.own_pieces = [], [], []
 
     def matches(self, query):
         selector = _selector(query)
@@ -81,6 +81,7 @@ class _TreeBuilder(HTMLParser):
                 piece = "\n" if "\n" in piece else " "
             for element in self.open:
                 element.pieces.append(piece)
+            self.open[-1].own_pieces.append(piece)
 
     handle_comment = handle_decl = handle_pi = end_piece
 

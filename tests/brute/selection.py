@@ -1,4 +1,4 @@
-"""Selecting elements by walking the tree from each element in turn, and random selectors together with their meaning."""
+"""Selecting elements by walking the tree from each element in turn, and random selectors with their meaning."""
 
 from tests.brute.dom import Element, parse
 
@@ -90,11 +90,20 @@ def selector_matches(archive):
             yield from ((number, url, *match) for match in matches(page.dom, test))
 
 
+def selector_records(archive):
+    for url, page in archive.pages.items():
+        for number, card in enumerate(page.dom.all("li.publication"), 1):
+            labelled = (one for one in card.all("strong") if "Submission deadline:" in one.parent.raw)
+            deadline = next((one.text for one in labelled if one.parent.tag == "div"), None)
+            yield url, number, card.one("span.anchor-text").text, card.one("a.anchor").href, deadline
+
+
 def page_sql(archive):
     for page in archive.table("pages"):
         root = parse(page.html)
-        for _, number, _, text, href in matches(root, lambda node: node.matches("a[href]") and named("ancestor", node, "nav")):
-            yield page.page_id, root.one("title").text, number, text, href
+        in_menus = (link for link in root.all("a[href]") if named("ancestor", link, "nav"))
+        for number, link in enumerate(in_menus, 1):
+            yield page.page_id, root.one("title").text, number, link.text, link.href
 
 
 TAGS = ("a", "b", "p")
@@ -160,9 +169,12 @@ XPATH_TESTS = {
     "contains(@href, 'b-')": lambda node: "b-" in (node.href or ""),
     "contains(., 'ab')": lambda node: "ab" in node.raw,
     'contains(.,"ba")': lambda node: "ba" in node.raw,
-    "starts-with(., 'a') or (@id and not(*))": lambda node: node.raw[:1] == "a" or "id" in node.attrs and not children(node),
+    "starts-with(., 'a') or (@id and not(*))": lambda node: node.raw.startswith("a")
+    or ("id" in node.attrs and not children(node)),
     "normalize-space() = 'ab c'": lambda node: node.raw.split() == ["ab", "c"],
     "not(normalize-space(.))": lambda node: not node.text,
+    "text() = 'b'": lambda node: "b" in node.own_pieces,
+    "contains(text(), 'a')": lambda node: "a" in "".join(node.own_pieces[:1]),
     "* = 'a'": lambda node: any(inner.raw == "a" for inner in children(node)),
     "../a/@href": lambda node: any(other.href is not None for other in named("child", node.parent, "a")),
 }

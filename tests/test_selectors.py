@@ -7,7 +7,7 @@ import pytest
 
 from callsift.operators.parse import parse_pages
 from callsift.plans.elements import USUAL_SELECTORS, page_sql
-from callsift.selectors.matching import select_elements
+from callsift.selectors.matching import select_elements, select_records
 from callsift.selectors.sql import register_functions
 from callsift.selectors.steps import OPERATIONS, Steps
 from callsift.selectors.syntax import SelectorError, add_selector
@@ -35,7 +35,8 @@ def test_random_selectors_on_random_pages_equal_a_plain_tree_walk(spark):
     for url, html in pages:
         root = parse(html)
         tests = [test for _, test in css] + [walk(root).__contains__ for _, walk in paths]
-        expected += [(url, text, *match) for text, test in zip(selectors, tests) for match in selection.matches(root, test)]
+        for text, test in zip(selectors, tests):
+            expected += [(url, text, *match) for match in selection.matches(root, test)]
     found = select_elements(spark.createDataFrame([*pages, ("none", None)], PAGES), selectors).drop("attrs").collect()
     assert_same_rows([(row.url, selectors[row.selector_no - 1], *row[2:]) for row in found], expected)
 
@@ -71,6 +72,19 @@ def test_a_very_deep_page_needs_no_backtracking(spark):
     ]
 
 
+def test_fields_are_taken_from_inside_each_card(spark):
+    html = "<li kind=a><h3>One</h3><li><h3> Two <a href=/2 title=' @x'>more</a></h3></li></li><li></li><a href=/4>"
+    fields = {"kind": "@KIND", "title": "li > h3", "link": "//h3/a/@href", "odd": "[title=' @x']", "whole": ""}
+    pages = spark.createDataFrame([("u", html), ("none", None), ("other", "<h3>")], PAGES)
+    assert select_records(pages, "li", fields).collect() == [
+        ("u", 1, "a", "One", "/2", "more", "One Two more"),
+        ("u", 2, None, "Two more", "/2", "more", "Two more"),
+        ("u", 3, None, None, None, None, ""),
+    ]
+    with pytest.raises(SelectorError, match="plain names"):
+        select_records(pages, "li", {"it's": "a"})
+
+
 def test_sql_selects_the_same_rows_without_a_shuffle(spark, sql, small_dir):
     pages = read_table(spark, small_dir, "captures").select("url", "html")
     pages.createOrReplaceTempView("some_pages")
