@@ -1,8 +1,8 @@
 """Finding the cards of listings from the shape of their markup alone; of all attributes only href is looked at.
 
-A block's shape is a hash of the tags and depths with which it opens, up to its first link. Optional fields further on do
-not change it, and neither do the later cards that an unclosed one holds. Shapes that come side by side on a site's pages
-are that site's templates, and so are known even on a page with a single card.
+A block's shape is a hash of the tags and depths with which it opens, up to its first link. Optional fields further on
+do not change it, and neither do the later cards that an unclosed one holds. Shapes that come side by side on a site's
+pages are that site's templates, and so are known even on a page with a single card.
 
 Windows here hold one page each. What is gathered for a site is only counts by shape.
 """
@@ -44,7 +44,8 @@ def blocks(page: Page) -> Column:
         # Running text starts with bare words or, in a paragraph, with anything but the link.
         opener = F.when(element["tag"] == "p", link).otherwise(F.get("elements", element["pos"]))
         n_of_link = F.when(link["pos"] == element["pos"], 1).otherwise(n_filled(link))
-        return F.isnotnull(link) & (n_filled(element) > n_of_link) & (n_filled_before(opener) == n_filled_before(element))
+        opens_with_element = n_filled_before(opener) == n_filled_before(element)
+        return F.isnotnull(link) & (n_filled(element) > n_of_link) & opens_with_element
 
     def described(element: Column, link: Column) -> Column:
         reach = F.least(link["pos"] - element["pos"], element["n_descendants"], F.lit(SHAPE_ELEMENTS - 1))
@@ -111,5 +112,6 @@ def _without_wrappers(shaped: DataFrame) -> DataFrame:
     list_size = F.sum(F.col("n_descendants") + 1).over(Window.partitionBy("url", "parent_pos", "tag"))
     following = F.lead(F.struct("pos", "shape", "list_size")).over(Window.partitionBy("url").orderBy("pos"))
     rows = shaped.repartition("url").withColumn("list_size", list_size).withColumn("following", following)
-    wraps = "following.pos <= pos + n_descendants AND following.shape != shape AND 2 * following.list_size > n_descendants"
-    return _templates_where(rows, ~F.expr(wraps).eqNullSafe(True), 0.5)
+    holds_other = F.expr("following.pos <= pos + n_descendants AND following.shape != shape")
+    wraps = holds_other & (2 * F.col("following.list_size") > F.col("n_descendants"))
+    return _templates_where(rows, ~wraps.eqNullSafe(True), 0.5)

@@ -6,11 +6,13 @@ from pyspark.sql import functions as F
 from callsift.functions.arrays import record
 from callsift.functions.nodes import HYPERLINK, Node, Page
 from callsift.operators.card_mining import blocks, find_cards
-from callsift.operators.ordering import keep_last
+from callsift.operators.membership import prefiltered
+from callsift.operators.ordering import keep_first, keep_last
 from callsift.operators.pages import CAPTURE_ORDER, is_ok
 from callsift.operators.parse import extract_parsed, extractor, parse_pages, unnest
+from callsift.operators.skew import lookup
 from callsift.sources.tables import read_table
-from callsift.workspace import materialize
+from callsift.workspace import materialize, materialize_counted
 
 
 @extractor()
@@ -21,8 +23,7 @@ def card_contents(page: Page) -> Column:
         href = card.first(HYPERLINK).attr("href")
         return record(pos=card.element["pos"], tag=card.element["tag"], card_text=card.text, href=href)
 
-    cards = F.transform("positions", lambda pos: F.get("elements", pos - 1))
-    return F.transform(cards, lambda card: content(page.node(card)))
+    return F.transform(_cards(), lambda card: content(page.node(card)))
 
 
 def card_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,10 +32,52 @@ def card_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     Menus, running text, a card's parts and the wrappers of lists are left out. Repeated cards stay, and cards inside an
     unclosed one count. A site's pages are mined together, but each is parsed only once.
     """
+    _, listings = _discovered(spark, data_dir)
+    found = unnest(extract_parsed(listings, card_contents).select("url", "card_contents"), "card_contents", "place")
+    return found.drop("place")
+
+
+def card_selectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Propose, for each site and tag of discovered cards, the CSS selector to start its profile with.
+
+    Of the tag alone and the tag with one class, it is the one that agrees best with the `n_cards` found. `precision` is
+    the share of cards among what it selects on the site's ok pages, and `recall` the share of the cards that it finds.
+    """
+
+    def counted(pages: DataFrame, elements: Column, name: str) -> DataFrame:
+        tokens = F.array_union(F.coalesce("classes", F.array()), F.lit([""]))
+        names = pages.select("site_id", F.inline(elements)).select("site_id", "tag", F.explode(tokens).alias("token"))
+        return names.groupBy(names.columns).agg(F.count("*").alias(name))
+
+    parsed, listings = _discovered(spark, data_dir)
+    in_cards, in_all = counted(listings, _cards(), "n_both"), counted(parsed, F.col("elements"), "n_selected")
+    totals = in_cards.where("token = ''").selectExpr("site_id", "tag", "n_both AS n_cards")
+    options = lookup(in_cards.join(in_all, ["site_id", "tag", "token"]), totals, ["site_id", "tag"])
+    options = options.withColumn("disagreement", F.expr("1 - 2 * n_both / (n_cards + n_selected)"))
+    selector = F.concat_ws(".", _css_name("tag"), F.nullif(_css_name("token"), F.lit("")))
+    return keep_first(options, ["site_id", "tag"], ["disagreement", "token"]).select(
+        "site_id",
+        selector.alias("selector"),
+        "n_cards",
+        (F.col("n_both") / F.col("n_selected")).alias("precision"),
+        (F.col("n_both") / F.col("n_cards")).alias("recall"),
+    )
+
+
+def _discovered(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """All parsed ok pages, and those that have cards, with their `positions`. Only the latter are shuffled again."""
     captures = read_table(spark, data_dir, "captures").select("url", "site_id", *CAPTURE_ORDER, "status", "html")
     pages = keep_last(captures, ["url"], CAPTURE_ORDER).where(is_ok()).select("url", "site_id", "html")
     parsed = materialize(parse_pages(pages))
     cards = find_cards(unnest(extract_parsed(parsed, blocks), "blocks", "place").drop("place"))
-    listings = parsed.join(cards.groupBy("url").agg(F.collect_list("pos").alias("positions")), "url")
-    found = unnest(extract_parsed(listings, card_contents).select("url", "card_contents"), "card_contents", "place")
-    return found.drop("place")
+    by_page, n_pages = materialize_counted(cards.groupBy("url").agg(F.collect_list("pos").alias("positions")))
+    return parsed, prefiltered(parsed, by_page, "url", n_pages).join(by_page, "url")
+
+
+def _cards() -> Column:
+    return F.transform("positions", lambda pos: F.get("elements", pos - 1))
+
+
+def _css_name(name: str) -> Column:
+    """A name with its signs escaped, and with a leading digit spelled as its code."""
+    return F.regexp_replace(F.regexp_replace(name, r"[\p{Punct}&&[^_-]]|^-", r"\\$0"), "^[0-9]", r"\\3$0 ")

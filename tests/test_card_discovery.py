@@ -1,6 +1,7 @@
 import re
 
-from callsift.plans.discovery import card_discovery
+from callsift.plans.discovery import card_discovery, card_selectors
+from callsift.plans.elements import selector_records
 from tests.brute.archive import load
 from tests.brute.dom import parse
 from tests.support import Tables, assert_same_rows, write_rows
@@ -64,3 +65,15 @@ def test_the_known_cards_are_found_with_all_names_removed(spark, sample_dir, tmp
             known.update(cards)
     found = {row for row in card_discovery(spark, str(tmp_path)).collect() if row.url in judged}
     assert len(known) > 200 and len(found & known) >= 0.95 * max(len(known), len(found))
+
+
+def test_a_proposed_selector_harvests_the_cards(spark, tmp_path):
+    tables = Tables()
+    classes = ["2xl:call box", "2xl:call", "2xl:call", "box"]
+    items = "".join(ITEM.replace("card", f"class='{names}'") for names in classes)
+    tables.capture("named", f"<ul>{items}</ul><ol><li class=box>Other</li><li>Other</li></ol>")
+    tables.capture("nameless", SITES["rows"][0], site_id=2)
+    proposals = card_selectors(spark, tables.write(tmp_path)).collect()
+    assert_same_rows(proposals, [(1, r"li.\32 xl\:call", 4, 1.0, 0.75), (2, "tr", 3, 1.0, 1.0)])
+    found = selector_records(spark, str(tmp_path), ", ".join(row.selector for row in proposals), ["link=a @href"])
+    assert sorted(row.link for row in found.collect()) == ["/1"] * 3 + ["/4"] * 3
