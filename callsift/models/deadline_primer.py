@@ -1,10 +1,12 @@
 """Made-up sentences from which the deadline reader learns beside the readers' own pages.
 
-They give it a start where few pages have been saved, and show it languages and events that those pages may lack. `{due}`
-stands for a submission deadline and `{other}` for any other date. To correct a misread wording, add it here.
+They give it a start where few pages have been saved, and show it languages and events that those pages may lack.
+`{due}` stands for a submission deadline and `{other}` for any other date. To correct a misread wording, add it here.
 """
 
-PRIMER = {
+from itertools import cycle, product
+
+SENTENCES = {
     "en": (
         "Submission deadline: {due}",
         "Deadline: {due}",
@@ -112,3 +114,32 @@ PRIMER = {
     "zh": ("投稿截止日期：{due}", "录用通知：{other}", "出版日期：{other}"),
     "ja": ("投稿締切：{due}", "採録通知：{other}", "発行予定：{other}"),
 }
+
+# Every frame is said of every matter, which teaches that the matter decides and not the frame or the call's topic.
+FRAMES = (
+    "{matter}: {date}",
+    "{matter} due: {date}",
+    "{matter} deadline: {date}",
+    "Deadline for {matter}: {date}",
+    "The due date for {matter} is {date}",
+    "{matter} must be received by {date}",
+    "{matter} expected no later than {date}",
+    "Please send {matter} before {date}",
+    "{matter} can be uploaded until {date}",
+    "{matter} on {topic} should be submitted by {date}",
+    "The deadline for {matter} in the collection on {topic} is {date}",
+)
+MATTERS = {
+    "due": "submission submissions papers manuscripts articles contributions abstracts proposals".split(),
+    "other": ("reviews", "revisions", "revised manuscripts", "final versions", "proofs", "registration", "payment"),
+}
+TOPICS = ("decision making", "open science", "publishing ethics", "event detection", "start-up finance", "climate")
+
+
+def primer_sentences() -> list[str]:
+    matters = [(matter, f"{{{kind}}}") for kind, of_kind in MATTERS.items() for matter in of_kind]
+    framed = (
+        frame.format(matter=matter, topic=topic, date=date)
+        for ((matter, date), frame), topic in zip(product(matters, FRAMES), cycle(TOPICS))
+    )
+    return [*(sentence for of_language in SENTENCES.values() for sentence in of_language), *framed]

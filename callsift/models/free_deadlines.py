@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 from callsift.functions.deadlines import due_date
 from callsift.functions.free_dates import date_mentions, wording_terms
 from callsift.models.common import regression, stored_copy, term_features
-from callsift.models.deadline_primer import PRIMER
+from callsift.models.deadline_primer import primer_sentences
 from callsift.operators.ordering import keep_first, keep_last
 from callsift.operators.skew import lookup
+from callsift.plans.harvest.job import CALL_KEY
+from callsift.plans.harvest.run import harvested_calls
 from callsift.plans.page_dates import page_dates
 from callsift.sources.sinks import write_table
 from callsift.sources.tables import read_table, read_table_if_present
@@ -55,6 +57,26 @@ def free_text_deadlines(
     return best_dates(*concurrently(spark, lambda: page_dates(pages), reader), min_score)
 
 
+def call_due_dates(
+    spark: SparkSession, data_dir: str, output: str | None = None, model: str | None = None
+) -> DataFrame:
+    """Give every harvested call a due date: the one in its report or, failing that, the one read from its detail page.
+
+    `due_from` is 'report', 'page' or null, and `score` the reader's confidence in a date from the page.
+    """
+    calls, on_pages = concurrently(
+        spark,
+        lambda: harvested_calls(spark, data_dir, summaries=False),
+        lambda: free_text_deadlines(spark, data_dir, output, model),
+    )
+    on_pages = on_pages.selectExpr("url AS asked", "due_date AS on_page", "score")
+    calls = calls.withColumn("reported", due_date(F.col("deadline")))
+    dated = lookup(calls.withColumn("asked", F.when(F.isnull("reported"), F.col("link"))), on_pages, "asked")
+    due_from = F.when(F.isnotnull("reported"), "report").when(F.isnotnull("on_page"), "page").alias("due_from")
+    due = F.coalesce("reported", "on_page").alias("due_date")
+    return dated.select(*CALL_KEY, "job", "title", "link", due, due_from, "score")
+
+
 def deadline_reader_quality(
     spark: SparkSession, data_dir: str, output: str | None = None, min_score: float = MIN_SCORE
 ) -> DataFrame:
@@ -109,7 +131,7 @@ def _learned(dates: DataFrame, output: str | None) -> PipelineModel:
 
 
 def _primer_examples(spark: SparkSession) -> DataFrame:
-    sentences = [sentence.format(**_PRIMER_DATES) for of_language in PRIMER.values() for sentence in of_language]
+    sentences = [sentence.format(**_PRIMER_DATES) for sentence in primer_sentences()]
     primer = spark.createDataFrame(pa.table({"sentence": sentences}))
     mentions = primer.select(F.inline_outer(date_mentions(F.col("sentence"), "\n")))
     return mentions.select(wording_terms(), F.col("written") == _PRIMER_DATES["due"])
@@ -128,7 +150,7 @@ def _reported_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     saves = saved.groupBy(F.col("url").alias("link")).agg(F.max("fetched_at").alias("fetched_at"))
     cells = lookup(cells, saves, "link", "inner").withColumn("reported", due_date(F.col("deadline")))
     apart = F.abs(F.col("saved_at") - F.col("fetched_at")).alias("apart")
-    reports = lookup(cells.where(F.isnotnull("reported")), sheets, "sheet_id", "inner").select("link", "reported", apart)
+    reports = lookup(cells.dropna(subset="reported"), sheets, "sheet_id", "inner").select("link", "reported", apart)
     nearest = keep_first(reports, ["link"], ["apart", "reported"]).select(F.col("link").alias("url"), "reported")
     fold = F.when(F.pmod(F.xxhash64("url"), N_FOLDS) == 0, "test").otherwise("train")
     labels = {"fold": fold, "is_deadline": F.col("due_date") == F.col("reported")}

@@ -2,12 +2,12 @@ from datetime import date
 
 import pytest
 
-from callsift.models.free_deadlines import deadline_reader_quality, free_text_deadlines
+from callsift.models.free_deadlines import call_due_dates, deadline_reader_quality, free_text_deadlines
 from tests import awkward
-from tests.brute import pages
+from tests.brute import harvest, pages
 from tests.brute.archive import grouped, load
 from tests.brute.dom import due
-from tests.support import Tables, at, write_rows
+from tests.support import Tables, assert_same_rows, at, write_rows
 
 # Made-up detail pages, all fetched on 10 June 2025.
 CASES = {
@@ -137,3 +137,12 @@ def test_saved_pages_give_the_deadlines_that_readers_had_in_their_reports(spark,
     found = deadlines(spark, sample_dir, model=learned[0], saved_pages=True)
     known = {page.url for page in load(sample_dir).table("saved_pages") if (page.html or "").strip()} & reported.keys()
     assert len(known) > 100 and sum(found.get(url) in reported[url] for url in known) >= 0.85 * len(known)
+
+
+def test_calls_without_a_readable_deadline_get_that_of_their_page(spark, learned, small_dir):
+    on_pages, expected = deadlines(spark, small_dir, model=learned[0]), []
+    for target_id, pos, _, job, *_, title, link, deadline, _, _, _, _ in harvest.all_calls(load(small_dir)):
+        due_from = "report" if due(deadline) else "page" if link in on_pages else None
+        expected.append((target_id, pos, job, title, link, due(deadline) or on_pages.get(link), due_from))
+    assert_same_rows(call_due_dates(spark, small_dir, model=learned[0]).drop("score"), expected)
+    assert {row[-1] for row in expected} == {"report", "page", None}
