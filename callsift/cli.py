@@ -109,16 +109,19 @@ COMMANDS = (
     cards.link_repairs,
     elements.page_elements,
     elements.selector_matches,
+    elements.selector_records,
     elements.paragraph_texts,
     elements.page_links,
     elements.web_page_fields,
     elements.page_sql,
     discovery.card_discovery,
+    discovery.card_selectors,
     profiles.profile_extract,
     profiles.selector_drift,
     rule_repair.selector_repair,
     free_deadlines.free_text_deadlines,
     free_deadlines.deadline_reader_quality,
+    free_deadlines.call_due_dates,
     deadlines.deadline_dates,
     deadlines.open_calls,
     deadlines.deadline_calendar,
