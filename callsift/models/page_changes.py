@@ -40,7 +40,8 @@ def page_change_forecast(
     """
     folder = output_folder(spark, output, "page-change-forecast")
     history = _histories(read_table(spark, data_dir, "captures"))
-    fold = F.when(F.isnull("next_at"), "current").when(F.to_date("next_at") < F.lit(test_from), "train").otherwise("test")
+    is_known = F.to_date("next_at") < F.lit(test_from)
+    fold = F.when(F.isnull("next_at"), "current").when(is_known, "train").otherwise("test")
     examples = history.withColumn("horizon", F.coalesce("next_at", F.lit(today).cast("timestamp_ntz"))).select(
         "capture_id",
         "url",
@@ -65,7 +66,7 @@ def _days_between(start: Column | str, end: str) -> Column:
 
 
 def _histories(captures: DataFrame) -> DataFrame:
-    """Each distinct ok capture with the digest of its `content`, the next capture's, and its address's record so far."""
+    """Each distinct ok capture with the digest of its `content`, the next one's, and its address's record so far."""
     texts = read_captures(captures.where(is_ok()), generic.content, "url", "site_id", *CAPTURE_ORDER)
     digests = texts.withColumns({"n_chars": F.length("content"), "content": F.unhex(F.sha2("content", 256))}).distinct()
     content, fetched_at = F.col("content"), F.col("fetched_at")
@@ -108,5 +109,5 @@ def _traits() -> Column:
 
 
 def _steps(name: str, value: Column, steps: Iterable[int]) -> Column:
-    """A term for each of these powers of the root of two that the value reaches, so a linear model can follow a curve."""
+    """A term for each of these powers of the root of two that the value reaches, for a linear model to fit a curve."""
     return tagged(name, F.filter(F.lit(list(steps)), lambda step: 2 * F.log2(value) >= step))

@@ -29,7 +29,7 @@ def stored_page_harvest(
     store: str | None = None,
     target_ids: Sequence[int] | None = None,
 ) -> DataFrame:
-    """Harvest searches and catalogs, all or just `target_ids`, from current pages that are stored in buckets by address.
+    """Harvest searches and catalogs, all or just `target_ids`, from the current pages stored in buckets by address.
 
     The rows are those of `all_calls`. The buckets are written to `<output>/page-buckets`, unless `store` names such a
     folder from an earlier run. From there on no html is shuffled, and only the pages that the targets reach are parsed.

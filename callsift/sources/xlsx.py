@@ -85,7 +85,8 @@ def _frame(sheets: range) -> dict[str, str]:
     """The parts that make a workbook of its sheets, by their paths."""
 
     def links(kind: str, targets: Iterable[str]) -> str:
-        each = (f'<Relationship Id="rId{n}" Type="{_RELATION}/{kind}" Target="{to}"/>' for n, to in enumerate(targets, 1))
+        link = f'<Relationship Id="rId{{}}" Type="{_RELATION}/{kind}" Target="{{}}"/>'
+        each = map(link.format, count(1), targets)
         return f'<Relationships xmlns="{_SCHEMAS}/package/2006/relationships">{"".join(each)}</Relationships>'
 
     def typed(path: str, kind: str) -> str:

@@ -1,7 +1,7 @@
 """What the streaming jobs have in common.
 
-Captures can arrive any time late and more than once, so only a `ClockedJob` uses a watermark to drop rows or state. Jobs
-that keep Spark state should run with the RocksDB state store, as `build_session` sets it.
+Captures can arrive any time late and more than once, so only a `ClockedJob` uses a watermark to drop rows or state.
+Jobs that keep Spark state should run with the RocksDB state store, as `build_session` sets it.
 """
 
 from itertools import pairwise

@@ -62,7 +62,7 @@ class ClosingReminders(ClockedJob):
         return reminders.withColumns({"due_date": F.date_from_unix_date("due_day"), "remind_at": from_micros("moment")})
 
     def apply(self, reminders: DataFrame, batch: int) -> None:
-        """A deadline may return to a date that was announced before. The stored table knows that; the state need not."""
+        """A deadline may return to a date that was announced before. The table knows that, so the state need not."""
         reminders, found = materialize_measured(reminders, earliest=F.min("due_date").cast("string"))
         sent = self._reminders.read(before=batch).where(F.col("due_date") >= F.lit(found["earliest"]))
         self._reminders.commit(batch, reminders.join(sent, ["url", "link", "due_date"], "left_anti"))
@@ -72,5 +72,5 @@ class ClosingReminders(ClockedJob):
 
 
 def stream_closing_reminders(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Replay the archive as a stream and remind of each board call's due date once, two weeks ahead or on first sight."""
+    """Replay the archive as a stream and remind of each board call's due date once, at most two weeks ahead."""
     return ClosingReminders.replay(spark, data_dir, output)

@@ -8,11 +8,25 @@ import pyarrow.parquet as pq
 
 from tests.brute.dom import NOTHING, parse
 
-PLACEHOLDERS = set(
-    "Nome não encontrado|Nome do journal não encontrado|Revista não encontrada|Título não encontrado|"
-    "Link não encontrado|Data não encontrada|Prazo não claramente definido|Prazo não encontrado na descrição inicial|"
-    "Não há prazo de submissão|Não há prazo de submissão claramente definido|Resumo não encontrado|"
-    "Resumo não disponível|Erro ao acessar o link|No type|No title|No link|No summary|No deadline".split("|")
+PLACEHOLDERS = (
+    "Nome não encontrado",
+    "Nome do journal não encontrado",
+    "Revista não encontrada",
+    "Título não encontrado",
+    "Link não encontrado",
+    "Data não encontrada",
+    "Prazo não claramente definido",
+    "Prazo não encontrado na descrição inicial",
+    "Não há prazo de submissão",
+    "Não há prazo de submissão claramente definido",
+    "Resumo não encontrado",
+    "Resumo não disponível",
+    "Erro ao acessar o link",
+    "No type",
+    "No title",
+    "No link",
+    "No summary",
+    "No deadline",
 )
 
 

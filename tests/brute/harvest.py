@@ -20,11 +20,18 @@ REPORT_FIELDS = {
     "homepage": "title link deadline".split(),
 }
 HEADERS = {
-    "search": "Nome do Jornal,Link do Jornal,Título do Update,Link do Update,Prazo de Submissão,Resumo",
-    "watchlist": "Journal,Special Issue Title,Link,Submission Deadline",
-    "catalog": "Título,Revista,Submission Deadline,Link,Resumo",
-    "board": "Tipo,Título,Link,Resumo,Deadline",
-    "library": "Revista,Titulo,Link,detalhes",
+    "search": (
+        "Nome do Jornal",
+        "Link do Jornal",
+        "Título do Update",
+        "Link do Update",
+        "Prazo de Submissão",
+        "Resumo",
+    ),
+    "watchlist": ("Journal", "Special Issue Title", "Link", "Submission Deadline"),
+    "catalog": ("Título", "Revista", "Submission Deadline", "Link", "Resumo"),
+    "board": ("Tipo", "Título", "Link", "Resumo", "Deadline"),
+    "library": ("Revista", "Titulo", "Link", "detalhes"),
 }
 JOURNAL_CARD, SECTION = "li.app-card-open", "div[id=open+special+issues]"
 TODAY = date(2025, 7, 1)
@@ -71,7 +78,9 @@ def _watchlist(archive, target, is_call=pages.is_call):
         journal = either(pages.masthead_of(dom), Absent("Nome do journal não encontrado"))
         for item in dom.one("ul[data-test=updates]").all("li.c-list-bullets"):
             anchor, teaser = item.one(pages.UPDATE_LINK), item.one(pages.UPDATE_TEXT)
-            deadline = Absent("Não há prazo de submissão" + " claramente definido" * bool(teaser))
+            deadline = Absent("Não há prazo de submissão")
+            if teaser:
+                deadline = Absent("Não há prazo de submissão claramente definido")
             if re.search("Submission [Dd]eadline:", teaser.text or ""):
                 deadline = pages.term_and_deadline(teaser.text, ["submission deadline:"])[1]
             if is_call(anchor.text):
@@ -265,7 +274,7 @@ def target_report_files(archive):
         rows = list(HARVESTS[target.job](archive, target))
         is_ok_board = target.job == "board" and target.start_url in archive.pages and archive.pages[target.start_url].ok
         if rows or is_ok_board or target.job in ("search", "watchlist"):
-            for number, cells in enumerate([HEADERS[target.job].split(","), *rows]):
+            for number, cells in enumerate([HEADERS[target.job], *rows]):
                 yield target.target_id, number, *(cell or "" for cell in cells), *[None] * (6 - len(cells))
 
 

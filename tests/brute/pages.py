@@ -7,7 +7,14 @@ from tests.brute.dom import NOTHING, due, parse, resolve
 
 CARD_TERMS = ["submission deadline:", "submissions due:"]
 PORTAL_LABELS = ("guest editor", "section editor", "submission deadline")
-CATALOG_LABELS = "Guest editors:|Guest Editors:|Guest Editor:|GUEST EDITOR|Contact|Manuscript submission information"
+CATALOG_LABELS = (
+    "Guest editors:",
+    "Guest Editors:",
+    "Guest Editor:",
+    "GUEST EDITOR",
+    "Contact",
+    "Manuscript submission information",
+)
 UPDATE_LINK, UPDATE_TEXT = "a.app-card-highlight__heading-link", "div.app-card-highlight__text"
 
 
@@ -58,7 +65,7 @@ def catalog_summary_of(dom, budget=500):
     if not container:
         return "Resumo não encontrado", "no_container"
     texts = [p.glued for p in container.all("p")]
-    wanted = [text for text in texts if all(label not in text for label in CATALOG_LABELS.split("|"))]
+    wanted = [text for text in texts if all(label not in text for label in CATALOG_LABELS)]
     if kept := within_budget(wanted, budget):
         return " ".join(kept), "container"
     return (dom.one("p").glued[:budget], "first_paragraph") if dom.one("p") else ("Resumo não disponível", "none")

@@ -2,6 +2,7 @@
 
 import random
 from datetime import timedelta
+from itertools import pairwise
 
 from callsift.streaming.alarms import SiteAlarms
 from callsift.streaming.alarms_sql import SITE_ALARMS_SQL
@@ -13,12 +14,13 @@ from tests.support import Tables, assert_same_rows, at, run_sql, write_rows
 
 
 def after_restarts(spark, stream, tables, folder):
-    """Deliver in order of arrival, with cuts inside a moment, a repeated batch and a redelivery of all that came before.
+    """Deliver in order of arrival, with cuts inside a moment, a repeated batch and redeliveries of all earlier rows.
 
     Gives the job and the rows of state that it ends with.
     """
     captures = sorted(tables.rows["captures"], key=lambda capture: capture["stored_at"])
-    ties = [place for place in range(1, len(captures)) if captures[place]["stored_at"] == captures[place - 1]["stored_at"]]
+    arrivals = pairwise(capture["stored_at"] for capture in captures)
+    ties = [place for place, (before, after) in enumerate(arrivals, 1) if before == after]
     earlier, inbox, output = set(), folder / "inbox", folder / "output"
     for number, end in enumerate([ties[len(ties) // 3], ties[2 * len(ties) // 3], None]):
         write_rows(inbox / f"{number}.parquet", "captures", captures[:end])
@@ -39,7 +41,8 @@ def test_windows_close_for_good_and_late_captures_are_set_aside(spark, tmp_path)
         fetched = at("03-09") + timedelta(minutes=15 * generator.randrange(40))
         lag = timedelta(minutes=generator.choice([-75, -60, -60, 0, 60, 60, 75, 3000]))
         status = generator.choice([200, 200, 200, 503])
-        tables.capture("u", "page", site_id=generator.randrange(3), status=status, fetched_at=fetched, stored_at=fetched + lag)
+        times = {"fetched_at": fetched, "stored_at": fetched + lag}
+        tables.capture("u", "page", site_id=generator.randrange(3), status=status, **times)
     tables.capture("u", "page", "04-01 09:45")
     tables.capture("u", "page", "04-01 12:00")
     _, expected = run_sql(tables.write(tmp_path), SITE_ALARMS_SQL)

@@ -87,7 +87,8 @@ def test_a_write_replaces_its_own_workbooks_and_a_failed_one_changes_nothing(spa
 
     # One task finishes a new 'b'; the other fails in the middle of a new 'a'.
     cell = F.when(F.col("id") == 59_999, F.raise_error("lost")).otherwise("new")
-    rows = spark.range(0, 60_000, 1, 2).select(F.expr("if(id < 30000, 'b', 'a') AS workbook"), F.array(cell).alias("cells"))
+    name = F.when(F.col("id") < 30_000, "b").otherwise("a")
+    rows = spark.range(0, 60_000, 1, 2).select(name.alias("workbook"), F.array(cell).alias("cells"))
     with pytest.raises(Exception, match="lost"):
         rows.write.format("workbooks").save(str(folder), mode="append")
 
