@@ -10,6 +10,7 @@ A log has the columns `conv_id`, `turn` (the message's place), `message_id` (tel
 
 import re
 from functools import reduce
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,13 +28,17 @@ TEXT_ESCAPES = {"\\": "\\b", "###": "\\h", TURN_END: "\\e"}
 ROLE_ESCAPES = TEXT_ESCAPES | {":": "\\c"}
 
 
-def message_events(messages: DataFrame) -> DataFrame:
-    """The log of finished messages (`conv_id`, `turn`, `role`, `text`). Every row is a message, a repeated one too."""
-    counted = messages.groupBy("conv_id", "turn", "role", "text").count()
-    return counted.withColumn("copy", F.explode(F.sequence(F.lit(1), "count"))).select(
+def message_events(messages: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
+    """The log of finished messages (`conv_id`, `turn`, `role`, `text`). Every row is a message, a repeated one too.
+
+    It is partitioned as `final_messages` needs it, so the texts are not shuffled again there.
+    """
+    keys = F.col("conv_id"), _part(turns_per_part)
+    number = F.row_number().over(Window.partitionBy(*keys).orderBy("turn", "role", "text"))
+    return messages.repartition(*keys).select(
         "conv_id",
         "turn",
-        F.xxhash64(F.isnull("role"), "role", F.isnull("text"), "text", "copy").alias("message_id"),
+        number.cast("long").alias("message_id"),
         F.lit(0).cast("long").alias("seq"),
         F.lit(MESSAGE).alias("kind"),
         "role",
@@ -49,7 +54,7 @@ def final_messages(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> D
     text, and those without one come first. The last role given holds; a missing role or text is empty.
     """
     known = events.where(F.col("kind").isin(MESSAGE, EDIT, REGENERATE, DELTA, DELETE))
-    part = F.floor(F.col("turn") / turns_per_part).alias("part")
+    part = _part(turns_per_part).alias("part")
     rows = known.select("conv_id", part, "turn", "message_id", F.struct("seq", "kind", "role", "text").alias("event"))
     messages = rows.repartition("conv_id", "part").groupBy("conv_id", "part", "turn", "message_id")
     logs = messages.agg(F.sort_array(F.collect_set("event")).alias("log"))
@@ -91,7 +96,19 @@ def format_conversations(
     follow their `turn`, those without one last, and ties are ordered by role and text. Events without a `conv_id` form
     one conversation, one without any remaining message gives no row, and other columns are ignored.
     """
-    return _concatenated(format_parts(events, trained_role, turns_per_part), ["conv_id"], [F.asc_nulls_last("part")])
+    # Most conversations have only the part 0. It stays where it was made, and any other parts are brought to it.
+    is_main = F.isnotnull("conv_id") & _part(turns_per_part).eqNullSafe(0)
+    main, others = (format_parts(events.where(test), trained_role, turns_per_part) for test in (is_main, ~is_main))
+    sides = others.withColumn("is_before", F.coalesce(F.col("part") < 0, F.lit(False))).repartition("conv_id")
+    piece = F.struct("n_turns", "formatted", "loss_spans")
+    around = _concatenated(sides, ["conv_id", "is_before"], [F.asc_nulls_last("part")]).groupBy("conv_id").agg(
+        # A plain zero would be folded out of the join's keys, and the main parts would then be shuffled after all.
+        F.min(F.lit(0).cast("long")).alias("part"),
+        F.first(F.when(F.col("is_before"), piece), ignorenulls=True).alias("before"),
+        F.first(F.when(~F.col("is_before"), piece), ignorenulls=True).alias("after"),
+    )
+    whole = main.select("conv_id", "part", piece.alias("main")).join(around, ["conv_id", "part"], "full")
+    return whole.select("conv_id", F.inline(F.array(_joined([F.col(name) for name in ("before", "main", "after")]))))
 
 
 def parsed_turns(formatted: Column | str) -> Column:
@@ -115,6 +132,25 @@ def masked_text(formatted: str, loss_spans: str) -> Column:
     return let(F.col(formatted).cast("binary"), cut_from)
 
 
+def _part(turns_per_part: int) -> Column:
+    return F.floor(F.col("turn") / turns_per_part)
+
+
+def _moved(spans: Column, offset: Column) -> Column:
+    return F.transform(spans, lambda span: span.withField("start", span["start"] + offset))
+
+
+def _joined(pieces: list[Column]) -> Column:
+    """One piece made of those that are not null."""
+    offsets = accumulate((F.zeroifnull(F.octet_length(piece["formatted"])) for piece in pieces), initial=F.lit(0))
+    spans = F.array(*(_moved(piece["loss_spans"], offset) for piece, offset in zip(pieces, offsets)))
+    return record(
+        n_turns=sum(F.zeroifnull(piece["n_turns"]) for piece in pieces),
+        formatted=F.concat_ws("", *(piece["formatted"] for piece in pieces)),
+        loss_spans=F.flatten(F.array_compact(spans)),
+    )
+
+
 def _escaped(text: Column, escapes: dict[str, str]) -> Column:
     return reduce(lambda so_far, plain: F.replace(so_far, F.lit(plain), F.lit(escapes[plain])), escapes, text)
 
@@ -127,7 +163,7 @@ def _concatenated(pieces: DataFrame, keys: list[str], order: list[Column | str])
     """Join the `formatted` pieces of each group in order, and move their `loss_spans` along."""
     earlier = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     placed = pieces.withColumn("offset", F.zeroifnull(F.sum(F.octet_length("formatted")).over(earlier)))
-    spans = F.transform("loss_spans", lambda span: span.withField("start", span["start"] + F.col("offset")))
+    spans = _moved(F.col("loss_spans"), F.col("offset"))
     in_order = F.sort_array(F.collect_list(F.struct("offset", "formatted", spans.alias("spans"))))
     return placed.groupBy(*keys).agg(F.sum("n_turns").alias("n_turns"), in_order.alias("pieces")).select(
         *keys,

@@ -1,11 +1,13 @@
 """All conversations here are made up."""
 
 import random
+from hashlib import sha256
 
 from pyspark.sql import functions as F
 
-from callsift.llm import chat
+from callsift.llm import chat, queries
 from callsift.llm.corpus import SCHEMAS
+from tests.llm import brute
 
 EVENTS = "conv_id LONG, turn LONG, message_id LONG, seq LONG, kind STRING, role STRING, text STRING"
 
@@ -66,3 +68,27 @@ def test_any_text_comes_back_from_its_formatted_form(spark):
         assert row.turns == [message[2:] for message in own]
         assert row.loss == "".join(text for *_, role, text in own if role == "assistant")
         assert row.n_turns == row.formatted.count("###") == row.formatted.count("</turn>") == len(own)
+
+
+def test_the_digests_of_a_random_log_equal_those_of_a_plain_fold(spark):
+    generator = random.Random(10)
+    kinds, roles = ["message", "edit", "regenerate", "delete", *["delta"] * 5], ["user", "assistant", None]
+    events = [
+        (generator.randrange(60), generator.choice([-1, 0, 1, 2, 300]), 0, seq, *map(generator.choice, (kinds, roles)))
+        + (generator.choice(["", "é", "### ", "</turn>\n", f"w{seq} "]),)
+        for seq in range(1200)
+    ]
+    events += generator.sample(events, 100)
+    expected = {}
+    for conv_id, turns in brute.folded_messages(events).items():
+        lines = "".join(f"{role}\n{text}\n" for role, text in turns)
+        loss = "".join(text for role, text in turns if role == "assistant")
+        expected[conv_id] = len(turns), sha256(lines.encode()).hexdigest(), len(loss), sha256(loss.encode()).hexdigest()
+    found = queries.chat_digests(spark.createDataFrame(events, EVENTS)).collect()
+    assert {row.conv_id: row[1:5] for row in found} == expected
+
+
+def test_the_texts_of_short_conversations_are_shuffled_once(spark, small_dir):
+    plan = queries.formatted_conversations(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    main_parts = plan.partition("FullOuter")[2].partition("FileScan")[0]
+    assert main_parts.count("Exchange") == 1
