@@ -77,7 +77,7 @@ class _Token(NamedTuple):
 def build_tree(html: str) -> tuple[Element, str | None]:
     """The root of all displayed elements and visible text, at any depth, and the page's first title."""
     tokens = list(_tokens(html))
-    sheets = (token.content for token in tokens if token.tag == "style" and "print" not in token.attribute_text)
+    sheets = (token.content for token in tokens if token.tag == "style" and _is_for_screens(token.attribute_text))
     builder, title = _TreeBuilder(StyleSheet(sheets)), None
     for text, tag, is_end, attribute_text, content in tokens:
         builder.add_text(_decoded(text))
@@ -104,6 +104,15 @@ def _tokens(html: str) -> Iterator[_Token]:
     yield _Token(html[place:])
 
 
+def _attributes(text: str) -> dict[str, str]:
+    return {name.lower(): "".join(values) for name, *values in reversed(_ATTRIBUTE.findall(text))}
+
+
+def _is_for_screens(attribute_text: str) -> bool:
+    media = _attributes(attribute_text).get("media", "").lower().split(",")
+    return any(medium.strip() in ("", "all", "screen") for medium in media)
+
+
 def _decoded(text: str) -> str:
     if "&#" in text:
         text = _OVERLONG_REFERENCE.sub(lambda found: "\N{REPLACEMENT CHARACTER}" if found[0][0] == "&" else "", text)
@@ -175,8 +184,7 @@ class _TreeBuilder:
     def _new_child(self, tag: str, attribute_text: str) -> Element:
         """An element with its inherited style. One that is not displayed is never attached, nor is what it holds."""
         parent = self.stack[-1]
-        found = reversed(_ATTRIBUTE.findall(attribute_text))
-        attributes = {name.lower(): "".join(values) for name, *values in found}
+        attributes = _attributes(attribute_text)
         style = self.sheet.style_of(tag, attributes)
         visibility, spacing = style.get("visibility", "inherit"), style.get("white-space", "inherit")
         is_visible = parent.is_visible if visibility == "inherit" else visibility not in ("hidden", "collapse")
