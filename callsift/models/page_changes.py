@@ -7,12 +7,14 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from callsift.functions.arrays import let, record
+from callsift.functions.nodes import HYPERLINK, Page
 from callsift.functions.times import micros_of
-from callsift.layouts import generic
 from callsift.models.chance import with_chance
 from callsift.models.common import tagged
 from callsift.operators.ordering import Scan, keep_last, scan_in_order
 from callsift.operators.pages import CAPTURE_ORDER, is_ok, read_captures
+from callsift.operators.parse import extractor
 from callsift.sources.sinks import write_table
 from callsift.sources.tables import read_table
 from callsift.workspace import materialize, output_folder
@@ -25,6 +27,15 @@ PRIOR_CHANGES, PRIOR_DAYS = 0.5, 15
 _MICROS_PER_DAY = 86_400_000_000
 
 
+@extractor()
+def snapshot(page: Page) -> Column:
+    """The digest of a page's text as its `content`, and how much the page holds that could change."""
+    return let(
+        page.text,
+        lambda text: record(content=F.unhex(F.sha2(text, 256)), n_chars=F.length(text), n_links=page.count(HYPERLINK)),
+    )
+
+
 def page_change_forecast(
     spark: SparkSession,
     data_dir: str,
@@ -51,7 +62,7 @@ def page_change_forecast(
         "fetched_at",
         _traits().alias("terms"),
     )
-    scored = materialize(with_chance(examples, "changed", folder, regularization=0.001))
+    scored = materialize(with_chance(examples, "changed", folder, regularization=0.005))
 
     judged = keep_last(scored.where(F.col("fold") == "test"), ["url"], CAPTURE_ORDER)
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="score")
@@ -67,8 +78,8 @@ def _days_between(start: Column | str, end: str) -> Column:
 
 def _histories(captures: DataFrame) -> DataFrame:
     """Each distinct ok capture with the digest of its `content`, the next one's, and its address's record so far."""
-    texts = read_captures(captures.where(is_ok()), generic.content, "url", "site_id", *CAPTURE_ORDER)
-    digests = texts.withColumns({"n_chars": F.length("content"), "content": F.unhex(F.sha2("content", 256))}).distinct()
+    columns = ["url", "site_id", *CAPTURE_ORDER]
+    digests = read_captures(captures.where(is_ok()), snapshot, *columns).distinct().select(*columns, "snapshot.*")
     content, fetched_at = F.col("content"), F.col("fetched_at")
     neighbours = Scan(
         previous={"content_before": content, "fetched_before": fetched_at},
@@ -104,6 +115,7 @@ def _traits() -> Column:
         _steps("changes per visit", F.col("n_changes") / F.col("n_visits"), range(-10, 0)),
         _steps("visits", F.col("n_visits"), range(2, 16, 2)),
         _steps("age", age, range(0, 16, 2)),
+        _steps("links", F.col("n_links"), range(2, 20)),
         _steps("length", F.col("n_chars"), range(12, 36, 2)),
     )
 
