@@ -11,6 +11,11 @@ def month_of(time: Column | str) -> Column:
     return F.trunc(F.to_date(time), "month")
 
 
+def week_number(time: Column | str) -> Column:
+    """The whole weeks since the start of 1970."""
+    return F.floor(F.unix_date(F.to_date(time)) / 7)
+
+
 def hour_of(time: Column | str) -> Column:
     """The start of the clock hour. `date_trunc` would pass through the session's zone and its clock changes."""
     return F.to_date(time).cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(time))

@@ -36,15 +36,28 @@ class PartitionedLog:
 
     def append(self, rows: DataFrame) -> tuple[DataFrame, set[int]]:
         """Store rows, and return them with the numbers of the parts that they went to."""
-        rows, found = materialize_measured(rows.select(self._schema.names), parts=F.collect_set(self._part))
-        by_part = rows.withColumn("part", self._part).hint("rebalance", "part")
-        by_part.write.parquet(self._path, mode="append", partitionBy="part")
-        return rows, set(found["parts"])
+        rows, parts = self._with_parts(rows)
+        self._store(rows)
+        return rows, parts
+
+    def append_unknown(self, rows: DataFrame, keys: list[str]) -> None:
+        """Store one row for each key that its part does not hold yet. Repeated after a crash, this doubles nothing."""
+        rows, parts = self._with_parts(rows)
+        if parts:
+            self._store(rows.dropDuplicates(keys).join(self.read(parts), keys, "left_anti"))
 
-    def read(self, parts: Iterable[int]) -> DataFrame:
+    def read(self, parts: Iterable[int | str] = ("*",)) -> DataFrame:
         folders = [found for part in parts for found in files.matching(self._spark, f"{self._path}/part={part}")]
         return _scan(self._spark, self._schema, folders)
 
+    def _with_parts(self, rows: DataFrame) -> tuple[DataFrame, set[int]]:
+        rows, found = materialize_measured(rows.select(self._schema.names), parts=F.collect_set(self._part))
+        return rows, set(found["parts"])
+
+    def _store(self, rows: DataFrame) -> None:
+        by_part = rows.withColumn("part", self._part).hint("rebalance", "part")
+        by_part.write.parquet(self._path, mode="append", partitionBy="part")
+
 
 class BatchTable:
     """The rows of all batches, combined by `merge` if given. Merging in several steps must equal merging in one.

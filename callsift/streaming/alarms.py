@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callsift.functions.times import from_micros, micros_of, minutes
+from callsift.functions.times import from_micros, micros_of, minutes, week_number
 from callsift.operators.pages import is_ok
-from callsift.sources.batch_table import BatchTable
+from callsift.sources.batch_table import PartitionedLog
 from callsift.sources.tables import SCHEMAS
 from callsift.streaming.job import ClockedJob
-from callsift.workspace import materialize_measured
+from callsift.workspace import materialize
 
 WINDOW_MINUTES, SLIDE_MINUTES = 60, 15
 TIMELY_MINUTES = 60
@@ -30,8 +30,8 @@ class SiteAlarms(ClockedJob):
 
     def __init__(self, spark: SparkSession, data_dir: str, folder: str) -> None:
         super().__init__(spark, data_dir, folder)
-        self._windows = BatchTable(spark, f"{folder}/result", self.schema)
-        self._set_aside = BatchTable(spark, f"{folder}/set-aside", SCHEMAS["captures"])
+        self._windows = PartitionedLog(spark, f"{folder}/result", self.schema, week_number("window_start"))
+        self._set_aside = PartitionedLog(spark, f"{folder}/set-aside", SCHEMAS["captures"], week_number("stored_at"))
 
     def changes(self, captures: DataFrame) -> DataFrame:
         is_timely = F.abs(F.col("stored_at") - F.col("fetched_at")) <= minutes(TIMELY_MINUTES)
@@ -39,12 +39,9 @@ class SiteAlarms(ClockedJob):
         return _closed_windows(captures.where(is_timely)).unionByName(others, allowMissingColumns=True)
 
     def apply(self, changes: DataFrame, batch: int) -> None:
-        changes, found = materialize_measured(changes, since=F.min("capture.stored_at").cast("string"))
-        self._windows.commit(batch, changes.where(F.isnull("capture")))
-        # Copies have the same time of arrival, so only the end of the side table is looked at.
-        known = self._set_aside.read(before=batch).where(F.col("stored_at") >= F.lit(found["since"]))
-        arrived = changes.where(F.isnotnull("capture")).select("capture.*").dropDuplicates(["capture_id"])
-        self._set_aside.commit(batch, arrived.join(known, "capture_id", "left_anti"))
+        changes = materialize(changes)
+        self._windows.append_unknown(changes.where(F.isnull("capture")), ["site_id", "window_start"])
+        self._set_aside.append_unknown(changes.where(F.isnotnull("capture")).select("capture.*"), ["capture_id"])
 
     def result(self) -> DataFrame:
         return self._windows.read()

@@ -5,14 +5,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from callsift.functions.deadlines import due_date
-from callsift.functions.times import from_micros, micros_of
+from callsift.functions.times import from_micros, micros_of, week_number
 from callsift.layouts import board
 from callsift.operators.pages import is_ok
 from callsift.operators.parse import extract, unnest, worth_parsing
-from callsift.sources.batch_table import BatchTable
+from callsift.sources.batch_table import PartitionedLog
 from callsift.streaming.call_timers import REMINDER_SCHEMA, STATE_SCHEMA, Observation, follow_call
 from callsift.streaming.job import ClockedJob
-from callsift.workspace import materialize_measured
 
 DAYS_BEFORE = 14
 
@@ -30,7 +29,7 @@ class ClosingReminders(ClockedJob):
 
     def __init__(self, spark: SparkSession, data_dir: str, folder: str) -> None:
         super().__init__(spark, data_dir, folder)
-        self._reminders = BatchTable(spark, f"{folder}/result", self.schema)
+        self._reminders = PartitionedLog(spark, f"{folder}/result", self.schema, week_number("due_date"))
 
     @classmethod
     def deliveries(cls, captures: DataFrame, count: int) -> list[DataFrame]:
@@ -63,9 +62,7 @@ class ClosingReminders(ClockedJob):
 
     def apply(self, reminders: DataFrame, batch: int) -> None:
         """A deadline may return to a date that was announced before. The table knows that, so the state need not."""
-        reminders, found = materialize_measured(reminders, earliest=F.min("due_date").cast("string"))
-        sent = self._reminders.read(before=batch).where(F.col("due_date") >= F.lit(found["earliest"]))
-        self._reminders.commit(batch, reminders.join(sent, ["url", "link", "due_date"], "left_anti"))
+        self._reminders.append_unknown(reminders, ["url", "link", "due_date"])
 
     def result(self) -> DataFrame:
         return self._reminders.read()
