@@ -20,9 +20,10 @@ _DECLARATION = '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>\n'
 
 _ENTITIES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", "\r": "&#13;"}
 # XML cannot hold control characters, so they are spelled as _xHHHH_, and so is an underscore that looks like that.
-_UNWRITABLE = re.compile("[&<>\x00-\x08\x0b-\x1f￾￿]|_(?=x[0-9A-Fa-f]{4})")
+_UNWRITABLE = re.compile("[&<>\x00-\x08\x0b-\x1f\ufffe\uffff]|_(?=x[0-9A-Fa-f]{4})")
 _SPELLED = re.compile("_x([0-9A-Fa-f]{4})_")
 _ROWS_AT_ONCE = 256
+_BYTES_AHEAD = 32 << 20
 
 Row = Sequence[str | None]
 
@@ -56,11 +57,13 @@ def read_workbook(file: BinaryIO) -> Iterator[tuple[str, int, list[str]]]:
 
 def _write_sheet(archive: ZipFile, number: int, rows: Iterable[Row]) -> None:
     portions = ("".join(some).encode() for some in batched(map(_row_xml, count(1), rows), _ROWS_AT_ONCE))
-    first = list(islice(portions, 2))
-    # An entry must say beforehand whether it may pass 2 GB. Old programs dislike that form, so short sheets avoid it.
-    with archive.open(f"xl/worksheets/sheet{number}.xml", "w", force_zip64=len(first) > 1) as sheet:
+    # An entry must say beforehand whether it may pass 2 GB. Older programs refuse that form, so most sheets avoid it.
+    ahead = bytearray()
+    while len(ahead) < _BYTES_AHEAD and (portion := next(portions, None)):
+        ahead += portion
+    with archive.open(f"xl/worksheets/sheet{number}.xml", "w", force_zip64=len(ahead) >= _BYTES_AHEAD) as sheet:
         sheet.write(f'{_DECLARATION}<worksheet xmlns="{_MAIN}"><sheetData>'.encode())
-        sheet.writelines(chain(first, portions))
+        sheet.writelines(chain([ahead], portions))
         sheet.write(b"</sheetData></worksheet>")
 
 

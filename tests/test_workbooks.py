@@ -3,19 +3,21 @@ import re
 from xml.etree import ElementTree
 from zipfile import ZipFile
 
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from callsift.plans.harvest.target_files import report_workbooks
 from callsift.sources import xlsx
-from callsift.sources.workbooks import read_workbooks, write_workbooks
+from callsift.sources.workbooks import Workbooks, read_workbooks, write_workbooks
 from tests import awkward
 from tests.support import Tables
 
 RECORDS = "workbook STRING, record_no INT, cells ARRAY<STRING>"
-PIECES = st.sampled_from([*"<>&\"' \t\r\n\0\x01\x1f\x85￾_=é😀", "_x0041", "_x005F_", "]]>", "&amp;", "007"])
+PIECES = st.sampled_from([*"<>&\"' \t\r\n\0\x01\x1f\x85\ufffe_=é😀", "_x0041", "_x005F_", "]]>", "&amp;", "007"])
 
 
 def written(header, rows, **options):
@@ -57,6 +59,12 @@ def test_a_full_sheet_is_continued_under_the_header(n_rows, sizes):
     assert [cells for _, number, cells in rows if number > 1] == [[str(n)] for n in range(n_rows)]
 
 
+def test_a_sheet_too_long_to_look_ahead_is_streamed(monkeypatch):
+    monkeypatch.setattr(xlsx, "_BYTES_AHEAD", 1000)
+    rows = [[str(number)] for number in range(2000)]
+    assert [cells for *_, cells in xlsx.read_workbook(written(rows[0], rows[1:]))] == rows
+
+
 def test_a_long_value_is_cut_before_it_is_escaped():
     [(_, _, [cell])] = xlsx.read_workbook(written(["<" * 40_000], []))
     assert cell == "<" * 32_767
@@ -102,6 +110,17 @@ def test_a_write_replaces_its_own_workbooks_and_a_failed_one_changes_nothing(spa
     ]
 
 
+def test_only_the_accepted_attempt_of_a_task_is_published(spark, tmp_path):
+    schema = StructType.fromDDL("workbook STRING, cells ARRAY<STRING>")
+    writer = Workbooks({"path": str(tmp_path)}).writer(schema, overwrite=False)
+    batches = (pa.record_batch({"workbook": ["a"], "cells": [[text]]}) for text in ("accepted", "from a lost executor"))
+    accepted, _ = (writer.write(iter([batch])) for batch in batches)
+    assert not list(tmp_path.rglob("*.xlsx"))
+    writer.commit([accepted])
+    [path] = tmp_path.iterdir()
+    assert list(xlsx.read_workbook(io.BytesIO(path.read_bytes()))) == [("Sheet1", 1, ["accepted"])]
+
+
 def test_a_target_without_a_report_keeps_its_workbook_but_gives_no_rows(spark, tmp_path):
     tables = Tables()
     for url, status in (("up", 200), ("down", 503)):
