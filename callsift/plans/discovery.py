@@ -7,7 +7,7 @@ from callsift.functions.arrays import record
 from callsift.functions.nodes import HYPERLINK, Node, Page
 from callsift.operators.card_mining import blocks, find_cards
 from callsift.operators.membership import prefiltered
-from callsift.operators.ordering import keep_first, keep_last
+from callsift.operators.ordering import keep_last
 from callsift.operators.pages import CAPTURE_ORDER, is_ok
 from callsift.operators.parse import extract_parsed, extractor, parse_pages, unnest
 from callsift.operators.skew import lookup
@@ -37,31 +37,27 @@ def card_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.drop("place")
 
 
-def card_selectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Propose, for each site and tag of discovered cards, the CSS selector to start its profile with.
+def card_selectors(spark: SparkSession, data_dir: str, min_precision: float = 0.9) -> DataFrame:
+    """Propose the CSS selectors to start each site's profile with, from the cards that are discovered on it.
 
-    Of the tag alone and the tag with one class, it is the one that agrees best with the `n_cards` found. `precision` is
-    the share of cards among what it selects on the site's ok pages, and `recall` the share of the cards that it finds.
+    A selector is a tag, alone or with one class, and its `precision` is the share of cards among what it selects on the
+    site's ok pages. Each card takes the selector with the most cards among those of its own that reach `min_precision`,
+    or else the most precise. `n_cards` counts the cards that took a selector.
     """
 
-    def counted(pages: DataFrame, elements: Column, name: str) -> DataFrame:
-        tokens = F.array_union(F.coalesce("classes", F.array()), F.lit([""]))
-        names = pages.select("site_id", F.inline(elements)).select("site_id", "tag", F.explode(tokens).alias("token"))
-        return names.groupBy(names.columns).agg(F.count("*").alias(name))
+    def counted(pages: DataFrame, elements: Column) -> DataFrame:
+        kinds = pages.select("site_id", F.inline(elements)).groupBy("site_id", "tag", "classes").count()
+        return kinds.withColumn("token", F.explode(F.array_union(F.coalesce("classes", F.array()), F.lit([""]))))
 
     parsed, listings = _discovered(spark, data_dir)
-    in_cards, in_all = counted(listings, _cards(), "n_both"), counted(parsed, F.col("elements"), "n_selected")
-    totals = in_cards.where("token = ''").selectExpr("site_id", "tag", "n_both AS n_cards")
-    options = lookup(in_cards.join(in_all, ["site_id", "tag", "token"]), totals, ["site_id", "tag"])
-    options = options.withColumn("disagreement", F.expr("1 - 2 * n_both / (n_cards + n_selected)"))
-    selector = F.concat_ws(".", _css_name("tag"), F.nullif(_css_name("token"), F.lit("")))
-    return keep_first(options, ["site_id", "tag"], ["disagreement", "token"]).select(
-        "site_id",
-        selector.alias("selector"),
-        "n_cards",
-        (F.col("n_both") / F.col("n_selected")).alias("precision"),
-        (F.col("n_both") / F.col("n_cards")).alias("recall"),
-    )
+    cards, option = materialize(counted(listings, _cards())), ["site_id", "tag", "token"]
+    in_all = counted(parsed, F.col("elements")).groupBy(option).agg(F.sum("count").alias("n_selected"))
+    options = cards.groupBy(option).agg(F.sum("count").alias("n_hits")).join(in_all, option)
+    precision = F.col("n_hits") / F.col("n_selected")
+    options = options.withColumns({"precision": precision, "merit": F.least(precision, F.lit(min_precision))})
+    taken = keep_last(lookup(cards, options, option), ["site_id", "tag", "classes"], ["merit", "n_hits", "token"])
+    selector = F.concat_ws(".", _css_name("tag"), F.nullif(_css_name("token"), F.lit(""))).alias("selector")
+    return taken.groupBy("site_id", selector, "precision").agg(F.sum("count").alias("n_cards"))
 
 
 def _discovered(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

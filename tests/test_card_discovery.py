@@ -71,9 +71,9 @@ def test_a_proposed_selector_harvests_the_cards(spark, tmp_path):
     tables = Tables()
     classes = ["2xl:call box", "2xl:call", "2xl:call", "box"]
     items = "".join(ITEM.replace("card", f"class='{names}'") for names in classes)
-    tables.capture("named", f"<ul>{items}</ul><ol><li class=box>Other</li><li>Other</li></ol>")
+    tables.capture("named", f"<ul>{items}</ul><ol><li class=box>Other</li><li></li><li></li></ol>")
     tables.capture("nameless", SITES["rows"][0], site_id=2)
     proposals = card_selectors(spark, tables.write(tmp_path)).collect()
-    assert_same_rows(proposals, [(1, r"li.\32 xl\:call", 4, 1.0, 0.75), (2, "tr", 3, 1.0, 1.0)])
+    assert_same_rows(proposals, [(1, r"li.\32 xl\:call", 1.0, 3), (1, "li.box", 2 / 3, 1), (2, "tr", 1.0, 3)])
     found = selector_records(spark, str(tmp_path), ", ".join(row.selector for row in proposals), ["link=a @href"])
     assert sorted(row.link for row in found.collect()) == ["/1"] * 3 + ["/4"] * 3
