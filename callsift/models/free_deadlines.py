@@ -100,14 +100,14 @@ def deadline_reader_quality(
 
 def best_dates(dates: DataFrame, reader: PipelineModel, min_score: float = MIN_SCORE) -> DataFrame:
     """Of each page's rows in `page_dates`, the one that reads most like a deadline; the first of equally good ones."""
-    chances = {"score": vector_to_array("probability")[1], "doubt": vector_to_array("rawPrediction")[0]}
-    scored = reader.transform(dates).withColumns(chances).where(F.col("score") >= min_score)
-    shown = ["url", "written", "due_date", "precision", "year_completed", "score"]
-    return keep_first(scored.select(*shown, "doubt", "place"), ["url"], ["doubt", "place"]).select(shown)
+    shown = ["url", "written", "due_date", "precision", "year_completed"]
+    ranked = reader.transform(dates).select(*shown, "place", vector_to_array("rawPrediction")[0].alias("doubt"))
+    best = keep_first(ranked, ["url"], ["doubt", "place"]).select(*shown, (1 / (1 + F.exp("doubt"))).alias("score"))
+    return best.where(F.col("score") >= min_score)
 
 
-def fit_reader(examples: DataFrame) -> PipelineModel:
-    """Learn from rows of `terms` and `is_deadline`, together with the primer.
+def fit_reader(examples: DataFrame, folder: str) -> PipelineModel:
+    """Learn from rows of `terms` and `is_deadline`, together with the primer, and store the model in `folder`.
 
     Equal wordings are learned from once, with a weight that grows as the logarithm of their number. So one site's
     template cannot drown the rare wordings, and a few wrong labels are outvoted by the right ones.
@@ -120,14 +120,15 @@ def fit_reader(examples: DataFrame) -> PipelineModel:
     # Without an intercept, a wording of unknown words is evidence for neither side.
     learner = regression("label", _PRIOR / sums["weight"]).setWeightCol("weight").setFitIntercept(False)
     stages = [term_features().setNumFeatures(_N_FEATURES), learner]
-    return Pipeline(stages=stages).fit(weighted.coalesce(sums["n_rows"] // _WORDINGS_PER_TASK + 1))
+    reader = Pipeline(stages=stages).fit(weighted.coalesce(sums["n_rows"] // _WORDINGS_PER_TASK + 1))
+    return stored_copy(reader, folder)
 
 
 def _learned(dates: DataFrame, output: str | None) -> PipelineModel:
     """A page that does not show the reported day teaches nothing: its deadline may have moved since."""
     teaching = dates.where((F.col("fold") == "train") & F.col("is_deadline")).select("url")
-    reader = fit_reader(dates.join(teaching, "url", "left_semi"))
-    return stored_copy(reader, output_folder(dates.sparkSession, output, "deadline-reader"))
+    folder = output_folder(dates.sparkSession, output, "deadline-reader")
+    return fit_reader(dates.join(teaching, "url", "left_semi"), folder)
 
 
 def _primer_examples(spark: SparkSession) -> DataFrame:
