@@ -317,7 +317,8 @@ def _strays(tables):
     )
     tables.capture(f"{PORTAL}/markup", markup)
     article = f"<title> T </title>{box('div', 'ad', 'Buy <b>now</b>')}<h1>outside</h1><article><h1></h1>{markup}"
-    for page_id, html in enumerate([None, "", article, anchor("1") + anchor(None) + anchor("") + "<footer>F"]):
+    menu = "<nav>" + anchor("1") + anchor(None) + anchor("") + "<footer>F"
+    for page_id, html in enumerate([None, "", article, menu]):
         tables.add("pages", page_id=page_id, url="https://same.example", html=html)
 
 
