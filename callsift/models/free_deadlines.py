@@ -46,8 +46,8 @@ def free_text_deadlines(
     """Find the submission date in detail pages of any wording, in several languages. One row per page that has one.
 
     The reader is learned from saved pages and old reports, and stored as `<output>/deadline-reader/model`; `model`
-    names such a folder to use instead. With `saved_pages`, those pages are read and not the captures. A `score` of 0.5
-    means that a wording says nothing either way, so a `min_score` below that also lets unknown languages through.
+    names such a folder to use instead. With `saved_pages`, those pages are read and not the captures. A wording that the
+    reader does not know gets a `score` of about 0.5, so a `min_score` that low also lets unknown languages through.
     """
 
     def reader() -> PipelineModel:

@@ -1,10 +1,13 @@
 """Selecting elements by walking the tree from each element in turn, and random selectors with their meaning."""
 
-from tests.brute.dom import Element, parse
+from tests.brute.dom import parse
 
 
 def ancestors(node):
-    return [node.parent, *ancestors(node.parent)] if node.parent is not None else []
+    found = []
+    while (node := node.parent) is not None:
+        found.append(node)
+    return found
 
 
 def children(node):
@@ -44,22 +47,22 @@ def named(axis, node, tag):
     return [other for other in AXES[axis](node) if other.tag and tag in ("*", other.tag)]
 
 
-def _is_first_paragraph_in_main(node: Element):
-    in_main = any(block.parent.tag == "main" for block in named("ancestor", node, "div"))
-    return node.tag == "p" and in_main and node.parent.descendants[0] is node
+def _is_first_paragraph_in_main(node):
+    is_first = node.tag == "p" and node.parent.descendants[0] is node
+    return is_first and any(block.parent.tag == "main" for block in named("ancestor", node, "div"))
 
 
-def _follows_a_heading(node: Element):
+def _follows_a_heading(node):
     before = [other.tag for other in AXES["preceding-sibling"](node)] if node.tag in ("div", "p") else []
     return "h3" in (before[:1] if node.tag == "div" else before)
 
 
-def _is_second_block_of_a_strong_item(node: Element):
+def _is_second_block_of_a_strong_item(node):
     item = node.parent
     return item.tag == "li" and item.all("strong") and node in named("child", item, "div")[1:2]
 
 
-def _heads_a_submission(node: Element):
+def _heads_a_submission(node):
     is_title = node.tag == "a" and node.parent.tag == "h3"
     return is_title and any("Submission" in block.raw for block in named("following-sibling", node.parent, "div"))
 
