@@ -34,7 +34,7 @@ def message_events(messages: DataFrame, turns_per_part: int = TURNS_PER_PART) ->
     It is partitioned as `final_messages` needs it, so the texts are not shuffled again there.
     """
     keys = F.col("conv_id"), _part(turns_per_part)
-    number = F.row_number().over(Window.partitionBy(*keys).orderBy("turn", "role", "text"))
+    number = F.row_number().over(Window.partitionBy(*keys, "turn").orderBy("role", "text"))
     return messages.repartition(*keys).select(
         "conv_id",
         "turn",

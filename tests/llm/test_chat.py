@@ -92,3 +92,4 @@ def test_the_texts_of_short_conversations_are_shuffled_once(spark, small_dir):
     plan = queries.formatted_conversations(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     main_parts = plan.partition("FullOuter")[2].partition("FileScan")[0]
     assert main_parts.count("Exchange") == 1
+    assert "<=> 0" in main_parts.partition("Exchange")[2]
