@@ -1,4 +1,5 @@
 import re
+from collections import Counter
 
 from callsift.plans.discovery import card_discovery, card_selectors
 from callsift.plans.elements import selector_records
@@ -76,4 +77,4 @@ def test_a_proposed_selector_harvests_the_cards(spark, tmp_path):
     proposals = card_selectors(spark, tables.write(tmp_path)).collect()
     assert_same_rows(proposals, [(1, r"li.\32 xl\:call", 1.0, 3), (1, "li.box", 2 / 3, 1), (2, "tr", 1.0, 3)])
     found = selector_records(spark, str(tmp_path), ", ".join(row.selector for row in proposals), ["link=a @href"])
-    assert sorted(row.link for row in found.collect()) == ["/1"] * 3 + ["/4"] * 3
+    assert Counter(row.link for row in found.collect()) == {"/1": 4, None: 1, "/4": 3}

@@ -216,17 +216,17 @@ def test_list_files_that_name_the_same_target_are_refused(spark, tmp_path):
         watchlists.watchlist_urls(spark, "unused", list_folder=str(tmp_path))
 
 
-def test_a_journal_behind_a_byte_order_mark_stays_and_can_be_suggested(spark, tmp_path):
+def test_a_journal_behind_a_byte_order_mark_is_cleaned_up_but_is_no_address_as_it_stands(spark, tmp_path):
     tables = awkward.with_sites()
     one, two, old, gone = (f"{PORTAL}/{name}" for name in ("one", "two", "old", "gone"))
     for url, others in ((one, {}), (two, {}), (old, {"redirect_to": two}), (gone, {"status": 404})):
         tables.capture(url, "page", **others)
-    for target_id, body in enumerate([f"\N{BOM}{one}\n{old}\n{gone}", two], 1):
+    for target_id, body in enumerate([f"\N{BOM}{one}\n{old}\n{gone}", f"{one}\n{two}\n{one} x"], 1):
         tables.add("watchlists", target_id=target_id, file_name="list.txt", body=body)
     data_dir = tables.write(tmp_path)
     cleaned = watchlists.watchlist_cleanup(spark, data_dir).where("target_id = 1").select("action", "clean_url")
     assert_same_rows(cleaned, [("keep", one), ("move", two), ("drop_gone", None)])
-    assert_same_rows(watchlists.watchlist_suggestions(spark, data_dir), [(2, 1, one, 0.5**0.5, 1)])
+    assert_same_rows(watchlists.watchlist_suggestions(spark, data_dir), [(1, 1, one, 0.5**0.5, 1)])
 
 
 def test_keywords_and_summary_budget_can_be_chosen(spark, awkward_dir):
