@@ -6,13 +6,13 @@ threshold is identified from it.
 """
 
 import math
+import pickle
 from dataclasses import dataclass
 from functools import partial
 from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -68,9 +68,9 @@ def labelled_sample(
 
 
 def fit_toxicity(sample: DataFrame) -> ToxicityModel:
-    """Train on a `labelled_sample`. If it is empty, nothing will be called toxic."""
-    examples = sorted(_examples(sample).drop("doc_id").collect())
-    network = convnet.train([_unpacked(row.words) for row in examples], [row.toxic for row in examples])
+    """Train on a `labelled_sample`, in a task. If it is empty, nothing will be called toxic."""
+    trained = _examples(sample).groupBy().applyInArrow(_parameters, "parameters BINARY").collect()
+    network = convnet.ConvNet(**pickle.loads(trained[0].parameters)) if trained else convnet.train([], [])
     return ToxicityModel(network, learn_profiles(sample))
 
 
@@ -146,15 +146,25 @@ def _examples(sample: DataFrame) -> DataFrame:
     return sample.select(F.col("doc_id").cast("long"), "draw", "toxic", words.alias("words"))
 
 
-def _unpacked(words: bytes) -> np.ndarray:
-    return np.frombuffer(words, np.uint32).reshape(-1, 1 + len(STEM_LENGTHS))
+def _unpacked(words: pa.BinaryScalar) -> np.ndarray:
+    return np.frombuffer(words.as_buffer(), np.uint32).reshape(-1, 1 + len(STEM_LENGTHS))
+
+
+def _trained(examples: pa.Table, is_taught: np.ndarray) -> convnet.ConvNet:
+    """The words are read where they lie in the table, which is never copied."""
+    rows, words = [row for row in np.argsort(examples["draw"].to_numpy()) if is_taught[row]], examples["words"]
+    return convnet.train([_unpacked(words[row]) for row in rows], examples["toxic"].to_numpy()[rows])
+
+
+def _parameters(examples: pa.Table) -> pa.Table:
+    return pa.table({"parameters": [pickle.dumps(vars(_trained(examples, np.ones(len(examples), bool))))]})
 
 
 def _judge_fold(examples: pa.Table) -> pa.Table:
-    held, taught = examples.filter(examples["is_held"]), examples.filter(~pc.field("is_held")).sort_by("draw")
-    network = convnet.train(list(map(_unpacked, taught["words"].to_pylist())), taught["toxic"].to_pylist())
-    logits = [network.logits([_unpacked(words)])[0] for words in held["words"].to_pylist()]
-    return pa.table({"doc_id": held["doc_id"], "unseen": pa.array(logits, pa.float64())})
+    is_held, words = examples["is_held"].to_numpy(), examples["words"]
+    network = _trained(examples, ~is_held)
+    logits = [network.logits([_unpacked(words[row])])[0] for row in np.flatnonzero(is_held)]
+    return pa.table({"doc_id": examples["doc_id"].filter(is_held), "unseen": pa.array(logits, pa.float64())})
 
 
 def _judge(model: ToxicityModel, texts: pa.Array) -> list[tuple[str, float]]:
