@@ -2,13 +2,15 @@
 
 import json
 from collections import defaultdict
+from functools import partial
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from callsift.functions.arrays import let, record
+from callsift.functions.blocks import MARKS, Values
 from callsift.functions.deadlines import ENGLISH_MONTHS
-from callsift.functions.text import WHITE_SPACE_PATTERN, is_blank, strip
+from callsift.functions.text import WHITE_SPACE_PATTERN, strip
 
 MONTH_NAMES = {
     "en": ENGLISH_MONTHS,
@@ -24,6 +26,18 @@ MONTH_NAMES = {
     "tr": "ocak şubat mart nisan mayıs haziran temmuz ağustos eylül ekim kasım aralık".split(),
 }
 
+# These stand beside a date without saying what it is for.
+WEEKDAY_NAMES = {
+    "en": "monday tuesday wednesday thursday friday saturday sunday mon tue tues wed thu thurs fri sat sun".split(),
+    "pt": "segunda-feira terça-feira quarta-feira quinta-feira sexta-feira sábado domingo".split(),
+    "es": "lunes martes miércoles jueves viernes sábado domingo".split(),
+    "fr": "lundi mardi mercredi jeudi vendredi samedi dimanche".split(),
+    "de": "montag dienstag mittwoch donnerstag freitag samstag sonntag".split(),
+    "it": "lunedì martedì mercoledì giovedì venerdì sabato domenica".split(),
+    "nl": "maandag dinsdag woensdag donderdag vrijdag zaterdag zondag".split(),
+}
+TIME_ZONES = ("anywhere on earth", "aoe", "utc", "gmt", "bst", "cet", "cest", "est", "edt", "pst", "pdt", "brt", "jst")
+
 # A word gives a term for each of these distances from its date that it lies within, so near words can weigh more.
 REACHES = (1, 3, 8)
 STEM_LETTERS = (4, 6)
@@ -42,26 +56,49 @@ def _month_numbers() -> dict[str, int]:
 _MONTH_NUMBERS = _month_numbers()
 _MONTH = rf"(?<!\p{{L}})({'|'.join(_MONTH_NUMBERS)})(?!\p{{L}})"
 _DAY = r"[0-9]{1,2}(?:st|nd|rd|th|er|º)?"
-_YEAR = ",? (?:de |of )?[0-9]{4}"
+_YEAR = "(?:(?:, ?| )(?:de |del |of )?[0-9]{4}|,? ['’][0-9]{2})"
 _DATE = (
     r"(?<![0-9a-z])(?:(?=[0-9])(?:"
-    "[0-9]{4}[-/.年][0-9]{1,2}[-/.月][0-9]{1,2}"
-    "|[0-9]{1,2}[-/.][0-9]{1,2}[-/.][0-9]{4}"
-    rf"|{_DAY}\.? (?:de |of )?{_MONTH}(?:\.?{_YEAR})?)"
-    rf"|(?=\p{{L}}++[.,]? (?:de |of )?[0-9]){_MONTH}\.?(?:{_YEAR}| {_DAY}(?:{_YEAR})?)"
+    "[0-9]{4}(?:[-/.]| ?[年년] ?)[0-9]{1,2}(?:[-/.]| ?[月월] ?)[0-9]{1,2}(?: ?[日일])?"
+    r"|[0-9]{1,2}(?:[-/.][0-9]{1,2}[-/.]|\. [0-9]{1,2}\. )[0-9]{4}"
+    r"|(?<![0-9][/.])(?:[0-9]{1,2}/[0-9]{1,2}/|[0-9]{2}\.[0-9]{2}\.)[0-9]{2}(?![/.][0-9])"
+    rf"|[0-9]{{1,2}}[-/]{_MONTH}[-/](?:[0-9]{{2}}){{1,2}}"
+    rf"|[0-9]{{4}}[- ]{_MONTH}[- ](?>{_DAY})(?!{_YEAR})"
+    rf"|{_DAY}\.? (?:de |of |day of )?{_MONTH}(?:\.?{_YEAR})?)"
+    rf"|(?=\p{{L}}++[.,]?[- ](?:de |of |the )?[0-9]){_MONTH}"
+    rf"(?:-[0-9]{{1,2}}-[0-9]{{4}}|\.?(?:{_YEAR}| (?:the )?{_DAY}(?:{_YEAR})?))"
     ")(?![0-9])"
 )
+# A date, or two that a dash or a short word joins, and no other letter or digit.
+_LONE_DATE = rf"^[^\p{{L}}0-9]*+(?:{_DATE}[^\p{{L}}0-9]*+(?:\p{{L}}{{1,5}} )??){{1,2}}$"
+_WEEKDAY = "|".join(name for names in WEEKDAY_NAMES.values() for name in names)
+_HALF_DAY = r" ?[ap](?:\.m\.|m(?!\p{L}))"
+_ZONE = rf",? \(?(?:{'|'.join(TIME_ZONES)})(?!\p{{L}})(?:[-+−][0-9]{{1,2}})?\)?"
+_CLOCK = rf"(?:at |(?<=[0-9])t)?(?<![0-9])[0-9]{{1,2}}(?:(?::[0-9]{{2}}){{1,2}}(?![0-9])(?:z|{_HALF_DAY})?|{_HALF_DAY})"
+_WEEKDAY_OR_TIME = (
+    rf"(?<!\p{{L}})(?:{_CLOCK}(?:{_ZONE})?|(?=[\p{{L}}-]{{3,13}}+[.,]? (?:\p{{L}}++\.? )?[0-9])(?:{_WEEKDAY})[.,]? )"
+)
+_OPENS_LABEL = r"^ ?[-–—:] ?\p{L}"
 _SENTENCE_END = "[.!?;] |。"
 _WORD = r"\p{IsHan}|[\p{L}&&[^\p{IsHan}]]+"
 
 
-def date_mentions(text: Column, block_mark: str) -> Column:
-    """Each date in a whole text as `written`, with the wordings that may say what it is, most telling first.
+def _has(pattern: str, text: Column) -> Column:
+    return text.rlike("[0-9]") & _plain(text).rlike(pattern)
+
+
+DATES = Values(occur_in=partial(_has, _DATE), fill=partial(_has, _LONE_DATE))
+
+
+def date_mentions(text_blocks: Column) -> Column:
+    """Each date in an array of texts as `written`, with the wordings that may say what it is, most telling first.
 
     - `lead`: its sentence up to the date, from the date before if there is one in that sentence;
     - `opening`: in that case, the lead of the date before, as in 'moved from ... to ...';
     - `trail`: the rest of its sentence, up to the next date, and whether it `is_followed` by one;
     - `label`: for a date with no word before it in its block, the last sentence of the block before.
+
+    Weekdays and times of day are left out of the wordings.
     """
 
     def in_block(parts: Column, block_before: Column) -> Column:
@@ -82,12 +119,23 @@ def date_mentions(text: Column, block_mark: str) -> Column:
     def in_blocks(blocks: Column) -> Column:
         def mentions(block: Column, index: Column) -> Column:
             # A plain text has no line feed, so these set the dates apart from the gaps between them.
-            parts = F.split(F.regexp_replace(_plain(block), _DATE, "\n$0\n"), "\n")
+            parts = let(F.split(F.regexp_replace(_plain(block), _DATE, "\n$0\n"), "\n"), _with_entries_ended)
             return F.when(block.rlike("[0-9]"), let(parts, lambda found: in_block(found, F.get(blocks, index - 1))))
 
         return F.flatten(F.array_compact(F.transform(blocks, mentions)))
 
-    return let(F.filter(F.split(text, block_mark), lambda block: ~is_blank(block)), in_blocks)
+    return let(text_blocks, in_blocks)
+
+
+def _with_entries_ended(parts: Column) -> Column:
+    """In a block like '<date> – label | <date> – label', end a sentence after each label, so it leads no other date."""
+    lists_entries = ~F.get(parts, 0).rlike(r"\p{L}") & F.get(parts, 2).rlike(_OPENS_LABEL)
+
+    def ended(part: Column, index: Column) -> Column:
+        is_label = (index > 0) & F.get(parts, index + 2).rlike(_OPENS_LABEL)
+        return F.when(is_label, F.concat(part, F.lit(". "))).otherwise(part)
+
+    return F.when(lists_entries, F.transform(parts, ended)).otherwise(parts)
 
 
 def wording_terms() -> Column:
@@ -132,7 +180,8 @@ def _stems(kind: str, words: Column) -> Column:
 
 
 def _plain(text: Column) -> Column:
-    return F.regexp_replace(F.lower(strip(text)), f"{WHITE_SPACE_PATTERN}+", " ")
+    spaced = F.regexp_replace(F.lower(strip(text)), f"[{WHITE_SPACE_PATTERN}{MARKS}]+", " ")
+    return F.regexp_replace(spaced, _WEEKDAY_OR_TIME, "")
 
 
 def _last_sentence(text: Column) -> Column:
@@ -140,12 +189,13 @@ def _last_sentence(text: Column) -> Column:
 
 
 def date_numbers(written: Column) -> Column:
-    """The `year`, `month` and `day` as written, null where left out. In 05/06/2025 the day is taken to come first."""
-    year = F.regexp_substr(written, F.lit("[0-9]{4}")).cast("int")
+    """The `year`, `month` and `day` as written, null where left out. 05/06/25 is taken for 5 June 2025."""
     small = F.regexp_extract_all(written, F.lit("(?<![0-9])[0-9]{1,2}(?![0-9])"), 0).cast("array<int>")
     first, second = F.get(small, 0), F.get(small, 1)
     months = F.from_json(F.lit(json.dumps(_MONTH_NUMBERS)), "map<string, int>")
     named_month = months[F.regexp_extract(written, _MONTH, 1)]
+    short_year = F.when(named_month.isNotNull(), second).otherwise(F.get(small, 2))
+    year = F.coalesce(F.regexp_substr(written, F.lit("[0-9]{4}")).cast("int"), 2000 + short_year)
     return (
         F.when(named_month.isNotNull(), record(year=year, month=named_month, day=first, may_swap=F.lit(False)))
         .when(written.rlike("^[0-9]{4}"), record(year=year, month=first, day=second, may_swap=F.lit(False)))

@@ -60,6 +60,7 @@ SENTENCES = {
         "The conference takes place on {other}",
         "The workshop will be held on {other}",
         "Date of the event: {other}",
+        "Annual symposium, {other}",
         "The journal was launched on {other}",
     ),
     "pt": (
@@ -89,6 +90,7 @@ SENTENCES = {
     ),
     "de": (
         "Einreichungsfrist: {due}",
+        "Einsendeschluss: {due}",
         "Beiträge bitte bis zum {due} einsenden",
         "Beginn der Einreichung: {other}",
         "Benachrichtigung: {other}",

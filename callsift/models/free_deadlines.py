@@ -134,7 +134,7 @@ def _learned(dates: DataFrame, output: str | None) -> PipelineModel:
 def _primer_examples(spark: SparkSession) -> DataFrame:
     sentences = [sentence.format(**_PRIMER_DATES) for sentence in primer_sentences()]
     primer = spark.createDataFrame(pa.table({"sentence": sentences}))
-    mentions = primer.select(F.inline_outer(date_mentions(F.col("sentence"), "\n")))
+    mentions = primer.select(F.inline_outer(date_mentions(F.array("sentence"))))
     return mentions.select(wording_terms(), F.col("written") == _PRIMER_DATES["due"])
 
 

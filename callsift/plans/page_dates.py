@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from callsift.functions.free_dates import date_mentions, date_numbers, wording_terms
+from callsift.functions.blocks import labelled_blocks, with_layout_marks
+from callsift.functions.free_dates import DATES, date_mentions, date_numbers, wording_terms
 from callsift.functions.nodes import Page, Selector
 from callsift.layouts import homepage, portal
 from callsift.operators.ordering import keep_last
@@ -22,20 +23,15 @@ _NOT_ITS_OWN = (
     portal.UPDATES_LIST,
     homepage.SECTION,
     *(Selector(tag) for tag in ("del", "s", "strike")),
+    Selector("span", attr="data-struck"),
 )
-_BLOCK_MARK = "\N{PARAGRAPH SEPARATOR}"
-# Tags at which a block of text ends. The cells of a row, and a term with its definition, stay together.
-_BLOCK_TAG = (
-    r"(?i)<(?:dt|/dd|/?(?:p|br|hr|div|li|ul|ol|dl|tr|table|h[1-6]|title|main|aside|nav|header|footer|section|article"
-    r"|blockquote))(?=[\s/>])"
-)
-_CELL_TAG = r"(?i)<(?:td|th|dd)(?=[\s/>])"
+_STRUCK_STYLE = r"(?i)<span(?=\s[^<>]*line-through)"
 
 
 @extractor()
 def mentioned_dates(page: Page) -> Column:
-    """The dates in all of a page's own text. Its blocks must have been marked."""
-    return date_mentions(page.text_outside(_NOT_ITS_OWN), _BLOCK_MARK)
+    """The dates in all of a page's own text. Its layout must have been marked."""
+    return date_mentions(labelled_blocks(page.text_outside(_NOT_ITS_OWN), DATES))
 
 
 def page_dates(captures: DataFrame) -> DataFrame:
@@ -44,7 +40,7 @@ def page_dates(captures: DataFrame) -> DataFrame:
     A missing year is completed from the day of the fetch, and a bare month means its last day. Whether 05/06/2025
     starts with the day is learned per site. Days that do not exist give no row.
     """
-    marked = F.regexp_replace(F.regexp_replace("html", _BLOCK_TAG, f"{_BLOCK_MARK}$0"), _CELL_TAG, " $0")
+    marked = F.regexp_replace(with_layout_marks(F.col("html")), _STRUCK_STYLE, "$0 data-struck")
     latest = keep_last(captures.select("url", "site_id", *CAPTURE_ORDER, "html"), ["url"], CAPTURE_ORDER)
     mentions = materialize(
         unnest(extract(latest.withColumn("html", marked), mentioned_dates), "mentioned_dates", "place")

@@ -64,6 +64,60 @@ CASES = {
 }
 
 
+def table(*rows, head="th"):
+    tags = [head] + ["td"] * len(rows)
+    lines = ("".join(f"<{tag}>{cell}</{tag}>" for cell in row.split("|")) for tag, row in zip(tags, rows))
+    return f"<table>{''.join(f'<tr>{line}</tr>' for line in lines)}</table>"
+
+
+def timeline(item):
+    steps = {"1 July 2025": "Submissions open", "30 September 2025": "Submission deadline", "1 Dec 2025": "Notification"}
+    return "<h2>Important dates</h2>" + "".join(item.format(date=day, label=label) for day, label in steps.items())
+
+
+# Made-up pages whose deadline is 30 September 2025.
+LAYOUTS = (
+    table("Submissions open|Submission deadline|Notification", "1 July 2025|30 September 2025|1 December 2025"),
+    table("Notification|Papers due", "1 December 2025|30 September 2025", head="td"),
+    table("Issue|Publication|Deadline", "Graph learning|<p>1 May 2026</p>|<p>30 September 2025</p>"),
+    table("Special issue|Submission deadline", "Graph learning|30 September 2025"),
+    table("Step|Deadline", "Registration|1 July 2025", "Manuscripts|30 September 2025", "Notification|1 Dec 2025"),
+    table("Status|Open for submission", "Posted|1 June 2025", "Deadline|30 September 2025", head="td"),
+    table("Date|Step", "1 July 2025|Submissions open", "30 September 2025|Submission deadline"),
+    table("Deadline|Editor", "to be announced|A. Name") + table("Posted|Papers due", "1 July 2025|30 September 2025"),
+    timeline("<h4>{date}</h4><p>{label}</p>"),
+    timeline("<li><b>{date}</b><br>{label}</li>"),
+    timeline("<div><div>{date}</div><div>{label}</div></div>"),
+    timeline("<tr><td><p>{date}</p></td><td><p>{label}</p></td></tr>"),
+    timeline("{date} – {label} | "),
+    timeline("<dt>{date}</dt><dd>{label}</dd>"),
+    timeline("<li>{label}<br>{date}</li>"),
+    timeline("<p>{label}</p><p>{date}</p>"),
+    timeline("<h3>{label}</h3><div><p>{date}</p><p>Ask the office for details</p></div>"),
+    timeline("<h3>{label}</h3><p>Tuesday, {date} (23:59 AoE)</p>"),
+    "<h1>Graphs</h1><div><h4>30 September 2025</h4><p>Submission deadline</p></div>",
+    "<p>Submission deadline</p><h2>30 September 2025</h2><p>Publication follows review</p>",
+    "<h3>Submission window</h3><p>1 July 2025 to 30 September 2025</p>",
+    "Deadline: 11:59 p.m. (UTC-12) on Tue. 30 September 2025",
+    "Deadline: <span style='color: red; text-decoration: line-through'>1 July 2025</span> 30 September 2025",
+)
+SPELLINGS = (
+    "30-Sep-2025",
+    "30/Sep/25",
+    "Sep-30-2025",
+    "September 30,2025",
+    "September the 30th, 2025",
+    "30th day of September, 2025",
+    "30 Sept ’25",
+    "2025 September 30",
+    "30/09/25",
+    "30.09.25",
+    "30. 9. 2025",
+    "2025년 9월 30일",
+    "2025-09-30T23:59:00Z",
+)
+
+
 @pytest.fixture(scope="module")
 def learned(spark, sample_dir, tmp_path_factory):
     """The folder of a reader learned from the sample tables, and its quality by fold."""
@@ -84,6 +138,21 @@ def test_deadlines_are_told_from_other_dates_in_several_languages(spark, learned
     assert {html: found.get(html) for html in CASES if found.get(html) != CASES[html]} == {}
 
 
+def test_a_date_is_labelled_by_its_column_or_by_the_block_beside_it(spark, learned, tmp_path):
+    tables = Tables()
+    for html in LAYOUTS:
+        tables.capture(html, html)
+    found = deadlines(spark, tables.write(tmp_path), model=learned[0])
+    assert {html: found.get(html) for html in LAYOUTS if found.get(html) != date(2025, 9, 30)} == {}
+
+
+def test_a_year_is_read_in_any_spelling_and_not_guessed(spark, learned, tmp_path):
+    tables = Tables()
+    for written in (*SPELLINGS, "version 1.2.10", "10.12.25.14"):
+        tables.capture(written, f"Submission deadline: {written}", fetched_at=at("06-10").replace(year=2023))
+    assert deadlines(spark, tables.write(tmp_path), model=learned[0]) == dict.fromkeys(SPELLINGS, date(2025, 9, 30))
+
+
 def test_held_out_pages_are_read_right(learned):
     held_out = learned[1]["test"]
     assert held_out.n_shown > 20 and held_out.accuracy >= 0.9
