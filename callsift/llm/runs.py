@@ -25,10 +25,11 @@ def find_runs(symbols: np.ndarray, min_length: int) -> list[tuple[int, int, int]
     symbols = np.concatenate([[symbols.min() - 1], symbols, [symbols.min() - 2]])
     order, shared = suffix_array(symbols)
     # A run shares with its second period all but one period, which is at least half of its length.
-    edges = np.flatnonzero(2 * shared >= max(min_length, 2))
+    edges = _of_diverse_classes(np.flatnonzero(2 * shared >= max(min_length, 2)), symbols[order - 1])
     edges = edges[np.argsort(-shared[edges], kind="stable")]
-    classes, text, runs = _SuffixClasses(len(symbols)), symbols.tolist(), []
-    for one, other, lcp in zip(order[edges].tolist(), order[edges + 1].tolist(), shared[edges].tolist()):
+    # Views of the arrays hand out plain numbers one at a time; lists of them would take five times the memory.
+    classes, text, runs = _SuffixClasses(len(symbols)), symbols.data, []
+    for one, other, lcp in zip(order[edges].data, order[edges + 1].data, shared[edges].data):
         for left, right in classes.unite(one, other):
             period = right - left
             if text[left - 1] != text[right - 1] and period <= lcp and lcp + period >= min_length:
@@ -36,6 +37,17 @@ def find_runs(symbols: np.ndarray, min_length: int) -> list[tuple[int, int, int]
     return sorted(runs, key=itemgetter(0, 2))
 
 
+def _of_diverse_classes(edges: np.ndarray, preceding: np.ndarray) -> np.ndarray:
+    """The edges of those final classes whose suffixes do not all follow the same symbol.
+
+    Consecutive edges end up in one class, and classes do not affect each other. Where all suffixes follow one symbol,
+    every pair can be moved left, so none starts a run. That spares all but one of the classes of a repeated passage.
+    """
+    classes = np.cumsum(np.diff(edges, prepend=-2) > 1)
+    is_diverse = np.bincount(classes, preceding[edges] != preceding[edges + 1]) > 0
+    return edges[is_diverse[classes]]
+
+
 def suffix_array(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The sorted suffixes of a sequence whose last symbol is unique, and the LCP of each with the next.
 
@@ -58,7 +70,7 @@ class _SuffixClasses:
     """Union-find over positions. A class of several holds them in sorted chunks, so an insertion moves only a few."""
 
     def __init__(self, n_positions: int) -> None:
-        self._parents, self._sizes = list(range(n_positions)), [1] * n_positions
+        self._parents, self._sizes = np.arange(n_positions).data, np.ones(n_positions, np.int64).data
         self._chunks: dict[int, list[list[int]]] = {}
 
     def unite(self, one: int, other: int) -> Iterator[tuple[int, int]]:

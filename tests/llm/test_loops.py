@@ -1,5 +1,6 @@
 import hashlib
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -82,3 +83,14 @@ def test_digests_describe_the_runs_and_the_kept_words(spark):
         listed, kept = "".join("%d,%d,%d\n" % run for run in own), " ".join(brute.without_loops(words, own))
         exponent = length and 1000 * length // period
         assert found[doc_id] == (doc_id, len(own), start, length, period, exponent, digest(listed), digest(kept))
+
+
+@pytest.mark.parametrize("period", [1, 7, 25_000])
+def test_the_memory_for_a_long_run_stays_within_a_few_numbers_a_word(period):
+    symbols = np.arange(50_000) % period
+    tracemalloc.start()
+    try:
+        found, (_, peak) = runs.find_runs(symbols, 12), tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert found == [(0, len(symbols), period)] and peak < 160 * len(symbols)
