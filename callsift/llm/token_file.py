@@ -7,7 +7,8 @@
 | documents     | 64 bits for each document: its id, ascending                                   |
 | starts        | 64 bits for each document: the number of ids before it; then the number of all |
 | checksums     | 32 bits for each block: the CRC-32 of its bytes                                |
-| footer        | numbers of blocks and documents (64 bits), `block_ids`, `bits` (32), `MAGIC`   |
+| shape         | the numbers of blocks and documents (64 bits), `block_ids` and `bits` (32)     |
+| seal          | the CRC-32 of all from the block offsets to the shape; then `MAGIC`            |
 
 Any range of ids takes one read of just the blocks that hold it. A data loader needs no Spark to use `TokenFile`.
 """
@@ -19,11 +20,12 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 
-MAGIC = b"TOKBITS1"
+MAGIC = b"TOKBITS2"
 BLOCK_IDS = 4096
 
-_FOOTER = "<QQII8s"
-_FOOTER_BYTES = struct.calcsize(_FOOTER)
+_SHAPE, _SEAL = "<QQII", "<I8s"
+_SHAPE_BYTES = struct.calcsize(_SHAPE)
+_FOOTER_BYTES = _SHAPE_BYTES + struct.calcsize(_SEAL)
 _WORD, _NUMBER = np.dtype("<u4"), np.dtype("<i8")
 # So many ids of any width fill a whole number of words, so each place among them has one shift for all groups.
 _WORD_BITS = 32
@@ -65,6 +67,10 @@ def unpack(data: bytes, bits: int, count: int) -> np.ndarray:
     return lanes.T.ravel()[:count]
 
 
+def _seal(index: bytes, shape: bytes) -> bytes:
+    return struct.pack(_SEAL, zlib.crc32(shape, zlib.crc32(index)), MAGIC)
+
+
 class TokenFileWriter:
     """Streams documents, in ascending order of their ids, into a file. Only the index is held until `finish`."""
 
@@ -87,9 +93,12 @@ class TokenFileWriter:
     def finish(self) -> None:
         self._write_blocks(self._waiting)
         doc_ids, starts = np.concatenate(self._doc_ids), np.concatenate(self._counts).cumsum()
-        self._stream.write(np.concatenate([self._offsets, doc_ids, starts]).astype(_NUMBER).tobytes())
-        self._stream.write(np.array(self._checksums, _WORD).tobytes())
-        self._stream.write(struct.pack(_FOOTER, len(self._checksums), len(doc_ids), self._block_ids, self._bits, MAGIC))
+        if (doc_ids[1:] <= doc_ids[:-1]).any():
+            raise ValueError("Documents must be added in ascending order of their ids, each once")
+        index = np.concatenate([self._offsets, doc_ids, starts]).astype(_NUMBER).tobytes()
+        index += np.array(self._checksums, _WORD).tobytes()
+        shape = struct.pack(_SHAPE, len(self._checksums), len(doc_ids), self._block_ids, self._bits)
+        self._stream.write(index + shape + _seal(index, shape))
 
     def _write_blocks(self, ids: np.ndarray) -> None:
         data, block_bytes = pack(ids, self._bits), self._block_ids * self._bits // 8
@@ -107,10 +116,13 @@ class TokenFile:
         footer = file.read_at(_FOOTER_BYTES, index_end) if index_end >= 0 else b""
         if not footer.endswith(MAGIC):
             raise DamagedFile("The file does not end like a token file")
-        n_blocks, n_docs, self._block_ids, self.bits, _ = struct.unpack(_FOOTER, footer)
+        shape, seal = footer[:_SHAPE_BYTES], footer[_SHAPE_BYTES:]
+        n_blocks, n_docs, self._block_ids, self.bits = struct.unpack(_SHAPE, shape)
         n_numbers = n_blocks + 1 + 2 * n_docs + 1
         index_bytes = n_numbers * _NUMBER.itemsize + n_blocks * _WORD.itemsize
-        index = file.read_at(index_bytes, index_end - index_bytes)
+        index = file.read_at(index_bytes, index_end - index_bytes) if index_bytes <= index_end else b""
+        if seal != _seal(index, shape):
+            raise DamagedFile("The file's index fails its checksum")
         numbers = np.frombuffer(index, _NUMBER, n_numbers)
         self._offsets, self.doc_ids, self.starts = np.split(numbers, [n_blocks + 1, n_blocks + 1 + n_docs])
         self._checksums = np.frombuffer(index, _WORD, offset=numbers.nbytes)

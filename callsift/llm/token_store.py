@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from callsift.llm.batches import slices
 from callsift.llm.corpus import releasing_shuffles
 from callsift.llm.encoding import SLICE_BYTES, TextEncoder, Vocabulary, id_strings, texts_to_encode
-from callsift.llm.token_file import TokenFile, TokenFileWriter, bits_for
+from callsift.llm.token_file import DamagedFile, TokenFile, TokenFileWriter, bits_for
 from callsift.operators.ordering import Scan, scan_in_order
 from callsift.operators.skew import lookup
 from callsift.sources import files
@@ -68,7 +68,7 @@ class TokenStore:
 
     def documents(self) -> DataFrame:
         """Every document as the files hold it: `doc_id`, `start` (the ids of all before it), `n_tokens` and `ids`."""
-        by_file = self.manifest.select("file", "start").repartition(max(self.manifest.count(), 1))
+        by_file = self.manifest.repartition(max(self.manifest.count(), 1))
         return by_file.mapInArrow(
             partial(_read_documents, folder=self._folder), "doc_id BIGINT, start BIGINT, n_tokens BIGINT, ids BINARY"
         )
@@ -129,6 +129,8 @@ def _read_documents(batches: Iterable[pa.RecordBatch], folder: str) -> Iterator[
     for entry in (entry for batch in batches for entry in batch.to_pylist()):
         with open_file(f"{folder}/{entry['file']}") as file:
             tokens = TokenFile(file)
+            if (len(tokens), tokens.doc_ids[:1].tolist()) != (entry["n_ids"], [entry["first_doc_id"]]):
+                raise DamagedFile(f"{entry['file']} is not the file that the manifest describes")
             firsts = np.flatnonzero(np.diff(tokens.starts[:-1] // _IDS_AT_ONCE, prepend=-1)).tolist()
             for first, beyond in pairwise([*firsts, len(tokens.doc_ids)]):
                 bounds = tokens.starts[first : beyond + 1]
