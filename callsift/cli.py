@@ -29,6 +29,7 @@ from callsift.plans import (
     rule_repair,
     sheets,
     watchlists,
+    workbook_import,
 )
 from callsift.plans.harvest import backfill, diagnostics, from_buckets, refresh, reports, resume, run, target_files
 from callsift.session import build_session
@@ -97,6 +98,7 @@ COMMANDS = (
     watchlists.watchlist_cleanup,
     watchlists.watchlist_suggestions,
     watchlists.journal_directory,
+    workbook_import.import_workbooks,
     sheets.sheet_import,
     sheets.call_registry,
     sheets.call_registry_merge,

@@ -9,12 +9,13 @@ import sys
 import uuid
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from datetime import UTC, datetime
 from itertools import batched, groupby
 from math import ceil
 from operator import itemgetter
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector
+from pyarrow.fs import FileInfo, FileSelector
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,6 +38,7 @@ cloudpickle.register_pickle_by_value(xlsx)
 
 WRITTEN_SCHEMA = "struct<workbook:string,cells:array<string>>"
 READ_SCHEMA = "workbook STRING, sheet_name STRING, row_no INT, cells ARRAY<STRING>"
+DETAILED_SCHEMA = f"{READ_SCHEMA}, sheet_no INT, saved_at TIMESTAMP_NTZ, fault STRING"
 
 _SUFFIX = ".xlsx"
 _ROWS_AT_ONCE = 1024
@@ -49,6 +51,9 @@ class Workbooks(DataSource):
     A workbook's rows must reach one task, together and in order, its header first; `write_workbooks` sees to that. Both
     save modes replace the workbooks that are written and leave all others. The options are `sheet_rows` for writing,
     and `min_tasks` for reading.
+
+    A reader may ask for any columns of `DETAILED_SCHEMA`; `saved_at` is the file's time in UTC. A damaged file fails
+    the job unless `fault` is asked for: then a last row of that file says what is wrong with it.
     """
 
     @classmethod
@@ -79,11 +84,11 @@ def write_workbooks(records: DataFrame, folder: str, sheet_rows: int = xlsx.MAX_
     writer.option("sheet_rows", sheet_rows).save(files.qualified(spark, folder), mode="append")
 
 
-def read_workbooks(spark: SparkSession, folder: str) -> DataFrame:
+def read_workbooks(spark: SparkSession, folder: str, schema: str = READ_SCHEMA) -> DataFrame:
     """One row for each row of each sheet of the workbooks in a folder."""
     spark.dataSource.register(Workbooks)
     reader = spark.read.format(Workbooks.name()).option("min_tasks", spark.sparkContext.defaultParallelism)
-    return reader.load(files.qualified(spark, folder))
+    return reader.schema(schema).load(files.qualified(spark, folder))
 
 
 @dataclass
@@ -135,22 +140,35 @@ class _Reader(DataSourceReader):
     def partitions(self) -> list[InputPartition]:
         """The files are dealt out by size, so that the large ones go to different tasks."""
         store, folder = locate(self.path)
-        listed = store.get_file_info(FileSelector(folder))
-        found = sorted((-file.size - _BYTES_TO_OPEN, file.path) for file in listed if file.path.endswith(_SUFFIX))
+        listed = filter(_is_workbook, store.get_file_info(FileSelector(folder)))
+        found = sorted((-file.size - _BYTES_TO_OPEN, (file.path, file.mtime)) for file in listed)
         n_tasks = max(ceil(-sum(cost for cost, _ in found) / _BYTES_PER_TASK), self.min_tasks)
-        shares = ([path for _, path in found[task::n_tasks]] for task in range(min(n_tasks, len(found)) or 1))
+        shares = ([file for _, file in found[task::n_tasks]] for task in range(min(n_tasks, len(found)) or 1))
         return list(map(InputPartition, shares))
 
     def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
         for rows in batched(self._rows(partition.value), _ROWS_AT_ONCE):
-            yield pa.record_batch(list(zip(*rows)), self.schema)
+            yield pa.RecordBatch.from_pylist(rows, self.schema)
 
-    def _rows(self, paths: list[str]) -> Iterator[tuple]:
+    def _rows(self, share: list[tuple[str, datetime]]) -> Iterator[dict]:
         store, _ = locate(self.path)
-        for path in paths:
+        for path, saved_at in share:
             name = path.rpartition("/")[2].removesuffix(_SUFFIX)
-            with store.open_input_file(path) as file:
-                yield from ((name, *row) for row in xlsx.read_workbook(file))
+            origin = {"workbook": name, "saved_at": saved_at.astimezone(UTC).replace(tzinfo=None)}
+            try:
+                with store.open_input_file(path) as file:
+                    for sheet_no, (sheet_name, rows) in enumerate(groupby(xlsx.read_workbook(file), itemgetter(0)), 1):
+                        sheet = origin | {"sheet_no": sheet_no, "sheet_name": sheet_name}
+                        yield from (sheet | {"row_no": row_no, "cells": cells} for _, row_no, cells in rows)
+            except xlsx.DAMAGE as error:
+                if "fault" not in self.schema.names:
+                    raise ValueError(f"{path} is not a readable workbook") from error
+                yield origin | {"fault": f"damaged: {error!r}"}
+
+
+def _is_workbook(file: FileInfo) -> bool:
+    """Hidden files are none, nor are the locks that spreadsheet programs put beside an open workbook."""
+    return file.is_file and file.base_name.endswith(_SUFFIX) and not file.base_name.startswith((".", "~$"))
 
 
 def _records(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, list[str]]]:

@@ -1,15 +1,19 @@
 """Workbooks of plain text in the Office Open XML format (ECMA-376), written and read as streams inside tasks."""
 
 import re
+import zlib
 from collections.abc import Iterable, Iterator, Sequence
+from datetime import datetime, timedelta
 from itertools import batched, chain, count, islice
 from posixpath import join, normpath
-from typing import BinaryIO
+from typing import BinaryIO, NamedTuple
 from xml.etree import ElementTree
-from zipfile import ZIP_DEFLATED, ZipFile
+from zipfile import ZIP_DEFLATED, BadZipFile, ZipFile
 
 # The limits of the format.
 MAX_SHEET_ROWS, MAX_CELL_CHARS = 1_048_576, 32_767
+# What reading raises for a file that is cut off, altered or no workbook at all.
+DAMAGE = (BadZipFile, zlib.error, EOFError, ElementTree.ParseError, LookupError, ValueError)
 
 # The names that the format gives to its vocabularies and kinds of content.
 _SCHEMAS = "http://schemas.openxmlformats.org"
@@ -17,17 +21,29 @@ _MAIN = f"{_SCHEMAS}/spreadsheetml/2006/main"
 _RELATION = f"{_SCHEMAS}/officeDocument/2006/relationships"
 _CONTENT = "application/vnd.openxmlformats"
 _DECLARATION = '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>\n'
+# The built-in number formats that show a date, and day 0 of the format's two calendars.
+_DATE_FORMATS = {"14", "15", "16", "17", "22"}
+_EPOCH, _EPOCH_1904 = datetime(1899, 12, 30), datetime(1904, 1, 1)
 
 _ENTITIES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", "\r": "&#13;"}
 # XML cannot hold control characters, so they are spelled as _xHHHH_, and so is an underscore that looks like that.
 _UNWRITABLE = re.compile("[&<>\x00-\x08\x0b-\x1f\ufffe\uffff]|_(?=x[0-9A-Fa-f]{4})")
 _SPELLED = re.compile("_x([0-9A-Fa-f]{4})_")
+_FORMAT_LITERAL = re.compile(r'"[^"]*"|\[[^]]*]|\\.')
 _ROWS_AT_ONCE = 256
 _BYTES_AHEAD = 32 << 20
 
 Row = Sequence[str | None]
 
 
+class _Legend(NamedTuple):
+    """What the cells of a workbook refer to."""
+
+    shared_texts: list[str]
+    date_styles: set[str]
+    epoch: datetime
+
+
 def write_workbook(stream: BinaryIO, header: Row, rows: Iterable[Row], sheet_rows: int = MAX_SHEET_ROWS) -> None:
     """Write every value as text, cut to the format's limit. Each sheet of `sheet_rows` rows starts with the header."""
     rows = iter(rows)
@@ -42,17 +58,29 @@ def write_workbook(stream: BinaryIO, header: Row, rows: Iterable[Row], sheet_row
 
 
 def read_workbook(file: BinaryIO) -> Iterator[tuple[str, int, list[str]]]:
-    """The sheet's name, the number and the cells of each row, also after a spreadsheet program has saved the file."""
+    """The sheet's name, the number and the cells of each row, also after a spreadsheet program has saved the file.
+
+    Such programs store a typed date as a number of days. It is given as YYYY-MM-DD, with its time if it has one.
+    """
     with ZipFile(file) as archive:
         links = ElementTree.parse(archive.open("xl/_rels/workbook.xml.rels")).getroot()
-        paths = {link.get("Id"): normpath(join("/xl", link.get("Target"))).lstrip("/") for link in links}
-        tables = (paths[link.get("Id")] for link in links if link.get("Type") == f"{_RELATION}/sharedStrings")
-        shared = [_text(item) for path in tables for item in _items(archive, path, "sst", "si")]
-        for sheet in ElementTree.parse(archive.open("xl/workbook.xml")).iter(f"{{{_MAIN}}}sheet"):
+        book = ElementTree.parse(archive.open("xl/workbook.xml"))
+        paths = {link.get("Id"): normpath(join("/xl", link.attrib["Target"])).lstrip("/") for link in links}
+
+        def parts(kind: str) -> Iterator[str]:
+            return (paths[link.get("Id")] for link in links if link.get("Type") == f"{_RELATION}/{kind}")
+
+        is_from_1904 = any(settings.get("date1904") in ("1", "true") for settings in book.findall("{*}workbookPr"))
+        legend = _Legend(
+            [_text(item) for path in parts("sharedStrings") for item in _items(archive, path, "sst", "si")],
+            {style for path in parts("styles") for style in _date_styles(ElementTree.parse(archive.open(path)))},
+            _EPOCH_1904 if is_from_1904 else _EPOCH,
+        )
+        for sheet in book.iter(f"{{{_MAIN}}}sheet"):
             number = 0
             for row in _items(archive, paths[sheet.get(f"{{{_RELATION}}}id")], "sheetData", "row"):
                 number = int(row.get("r", number + 1))
-                yield sheet.get("name"), number, _cells(row, shared)
+                yield sheet.get("name"), number, _cells(row, legend)
 
 
 def _write_sheet(archive: ZipFile, number: int, rows: Iterable[Row]) -> None:
@@ -118,17 +146,36 @@ def _items(archive: ZipFile, path: str, list_tag: str, item_tag: str) -> Iterato
             parent.clear()
 
 
-def _cells(row: ElementTree.Element, shared: list[str]) -> list[str]:
+def _date_styles(styles: ElementTree.ElementTree) -> Iterator[str]:
+    """The numbers of the cell styles whose format shows a day or a year."""
+    codes = {own.get("numFmtId"): own.get("formatCode", "") for own in styles.findall("{*}numFmts/*")}
+    dated = _DATE_FORMATS | {key for key, code in codes.items() if re.search("[dyDY]", _FORMAT_LITERAL.sub("", code))}
+    return (str(place) for place, style in enumerate(styles.findall("{*}cellXfs/*")) if style.get("numFmtId") in dated)
+
+
+def _cells(row: ElementTree.Element, legend: _Legend) -> list[str]:
     values = []
     for cell in row:
         column = cell.get("r", "").rstrip("0123456789")
         while (len(reached := _column_name(len(values))), reached) < (len(column), column):
             values.append("")
-        stored = cell.findtext(f"{{{_MAIN}}}v")
-        values.append(shared[int(stored)] if cell.get("t") == "s" else stored or _text(cell))
+        values.append(_value(cell, legend))
     return values
 
 
+def _value(cell: ElementTree.Element, legend: _Legend) -> str:
+    stored, kind = cell.findtext(f"{{{_MAIN}}}v"), cell.get("t", "n")
+    if not stored:
+        return _text(cell)
+    if kind == "s":
+        return legend.shared_texts[int(stored)]
+    if kind == "b":
+        return "FALSE" if stored == "0" else "TRUE"
+    if kind == "n" and cell.get("s") in legend.date_styles and 0 <= float(stored) < (datetime.max - legend.epoch).days:
+        return str(legend.epoch + timedelta(seconds=round(float(stored) * 86_400))).removesuffix(" 00:00:00")
+    return stored
+
+
 def _text(element: ElementTree.Element) -> str:
     written = "".join(run.text or "" for run in element.iter(f"{{{_MAIN}}}t"))
     return _SPELLED.sub(lambda found: chr(int(found[1], 16)), written)
