@@ -7,7 +7,9 @@ tokenizer gets the whole texts. The ids are the library's own either way.
 import json
 import os
 import re
+from collections.abc import Iterable
 from itertools import batched
+from operator import attrgetter
 from pathlib import Path
 from typing import NamedTuple
 
@@ -79,7 +81,7 @@ class TextEncoder:
             self._tokenizer.model._resize_cache(0)
         pa.default_memory_pool().release_unused()
         self._is_wordwise, self._room = vocabulary.is_wordwise, remembered_bytes
-        self._spellings = {ord(character): self._spelled(character) for character in f" {_LETTERS}"}
+        self._spellings = [self._spelled(one) if one in f" {_LETTERS}" else one for one in map(chr, range(0x100))]
         self._known_words, self._known_ids = pa.array([], pa.string()), pa.array([], _ID_LISTS)
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
@@ -90,30 +92,33 @@ class TextEncoder:
             lists = self._of_distinct_words(coded.dictionary).take(coded.indices)
             bounds = lists.offsets.to_numpy()[first_words]
         else:
-            lists = pa.array(self._of_texts(texts.to_pylist()), _ID_LISTS)
+            lists = self._of_texts(texts)
             bounds = lists.offsets.to_numpy()
         return np.insert(lists.flatten().to_numpy(), bounds[1:], end_id), np.diff(bounds).astype(np.int64) + 1
 
     def _of_distinct_words(self, words: pa.Array) -> pa.ListArray:
-        places = pc.index_in(words, self._known_words).fill_null(-1).to_numpy().copy()
+        # Arrow builds its hash table anew for each call, so it gets the slice's words and not the many known ones.
+        matches = pc.index_in(self._known_words, words)
+        places = np.full(len(words), -1)
+        places[matches.drop_null().to_numpy()] = np.flatnonzero(matches.is_valid())
         new = np.flatnonzero(places < 0)
         is_plain = pc.match_substring_regex(words.take(new), f"^ ?[{_LETTERS}]+$").to_numpy(zero_copy_only=False)
         plain, others = words.take(new[is_plain]), words.take(new[~is_plain])
-        new_ids = pa.array(self._of_plain_words(plain.to_pylist()) + self._of_texts(others.to_pylist()), _ID_LISTS)
         places[np.append(new[is_plain], new[~is_plain])] = len(self._known_ids) + np.arange(len(new))
-        all_ids = pa.concat_arrays([self._known_ids, new_ids])
+        all_ids = pa.concat_arrays([self._known_ids, self._of_plain_words(plain), self._of_texts(others)])
         if self._known_words.nbytes + all_ids.nbytes <= self._room:
             self._known_words, self._known_ids = pa.concat_arrays([self._known_words, plain, others]), all_ids
         return all_ids.take(places)
 
-    def _of_plain_words(self, words: list[str]) -> list[list[int]]:
+    def _of_plain_words(self, words: pa.Array) -> pa.ListArray:
         """A run of letters is never split, so it goes straight to the model, which takes a third of the time."""
-        tokenize = self._tokenizer.model.tokenize
-        return [[token.id for token in tokenize(word.translate(self._spellings))] for word in words]
+        spelled = "\n".join([*_strings(words), ""]).translate(self._spellings).split("\n")[:-1]
+        id_of = attrgetter("id")
+        return _id_lists(map(id_of, tokens) for tokens in map(self._tokenizer.model.tokenize, spelled))
 
-    def _of_texts(self, texts: list[str]) -> list[list[int]]:
-        encode = self._tokenizer.encode_batch_fast
-        return [one.ids for some in batched(texts, _WORDS_AT_ONCE) for one in encode(some, add_special_tokens=False)]
+    def _of_texts(self, texts: pa.Array) -> pa.ListArray:
+        encode, portions = self._tokenizer.encode_batch_fast, batched(_strings(texts), _WORDS_AT_ONCE)
+        return _id_lists(one.ids for some in portions for one in encode(some, add_special_tokens=False))
 
     def _spelled(self, character: str) -> str:
         """The character as the tokenizer hands it to its model."""
@@ -135,6 +140,20 @@ def id_strings(ids: np.ndarray, lengths: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(lengths), buffers)
 
 
+def _strings(texts: pa.Array) -> list[str]:
+    """By way of numpy, which spares an Arrow scalar for each text."""
+    return texts.to_numpy(zero_copy_only=False).tolist()
+
+
+def _id_lists(id_runs: Iterable[Iterable[int]]) -> pa.ListArray:
+    """Gathered in one flat list, as a list for each word would keep the garbage collector busy."""
+    ids, ends = [], [0]
+    for run in id_runs:
+        ids += run
+        ends.append(len(ids))
+    return pa.ListArray.from_arrays(np.array(ends, np.int32), np.array(ids, np.uint32))
+
+
 def _is_wordwise(definition: dict) -> bool:
     def steps(part: dict | None, members: str) -> list[dict]:
         found = part.get(members, [part]) if part else []
