@@ -71,7 +71,11 @@ def table(*rows, head="th"):
 
 
 def timeline(item):
-    steps = {"1 July 2025": "Submissions open", "30 September 2025": "Submission deadline", "1 Dec 2025": "Notification"}
+    steps = {
+        "1 July 2025": "Submissions open",
+        "30 September 2025": "Submission deadline",
+        "1 Dec 2025": "Notification",
+    }
     return "<h2>Important dates</h2>" + "".join(item.format(date=day, label=label) for day, label in steps.items())
 
 
