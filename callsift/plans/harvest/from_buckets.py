@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from callsift.functions.links import prefixed
 from callsift.operators.paging import as_numbered_pages
+from callsift.plans.archive import monthly_arrivals
 from callsift.plans.harvest.catalog import CatalogJob
 from callsift.plans.harvest.job import HarvestInputs, union_all
 from callsift.plans.harvest.run import extractors_of, read_inputs, typed_calls
@@ -34,7 +35,10 @@ def stored_page_harvest(
     The rows are those of `all_calls`. The buckets are written to `<output>/page-buckets`, unless `store` names such a
     folder from an earlier run. From there on no html is shuffled, and only the pages that the targets reach are parsed.
     """
-    buckets = PageBuckets(spark, files.qualified(spark, store)) if store else _written(spark, data_dir, output)
+    if store:
+        buckets = PageBuckets(spark, files.qualified(spark, store))
+    else:
+        buckets = _written(read_table(spark, data_dir, "captures"), data_dir, output)
     inputs = read_inputs(spark, data_dir, LINKED_JOBS, pages=buckets.captures)
     if target_ids is not None:
         inputs = replace(inputs, targets=inputs.targets.where(F.col("target_id").isin(list(target_ids))))
@@ -46,11 +50,36 @@ def stored_page_harvest(
     return union_all([typed_calls(job(inputs)) for job in LINKED_JOBS])
 
 
-def _written(spark: SparkSession, data_dir: str, output: str | None) -> PageBuckets:
+def page_bucket_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    store: str | None = None,
+    compact_into: str | None = None,
+) -> DataFrame:
+    """Bring page buckets up to date with the captures, month by month, and list the page that each address now has.
+
+    Only pages newer than the stored ones are written, so late and repeated captures change nothing. The buckets are
+    those in `store`, or new ones in `<output>/page-buckets`. `compact_into` names a new folder for a copy without the
+    superseded pages.
+    """
+    captures = read_table(spark, data_dir, "captures")
+    months = [arrivals.captures for arrivals in monthly_arrivals(captures)] or [captures]
+    buckets = PageBuckets(spark, files.qualified(spark, store)) if store else _written(months.pop(0), data_dir, output)
+    for arrived in months:
+        buckets = buckets.update(arrived)
+    if compact_into:
+        buckets = buckets.compact(files.qualified(spark, compact_into))
+    return buckets.captures.select("url", "capture_id", "fetched_at", "status", F.md5("html").alias("html_md5"))
+
+
+def _written(captures: DataFrame, data_dir: str, output: str | None) -> PageBuckets:
+    """A new store of the captures, with enough buckets for the whole archive."""
+    spark = captures.sparkSession
     needed = files.total_bytes(spark, table_path(data_dir, "captures")) // ARCHIVE_BYTES_PER_BUCKET
     n_buckets = min(max(needed, spark.sparkContext.defaultParallelism), MAX_BUCKETS)
     folder = files.qualified(spark, output_folder(spark, output, "page-buckets"))
-    return PageBuckets.write(read_table(spark, data_dir, "captures"), folder, n_buckets)
+    return PageBuckets.write(captures, folder, n_buckets)
 
 
 def _listings(inputs: HarvestInputs, buckets: PageBuckets) -> DataFrame:

@@ -1,6 +1,12 @@
-"""The current pages, stored in buckets and sorted by address, so that following links to them shuffles no html."""
+"""The current pages, stored in buckets and sorted by address, so that following links to them shuffles no html.
+
+A later crawl is added as further files of the same buckets, and each task picks the latest among its own rows. Every
+stored row is a true capture, so an update that stops midway leaves a usable store, and repeating it doubles nothing.
+"""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,25 +14,29 @@ from pyspark.sql import functions as F
 from callsift.operators.ordering import keep_last
 from callsift.operators.pages import CAPTURE_ORDER, outcome_columns
 from callsift.operators.parse import Extractor, extract, worth_parsing
+from callsift.sources import files
 from callsift.sources.sinks import write_table
 from callsift.sources.tables import SCHEMAS
 
+# An empty table that says that an address may have several rows. It goes when the captures are replaced.
+_UPDATED = "captures/_updated"
+
 
 class PageBuckets:
     """A written store. `captures` holds each address's latest; a filter on one `url` reads a single bucket.
 
+    `versions` also holds those that updates have superseded. Both show the store as it was when it was opened.
     Spark learns of buckets only from its catalog, so the folder is entered there for just as long as that takes.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        name, self.n_buckets = _new_name(), spark.read.parquet(f"{folder}/layout").first().n_buckets
-        location = f"{folder}/captures".replace("\\", "\\\\").replace("'", "\\'")
-        spark.sql(
-            f"CREATE TABLE {name} ({SCHEMAS['captures']}) USING parquet "
-            f"CLUSTERED BY (url) SORTED BY (url) INTO {self.n_buckets} BUCKETS LOCATION '{location}'"
-        )
-        self.captures = spark.table(name)
-        spark.sql(f"DROP TABLE {name}")
+        self._spark, self._folder = spark, folder
+        self.n_buckets = spark.read.parquet(f"{folder}/layout").first().n_buckets
+        with self._in_catalog() as name:
+            self.versions = spark.table(name)
+        # The mark is written before an update's files, so it is looked for after they are listed.
+        self._was_updated = bool(files.matching(spark, f"{folder}/{_UPDATED}"))
+        self.captures = self._latest(self.versions)
 
     @classmethod
     def write(cls, captures: DataFrame, folder: str, n_buckets: int) -> "PageBuckets":
@@ -39,6 +49,26 @@ class PageBuckets:
         write_table(spark.range(1, numPartitions=1).select(F.lit(n_buckets).alias("n_buckets")), f"{folder}/layout")
         return cls(spark, folder)
 
+    def newer(self, captures: DataFrame) -> DataFrame:
+        """The latest of the captures for each address that the store lacks or holds an earlier one of, by bucket."""
+        arrived = keep_last(captures, ["url"], CAPTURE_ORDER).repartition(self.n_buckets, "url")
+        known = self.versions.select(F.col("url").alias("known_url"), F.struct(*CAPTURE_ORDER).alias("known"))
+        is_known = (F.col("url") == F.col("known_url")) & (F.struct(*CAPTURE_ORDER) <= F.col("known"))
+        return arrived.join(known.hint("shuffle_hash"), is_known, "left_anti").select(self.versions.columns)
+
+    def update(self, captures: DataFrame) -> "PageBuckets":
+        """Add what is `newer`, in at most one file for each bucket, and open the store anew. No stored html is read."""
+        self._spark.range(0).write.parquet(f"{self._folder}/{_UPDATED}", mode="ignore")
+        with self._in_catalog() as name:
+            self.newer(captures).write.insertInto(name)
+        return PageBuckets(self._spark, self._folder)
+
+    def compact(self, folder: str) -> "PageBuckets":
+        """Copy the current pages into a new or empty folder, each bucket by one task. This store stays as it is."""
+        if files.matching(self._spark, f"{folder}/*"):
+            raise FileExistsError(f"{folder} is not empty")
+        return PageBuckets.write(self.versions, folder, self.n_buckets)
+
     def follow(self, links: DataFrame, *extractors: Extractor) -> DataFrame:
         """The rows of `latest_captures` for just the addresses in the column `url`. Only their pages are parsed.
 
@@ -46,9 +76,24 @@ class PageBuckets:
         """
         # Left to itself, Spark would move the pages whenever the links lie in more partitions.
         wanted = links.select("url").distinct().repartition(self.n_buckets, "url")
-        reached = self.captures.join(wanted.hint("shuffle_hash"), "url", "left_semi")
+        reached = self.versions.join(wanted.hint("shuffle_hash"), "url", "left_semi")
         html = F.when(worth_parsing(extractors), F.col("html")).alias("html")
-        return extract(reached.select(*outcome_columns(), html), *extractors)
+        return extract(self._latest(reached.select(*outcome_columns(), html)), *extractors)
+
+    def _latest(self, versions: DataFrame) -> DataFrame:
+        return keep_last(versions, ["url"], CAPTURE_ORDER).select(versions.columns) if self._was_updated else versions
+
+    @contextmanager
+    def _in_catalog(self) -> Iterator[str]:
+        name, location = _new_name(), f"{self._folder}/captures".replace("\\", "\\\\").replace("'", "\\'")
+        self._spark.sql(
+            f"CREATE TABLE {name} ({SCHEMAS['captures']}) USING parquet "
+            f"CLUSTERED BY (url) SORTED BY (url) INTO {self.n_buckets} BUCKETS LOCATION '{location}'"
+        )
+        try:
+            yield name
+        finally:
+            self._spark.sql(f"DROP TABLE {name}")
 
 
 def _new_name() -> str:

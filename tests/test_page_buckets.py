@@ -4,12 +4,12 @@ import pytest
 
 from callsift.layouts import catalog
 from callsift.operators.pages import latest_captures
-from callsift.plans.harvest.from_buckets import stored_page_harvest
+from callsift.plans.harvest.from_buckets import page_bucket_refresh, stored_page_harvest
 from callsift.sources.page_buckets import PageBuckets
 from callsift.sources.tables import read_table
 from tests.brute import harvest
 from tests.brute.archive import load
-from tests.support import assert_same_rows
+from tests.support import Tables, assert_same_rows
 
 
 @pytest.fixture(scope="module")
@@ -41,3 +41,44 @@ def test_chosen_targets_are_harvested_from_an_earlier_store(spark, small_dir, st
     found = stored_page_harvest(spark, small_dir, store=str(store), target_ids=chosen)
     assert len(chosen) == 2
     assert_same_rows(found, [row for row in calls if row[0] in chosen])
+
+
+def test_an_updated_store_is_followed_and_compacted_without_moving_pages(spark, small_dir, tmp_path):
+    captures = read_table(spark, small_dir, "captures")
+    buckets = PageBuckets.write(captures.where("capture_id % 2 = 0"), f"{tmp_path}/old", 3)
+    stored_scan = re.search("FileScan.*Bucketed: true", plan_of(buckets.newer(captures)))
+    assert stored_scan and "html" not in stored_scan[0]
+    buckets = buckets.update(captures.where("capture_id % 2 = 1"))
+    assert len(list(tmp_path.glob("old/captures/*.parquet"))) == 6 and "Exchange" not in plan_of(buckets.captures)
+
+    reached = buckets.follow(captures, catalog.catalog_summary)
+    assert "Exchange" not in plan_of(reached).partition("Bucketed: true")[0]
+    assert_same_rows(reached, latest_captures(captures, catalog.catalog_summary))
+
+    compacted = buckets.compact(f"{tmp_path}/new")
+    assert_same_rows(compacted.versions, buckets.captures)
+    assert len(compacted.versions.inputFiles()) == 3 and compacted.versions.count() < buckets.versions.count()
+    with pytest.raises(FileExistsError):
+        buckets.compact(f"{tmp_path}/old")
+
+
+def test_late_and_repeated_captures_and_a_broken_off_update_do_no_harm(spark, tmp_path):
+    # Made-up crawls. The second has a late capture, one that ties in time, a failed fetch and a redelivery.
+    tables, store = Tables(), f"{tmp_path}/page-buckets"
+    for url in "abcd":
+        tables.capture(url, "first")
+    page_bucket_refresh(spark, tables.write(tmp_path / "first"), output=str(tmp_path))
+    before = set(tmp_path.glob("page-buckets/captures/*.parquet"))
+    tables.capture("a", "late", fetched="06-01", stored="06-12")
+    tables.capture("b", "tied")
+    tables.capture("c", None, fetched="06-11")
+    tables.add("captures", **tables.capture("e", "new"))
+    second = tables.write(tmp_path / "second")
+
+    # What a commit that stopped after one bucket leaves behind.
+    PageBuckets(spark, store).update(read_table(spark, second, "captures").where("url = 'b'"))
+    for _ in range(2):
+        current = page_bucket_refresh(spark, second, store=store)
+    assert {row.url: row.capture_id for row in current.collect()} == {"a": 1, "b": 6, "c": 7, "d": 4, "e": 8}
+    assert sorted(row.capture_id for row in PageBuckets(spark, store).versions.collect()) == [1, 2, 3, 4, 6, 7, 8]
+    assert before < set(tmp_path.glob("page-buckets/captures/*.parquet"))
