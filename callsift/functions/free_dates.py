@@ -41,6 +41,8 @@ TIME_ZONES = ("anywhere on earth", "aoe", "utc", "gmt", "bst", "cet", "cest", "e
 # A word gives a term for each of these distances from its date that it lies within, so near words can weigh more.
 REACHES = (1, 3, 8)
 STEM_LETTERS = (4, 6)
+# In a wording that is written out, these stand for its own date and for any other.
+THIS_DATE, OTHER_DATE = "[date]", "(date)"
 
 
 def _month_numbers() -> dict[str, int]:
@@ -169,6 +171,37 @@ def wording_terms() -> Column:
     return F.sort_array(F.array_distinct(terms))
 
 
+def wording_text() -> Column:
+    """The fields of a mention as a line that people can read and write: 'label / opening (date) lead [date] trail'.
+
+    It has nothing but words and these marks, so a spreadsheet never takes a page's text for a formula.
+    """
+
+    def part(name: str, *mark: str) -> Column:
+        return F.when(F.col(name).rlike(_WORD), F.concat_ws(" ", _words(name), *map(F.lit, mark)))
+
+    before = part("label", "/"), part("opening", OTHER_DATE), part("lead")
+    return F.concat_ws(" ", *before, F.lit(THIS_DATE), part("trail"), F.when(F.col("is_followed"), OTHER_DATE))
+
+
+def wording_fields(text: Column) -> dict[str, Column]:
+    """From a `wording_text` in any case, fields that give the same terms as those that it was made from."""
+    before, after = (F.substring_index(F.lower(text), THIS_DATE, side) for side in (1, -1))
+    sentence = F.substring_index(before, " / ", -1)
+    return {
+        "lead": F.substring_index(sentence, OTHER_DATE, -1),
+        "opening": F.when(sentence.contains(OTHER_DATE), F.substring_index(sentence, OTHER_DATE, 1)),
+        "trail": F.substring_index(after, OTHER_DATE, 1),
+        "is_followed": after.contains(OTHER_DATE),
+        "label": F.when(before.contains(" / "), F.substring_index(before, " / ", 1)),
+    }
+
+
+def cue_of(terms: Column) -> Column:
+    """The terms of the words next to a date and between it and another. Wordings that differ by topic share them."""
+    return F.filter(terms, lambda term: term.rlike(f"^(within {REACHES[1]}|after a date|before a date):"))
+
+
 def _words(wording: str) -> Column:
     return F.regexp_extract_all(F.coalesce(wording, F.lit("")), F.lit(_WORD), 0)
 

@@ -6,10 +6,12 @@ dates are examples of the opposite. A logistic regression weighs the words aroun
 a page's dates are ranked by the result.
 """
 
+from functools import partial
+
 import pyarrow as pa
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callsift.functions.deadlines import due_date
@@ -20,7 +22,8 @@ from callsift.operators.ordering import keep_first, keep_last
 from callsift.operators.skew import lookup
 from callsift.plans.harvest.job import CALL_KEY
 from callsift.plans.harvest.run import harvested_calls
-from callsift.plans.page_dates import page_dates
+from callsift.plans.page_dates import NEXT_DATE, page_dates
+from callsift.sources.answers import read_answers
 from callsift.sources.sinks import write_table
 from callsift.sources.tables import read_table, read_table_if_present
 from callsift.workspace import concurrently, materialize, materialize_measured, output_folder
@@ -30,6 +33,8 @@ N_FOLDS = 4
 
 # The penalty on a term's weight, as against one wording's loss. It stays the same however many wordings there are.
 _PRIOR = 0.5
+# The weight of a wording that a person has judged. Pages would have to show it 200 million times to weigh as much.
+_ANSWER_WEIGHT = 20.0
 _N_FEATURES = 2**18
 _WORDINGS_PER_TASK = 200_000
 _PRIMER_DATES = {"due": "2000-01-02", "other": "2000-01-01"}
@@ -42,17 +47,16 @@ def free_text_deadlines(
     model: str | None = None,
     saved_pages: bool = False,
     min_score: float = MIN_SCORE,
+    answers: str | None = None,
 ) -> DataFrame:
     """Find the submission date in detail pages of any wording, in several languages. One row per page that has one.
 
     The reader is learned from saved pages and old reports, and stored as `<output>/deadline-reader/model`; `model`
     names such a folder to use instead. With `saved_pages`, those pages are read and not the captures. A wording that the
     reader does not know gets a `score` of about 0.5, so a `min_score` that low also lets unknown languages through.
+    `answers` names filled-in files of `deadline_questions` to learn from as well.
     """
-
-    def reader() -> PipelineModel:
-        return PipelineModel.load(model) if model else _learned(_reported_dates(spark, data_dir), output)
-
+    reader = partial(deadline_reader, spark, data_dir, output, model, answers)
     pages = _saved_pages(spark, data_dir) if saved_pages else read_table(spark, data_dir, "captures")
     return best_dates(*concurrently(spark, lambda: page_dates(pages), reader), min_score)
 
@@ -78,7 +82,11 @@ def call_due_dates(
 
 
 def deadline_reader_quality(
-    spark: SparkSession, data_dir: str, output: str | None = None, min_score: float = MIN_SCORE
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    min_score: float = MIN_SCORE,
+    answers: str | None = None,
 ) -> DataFrame:
     """Learn and store the deadline reader, and measure it on the saved pages whose deadline a report gives.
 
@@ -86,7 +94,7 @@ def deadline_reader_quality(
     show the reported day, `n_answered` get a deadline and `n_right` get that day. `accuracy` is right over shown.
     """
     dates = _reported_dates(spark, data_dir)
-    found = best_dates(dates, _learned(dates, output), min_score)
+    found = best_dates(dates, _learned(dates, output, answers), min_score)
     pages = dates.groupBy("url", "fold", "reported").agg(F.max("is_deadline").alias("is_shown"))
     counts = pages.join(found, "url", "left").groupBy("fold").agg(
         F.count("*").alias("n_pages"),
@@ -98,24 +106,42 @@ def deadline_reader_quality(
     return write_table(quality, output_folder(spark, output, "deadline-reader/quality"))
 
 
+def deadline_reader(
+    spark: SparkSession, data_dir: str, output: str | None, model: str | None, answers: str | None
+) -> PipelineModel:
+    """The reader stored in `model`, or else a newly learned and stored one."""
+    if model and answers:
+        raise ValueError("A stored reader learns nothing more; give either a model or answers")
+    return PipelineModel.load(model) if model else _learned(_reported_dates(spark, data_dir), output, answers)
+
+
+def scored_dates(dates: DataFrame, reader: PipelineModel) -> DataFrame:
+    """Add the `score` of being a deadline, and the `doubt`, its negative log-odds, which also ranks the surest."""
+    doubted = reader.transform(dates).select(*dates.columns, vector_to_array("rawPrediction")[0].alias("doubt"))
+    return doubted.withColumn("score", _score())
+
+
 def best_dates(dates: DataFrame, reader: PipelineModel, min_score: float = MIN_SCORE) -> DataFrame:
     """Of each page's rows in `page_dates`, the one that reads most like a deadline; the first of equally good ones."""
     shown = ["url", "written", "due_date", "precision", "year_completed"]
-    ranked = reader.transform(dates).select(*shown, "place", vector_to_array("rawPrediction")[0].alias("doubt"))
-    best = keep_first(ranked, ["url"], ["doubt", "place"]).select(*shown, (1 / (1 + F.exp("doubt"))).alias("score"))
+    ranked = scored_dates(dates, reader).select(*shown, "place", "doubt")
+    best = keep_first(ranked, ["url"], ["doubt", "place"]).select(*shown, _score().alias("score"))
     return best.where(F.col("score") >= min_score)
 
 
-def fit_reader(examples: DataFrame, folder: str) -> PipelineModel:
+def fit_reader(examples: DataFrame, folder: str, answers: DataFrame | None = None) -> PipelineModel:
     """Learn from rows of `terms` and `is_deadline`, together with the primer, and store the model in `folder`.
 
     Equal wordings are learned from once, with a weight that grows as the logarithm of their number. So one site's
-    template cannot drown the rare wordings, and a few wrong labels are outvoted by the right ones.
+    template cannot drown the rare wordings, and a few wrong labels are outvoted by the right ones. People's `answers`
+    have the same columns, and overrule what pages and primer say of the same wording.
     """
     votes = examples.select("terms", "is_deadline").union(_primer_examples(examples.sparkSession))
-    wordings = votes.groupBy("terms").agg(F.count("*").alias("n"), F.count_if("is_deadline").alias("n_for"))
-    sides = wordings.selectExpr("terms", "n", "stack(2, 1D, n_for, 0D, n - n_for) AS (label, n_votes)")
-    weighted = sides.where("n_votes > 0").selectExpr("terms", "label", "(1 + ln(n)) * n_votes / n AS weight")
+    weighted = _weighted(votes, 1 + F.ln("n"))
+    if answers is not None:
+        is_answered = F.array_remove("terms", NEXT_DATE) == F.col("answered")
+        weighted = weighted.join(answers.select(F.col("terms").alias("answered")), is_answered, "left_anti")
+        weighted = weighted.union(_weighted(answers, F.lit(_ANSWER_WEIGHT)))
     weighted, sums = materialize_measured(weighted, weight=F.sum("weight"), n_rows=F.count("*"))
     # Without an intercept, a wording of unknown words is evidence for neither side.
     learner = regression("label", _PRIOR / sums["weight"]).setWeightCol("weight").setFitIntercept(False)
@@ -124,11 +150,23 @@ def fit_reader(examples: DataFrame, folder: str) -> PipelineModel:
     return stored_copy(reader, folder)
 
 
-def _learned(dates: DataFrame, output: str | None) -> PipelineModel:
+def _score() -> Column:
+    return 1 / (1 + F.exp("doubt"))
+
+
+def _weighted(votes: DataFrame, weight: Column) -> DataFrame:
+    """One row for each wording and `label`, which gets its share of the wording's weight by its `n` votes."""
+    wordings = votes.groupBy("terms").agg(F.count("*").alias("n"), F.count_if("is_deadline").alias("n_for"))
+    sides = wordings.selectExpr("terms", "n", "stack(2, 1D, n_for, 0D, n - n_for) AS (label, n_votes)")
+    return sides.where("n_votes > 0").select("terms", "label", (weight * F.col("n_votes") / F.col("n")).alias("weight"))
+
+
+def _learned(dates: DataFrame, output: str | None, answers: str | None) -> PipelineModel:
     """A page that does not show the reported day teaches nothing: its deadline may have moved since."""
     teaching = dates.where((F.col("fold") == "train") & F.col("is_deadline")).select("url")
     folder = output_folder(dates.sparkSession, output, "deadline-reader")
-    return fit_reader(dates.join(teaching, "url", "left_semi"), folder)
+    judged = read_answers(dates.sparkSession, answers) if answers else None
+    return fit_reader(dates.join(teaching, "url", "left_semi"), folder, judged)
 
 
 def _primer_examples(spark: SparkSession) -> DataFrame:

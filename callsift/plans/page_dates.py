@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from callsift.functions.blocks import labelled_blocks, with_layout_marks
-from callsift.functions.free_dates import DATES, date_mentions, date_numbers, wording_terms
+from callsift.functions.free_dates import DATES, date_mentions, date_numbers, wording_terms, wording_text
 from callsift.functions.nodes import Page, Selector
 from callsift.layouts import homepage, portal
 from callsift.operators.ordering import keep_last
@@ -16,6 +16,8 @@ from callsift.workspace import materialize
 
 # A date without a year is taken to lie no further than this before the day on which its page was fetched.
 MONTHS_IN_THE_PAST = 3
+# The one term that does not come from a date's wording.
+NEXT_DATE = "the page's next date"
 
 # What stands in these elements belongs to other calls, or has been struck out.
 _NOT_ITS_OWN = (
@@ -34,18 +36,20 @@ def mentioned_dates(page: Page) -> Column:
     return date_mentions(labelled_blocks(page.text_outside(_NOT_ITS_OWN), DATES))
 
 
-def page_dates(captures: DataFrame) -> DataFrame:
+def page_dates(captures: DataFrame, with_wording: bool = False) -> DataFrame:
     """One row per current page and date in its whole text outside the cards of other calls, with `terms` to judge by.
 
     A missing year is completed from the day of the fetch, and a bare month means its last day. Whether 05/06/2025
-    starts with the day is learned per site. Days that do not exist give no row.
+    starts with the day is learned per site. Days that do not exist give no row. `with_wording` adds the readable
+    `wording` that the terms come from.
     """
+    about = {"terms": wording_terms()} | ({"wording": wording_text()} if with_wording else {})
     marked = F.regexp_replace(with_layout_marks(F.col("html")), _STRUCK_STYLE, "$0 data-struck")
     latest = keep_last(captures.select("url", "site_id", *CAPTURE_ORDER, "html"), ["url"], CAPTURE_ORDER)
     mentions = materialize(
         unnest(extract(latest.withColumn("html", marked), mentioned_dates), "mentioned_dates", "place")
-        .withColumns({"terms": wording_terms(), "numbers": date_numbers(F.col("written"))})
-        .select("url", "site_id", F.to_date("fetched_at").alias("fetch_day"), "place", "written", "terms", "numbers.*")
+        .withColumns(about | {"numbers": date_numbers(F.col("written"))})
+        .select("url", "site_id", F.to_date("fetched_at").alias("fetch_day"), "place", "written", *about, "numbers.*")
     )
     habits = (
         mentions.where("may_swap")
@@ -54,15 +58,15 @@ def page_dates(captures: DataFrame) -> DataFrame:
     )
     dates = lookup(mentions, habits, ["site_id", "may_swap"]).withColumn("due_date", _completed_date())
     upcoming = F.min(F.when(F.col("due_date") >= F.col("fetch_day"), F.col("due_date"))).over(Window.partitionBy("url"))
-    timing = F.when(F.col("due_date") == upcoming, F.lit(["the page's next date"])).otherwise(F.array())
-    return dates.where(F.isnotnull("due_date")).select(
+    timing = F.when(F.col("due_date") == upcoming, F.lit([NEXT_DATE])).otherwise(F.array())
+    return dates.where(F.isnotnull("due_date")).withColumn("terms", F.concat("terms", timing)).select(
         "url",
         "place",
         "written",
         "due_date",
         F.when(F.isnull("day"), "month").otherwise("day").alias("precision"),
         F.isnull("year").alias("year_completed"),
-        F.concat("terms", timing).alias("terms"),
+        *about,
     )
 
 
