@@ -10,7 +10,7 @@ from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
 
-from callsift.models import calls, extensions, free_deadlines, kinds, page_changes, topics
+from callsift.models import calls, deadline_questions, extensions, free_deadlines, kinds, page_changes, topics
 from callsift.plans import (
     archive,
     cards,
@@ -79,6 +79,7 @@ COMMANDS = (
     target_files.target_report_files,
     target_files.report_workbooks,
     from_buckets.stored_page_harvest,
+    from_buckets.page_bucket_refresh,
     resume.harvest_resume,
     backfill.search_report_backfill,
     refresh.incremental_catalog_refresh,
@@ -124,6 +125,7 @@ COMMANDS = (
     free_deadlines.free_text_deadlines,
     free_deadlines.deadline_reader_quality,
     free_deadlines.call_due_dates,
+    deadline_questions.deadline_questions,
     deadlines.deadline_dates,
     deadlines.open_calls,
     deadlines.deadline_calendar,

@@ -6,6 +6,7 @@ import pytest
 
 from callsift.cli import COMMANDS
 from callsift.plans import archive_sql, sheets_sql, watchlists_sql
+from callsift.plans.harvest import from_buckets_sql
 from callsift.streaming import alarms_sql, monitoring_sql
 from tests.brute import graphs, harvest, history, pages, selection, titles
 from tests.brute.archive import load
@@ -23,6 +24,7 @@ STATEMENTS = {
     "capture_ingest": archive_sql.CAPTURE_INGEST_SQL,
     "page_store_upsert": archive_sql.PAGE_STORE_SQL,
     "archive_retention": archive_sql.ARCHIVE_RETENTION_SQL,
+    "page_bucket_refresh": from_buckets_sql.BUCKETED_PAGES_SQL,
     "watchlist_urls": watchlists_sql.WATCHLIST_URLS_SQL,
     "watchlist_audit": watchlists_sql.WATCHLIST_AUDIT_SQL,
     "sheet_import": sheets_sql.SHEET_IMPORT_SQL,
