@@ -17,7 +17,8 @@ def test_a_written_wording_gives_the_terms_of_its_mention(spark):
     pages = [[sentence.format(due="2 May 2025", other="1 May 2025")] for sentence in primer_sentences()]
     pages += [["Papers / posters due", "1 May 2025 – firm"], ["İlk [date] (date)", "1 May 2025 to 2 May 2025"]]
     pages += [["1 May 2025"], ["=cmd|x 1 May 2025, 2 May 2025 or 3 May 2025; done"]]
-    mentions = spark.createDataFrame(zip(pages), "blocks ARRAY<STRING>").select(F.inline(date_mentions(F.col("blocks"))))
+    blocks = spark.createDataFrame(zip(pages), "blocks ARRAY<STRING>")
+    mentions = blocks.select(F.inline(date_mentions(F.col("blocks"))))
     written = mentions.select(wording_terms().alias("terms"), wording_text().alias("wording")).collect()
     texts = spark.createDataFrame([(row.wording,) for row in written], "wording STRING")
     read = dict(texts.withColumns(wording_fields(F.col("wording"))).select("wording", wording_terms()).collect())
