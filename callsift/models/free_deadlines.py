@@ -53,7 +53,7 @@ def free_text_deadlines(
 
     The reader is learned from saved pages and old reports, and stored as `<output>/deadline-reader/model`; `model`
     names such a folder to use instead. With `saved_pages`, those pages are read and not the captures. A wording that
-    the reader does not know gets a `score` of about 0.5, so a `min_score` that low also lets unknown languages through.
+    the reader does not know gets a `score` of about 0.5, so a `min_score` that low lets unknown languages through.
     `answers` names filled-in files of `deadline_questions` to learn from as well.
     """
     reader = partial(deadline_reader, spark, data_dir, output, model, answers)
