@@ -5,7 +5,6 @@ is nearest to its own by the out-of-place distance: the sum of how far each n-gr
 """
 
 import unicodedata
-import warnings
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -118,11 +117,10 @@ def keep_known_languages(
 ) -> DataFrame:
     """The rows, unchanged, whose language is clear: not those without letters, unlike any, or torn between two.
 
-    Without any profile no language can be judged, so every text that has a letter stays, and a warning says so.
+    Without any profile no language can be judged, so documents are refused if any of them has a letter.
     """
-    if not profiles.languages:
-        warnings.warn("No language was learned, so only texts without a letter are dropped", stacklevel=2)
-        return docs.where(F.col("text").rlike(r"\p{L}"))
+    if not profiles.languages and not docs.where(F.col("text").rlike(r"\p{L}")).isEmpty():
+        raise ValueError("No language was learned; label some texts in the column lang, or supply stored profiles")
     guess = language_of("text", profiles)
     return docs.where(let(guess, lambda found: (found["score"] > min_score) & (found["margin"] >= min_margin)))
 

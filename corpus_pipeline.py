@@ -7,7 +7,7 @@ return the columns that they were given, whatever these are named, and no docume
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callsift.llm.corpus import is_held_out, read_corpus, releasing_shuffles
+from callsift.llm.corpus import read_corpus, releasing_shuffles
 from callsift.llm.decontamination import drop_contaminated
 from callsift.llm.language import keep_known_languages, profiles_from, ranked_grams
 from callsift.llm.packing import pack_pieces
@@ -23,11 +23,12 @@ from callsift.workspace import scratch_folder, scratch_scope
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter, or are not clearly in one of the languages that the labels teach.
 
-    A table `language_profiles`, stored from `ranked_grams`, takes the place of the labels. With neither, all texts that
-    have a letter stay. Each row, repeated or not, is judged alone on its whole text; a tie between languages drops it.
+    Every labelled document teaches. A table `language_profiles`, stored from `ranked_grams`, takes the place of the
+    labels. With neither, no language can be identified, and a corpus that has any letter is refused. Each row, repeated
+    or not, is judged alone on its whole text; a tie between languages drops it.
     """
     stored = table_path(sf_dir, "language_profiles")
-    grams = spark.read.parquet(stored) if files.matching(spark, stored) else ranked_grams(docs.where(~is_held_out()))
+    grams = spark.read.parquet(stored) if files.matching(spark, stored) else ranked_grams(docs)
     return keep_known_languages(docs, profiles_from(grams))
 
 

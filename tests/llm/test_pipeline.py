@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from callsift.llm import chat, language, queries
-from callsift.llm.corpus import SCHEMAS, one_row_per_id, read_corpus
+from callsift.llm.corpus import SCHEMAS, is_held_out, one_row_per_id, read_corpus
 from callsift.workspace import materialize
 from tests.llm.support import by_id, documents, prose
 
@@ -37,12 +37,21 @@ def test_each_stage_removes_what_it_is_for_and_nothing_else(spark, data_dir):
 
 def test_a_corpus_without_labels_is_judged_by_stored_profiles_or_else_kept(spark, data_dir):
     docs = documents(spark, [(1, prose(1, 60), None), (2, prose(2, 60, "ru"), None), (3, "123", None), (4, None, None)])
-    with pytest.warns(UserWarning, match="No language was learned"):
-        assert by_id(corpus_pipeline.filter_languages(spark, docs, data_dir)).keys() == {1, 2}
+    with pytest.raises(ValueError, match="No language was learned"):
+        corpus_pipeline.filter_languages(spark, docs, data_dir)
+    assert corpus_pipeline.filter_languages(spark, docs.where("doc_id > 2"), data_dir).collect() == []
     language.ranked_grams(documents(spark, [(1, LONG)])).write.parquet(f"{data_dir}/language_profiles.parquet")
     assert by_id(corpus_pipeline.filter_languages(spark, docs, data_dir)).keys() == {1}
 
 
+def test_every_label_teaches_its_language_whatever_the_id_of_its_document(spark, data_dir):
+    ids = spark.range(20).toDF("doc_id")
+    usual, held_out = (ids.where(is_held_out() == fold).first().doc_id for fold in (False, True))
+    rows = [(usual, prose(1, 200)), (held_out, prose(2, 200, "ru"), "ru"), (20, prose(3, 60, "ru"), None)]
+    docs = documents(spark, [*rows, (21, "αβγ δεζ ηθι", None)])
+    assert by_id(corpus_pipeline.filter_languages(spark, docs, data_dir)).keys() == {usual, held_out, 20}
+
+
 def test_the_order_of_rows_does_not_decide_between_equal_ids_and_texts(spark):
     rows = [(1, "same", lang) for lang in ("en", "de", None, "ru")]
     assert len({one_row_per_id(documents(spark, rows[start:] + rows[:start])).first() for start in range(3)}) == 1
