@@ -5,13 +5,15 @@ Ordered output is range-partitioned, never gathered in one task: the files of a
 
 import uuid
 from collections.abc import Iterable, Sequence
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from callsift.operators.skew import spread
-from callsift.sources.files import MARK_COMMIT
+from callsift.sources.csv_files import read_records, write_lines
+from callsift.sources.files import MARK_COMMIT, qualified
 
 # RFC 4180 quoting, as spreadsheets expect it. Null is written as nothing and the empty string as two quotes.
 CSV_DIALECT = {
@@ -58,26 +60,27 @@ def write_csv_per_key(records: DataFrame, path: str, key: str, width: int) -> Da
 
     Files differ in their columns and may hold nothing but a header, which Spark's own writer cannot do; so the header
     is record 0. Returns `key`, `record_no` and `cell_1` onwards as read back. Null cells come back empty.
+
+    Tasks open the files themselves, as Spark would rename and list every one of them on the driver. What Spark commits
+    is the list of their names, as text at the top of `path`. The store must be one that pyarrow opens.
     """
+    place = {"folder": qualified(records.sparkSession, path), "key": key}
     quoted = F.transform("cells", lambda cell: F.concat_ws("", F.replace(cell, F.lit('"'), F.lit('""'))))
-    line = F.concat(F.lit('"'), F.array_join(quoted, '","'), F.lit('"')).alias("line")
+    line = F.concat(F.lit('"'), F.array_join(quoted, '","'), F.lit('"\n')).cast("binary").alias("line")
     lines = spread(records.select(key, "record_no", line), key).sortWithinPartitions(key, "record_no").drop("record_no")
-    lines.write.option("partitionOverwriteMode", "static").partitionBy(key).mode("overwrite").text(path)
+    lines.mapInArrow(partial(write_lines, **place), "name STRING").write.mode("overwrite").text(path)
 
-    cells = [f"cell_{number + 1}" for number in range(width)]
-    schema = StructType.fromDDL(", ".join([*(f"{cell} STRING" for cell in cells), f"{key} BIGINT"]))
-    stored = read_csv(records.sparkSession, path, schema, header=False, mode="PERMISSIVE")
-    # One task reads a file from start to end, so these ids rise within it.
-    in_file = Window.partitionBy(key).orderBy("place")
-    numbered = stored.withColumn("place", F.monotonically_increasing_id())
-    return numbered.select(key, (F.row_number().over(in_file) - 1).alias("record_no"), *cells)
+    keys = spread(records.select(key).distinct(), key)
+    stored = keys.mapInArrow(partial(read_records, **place), "key BIGINT, record_no INT, cells ARRAY<STRING>")
+    cells = (F.get("cells", number).alias(f"cell_{number + 1}") for number in range(width))
+    return stored.select(F.col("key").alias(key), "record_no", *cells)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType, **options: str | bool) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read what `write_csv` stored, value for value."""
     # Spark turns every field that equals `nullValue` into null, quoted or not, so it must be a text that cannot occur.
     reader = spark.read.schema(schema).options(**CSV_DIALECT, nullValue=uuid.uuid4().hex, mode="FAILFAST")
-    return reader.options(**options).csv(path, multiLine=True).select(schema.names)
+    return reader.csv(path, multiLine=True).select(schema.names)
 
 
 def write_records(

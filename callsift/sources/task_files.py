@@ -3,7 +3,7 @@
 import sys
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from posixpath import dirname
 from urllib.parse import quote
 
@@ -27,10 +27,14 @@ def open_file(path: str) -> pa.NativeFile:
     return store.open_input_file(inside)
 
 
-@contextmanager
-def whole_file(path: str) -> Iterator[pa.NativeFile]:
+def whole_file(path: str) -> AbstractContextManager[pa.NativeFile]:
     """Write a file that gets its name only once it is complete, so that a failed or doubled task spoils nothing."""
-    store, inside = locate(path)
+    return whole_file_in(*locate(path))
+
+
+@contextmanager
+def whole_file_in(store: FileSystem, inside: str) -> Iterator[pa.NativeFile]:
+    """A `whole_file` in a store that was located once for many files."""
     unfinished = f"{dirname(inside)}/.unfinished-{uuid.uuid4().hex}"
     store.create_dir(dirname(inside))
     stream = store.open_output_stream(unfinished)
