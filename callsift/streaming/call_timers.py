@@ -1,7 +1,8 @@
-"""The state and the timer that the closing reminders keep for one call. Times are microseconds since 1970."""
+"""The state and the timers that the closing reminders keep for calls. Times are microseconds since 1970."""
 
 import sys
-from collections.abc import Iterable, Iterator
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import groupby
 from operator import attrgetter
 from typing import NamedTuple
@@ -13,7 +14,10 @@ from pyspark.sql.streaming.state import GroupState
 # This code travels with the tasks, so executors need no installed copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-STATE_SCHEMA = "clock BIGINT, held ARRAY<BIGINT>, waiting ARRAY<ARRAY<BIGINT>>"
+STATE_SCHEMA = """
+    calls ARRAY<STRUCT<
+        url: STRING, link: STRING, clock: BIGINT, held: ARRAY<BIGINT>, waiting: ARRAY<ARRAY<BIGINT>>,
+        timer_ms: BIGINT>>"""
 REMINDER_SCHEMA = "url STRING, link STRING, due_day INT, moment BIGINT, capture_id BIGINT"
 
 _MILLISECOND, _DAY = 1000, 86_400_000_000
@@ -36,25 +40,59 @@ class Observation(NamedTuple):
         return max(self.stored, (self.due_day - days_before) * _DAY)
 
 
+class Call(NamedTuple):
+    """How far a call's clock has run, the observation that it holds, those that wait, and when to look at it again."""
+
+    clock: int = 0
+    held: list[int] | None = None
+    waiting: Sequence[list[int]] = ()
+    timer_ms: int = 0
+
+
+def follow_calls(batches: Iterable[pd.DataFrame], state: GroupState, days_before: int) -> Iterator[pd.DataFrame]:
+    """Follow those calls of a bucket that have arrivals or whose timer is due, and give their reminders.
+
+    The bucket's timer is the earliest of its calls', and a bucket without calls leaves no state.
+    """
+    calls = {(url, link): Call(*call) for url, link, *call in (state.get[0] if state.exists else ())}
+    delivered = defaultdict(list)
+    for batch in batches:
+        for row in zip(*(batch[name].tolist() for name in ("url", "link", *Observation._fields))):
+            delivered[row[:2]].append(row[2:])
+
+    watermark_ms, reminders = state.getCurrentWatermarkMs(), []
+    for key in delivered.keys() | {key for key, call in calls.items() if call.timer_ms < watermark_ms}:
+        call, due = follow_call(calls.pop(key, Call()), delivered.pop(key, ()), watermark_ms, days_before)
+        reminders += (key + reminder for reminder in due)
+        if call:
+            calls[key] = call
+
+    if calls:
+        state.update(([(*key, *call) for key, call in calls.items()],))
+        state.setTimeoutTimestamp(min(call.timer_ms for call in calls.values()))
+    else:
+        state.remove()
+    if reminders:
+        yield pd.DataFrame(reminders, columns=["url", "link", "due_day", "moment", "capture_id"])
+
+
 def follow_call(
-    key: tuple, batches: Iterable[pd.DataFrame], state: GroupState, days_before: int
-) -> Iterator[pd.DataFrame]:
-    """Run a call's clock as far as all arrivals are known, and give the reminders that fall due on the way.
+    call: Call, delivered: Iterable[tuple], watermark_ms: int, days_before: int
+) -> tuple[Call | None, Iterable[tuple]]:
+    """Run a call's clock as far as all arrivals are known. Gives the call, and the reminders that fall due on the way.
 
     That is up to the watermark or to the call's own last arrival. Arrivals of that very moment wait, as the next batch
-    may bring more of them. The timer is set for whatever comes next, and a call with nothing to come leaves no state.
+    may bring more of them. The timer is set for whatever comes next, and a call with nothing to come is forgotten.
     """
-    clock, held, waiting = state.get if state.exists else (0, None, [])
-    held = held and Observation(*held)
-    delivered = (row for batch in batches for row in zip(*(batch[name].tolist() for name in Observation._fields)))
-    arrivals = _first_posts(Observation(*row) for rows in (waiting, delivered) for row in rows if row[0] >= clock)
-    horizon = max(clock, (state.getCurrentWatermarkMs() + 1) * _MILLISECOND, *(last.stored for last in arrivals[-1:]))
+    clock, held = call.clock, call.held and Observation(*call.held)
+    arrivals = _first_posts(Observation(*row) for rows in (call.waiting, delivered) for row in rows if row[0] >= clock)
+    horizon = max(clock, (watermark_ms + 1) * _MILLISECOND, *(last.stored for last in arrivals[-1:]))
 
     reminders = {}
     for arrival in [*(arrival for arrival in arrivals if arrival.stored < horizon), None]:
         now = arrival.stored if arrival else horizon
         if held and clock <= (moment := held.reminder_time(days_before)) < min(now, held.expiry):
-            reminders.setdefault(held.due_day, (*key, held.due_day, moment, held.capture_id))
+            reminders.setdefault(held.due_day, (held.due_day, moment, held.capture_id))
         is_newer = held and arrival and (arrival.fetched, arrival.capture_id) > (held.fetched, held.capture_id)
         if not held or held.expiry <= now or is_newer:
             held = arrival
@@ -62,14 +100,11 @@ def follow_call(
 
     waiting = [list(arrival) for arrival in arrivals if arrival.stored >= clock]
     coming = [clock] if waiting else [held.reminder_time(days_before), held.expiry - 1] if held else []
-    if coming:
-        state.update((clock, held and list(held), waiting))
-        # Spark fires a timer once the watermark is past it.
-        state.setTimeoutTimestamp(min(moment for moment in coming if moment >= clock) // _MILLISECOND - 1)
-    else:
-        state.remove()
-    if reminders:
-        yield pd.DataFrame(list(reminders.values()), columns=["url", "link", "due_day", "moment", "capture_id"])
+    if not coming:
+        return None, reminders.values()
+    # Spark fires a timer once the watermark is past it.
+    timer_ms = min(moment for moment in coming if moment >= clock) // _MILLISECOND - 1
+    return Call(clock, held and list(held), waiting, timer_ms), reminders.values()
 
 
 def _first_posts(observations: Iterable[Observation]) -> list[Observation]:

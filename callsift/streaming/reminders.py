@@ -10,10 +10,13 @@ from callsift.layouts import board
 from callsift.operators.pages import is_ok
 from callsift.operators.parse import extract, unnest, worth_parsing
 from callsift.sources.batch_table import PartitionedLog
-from callsift.streaming.call_timers import REMINDER_SCHEMA, STATE_SCHEMA, Observation, follow_call
+from callsift.streaming.call_timers import REMINDER_SCHEMA, STATE_SCHEMA, Observation, follow_calls
 from callsift.streaming.job import ClockedJob
 
 DAYS_BEFORE = 14
+# Handing a group to Python takes milliseconds, far longer than following a call, so calls share their groups of state.
+# A stream that has been started must keep its number.
+CALL_BUCKETS = 512
 
 
 class ClosingReminders(ClockedJob):
@@ -50,9 +53,10 @@ class ClosingReminders(ClockedJob):
         clocked = extract(boards, board.post_deadlines).withColumn("arrival", F.timestamp_micros("stored"))
         posts = unnest(clocked.withWatermark("arrival", "1 millisecond"), "post_deadlines", "card_pos")
         dated = posts.withColumn("due_day", F.unix_date(due_date(F.col("deadline")))).dropna(subset=["link", "due_day"])
-        calls = dated.select("url", "link", "arrival", *Observation._fields).groupBy("url", "link")
-        reminders = calls.applyInPandasWithState(
-            lambda key, batches, state: follow_call(key, batches, state, DAYS_BEFORE),
+        bucket = F.pmod(F.xxhash64("url", "link"), CALL_BUCKETS).alias("bucket")
+        buckets = dated.select(bucket, "url", "link", "arrival", *Observation._fields).groupBy("bucket")
+        reminders = buckets.applyInPandasWithState(
+            lambda _, batches, state: follow_calls(batches, state, DAYS_BEFORE),
             REMINDER_SCHEMA,
             STATE_SCHEMA,
             self.output_mode,

@@ -70,6 +70,23 @@ def test_reminders_do_not_depend_on_batching_and_leave_no_state(spark, tmp_path)
     assert len(expected) > 100 and n_state_rows == 0
 
 
+def test_many_calls_share_few_groups_of_state_and_keep_their_own_timers(spark, tmp_path):
+    tables, n_calls, inbox = Tables(), 2500, tmp_path / "inbox"
+    days = (at("02-01").date() + timedelta(call % 60) for call in range(n_calls))
+    html = "".join(awkward.post(f"/{call}", deadline=str(day)) for call, day in enumerate(days))
+    job = ClosingReminders(spark, str(tmp_path), str(tmp_path / "output"))
+    tables.capture("board", html, "01-01")
+    tables.capture("no board", None, "02-20 12:00")
+    for number, capture in enumerate(tables.rows["captures"]):
+        write_rows(inbox / f"{number}.parquet", "captures", [capture])
+        query = job.start(str(inbox), state_partitions=2)
+        query.awaitTermination()
+        assert 0 < query.lastProgress.stateOperators[0].numRowsTotal < n_calls / 4
+    expected = list(history.stream_closing_reminders(load(tables.write(tmp_path))))
+    assert_same_rows(job.result(), expected)
+    assert n_calls / 2 < len(expected) < n_calls
+
+
 def test_a_timer_follows_its_deadline_up_to_the_very_last_moment(spark, tmp_path):
     tables = Tables()
     sightings = [
