@@ -22,8 +22,8 @@ _MARKED_TAGS = {
     _BLOCK: "dt|/dd|/?(?:p|br|hr|div|li|ul|ol|dl|tr|table|h[1-6]|title|main|aside|nav|header|footer|section|article"
     "|blockquote)",
     _HEADING: "h[1-6]",
-    " ": "dd",
 }
+_MARKED_DEFINITION_TAGS = {" ": "dd"}
 _MARKED_TABLE_TAGS = {_TABLE: "/?table", _ROW: "tr", _CELL: "td", _CELL + _HEADING: "th"}
 # A longer cell is running text, and heads neither a row nor a column.
 _HEADING_CHARS = 300
@@ -46,7 +46,10 @@ def with_layout_marks(html: Column) -> Column:
             page = F.regexp_replace(page, rf"(?i)<(?:{tags})(?=[\s/>])", f"{mark}$0")
         return page
 
-    return marked(F.when(html.rlike("(?i)<t[dh]"), marked(html, _MARKED_TABLE_TAGS)).otherwise(html), _MARKED_TAGS)
+    # Every replacement copies the page, so those for cells and definitions are made only where there are any.
+    with_tables = F.when(html.rlike("(?i)<t[dh]"), marked(html, _MARKED_TABLE_TAGS)).otherwise(html)
+    with_all = marked(with_tables, _MARKED_TAGS | _MARKED_DEFINITION_TAGS)
+    return F.when(html.rlike("(?i)<(?:t[dh]|dd)"), with_all).otherwise(marked(html, _MARKED_TAGS))
 
 
 def labelled_blocks(text: Column, values: Values) -> Column:
@@ -76,10 +79,11 @@ def labelled_blocks(text: Column, values: Values) -> Column:
             follows = (own["pull"] >= 0) & (own["pull"] + F.coalesce(support, F.lit(-1)) > 0)
             return F.concat_ws(": ", F.when(follows, own["after"]).otherwise(own["before"]), block["text"])
 
-        return let(
+        with_labels = let(
             F.transform(blocks, neighbours),
             lambda ties: F.transform(blocks, lambda block, index: with_label(block, index, ties)),
         )
+        return F.when(F.array_contains(blocks["is_value"], True), with_labels).otherwise(blocks["text"])
 
     return let(F.transform(F.filter(placed, lambda block: ~is_blank(block["text"])), described), labelled)
 
@@ -131,4 +135,8 @@ def _with_column_headings(text: Column, values: Values) -> Column:
         rows = F.transform(F.split(section, _ROW), lambda row: F.split(row, _CELL))
         return F.when(section.contains(_ROW), let(rows, in_table)).otherwise(section)
 
-    return F.array_join(F.transform(F.split(text, _TABLE), in_section), "")
+    def in_text(whole: Column) -> Column:
+        headed = F.array_join(F.transform(F.split(whole, _TABLE), in_section), "")
+        return F.when(whole.contains(_ROW), headed).otherwise(F.replace(whole, F.lit(_TABLE)))
+
+    return let(text, in_text)

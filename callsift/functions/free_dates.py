@@ -84,6 +84,16 @@ _OPENS_LABEL = r"^ ?[-–—:] ?\p{L}"
 _SENTENCE_END = "[.!?;] |。"
 _WORD = r"\p{IsHan}|[\p{L}&&[^\p{IsHan}]]+"
 
+_PLAIN_TAGS = r"""(?:<(?!(?i:script|style))/?[a-zA-Z][^"'=<>]*+(?:=(?:"[^"<>]*+"|'[^'<>]*+')[^"'=<>]*+)*+>)*+"""
+_BLANKS = f"[{WHITE_SPACE_PATTERN}{MARKS}]*+"
+# Other markup, a character reference, a time or a weekday: raw html does not tell how the text goes on from there.
+_UNCLEAR = rf"[\p{{L}}-]*+[<&]|(?=\p{{L}})(?iu:a?t(?!\p{{L}})|{_WEEKDAY})"
+# The last digit of a number that is no year, a separator, one or two digits, and another separator or more of a time.
+_NUMERIC_DATE_IN_HTML = (
+    f"[0-9](?<! [0-9]{{4}})(?![0-9 ]);?{_PLAIN_TAGS}"
+    f"(?:{_UNCLEAR}|[-/.]{_BLANKS}(?:{_UNCLEAR}|[0-9]{{1,2}}+(?:{_UNCLEAR}|{_BLANKS}[-/.:apAP<&])))"
+)
+
 
 def _has(pattern: str, text: Column) -> Column:
     return text.rlike("[0-9]") & _plain(text).rlike(pattern)
@@ -92,6 +102,11 @@ def _has(pattern: str, text: Column) -> Column:
 DATES = Values(occur_in=partial(_has, _DATE), fill=partial(_has, _LONE_DATE))
 
 
+def may_show_numeric_date(html: Column) -> Column:
+    """A cheap test on raw html that holds for every page with a date whose day and month may swap, as in 05/06/25."""
+    return html.rlike(_NUMERIC_DATE_IN_HTML)
+
+
 def date_mentions(text_blocks: Column) -> Column:
     """Each date in an array of texts as `written`, with the wordings that may say what it is, most telling first.
 

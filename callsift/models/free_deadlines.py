@@ -68,14 +68,15 @@ def call_due_dates(
 
     `due_from` is 'report', 'page' or null, and `score` the reader's confidence in a date from the page.
     """
-    calls, on_pages = concurrently(
-        spark,
-        lambda: harvested_calls(spark, data_dir, summaries=False),
-        lambda: free_text_deadlines(spark, data_dir, output, model),
-    )
-    on_pages = on_pages.selectExpr("url AS asked", "due_date AS on_page", "score")
-    calls = calls.withColumn("reported", due_date(F.col("deadline")))
-    dated = lookup(calls.withColumn("asked", F.when(F.isnull("reported"), F.col("link"))), on_pages, "asked")
+
+    def calls_and_dates() -> tuple[DataFrame, DataFrame]:
+        calls = harvested_calls(spark, data_dir, summaries=False).withColumn("reported", due_date(F.col("deadline")))
+        calls = calls.withColumn("url", F.when(F.isnull("reported"), F.col("link")))
+        return calls, page_dates(read_table(spark, data_dir, "captures"), wanted=calls)
+
+    learn = partial(deadline_reader, spark, data_dir, output, model, None)
+    (calls, dates), reader = concurrently(spark, calls_and_dates, learn)
+    dated = lookup(calls, best_dates(dates, reader).selectExpr("url", "due_date AS on_page", "score"), "url")
     due_from = F.when(F.isnotnull("reported"), "report").when(F.isnotnull("on_page"), "page").alias("due_from")
     due = F.coalesce("reported", "on_page").alias("due_date")
     return dated.select(*CALL_KEY, "job", "title", "link", due, due_from, "score")

@@ -51,5 +51,11 @@ def prefiltered(rows: DataFrame, wanted: DataFrame, value: str, n_wanted: int) -
     """
     if n_wanted > MAX_VALUES_TO_BROADCAST:
         return rows
-    blocks = F.broadcast(materialize(build_filter(wanted, value, n_wanted)))
-    return probe_filter(rows, value, blocks, "_may_be_wanted").where("_may_be_wanted").drop("_may_be_wanted")
+    return screened(rows, wanted, value, n_wanted, "_may_be_wanted").where("_may_be_wanted").drop("_may_be_wanted")
+
+
+def screened(rows: DataFrame, wanted: DataFrame, value: str, n_wanted: int, name: str) -> DataFrame:
+    """Add the column `name`, which says whether `prefiltered` keeps a row."""
+    if n_wanted > MAX_VALUES_TO_BROADCAST:
+        return rows.withColumn(name, F.lit(True))
+    return probe_filter(rows, value, F.broadcast(materialize(build_filter(wanted, value, n_wanted))), name)

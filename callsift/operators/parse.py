@@ -31,7 +31,7 @@ def parse_pages(rows: DataFrame, keep: Iterable[Selector] = (Selector(),), all_t
     By default the page is kept whole. With `keep`, elements that cannot fit one of those selectors are left out of the
     tree, and without `all_text` so is the text outside the remaining ones.
     """
-    wanted = frozenset((selector.tag, _class_token(selector)) for selector in keep)
+    wanted = frozenset((selector.tag, _class_token(selector) or _attribute(selector)) for selector in keep)
     carried = [field for field in rows.schema if field.name != "html"]
     schema = StructType([*carried, *StructType.fromDDL(PARSED_COLUMNS)])
     valid = rows.withColumn("html", F.make_valid_utf8("html"))
@@ -43,6 +43,11 @@ def _class_token(selector: Selector) -> str | None:
     return selector.class_token or next(iter((selector.class_exact or "").split()), None)
 
 
+def _attribute(selector: Selector) -> tuple[str, str | None] | None:
+    """An attribute that every fitting element has, with its value if that is fixed."""
+    return (selector.attr, selector.attr_value) if selector.attr else None
+
+
 class _Built(NamedTuple):
     column: Column
     page: Page

@@ -3,16 +3,25 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from callsift.functions.arrays import let
 from callsift.functions.blocks import labelled_blocks, with_layout_marks
-from callsift.functions.free_dates import DATES, date_mentions, date_numbers, wording_terms, wording_text
+from callsift.functions.free_dates import (
+    DATES,
+    date_mentions,
+    date_numbers,
+    may_show_numeric_date,
+    wording_terms,
+    wording_text,
+)
 from callsift.functions.nodes import Page, Selector
 from callsift.layouts import homepage, portal
+from callsift.operators.membership import screened
 from callsift.operators.ordering import keep_last
 from callsift.operators.pages import CAPTURE_ORDER
 from callsift.operators.parse import extract, extractor, unnest
 from callsift.operators.skew import lookup
 from callsift.plans.cards import CARD_TYPES
-from callsift.workspace import materialize
+from callsift.workspace import materialize, materialize_counted
 
 # A date without a year is taken to lie no further than this before the day on which its page was fetched.
 MONTHS_IN_THE_PAST = 3
@@ -32,17 +41,22 @@ _STRUCK_STYLE = r"(?i)<span(?=\s[^<>]*line-through)"
 
 @extractor()
 def mentioned_dates(page: Page) -> Column:
-    """The dates in all of a page's own text. Its layout must have been marked."""
-    return date_mentions(labelled_blocks(page.text_outside(_NOT_ITS_OWN), DATES))
+    """The dates in all of a page's own text; null if that has no digit. Its layout must have been marked."""
+    own = page.text_outside(_NOT_ITS_OWN)
+    return let(own, lambda text: F.when(text.rlike("[0-9]"), date_mentions(labelled_blocks(text, DATES))))
 
 
-def page_dates(captures: DataFrame, with_wording: bool = False) -> DataFrame:
+def page_dates(captures: DataFrame, with_wording: bool = False, wanted: DataFrame | None = None) -> DataFrame:
     """One row per current page and date in its whole text outside the cards of other calls, with `terms` to judge by.
 
     A missing year is completed from the day of the fetch, and a bare month means its last day. Whether 05/06/2025
     starts with the day is learned per site. Days that do not exist give no row. `with_wording` adds the readable
-    `wording` that the terms come from.
+    `wording` that the terms come from. `wanted` narrows the rows to those of the addresses in its column `url`; the
+    order of day and month is still learned from all pages.
     """
+    if wanted is not None:
+        wanted, n_wanted = materialize_counted(wanted.select("url").distinct())
+        captures = _with_needed_html(captures, wanted, n_wanted)
     about = {"terms": wording_terms()} | ({"wording": wording_text()} if with_wording else {})
     marked = F.regexp_replace(with_layout_marks(F.col("html")), _STRUCK_STYLE, "$0 data-struck")
     latest = keep_last(captures.select("url", "site_id", *CAPTURE_ORDER, "html"), ["url"], CAPTURE_ORDER)
@@ -56,6 +70,8 @@ def page_dates(captures: DataFrame, with_wording: bool = False) -> DataFrame:
         .groupBy("site_id", "may_swap")
         .agg((F.count_if(F.col("month") > 12) > F.count_if(F.col("day") > 12)).alias("month_first"))
     )
+    if wanted is not None:
+        mentions = mentions.join(wanted, "url", "left_semi")
     dates = lookup(mentions, habits, ["site_id", "may_swap"]).withColumn("due_date", _completed_date())
     upcoming = F.min(F.when(F.col("due_date") >= F.col("fetch_day"), F.col("due_date"))).over(Window.partitionBy("url"))
     timing = F.when(F.col("due_date") == upcoming, F.lit([NEXT_DATE])).otherwise(F.array())
@@ -70,6 +86,13 @@ def page_dates(captures: DataFrame, with_wording: bool = False) -> DataFrame:
     )
 
 
+def _with_needed_html(captures: DataFrame, wanted: DataFrame, n_wanted: int) -> DataFrame:
+    """All captures, but without the html that is neither wanted nor can tell its site's order of day and month."""
+    is_needed = F.col("may_be_wanted") | may_show_numeric_date(F.col("html"))
+    captures = screened(captures, wanted, "url", n_wanted, "may_be_wanted")
+    return captures.withColumn("html", F.when(is_needed, F.col("html")))
+
+
 def _completed_date() -> Column:
     month, day = F.col("month"), F.col("day")
     swaps = F.col("may_swap") & ((month > 12) | (F.col("month_first") & (day <= 12)))

@@ -3,6 +3,8 @@ from datetime import date
 import pytest
 
 from callsift.models.free_deadlines import call_due_dates, deadline_reader_quality, free_text_deadlines
+from callsift.operators.parse import extract
+from callsift.plans import page_dates
 from tests import awkward
 from tests.brute import harvest, pages
 from tests.brute.archive import grouped, load
@@ -219,3 +221,39 @@ def test_calls_without_a_readable_deadline_get_that_of_their_page(spark, learned
         expected.append((target_id, pos, job, title, link, due(deadline) or on_pages.get(link), due_from))
     assert_same_rows(call_due_dates(spark, small_dir, model=learned[0]).drop("score"), expected)
     assert {row[-1] for row in expected} == {"report", "page", None}
+
+
+def test_pages_of_no_call_are_parsed_only_to_learn_the_order_of_day_and_month(spark, learned, tmp_path, monkeypatch):
+    # Made up for the test: one date, month first, broken up on purpose in ways that its reading survives.
+    tellings = [
+        "12/25/2025",
+        "12.25.25",
+        "<b>12</b>-<i>25</i>-2025",
+        "12<!-- a > b -->/2<script>x y</script>5/2025",
+        "12<style>x y</style>/25/2025",
+        '12<a title="a > b">/25/2025',
+        "&#49;&#x32;&sol;&#50;&#53;&#47;2025",
+        "12.\xa025. 2025",
+        "12.<del>or 13.</del>25. 2025",
+        "12. Monday 25. 2025",
+        "12T10:00/25/2025",
+        "12. 5 PM25. 2025",
+    ]
+    tables, parsed = Tables(), set()
+    links = [f"{site_id}/call" for site_id in range(len(tellings))]
+    for site_id, telling in enumerate(tellings):
+        tables.capture(f"{site_id}/telling", f"Posted {telling}", site_id=site_id)
+        tables.capture(links[site_id], "Deadline: 08/09/2025", site_id=site_id)
+    tables.capture("superseded", "Posted 25/12/2025", "06-01", site_id=0)
+    tables.capture("superseded", "Deadline: 1 July 2025.", site_id=0)
+    tables.capture("board", "".join(awkward.post(link, deadline="soon") for link in links))
+    tables.target("board", "board")
+
+    def noting(rows, *extractors):
+        parsed.update(row.url for row in rows.collect() if row.html)
+        return extract(rows, *extractors)
+
+    monkeypatch.setattr(page_dates, "extract", noting)
+    found = call_due_dates(spark, tables.write(tmp_path), model=learned[0])
+    assert_same_rows(found.select("link", "due_date"), [(link, date(2025, 8, 9)) for link in links])
+    assert parsed >= set(links) and "superseded" not in parsed

@@ -3,7 +3,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from callsift.functions.nodes import Selector
 from callsift.operators import tokenizer
+from callsift.operators.parse import parse_pages
 from tests.brute.dom import parse
 
 EVERYTHING = frozenset({(None, None)})
@@ -56,6 +58,13 @@ def test_leaving_out_unwanted_elements_changes_nothing_about_the_others(html):
     ]
 
 
+def test_an_element_that_is_sought_by_an_attribute_does_not_keep_all_of_its_tag(spark):
+    html = "<div id=a>one<div>two</div></div><div id=b>three</div><a>four</a><a HREF>five</a>"
+    keep = [Selector("div", attr="id", attr_value="a"), Selector(attr="href")]
+    page = parse_pages(spark.createDataFrame([(html,)], "html STRING"), keep, all_text=False).first()
+    assert ([one.attrs for one in page.elements], page.pieces) == ([{"id": "a"}, {"href": ""}], ["one", "two", "five"])
+
+
 @settings(max_examples=1500, deadline=None)
 @given(st.lists(st.text("<>/!-=\"' ap&;é", max_size=25), min_size=2, max_size=4))
 def test_garbage_never_leaks_into_the_next_page(pages):
